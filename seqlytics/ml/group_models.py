@@ -1,0 +1,68 @@
+"""One small logistic regression per entity."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seqlytics.functions.arrays import array_sum
+from seqlytics.ml.classifiers import fit_ridge_logistic
+from seqlytics.operators.bounded import as_lists, as_matrix, small_table
+from seqlytics.sources.workspace import materialize
+
+MAX_ROWS_PER_TASK = 200_000
+
+
+def _newton(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The intercept and coefficients that minimise the logistic loss plus half the squared coefficients."""
+    design = np.column_stack([np.ones(len(inputs)), inputs])
+    penalty = np.diag([0.0] + [1.0] * inputs.shape[1])
+
+    def loss(weights: np.ndarray) -> float:
+        margins = design @ weights
+        return np.sum(np.logaddexp(0, margins) - labels * margins) + weights @ penalty @ weights / 2
+
+    weights = np.zeros(design.shape[1])
+    for _ in range(100):
+        chances = (1 + np.tanh(design @ weights / 2)) / 2
+        curvature = (design.T * (chances * (1 - chances))) @ design + penalty
+        step = np.linalg.solve(curvature, design.T @ (chances - labels) + penalty @ weights)
+        while loss(weights - step) > loss(weights):
+            step /= 2
+        weights -= step
+        if np.abs(step).max() < 1e-9:
+            break
+    return weights
+
+
+def fit_per_group(examples: DataFrame, key: str, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+    """Fit a ridge logistic regression of ``label`` on the list ``inputs`` for each group with both labels.
+
+    Returns ``intercept`` and ``coefficients`` per key. Ordinary groups are solved inside one task
+    each. A group too large for that gets a distributed fit of the same objective.
+    """
+    spark = examples.sparkSession
+    schema = f"{key} {examples.schema[key].dataType.simpleString()}, intercept double, coefficients array<double>"
+
+    def fit_in_task(group: pa.Table) -> pa.Table:
+        weights = _newton(as_matrix(group["inputs"]), group["label"].to_numpy())
+        return pa.table({key: group[key][:1], "intercept": weights[:1], "coefficients": as_lists(weights[None, 1:])})
+
+    def fit_on_cluster(group, rows: int) -> tuple:
+        own = examples.where(F.col(key) == group).select(array_to_vector("inputs").alias("features"), "label", F.lit(1.0).alias("weight"))
+        model = fit_ridge_logistic(own, rows)
+        return group, model.intercept, model.coefficients.toArray().tolist()
+
+    large = materialize(examples.groupBy(key).count().where(F.col("count") > max_rows_per_task))
+    models = examples.select(key, "inputs", "label").join(large, key, "left_anti").groupBy(key).applyInArrow(fit_in_task, schema)
+    large_models = [fit_on_cluster(*group) for group in large.toLocalIterator()]
+    return models.unionByName(small_table(spark, large_models, schema)) if large_models else models
+
+
+def group_probability() -> Column:
+    """The probability of class 1 for a row of ``inputs`` that is joined with its group's model."""
+    margin = F.col("intercept") + array_sum(F.zip_with("inputs", "coefficients", lambda value, weight: value * weight))
+    return 1 / (1 + F.exp(-margin))
