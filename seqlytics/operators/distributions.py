@@ -93,8 +93,9 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = F.explode(F.lit([[first, second] for first, second in combinations(range(len(names)), 2)]))
     rows = df.select(F.array(*(F.col(name).cast("double") for name in names)).alias("values"))
     places = rows.select("values", pairs.alias("pair")).select("values", F.get("pair", 0).alias("a"), F.get("pair", 1).alias("b"))
-    values = places.select("a", "b", F.get("values", "a").alias("x"), F.get("values", "b").alias("y")).dropna()
-    measured = values.groupBy("a", "b").agg(F.count("*").alias("rows"), pearson("x", "y").alias("correlation"))
+    x, y = F.get("values", "a"), F.get("values", "b")
+    values = places.select("a", "b", F.when(y.isNotNull(), x).alias("x"), F.when(x.isNotNull(), y).alias("y"))
+    measured = values.groupBy("a", "b").agg(F.count("x").alias("rows"), pearson("x", "y").alias("correlation"))
     return measured.select(
         F.get(F.lit(names), "a").alias("measure_a"), F.get(F.lit(names), "b").alias("measure_b"), "rows", "correlation"
     )

@@ -8,10 +8,13 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from seqlytics.operators.bounded import small_table
+from seqlytics.plans.statements import load_statement
 from seqlytics.sources.tables import SCHEMAS
 
 
@@ -70,3 +73,35 @@ def assert_matches_sql(df: DataFrame, statement: str, folder: str) -> None:
     columns, expected = run_sql(statement, folder)
     assert df.columns == columns, f"{df.columns} instead of {columns}"
     assert_rows(df, expected)
+
+
+def sql_frame(query: str, folder: str, *uses: str) -> pd.DataFrame:
+    """The result of a DuckDB query, which may read the library's statements ``uses`` under their names."""
+    statements = ", ".join(f"{name} AS ({load_statement(name)})" for name in uses)
+    columns, records = run_sql(f"WITH {statements} {query}" if uses else query, folder)
+    return pd.DataFrame(records, columns=columns)
+
+
+def read_output(folder: Path, **options) -> pd.DataFrame:
+    """All CSV shards under a folder."""
+    return pd.concat(pd.read_csv(shard, **options) for shard in folder.rglob("part-*.csv"))
+
+
+def area_under_curve(actual: pd.Series, score: pd.Series) -> float:
+    positives, negatives = (actual == 1).sum(), (actual == 0).sum()
+    return (score.rank()[actual == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
+def mean_recall(actual: pd.Series, predicted: pd.Series) -> float:
+    return (actual == predicted).groupby(actual).mean().mean()
+
+
+def ridge_logistic(inputs: np.ndarray, outcomes: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    """The intercept and coefficients of a penalised logistic regression, by many short Newton steps."""
+    design = np.column_stack([np.ones(len(inputs)), inputs])
+    penalty, solution = np.diag([0] + [1] * inputs.shape[1]), np.zeros(design.shape[1])
+    for _ in range(80):
+        chances = 1 / (1 + np.exp(-design @ solution))
+        gradient = design.T @ (weights * (chances - outcomes)) + penalty @ solution
+        solution -= np.linalg.solve((design.T * weights * chances * (1 - chances)) @ design + penalty, gradient) / 2
+    return solution
