@@ -12,6 +12,15 @@ TIME_FORM = DATE_FORM + r" \d\d:\d\d:\d\d"
 DECIMAL_FORM = r"-?\d+(\.\d+)?"
 
 
+def once(value: Column) -> Column:
+    """The same value, for a new column that will be filtered on.
+
+    Spark moves a filter below a projection by copying the expression into it, so a parsed column
+    would be parsed again for each mention. It does not do that with a generator's output.
+    """
+    return F.explode(F.array(value))
+
+
 def matches(text: ColumnLike, pattern: str) -> Column:
     """Whether the whole text matches a regular expression."""
     return column(text).rlike(rf"\A(?:{pattern})\z")

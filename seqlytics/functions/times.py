@@ -57,4 +57,4 @@ def hour_start(time: ColumnLike) -> Column:
 
 def compact_date(time: ColumnLike) -> Column:
     """The date as ``yyyyMMdd`` text."""
-    return F.date_format(F.to_date(time), "yyyyMMdd")
+    return F.lpad((F.year(time) * 10_000 + F.month(time) * 100 + F.dayofmonth(time)).cast("string"), 8, "0")

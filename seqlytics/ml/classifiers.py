@@ -6,22 +6,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqlytics.functions.numeric import ColumnLike, column, finite
+from seqlytics.functions.numeric import ColumnLike, column
 
 
 def feature_vector(values: Sequence[ColumnLike], missing: float = 0.0) -> Column:
-    """Numbers as the vector that Spark ML takes, with ``missing`` in place of null and non-finite ones."""
-    return array_to_vector(F.array(*(F.coalesce(finite(column(value).cast("double")), F.lit(missing)) for value in values)))
+    """Finite numbers as the vector that Spark ML takes, with ``missing`` in place of null."""
+    return array_to_vector(F.array(*(F.coalesce(column(value).cast("double"), F.lit(missing)) for value in values)))
 
 
 def signed_log(value: ColumnLike) -> Column:
-    """Compress a heavy-tailed number while keeping its sign."""
-    return F.signum(value) * F.log1p(F.abs(column(value).cast("double")))
+    """Compress a heavy-tailed number like a logarithm, while keeping zero and its sign."""
+    return F.asinh(value)
 
 
 def most_likely(probabilities: ColumnLike) -> Column:
@@ -82,12 +81,3 @@ def fit_classifier(estimator: Estimator, train: DataFrame, label: str, *, classe
         settings["weightCol"] = "weight"
     chosen = {estimator.getParam(name): value for name, value in settings.items() if estimator.hasParam(name)}
     return Classifier(estimator.fit(examples, chosen), counts)
-
-
-def fit_ridge_logistic(examples: DataFrame, total_weight: float) -> LogisticRegressionModel:
-    """Minimise the weighted sum of logistic losses plus half the squared, unscaled coefficients.
-
-    Spark averages the loss, so the penalty is divided by the sum of the ``weight`` column.
-    """
-    estimator = LogisticRegression(weightCol="weight", regParam=1 / total_weight, standardization=False, maxIter=1000, tol=1e-9)
-    return estimator.fit(examples)

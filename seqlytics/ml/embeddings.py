@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqlytics.ml import matrices
-from seqlytics.operators.bounded import use_all_cores
+from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.sources.workspace import materialize
 
 # The length of the stand-in vector of a word without informative neighbours.

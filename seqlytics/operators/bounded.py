@@ -26,12 +26,6 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields)), fields)
 
 
-def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan of few files over all cores before costly per-row work. Larger scans stay as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if len(df.inputFiles()) < cores else df
-
-
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long number lists as a matrix of doubles."""
     whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists

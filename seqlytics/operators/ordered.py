@@ -90,6 +90,17 @@ def previous(value: ColumnLike) -> Scan:
     )
 
 
+def following(value: ColumnLike) -> Scan:
+    """The value in the row after, null in the group's last row."""
+    boxed = F.struct(column(value).alias("value"))
+    return Scan(
+        within=lambda rows: F.lead(boxed).over(rows.sorted),
+        summary=lambda position: F.min_by(boxed, position),
+        across=lambda summary, slices: F.lead(summary).over(slices.sorted),
+        merge=lambda within, across: F.coalesce(within, across)["value"],
+    )
+
+
 def last_known(value: ColumnLike) -> Scan:
     """The latest non-null value up to and including this row."""
     return Scan(

@@ -8,13 +8,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqlytics.functions.arrays import collect_map
+from seqlytics.operators.bounded import collect_at_most, small_table
 from seqlytics.functions.numeric import stable_hash
 from seqlytics.functions.rules import first_match
 from seqlytics.operators.ranking import top_k
 from seqlytics.sources.workspace import materialize
 
-_BUCKET_BITS = 16
+_BUCKET_BITS = 14
+
+# Strata are classes, so there are few of them.
+MAX_BORDERS = 10_000
 
 
 def _deal(
@@ -26,30 +29,29 @@ def _deal(
     the bucket in which a quota runs out, only that bucket is sorted to find the last hash, and the
     rows themselves are then labelled by a comparison, wherever they are.
     """
-    drawn = df.withColumns({"_stratum": F.struct(F.lit(0), *strata), "_draw": stable_hash(seed, id_column)})
-    draws = drawn.select("_stratum", "_draw", F.shiftright("_draw", 64 - _BUCKET_BITS).alias("bucket"))
+    stratum, draw = F.xxhash64(F.lit(0), *strata), stable_hash(seed, id_column)
+    draws = df.select(stratum.alias("stratum"), F.shiftright(draw, 64 - _BUCKET_BITS).alias("bucket"), draw.alias("draw"))
 
-    stratum = Window.partitionBy("_stratum")
-    buckets = draws.groupBy("_stratum", "bucket").count()
-    buckets = buckets.withColumns(
-        {"before": F.sum("count").over(stratum.orderBy("bucket")) - F.col("count"), "size": F.sum("count").over(stratum)}
-    )
+    own = Window.partitionBy("stratum")
+    buckets = draws.groupBy("stratum", "bucket").count()
+    buckets = buckets.withColumns({"before": F.sum("count").over(own.orderBy("bucket")) - F.col("count"), "size": F.sum("count").over(own)})
     counts = quotas(F.col("size"))
-    ends = F.map_from_arrays(F.lit(list(counts)), F.array(*accumulate(counts.values())))
-    borders = (
-        buckets.select("*", F.explode(ends).alias("split", "end"))
-        .withColumn("wanted", F.col("end") - F.col("before"))
-        .where(F.col("wanted").between(1, F.col("count")))
-    )
+    ends = buckets.select("*", F.posexplode(F.array(*accumulate(counts.values()))).alias("part", "end"))
+    running_out = ends.withColumn("wanted", F.col("end") - F.col("before")).where(F.col("wanted").between(1, F.col("count")))
+    borders = collect_at_most(running_out.select("stratum", "bucket", "part", "wanted"), MAX_BORDERS, "strata and parts")
+
     last_draws = (
-        draws.join(borders, ["_stratum", "bucket"])
-        .withColumn("place", F.row_number().over(Window.partitionBy("_stratum", "bucket", "split").orderBy("_draw")))
+        draws.join(small_table(df.sparkSession, borders, "stratum bigint, bucket bigint, part int, wanted bigint"), ["stratum", "bucket"])
+        .withColumn("place", F.row_number().over(Window.partitionBy("stratum", "part").orderBy("draw")))
         .where(F.col("place") == F.col("wanted"))
-        .groupBy("_stratum")
-        .agg(collect_map("split", "_draw").alias("_last"))
+        .collect()
     )
-    split = first_match(((F.col("_draw") <= F.try_element_at("_last", F.lit(name)), name) for name in counts), rest)
-    return drawn.join(materialize(last_draws), "_stratum", "left").select(*df.columns, split.alias("_part"))
+
+    def last_draw(part: int) -> Column:
+        entries = [F.lit(value).cast("bigint") for row in last_draws if row.part == part for value in (row.stratum, row.draw)]
+        return F.try_element_at(F.create_map(*entries), stratum) if entries else F.lit(None)
+
+    return df.withColumn("_part", first_match(((draw <= last_draw(part), name) for part, name in enumerate(counts)), rest))
 
 
 def stratified_split(

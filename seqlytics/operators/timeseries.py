@@ -8,7 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seqlytics.functions.numeric import ColumnLike, column, flag, or_zero, whole_quotient
+from seqlytics.functions.arrays import collect_map
+from seqlytics.functions.numeric import ColumnLike, column, flag, or_zero, total, whole_quotient
 from seqlytics.functions.rules import first_match
 from seqlytics.operators import ordered
 from seqlytics.sources.workspace import materialize
@@ -27,16 +28,29 @@ def sessionize(df: DataFrame, keys: Sequence[str], time: str, tie_breakers: Sequ
     )
 
 
-def interpolate(groups: ordered.OrderedGroups, columns: Sequence[str]) -> DataFrame:
-    """Fill nulls linearly by row position. Trailing nulls repeat the last value and leading ones stay."""
-    scans, filled = {}, {}
-    for name in columns:
-        known = F.when(F.col(name).isNotNull(), F.struct("_position", F.col(name).alias("value")))
-        scans |= {f"_before_{name}": ordered.last_known(known), f"_after_{name}": ordered.next_known(known)}
-        before, after = F.col(f"_before_{name}"), F.col(f"_after_{name}")
-        progress = F.try_divide(F.col("_position") - before["_position"], after["_position"] - before["_position"])
-        filled[name] = F.coalesce(before["value"] + (after["value"] - before["value"]) * progress, before["value"])
-    return groups.add(_position=ordered.row_number()).add(**scans).rows().withColumns(filled).drop("_position", *scans)
+def interpolate(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Fill the nulls of up to 63 columns linearly by row position. Trailing ones repeat the last value; leading ones stay.
+
+    Keys and order identify a stored row, and the first order column, such as a date, cuts a group into
+    bounded slices. Gaps are rare, so only the cells in and next to a gap are taken apart and sorted.
+    """
+    gaps = total(F.shiftleft(F.isnull(name).cast("bigint"), place) for place, name in enumerate(columns))
+    rows = df.select(*keys, *order, gaps.alias("gaps"), F.array(*columns).alias("values"))
+    numbered = ordered.split_by_leading_column(rows, keys, order).add(
+        position=ordered.row_number(), gaps_before=ordered.previous("gaps"), gaps_after=ordered.following("gaps")
+    )
+    nearby = F.col("gaps").bitwiseOR(or_zero("gaps_before")).bitwiseOR(or_zero("gaps_after"))
+    cells = numbered.rows().where(nearby != 0).select("*", F.posexplode("values").alias("place", "value")).where(F.bit_get(nearby, "place") == 1)
+
+    known = F.when(F.isnotnull("value"), F.struct("position", "value"))
+    series = ordered.split_by_range(cells.select(*keys, *order, "place", "position", "value"), [*keys, "place"], ["position"])
+    before, after = F.col("before"), F.col("after")
+    progress = (F.col("position") - before["position"]) / (after["position"] - before["position"])
+    estimate = F.coalesce(before["value"] + (after["value"] - before["value"]) * progress, before["value"])
+    missing = series.add(before=ordered.last_known(known), after=ordered.next_known(known)).rows().where(F.isnull("value"))
+    fills = missing.groupBy(*keys, *order).agg(collect_map("place", estimate).alias("_fills"))
+    filled = {name: F.coalesce(name, F.try_element_at("_fills", F.lit(place))) for place, name in enumerate(columns)}
+    return df.join(fills, [*keys, *order], "left").withColumns(filled).select(*df.columns)
 
 
 def fill_from_session_then_entity(df: DataFrame, entity: str, session: str, time: str, columns: Sequence[str]) -> DataFrame:

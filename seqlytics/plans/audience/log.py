@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlytics.functions.numeric import finite, or_zero
-from seqlytics.functions.parsing import parse_decimal, parse_digits
+from seqlytics.functions.parsing import once, parse_decimal, parse_digits
 from seqlytics.functions.times import compact_date, shift_hours
 from seqlytics.sources.files import read_parquet, write_shards
 from seqlytics.sources.outputs import Outputs
@@ -62,12 +62,12 @@ def local_time() -> Column:
 def shop_tags(hits: DataFrame) -> DataFrame:
     """One row per tag of a known user for a real shop, with its ``advertiser`` text and ``shop_id``."""
     tags = hits.where(F.col("user_id").isNotNull()).withColumn("advertiser", F.explode("ad_items.advertiser"))
-    return tags.withColumn("shop_id", parse_digits("advertiser")).where(F.col("shop_id") < SHOP_ID_LIMIT)
+    return tags.withColumn("shop_id", once(parse_digits("advertiser"))).where(F.col("shop_id") < SHOP_ID_LIMIT)
 
 
 def checkouts(purchases: DataFrame) -> DataFrame:
     """The purchases of known users with a positive item count, which becomes a number."""
-    numeric = purchases.withColumns({"num_items": parse_decimal("num_items"), "purchase_value": finite("purchase_value")})
+    numeric = purchases.withColumn("num_items", once(parse_decimal("num_items"))).withColumn("purchase_value", finite("purchase_value"))
     return numeric.where(F.col("user_id").isNotNull() & (F.col("num_items") > 0))
 
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlytics.functions.numeric import flag, ratio_or_zero, spread
-from seqlytics.ml.classifiers import feature_vector, fit_classifier
-from seqlytics.ml.group_models import fit_per_group, group_probability
+from seqlytics.ml.classifiers import fit_classifier
+from seqlytics.ml.discriminant import ClassMoments, confusion_counts
+from seqlytics.ml.logistic import fit_per_group, group_probability
 from seqlytics.ml.metrics import binary_report
 from seqlytics.operators import ordered
 from seqlytics.operators.bounded import small_table
@@ -28,14 +28,10 @@ ALARM_PROBABILITY = 0.4
 HELD_OUT_ENDINGS = (2, 5, 8)
 
 
-def _history_vector(signals: Sequence[str]) -> Column:
-    return feature_vector([F.expr(f"history[{step}][{SIGNALS.index(name)}]") for name in signals for step in range(HISTORY_LENGTH)])
-
-
 def ensemble_predictions(windows: DataFrame, seed: int = 0) -> DataFrame:
     """Split the patients 3:2:5 and score all stored windows by the mean of a linear model and a forest."""
     examples = group_split(windows, "patient_id", {"test": 0.5, "validation": 0.4}, seed)
-    examples = materialize(examples.select(*WINDOW_COLUMNS, "split", _history_vector(SIGNALS).alias("features")))
+    examples = materialize(examples.select(*WINDOW_COLUMNS, "split", array_to_vector(F.flatten("history")).alias("features")))
     linear, forest = map_together(
         windows.sparkSession,
         lambda estimator: fit_classifier(estimator, examples.where(F.col("split") == "train"), "hypotension", balanced=True),
@@ -64,30 +60,27 @@ def patient_predictions(windows: DataFrame) -> DataFrame:
             *WINDOW_COLUMNS, "held_out", inputs.alias("inputs"), F.col("hypotension").alias("label")
         )
     )
-    models = materialize(fit_per_group(examples.where(~F.col("held_out")), "patient_id"))
+    models = materialize(fit_per_group(examples.where(~F.col("held_out")), "patient_id", len(SIGNALS)))
     scored = examples.where("held_out").join(models, "patient_id").select(*WINDOW_COLUMNS, group_probability().alias("probability"))
     return scored.withColumn("predicted", flag(F.col("probability") >= 0.5))
 
 
 def forward_selection(windows: DataFrame, rounds: int = 4, seed: int = 0) -> DataFrame:
-    """Add one signal at a time: the one whose model has the best F1 on the other half of the patients."""
-    spark = windows.sparkSession
-    halves = materialize(group_split(windows, "patient_id", {"judge": 0.5}, seed).select("split", "hypotension", "history"))
-
-    def judge(chosen: list[str], signal: str) -> tuple:
-        examples = halves.withColumn("features", _history_vector([*chosen, signal]))
-        estimator = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4)
-        classifier = fit_classifier(estimator, examples.where(F.col("split") == "train"), "hypotension", balanced=True)
-        scored = classifier.score_positive(examples.where(F.col("split") == "judge"))
-        predicted = flag(F.col("probability") >= 0.5) if classifier.model else F.lit(0)
-        return tuple(binary_report(scored, "hypotension", predicted).select("tp", "fp", "fn", "tn", "f1").first())
+    """Add one signal at a time: the one whose linear discriminant has the best F1 on the other half of the patients."""
+    halves = group_split(windows, "patient_id", {"judge": 0.5}, seed)
+    examples = halves.select("split", F.flatten("history").alias("inputs"), F.col("hypotension").alias("label"))
+    moments = ClassMoments.of(examples.where(F.col("split") == "train"), HISTORY_LENGTH * len(SIGNALS))
+
+    def model(signals: list[str]) -> np.ndarray:
+        return moments.discriminant([place for place, signal in enumerate(SIGNALS * HISTORY_LENGTH) if signal in signals])
 
     chosen, report = [], []
     for round_no in range(1, rounds + 1):
         candidates = sorted(set(SIGNALS) - set(chosen))
-        scores = dict(zip(candidates, map_together(spark, partial(judge, chosen), candidates)))
-        chosen.append(max(scores.items(), key=lambda tried: tried[1][-1])[0])
-        report += [(round_no, signal, *score, signal == chosen[-1]) for signal, score in scores.items()]
+        counts = confusion_counts(examples.where(F.col("split") == "judge"), [model([*chosen, signal]) for signal in candidates])
+        scores = [2 * tp / (2 * tp + fp + fn or 1) for tp, fp, fn, _ in counts]
+        chosen.append(candidates[scores.index(max(scores))])
+        report += [(round_no, signal, *own, f1, signal == chosen[-1]) for signal, own, f1 in zip(candidates, counts, scores)]
     schema = "round_no int, signal_name string, tp bigint, fp bigint, fn bigint, tn bigint, f1 double, chosen boolean"
     return small_table(spark, report, schema)
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.functions.numeric import ColumnLike, finite, whole_quotient
-from seqlytics.functions.parsing import matches, strip_file_marks
+from seqlytics.functions.parsing import once, strip_file_marks
 from seqlytics.functions.text import or_empty
 from seqlytics.operators.ranking import first_per_group
 from seqlytics.session import run_together
@@ -52,26 +53,30 @@ def read_feed_files(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def _number(text: ColumnLike) -> Column:
     """The whole part of a number of up to 18 digits."""
-    clean = strip_file_marks(text)
-    return F.when(matches(clean, r"\d{1,18}(\.\d+)?"), F.substring_index(clean, ".", 1).cast("bigint"))
+    digits = F.regexp_extract(strip_file_marks(text), r"\A(\d{1,18})(?:\.\d+)?\z", 1)
+    return F.nullif(digits, F.lit("")).cast("bigint")
+
+
+def _digit_pairs(number: str) -> tuple[Column, Column, Column]:
+    """A number's last two pairs of digits, after whatever stands before them."""
+    return whole_quotient(number, 10_000), whole_quotient(number, 100) % 100, F.col(number) % 100
 
 
 def _with_identity(records: DataFrame) -> DataFrame:
     """Add the patient, date and time of each record, null where they are unreadable."""
-    feed = strip_file_marks("feed")
     named_date = F.substring(F.substring_index(strip_file_marks("source_file"), "/", -1), 14, 7)
-    day = _number(F.when(feed == "wearable", named_date).otherwise(F.col("daidate")))
-    year, month = whole_quotient(day, 10_000) + CALENDAR_OFFSET, whole_quotient(day, 100) % 100
-    clock = _number("daitime")
-    hour, minute, second = whole_quotient(clock, 10_000), whole_quotient(clock, 100) % 100, clock % 100
-    return records.withColumns(
-        {
-            "feed": feed,
-            "patient_id": _number("patient_no"),
-            "session_date": F.when(day.between(10_101, 9_991_231), F.concat_ws("-", year, month, day % 100).try_cast("date")),
-            TIME: F.when((hour < 24) & (minute < 60) & (second < 60), (hour * 3600 + minute * 60 + second).cast("int")),
-        }
-    )
+    year, month, day = _digit_pairs("day_code")
+    hour, minute, second = _digit_pairs("clock")
+    parsed = {
+        "feed": strip_file_marks("feed"),
+        "patient_id": _number("patient_no"),
+        "day_code": _number(F.when(F.col("feed") == "wearable", named_date).otherwise(F.col("daidate"))),
+        "clock": _number("daitime"),
+        "session_date": F.when(year.between(1, 999), F.concat_ws("-", year + CALENDAR_OFFSET, month, day).try_cast("date")),
+    }
+    for name, value in parsed.items():
+        records = records.withColumn(name, once(value))
+    return records.withColumn(TIME, F.when((hour < 24) & (minute < 60) & (second < 60), (hour * 3600 + minute * 60 + second).cast("int")))
 
 
 def _is_accepted() -> Column:
@@ -88,9 +93,9 @@ def rejected_records(records: DataFrame) -> DataFrame:
 def first_records(records: DataFrame, values: dict[str, Column]) -> DataFrame:
     """The given values of the first accepted record for each feed, patient and time."""
     keys = ["feed", *SESSION, TIME]
-    accepted = _with_identity(records).where(_is_accepted())
+    accepted = _with_identity(use_all_cores(records, "record_id")).where(_is_accepted())
     typed = accepted.select(*keys, "record_id", *(value.alias(name) for name, value in values.items()))
-    return first_per_group(typed, keys, ["record_id"])
+    return first_per_group(typed, keys[::-1], ["record_id"])
 
 
 def readings(records: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seqlytics.functions.parsing import strip_file_marks
 from seqlytics.functions.arrays import collect_ordered, pad_left
 from seqlytics.functions.numeric import finite, flag, or_zero, variation, whole_quotient
-from seqlytics.operators import ordered
 from seqlytics.operators.joins import aggregate_since_previous, asof_join
 from seqlytics.operators.profile import null_counts
 from seqlytics.operators.timeseries import fill_from_session_then_entity, interpolate, lagged_delta
@@ -36,9 +36,8 @@ INTEGRATED_SCHEMA = """
 def machine_means(records: DataFrame, bucket_seconds: int) -> DataFrame:
     """Per session and bucket since its start: the mean of every channel, after interpolating each patient's gaps."""
     channels = {name: finite(f"machine.{name}") for name in MACHINE_CHANNELS}
-    machine = materialize(first_records(records, channels).where(F.col("feed") == "machine").fillna(0, PROFILE_CHANNELS))
-    by_session = ordered.split_by_leading_column(machine, ["patient_id"], ["session_date", TIME])
-    filled = interpolate(by_session, [name for name in MACHINE_CHANNELS if name not in PROFILE_CHANNELS])
+    machine = materialize(first_records(records.where(strip_file_marks("feed") == "machine"), channels).fillna(0, PROFILE_CHANNELS))
+    filled = interpolate(machine, ["patient_id"], ["session_date", TIME], MACHINE_CHANNELS)
     bucket = whole_quotient(F.col(TIME) - F.min(TIME).over(Window.partitionBy(*SESSION)), bucket_seconds)
     return (
         filled.withColumn("bucket_no", bucket.cast("int"))

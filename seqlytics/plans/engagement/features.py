@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.functions.arrays import count_of
 from seqlytics.functions.numeric import flag, or_zero
 from seqlytics.functions.parsing import matches
@@ -53,7 +54,7 @@ def is_valid_line() -> Column:
 
 def parse_posts(lines: DataFrame) -> DataFrame:
     """The valid lines with one column per field, their media counts, and 0/1 labels, null for scoring lines."""
-    split = lines.where(is_valid_line()).select("line_id", "source_file", F.split("raw_line", FIELD_SEPARATOR).alias("fields"))
+    split = use_all_cores(lines.where(is_valid_line()), "line_id").select("line_id", "source_file", F.split("raw_line", FIELD_SEPARATOR).alias("fields"))
     posts = split.select("line_id", "source_file", *(F.get("fields", place).alias(name) for place, name in enumerate(LAYOUTS["training"])))
     return posts.withColumns(
         {name: F.col(name).try_cast("bigint") for name in COUNT_FIELDS}

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqlytics.operators.parallelism import task_count
 from seqlytics.functions.urls import url_path
 from seqlytics.ml.classifiers import fit_classifier, most_likely
 from seqlytics.operators.bounded import as_lists
@@ -23,6 +24,8 @@ SIDE = 32
 def read_photos(spark: SparkSession, photo_dir: str) -> DataFrame:
     """Decode the photos in one folder per category. Files that are no pictures have a height of -1."""
     photos = spark.read.format("image").option("recursiveFileLookup", True).load(photo_dir)
+    # Spark packs only a few dozen small files into a task, too few to pay for starting one.
+    photos = photos.coalesce(task_count(spark))
     path = F.split(url_path("image.origin"), "/")
     return photos.select(F.element_at(path, -1).alias("file_name"), F.element_at(path, -2).alias("category"), "image.height", "image.width", "image.data")
 

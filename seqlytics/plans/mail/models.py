@@ -8,6 +8,7 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.functions.numeric import flag
 from seqlytics.ml.classifiers import Classifier, feature_vector, fit_classifier, signed_log
 from seqlytics.ml.metrics import binary_report, class_report, roc_auc
@@ -36,7 +37,7 @@ def split_examples(sends: DataFrame, seed: int = 0) -> DataFrame:
     """
     inputs = [*map(signed_log, [*COUNT_COLUMNS, *send_measures(sends).values()]), *indicators()]
     split = split_labelled(sends, "row_id", LABEL, {"validation": VALIDATION_SHARE}, seed)
-    return materialize(split.select("row_id", LABEL, "split", feature_vector(inputs, missing=-1.0).alias("features")))
+    return materialize(use_all_cores(split, "row_id").select("row_id", LABEL, "split", feature_vector(inputs, missing=-1.0).alias("features")))
 
 
 def _predict(classifier: Classifier, examples: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def _predict(classifier: Classifier, examples: DataFrame) -> DataFrame:
 def forest_predictions(sends: DataFrame, seed: int = 0) -> DataFrame:
     """Score every send by a random forest of the train sends."""
     examples = split_examples(sends, seed)
-    return _predict(fit_classifier(_forest(15, 50, seed), examples.where(F.col("split") == "train"), LABEL), examples)
+    return _predict(fit_classifier(_forest(15, 30, seed), examples.where(F.col("split") == "train"), LABEL), examples)
 
 
 def network_predictions(sends: DataFrame, hidden: tuple[int, ...] = (16, 8), ratio: float = 2.5, seed: int = 0) -> DataFrame:
@@ -91,7 +92,8 @@ def feature_importances(sends: DataFrame, seed: int = 0) -> DataFrame:
     inputs = {name: F.col(name) for name in COUNT_COLUMNS}
     for activity in MAIL_ACTIVITIES:
         inputs |= trends(activity)
-    model = fit_classifier(_forest(15, 50, seed), sends.withColumn("features", feature_vector(list(inputs.values()))), LABEL).model
+    examples = use_all_cores(sends, "row_id").withColumn("features", feature_vector(list(inputs.values())))
+    model = fit_classifier(_forest(15, 30, seed), examples, LABEL).model
     importances = model.featureImportances.toArray().tolist() if model else [0.0] * len(inputs)
     ranked = sorted(zip(inputs, importances), key=lambda entry: (-entry[1], entry[0]))
     rows = [(name, importance, rank, importance >= MIN_IMPORTANCE) for rank, (name, importance) in enumerate(ranked, 1)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seqlytics.functions.arrays import collect_map, densify
 from seqlytics.functions.numeric import or_zero, quotient_half_even, whole_quotient
-from seqlytics.functions.parsing import parse_time
+from seqlytics.functions.parsing import once, parse_time
 from seqlytics.functions.times import SECONDS_PER_DAY, seconds_between
 from seqlytics.operators import ordered, sequences
 from seqlytics.plans.parcels.orders import lead_bucket, read_parcels
@@ -29,7 +29,8 @@ def is_readable_scan() -> Column:
 
 def delivery_steps(scans: DataFrame) -> DataFrame:
     """The ``order_id``, ``step_at`` and ``step_action`` of each distinct readable scan, of a table or a stream."""
-    return scans.where(is_readable_scan()).distinct().select("order_id", parse_time("step_time").alias("step_at"), "step_action")
+    timed = scans.withColumn("step_at", once(parse_time("step_time"))).drop("step_time")
+    return timed.dropna(subset=["step_at", "step_action"]).distinct().select("order_id", "step_at", "step_action")
 
 
 def _reviewed(orders: DataFrame, *columns: Column) -> DataFrame:

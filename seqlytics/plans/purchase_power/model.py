@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlytics.functions.numeric import exact_sum, flag, or_zero
-from seqlytics.ml.classifiers import fit_ridge_logistic
+from seqlytics.ml.logistic import fit_ridge_logistic, sigmoid
 from seqlytics.ml.metrics import binary_report
 from seqlytics.operators import ordered
 from seqlytics.operators.bounded import collect_at_most, small_table
@@ -23,6 +21,7 @@ from seqlytics.sources.workspace import materialize
 HOLD_OUT_EVERY = 5
 REPORT_PROBABILITY = 0.8
 SCORE_CUT = 3.5
+INTERCEPT = "intercept"
 
 COEFFICIENTS_SCHEMA = "power_label string, feature string, positive_weight bigint, coefficient double"
 PREDICTIONS_SCHEMA = "power_label string, user_id string, active_shifts int, score double, predicted boolean"
@@ -37,52 +36,47 @@ def training_examples(labels: DataFrame, activity: DataFrame) -> DataFrame:
     return numbered.withColumn("held_out", F.col("number") % HOLD_OUT_EVERY == 0)
 
 
-def _fit_label(examples: DataFrame, counts: Row, names: list[str]) -> tuple[list[tuple], DataFrame]:
-    """One label's coefficient rows, and its held-out examples with their probability."""
-    positive_weight = max(1, counts.negatives // counts.positives)
+def _fit_label(examples: DataFrame, power_label: str, positive_weight: int) -> list[tuple]:
+    """One label's rows of the coefficient table."""
+    own = examples.where(F.col("power_label") == power_label)
+    used = own.select(F.explode(F.map_keys("features"))).distinct()
+    names = sorted(name for (name,) in collect_at_most(used, features.MAX_FEATURES, "features"))
     # A feature's value is a small count, so repeating its name lets Spark build the sparse vector.
     terms = F.flatten(F.transform(F.map_entries("features"), lambda entry: F.array_repeat(entry["key"], entry["value"])))
-    own = examples.where(F.col("power_label") == counts.power_label).select(
-        "power_label", "held_out", "label", terms.alias("terms"), F.when(F.col("label") == 1, positive_weight).otherwise(1.0).alias("weight")
-    )
-    vectors = CountVectorizerModel.from_vocabulary(names, inputCol="terms", outputCol="features").transform(own)
-    model = fit_ridge_logistic(vectors.where(~F.col("held_out")), counts.fitted_negatives + positive_weight * counts.fitted_positives)
-    values = zip([*names, "intercept"], [*model.coefficients.toArray().tolist(), model.intercept])
-    held_out = model.transform(vectors.where("held_out")).select("power_label", "label", vector_to_array("probability")[1].alias("probability"))
-    return [(counts.power_label, name, positive_weight, value) for name, value in values], held_out
-
-
-def train_models(labels: DataFrame, activity: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The coefficients and the held-out report of every label whose fitted examples have both outcomes."""
-    spark = labels.sparkSession
-    examples = materialize(training_examples(labels, activity))
-    positive, fitted = F.col("label") == 1, ~F.col("held_out")
-    sizes = examples.groupBy("power_label").agg(
-        F.count_if(positive).alias("positives"),
-        F.count_if(~positive).alias("negatives"),
-        F.count_if(fitted & positive).alias("fitted_positives"),
-        F.count_if(fitted & ~positive).alias("fitted_negatives"),
-    )
-    used = examples.select("power_label", F.explode(F.map_keys("features"))).distinct()
-    learnable, names = run_together(
-        spark,
-        sizes.where(F.least("fitted_positives", "fitted_negatives") > 0).collect,
-        lambda: sorted(collect_at_most(used, len(features.POWER_LABELS) * features.MAX_FEATURES, "features")),
-    )
-    fits = map_together(spark, lambda counts: _fit_label(examples, counts, [name for label, name in names if label == counts.power_label]), learnable)
-    nothing = small_table(spark, [], "power_label string, label int, probability double")
-    held_out = reduce(DataFrame.union, (scored for _, scored in fits), nothing)
-    report = binary_report(held_out, "label", flag(F.col("probability") >= REPORT_PROBABILITY), ["power_label"])
-    return small_table(spark, [row for rows, _ in fits for row in rows], COEFFICIENTS_SCHEMA), report
+    weight = F.when(F.col("label") == 1, positive_weight).otherwise(1.0)
+    fitted = own.where(~F.col("held_out")).select("label", terms.alias("terms"), weight.alias("weight"))
+    vectors = CountVectorizerModel.from_vocabulary(names, inputCol="terms", outputCol="features").transform(fitted)
+    solution = fit_ridge_logistic(vectors, len(names)).tolist()
+    return [(power_label, name, positive_weight, value) for name, value in zip([INTERCEPT, *names], solution)]
+
+
+def fit_models(examples: DataFrame) -> DataFrame:
+    """The coefficients of every label whose stored, fitted examples have both outcomes."""
+    positive, fitted_label = F.col("label") == 1, F.when(~F.col("held_out"), F.col("label"))
+    labels = examples.groupBy("power_label").agg(F.count_if(positive), F.count_if(~positive), F.min(fitted_label) < F.max(fitted_label))
+    weights = [(label, max(1, negatives // positives)) for label, positives, negatives, learnable in labels.collect() if learnable]
+    fits = map_together(examples.sparkSession, lambda weighted: _fit_label(examples, *weighted), weights)
+    return small_table(examples.sparkSession, [row for rows in fits for row in rows], COEFFICIENTS_SCHEMA).coalesce(1)
+
+
+def _scores(candidates: DataFrame, coefficients: DataFrame, *kept: str) -> DataFrame:
+    """Per candidate of a trained label: the sum of their features' values times the coefficients."""
+    trained = candidates.join(coefficients, "power_label", "left_semi")
+    terms = trained.select("*", F.explode("features").alias("feature", "value")).join(coefficients, ["power_label", "feature"], "left")
+    return terms.groupBy("power_label", "user_id", *kept).agg(or_zero(exact_sum(F.col("value") * F.col("coefficient"))).alias("score"))
+
+
+def held_out_report(examples: DataFrame, coefficients: DataFrame) -> DataFrame:
+    """Per label: the confusion counts, precision and recall of its held-out examples."""
+    held_out = examples.where("held_out").withColumn("features", F.map_concat("features", F.create_map(F.lit(INTERCEPT), F.lit(1))))
+    predicted = flag(sigmoid(F.col("score")) >= REPORT_PROBABILITY)
+    return binary_report(_scores(held_out, coefficients, "label"), "label", predicted, ["power_label"])
 
 
 def score_candidates(labels: DataFrame, activity: DataFrame, coefficients: DataFrame, score_cut: float = SCORE_CUT) -> DataFrame:
     """Score the predict candidates of each trained label by their features' coefficients, without the intercept."""
     candidates = features.candidate_features(labels, activity).where(F.col("stage") == "predict")
-    trained = candidates.join(coefficients, "power_label", "left_semi")
-    terms = trained.select("*", F.explode("features").alias("feature", "value")).join(coefficients, ["power_label", "feature"], "left")
-    scores = terms.groupBy("power_label", "user_id", "active_shifts").agg(or_zero(exact_sum(F.col("value") * F.col("coefficient"))).alias("score"))
-    return scores.withColumn("predicted", F.col("score") >= score_cut)
+    return _scores(candidates, coefficients, "active_shifts").withColumn("predicted", F.col("score") >= score_cut)
 
 
 @dataclass(frozen=True)
@@ -119,8 +113,9 @@ class PurchasePowerRun:
 
     def train(self) -> DataFrame:
         def fit() -> DataFrame:
-            coefficients, report = train_models(*self.transform())
-            self.out.csv(self._name("held_out_report"), report, replace=True)
+            examples = materialize(training_examples(*self.transform()))
+            coefficients = fit_models(examples)
+            self.out.csv(self._name("held_out_report"), held_out_report(examples, coefficients), replace=True)
             return coefficients
 
         return self.out.resume(self._name("coefficients"), COEFFICIENTS_SCHEMA, fit)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlytics.functions.parsing import parse_time
+from seqlytics.functions.parsing import once, parse_time
 from seqlytics.functions.times import hour_of_month, iso_weekday
 from seqlytics.operators.profile import profile_columns
 from seqlytics.session import run_together
@@ -22,7 +22,7 @@ def _event_ts() -> Column:
 
 def timed_events(log: DataFrame) -> DataFrame:
     """The events with a readable time, which is added as ``event_ts``."""
-    return log.withColumn("event_ts", _event_ts()).where(F.col("event_ts").isNotNull())
+    return log.withColumn("event_ts", once(_event_ts())).where(F.col("event_ts").isNotNull())
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from seqlytics.functions.arrays import last_entries
 from seqlytics.functions.text import LETTER_OR_DIGIT, words
 from seqlytics.ml.classifiers import fit_classifier, most_likely
-from seqlytics.operators.bounded import collect_at_most, use_all_cores
+from seqlytics.operators.bounded import collect_at_most
+from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.operators.sampling import stratified_split
 from seqlytics.operators.vocabulary import encode_tokens, number_tokens
 from seqlytics.session import run_together
@@ -31,9 +32,11 @@ def token_sequences(reviews: DataFrame, labels: DataFrame, out: Outputs) -> Data
     tokenised = use_all_cores(reviews, "doc_id").join(labels.select("doc_id", F.lit(True).alias("training")), "doc_id", "left")
     tokenised = tokenised.select("doc_id", F.isnotnull("training").alias("training"), words("text", LETTER_OR_DIGIT + "+").alias("tokens"))
     training = tokenised.where("training")
+    # A plain explode would make Spark test for empty lists at the scan, tokenising every text twice.
+    training_tokens = training.select(F.explode_outer("tokens").alias("token")).dropna()
     vocabulary, longest = run_together(
         out.spark,
-        lambda: out.table("vocabulary", number_tokens(training.select(F.explode("tokens").alias("token")), by_frequency=True, first_id=1)),
+        lambda: out.table("vocabulary", number_tokens(training_tokens, by_frequency=True, first_id=1)),
         lambda: training.agg(F.max(F.size("tokens"))).first()[0] or 0,
     )
     encoded = encode_tokens(tokenised, ["doc_id", "training"], "tokens", vocabulary).withColumn("token_ids", last_entries("token_ids", longest))

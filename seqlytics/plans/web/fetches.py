@@ -1,10 +1,15 @@
-"""Choosing the stored fetches that are worth parsing."""
+"""Choosing the stored fetches that are worth parsing, and parsing them."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqlytics.functions import html
+from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.operators.ranking import first_per_group
 
 
@@ -16,3 +21,9 @@ def good_fetches(pages: DataFrame, kind: str) -> DataFrame:
 def latest_fetches(pages: DataFrame, kind: str) -> DataFrame:
     """The latest successful fetch of each URL, so that no outdated copy is ever parsed."""
     return first_per_group(good_fetches(pages, kind), ["url"], [F.desc("fetched_at"), F.desc("fetch_id")])
+
+
+def parse_fetches(fetches: DataFrame, read_page: Callable[[html.Element], Any], result_type: str) -> DataFrame:
+    """Each fetch's ``url`` and ``fetch_id``, and as ``page`` what ``read_page`` picks from its HTML."""
+    spread = use_all_cores(fetches.select("url", "fetch_id", "html"), "fetch_id")
+    return spread.select("url", "fetch_id", html.extract("html", read_page, result_type).alias("page"))

@@ -9,7 +9,7 @@ from seqlytics.functions import html
 from seqlytics.functions.numeric import pearson
 from seqlytics.functions.text import substring_count
 from seqlytics.functions.urls import url_parameter
-from seqlytics.plans.web.fetches import good_fetches
+from seqlytics.plans.web.fetches import good_fetches, parse_fetches
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.tables import read_table
 
@@ -33,9 +33,8 @@ def _read_results(page: html.Element) -> list[dict]:
 def parse_results(pages: DataFrame) -> DataFrame:
     """One row per search page and result, ranked from 0."""
     fields = [*(f"{name}: string" for name in TEXT_FIELDS), *(f"{name}: int" for name in RICH_RESULTS)]
-    results = html.extract("html", _read_results, f"array<struct<{', '.join(fields)}>>")
-    searches = good_fetches(pages, "search").select("fetch_id", url_parameter("url", "q").alias("search_term"), results.alias("results"))
-    ranked = searches.select("*", F.posexplode("results").alias("result_rank", "result"))
+    searches = parse_fetches(good_fetches(pages, "search"), _read_results, f"array<struct<{', '.join(fields)}>>")
+    ranked = searches.withColumn("search_term", url_parameter("url", "q")).select("*", F.posexplode("page").alias("result_rank", "result"))
     return ranked.select("fetch_id", "result_rank", "search_term", "result.*")
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seqlytics.functions.parsing import once
+
 Schema = StructType | str
 
 # RFC 4180 quoting, with white space and microseconds kept.
@@ -89,8 +91,8 @@ def read_word_list(spark: SparkSession, path: str) -> DataFrame:
 
 def read_word_vectors(spark: SparkSession, path: str, size: int) -> DataFrame:
     """Read lines of a word and ``size`` numbers into ``word`` and ``vector``, skipping other lines."""
-    fields = read_lines(spark, path).select(F.split(F.trim("line"), r"\s+").alias("fields"))
-    numbers = F.slice("fields", 2, size).try_cast("array<double>")
+    fields = read_lines(spark, path).select(once(F.split(F.trim("line"), r"\s+")).alias("fields"))
+    numbers = once(F.slice("fields", 2, size).try_cast("array<double>"))
     vectors = fields.where(F.size("fields") == size + 1).select(F.get("fields", 0).alias("word"), numbers.alias("vector"))
     return vectors.where(F.size(F.array_compact("vector")) == size)
 

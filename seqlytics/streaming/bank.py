@@ -2,85 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from seqlytics.functions.numeric import or_zero
+from seqlytics.functions.numeric import flag, or_zero
 from seqlytics.functions.times import SECONDS_PER_DAY
 from seqlytics.plans.bank.journey import CASH_EVENTS, with_attributes
 from seqlytics.sources.outputs import Outputs
+from seqlytics.sources.workspace import materialize
 from seqlytics.streaming.runner import FILES_PER_BATCH, catch_up, read_arrivals
 from seqlytics.streaming.upserts import DELETED, UpsertTable
 
-_SESSION_FIELDS = "first_time bigint, last_time bigint, transactions bigint, amount double"
-
-
-class Session(NamedTuple):
-    first_time: int
-    last_time: int
-    transactions: int
-    amount: float
+SESSIONS_SCHEMA = f"actor_id string, first_time bigint, last_time bigint, transactions bigint, amount double, {DELETED} boolean"
 
 
-def merge_sessions(pieces: Iterable[Session], max_gap: int) -> list[Session]:
-    """Join the pieces that overlap or lie no more than ``max_gap`` apart."""
-    merged = []
-    for piece in sorted(pieces):
-        if merged and piece.first_time - merged[-1].last_time <= max_gap:
-            first_time, last_time, transactions, amount = merged.pop()
-            piece = Session(first_time, max(last_time, piece.last_time), transactions + piece.transactions, amount + piece.amount)
-        merged.append(piece)
-    return merged
+def _combined() -> list[Column]:
+    """Aggregates that make one session of several pieces."""
+    return [
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("transactions").alias("transactions"),
+        F.sum("amount").alias("amount"),
+    ]
 
 
-def _session_pieces(transactions: DataFrame, max_gap: int) -> DataFrame:
-    """Combine, before the shuffle, a customer's rows within one stretch of ``max_gap``, which cannot hold a break.
+def session_pieces(transactions: DataFrame, max_gap: int) -> DataFrame:
+    """Combine a customer's rows within each stretch of ``max_gap`` seconds, which cannot hold a break.
 
-    A very busy customer thus reaches their state as a few rows per day instead of one per transaction.
+    However busy a customer is, they then have no more rows than the calendar has stretches.
     """
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            stretches = pa.table(batch).group_by(["actor_id", "stretch"], use_threads=False)
-            pieces = stretches.aggregate([("time", "min"), ("time", "max"), ("time", "count"), ("amount", "sum")])
-            yield from pieces.drop_columns("stretch").rename_columns(["actor_id", *Session._fields]).to_batches()
-
     time = F.col("action_time")
-    rows = transactions.select("actor_id", F.floor(time / max_gap).alias("stretch"), time.alias("time"), or_zero("twd_amt").alias("amount"))
-    return rows.mapInArrow(combine, f"actor_id string, {_SESSION_FIELDS}")
-
-
-def session_changes(journey: DataFrame, max_gap: int = SECONDS_PER_DAY) -> DataFrame:
-    """From a stream of the journey log: each new or changed session, and each superseded one marked as deleted."""
-
-    def update(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = sessions = list(map(Session, *state.get)) if state.exists else []
-        for pieces in arrivals:
-            sessions = merge_sessions([*sessions, *map(Session, *(pieces[name].tolist() for name in Session._fields))], max_gap)
-        state.update(tuple(map(list, zip(*sessions))))
-        starts = {session.first_time for session in sessions}
-        changes = [(*key, *session, False) for session in set(sessions) - set(before)]
-        changes += [(*key, *session, True) for session in before if session.first_time not in starts]
-        yield pd.DataFrame(changes, columns=["actor_id", *Session._fields, DELETED])
-
-    transactions = with_attributes(journey.where(F.col("event_name").isin(*CASH_EVENTS)).distinct())
-    return (
-        _session_pieces(transactions, max_gap)
-        .groupBy("actor_id")
-        .applyInPandasWithState(
-            update,
-            f"actor_id string, {_SESSION_FIELDS}, {DELETED} boolean",
-            "first_time array<bigint>, last_time array<bigint>, transactions array<bigint>, amount array<double>",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
+    single = with_attributes(transactions).withColumns(
+        {"first_time": time, "last_time": time, "transactions": F.lit(1), "amount": or_zero("twd_amt")}
+    )
+    return single.groupBy("actor_id", F.floor(time / max_gap).alias("stretch")).agg(*_combined()).drop("stretch")
+
+
+def session_changes(stored: DataFrame, pieces: DataFrame, max_gap: int) -> DataFrame:
+    """The sessions that new pieces start or change, and the stored ones that they supersede, marked as deleted."""
+    timeline = Window.partitionBy("actor_id").orderBy("first_time")
+    reached = F.max("last_time").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (
+        stored.withColumn("stored_start", F.col("first_time"))
+        .unionByName(pieces, allowMissingColumns=True)
+        .withColumn("is_break", flag(F.col("first_time") - reached > max_gap))
+        .withColumn("session_no", F.sum("is_break").over(timeline))
+        .groupBy("actor_id", "session_no")
+        .agg(*_combined(), F.collect_list("stored_start").alias("stored_starts"), F.bool_or(F.isnull("stored_start")).alias("changed"))
     )
+    starts = merged.where("changed").withColumn("start", F.explode(F.array_union(F.array("first_time"), "stored_starts")))
+    return starts.withColumns({"first_time": F.col("start"), DELETED: F.col("start") != F.col("first_time")}).select(*stored.columns, DELETED)
 
 
 def stream_bank_sessions(
@@ -88,7 +60,16 @@ def stream_bank_sessions(
 ) -> DataFrame:
     """Work off the journey rows that have arrived, keeping a table of every customer's current sessions."""
     out = Outputs(spark, out_dir)
-    changes = session_changes(read_arrivals(spark, inbox, "bank_journey", files_per_batch), max_gap)
-    sessions = UpsertTable(spark, out.path("sessions"), changes.schema, ["actor_id", "first_time"])
-    catch_up(out, sessions=sessions.writer(changes))
+    sessions = UpsertTable(spark, out.path("sessions"), StructType.fromDDL(SESSIONS_SCHEMA), ["actor_id", "first_time"])
+
+    def update(transactions: DataFrame, batch_id: int) -> None:
+        pieces = materialize(session_pieces(transactions, max_gap))
+        earliest = pieces.agg(F.min("first_time")).first()[0]
+        if earliest is not None:
+            # A session's end only ever grows, so old files are skipped by their statistics without reviving old rows.
+            within_reach = sessions.read(before_batch=batch_id, where=F.col("last_time") >= earliest - max_gap)
+            sessions.upsert(session_changes(within_reach.join(pieces, "actor_id", "left_semi"), pieces, max_gap), batch_id)
+
+    transactions = read_arrivals(spark, inbox, "bank_journey", files_per_batch).where(F.col("event_name").isin(*CASH_EVENTS))
+    catch_up(out, sessions=transactions.distinct().writeStream.foreachBatch(update))
     return sessions.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -36,10 +36,17 @@ class UpsertTable:
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         return changes.writeStream.outputMode("update").foreachBatch(self.upsert)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, before_batch: int | None = None, where: Column | None = None) -> DataFrame:
+        """The current row of every key, or its row as it stood before a batch.
+
+        ``where`` is applied at the scan. It must hold for all later rows of a key once it holds for one.
+        """
         if not exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema).drop(DELETED)
+            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)).drop(DELETED)
         versions = read_parquet(self.spark, self.path, StructType(list(self.schema)).add("batch", "long"))
+        if before_batch is not None:
+            versions = versions.where(F.col("batch") < before_batch)
+        if where is not None:
+            versions = versions.where(where)
         newest = first_per_group(versions, self.keys, [F.desc("batch")]).drop("batch")
         return newest.where(~F.col(DELETED)).drop(DELETED) if DELETED in self.schema.names else newest

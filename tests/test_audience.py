@@ -98,7 +98,7 @@ def test_purchase_power_from_logs_to_predictions(spark, tmp_path):
         found = coefficients[coefficients["power_label"] == label].set_index("feature")
         assert sorted(found.index) == sorted(["intercept", *inputs]) and set(found["positive_weight"]) == {weight}
         optimum = ridge_logistic(inputs.to_numpy()[fitted], outcomes[fitted], np.where(outcomes[fitted], weight, 1))
-        np.testing.assert_allclose(found.loc[["intercept", *inputs], "coefficient"], optimum, atol=5e-3)
+        np.testing.assert_allclose(found.loc[["intercept", *inputs], "coefficient"], optimum, atol=1e-5)
 
     # The raw tables are out of reach now, so the run can only go on from its stored stages.
     predictions = model.purchase_power_predict(spark, f"{tmp_path}/missing", str(tmp_path))

@@ -5,15 +5,15 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from seqlytics.ml import classifiers, medoids, metrics, ward
-from seqlytics.ml.group_models import fit_per_group
+from seqlytics.ml import classifiers, logistic, medoids, metrics, ward
 from seqlytics.ml.kmeans import kmeans_sweep
 from seqlytics.ml.neighbours import nearest_neighbours
 from seqlytics.ml.pca import sparse_components
 from seqlytics.operators.bounded import small_table
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, ridge_logistic, rows
 
 
 def all_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -59,7 +59,7 @@ def test_small_and_large_groups_reach_the_same_optimum(spark):
     inputs, groups = random.normal(size=(120, 3)), np.repeat([1, 2], [20, 100])
     labels = (inputs[:, 0] + random.normal(size=120) > 0.5).astype(int)
     examples = small_table(spark, list(zip(groups.tolist(), inputs.tolist(), labels.tolist())), "key int, inputs array<double>, label int")
-    models = rows(fit_per_group(examples, "key", max_rows_per_task=50))
+    models = rows(logistic.fit_per_group(examples, "key", 3, max_rows_per_task=50))
     assert [key for key, *_ in models] == [1, 2]
     for key, intercept, coefficients in models:
         own = inputs[groups == key]
@@ -67,6 +67,16 @@ def test_small_and_large_groups_reach_the_same_optimum(spark):
         np.testing.assert_allclose([errors.sum(), *(own.T @ errors + coefficients)], 0, atol=1e-3)
 
 
+@pytest.mark.parametrize("max_newton_width", [0, 10])
+def test_both_logistic_solvers_minimise_the_weighted_objective(spark, max_newton_width):
+    random = np.random.default_rng(10)
+    inputs = random.poisson([0.05, 1, 8], (200, 3)).astype(float)
+    labels = (inputs[:, 1] + random.normal(size=200) > 2).astype(int)
+    examples = small_table(spark, list(zip(inputs.tolist(), labels.tolist())), "inputs array<double>, label int")
+    weighted = examples.withColumns({"features": array_to_vector("inputs"), "weight": 1.0 + 3 * F.col("label")})
+    np.testing.assert_allclose(logistic.fit_ridge_logistic(weighted, 3, max_newton_width), ridge_logistic(inputs, labels, 1 + 3 * labels), atol=1e-4)
+
+
 def test_kmeans_settles_on_all_points_from_a_small_sample(spark):
     random = np.random.default_rng(5)
     points, counts = random.normal(size=(300, 2)) + 6 * random.integers(0, 2, (300, 2)), random.integers(1, 4, (300, 2))

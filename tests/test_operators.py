@@ -31,6 +31,7 @@ def test_sliced_scans_equal_plain_windows(events):
         running=ordered.running_sum("value"),
         whole=ordered.group_sum("value"),
         before=ordered.previous("value"),
+        after=ordered.following("value"),
         last=ordered.last_known("value"),
         next=ordered.next_known("value"),
     )
@@ -42,6 +43,7 @@ def test_sliced_scans_equal_plain_windows(events):
         F.sum(F.zeroifnull("value")).over(forward),
         F.sum("value").over(group),
         F.lag("value").over(forward),
+        F.lead("value").over(forward),
         F.last("value", True).over(forward),
         F.last("value", True).over(backward),
     )
@@ -57,7 +59,7 @@ def test_sessions_split_only_beyond_the_gap(spark):
 
 def test_interpolation_crosses_slices(events):
     known = events.where("key IS NOT NULL").withColumn("day", F.expr("time div 50"))
-    filled = timeseries.interpolate(ordered.split_by_leading_column(known, ["key"], ["day", "time"]), ["value"]).toPandas().sort_values("time")
+    filled = timeseries.interpolate(known, ["key"], ["day", "time"], ["value"]).toPandas().sort_values("time")
     expected = known.toPandas().sort_values("time").groupby("key")["value"].transform(lambda values: values.interpolate())
     np.testing.assert_allclose(filled["value"], expected)
 
