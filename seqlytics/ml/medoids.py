@@ -1,7 +1,7 @@
-"""Weighted k-medoids and silhouettes over a stored distance table, for many values of k at once.
+"""Weighted k-medoids with exact silhouettes under any distance, for many values of k at once.
 
-``items`` has an ``id`` and a ``weight``. ``distances`` has ``a``, ``b`` and ``distance`` for every two
-items in both directions, and for each item with itself.
+``items`` is a stored table with an ``id``, a ``weight`` and whatever the measure reads. The distance
+matrix is never stored: each pass needs only every item's distance sum to every cluster.
 """
 
 from __future__ import annotations
@@ -9,34 +9,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqlytics.functions.numeric import ratio_or_zero
+from seqlytics.operators.bounded import small_table
+from seqlytics.operators.tiles import Measure, distance_sums
 from seqlytics.sources.workspace import materialize
 
-START_SAMPLE = 512
+START_SAMPLE = 256
 _MAX_PASSES = 100
 
 Medoids = dict[int, list[int]]
 
 
-def both_directions(items: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Complete a table with one row of ``a``, ``b`` and ``distance`` per two items."""
-    itself = items.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0.0).alias("distance"))
-    return itself.union(pairs.select("a", "b", "distance")).union(pairs.select("b", "a", "distance"))
-
-
-def _start(items: DataFrame, distances: DataFrame, ks: Sequence[int], sample_size: int) -> Medoids:
-    """Among the heaviest items, add the most useful medoid for each k and swap medoids while that helps."""
-    ids, weights = map(np.array, zip(*sorted(items.select("id", "weight").orderBy(F.desc("weight"), "id").take(sample_size))))
-    sampled = F.lit(ids)
-    cells = distances.where(F.array_contains(sampled, F.col("a")) & F.array_contains(sampled, F.col("b"))).toArrow()
-    matrix = np.zeros((len(ids), len(ids)))
-    matrix[np.searchsorted(ids, cells["a"]), np.searchsorted(ids, cells["b"])] = cells["distance"]
+def _start(items: DataFrame, measure: Measure, ks: Sequence[int], sample_size: int) -> Medoids:
+    """Among the heaviest items, add the most useful medoid for each k and then try to replace each in turn."""
+    sample = items.orderBy(F.desc("weight"), "id").limit(max(sample_size, *ks)).toArrow().to_pandas()
+    matrix = measure(sample, sample)
 
     def best_addition(others: list[int]) -> int:
-        costs = np.minimum(matrix, matrix[others].min(axis=0, initial=np.inf)) @ weights
+        costs = np.minimum(matrix, matrix[others].min(axis=0, initial=np.inf)) @ sample["weight"].to_numpy()
         costs[others] = np.inf
         return int(costs.argmin())
 
@@ -45,31 +39,43 @@ def _start(items: DataFrame, distances: DataFrame, ks: Sequence[int], sample_siz
         chosen.append(best_addition(chosen))
         for _ in range(3 * k):
             chosen = [*chosen[1:], best_addition(chosen[1:])]
-        medoids[k] = sorted(ids[chosen].tolist())
+        medoids[k] = sorted(sample["id"].iloc[chosen])
     return {k: medoids[k] for k in ks}
 
 
-def _assign(items: DataFrame, distances: DataFrame, medoids: Medoids) -> DataFrame:
-    """Per item, the list ``nearest`` with its ``k``, ``medoid`` and ``distance`` under each k."""
-    choice = F.struct("distance", (F.col("a") != F.col("b")).alias("is_other"), F.col("b").alias("medoid"))
-    nearest = F.array(*(F.min(F.when(F.col("b").isin(own), choice)).withField("k", F.lit(k)) for k, own in medoids.items()))
-    to_medoids = distances.where(F.col("b").isin(sorted(set().union(*medoids.values()))))
-    return materialize(to_medoids.groupBy(F.col("a").alias("id")).agg(nearest.alias("nearest")).join(items.select("id", "weight"), "id"))
+def _assign(items: DataFrame, measure: Measure, medoids: Medoids) -> DataFrame:
+    """Add ``nearest``, a map from each k to the item's ``medoid`` and its ``distance``."""
+    centres = items.where(F.col("id").isin(sorted(set().union(*medoids.values())))).toArrow().to_pandas()
+    place_of = {medoid: place for place, medoid in enumerate(centres["id"])}
+
+    def to_centres(rows: pd.DataFrame) -> pd.Series:
+        return pd.Series(list(measure(rows, centres)))
+
+    def nearest(own: list[int]) -> Column:
+        # A medoid stays in its own cluster even if another is no distance away.
+        options = (f"struct(gaps[{place_of[medoid]}] AS distance, id != {medoid} AS foreign, {medoid}L AS medoid)" for medoid in own)
+        return F.expr(f"array_min(array({', '.join(options)}))")
 
+    measured = items.withColumn("gaps", F.pandas_udf(to_centres, "array<double>")(F.struct(*items.columns)))
+    choices = F.map_from_arrays(F.lit(list(medoids)), F.array(*map(nearest, medoids.values())))
+    return materialize(measured.select(*items.columns, choices.alias("nearest")))
 
-def _cluster_sums(distances: DataFrame, assigned: DataFrame) -> DataFrame:
+
+def _cluster_sums(assigned: DataFrame, measure: Measure, medoids: Medoids) -> DataFrame:
     """Per item and k: its medoid, its weighted distance sum within its cluster, and its mean distance to the next."""
-    members = assigned.select(F.col("id").alias("b"), "weight", "nearest")
-    sums = (
-        distances.join(members, "b")
-        .select(F.col("a").alias("id"), "weight", "distance", F.explode("nearest").alias("cluster"))
-        .groupBy("id", F.col("cluster.k").alias("k"), F.col("cluster.medoid").alias("cluster"))
-        .agg(F.sum(F.col("weight") * F.col("distance")).alias("sum"), F.sum("weight").alias("size"))
+    groups = [(k, medoid) for k, own in medoids.items() for medoid in own]
+    clusters = F.expr(f"array({', '.join(f'struct({k} AS k, {medoid}L AS cluster)' for k, medoid in groups)})")
+    memberships = F.transform(
+        clusters, lambda group: F.when(F.col("nearest")[group["k"]]["medoid"] == group["cluster"], F.col("weight")).otherwise(0)
     )
+    sums = distance_sums(assigned.withColumn("memberships", memberships).drop("nearest"), "id", {"distance": measure})
+    members = assigned.select("id", "weight", F.explode("nearest").alias("k", "choice")).select("*", "choice.*")
+    sizes = members.groupBy("k", F.col("medoid").alias("cluster")).agg(F.sum("weight").alias("size"))
     own = F.col("cluster") == F.col("medoid")
     return materialize(
-        assigned.select("id", "weight", F.inline("nearest"))
-        .join(sums, ["id", "k"])
+        sums.select("id", "sum", F.inline(F.array(F.get(clusters, "group"))))
+        .join(sizes, ["k", "cluster"])
+        .join(members, ["id", "k"])
         .groupBy("id", "k", "weight", "medoid", "distance")
         .agg(
             F.max(F.when(own, F.col("sum"))).alias("own_sum"),
@@ -82,26 +88,28 @@ def _cluster_sums(distances: DataFrame, assigned: DataFrame) -> DataFrame:
 def _improve(members: DataFrame) -> Medoids:
     """Make each cluster's most central member its medoid, keeping the present one on a tie."""
     cost = F.col("own_sum") * F.when(F.col("id") == F.col("medoid"), 1 - 1e-12).otherwise(1)
-    clusters = members.groupBy("k", "medoid").agg(F.min_by("id", F.struct(cost, F.col("id") != F.col("medoid"), "id")).alias("best"))
+    most_central = F.min_by("id", F.struct(cost, F.col("id") != F.col("medoid"), "id"))
+    clusters = members.groupBy("k", "medoid").agg(most_central.alias("best"))
     return dict(clusters.groupBy("k").agg(F.sort_array(F.collect_list("best"))).collect())
 
 
-def kmedoids_sweep(items: DataFrame, distances: DataFrame, ks: Sequence[int], start_sample: int = START_SAMPLE) -> DataFrame:
+def kmedoids_sweep(items: DataFrame, measure: Measure, ks: Sequence[int], start_sample: int = START_SAMPLE) -> DataFrame:
     """Per item and ``k``: its ``medoid``, its ``distance`` to it and its silhouette ``width``.
 
-    Assigning and re-centring alternate over the whole table until no medoid changes. No k may exceed
-    the number of items or the size of the sample that gives the start.
+    A bounded sample gives the start. Assigning and re-centring then alternate over all items until no
+    medoid changes. No k may exceed the number of items.
     """
-    moving, finished = _start(items, distances, ks, start_sample), None
+    own_mean = F.try_divide("own_sum", F.col("own_size") - 1)
+    width = ratio_or_zero(F.col("next_mean") - own_mean, F.greatest("next_mean", own_mean))
+    finished = small_table(items.sparkSession, [], "id bigint, k int, weight bigint, medoid bigint, distance double, width double")
+    moving = _start(items, measure, ks, start_sample) if ks else {}
     for _ in range(_MAX_PASSES):
-        members = _cluster_sums(distances, _assign(items, distances, moving))
-        moving = {k: medoids for k, medoids in _improve(members).items() if medoids != moving[k]}
-        settled = members.where(~F.col("k").isin(list(moving)))
-        finished = settled if finished is None else finished.unionByName(settled)
         if not moving:
-            own_mean = F.try_divide("own_sum", F.col("own_size") - 1)
-            width = ratio_or_zero(F.col("next_mean") - own_mean, F.greatest("next_mean", own_mean))
-            return finished.select("id", "k", "weight", "medoid", "distance", width.alias("width"))
+            return finished
+        members = _cluster_sums(_assign(items, measure, moving), measure, moving)
+        moving = {k: medoids for k, medoids in _improve(members).items() if medoids != moving[k]}
+        settled = members.where(~F.col("k").isin(list(moving))).withColumn("width", width)
+        finished = finished.union(settled.select(*finished.columns))
     raise RuntimeError(f"k-medoids did not settle within {_MAX_PASSES} passes for k in {sorted(moving)}")
 
 

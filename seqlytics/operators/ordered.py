@@ -127,21 +127,29 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     slice_count: int | None
+    is_placed: bool = True
 
     def add(self, **scans: Scan) -> OrderedGroups:
         """Add one column per scan. A later call may use the columns of an earlier one."""
         rows = _Windows([*self.keys, _SLICE], self.order)
-        frame = self.frame.withColumns({f"_within_{name}": scan.within(rows) for name, scan in scans.items()})
+        frame = self._one_task_per_slice().withColumns({f"_within_{name}": scan.within(rows) for name, scan in scans.items()})
         across = {name: F.lit(None) for name in scans}
         if self.slice_count != 1:
             frame = self._join_summaries(frame, scans)
             across = {name: F.col(f"_across_{name}") for name in scans}
         merged = [scan.merge(F.col(f"_within_{name}"), across[name]).alias(name) for name, scan in scans.items()]
-        return replace(self, frame=frame.select(*(name for name in self.frame.columns if name not in scans), *merged))
+        kept = [name for name in self.frame.columns if name not in scans]
+        return replace(self, frame=frame.select(*kept, *merged), is_placed=True)
 
     def rows(self) -> DataFrame:
         return self.frame.drop(_SLICE)
 
+    def _one_task_per_slice(self) -> DataFrame:
+        """Stored ranges are equally large, and hashing them would put several into one task."""
+        if self.is_placed:
+            return self.frame
+        return self.frame.coalesce(1) if self.slice_count == 1 else self.frame.repartitionById(self.slice_count, _SLICE)
+
     def _join_summaries(self, frame: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         slices = _Windows(self.keys, [_SLICE])
         position = F.struct(*self.order)
@@ -169,7 +177,7 @@ def split_by_range(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     The ranges are stored, since sampling them again would give other borders.
     """
     stored = materialize(df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    return OrderedGroups(stored, keys, order, max(1, len(stored.inputFiles())))
+    return OrderedGroups(stored, keys, order, max(1, len(stored.inputFiles())), is_placed=False)
 
 
 def split_by_leading_column(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:

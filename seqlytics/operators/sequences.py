@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqlytics.operators.distributions import share_of
+from seqlytics.operators.ranking import top_k
 
 MAX_EXPORT_WIDTH = 128
 
@@ -57,6 +58,15 @@ def transition_rates(moves: DataFrame) -> DataFrame:
     return counts.withColumn("rate", share_of("transitions", "from_state"))
 
 
+def most_frequent(df: DataFrame, group: str, top: int) -> DataFrame:
+    """Each group's ``top`` most common sequences as text, with their count and their share of the group."""
+    texts = df.select(group, F.array_join("states", ">").alias("sequence_text"))
+    counts = texts.groupBy(group, "sequence_text").agg(F.count("*").alias("sequences"))
+    sizes = counts.groupBy(group).agg(F.sum("sequences").alias("size"))
+    ranked = top_k(counts, [group], [F.desc("sequences"), "sequence_text"], top).join(sizes, group)
+    return ranked.select(group, "rank", "sequence_text", "sequences", (F.col("sequences") / F.col("size")).alias("share"))
+
+
 def position_profile(df: DataFrame, group: str) -> DataFrame:
     """Per group, position (from 1) and state: count, share, entropy, modal state and time spent in the state."""
     states = df.select(group, F.posexplode("states").alias("place", "state"))

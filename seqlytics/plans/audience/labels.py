@@ -49,6 +49,15 @@ def shop_cuts(users: DataFrame) -> DataFrame:
     return counts.groupBy("shop_id").agg(*(top_share_cut(F.when(F.col("measure") == name, percent)).alias(name) for name, percent in percents.items()))
 
 
+def frequency_table(traffic: DataFrame) -> DataFrame:
+    """Per shop, kind of hit and number of such hits: the users with exactly that many, and the share with at least as many."""
+    hits = [F.count_if(F.col("hit_type") == kind).alias(kind) for kind in log.PAGE_HITS]
+    users = traffic.groupBy("shop_id", "user_id").agg(*hits, F.count("*").alias("all"))
+    counts = cumulative_counts(users.unpivot("shop_id", [*log.PAGE_HITS, "all"], "hit_type", "hits"), ["shop_id", "hit_type"], "hits")
+    at_least = 100 * (F.col("group_rows") - F.col("rows_up_to") + F.col("rows")) / F.col("group_rows")
+    return counts.select("shop_id", "hit_type", F.col("value").alias("hits"), F.col("rows").alias("users"), at_least.alias("at_least_pct"))
+
+
 def label_audience(traffic: DataFrame) -> DataFrame:
     """Per shop and user: their totals, the shop's cuts, their ``user_group`` and whether they are a ``vip``."""
     users = materialize(user_totals(traffic))
@@ -111,3 +120,8 @@ def audience_labels(
 def audience_labels_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every shop's audience without building the traffic extract first."""
     return label_audience_quickly(read_table(spark, data_dir, "ad_log"), read_table(spark, data_dir, "ad_purchases"))
+
+
+def audience_frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each shop's users come and buy, to judge whether the cuts between its groups make sense."""
+    return frequency_table(read_traffic(spark, data_dir))

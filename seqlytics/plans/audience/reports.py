@@ -40,13 +40,14 @@ def industry_comparison(traffic: DataFrame) -> DataFrame:
     return totals.select("shop_id", "industry_id", *measures, *of_industry).where(F.col("shop_id").isNotNull())
 
 
-def hourly_shares(traffic: DataFrame) -> DataFrame:
-    """Per shop and hour of the day: its share of the shop's traffic and of the industry's."""
-    counts = traffic.groupBy("industry_id", "shop_id", F.hour("local_time").alias("hour")).count()
-    days = counts.groupBy("industry_id", "shop_id").agg(collect_map("hour", "count").alias("hours"))
-    hours = days.select("industry_id", "shop_id", F.posexplode(densify("hours", 24, F.lit(0))).alias("view_hour", "visits"))
-    industry_share = F.sum("visits").over(Window.partitionBy("industry_id", "view_hour")) / F.sum("visits").over(Window.partitionBy("industry_id"))
-    shares = hours.select("shop_id", "view_hour", share_of("visits", "shop_id").alias("shop_share"), industry_share.alias("industry_share"))
+def hourly_shares(traffic: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per shop and hour of the day: its share of the shop's rows and of the industry's, or of their ``weight``."""
+    amount = F.sum(weight) if weight else F.count("*")
+    sums = traffic.groupBy("industry_id", "shop_id", F.hour("local_time").alias("hour")).agg(amount.alias("amount"))
+    days = sums.groupBy("industry_id", "shop_id").agg(collect_map("hour", "amount").alias("hours"))
+    hours = days.select("industry_id", "shop_id", F.posexplode(densify("hours", 24, F.lit(0))).alias("view_hour", "amount"))
+    in_hour, all_day = (F.sum("amount").over(Window.partitionBy("industry_id", *more)) for more in (["view_hour"], []))
+    shares = hours.select("shop_id", "view_hour", share_of("amount", "shop_id").alias("shop_share"), (in_hour / all_day).alias("industry_share"))
     return shares.withColumn("difference", F.col("shop_share") - F.col("industry_share"))
 
 
@@ -77,8 +78,8 @@ def industry_reach(traffic: DataFrame, industries: DataFrame, client: int) -> Da
     )
 
 
-def baseline_differences(traffic: DataFrame, client: int, top: int, min_percent: float = 1.0) -> DataFrame:
-    """The shops whose share of the client's audience's traffic differs most from their share of all traffic."""
+def baseline_differences(traffic: DataFrame, client: int, by: str, top: int, min_percent: float = 1.0) -> DataFrame:
+    """The shops or industries whose share of the client's audience's traffic differs most from that of all traffic."""
     segments = {
         "all": F.col("user_group").isNotNull(),
         **{f"group_{group}": F.col("user_group") == group for group in USER_GROUPS},
@@ -86,7 +87,7 @@ def baseline_differences(traffic: DataFrame, client: int, top: int, min_percent:
         "non_vip": ~F.col("vip"),
     }
     populations = {"baseline": F.lit(True), **segments}
-    visits = _elsewhere_with_labels(traffic, client, "left").groupBy("shop_id")
+    visits = _elsewhere_with_labels(traffic, client, "left").groupBy(by)
     shops = materialize(visits.agg(*(F.count_if(member).alias(name) for name, member in populations.items())))
     totals = {name: total or 1 for name, total in zip(populations, shops.agg(*map(F.sum, populations)).first())}
 
@@ -97,9 +98,9 @@ def baseline_differences(traffic: DataFrame, client: int, top: int, min_percent:
     exact_difference = F.col("all").cast("decimal(19)") * totals["baseline"] - F.col("baseline").cast("decimal(19)") * totals["all"]
     return (
         shops.where(F.greatest(*map(percent, populations)) >= min_percent)
-        .orderBy(F.abs(exact_difference).desc(), "shop_id")
+        .orderBy(F.abs(exact_difference).desc(), by)
         .limit(top)
-        .select("shop_id", percent("baseline").alias("baseline_pct"), *((percent(name) - percent("baseline")).alias(f"diff_{name}") for name in segments))
+        .select(by, percent("baseline").alias("baseline_pct"), *((percent(name) - percent("baseline")).alias(f"diff_{name}") for name in segments))
     )
 
 
@@ -113,6 +114,12 @@ def client_hourly_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_shares(read_traffic(spark, data_dir))
 
 
+def client_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which hours each shop with orders earns more or less of its revenue than its industry."""
+    orders = read_traffic(spark, data_dir).where((F.col("hit_type") == "transaction") & F.isnotnull("purchase_value"))
+    return hourly_shares(orders, "purchase_value")
+
+
 def segment_order_values(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_price: float = 50, max_price: float = 10_000
 ) -> DataFrame:
@@ -130,4 +137,9 @@ def segment_industry_reach(spark: SparkSession, data_dir: str, client: int = CLI
 
 def segment_baseline_report(spark: SparkSession, data_dir: str, client: int = CLIENT, top: int = 20) -> DataFrame:
     """Find the shops that set a client's audience apart from the network's."""
-    return baseline_differences(read_traffic(spark, data_dir), client, top)
+    return baseline_differences(read_traffic(spark, data_dir), client, "shop_id", top)
+
+
+def segment_industry_baseline(spark: SparkSession, data_dir: str, client: int = CLIENT, top: int = 20) -> DataFrame:
+    """Find the industries that set a client's audience apart from the network's."""
+    return baseline_differences(read_traffic(spark, data_dir), client, "industry_id", top)

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlytics.functions.numeric import flag, ratio_or_zero, spread
-from seqlytics.ml.classifiers import fit_classifier
+from seqlytics.ml.classifiers import feature_vector, fit_classifier
 from seqlytics.ml.discriminant import ClassMoments, confusion_counts
 from seqlytics.ml.logistic import fit_per_group, group_probability
 from seqlytics.ml.metrics import binary_report
 from seqlytics.operators import ordered
 from seqlytics.operators.bounded import small_table
 from seqlytics.operators.sampling import group_split
-from seqlytics.plans.dialysis.signals import HISTORY_LENGTH, SIGNALS, dialysis_measurement_windows
+from seqlytics.plans.dialysis.ingest import SESSION, TIME, readings
+from seqlytics.plans.dialysis.signals import HISTORY_LENGTH, HYPOTENSION_FALL, SIGNALS, WEARABLE_MEASURES, dialysis_measurement_windows, integrate
+from seqlytics.sources.tables import MACHINE_CHANNELS, read_table
 from seqlytics.session import map_together, run_together
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.workspace import materialize
@@ -26,6 +28,10 @@ WINDOW_COLUMNS = ("patient_id", "session_date", "measure_second", "hypotension")
 # A missed fall costs more than a false alarm, so the ensemble warns below even odds.
 ALARM_PROBABILITY = 0.4
 HELD_OUT_ENDINGS = (2, 5, 8)
+LOW_SYSTOLE = 90
+
+# Trees can split missing values off if they are set below every real one.
+_BELOW_ALL_CHANNELS = -1e6
 
 
 def ensemble_predictions(windows: DataFrame, seed: int = 0) -> DataFrame:
@@ -42,6 +48,23 @@ def ensemble_predictions(windows: DataFrame, seed: int = 0) -> DataFrame:
     return scored.withColumns({"probability": probability, "predicted": flag(probability >= ALARM_PROBABILITY)})
 
 
+def reading_predictions(records: DataFrame, outcome: str = "fall", seed: int = 0) -> DataFrame:
+    """Score every machine reading between two measurements by boosted trees on all channels, holding out a fifth of the patients.
+
+    The outcome is a 'fall' at the next measurement, or that it is 'low' in itself.
+    """
+    outcomes = {"fall": F.col("previous_systole") - F.col("systole") >= HYPOTENSION_FALL, "low": F.col("systole") < LOW_SYSTOLE}
+    features = feature_vector(["previous_systole", *MACHINE_CHANNELS, *WEARABLE_MEASURES], missing=_BELOW_ALL_CHANNELS)
+    integrated = integrate(materialize(readings(records, MACHINE_CHANNELS)), MACHINE_CHANNELS)
+    between = materialize(integrated.dropna(subset=["systole", "previous_systole"]))
+    examples = group_split(between, "patient_id", {"test": 0.2}, seed).select(
+        *SESSION, TIME, flag(outcomes[outcome]).alias("hypotension"), "split", features.alias("features")
+    )
+    trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, minInstancesPerNode=20, seed=seed)
+    classifier = fit_classifier(trees, examples.where(F.col("split") == "train"), "hypotension", balanced=True)
+    return classifier.score_positive(examples).withColumn("predicted", flag(F.col("probability") >= 0.5)).drop("features")
+
+
 def patient_predictions(windows: DataFrame) -> DataFrame:
     """Score three in ten of each patient's windows by a model of that patient's other windows alone."""
     latest = windows.select(*WINDOW_COLUMNS, F.element_at("history", -1).alias("signals"))
@@ -82,7 +105,7 @@ def forward_selection(windows: DataFrame, rounds: int = 4, seed: int = 0) -> Dat
         chosen.append(candidates[scores.index(max(scores))])
         report += [(round_no, signal, *own, f1, signal == chosen[-1]) for signal, own, f1 in zip(candidates, counts, scores)]
     schema = "round_no int, signal_name string, tp bigint, fp bigint, fn bigint, tn bigint, f1 double, chosen boolean"
-    return small_table(spark, report, schema)
+    return small_table(windows.sparkSession, report, schema)
 
 
 def hypotension_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
@@ -100,6 +123,11 @@ def hypotension_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     return predictions
 
 
+def hypotension_machine_model(spark: SparkSession, data_dir: str, outcome: str = "fall", seed: int = 0) -> DataFrame:
+    """Warn at every machine reading, without waiting for a window of them."""
+    return reading_predictions(read_table(spark, data_dir, "dialysis_records"), outcome, seed)
+
+
 def hypotension_patient_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one model per patient, since the signs of a coming fall differ from person to person."""
     return patient_predictions(dialysis_measurement_windows(spark, data_dir))

@@ -6,6 +6,8 @@ so the later steps can safely window a whole session, though never a whole patie
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from seqlytics.sources.workspace import materialize
 SESSION = ["patient_id", "session_date"]
 TIME = "second_of_day"
 
+# The ultrafiltration rate and the blood flow: the machine channels that bear most on blood pressure.
+KEY_CHANNELS = ("ufrate", "effectivebf")
+
 FEED_FIELDS = {
     "pressure": ("systole", "mean_pressure", "diastolic", "pulserate"),
     "wearable": ("spo2", "hr"),
@@ -98,11 +103,11 @@ def first_records(records: DataFrame, values: dict[str, Column]) -> DataFrame:
     return first_per_group(typed, keys[::-1], ["record_id"])
 
 
-def readings(records: DataFrame) -> DataFrame:
-    """One typed reading per feed, patient and time."""
+def readings(records: DataFrame, channels: Sequence[str] = KEY_CHANNELS) -> DataFrame:
+    """One typed reading per feed, patient and time, with the given machine channels."""
     values = {name: _number(f"{feed}.{name}") for feed in ("pressure", "wearable") for name in FEED_FIELDS[feed]}
     values["diastolic"] = F.when(strip_file_marks("pressure.diastolic") == "", DEFAULT_DIASTOLIC).otherwise(values["diastolic"])
-    return first_records(records, values | {name: finite(f"machine.{name}") for name in ("ufrate", "effectivebf")})
+    return first_records(records, values | {name: finite(f"machine.{name}") for name in channels})
 
 
 def dialysis_ingest(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from seqlytics.functions.numeric import finite, flag, or_zero, variation, whole_
 from seqlytics.operators.joins import aggregate_since_previous, asof_join
 from seqlytics.operators.profile import null_counts
 from seqlytics.operators.timeseries import fill_from_session_then_entity, interpolate, lagged_delta
-from seqlytics.plans.dialysis.ingest import SESSION, TIME, first_records, readings
+from seqlytics.plans.dialysis.ingest import KEY_CHANNELS, SESSION, TIME, first_records, readings
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.tables import MACHINE_CHANNELS, read_table
 from seqlytics.sources.workspace import materialize
@@ -70,9 +72,9 @@ def _measurements(typed: DataFrame) -> DataFrame:
     return taken.select(*SESSION, F.inline(spans)).select(*SESSION, TIME, "match.*", "previous_systole")
 
 
-def integrate(typed: DataFrame) -> DataFrame:
+def integrate(typed: DataFrame, channels: Sequence[str] = KEY_CHANNELS) -> DataFrame:
     """Per machine reading: the next pressure measurement and the wearable values since the reading before."""
-    grid = typed.where(F.col("feed") == "machine").select(*SESSION, TIME, "ufrate", "effectivebf")
+    grid = typed.where(F.col("feed") == "machine").select(*SESSION, TIME, *channels)
     worn = typed.where(F.col("feed") == "wearable").select(*SESSION, TIME, "hr", "spo2")
     measures = dict(zip(WEARABLE_MEASURES, (F.avg("hr"), variation("hr"), F.avg("spo2"), variation("spo2"))))
     with_wearable = aggregate_since_previous(grid, worn, SESSION, TIME, measures, bounded_groups=True)

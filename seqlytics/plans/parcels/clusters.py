@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqlytics.functions.numeric import or_zero, ratio_or_zero
@@ -10,7 +10,7 @@ from seqlytics.ml import medoids, ward
 from seqlytics.ml.kmeans import kmeans_sweep
 from seqlytics.operators import ordered
 from seqlytics.operators.distributions import share_of
-from seqlytics.operators.ranking import top_k
+from seqlytics.operators.tiles import distance_matrix
 from seqlytics.plans.parcels.distances import Routes, read_routes
 from seqlytics.plans.parcels.orders import read_parcels
 from seqlytics.plans.parcels.sequences import scans_per_bin, step_sequences
@@ -22,13 +22,11 @@ STARS = {"one_star": 1, "five_star": 5}
 CENTRE_TOLERANCE = 0.045
 
 
-def _numbered_distances(routes: Routes, measure: str) -> tuple[DataFrame, DataFrame]:
-    """The routes with an ``id`` in the order of their text, and the stored distances between those ids."""
-    described = routes.table.select("sequence", "weight", *(or_zero(F.col("ratings")[score]).alias(name) for name, score in STARS.items()))
-    items = materialize(ordered.split_by_range(described, [], ["sequence"]).add(id=ordered.row_number()).rows())
-    ids = items.select("sequence", "id")
-    pairs = routes.distances([measure]).join(ids.toDF("sequence_a", "a"), "sequence_a").join(ids.toDF("sequence_b", "b"), "sequence_b")
-    return items, materialize(pairs.select("a", "b", F.col(f"{measure}_distance").alias("distance")))
+def _numbered(routes: Routes, measure: str) -> DataFrame:
+    """The stored routes with an ``id`` in the order of their text, and their one- and five-star orders."""
+    stars = {name: or_zero(F.col("ratings")[score]) for name, score in STARS.items()}
+    described = routes.prepared([measure]).withColumns(stars).drop("ratings")
+    return materialize(ordered.split_by_range(described, [], ["sequence"]).add(id=ordered.row_number()).rows())
 
 
 def _describe(df: DataFrame, items: DataFrame, *id_columns: str) -> DataFrame:
@@ -41,9 +39,10 @@ def _describe(df: DataFrame, items: DataFrame, *id_columns: str) -> DataFrame:
 
 def medoid_clusters(routes: Routes, max_clusters: int = 12, measure: str = "rate") -> tuple[DataFrame, DataFrame]:
     """Each route's medoid under the number of clusters with the best silhouette, and the silhouette of every number."""
-    items, pairs = _numbered_distances(routes, measure)
-    ks = range(2, min(max_clusters, items.count()) + 1) or [1]
-    members = medoids.kmedoids_sweep(items, medoids.both_directions(items, pairs), ks)
+    items = _numbered(routes, measure)
+    most = min(max_clusters, items.count())
+    ks = range(2 if most > 1 else 1, most + 1)
+    members = medoids.kmedoids_sweep(items.drop("sequence"), routes.measure(measure), ks)
     tried = materialize(medoids.silhouettes(members))
     best = members.join(tried.orderBy(F.desc("silhouette"), "k").limit(1), "k")
     return _describe(best.select("id", "medoid", "distance", "k", "silhouette"), items, "medoid"), tried
@@ -55,7 +54,7 @@ def cluster_ratings(clusters: DataFrame) -> DataFrame:
     precision, recall = ratio_or_zero("five_star", F.col("five_star") + F.col("one_star")), or_zero(share_of("five_star", "k"))
     scored = totals.withColumns({"precision": precision, "recall": recall})
     f1 = ratio_or_zero(F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
-    return top_k(scored, ["k"], [f1.desc(), "medoid"], medoids.START_SAMPLE, "five_star_rank")
+    return scored.withColumn("five_star_rank", F.row_number().over(Window.partitionBy("k").orderBy(f1.desc(), "medoid")))
 
 
 def ward_clusters(routes: Routes, clusters: int, measure: str = "rate") -> DataFrame:
@@ -64,8 +63,9 @@ def ward_clusters(routes: Routes, clusters: int, measure: str = "rate") -> DataF
     A cluster is named by its first route. The cluster that a route names ``merges_into`` another at
     ``height``, and stands alone in every cut into ``own_cluster_from`` clusters or more.
     """
-    items, pairs = _numbered_distances(routes, measure)
-    tree = materialize(ward.ward_tree(items, pairs))
+    items = _numbered(routes, measure)
+    pairs = distance_matrix(items.drop("sequence"), "id", {"distance": routes.measure(measure)})
+    tree = materialize(ward.ward_tree(items, materialize(pairs.toDF("a", "b", "distance"))))
     placed = ward.cut_tree(items, tree, clusters).join(tree.withColumnRenamed("parent", "merges_into"), "id", "left")
     return _describe(placed.fillna({"own_cluster_from": 1}), items, "cluster", "merges_into")
 

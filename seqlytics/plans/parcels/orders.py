@@ -88,6 +88,13 @@ def review_shares(summary: DataFrame) -> DataFrame:
     return counts.agg(F.count("*").alias("order_count")).withColumn("share", share_of("order_count", "factor", "factor_level"))
 
 
+def rating_mix(summary: DataFrame) -> DataFrame:
+    """How the orders of each rating spread over lead times and numbers of item lines."""
+    levels = summary.select("review_score", "lead_bucket", F.col("item_lines").cast("string"))
+    counts = levels.unpivot("review_score", None, "factor", "factor_level").groupBy("review_score", "factor", "factor_level")
+    return counts.agg(F.count("*").alias("order_count")).withColumn("share", share_of("order_count", "review_score", "factor"))
+
+
 def value_curve(summary: DataFrame) -> DataFrame:
     """Each rating's orders by falling amount, with their share and running share of its revenue."""
     amounts = summary.select("order_id", "review_score", money("amount").alias("amount")).withColumn("smallness", -F.col("amount"))
@@ -112,6 +119,11 @@ def parcel_review_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_shares(order_summary(*read_parcels(spark, data_dir)))
 
 
+def parcel_rating_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the orders behind each rating look like."""
+    return rating_mix(order_summary(*read_parcels(spark, data_dir)))
+
+
 def parcel_value_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how concentrated each rating's revenue is."""
     return value_curve(order_summary(*read_parcels(spark, data_dir)))

@@ -159,6 +159,12 @@ def parcel_gap_sequences(spark: SparkSession, data_dir: str, out_dir: str | None
     return Outputs(spark, out_dir).table("gap_sequences", gap_sequences(*read_parcels(spark, data_dir), resolution))
 
 
+def parcel_frequent_routes(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """List the most common sequences of steps behind each rating."""
+    frequent = sequences.most_frequent(step_sequences(*read_parcels(spark, data_dir)), "review_score", top)
+    return frequent.withColumnsRenamed({"rank": "route_rank", "sequences": "order_count"})
+
+
 def state_transition_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how often each delivery step follows each other one."""
     return step_transitions(*read_parcels(spark, data_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlytics.functions.arrays import collect_map
+from seqlytics.functions.rules import one_hot
 from seqlytics.operators.bounded import collect_at_most
 from seqlytics.operators.timeseries import assign_periods, hopping_periods
 from seqlytics.plans.audience.log import SHOP_ID_LIMIT
@@ -80,6 +81,12 @@ def held_labels(labels: DataFrame) -> DataFrame:
     return labels.select("stage", "shift_no", "user_id", F.explode(F.array("item_label", "order_label")).alias("power_label"))
 
 
+def shift_membership(labels: DataFrame) -> DataFrame:
+    """Per stage, label and buyer who ever had it: one 0/1 column for each shift."""
+    flags = [F.max(held).alias(f"shift_{number}") for number, held in enumerate(one_hot("shift_no", range(SHIFTS)))]
+    return held_labels(labels.where(F.col("stage") != "target")).groupBy("stage", "power_label", "user_id").agg(*flags)
+
+
 def buyer_activity(purchases: DataFrame, month: str) -> DataFrame:
     """Per stage, buyer and shop or industry: in how many shifts they bought there."""
     places = F.array(F.concat(F.lit("shop_"), "shop_id"), F.concat(F.lit("industry_"), "industry_id"))
@@ -133,3 +140,8 @@ def purchase_power_features(spark: SparkSession, data_dir: str, out_dir: str | N
     activity = materialize(buyer_activity(purchases, month))
     Outputs(spark, out_dir).csv(f"buyers_{month}", buyer_table(activity), partition_by=["stage"])
     return feature_rows(candidate_features(shift_labels(purchases, month), activity))
+
+
+def purchase_power_membership(spark: SparkSession, data_dir: str, month: str = MONTH_TO_PREDICT) -> DataFrame:
+    """Show in which shifts each buyer held each label, to see how steady spending levels are."""
+    return shift_membership(shift_labels(clean_purchases(read_extract(spark, data_dir)), month))

@@ -17,17 +17,18 @@ from seqlytics.sources.workspace import materialize
 START_TOKEN, END_TOKEN = "\t", "\n"
 
 
-def title_pairs(products: DataFrame) -> DataFrame:
-    """The cleaned titles of products that have both: Chinese as characters, English as words between two markers."""
-    texts = products.where((F.col("title") != "") & (F.col("english_title") != "")).select(
-        "url", han_only("title").alias("source_text"), plain_english("english_title").alias("target_text")
-    )
-    target_words = F.array_remove(F.split("target_text", " "), "")
-    return texts.withColumns(
-        {
-            "source_tokens": F.regexp_extract_all("source_text", F.lit("."), 0),
-            "target_tokens": F.concat(F.lit([START_TOKEN]), target_words, F.lit([END_TOKEN])),
-        }
+def title_pairs(products: DataFrame, *, to_chinese: bool = False) -> DataFrame:
+    """The cleaned titles of products that have both: Chinese as characters, English as words, the target between markers."""
+    chinese_text, english_text = han_only("title"), plain_english("english_title")
+    chinese = chinese_text, F.regexp_extract_all(chinese_text, F.lit("."), 0)
+    english = english_text, F.array_remove(F.split(english_text, " "), "")
+    (source_text, source_tokens), (target_text, target_tokens) = (english, chinese) if to_chinese else (chinese, english)
+    return products.where((F.col("title") != "") & (F.col("english_title") != "")).select(
+        "url",
+        source_text.alias("source_text"),
+        target_text.alias("target_text"),
+        source_tokens.alias("source_tokens"),
+        F.concat(F.lit([START_TOKEN]), target_tokens, F.lit([END_TOKEN])).alias("target_tokens"),
     )
 
 
@@ -49,3 +50,9 @@ def title_pair_encoding(spark: SparkSession, data_dir: str, out_dir: str | None
     """Encode the title pairs of all crawled products, and write both vocabularies and the longest lengths."""
     pairs = materialize(title_pairs(parse_products(read_table(spark, data_dir, "crawled_pages"))))
     return encode_pairs(pairs, Outputs(spark, out_dir))
+
+
+def title_pair_encoding_to_chinese(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Encode the title pairs the other way round, for a model that translates English titles into Chinese."""
+    pairs = materialize(title_pairs(parse_products(read_table(spark, data_dir, "crawled_pages")), to_chinese=True))
+    return encode_pairs(pairs, Outputs(spark, out_dir))

@@ -48,6 +48,11 @@ def test_the_ensemble_ranks_falls_of_unseen_patients(spark, tmp_path):
     assert spark.read.json(f"{tmp_path}/misclassified.json").count() == report["fp"] + report["fn"]
 
 
+def test_single_readings_warn_of_falls(spark):
+    test = hypotension.hypotension_machine_model(spark, data_dir("sf0.1")).where("split = 'test'").toPandas()
+    assert area_under_curve(test["hypotension"], test["probability"]) >= 0.65
+
+
 def test_each_patient_gets_the_optimal_model_of_their_own_windows(spark, awkward):
     windows = sql_frame("FROM dialysis_measurement_windows ORDER BY ALL", awkward, "dialysis_measurement_windows")
     expected = []

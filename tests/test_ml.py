@@ -102,9 +102,9 @@ def weighted_points(spark):
 
 
 def test_medoids_are_central_and_silhouettes_exact(weighted_points):
-    points, weights, items, pairs = weighted_points
+    points, weights, items, _ = weighted_points
     distances = all_distances(points, points)
-    swept = medoids.kmedoids_sweep(items, medoids.both_directions(items, pairs), [2, 4], start_sample=5)
+    swept = medoids.kmedoids_sweep(items, lambda left, right: distances[np.ix_(left["id"], right["id"])], [2, 4], start_sample=5)
     for k, members in swept.toPandas().sort_values("id").groupby("k"):
         labels = members["medoid"].to_numpy()
         centres = np.unique(labels)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from seqlytics.operators.bounded import small_table
-from seqlytics.operators.tiles import distance_matrix
+from seqlytics.operators.tiles import distance_matrix, distance_sums
 from seqlytics.plans.parcels import brushing, cartons, clusters, distances, orders, sequences
 from tests.support import assert_rows, read_output, rows, sql_frame, table
 
@@ -56,6 +56,8 @@ def test_the_sample_is_balanced_within_each_lead_time(spark, awkward):
 def test_tiles_hold_every_pair_once(spark):
     gap = {"gap": lambda left, right: np.abs(np.subtract.outer(left["id"].to_numpy(), right["id"].to_numpy()))}
     assert_rows(distance_matrix(spark.range(20), "id", gap, block_rows=2), [(a, b, float(b - a)) for a, b in combinations(range(20), 2)])
+    sums = distance_sums(spark.range(20).selectExpr("id", "array(1, id) AS memberships"), "id", gap, block_rows=2)
+    assert_rows(sums, [(a, "gap", group, float(sum(abs(a - b) * b**group for b in range(20)))) for a in range(20) for group in (0, 1)])
 
 
 def cheapest_edit(first, second, indel, substitute, anchored=False) -> float:

@@ -123,13 +123,14 @@ def test_title_pairs(spark):
     assert_rows(titles.encode_pairs(pairs, Outputs(spark)), expected)
 
 
-def test_title_ids_spell_their_texts(spark, awkward, tmp_path):
-    encoded = titles.title_pair_encoding(spark, awkward, str(tmp_path)).collect()
+@pytest.mark.parametrize(("job", "gaps"), [(titles.title_pair_encoding, ["", " "]), (titles.title_pair_encoding_to_chinese, [" ", ""])])
+def test_title_ids_spell_their_texts(spark, awkward, tmp_path, job, gaps):
+    encoded = job(spark, awkward, str(tmp_path)).collect()
     source, target = (dict(rows(spark.read.parquet(f"{tmp_path}/{side}_vocabulary"), "token_id", "token")) for side in ("source", "target"))
     assert encoded and list(target.values()) == sorted(target.values())
     for pair in encoded:
-        assert "".join(map(source.get, pair.source_ids)) == pair.source_text
-        assert " ".join(map(target.get, pair.target_ids[1:-1])) == pair.target_text
+        assert gaps[0].join(map(source.get, pair.source_ids)) == pair.source_text
+        assert gaps[1].join(map(target.get, pair.target_ids[1:-1])) == pair.target_text
 
 
 def test_segmentation_finds_recurring_words_and_obeys_the_user(spark):
