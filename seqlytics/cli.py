@@ -49,7 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter, hints[parameter.name])
-        command.add_argument("--save", help="write the returned rows to this new Parquet folder instead of showing the first ones")
+        command.add_argument(
+            "--save", help="write the returned rows to this new Parquet folder instead of showing the first ones"
+        )
         command.set_defaults(job=job)
     return parser
 

@@ -44,7 +44,9 @@ class Element:
             if not isinstance(node, str) and node.tag not in CODE_TAGS:
                 pending.extend(reversed(node.children))
 
-    def find_all(self, tag: str | None = None, css_class: str | None = None, element_id: str | None = None) -> Iterator[Element]:
+    def find_all(
+        self, tag: str | None = None, css_class: str | None = None, element_id: str | None = None
+    ) -> Iterator[Element]:
         """The elements inside this one that meet all given tests, in document order."""
         return (
             node
@@ -55,7 +57,9 @@ class Element:
             and (element_id is None or element_id == node.get("id"))
         )
 
-    def find(self, tag: str | None = None, css_class: str | None = None, element_id: str | None = None) -> Element | None:
+    def find(
+        self, tag: str | None = None, css_class: str | None = None, element_id: str | None = None
+    ) -> Element | None:
         return next(self.find_all(tag, css_class, element_id), None)
 
     def raw_text(self) -> str:

@@ -24,11 +24,16 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
-def keyword_class(texts: Sequence[ColumnLike], classes: Sequence[str] | Mapping[str, Sequence[str]], default: str) -> Column:
+def keyword_class(
+    texts: Sequence[ColumnLike], classes: Sequence[str] | Mapping[str, Sequence[str]], default: str
+) -> Column:
     """The first class with a keyword in any of the texts. In a plain list, each class is its own keyword."""
     keywords = classes if isinstance(classes, Mapping) else {name: [name] for name in classes}
     return first_match(
-        ((any_of(column(text).contains(word) for text in texts for word in words), name) for name, words in keywords.items()),
+        (
+            (any_of(column(text).contains(word) for text in texts for word in words), name)
+            for name, words in keywords.items()
+        ),
         default,
     )
 

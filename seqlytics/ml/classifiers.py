@@ -63,7 +63,9 @@ class Classifier:
         return [count / rows if rows else float(value == 0) for value, count in enumerate(self.counts)]
 
 
-def fit_classifier(estimator: Estimator, train: DataFrame, label: str, *, classes: int = 2, balanced: bool = False) -> Classifier:
+def fit_classifier(
+    estimator: Estimator, train: DataFrame, label: str, *, classes: int = 2, balanced: bool = False
+) -> Classifier:
     """Fit on ``features``. With ``balanced``, a row weighs the size of class 0 over that of its own class."""
     counts = class_counts(train, label, classes)
     if sum(count > 0 for count in counts) < 2:

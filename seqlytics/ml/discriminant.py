@@ -45,7 +45,9 @@ class ClassMoments:
             means = (self.sums / counts)[:, 0, places]
             within = (self.sums / counts).mean(axis=0)[np.ix_(places, places)] - means.T @ means / 2
             variances = np.diag(within) + means.var(axis=0)
-            weights[places] = np.linalg.lstsq(within + SHRINKAGE * np.diag(variances), means[1] - means[0], rcond=1e-12)[0]
+            weights[places] = np.linalg.lstsq(
+                within + SHRINKAGE * np.diag(variances), means[1] - means[0], rcond=1e-12
+            )[0]
             weights[0] = -weights[places] @ means.mean(axis=0)
         return weights
 

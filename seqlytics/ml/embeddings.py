@@ -22,9 +22,13 @@ _FAINT = 1e-6
 def _associations(texts: DataFrame, window: int) -> DataFrame:
     """The symmetric matrix of positive pointwise mutual information, keyed by the words' hashes."""
     codes = use_all_cores(texts).select(F.transform("words", lambda word: F.xxhash64(word)).alias("codes"))
-    ahead = F.transform("codes", lambda code, place: F.struct(code.alias("first"), F.slice("codes", place + 2, window).alias("next")))
+    ahead = F.transform(
+        "codes", lambda code, place: F.struct(code.alias("first"), F.slice("codes", place + 2, window).alias("next"))
+    )
     pairs = codes.select(F.inline(ahead)).select("first", F.explode("next").alias("second"))
-    counts = materialize(pairs.groupBy(F.least("first", "second").alias("code"), F.greatest("first", "second").alias("context")).count())
+    counts = materialize(
+        pairs.groupBy(F.least("first", "second").alias("code"), F.greatest("first", "second").alias("context")).count()
+    )
     counts = counts.where(F.col("code") != F.col("context"))
     both_ways = counts.union(counts.select("context", "code", "count"))
 
@@ -35,7 +39,9 @@ def _associations(texts: DataFrame, window: int) -> DataFrame:
     return scored.select("code", "context", information.alias("value")).where(F.col("value") > 0)
 
 
-def train_word_vectors(texts: DataFrame, size: int, window: int = 5, spare: int = 0, passes: int = 2, seed: int = 0) -> DataFrame:
+def train_word_vectors(
+    texts: DataFrame, size: int, window: int = 5, spare: int = 0, passes: int = 2, seed: int = 0
+) -> DataFrame:
     """Learn ``word``, ``occurrences`` and ``vector`` for every word in the list column ``words``.
 
     The matrix is factorised by a randomised SVD. ``spare`` directions and further ``passes``, of
@@ -54,7 +60,9 @@ def train_word_vectors(texts: DataFrame, size: int, window: int = 5, spare: int
 
     # The last product but one spans the leading directions, and the last is the matrix applied to them.
     normalize = matrices.orthonormalizer(matrices.gram_matrix(products[-2], "vector", width))
-    squares, rotation = matrices.leading_eigenpairs(normalize.T @ matrices.gram_matrix(products[-1], "vector", width) @ normalize)
+    squares, rotation = matrices.leading_eigenpairs(
+        normalize.T @ matrices.gram_matrix(products[-1], "vector", width) @ normalize
+    )
     to_vectors = matrices.pad_columns(normalize @ rotation / np.sqrt(np.sqrt(squares)), size)
     learned = products[-1].select("context", matrices.times_matrix("vector", to_vectors).alias("vector"))
 
@@ -65,8 +73,14 @@ def train_word_vectors(texts: DataFrame, size: int, window: int = 5, spare: int
 
 def with_text_vector(df: DataFrame, words: str, word_vectors: DataFrame, size: int, output: str) -> DataFrame:
     """Add the mean vector of each row's known words, or zeros. Each distinct word list is averaged once."""
-    lists = df.select(F.col(words).alias("words")).distinct().select(F.sha2(F.to_json("words"), 256).alias("_list"), "words")
+    lists = (
+        df.select(F.col(words).alias("words"))
+        .distinct()
+        .select(F.sha2(F.to_json("words"), 256).alias("_list"), "words")
+    )
     known = lists.select("_list", F.explode("words").alias("word")).join(word_vectors, "word")
-    means = materialize(known.groupBy("_list").agg(F.array(*(F.avg(F.get("vector", place)) for place in range(size))).alias(output)))
+    means = materialize(
+        known.groupBy("_list").agg(F.array(*(F.avg(F.get("vector", place)) for place in range(size))).alias(output))
+    )
     joined = df.withColumn("_list", F.sha2(F.to_json(words), 256)).join(means, "_list", "left")
     return joined.select(*df.columns, F.coalesce(output, F.array_repeat(F.lit(0.0), size)).alias(output))

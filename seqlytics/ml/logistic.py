@@ -29,7 +29,9 @@ MAX_ROWS_PER_TASK = 200_000
 MAX_NEWTON_WIDTH = 512
 
 
-def _derivatives(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray | float, solution: np.ndarray) -> np.ndarray:
+def _derivatives(
+    inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray | float, solution: np.ndarray
+) -> np.ndarray:
     """The loss's curvature matrix, with two more rows for its gradient and its value."""
     design = np.column_stack([np.ones(len(inputs)), inputs])
     margins = design @ solution
@@ -62,7 +64,9 @@ def fit_ridge_logistic(examples: DataFrame, width: int, max_newton_width: int =
     if width > max_newton_width:
         # Spark averages the loss, so the penalty is divided by the total weight.
         penalty = 1 / examples.agg(F.sum("weight")).first()[0]
-        model = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=1000, tol=1e-9).fit(examples)
+        model = LogisticRegression(
+            weightCol="weight", regParam=penalty, standardization=False, maxIter=1000, tol=1e-9
+        ).fit(examples)
         return np.append(model.intercept, model.coefficients.toArray())
 
     def of_batch(solution: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
@@ -73,7 +77,9 @@ def fit_ridge_logistic(examples: DataFrame, width: int, max_newton_width: int =
     vector = F.unwrap_udt("features")
     indices = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.lit(width - 1)))
     sparse = materialize(examples.select(indices.alias("indices"), vector["values"].alias("values"), "label", "weight"))
-    return _newton(lambda solution: sum_over_batches(sparse, partial(of_batch, solution), (width + 3, width + 1)), width)
+    return _newton(
+        lambda solution: sum_over_batches(sparse, partial(of_batch, solution), (width + 3, width + 1)), width
+    )
 
 
 def fit_per_group(examples: DataFrame, key: str, width: int, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
@@ -89,7 +95,9 @@ def fit_per_group(examples: DataFrame, key: str, width: int, max_rows_per_task:
         return pa.table({key: group[key][:1], "intercept": solution[:1], "coefficients": as_lists(solution[None, 1:])})
 
     def fit_on_cluster(group) -> tuple:
-        own = examples.where(F.col(key) == group).withColumns({"features": array_to_vector("inputs"), "weight": F.lit(1.0)})
+        own = examples.where(F.col(key) == group).withColumns(
+            {"features": array_to_vector("inputs"), "weight": F.lit(1.0)}
+        )
         intercept, *coefficients = fit_ridge_logistic(own, width).tolist()
         return group, intercept, coefficients
 
@@ -105,4 +113,6 @@ def sigmoid(margin: Column) -> Column:
 
 def group_probability() -> Column:
     """The probability of class 1 for a row of ``inputs`` that is joined with its group's model."""
-    return sigmoid(F.col("intercept") + array_sum(F.zip_with("inputs", "coefficients", lambda value, weight: value * weight)))
+    return sigmoid(
+        F.col("intercept") + array_sum(F.zip_with("inputs", "coefficients", lambda value, weight: value * weight))
+    )

@@ -53,7 +53,10 @@ def _assign(items: DataFrame, measure: Measure, medoids: Medoids) -> DataFrame:
 
     def nearest(own: list[int]) -> Column:
         # A medoid stays in its own cluster even if another is no distance away.
-        options = (f"struct(gaps[{place_of[medoid]}] AS distance, id != {medoid} AS foreign, {medoid}L AS medoid)" for medoid in own)
+        options = (
+            f"struct(gaps[{place_of[medoid]}] AS distance, id != {medoid} AS foreign, {medoid}L AS medoid)"
+            for medoid in own
+        )
         return F.expr(f"array_min(array({', '.join(options)}))")
 
     measured = items.withColumn("gaps", F.pandas_udf(to_centres, "array<double>")(F.struct(*items.columns)))
@@ -66,7 +69,8 @@ def _cluster_sums(assigned: DataFrame, measure: Measure, medoids: Medoids) -> Da
     groups = [(k, medoid) for k, own in medoids.items() for medoid in own]
     clusters = F.expr(f"array({', '.join(f'struct({k} AS k, {medoid}L AS cluster)' for k, medoid in groups)})")
     memberships = F.transform(
-        clusters, lambda group: F.when(F.col("nearest")[group["k"]]["medoid"] == group["cluster"], F.col("weight")).otherwise(0)
+        clusters,
+        lambda group: F.when(F.col("nearest")[group["k"]]["medoid"] == group["cluster"], F.col("weight")).otherwise(0),
     )
     sums = distance_sums(assigned.withColumn("memberships", memberships).drop("nearest"), "id", {"distance": measure})
     members = assigned.select("id", "weight", F.explode("nearest").alias("k", "choice")).select("*", "choice.*")
@@ -93,7 +97,9 @@ def _improve(members: DataFrame) -> Medoids:
     return dict(clusters.groupBy("k").agg(F.sort_array(F.collect_list("best"))).collect())
 
 
-def kmedoids_sweep(items: DataFrame, measure: Measure, ks: Sequence[int], start_sample: int = START_SAMPLE) -> DataFrame:
+def kmedoids_sweep(
+    items: DataFrame, measure: Measure, ks: Sequence[int], start_sample: int = START_SAMPLE
+) -> DataFrame:
     """Per item and ``k``: its ``medoid``, its ``distance`` to it and its silhouette ``width``.
 
     A bounded sample gives the start. Assigning and re-centring then alternate over all items until no
@@ -101,7 +107,9 @@ def kmedoids_sweep(items: DataFrame, measure: Measure, ks: Sequence[int], start_
     """
     own_mean = F.try_divide("own_sum", F.col("own_size") - 1)
     width = ratio_or_zero(F.col("next_mean") - own_mean, F.greatest("next_mean", own_mean))
-    finished = small_table(items.sparkSession, [], "id bigint, k int, weight bigint, medoid bigint, distance double, width double")
+    finished = small_table(
+        items.sparkSession, [], "id bigint, k int, weight bigint, medoid bigint, distance double, width double"
+    )
     moving = _start(items, measure, ks, start_sample) if ks else {}
     for _ in range(_MAX_PASSES):
         if not moving:

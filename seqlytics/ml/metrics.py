@@ -14,7 +14,9 @@ from seqlytics.operators.distributions import share_of
 
 def confusion_matrix(df: DataFrame, actual: str, predicted: str, keys: Sequence[str] = ()) -> DataFrame:
     """Rows per actual and predicted class, also as a share of all rows predicted so."""
-    cells = df.groupBy(*keys, F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(F.count("*").alias("rows"))
+    cells = df.groupBy(
+        *keys, F.col(actual).alias("actual"), F.col(predicted).alias("predicted")
+    ).agg(F.count("*").alias("rows"))
     return cells.withColumn("share_of_predicted", share_of("rows", *keys, "predicted"))
 
 
@@ -51,12 +53,16 @@ def binary_report(df: DataFrame, actual: ColumnLike, predicted: ColumnLike, keys
     )
 
 
-def class_report(df: DataFrame, actual: str, predicted: str, classes: Sequence[int], keys: Sequence[str] = ()) -> DataFrame:
+def class_report(
+    df: DataFrame, actual: str, predicted: str, classes: Sequence[int], keys: Sequence[str] = ()
+) -> DataFrame:
     """One row per group and class: counts, precision, recall and F1, with accuracy and macro means."""
 
     def scores(value: int) -> Column:
         is_actual, is_predicted = F.col(actual) == value, F.col(predicted) == value
-        support, predicted_rows, correct = F.count_if(is_actual), F.count_if(is_predicted), F.count_if(is_actual & is_predicted)
+        support, predicted_rows, correct = (
+            F.count_if(is_actual), F.count_if(is_predicted), F.count_if(is_actual & is_predicted)
+        )
         return F.struct(
             F.lit(value).alias("class_label"),
             support.alias("support"),
@@ -72,7 +78,9 @@ def class_report(df: DataFrame, actual: str, predicted: str, classes: Sequence[i
         ratio_or_zero(F.count_if(F.col(actual) == F.col(predicted)), F.count("*")).alias("accuracy"),
     )
     macro = [
-        (total(F.col("classes")[place][f"class_{name}"] for place in range(len(classes))) / len(classes)).alias(f"macro_{name}")
+        (
+            total(F.col("classes")[place][f"class_{name}"] for place in range(len(classes))) / len(classes)
+        ).alias(f"macro_{name}")
         for name in ("precision", "recall", "f1")
     ]
     return groups.select(*keys, F.inline("classes"), "accuracy", *macro)
@@ -80,7 +88,9 @@ def class_report(df: DataFrame, actual: str, predicted: str, classes: Sequence[i
 
 def roc_auc(df: DataFrame, actual: str, score: str) -> float:
     """The exact chance that a row of class 1 outscores one of class 0, ties counting half; 0 if undefined."""
-    scores = df.groupBy(score).agg(F.count_if(F.col(actual) == 1).alias("positives"), F.count_if(F.col(actual) == 0).alias("negatives"))
+    scores = df.groupBy(score).agg(
+        F.count_if(F.col(actual) == 1).alias("positives"), F.count_if(F.col(actual) == 0).alias("negatives")
+    )
     ranked = ordered.split_by_range(scores, [], [score]).add(up_to=ordered.running_sum("negatives")).rows()
     wins = F.sum(F.col("positives") * (F.col("up_to") - F.col("negatives") / 2))
     return ranked.agg(ratio_or_zero(wins, F.sum("positives").cast("double") * F.sum("negatives"))).first()[0]

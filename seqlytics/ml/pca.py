@@ -50,7 +50,9 @@ def fit_axes(df: DataFrame, groups: Mapping[str, Sequence[ColumnLike]]) -> dict[
     fitted = {}
     for name, (mean, varies, covariances) in zip(groups, df.agg(*map(moments, groups.values())).first()):
         varying = np.array(varies, bool)
-        variances, loadings = matrices.leading_eigenpairs(np.reshape(covariances, (len(mean), -1)) * np.outer(varying, varying))
+        variances, loadings = matrices.leading_eigenpairs(
+            np.reshape(covariances, (len(mean), -1)) * np.outer(varying, varying)
+        )
         fitted[name] = Axes(np.array(mean, float), loadings, variances / variances.sum())
     return fitted
 
@@ -67,7 +69,9 @@ def _direct_axes(entries: DataFrame, means: pa.Table, count: int) -> tuple[DataF
 
     documents = entries.groupBy("document", "share").agg(F.collect_list(F.struct("word", "value")).alias("cells"))
     covariance = sum_over_batches(documents, second_moments, (len(words), len(words))) - np.outer(mean, mean)
-    loadings = matrices.pad_columns(matrices.leading_eigenpairs(covariance, matrices.RANK_TOLERANCE * mean @ mean)[1], count)
+    loadings = matrices.pad_columns(
+        matrices.leading_eigenpairs(covariance, matrices.RANK_TOLERANCE * mean @ mean)[1], count
+    )
     rows = list(zip(words.to_pylist(), loadings.tolist()))
     return small_table(entries.sparkSession, rows, "word string, vector array<double>"), mean @ loadings
 
@@ -83,8 +87,14 @@ def _iterated_axes(entries: DataFrame, means: DataFrame, count: int, seed: int)
     basis = means.withColumn("vector", matrices.random_vector("word", width, seed))
     for _ in range(_MAX_PASSES):
         projected = matrices.sparse_product(entries, basis, "word", "document", width)
-        product = matrices.sparse_product(weighted, projected, "document", "word", width).withColumnRenamed("vector", "product")
-        stacked = materialize(basis.join(product, "word").select("word", "mean", F.concat(F.array("mean"), "vector", "product").alias("all")))
+        product = matrices.sparse_product(
+            weighted, projected, "document", "word", width
+        ).withColumnRenamed("vector", "product")
+        stacked = materialize(
+            basis.join(product, "word").select(
+                "word", "mean", F.concat(F.array("mean"), "vector", "product").alias("all")
+            )
+        )
         gram = matrices.gram_matrix(stacked, "all", 1 + 2 * width)
 
         # From here on a matrix stands for the stacked columns times that matrix.
@@ -100,7 +110,10 @@ def _iterated_axes(entries: DataFrame, means: DataFrame, count: int, seed: int)
         # Shifting by half the least variance of a full basis damps the unwanted directions twice as fast.
         shifted = (image - axes * (variances[-1] / 2 if len(variances) == count + _SPARE_DIRECTIONS else 0)) / variances
         step = shifted @ matrices.orthonormalizer(shifted.T @ gram @ shifted)
-        basis, width = materialize(stacked.select("word", "mean", matrices.times_matrix("all", step).alias("vector"))), step.shape[1]
+        basis, width = (
+            materialize(stacked.select("word", "mean", matrices.times_matrix("all", step).alias("vector"))),
+            step.shape[1],
+        )
     else:
         warnings.warn(f"the principal axes are still moving after {_MAX_PASSES} passes", stacklevel=2)
     axes = matrices.pad_columns(axes, count)

@@ -29,9 +29,14 @@ _MERGES = "id bigint, parent bigint, cost double"
 def _mutual_neighbours(clusters: DataFrame, costs: DataFrame) -> DataFrame:
     """Per cluster: its name, weight and inner cost after merging with a mutual nearest neighbour, if any."""
     # Ties are broken by a hash of the pair, which both ends see alike and which spreads them over many pairs.
-    edges = costs.select(F.explode(F.array("a", "b")).alias("id"), F.struct("cost", F.xxhash64("a", "b").alias("tie"), "a", "b").alias("edge"))
+    edges = costs.select(
+        F.explode(F.array("a", "b")).alias("id"),
+        F.struct("cost", F.xxhash64("a", "b").alias("tie"), "a", "b").alias("edge"),
+    )
     nearest = edges.groupBy("id").agg(F.min("edge").alias("edge")).join(clusters, "id")
-    chosen = nearest.groupBy("edge").agg(F.collect_list(F.struct("id", "weight")).alias("ends"), F.sum("weight").alias("merged_weight"))
+    chosen = nearest.groupBy("edge").agg(
+        F.collect_list(F.struct("id", "weight")).alias("ends"), F.sum("weight").alias("merged_weight")
+    )
     mutual = F.size("ends") == 2
     return materialize(
         chosen.select("*", F.inline("ends")).select(
@@ -100,7 +105,11 @@ def ward_tree(items: DataFrame, pairs: DataFrame, max_in_memory: int = MAX_CLUST
 def cut_tree(items: DataFrame, tree: DataFrame, k: int) -> DataFrame:
     """Each item's ``cluster`` when the tree is cut into ``k``. Each pass follows three times as many links."""
     kept = tree.where(F.col("own_cluster_from") > k)
-    links = materialize(items.join(kept, "id", "left").select("id", F.coalesce("parent", "id").alias("cluster"), F.isnull("parent").alias("done")))
+    links = materialize(
+        items.join(kept, "id", "left").select(
+            "id", F.coalesce("parent", "id").alias("cluster"), F.isnull("parent").alias("done")
+        )
+    )
     while not links.where(~F.col("done")).isEmpty():
         hop = links.toDF("cluster", "next", "done")
         for _ in range(2):

@@ -23,7 +23,9 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """Rows of the calling process as a DataFrame whose size Spark knows and that needs no Python worker."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields)), fields
+    )
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -38,7 +40,9 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def sum_over_batches(df: DataFrame, partial_sum: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+def sum_over_batches(
+    df: DataFrame, partial_sum: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
     """Add up one array of a fixed shape per batch of rows. Only the grand total is collected."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

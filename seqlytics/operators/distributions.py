@@ -25,7 +25,9 @@ def cumulative_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFra
     Order statistics are aggregates of this table. Unlike Spark's exact ``percentile``, it never
     holds a group's values in one task.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("rows"))
+    counts = (
+        df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("rows"))
+    )
     groups = ordered.split_by_range(counts, keys, ["value"])
     return groups.add(rows_up_to=ordered.running_sum("rows"), group_rows=ordered.group_sum("rows")).rows()
 
@@ -73,8 +75,14 @@ def histogram(df: DataFrame, keys: Sequence[str], value: str, bins: int) -> Data
     ranges = counts.groupBy(*keys).agg(F.min(value).alias("low"), (F.max(value) - F.min(value)).alias("width"))
     place = F.least(whole_quotient((F.col(value) - F.col("low")) * bins, F.col("width")), F.lit(bins - 1))
     bin_no = F.when(F.col("width") == 0, 0).otherwise(place).cast("int")
-    filled = counts.join(ranges, list(keys)).groupBy(*keys, "low", "width", bin_no.alias("bin_no")).agg(F.sum("count").alias("rows"))
-    groups = filled.groupBy(*keys, "low", "width").agg(collect_map("bin_no", "rows").alias("bins"), F.sum("rows").alias("total"))
+    filled = (
+        counts.join(ranges, list(keys))
+        .groupBy(*keys, "low", "width", bin_no.alias("bin_no"))
+        .agg(F.sum("count").alias("rows"))
+    )
+    groups = filled.groupBy(*keys, "low", "width").agg(
+        collect_map("bin_no", "rows").alias("bins"), F.sum("rows").alias("total")
+    )
     return groups.select("*", F.posexplode(densify("bins", bins, F.lit(0))).alias("bin_no", "entities")).select(
         *keys,
         "bin_no",
@@ -92,7 +100,9 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = sorted(columns)
     pairs = F.explode(F.lit([[first, second] for first, second in combinations(range(len(names)), 2)]))
     rows = df.select(F.array(*(F.col(name).cast("double") for name in names)).alias("values"))
-    places = rows.select("values", pairs.alias("pair")).select("values", F.get("pair", 0).alias("a"), F.get("pair", 1).alias("b"))
+    places = rows.select("values", pairs.alias("pair")).select(
+        "values", F.get("pair", 0).alias("a"), F.get("pair", 1).alias("b")
+    )
     x, y = F.get("values", "a"), F.get("values", "b")
     values = places.select("a", "b", F.when(y.isNotNull(), x).alias("x"), F.when(x.isNotNull(), y).alias("y"))
     measured = values.groupBy("a", "b").agg(F.count("x").alias("rows"), pearson("x", "y").alias("correlation"))

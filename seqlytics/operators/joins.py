@@ -57,11 +57,15 @@ def aggregate_since_previous(
     """Add to each grid row aggregates of the samples from the previous grid time, included, to its own."""
     ends = grid.select(*keys, time, F.col(time).alias("_end"))
     placed = asof_join(samples, ends, keys, time, forward=True, strict=True, bounded_groups=bounded_groups)
-    intervals = placed.groupBy(*keys, F.col("_end").alias(time)).agg(*(value.alias(name) for name, value in measures.items()))
+    intervals = placed.groupBy(*keys, F.col("_end").alias(time)).agg(
+        *(value.alias(name) for name, value in measures.items())
+    )
     return grid.join(intervals, [*keys, time], "left")
 
 
-def best_option(options: DataFrame, preference: Sequence[ColumnLike], suits: Callable[[Row], Column], result: str) -> Column:
+def best_option(
+    options: DataFrame, preference: Sequence[ColumnLike], suits: Callable[[Row], Column], result: str
+) -> Column:
     """The ``result`` of the most preferred option that suits the current row, null if none does.
 
     The options are a short catalogue whose size is checked. They become one expression, which stops

@@ -132,7 +132,9 @@ class OrderedGroups:
     def add(self, **scans: Scan) -> OrderedGroups:
         """Add one column per scan. A later call may use the columns of an earlier one."""
         rows = _Windows([*self.keys, _SLICE], self.order)
-        frame = self._one_task_per_slice().withColumns({f"_within_{name}": scan.within(rows) for name, scan in scans.items()})
+        frame = self._one_task_per_slice().withColumns(
+            {f"_within_{name}": scan.within(rows) for name, scan in scans.items()}
+        )
         across = {name: F.lit(None) for name in scans}
         if self.slice_count != 1:
             frame = self._join_summaries(frame, scans)
@@ -156,7 +158,9 @@ class OrderedGroups:
         summaries = self.frame.groupBy(*self.keys, _SLICE).agg(
             *(scan.summary(position).alias(f"_summary_{name}") for name, scan in scans.items())
         )
-        across = [scan.across(F.col(f"_summary_{name}"), slices).alias(f"_across_{name}") for name, scan in scans.items()]
+        across = [
+            scan.across(F.col(f"_summary_{name}"), slices).alias(f"_across_{name}") for name, scan in scans.items()
+        ]
         cut_groups = (
             summaries.select(*self.keys, _SLICE, *across, F.count("*").over(slices.whole).alias("_slices"))
             .where(F.col("_slices") > 1)

@@ -12,7 +12,9 @@ from seqlytics.functions.numeric import ColumnLike
 _SALTS = 256
 
 
-def top_k(df: DataFrame, keys: Sequence[ColumnLike], order: Sequence[ColumnLike], k: int, rank: str = "rank") -> DataFrame:
+def top_k(
+    df: DataFrame, keys: Sequence[ColumnLike], order: Sequence[ColumnLike], k: int, rank: str = "rank"
+) -> DataFrame:
     """Keep the first ``k`` rows of each group and number them from 1.
 
     Up to its group-limit threshold, Spark cuts each group to ``k`` rows in every task before the

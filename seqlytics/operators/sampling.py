@@ -8,9 +8,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqlytics.operators.bounded import collect_at_most, small_table
 from seqlytics.functions.numeric import stable_hash
 from seqlytics.functions.rules import first_match
+from seqlytics.operators.bounded import collect_at_most, small_table
 from seqlytics.operators.ranking import top_k
 from seqlytics.sources.workspace import materialize
 
@@ -21,7 +21,12 @@ MAX_BORDERS = 10_000
 
 
 def _deal(
-    df: DataFrame, id_column: str, strata: Sequence[str], quotas: Callable[[Column], dict[str, Column]], rest: str, seed: int
+    df: DataFrame,
+    id_column: str,
+    strata: Sequence[str],
+    quotas: Callable[[Column], dict[str, Column]],
+    rest: str,
+    seed: int,
 ) -> DataFrame:
     """Deal each stratum's rows into a ``_part`` with the counts that ``quotas`` gives for its size.
 
@@ -30,28 +35,43 @@ def _deal(
     rows themselves are then labelled by a comparison, wherever they are.
     """
     stratum, draw = F.xxhash64(F.lit(0), *strata), stable_hash(seed, id_column)
-    draws = df.select(stratum.alias("stratum"), F.shiftright(draw, 64 - _BUCKET_BITS).alias("bucket"), draw.alias("draw"))
+    draws = df.select(
+        stratum.alias("stratum"), F.shiftright(draw, 64 - _BUCKET_BITS).alias("bucket"), draw.alias("draw")
+    )
 
     own = Window.partitionBy("stratum")
     buckets = draws.groupBy("stratum", "bucket").count()
-    buckets = buckets.withColumns({"before": F.sum("count").over(own.orderBy("bucket")) - F.col("count"), "size": F.sum("count").over(own)})
+    buckets = buckets.withColumns(
+        {"before": F.sum("count").over(own.orderBy("bucket")) - F.col("count"), "size": F.sum("count").over(own)}
+    )
     counts = quotas(F.col("size"))
     ends = buckets.select("*", F.posexplode(F.array(*accumulate(counts.values()))).alias("part", "end"))
-    running_out = ends.withColumn("wanted", F.col("end") - F.col("before")).where(F.col("wanted").between(1, F.col("count")))
-    borders = collect_at_most(running_out.select("stratum", "bucket", "part", "wanted"), MAX_BORDERS, "strata and parts")
+    running_out = ends.withColumn("wanted", F.col("end") - F.col("before")).where(
+        F.col("wanted").between(1, F.col("count"))
+    )
+    borders = collect_at_most(
+        running_out.select("stratum", "bucket", "part", "wanted"), MAX_BORDERS, "strata and parts"
+    )
 
     last_draws = (
-        draws.join(small_table(df.sparkSession, borders, "stratum bigint, bucket bigint, part int, wanted bigint"), ["stratum", "bucket"])
+        draws.join(
+            small_table(df.sparkSession, borders, "stratum bigint, bucket bigint, part int, wanted bigint"),
+            ["stratum", "bucket"],
+        )
         .withColumn("place", F.row_number().over(Window.partitionBy("stratum", "part").orderBy("draw")))
         .where(F.col("place") == F.col("wanted"))
         .collect()
     )
 
     def last_draw(part: int) -> Column:
-        entries = [F.lit(value).cast("bigint") for row in last_draws if row.part == part for value in (row.stratum, row.draw)]
+        entries = [
+            F.lit(value).cast("bigint") for row in last_draws if row.part == part for value in (row.stratum, row.draw)
+        ]
         return F.try_element_at(F.create_map(*entries), stratum) if entries else F.lit(None)
 
-    return df.withColumn("_part", first_match(((draw <= last_draw(part), name) for part, name in enumerate(counts)), rest))
+    return df.withColumn(
+        "_part", first_match(((draw <= last_draw(part), name) for part, name in enumerate(counts)), rest)
+    )
 
 
 def stratified_split(
@@ -87,7 +107,9 @@ def undersample(df: DataFrame, id_column: str, label: str, ratio: float, seed: i
     """All rows with label 1, and ``ratio`` times as many with label 0, or all of those if they are fewer."""
     positives = df.where(F.col(label) == 1)
     wanted = F.lit(int(ratio * positives.count()))
-    negatives = _deal(df.where(F.col(label) == 0), id_column, [], lambda size: {"keep": F.least(size, wanted)}, "drop", seed)
+    negatives = _deal(
+        df.where(F.col(label) == 0), id_column, [], lambda size: {"keep": F.least(size, wanted)}, "drop", seed
+    )
     return positives.unionByName(negatives.where(F.col("_part") == "keep").drop("_part"))
 
 

@@ -18,7 +18,10 @@ def z_scores(fit_on: DataFrame, values: Sequence[ColumnLike]) -> list[Column]:
     without spread is only centred, and the score is null if ``fit_on`` has no rows.
     """
     moments = fit_on.agg(
-        *(F.struct(F.avg(value).alias("mean"), spread(value).alias("spread"), F.min(value).alias("least")) for value in values)
+        *(
+            F.struct(F.avg(value).alias("mean"), spread(value).alias("spread"), F.min(value).alias("least"))
+            for value in values
+        )
     ).first()
     return [
         (column(value) - F.lit(fit.mean if fit.spread else fit.least).cast("double")) / (fit.spread or 1.0)
@@ -39,4 +42,6 @@ def typical_values(df: DataFrame, value: str) -> Row:
 def impute(df: DataFrame, value: str) -> DataFrame:
     """Add ``<value>_by_mean``, ``<value>_by_median`` and ``<value>_by_mode``, with nulls filled that way."""
     fills = typical_values(df, value).asDict()
-    return df.withColumns({f"{value}_by_{name}": F.coalesce(value, F.lit(fill).cast("double")) for name, fill in fills.items()})
+    return df.withColumns(
+        {f"{value}_by_{name}": F.coalesce(value, F.lit(fill).cast("double")) for name, fill in fills.items()}
+    )

@@ -26,20 +26,34 @@ def _substrings(runs: DataFrame, longest: int) -> DataFrame:
     """Every ``word`` of 2 to ``longest`` characters in a run, with its ``start`` and the characters around it."""
     letters = runs.select("run_id", "uses", F.split("piece", "").alias("letters"))
     views = F.transform(
-        "letters", lambda _, start: F.struct(start.alias("start"), F.get("letters", start - 1).alias("before"), F.slice("letters", start + 1, longest + 1).alias("ahead"))
+        "letters",
+        lambda _, start: F.struct(
+            start.alias("start"),
+            F.get("letters", start - 1).alias("before"),
+            F.slice("letters", start + 1, longest + 1).alias("ahead"),
+        ),
     )
     return (
         letters.select("run_id", "uses", F.inline(views))
         .withColumn("length", F.explode(F.sequence(F.lit(2), F.lit(longest))))
         .where(F.col("length") <= F.size("ahead"))
-        .select("run_id", "uses", "start", "before", F.array_join(F.slice("ahead", 1, "length"), "").alias("word"), F.get("ahead", "length").alias("after"))
+        .select(
+            "run_id",
+            "uses",
+            "start",
+            "before",
+            F.array_join(F.slice("ahead", 1, "length"), "").alias("word"),
+            F.get("ahead", "length").alias("after"),
+        )
     )
 
 
 def learn_lexicon(runs: DataFrame) -> DataFrame:
     """The ``word`` and ``score`` of strings with enough variety. Each use at a run's edge is a context of its own."""
     contexts = _substrings(runs, MAX_WORD_LENGTH).unpivot(["word", "uses"], ["before", "after"], "side", "neighbour")
-    counted = contexts.groupBy("word", "side", "neighbour").agg(F.when(F.isnull("neighbour"), F.sum("uses")).otherwise(1).alias("contexts"))
+    counted = contexts.groupBy("word", "side", "neighbour").agg(
+        F.when(F.isnull("neighbour"), F.sum("uses")).otherwise(1).alias("contexts")
+    )
     variety = F.least(*(F.sum(F.when(F.col("side") == side, F.col("contexts"))) for side in ("before", "after")))
     lexicon = counted.groupBy("word").agg(variety.alias("variety")).where(F.col("variety") >= MIN_VARIETY)
     return lexicon.select("word", (F.length("word") * F.log("variety")).alias("score"))
@@ -69,7 +83,9 @@ def _cut_runs(runs: DataFrame, user_words: DataFrame) -> DataFrame:
     longest = lexicon.agg(F.max(F.length("word"))).first()[0] or MAX_WORD_LENGTH
     found = _substrings(runs, max(2, longest)).join(lexicon, "word").groupBy("run_id")
     matches = found.agg(F.collect_list(F.struct("start", F.length("word").alias("length"), "score")).alias("matches"))
-    return runs.join(matches, "run_id", "left").select("piece", F.pandas_udf(cut, "array<string>")("piece", "matches").alias("cut"))
+    return runs.join(matches, "run_id", "left").select(
+        "piece", F.pandas_udf(cut, "array<string>")("piece", "matches").alias("cut")
+    )
 
 
 def segment(texts: DataFrame, keys: list[str], user_words: DataFrame) -> DataFrame:
@@ -81,4 +97,6 @@ def segment(texts: DataFrame, keys: list[str], user_words: DataFrame) -> DataFra
     runs = pieces.where(F.col("piece").rlike(f"^[{HAN}]")).groupBy("piece").agg(F.count("*").alias("uses"))
     cuts = materialize(_cut_runs(materialize(runs.withColumn("run_id", F.monotonically_increasing_id())), user_words))
     cut = F.coalesce("cut", F.array_compact(F.array("piece")))
-    return pieces.join(cuts, "piece", "left").groupBy(*keys).agg(F.flatten(collect_ordered(cut, "place")).alias("words"))
+    return (
+        pieces.join(cuts, "piece", "left").groupBy(*keys).agg(F.flatten(collect_ordered(cut, "place")).alias("words"))
+    )

@@ -26,8 +26,12 @@ def wrapped_columns(df: DataFrame, prefix: str, max_width: int = MAX_EXPORT_WIDT
     """
     width = min(df.agg(F.max(F.size("states"))).first()[0] or 1, max_width)
     starts = F.sequence(F.lit(1), F.greatest(F.size("states"), F.lit(1)), F.lit(width))
-    pieces = F.transform(starts, lambda start: F.struct(start.alias("first_position"), F.slice("states", start, width).alias("states")))
-    return one_column_per_position(df.select(*(name for name in df.columns if name != "states"), F.inline(pieces)), width, prefix)
+    pieces = F.transform(
+        starts, lambda start: F.struct(start.alias("first_position"), F.slice("states", start, width).alias("states"))
+    )
+    return one_column_per_position(
+        df.select(*(name for name in df.columns if name != "states"), F.inline(pieces)), width, prefix
+    )
 
 
 def state_runs(changes: DataFrame, keys: Sequence[str], position: str, last_position: int) -> DataFrame:
@@ -36,7 +40,9 @@ def state_runs(changes: DataFrame, keys: Sequence[str], position: str, last_posi
     There is one input row per group and position at most, so ``last_position`` bounds a group.
     """
     window = Window.partitionBy(*keys).orderBy(position)
-    starts = changes.withColumn("_continues", F.lag("state").over(window).eqNullSafe(F.col("state"))).where(~F.col("_continues"))
+    starts = changes.withColumn(
+        "_continues", F.lag("state").over(window).eqNullSafe(F.col("state"))
+    ).where(~F.col("_continues"))
     return starts.select(
         *keys,
         F.col(position).alias("first_bin"),
@@ -64,7 +70,9 @@ def most_frequent(df: DataFrame, group: str, top: int) -> DataFrame:
     counts = texts.groupBy(group, "sequence_text").agg(F.count("*").alias("sequences"))
     sizes = counts.groupBy(group).agg(F.sum("sequences").alias("size"))
     ranked = top_k(counts, [group], [F.desc("sequences"), "sequence_text"], top).join(sizes, group)
-    return ranked.select(group, "rank", "sequence_text", "sequences", (F.col("sequences") / F.col("size")).alias("share"))
+    return ranked.select(
+        group, "rank", "sequence_text", "sequences", (F.col("sequences") / F.col("size")).alias("share")
+    )
 
 
 def position_profile(df: DataFrame, group: str) -> DataFrame:

@@ -29,7 +29,9 @@ def sessionize(df: DataFrame, keys: Sequence[str], time: str, tie_breakers: Sequ
 
 
 def interpolate(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Fill the nulls of up to 63 columns linearly by row position. Trailing ones repeat the last value; leading ones stay.
+    """Fill the nulls of up to 63 columns linearly by row position.
+
+    Trailing nulls repeat the last value, and leading ones stay.
 
     Keys and order identify a stored row, and the first order column, such as a date, cuts a group into
     bounded slices. Gaps are rare, so only the cells in and next to a gap are taken apart and sorted.
@@ -40,34 +42,57 @@ def interpolate(df: DataFrame, keys: Sequence[str], order: Sequence[str], column
         position=ordered.row_number(), gaps_before=ordered.previous("gaps"), gaps_after=ordered.following("gaps")
     )
     nearby = F.col("gaps").bitwiseOR(or_zero("gaps_before")).bitwiseOR(or_zero("gaps_after"))
-    cells = numbered.rows().where(nearby != 0).select("*", F.posexplode("values").alias("place", "value")).where(F.bit_get(nearby, "place") == 1)
+    cells = (
+        numbered.rows()
+        .where(nearby != 0)
+        .select("*", F.posexplode("values").alias("place", "value"))
+        .where(F.bit_get(nearby, "place") == 1)
+    )
 
     known = F.when(F.isnotnull("value"), F.struct("position", "value"))
-    series = ordered.split_by_range(cells.select(*keys, *order, "place", "position", "value"), [*keys, "place"], ["position"])
+    series = ordered.split_by_range(
+        cells.select(*keys, *order, "place", "position", "value"), [*keys, "place"], ["position"]
+    )
     before, after = F.col("before"), F.col("after")
     progress = (F.col("position") - before["position"]) / (after["position"] - before["position"])
     estimate = F.coalesce(before["value"] + (after["value"] - before["value"]) * progress, before["value"])
-    missing = series.add(before=ordered.last_known(known), after=ordered.next_known(known)).rows().where(F.isnull("value"))
+    missing = (
+        series.add(before=ordered.last_known(known), after=ordered.next_known(known)).rows().where(F.isnull("value"))
+    )
     fills = missing.groupBy(*keys, *order).agg(collect_map("place", estimate).alias("_fills"))
     filled = {name: F.coalesce(name, F.try_element_at("_fills", F.lit(place))) for place, name in enumerate(columns)}
     return df.join(fills, [*keys, *order], "left").withColumns(filled).select(*df.columns)
 
 
-def fill_from_session_then_entity(df: DataFrame, entity: str, session: str, time: str, columns: Sequence[str]) -> DataFrame:
+def fill_from_session_then_entity(
+    df: DataFrame, entity: str, session: str, time: str, columns: Sequence[str]
+) -> DataFrame:
     """Fill nulls by the session's earliest value, then nulls and zeros by the entity's mean of other values.
 
     A session is windowed whole, so its size must be bounded; an entity may have any number of them.
     """
-    rows = Window.partitionBy(entity, session).orderBy(time).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (
+        Window.partitionBy(entity, session)
+        .orderBy(time)
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     earliest = {name: F.coalesce(name, F.first(name, ignorenulls=True).over(rows)) for name in columns}
     filled = materialize(df.withColumns(earliest).withColumns({name: F.nullifzero(name) for name in columns}))
-    means = materialize(filled.groupBy(entity).agg(F.struct(*(F.avg(name).alias(name) for name in columns)).alias("_mean")))
-    return filled.join(means, entity).withColumns({name: F.coalesce(name, f"_mean.{name}") for name in columns}).drop("_mean")
+    means = materialize(
+        filled.groupBy(entity).agg(F.struct(*(F.avg(name).alias(name) for name in columns)).alias("_mean"))
+    )
+    return (
+        filled.join(means, entity)
+        .withColumns({name: F.coalesce(name, f"_mean.{name}") for name in columns})
+        .drop("_mean")
+    )
 
 
 def lagged_delta(value: ColumnLike, window: WindowSpec) -> Column:
     """The change between the two rows before this one, which cannot reveal it; 0 in the first two rows."""
-    return F.when(F.row_number().over(window) <= 2, 0).otherwise(F.lag(value, 1).over(window) - F.lag(value, 2).over(window))
+    return F.when(F.row_number().over(window) <= 2, 0).otherwise(
+        F.lag(value, 1).over(window) - F.lag(value, 2).over(window)
+    )
 
 
 def hopping_periods(anchor: date, count: int, hop_days: int, span_days: int) -> list[tuple[date, date]]:
@@ -104,15 +129,23 @@ def supervised_windows(
     not_test = F.col("_windows") - whole_quotient(F.col("_windows") * held_out_percent, 100)
     train = not_test - whole_quotient(not_test * held_out_percent, 100)
     seen = [F.when(F.col("_window") < train, F.col(name).cast("double")) for name in measures]
-    ranges = F.array(*(F.struct(F.min(value).over(group).alias("low"), F.max(value).over(group).alias("high")) for value in seen))
+    ranges = F.array(
+        *(F.struct(F.min(value).over(group).alias("low"), F.max(value).over(group).alias("high")) for value in seen)
+    )
 
     def scale(value: Column, bounds: Column) -> Column:
-        return (value - bounds["low"]) / F.when(bounds["high"] > bounds["low"], bounds["high"] - bounds["low"]).otherwise(1.0)
+        return (
+            (value - bounds["low"])
+            / F.when(bounds["high"] > bounds["low"], bounds["high"] - bounds["low"]).otherwise(1.0)
+        )
 
     return (
         windows.withColumn("_ranges", ranges)
         .where(F.col("_window") >= 1)
-        .withColumn("split", first_match([(F.col("_window") <= train, "train"), (F.col("_window") <= not_test, "validation")], "test"))
+        .withColumn(
+            "split",
+            first_match([(F.col("_window") <= train, "train"), (F.col("_window") <= not_test, "validation")], "test"),
+        )
         .withColumn("scaled_past", F.transform("past", lambda row: F.zip_with(row, "_ranges", scale)))
         .drop("_window", "_windows", "_ranges")
     )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from seqlytics.functions.numeric import ratio_or_sentinel
 from seqlytics.sources.files import read_csv
 
-STATISTICS_SCHEMA = "ad_id bigint, stat_date date, impressions bigint, link_clicks bigint, purchases bigint, cost double, revenue double"
+STATISTICS_SCHEMA = """
+    ad_id bigint, stat_date date, impressions bigint, link_clicks bigint, purchases bigint,
+    cost double, revenue double"""
 
 TWD_PER_USD = 30.3
 
@@ -23,7 +25,9 @@ def read_statistics(spark: SparkSession, statistics_csv: str) -> DataFrame:
 
 def cost_metrics(statistics: DataFrame, exchange_rate: float = TWD_PER_USD) -> DataFrame:
     """Cost per thousand impressions, per click and per purchase, and return on spend, in TWD."""
-    local = statistics.withColumns({"cost_twd": F.col("cost") * exchange_rate, "revenue_twd": F.col("revenue") * exchange_rate})
+    local = statistics.withColumns(
+        {"cost_twd": F.col("cost") * exchange_rate, "revenue_twd": F.col("revenue") * exchange_rate}
+    )
     return local.drop("cost", "revenue").withColumns(
         {
             "cpm": F.try_divide("cost_twd", "impressions") * 1000,

@@ -25,7 +25,9 @@ def _windows(statistics: DataFrame, past_days: int) -> DataFrame:
 
 def click_windows(statistics: DataFrame, past_days: int = PAST_DAYS) -> DataFrame:
     """Each day's link clicks with the scaled statistics of the days before it, split in time order."""
-    return _windows(statistics, past_days).select("ad_id", "target_date", "split", F.col("scaled_past").alias("past"), "target")
+    return _windows(statistics, past_days).select(
+        "ad_id", "target_date", "split", F.col("scaled_past").alias("past"), "target"
+    )
 
 
 def click_forecast(statistics: DataFrame, past_days: int = PAST_DAYS) -> DataFrame:
@@ -37,7 +39,8 @@ def click_forecast(statistics: DataFrame, past_days: int = PAST_DAYS) -> DataFra
     earlier = Window.partitionBy("ad_id").orderBy("stat_date").rowsBetween(Window.unboundedPreceding, -1)
     lifetime = {f"lifetime_{name}": F.avg(name).over(earlier) for name in MEASURES}
     recent = {
-        f"recent_{name}": total(F.col("past")[day][place] for day in range(past_days)) / past_days for place, name in enumerate(MEASURES)
+        f"recent_{name}": total(F.col("past")[day][place] for day in range(past_days)) / past_days
+        for place, name in enumerate(MEASURES)
     }
     windows = _windows(statistics.withColumns(lifetime), past_days).withColumns(recent)
     examples = materialize(windows.select("ad_id", "target_date", "split", "target", *recent, *lifetime)).withColumns(

@@ -40,7 +40,10 @@ def grade_buyers(purchases: DataFrame, as_of: str) -> DataFrame:
     values = buyers.unpivot([], ["item_value", "order_value"], "measure", "value")
     cuts, months = run_together(
         purchases.sparkSession,
-        lambda: {measure: quartiles for measure, *quartiles in exact_quantiles(values, ["measure"], "value", QUARTILES).collect()},
+        lambda: {
+            measure: quartiles
+            for measure, *quartiles in exact_quantiles(values, ["measure"], "value", QUARTILES).collect()
+        },
         paid_checkouts(purchases).select(F.trunc("purchase_time", "month")).distinct().count,
     )
 
@@ -73,7 +76,9 @@ def cumulative_spend(purchases: DataFrame, vip_percent: int = 20) -> DataFrame:
     )
 
 
-def buyer_quartile_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = "2020-04-01") -> DataFrame:
+def buyer_quartile_labels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = "2020-04-01"
+) -> DataFrame:
     """Grade all buyers, and write how many fall under each grade and each combination of grades."""
     graded = grade_buyers(read_table(spark, data_dir, "ad_purchases"), as_of)
     sizes = graded.groupBy(*GRADES).count().cube(*GRADES).agg(F.sum("count").alias("buyers"))

@@ -27,13 +27,17 @@ def _spend() -> Column:
 
 def _user_group() -> Column:
     views_often, buys_often = F.col("visits") > F.col("visit_cut"), F.col("purchases") > F.col("purchase_cut")
-    return first_match([(views_often & buys_often, CORE), (buys_often, POTENTIAL), (views_often, HESITANT)], PASSING).alias("user_group")
+    return first_match(
+        [(views_often & buys_often, CORE), (buys_often, POTENTIAL), (views_often, HESITANT)], PASSING
+    ).alias("user_group")
 
 
 def user_totals(traffic: DataFrame) -> DataFrame:
     """Each user's visits, purchases and spend at each shop."""
     purchases = F.count_if(F.col("hit_type") == "transaction")
-    return traffic.groupBy("shop_id", "user_id").agg(F.count("*").alias("visits"), purchases.alias("purchases"), _spend())
+    return traffic.groupBy("shop_id", "user_id").agg(
+        F.count("*").alias("visits"), purchases.alias("purchases"), _spend()
+    )
 
 
 def shop_cuts(users: DataFrame) -> DataFrame:
@@ -46,16 +50,26 @@ def shop_cuts(users: DataFrame) -> DataFrame:
     )
     counts = cumulative_counts(measures.unpivot("shop_id", None, "measure", "value"), ["shop_id", "measure"], "value")
     percents = {"visit_cut": FREQUENT_PERCENT, "purchase_cut": FREQUENT_PERCENT, "spend_cut": VIP_PERCENT}
-    return counts.groupBy("shop_id").agg(*(top_share_cut(F.when(F.col("measure") == name, percent)).alias(name) for name, percent in percents.items()))
+    return counts.groupBy("shop_id").agg(
+        *(top_share_cut(F.when(F.col("measure") == name, percent)).alias(name) for name, percent in percents.items())
+    )
 
 
 def frequency_table(traffic: DataFrame) -> DataFrame:
-    """Per shop, kind of hit and number of such hits: the users with exactly that many, and the share with at least as many."""
+    """Per shop, kind of hit and number of such hits: the users with that many, and the share with as many or more."""
     hits = [F.count_if(F.col("hit_type") == kind).alias(kind) for kind in log.PAGE_HITS]
     users = traffic.groupBy("shop_id", "user_id").agg(*hits, F.count("*").alias("all"))
-    counts = cumulative_counts(users.unpivot("shop_id", [*log.PAGE_HITS, "all"], "hit_type", "hits"), ["shop_id", "hit_type"], "hits")
+    counts = cumulative_counts(
+        users.unpivot("shop_id", [*log.PAGE_HITS, "all"], "hit_type", "hits"), ["shop_id", "hit_type"], "hits"
+    )
     at_least = 100 * (F.col("group_rows") - F.col("rows_up_to") + F.col("rows")) / F.col("group_rows")
-    return counts.select("shop_id", "hit_type", F.col("value").alias("hits"), F.col("rows").alias("users"), at_least.alias("at_least_pct"))
+    return counts.select(
+        "shop_id",
+        "hit_type",
+        F.col("value").alias("hits"),
+        F.col("rows").alias("users"),
+        at_least.alias("at_least_pct"),
+    )
 
 
 def label_audience(traffic: DataFrame) -> DataFrame:
@@ -69,24 +83,37 @@ def label_audience_quickly(hits: DataFrame, purchases: DataFrame) -> DataFrame:
     """Labels straight from the raw logs, without removing repeated hits and with sketched medians as cuts."""
     agent = F.col("user_agent")
     tags = log.shop_tags(hits.where(F.col("hit_type").isin(*log.PAGE_HITS) & ~log.is_safari() & ~agent.contains("bot")))
-    paid = log.paid_checkouts(purchases).select("user_id", "session_id", "purchase_time", "ec_id", "purchase_value", "num_items").distinct()
-    per_hit = paid.groupBy("session_id", F.col("purchase_time").alias("start_time"), F.col("ec_id").alias("advertiser")).agg(
+    paid = (
+        log.paid_checkouts(purchases)
+        .select("user_id", "session_id", "purchase_time", "ec_id", "purchase_value", "num_items")
+        .distinct()
+    )
+    per_hit = paid.groupBy(
+        "session_id", F.col("purchase_time").alias("start_time"), F.col("ec_id").alias("advertiser")
+    ).agg(
         F.count("*").alias("checkouts"), F.sum("purchase_value").alias("purchase_value")
     )
     rows = F.coalesce("checkouts", F.lit(1))
     users = materialize(
         tags.join(materialize(per_hit), ["session_id", "start_time", "advertiser"], "left")
         .groupBy("shop_id", "user_id")
-        .agg(F.sum(rows).alias("visits"), F.sum(F.when(F.col("hit_type") == "transaction", rows).otherwise(0)).alias("purchases"), _spend())
+        .agg(
+            F.sum(rows).alias("visits"),
+            F.sum(F.when(F.col("hit_type") == "transaction", rows).otherwise(0)).alias("purchases"),
+            _spend(),
+        )
     )
     medians = users.groupBy("shop_id").agg(
-        F.percentile_approx("visits", 0.5, 1000).alias("visit_cut"), F.percentile_approx("purchases", 0.5, 1000).alias("purchase_cut")
+        F.percentile_approx("visits", 0.5, 1000).alias("visit_cut"),
+        F.percentile_approx("purchases", 0.5, 1000).alias("purchase_cut"),
     )
     spends = cumulative_counts(users.where(F.col("spend") > 0), ["shop_id"], "spend")
     cuts = medians.join(spends.groupBy("shop_id").agg(top_rank_cut(VIP_PERCENT).alias("vip_spend")), "shop_id", "left")
     vip = F.coalesce(F.col("spend") >= F.col("vip_spend"), F.lit(False))
     # One row per shop, so SHOP_ID_LIMIT bounds the broadcast.
-    return users.join(F.broadcast(cuts), "shop_id").select(*users.columns, "visit_cut", "purchase_cut", _user_group(), vip.alias("vip"))
+    return users.join(F.broadcast(cuts), "shop_id").select(
+        *users.columns, "visit_cut", "purchase_cut", _user_group(), vip.alias("vip")
+    )
 
 
 def audience_labels(
@@ -104,7 +131,9 @@ def audience_labels(
     out = Outputs(spark, out_dir)
     run = f"{'all' if shop is None else shop}_{first_shard or 'start'}_{last_shard or 'end'}"
     if not out.has(f"traffic_{run}.csv"):
-        out.csv(f"traffic_{run}", read_traffic(spark, data_dir, first_shard, last_shard, None if shop is None else [shop]))
+        out.csv(
+            f"traffic_{run}", read_traffic(spark, data_dir, first_shard, last_shard, None if shop is None else [shop])
+        )
     labelled = label_audience(read_csv(spark, out.path(f"traffic_{run}.csv"), TRAFFIC_SCHEMA))
 
     cuts = ["visit_cut", "purchase_cut", "spend_cut"]

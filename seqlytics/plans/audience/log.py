@@ -29,7 +29,9 @@ def in_shards(first_shard: str | None, last_shard: str | None) -> Column:
     return from_first & (F.col("shard_date") <= last_shard) if last_shard else from_first
 
 
-def read_shards(spark: SparkSession, data_dir: str, table: str, first_shard: str | None = None, last_shard: str | None = None) -> DataFrame:
+def read_shards(
+    spark: SparkSession, data_dir: str, table: str, first_shard: str | None = None, last_shard: str | None = None
+) -> DataFrame:
     """Read a range of shards. If the table is partitioned by shard, no other shard is opened."""
     return read_table(spark, data_dir, table).where(in_shards(first_shard, last_shard))
 
@@ -67,7 +69,9 @@ def shop_tags(hits: DataFrame) -> DataFrame:
 
 def checkouts(purchases: DataFrame) -> DataFrame:
     """The purchases of known users with a positive item count, which becomes a number."""
-    numeric = purchases.withColumn("num_items", once(parse_decimal("num_items"))).withColumn("purchase_value", finite("purchase_value"))
+    numeric = purchases.withColumn("num_items", once(parse_decimal("num_items"))).withColumn(
+        "purchase_value", finite("purchase_value")
+    )
     return numeric.where(F.col("user_id").isNotNull() & (F.col("num_items") > 0))
 
 
@@ -98,7 +102,11 @@ def shop_reach(hits: DataFrame, relative_error: float = 0.02) -> DataFrame:
 
 
 def ad_log_shard_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_shard: str | None = None, last_shard: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_shard: str | None = None,
+    last_shard: str | None = None,
 ) -> DataFrame:
     """Load a range of the log into daily shards, replacing only those, and audit the whole stored table.
 

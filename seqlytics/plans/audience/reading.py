@@ -39,10 +39,15 @@ def content_profiles(urls: DataFrame, articles: DataFrame) -> DataFrame:
     texts = opened.groupBy("user_id", "field", "text").count()
 
     def joined(field: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.when((F.col("field") == field) & (F.col("text") != ""), F.col("text")))), " / ")
+        return F.array_join(
+            F.sort_array(F.collect_list(F.when((F.col("field") == field) & (F.col("text") != ""), F.col("text")))),
+            " / ",
+        )
 
     return texts.groupBy("user_id").agg(
-        F.sum(F.when(F.col("field") == "title", F.col("count"))).alias("urls"), joined("title").alias("titles"), joined("keywords").alias("keywords")
+        F.sum(F.when(F.col("field") == "title", F.col("count"))).alias("urls"),
+        joined("title").alias("titles"),
+        joined("keywords").alias("keywords"),
     )
 
 
@@ -76,12 +81,16 @@ def reader_content_profiles(
     return content_profiles(urls, articles)
 
 
-def segment_reading_words(spark: SparkSession, data_dir: str, site: int = NEWS_SITE, stop_words_file: str | None = None) -> DataFrame:
+def segment_reading_words(
+    spark: SparkSession, data_dir: str, site: int = NEWS_SITE, stop_words_file: str | None = None
+) -> DataFrame:
     """Count the words in the titles that each audience segment reads: the numbers behind a word cloud."""
     urls, articles, labels = run_together(
         spark,
         lambda: reader_urls(read_table(spark, data_dir, "ad_log"), site),
         lambda: materialize(read_articles(spark, data_dir).select("url", "title")),
-        lambda: materialize(label_audience(read_traffic(spark, data_dir, shops=[site])).select("user_id", "user_group", "vip")),
+        lambda: materialize(
+            label_audience(read_traffic(spark, data_dir, shops=[site])).select("user_id", "user_group", "vip")
+        ),
     )
     return reading_words(urls, articles, labels, stop_word_list(spark, stop_words_file))

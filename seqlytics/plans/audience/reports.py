@@ -22,7 +22,9 @@ def industry_comparison(traffic: DataFrame) -> DataFrame:
     """Per shop: visits, orders, revenue and their ratios, beside the same for its whole industry."""
     order_value = F.when(F.col("hit_type") == "transaction", F.col("purchase_value"))
     # Visits without an order all fall on one null buyer, so that only buyers are shuffled.
-    buyers = traffic.groupBy("industry_id", "shop_id", F.when(order_value.isNotNull(), F.col("user_id")).alias("buyer")).agg(
+    buyers = traffic.groupBy(
+        "industry_id", "shop_id", F.when(order_value.isNotNull(), F.col("user_id")).alias("buyer")
+    ).agg(
         F.count("*").alias("visits"), F.count(order_value).alias("orders"), or_zero(F.sum(order_value)).alias("revenue")
     )
     visits, orders, revenue = F.sum("visits"), F.sum("orders"), F.sum("revenue")
@@ -36,7 +38,12 @@ def industry_comparison(traffic: DataFrame) -> DataFrame:
     }
     levels = buyers.groupingSets([["industry_id", "shop_id"], ["industry_id"]], "industry_id", "shop_id")
     totals = levels.agg(*(value.alias(name) for name, value in measures.items()))
-    of_industry = [F.max(F.when(F.isnull("shop_id"), F.col(name))).over(Window.partitionBy("industry_id")).alias(f"industry_{name}") for name in measures]
+    of_industry = [
+        F.max(F.when(F.isnull("shop_id"), F.col(name)))
+        .over(Window.partitionBy("industry_id"))
+        .alias(f"industry_{name}")
+        for name in measures
+    ]
     return totals.select("shop_id", "industry_id", *measures, *of_industry).where(F.col("shop_id").isNotNull())
 
 
@@ -45,31 +52,48 @@ def hourly_shares(traffic: DataFrame, weight: str | None = None) -> DataFrame:
     amount = F.sum(weight) if weight else F.count("*")
     sums = traffic.groupBy("industry_id", "shop_id", F.hour("local_time").alias("hour")).agg(amount.alias("amount"))
     days = sums.groupBy("industry_id", "shop_id").agg(collect_map("hour", "amount").alias("hours"))
-    hours = days.select("industry_id", "shop_id", F.posexplode(densify("hours", 24, F.lit(0))).alias("view_hour", "amount"))
+    hours = days.select(
+        "industry_id", "shop_id", F.posexplode(densify("hours", 24, F.lit(0))).alias("view_hour", "amount")
+    )
     in_hour, all_day = (F.sum("amount").over(Window.partitionBy("industry_id", *more)) for more in (["view_hour"], []))
-    shares = hours.select("shop_id", "view_hour", share_of("amount", "shop_id").alias("shop_share"), (in_hour / all_day).alias("industry_share"))
+    shares = hours.select(
+        "shop_id",
+        "view_hour",
+        share_of("amount", "shop_id").alias("shop_share"),
+        (in_hour / all_day).alias("industry_share"),
+    )
     return shares.withColumn("difference", F.col("shop_share") - F.col("industry_share"))
 
 
 def group_order_values(labelled_traffic: DataFrame, min_price: float, max_price: float) -> DataFrame:
     """Per shop and group: its users, and the count and mean value of its orders with a plausible item price."""
     price = F.try_divide("purchase_value", "num_items")
-    order_value = F.when((F.col("hit_type") == "transaction") & (price > min_price) & (price < max_price), F.col("purchase_value"))
+    order_value = F.when(
+        (F.col("hit_type") == "transaction") & (price > min_price) & (price < max_price), F.col("purchase_value")
+    )
     return labelled_traffic.groupBy("shop_id", "user_group").agg(
-        F.count_distinct("user_id").alias("users"), F.count(order_value).alias("order_count"), F.avg(order_value).alias("order_value")
+        F.count_distinct("user_id").alias("users"),
+        F.count(order_value).alias("order_count"),
+        F.avg(order_value).alias("order_value"),
     )
 
 
 def _elsewhere_with_labels(traffic: DataFrame, client: int, how: str) -> DataFrame:
     """The traffic at all other shops, with the labels that its users have at the client."""
     stored = materialize(traffic.select("shop_id", "industry_id", "user_id", "hit_type", "purchase_value"))
-    labels = materialize(label_audience(stored.where(F.col("shop_id") == client)).select("user_id", "user_group", "vip"))
+    labels = materialize(
+        label_audience(stored.where(F.col("shop_id") == client)).select("user_id", "user_group", "vip")
+    )
     return stored.where(F.col("shop_id") != client).join(labels, "user_id", how)
 
 
 def industry_reach(traffic: DataFrame, industries: DataFrame, client: int) -> DataFrame:
     """Per group of the client and industry: the group's users seen there, as a plain and a market-weighted share."""
-    reach = _elsewhere_with_labels(traffic, client, "inner").groupBy("user_group", "industry_id").agg(F.count_distinct("user_id").alias("users"))
+    reach = (
+        _elsewhere_with_labels(traffic, client, "inner")
+        .groupBy("user_group", "industry_id")
+        .agg(F.count_distinct("user_id").alias("users"))
+    )
     weights = industries.groupBy("industry_id").agg(F.max("industry_weight").alias("weight"))
     return reach.join(weights, "industry_id", "left").select(
         *reach.columns,
@@ -95,12 +119,18 @@ def baseline_differences(traffic: DataFrame, client: int, by: str, top: int, min
         return ratio_or_zero(100 * F.col(name), F.lit(totals[name]))
 
     # Ranked by whole numbers, so that equal differences tie instead of differing by rounding.
-    exact_difference = F.col("all").cast("decimal(19)") * totals["baseline"] - F.col("baseline").cast("decimal(19)") * totals["all"]
+    exact_difference = (
+        F.col("all").cast("decimal(19)") * totals["baseline"] - F.col("baseline").cast("decimal(19)") * totals["all"]
+    )
     return (
         shops.where(F.greatest(*map(percent, populations)) >= min_percent)
         .orderBy(F.abs(exact_difference).desc(), by)
         .limit(top)
-        .select(by, percent("baseline").alias("baseline_pct"), *((percent(name) - percent("baseline")).alias(f"diff_{name}") for name in segments))
+        .select(
+            by,
+            percent("baseline").alias("baseline_pct"),
+            *((percent(name) - percent("baseline")).alias(f"diff_{name}") for name in segments),
+        )
     )
 
 
@@ -126,7 +156,9 @@ def segment_order_values(
     """Write the traffic as one table per audience group and report each group's mean order value."""
     traffic = materialize(read_traffic(spark, data_dir))
     groups = materialize(label_audience(traffic).select("shop_id", "user_id", "user_group"))
-    labelled = Outputs(spark, out_dir).table("traffic_by_group", traffic.join(groups, ["shop_id", "user_id"]), partition_by=["user_group"])
+    labelled = Outputs(spark, out_dir).table(
+        "traffic_by_group", traffic.join(groups, ["shop_id", "user_id"]), partition_by=["user_group"]
+    )
     return group_order_values(labelled, min_price, max_price)
 
 

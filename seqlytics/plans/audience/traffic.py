@@ -51,15 +51,23 @@ def with_industry(df: DataFrame, industries: DataFrame) -> DataFrame:
     return df.join(shops, "shop_id", "left").withColumn("industry_id", or_zero("industry_id"))
 
 
-def extract_traffic(hits: DataFrame, purchases: DataFrame, industries: DataFrame, shops: Sequence[int] | None = None) -> DataFrame:
+def extract_traffic(
+    hits: DataFrame, purchases: DataFrame, industries: DataFrame, shops: Sequence[int] | None = None
+) -> DataFrame:
     """The distinct page tags of reliable users, each with the value of any checkout of its session and time.
 
     Both sides lose their repeats before the join, so copies never multiply each other.
     """
-    device_class = first_match(((F.col("user_agent").startswith(f"{name}:"), name) for name in DEVICE_CLASSES), "unknown")
+    device_class = first_match(
+        ((F.col("user_agent").startswith(f"{name}:"), name) for name in DEVICE_CLASSES), "unknown"
+    )
     tags = page_tags(hits).where(F.col("shop_id").isin(*shops) if shops else F.lit(True))
-    visits = tags.select("user_id", "session_id", "start_time", "hit_type", "shop_id", "page_url", device_class.alias("device_class"))
-    paid = log.paid_checkouts(purchases).select("session_id", F.col("purchase_time").alias("start_time"), "purchase_value", "num_items")
+    visits = tags.select(
+        "user_id", "session_id", "start_time", "hit_type", "shop_id", "page_url", device_class.alias("device_class")
+    )
+    paid = log.paid_checkouts(purchases).select(
+        "session_id", F.col("purchase_time").alias("start_time"), "purchase_value", "num_items"
+    )
     unreliable, paid = materialize_all(unreliable_users(hits), paid.distinct())
     valued = visits.join(unreliable, "user_id", "left_anti").distinct().join(paid, ["session_id", "start_time"], "left")
     return with_industry(valued, industries).select(
@@ -77,10 +85,16 @@ def extract_traffic(hits: DataFrame, purchases: DataFrame, industries: DataFrame
 
 
 def read_traffic(
-    spark: SparkSession, data_dir: str, first_shard: str | None = None, last_shard: str | None = None, shops: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    first_shard: str | None = None,
+    last_shard: str | None = None,
+    shops: Sequence[int] | None = None,
 ) -> DataFrame:
     """The traffic in a range of a data folder's shards."""
-    hits, purchases = (log.read_shards(spark, data_dir, table, first_shard, last_shard) for table in ("ad_log", "ad_purchases"))
+    hits, purchases = (
+        log.read_shards(spark, data_dir, table, first_shard, last_shard) for table in ("ad_log", "ad_purchases")
+    )
     return extract_traffic(hits, purchases, read_table(spark, data_dir, "shop_industries"), shops)
 
 
@@ -88,10 +102,15 @@ def follow_visitors(traffic: DataFrame, visitors: DataFrame, industries: DataFra
     """Some users' distinct traffic at all listed shops, with its source and the parts of its local time."""
     url = F.col("page_url")
     referrer = first_match(
-        [(url.contains(f"utm_source={OWN_ADS_SOURCE}"), OWN_ADS_SOURCE), (url.contains("utm_source=") & ~url.contains(OWN_ADS_SOURCE), "other_ad")],
+        [
+            (url.contains(f"utm_source={OWN_ADS_SOURCE}"), OWN_ADS_SOURCE),
+            (url.contains("utm_source=") & ~url.contains(OWN_ADS_SOURCE), "other_ad"),
+        ],
         "organic",
     )
-    followed = traffic.join(materialize(visitors), "user_id", "left_semi").join(industries.select(F.col("ec_id").alias("shop_id")), "shop_id", "left_semi")
+    followed = traffic.join(materialize(visitors), "user_id", "left_semi").join(
+        industries.select(F.col("ec_id").alias("shop_id")), "shop_id", "left_semi"
+    )
     return followed.select(
         "user_id",
         "local_time",
@@ -120,7 +139,9 @@ def ad_traffic_extract(
     shops: list[int] | None = None,
 ) -> DataFrame:
     """Replace the traffic table by the traffic of a shard range, and export it as CSV shards."""
-    return Outputs(spark, out_dir).publish("traffic", read_traffic(spark, data_dir, first_shard, last_shard, shops), replace=True)
+    return Outputs(spark, out_dir).publish(
+        "traffic", read_traffic(spark, data_dir, first_shard, last_shard, shops), replace=True
+    )
 
 
 def ad_cross_shop_extract(

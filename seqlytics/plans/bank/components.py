@@ -17,13 +17,19 @@ from seqlytics.sources.workspace import materialize
 LOCATION_STOP_WORDS = ("store", "station")
 
 
-def location_components(journey: DataFrame, count: int = 5, min_share: float = 0.001, max_share: float = 0.99) -> DataFrame:
+def location_components(
+    journey: DataFrame, count: int = 5, min_share: float = 0.001, max_share: float = 0.99
+) -> DataFrame:
     """Per cash machine location: its uses, its vocabulary words and their principal components.
 
     The vocabulary has the words in ``min_share`` to ``max_share`` of all uses. Each location is
     tokenised once and weighs as much as its uses.
     """
-    used = with_attributes(journey).groupBy(F.col("atm_location").alias("document")).agg(F.count("atm_location").alias("uses"))
+    used = (
+        with_attributes(journey)
+        .groupBy(F.col("atm_location").alias("document"))
+        .agg(F.count("atm_location").alias("uses"))
+    )
     locations = materialize(used.where(F.col("uses") > 0))
     all_uses = locations.agg(F.sum("uses")).first()[0] or 1
     tokens = locations.select("*", F.posexplode(words("document", LETTER_OR_DIGIT + "{2,}")).alias("place", "word"))

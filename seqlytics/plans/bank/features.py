@@ -41,19 +41,25 @@ def private_transactions(extract: DataFrame) -> DataFrame:
 def clean_transactions(extract: DataFrame) -> DataFrame:
     """What private customers did themselves, with missing texts named."""
     own = private_transactions(extract).where(F.col("action_sponsor") == "self")
-    return own.withColumn("is_online", F.isnull("atm_location") & (F.col("event_name") != "atm_transaction")).fillna(UNKNOWN)
+    return own.withColumn(
+        "is_online", F.isnull("atm_location") & (F.col("event_name") != "atm_transaction")
+    ).fillna(UNKNOWN)
 
 
 def _is_self_transfer() -> Column:
     return (F.col("target_customer_id") == F.col("actor_id")) & (F.col("target_acct_nbr") != F.col("acct_nbr"))
 
 
-def transaction_features(cleaned: DataFrame, locations: Keywords = LOCATION_CLASSES, actions: Keywords = ACTION_CLASSES) -> DataFrame:
+def transaction_features(
+    cleaned: DataFrame, locations: Keywords = LOCATION_CLASSES, actions: Keywords = ACTION_CLASSES
+) -> DataFrame:
     """Flags, local time, place, action class and direction of cash for each cleaned transaction."""
     local_time = from_epoch("action_time", journey.UTC_OFFSET_HOURS)
     action_class = keyword_class(["action_type", "txn_type_desc"], actions, "other")
     is_deposit = F.col("action_type").contains("deposit") | F.col("txn_type_desc").contains("deposit")
-    cash_flow = first_match([((action_class == "inquiry") & (F.col("amount") == 0), 0), ((F.col("amount") > 0) & ~is_deposit, -1)], 1)
+    cash_flow = first_match(
+        [((action_class == "inquiry") & (F.col("amount") == 0), 0), ((F.col("amount") > 0) & ~is_deposit, -1)], 1
+    )
     return cleaned.select(
         "actor_id",
         "action_time",
@@ -64,7 +70,9 @@ def transaction_features(cleaned: DataFrame, locations: Keywords = LOCATION_CLAS
         flag(~F.col("txn_currency_code").isin("TWD", UNKNOWN)).alias("is_exchange"),
         flag(iso_weekday(local_time) >= 6).alias("is_weekend"),
         range_label(F.hour(local_time), {0: 3, 6: 0, 12: 1, 18: 2}, 3).alias("period_of_day"),
-        F.when(F.col("is_online"), "online").otherwise(keyword_class(["atm_location"], locations, "other")).alias("location_class"),
+        F.when(F.col("is_online"), "online")
+        .otherwise(keyword_class(["atm_location"], locations, "other"))
+        .alias("location_class"),
         action_class.alias("action_class"),
         cash_flow.alias("cash_flow"),
     )
@@ -79,7 +87,9 @@ def with_scaled_amount(features: DataFrame) -> DataFrame:
 
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled transaction features of a data folder."""
-    return with_scaled_amount(materialize(transaction_features(clean_transactions(journey.read_transactions(spark, data_dir)))))
+    return with_scaled_amount(
+        materialize(transaction_features(clean_transactions(journey.read_transactions(spark, data_dir))))
+    )
 
 
 def actor_labels(features: DataFrame) -> DataFrame:
@@ -90,7 +100,9 @@ def actor_labels(features: DataFrame) -> DataFrame:
 def actor_features(extract: DataFrame) -> DataFrame:
     """One row per private customer: size and rhythm of their transactions, their variety and their oddities."""
     rows = private_transactions(extract).withColumn("tie", F.xxhash64(*extract.columns))
-    unused = ["behavior_yyyymm", "action_type", "twd_amt", "txn_type_desc", "customer_id", "customer_class_code", "start_ym"]
+    unused = [
+        "behavior_yyyymm", "action_type", "twd_amt", "txn_type_desc", "customer_id", "customer_class_code", "start_ym"
+    ]
     history = ordered.split_by_range(rows.drop(*unused), ["actor_id"], ["action_time", "amount", "tie"])
     amount, gap = F.col("amount"), or_zero(F.col("action_time") - F.col("previous_time")) / SECONDS_PER_DAY
     own_bank = F.col("target_bank_code").eqNullSafe(OWN_BANK_CODE)
@@ -105,7 +117,9 @@ def actor_features(extract: DataFrame) -> DataFrame:
     }.items():
         measures |= {f"{name}_mean": F.avg(value), f"{name}_cv": variation(value, sample=name != "amount")}
     measures |= {
-        "sponsor_product": F.count_if(F.col("action_sponsor") == "self") * F.count_if(F.col("action_sponsor") == "others"),
+        "sponsor_product": F.count_if(F.col("action_sponsor") == "self") * F.count_if(
+            F.col("action_sponsor") == "others"
+        ),
         "cross_bank_product": F.count_if(own_bank) * F.count_if(~own_bank),
     }
     for name, source in {
@@ -125,15 +139,21 @@ def actor_features(extract: DataFrame) -> DataFrame:
         history.add(previous_time=ordered.previous("action_time"))
         .rows()
         .groupBy("actor_id")
-        .agg(F.max("risk_label").alias("actor_label"), *(or_zero(value).alias(name) for name, value in measures.items()))
+        .agg(
+            F.max("risk_label").alias("actor_label"), *(or_zero(value).alias(name) for name, value in measures.items())
+        )
     )
 
 
 def label_shares(features: DataFrame) -> DataFrame:
     """For each risk label, how its transactions spread over the levels of each categorical feature."""
     levels = features.select("risk_label", *(F.col(name).cast("string") for name in COMPARED_FEATURES))
-    counts = levels.unpivot("risk_label", None, "feature", "feature_level").groupBy("risk_label", "feature", "feature_level")
-    return counts.agg(F.count("*").alias("transactions")).withColumn("share", share_of("transactions", "risk_label", "feature"))
+    counts = levels.unpivot("risk_label", None, "feature", "feature_level").groupBy(
+        "risk_label", "feature", "feature_level"
+    )
+    return counts.agg(F.count("*").alias("transactions")).withColumn(
+        "share", share_of("transactions", "risk_label", "feature")
+    )
 
 
 def bank_transaction_features(

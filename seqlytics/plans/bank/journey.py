@@ -33,7 +33,11 @@ def with_attributes(journey: DataFrame) -> DataFrame:
 
 
 def extract_transactions(
-    journey: DataFrame, accounts: DataFrame, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH, label_month: str = LABEL_MONTH
+    journey: DataFrame,
+    accounts: DataFrame,
+    first_month: str = FIRST_MONTH,
+    last_month: str = LAST_MONTH,
+    label_month: str = LABEL_MONTH,
 ) -> DataFrame:
     """The distinct cash transactions of some months, once per holder of the paying and the receiving account.
 
@@ -69,10 +73,16 @@ def extract_transactions(
 
 
 def read_transactions(
-    spark: SparkSession, data_dir: str, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH, label_month: str = LABEL_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    first_month: str = FIRST_MONTH,
+    last_month: str = LAST_MONTH,
+    label_month: str = LABEL_MONTH,
 ) -> DataFrame:
     """Enter a data folder's journey and accounts into the catalog and extract the transactions from there."""
-    journey, accounts = (spark.table(register_table(spark, data_dir, name)) for name in ("bank_journey", "bank_accounts"))
+    journey, accounts = (
+        spark.table(register_table(spark, data_dir, name)) for name in ("bank_journey", "bank_accounts")
+    )
     return extract_transactions(journey, accounts, first_month, last_month, label_month)
 
 

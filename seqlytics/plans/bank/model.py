@@ -41,8 +41,14 @@ def history_summaries(features: DataFrame) -> DataFrame:
         flag((gap <= SECONDS_PER_DAY) & (F.col("before.cash_flow") == 1) & (F.col("cash_flow") == -1)),
     ]
     sizes = [signed_log(F.nullifzero(amount)), signed_log(gap)]
-    pooled = [F.log(F.count("*")), *map(F.avg, habits), *(pool(size) for size in sizes for pool in (F.avg, F.stddev_pop, F.min, F.max))]
-    return steps.groupBy("actor_id").agg(F.max("risk_label").alias("actor_label"), feature_vector(pooled).alias("features"))
+    pooled = [
+        F.log(F.count("*")),
+        *map(F.avg, habits),
+        *(pool(size) for size in sizes for pool in (F.avg, F.stddev_pop, F.min, F.max)),
+    ]
+    return steps.groupBy("actor_id").agg(
+        F.max("risk_label").alias("actor_label"), feature_vector(pooled).alias("features")
+    )
 
 
 def _predict(classifier: Classifier, actors: DataFrame) -> DataFrame:
@@ -51,7 +57,9 @@ def _predict(classifier: Classifier, actors: DataFrame) -> DataFrame:
 
 def best_classifier(actors: DataFrame, seed: int = 0) -> Classifier:
     """Fit the candidates on the over-sampled train set and keep that of the best validation macro F1."""
-    train = repeat_rare_classes(actors.where(F.col("split") == "train"), "actor_id", "actor_label", len(RISK_LABELS), seed + 1)
+    train = repeat_rare_classes(
+        actors.where(F.col("split") == "train"), "actor_id", "actor_label", len(RISK_LABELS), seed + 1
+    )
     validation = actors.where(F.col("split") == "validation")
 
     def try_out(estimator) -> tuple[float, Classifier]:

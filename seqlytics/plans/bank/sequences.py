@@ -36,7 +36,11 @@ def with_sessions(features: DataFrame) -> DataFrame:
     steps = sessionize(rows, ["actor_id"], "action_time", ["amount", "cash_flow", "tie"], SECONDS_PER_DAY)
     gap_days = quotient_half_even(F.col("gap") * 10_000, SECONDS_PER_DAY) / 10_000
     labels = materialize(actor_labels(features))
-    sessions = materialize(steps.join(labels, "actor_id").select(*features.columns, "step_no", "actor_label", gap_days.alias("gap_days"), "session_no"))
+    sessions = materialize(
+        steps.join(labels, "actor_id").select(
+            *features.columns, "step_no", "actor_label", gap_days.alias("gap_days"), "session_no"
+        )
+    )
     (gap_scaled,) = z_scores(sessions, ["gap_days"])
     return sessions.withColumn("gap_scaled", gap_scaled)
 
@@ -47,8 +51,12 @@ def actor_records(steps: DataFrame, max_steps: int = MAX_STEPS_PER_RECORD) -> Da
     A history beyond ``max_steps`` goes on in further records, which ``last_step`` puts in order.
     """
     parts = steps.groupBy("actor_id", "actor_label", whole_quotient(F.col("step_no") - 1, max_steps))
-    records = parts.agg(F.max("step_no").alias("last_step"), collect_ordered(F.struct(*STEP_COLUMNS), "step_no").alias("steps"))
-    return records.select("actor_id", "actor_label", "last_step", *(F.col("steps")[name].alias(name) for name in STEP_COLUMNS))
+    records = parts.agg(
+        F.max("step_no").alias("last_step"), collect_ordered(F.struct(*STEP_COLUMNS), "step_no").alias("steps")
+    )
+    return records.select(
+        "actor_id", "actor_label", "last_step", *(F.col("steps")[name].alias(name) for name in STEP_COLUMNS)
+    )
 
 
 def split_actors(actors: DataFrame, seed: int) -> DataFrame:
@@ -59,7 +67,9 @@ def split_actors(actors: DataFrame, seed: int) -> DataFrame:
 def training_tensors(records: DataFrame, seed: int = 0) -> DataFrame:
     """Each customer's last steps, padded in front to the longest history of a flagged customer, and their split."""
     actors = materialize(records.groupBy("actor_id", "actor_label").agg(F.max("last_step").alias("steps")))
-    length = actors.agg(F.coalesce(F.max(F.when(F.col("actor_label") > 0, F.col("steps"))), F.max("steps"), F.lit(0))).first()[0]
+    length = actors.agg(
+        F.coalesce(F.max(F.when(F.col("actor_label") > 0, F.col("steps"))), F.max("steps"), F.lit(0))
+    ).first()[0]
 
     # How many of a record's steps fall among its customer's last ones. Earlier records are never gathered.
     wanted = (length - (F.col("steps") - F.col("last_step"))).cast("int")
@@ -74,10 +84,14 @@ def training_tensors(records: DataFrame, seed: int = 0) -> DataFrame:
         .agg(F.flatten(collect_ordered(entries, "last_step")).alias("history"))
     )
     tensor = pad_left("history", length, F.lit([0.0] * len(TENSOR_CHANNELS)))
-    return histories.select("actor_id", "actor_label", F.size("history").alias("real_steps"), tensor.alias("tensor"), "split")
+    return histories.select(
+        "actor_id", "actor_label", F.size("history").alias("real_steps"), tensor.alias("tensor"), "split"
+    )
 
 
-def bank_actor_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None, feature_table: str = "features") -> DataFrame:
+def bank_actor_sequences(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feature_table: str = "features"
+) -> DataFrame:
     """Write the customers' sequences as JSON, and replace the feature table by one with gaps and sessions."""
     out = Outputs(spark, out_dir)
     steps = with_sessions(read_features(spark, data_dir))

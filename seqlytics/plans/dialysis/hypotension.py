@@ -17,10 +17,17 @@ from seqlytics.operators import ordered
 from seqlytics.operators.bounded import small_table
 from seqlytics.operators.sampling import group_split
 from seqlytics.plans.dialysis.ingest import SESSION, TIME, readings
-from seqlytics.plans.dialysis.signals import HISTORY_LENGTH, HYPOTENSION_FALL, SIGNALS, WEARABLE_MEASURES, dialysis_measurement_windows, integrate
-from seqlytics.sources.tables import MACHINE_CHANNELS, read_table
+from seqlytics.plans.dialysis.signals import (
+    HISTORY_LENGTH,
+    HYPOTENSION_FALL,
+    SIGNALS,
+    WEARABLE_MEASURES,
+    dialysis_measurement_windows,
+    integrate,
+)
 from seqlytics.session import map_together, run_together
 from seqlytics.sources.outputs import Outputs
+from seqlytics.sources.tables import MACHINE_CHANNELS, read_table
 from seqlytics.sources.workspace import materialize
 
 WINDOW_COLUMNS = ("patient_id", "session_date", "measure_second", "hypotension")
@@ -37,11 +44,18 @@ _BELOW_ALL_CHANNELS = -1e6
 def ensemble_predictions(windows: DataFrame, seed: int = 0) -> DataFrame:
     """Split the patients 3:2:5 and score all stored windows by the mean of a linear model and a forest."""
     examples = group_split(windows, "patient_id", {"test": 0.5, "validation": 0.4}, seed)
-    examples = materialize(examples.select(*WINDOW_COLUMNS, "split", array_to_vector(F.flatten("history")).alias("features")))
+    examples = materialize(
+        examples.select(*WINDOW_COLUMNS, "split", array_to_vector(F.flatten("history")).alias("features"))
+    )
     linear, forest = map_together(
         windows.sparkSession,
-        lambda estimator: fit_classifier(estimator, examples.where(F.col("split") == "train"), "hypotension", balanced=True),
-        [LogisticRegression(regParam=0.01, maxIter=30), RandomForestClassifier(numTrees=60, maxDepth=5, minInstancesPerNode=10, seed=seed)],
+        lambda estimator: fit_classifier(
+            estimator, examples.where(F.col("split") == "train"), "hypotension", balanced=True
+        ),
+        [
+            LogisticRegression(regParam=0.01, maxIter=30),
+            RandomForestClassifier(numTrees=60, maxDepth=5, minInstancesPerNode=10, seed=seed),
+        ],
     )
     scored = forest.score_positive(linear.score_positive(examples, "probability_a"), "probability_b").drop("features")
     probability = (F.col("probability_a") + F.col("probability_b")) / 2
@@ -49,11 +63,14 @@ def ensemble_predictions(windows: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def reading_predictions(records: DataFrame, outcome: str = "fall", seed: int = 0) -> DataFrame:
-    """Score every machine reading between two measurements by boosted trees on all channels, holding out a fifth of the patients.
+    """Score every machine reading between two measurements by boosted trees on all channels.
 
-    The outcome is a 'fall' at the next measurement, or that it is 'low' in itself.
+    The outcome is a 'fall' at the next measurement, or that it is 'low' in itself. A fifth of the
+    patients are held out.
     """
-    outcomes = {"fall": F.col("previous_systole") - F.col("systole") >= HYPOTENSION_FALL, "low": F.col("systole") < LOW_SYSTOLE}
+    outcomes = {
+        "fall": F.col("previous_systole") - F.col("systole") >= HYPOTENSION_FALL, "low": F.col("systole") < LOW_SYSTOLE
+    }
     features = feature_vector(["previous_systole", *MACHINE_CHANNELS, *WEARABLE_MEASURES], missing=_BELOW_ALL_CHANNELS)
     integrated = integrate(materialize(readings(records, MACHINE_CHANNELS)), MACHINE_CHANNELS)
     between = materialize(integrated.dropna(subset=["systole", "previous_systole"]))
@@ -62,7 +79,9 @@ def reading_predictions(records: DataFrame, outcome: str = "fall", seed: int = 0
     )
     trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, minInstancesPerNode=20, seed=seed)
     classifier = fit_classifier(trees, examples.where(F.col("split") == "train"), "hypotension", balanced=True)
-    return classifier.score_positive(examples).withColumn("predicted", flag(F.col("probability") >= 0.5)).drop("features")
+    return (
+        classifier.score_positive(examples).withColumn("predicted", flag(F.col("probability") >= 0.5)).drop("features")
+    )
 
 
 def patient_predictions(windows: DataFrame) -> DataFrame:
@@ -74,7 +93,9 @@ def patient_predictions(windows: DataFrame) -> DataFrame:
 
     trained_on = [F.when(~F.col("held_out"), F.get("signals", place)) for place in range(len(SIGNALS))]
     patients = marked.groupBy("patient_id").agg(
-        F.array(*(F.struct(F.avg(value).alias("mean"), spread(value).alias("spread")) for value in trained_on)).alias("scales"),
+        F.array(
+            *(F.struct(F.avg(value).alias("mean"), spread(value).alias("spread")) for value in trained_on)
+        ).alias("scales"),
         F.least(*(F.count_if(F.col("hypotension") == label) for label in (0, 1))).alias("rarer_label"),
     )
     inputs = F.zip_with("signals", "scales", lambda value, scale: ratio_or_zero(value - scale["mean"], scale["spread"]))
@@ -84,7 +105,11 @@ def patient_predictions(windows: DataFrame) -> DataFrame:
         )
     )
     models = materialize(fit_per_group(examples.where(~F.col("held_out")), "patient_id", len(SIGNALS)))
-    scored = examples.where("held_out").join(models, "patient_id").select(*WINDOW_COLUMNS, group_probability().alias("probability"))
+    scored = (
+        examples.where("held_out")
+        .join(models, "patient_id")
+        .select(*WINDOW_COLUMNS, group_probability().alias("probability"))
+    )
     return scored.withColumn("predicted", flag(F.col("probability") >= 0.5))
 
 
@@ -95,15 +120,21 @@ def forward_selection(windows: DataFrame, rounds: int = 4, seed: int = 0) -> Dat
     moments = ClassMoments.of(examples.where(F.col("split") == "train"), HISTORY_LENGTH * len(SIGNALS))
 
     def model(signals: list[str]) -> np.ndarray:
-        return moments.discriminant([place for place, signal in enumerate(SIGNALS * HISTORY_LENGTH) if signal in signals])
+        return moments.discriminant(
+            [place for place, signal in enumerate(SIGNALS * HISTORY_LENGTH) if signal in signals]
+        )
 
     chosen, report = [], []
     for round_no in range(1, rounds + 1):
         candidates = sorted(set(SIGNALS) - set(chosen))
-        counts = confusion_counts(examples.where(F.col("split") == "judge"), [model([*chosen, signal]) for signal in candidates])
+        counts = confusion_counts(
+            examples.where(F.col("split") == "judge"), [model([*chosen, signal]) for signal in candidates]
+        )
         scores = [2 * tp / (2 * tp + fp + fn or 1) for tp, fp, fn, _ in counts]
         chosen.append(candidates[scores.index(max(scores))])
-        report += [(round_no, signal, *own, f1, signal == chosen[-1]) for signal, own, f1 in zip(candidates, counts, scores)]
+        report += [
+            (round_no, signal, *own, f1, signal == chosen[-1]) for signal, own, f1 in zip(candidates, counts, scores)
+        ]
     schema = "round_no int, signal_name string, tp bigint, fp bigint, fn bigint, tn bigint, f1 double, chosen boolean"
     return small_table(windows.sparkSession, report, schema)
 

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.functions.numeric import ColumnLike, finite, whole_quotient
 from seqlytics.functions.parsing import once, strip_file_marks
 from seqlytics.functions.text import or_empty
+from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.operators.ranking import first_per_group
 from seqlytics.session import run_together
 from seqlytics.sources.files import read_csv
@@ -77,11 +77,15 @@ def _with_identity(records: DataFrame) -> DataFrame:
         "patient_id": _number("patient_no"),
         "day_code": _number(F.when(F.col("feed") == "wearable", named_date).otherwise(F.col("daidate"))),
         "clock": _number("daitime"),
-        "session_date": F.when(year.between(1, 999), F.concat_ws("-", year + CALENDAR_OFFSET, month, day).try_cast("date")),
+        "session_date": F.when(
+            year.between(1, 999), F.concat_ws("-", year + CALENDAR_OFFSET, month, day).try_cast("date")
+        ),
     }
     for name, value in parsed.items():
         records = records.withColumn(name, once(value))
-    return records.withColumn(TIME, F.when((hour < 24) & (minute < 60) & (second < 60), (hour * 3600 + minute * 60 + second).cast("int")))
+    return records.withColumn(
+        TIME, F.when((hour < 24) & (minute < 60) & (second < 60), (hour * 3600 + minute * 60 + second).cast("int"))
+    )
 
 
 def _is_accepted() -> Column:
@@ -106,7 +110,9 @@ def first_records(records: DataFrame, values: dict[str, Column]) -> DataFrame:
 def readings(records: DataFrame, channels: Sequence[str] = KEY_CHANNELS) -> DataFrame:
     """One typed reading per feed, patient and time, with the given machine channels."""
     values = {name: _number(f"{feed}.{name}") for feed in ("pressure", "wearable") for name in FEED_FIELDS[feed]}
-    values["diastolic"] = F.when(strip_file_marks("pressure.diastolic") == "", DEFAULT_DIASTOLIC).otherwise(values["diastolic"])
+    values["diastolic"] = F.when(
+        strip_file_marks("pressure.diastolic") == "", DEFAULT_DIASTOLIC
+    ).otherwise(values["diastolic"])
     return first_records(records, values | {name: finite(f"machine.{name}") for name in channels})
 
 

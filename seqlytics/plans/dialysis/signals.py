@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqlytics.functions.parsing import strip_file_marks
 from seqlytics.functions.arrays import collect_ordered, pad_left
 from seqlytics.functions.numeric import finite, flag, or_zero, variation, whole_quotient
+from seqlytics.functions.parsing import strip_file_marks
 from seqlytics.operators.joins import aggregate_since_previous, asof_join
 from seqlytics.operators.profile import null_counts
 from seqlytics.operators.timeseries import fill_from_session_then_entity, interpolate, lagged_delta
@@ -38,7 +38,9 @@ INTEGRATED_SCHEMA = """
 def machine_means(records: DataFrame, bucket_seconds: int) -> DataFrame:
     """Per session and bucket since its start: the mean of every channel, after interpolating each patient's gaps."""
     channels = {name: finite(f"machine.{name}") for name in MACHINE_CHANNELS}
-    machine = materialize(first_records(records.where(strip_file_marks("feed") == "machine"), channels).fillna(0, PROFILE_CHANNELS))
+    machine = materialize(
+        first_records(records.where(strip_file_marks("feed") == "machine"), channels).fillna(0, PROFILE_CHANNELS)
+    )
     filled = interpolate(machine, ["patient_id"], ["session_date", TIME], MACHINE_CHANNELS)
     bucket = whole_quotient(F.col(TIME) - F.min(TIME).over(Window.partitionBy(*SESSION)), bucket_seconds)
     return (
@@ -63,9 +65,13 @@ def _measurements(typed: DataFrame) -> DataFrame:
     taken = typed.where((F.col("feed") == "pressure") & F.isnotnull("systole")).withColumns(
         {"is_first": F.row_number().over(day) == 1, "next": F.lead(values).over(day)}
     )
-    from_midnight = F.struct(F.lit(0).alias(TIME), values.alias("match"), F.lit(None).cast("bigint").alias("previous_systole"))
+    from_midnight = F.struct(
+        F.lit(0).alias(TIME), values.alias("match"), F.lit(None).cast("bigint").alias("previous_systole")
+    )
     from_here = F.struct(
-        (F.col(TIME) + flag(F.col("is_first"))).alias(TIME), F.col("next").alias("match"), F.col("systole").alias("previous_systole")
+        (F.col(TIME) + flag(F.col("is_first"))).alias(TIME),
+        F.col("next").alias("match"),
+        F.col("systole").alias("previous_systole"),
     )
     is_passed_over = F.col("next.measure_second").eqNullSafe(from_here[TIME])
     spans = F.array_compact(F.array(F.when(F.col("is_first"), from_midnight), F.when(~is_passed_over, from_here)))
@@ -108,11 +114,15 @@ def measurement_windows(trends: DataFrame) -> DataFrame:
     )
 
 
-def dialysis_machine_downsample(spark: SparkSession, data_dir: str, out_dir: str | None = None, bucket_seconds: int = 1800) -> DataFrame:
+def dialysis_machine_downsample(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bucket_seconds: int = 1800
+) -> DataFrame:
     """Write each session's machine channels as bucket means, and return them with one row per channel."""
     means = machine_means(read_table(spark, data_dir, "dialysis_records"), bucket_seconds)
     stored = Outputs(spark, out_dir).publish(f"machine_means_{bucket_seconds}s", means)
-    return stored.unpivot([*SESSION, "bucket_no", "readings", "first_second"], MACHINE_CHANNELS, "channel", "mean_value").select(
+    return stored.unpivot(
+        [*SESSION, "bucket_no", "readings", "first_second"], MACHINE_CHANNELS, "channel", "mean_value"
+    ).select(
         *SESSION, "bucket_no", "channel", "readings", "first_second", "mean_value"
     )
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.functions.arrays import count_of
 from seqlytics.functions.numeric import flag, or_zero
 from seqlytics.functions.parsing import matches
 from seqlytics.functions.rules import any_of
+from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.session import run_together
 from seqlytics.sources.files import read_lines
 from seqlytics.sources.outputs import Outputs
@@ -36,7 +36,9 @@ def read_post_files(spark: SparkSession, training_path: str, scoring_path: str,
     parts = F.split("line", FIELD_SEPARATOR, 2)
     training, scoring = (
         read_lines(spark, path, line_end).select(
-            F.get(parts, 0).try_cast("bigint").alias("line_id"), F.lit(source).alias("source_file"), F.get(parts, 1).alias("raw_line")
+            F.get(parts, 0).try_cast("bigint").alias("line_id"),
+            F.lit(source).alias("source_file"),
+            F.get(parts, 1).alias("raw_line"),
         )
         for source, path in zip(LAYOUTS, (training_path, scoring_path))
     )
@@ -49,13 +51,21 @@ def is_valid_line() -> Column:
     def form(fields: list[str]) -> str:
         return r"\x01".join(r"\d{1,18}" if name in COUNT_FIELDS else r"[^\x01]*+" for name in fields)
 
-    return any_of((F.col("source_file") == source) & matches("raw_line", form(fields)) for source, fields in LAYOUTS.items())
+    return any_of(
+        (F.col("source_file") == source) & matches("raw_line", form(fields)) for source, fields in LAYOUTS.items()
+    )
 
 
 def parse_posts(lines: DataFrame) -> DataFrame:
     """The valid lines with one column per field, their media counts, and 0/1 labels, null for scoring lines."""
-    split = use_all_cores(lines.where(is_valid_line()), "line_id").select("line_id", "source_file", F.split("raw_line", FIELD_SEPARATOR).alias("fields"))
-    posts = split.select("line_id", "source_file", *(F.get("fields", place).alias(name) for place, name in enumerate(LAYOUTS["training"])))
+    split = use_all_cores(lines.where(is_valid_line()), "line_id").select(
+        "line_id", "source_file", F.split("raw_line", FIELD_SEPARATOR).alias("fields")
+    )
+    posts = split.select(
+        "line_id",
+        "source_file",
+        *(F.get("fields", place).alias(name) for place, name in enumerate(LAYOUTS["training"])),
+    )
     return posts.withColumns(
         {name: F.col(name).try_cast("bigint") for name in COUNT_FIELDS}
         | {name: count_of(F.split("media", LIST_SEPARATOR), kind) for name, kind in MEDIA.items()}

@@ -27,20 +27,28 @@ TEXT_VECTORS = {"text_vector": ("tokens", 10), "hashtag_vector": ("hashtags", 5)
 def score_goals(posts: DataFrame, seed: int = 0) -> DataFrame:
     """Add a ``split`` to stored posts with ``features``, and one probability per goal as ``probabilities``."""
     split = stratified_split(posts, "line_id", ["source_file"], {"test": TEST_SHARE}, seed)
-    examples = materialize(split.withColumn("split", F.when(F.col("source_file") == "scoring", "predict").otherwise(F.col("split"))))
+    examples = materialize(
+        split.withColumn("split", F.when(F.col("source_file") == "scoring", "predict").otherwise(F.col("split")))
+    )
     train = examples.where(F.col("split") == "train")
     classifiers = map_together(
-        posts.sparkSession, lambda goal: fit_classifier(LogisticRegression(regParam=0.01, maxIter=30), train, goal, balanced=True), GOALS
+        posts.sparkSession,
+        lambda goal: fit_classifier(LogisticRegression(regParam=0.01, maxIter=30), train, goal, balanced=True),
+        GOALS,
     )
     scored = examples
     for goal, classifier in zip(GOALS, classifiers):
         scored = classifier.score_positive(scored, f"{goal}_probability")
-    return scored.select(*examples.drop("features").columns, F.array(*(f"{goal}_probability" for goal in GOALS)).alias("probabilities"))
+    return scored.select(
+        *examples.drop("features").columns, F.array(*(f"{goal}_probability" for goal in GOALS)).alias("probabilities")
+    )
 
 
 def by_goal(scored: DataFrame) -> DataFrame:
     """One row per line and goal, with its outcome, probability and prediction."""
-    goals = F.arrays_zip(F.lit(GOALS).alias("goal"), F.array(*GOALS).alias("outcome"), F.col("probabilities").alias("probability"))
+    goals = F.arrays_zip(
+        F.lit(GOALS).alias("goal"), F.array(*GOALS).alias("outcome"), F.col("probabilities").alias("probability")
+    )
     return scored.select(*IDS, "split", F.inline(goals)).withColumn("predicted", flag(F.col("probability") >= 0.5))
 
 
@@ -59,7 +67,9 @@ def text_predictions(lines: DataFrame, out: Outputs, seed: int = 0) -> DataFrame
 
     def learn(name: str) -> DataFrame:
         field, size = TEXT_VECTORS[name]
-        vectors = train_word_vectors(training.select(F.col(field).alias("words")), size, spare=size, passes=4, seed=seed)
+        vectors = train_word_vectors(
+            training.select(F.col(field).alias("words")), size, spare=size, passes=4, seed=seed
+        )
         saved = out.table(f"{field}_model", vectors)
         return with_text_vector(posts.select("line_id", field), field, saved, size, name).drop(field)
 
@@ -81,7 +91,9 @@ def engagement_models(spark: SparkSession, data_dir: str, out_dir: str | None =
     class_weight = F.try_divide(F.count_if(F.col("outcome") == 0), F.sum("outcome")).alias("class_weight")
     weights = predictions.where(F.col("split") == "train").groupBy("goal").agg(class_weight)
     report = binary_report(predictions.where(F.col("split") == "test"), "outcome", "predicted", ["goal"])
-    run_together(spark, lambda: out.csv("test_report", weights.join(report, "goal", "full")), lambda: _export(predictions, out))
+    run_together(
+        spark, lambda: out.csv("test_report", weights.join(report, "goal", "full")), lambda: _export(predictions, out)
+    )
     return predictions.select("line_id", "goal", "outcome", "split", "probability", "predicted")
 
 

@@ -9,10 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlytics.operators.parallelism import task_count
 from seqlytics.functions.urls import url_path
 from seqlytics.ml.classifiers import fit_classifier, most_likely
 from seqlytics.operators.bounded import as_lists
+from seqlytics.operators.parallelism import task_count
 from seqlytics.operators.sampling import stratified_split
 from seqlytics.operators.vocabulary import number_tokens
 from seqlytics.sources.outputs import Outputs
@@ -27,7 +27,13 @@ def read_photos(spark: SparkSession, photo_dir: str) -> DataFrame:
     # Spark packs only a few dozen small files into a task, too few to pay for starting one.
     photos = photos.coalesce(task_count(spark))
     path = F.split(url_path("image.origin"), "/")
-    return photos.select(F.element_at(path, -1).alias("file_name"), F.element_at(path, -2).alias("category"), "image.height", "image.width", "image.data")
+    return photos.select(
+        F.element_at(path, -1).alias("file_name"),
+        F.element_at(path, -2).alias("category"),
+        "image.height",
+        "image.width",
+        "image.data",
+    )
 
 
 def _area_weights(length: int, side: int) -> np.ndarray:
@@ -42,7 +48,13 @@ def _resized(side: int) -> Column:
     def resize(data: bytes, height: int, width: int) -> np.ndarray:
         channels = np.frombuffer(data, np.uint8).reshape(height, width, -1)
         colours = channels[..., [2, 1, 0] if channels.shape[-1] >= 3 else [0, 0, 0]]
-        return np.einsum("yh,hwc,xw->yxc", _area_weights(height, side), colours, _area_weights(width, side), optimize=["einsum_path", (0, 1), (0, 1)])
+        return np.einsum(
+            "yh,hwc,xw->yxc",
+            _area_weights(height, side),
+            colours,
+            _area_weights(width, side),
+            optimize=["einsum_path", (0, 1), (0, 1)],
+        )
 
     def resize_all(data: pa.Array, heights: pa.Array, widths: pa.Array) -> pa.Array:
         squares = [resize(*(value.as_py() for value in photo)).ravel() for photo in zip(data, heights, widths)]
@@ -62,17 +74,25 @@ def photo_tensors(photos: DataFrame, side: int = SIDE) -> DataFrame:
 def category_predictions(tensors: DataFrame, seed: int = 0) -> DataFrame:
     """Predict each stored photo's label by a softmax regression on the pixels of the train photos."""
     classes = (tensors.agg(F.max("label")).first()[0] or 0) + 1
-    examples = stratified_split(tensors, "file_name", ["label"], {"validation": 0.2}, seed).withColumn("features", array_to_vector("pixels"))
+    examples = stratified_split(tensors, "file_name", ["label"], {"validation": 0.2}, seed).withColumn(
+        "features", array_to_vector("pixels")
+    )
     estimator = LogisticRegression(family="multinomial", regParam=0.05, maxIter=20)
-    scored = fit_classifier(estimator, examples.where(F.col("split") == "train"), "label", classes=classes).score(examples)
+    scored = fit_classifier(
+        estimator, examples.where(F.col("split") == "train"), "label", classes=classes
+    ).score(examples)
     return scored.select("file_name", "category", "label", "split", most_likely("probabilities").alias("predicted"))
 
 
-def product_image_tensors(spark: SparkSession, photo_dir: str, out_dir: str | None = None, side: int = SIDE) -> DataFrame:
+def product_image_tensors(
+    spark: SparkSession, photo_dir: str, out_dir: str | None = None, side: int = SIDE
+) -> DataFrame:
     """Store all photos at one square size with their labels, ready for an image model."""
     return Outputs(spark, out_dir).table(f"photos_{side}x{side}", photo_tensors(read_photos(spark, photo_dir), side))
 
 
-def product_image_model(spark: SparkSession, photo_dir: str, out_dir: str | None = None, side: int = 8, seed: int = 0) -> DataFrame:
+def product_image_model(
+    spark: SparkSession, photo_dir: str, out_dir: str | None = None, side: int = 8, seed: int = 0
+) -> DataFrame:
     """Learn to tell a product's category from a thumbnail of its photo."""
     return category_predictions(product_image_tensors(spark, photo_dir, out_dir, side), seed)

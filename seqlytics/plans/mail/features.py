@@ -61,7 +61,9 @@ def send_measures(sends: DataFrame) -> dict[str, Column]:
     """
     days = {activity: parse_digits(f"last_{activity}_day", 9).cast("int") for activity in MAIL_ACTIVITIES}
     labelled = F.isnotnull(LABEL)
-    longest = sends.agg(*(F.array(F.max(F.when(labelled, value)), F.max(F.when(~labelled, value))) for value in days.values())).first()
+    longest = sends.agg(
+        *(F.array(F.max(F.when(labelled, value)), F.max(F.when(~labelled, value))) for value in days.values())
+    ).first()
 
     send_date = parse_date(F.substring("grass_date", 1, 10))
     measures = {"send_day": F.dayofmonth(send_date), "send_weekday": iso_weekday(send_date)}
@@ -81,10 +83,24 @@ def open_features(sends: DataFrame) -> DataFrame:
 def repaired_ages(sends: DataFrame) -> DataFrame:
     """Each send's age clamped to the plausible range and filled by mean, median and mode."""
     age = F.col("age")
-    complete = F.isnotnull("age") & F.isnotnull("attr_1") & F.isnotnull("attr_2") & F.isnotnull("attr_3") & F.isnotnull("mail_domain")
-    clamped = first_match([(age.isNull() | (age <= CHILD_AGE), 0), ((age >= SENIOR_AGE) & (age < PLACEHOLDER_AGE), SENIOR_AGE)], age)
+    complete = (
+        F.isnotnull("age")
+        & F.isnotnull("attr_1")
+        & F.isnotnull("attr_2")
+        & F.isnotnull("attr_3")
+        & F.isnotnull("mail_domain")
+    )
+    clamped = first_match(
+        [(age.isNull() | (age <= CHILD_AGE), 0), ((age >= SENIOR_AGE) & (age < PLACEHOLDER_AGE), SENIOR_AGE)], age
+    )
     return impute(sends.withColumn("age", finite("age")), "age").select(
-        "row_id", age.isNull().alias("was_missing"), complete.alias("complete"), clamped.alias("age_clamped"), "age_by_mean", "age_by_median", "age_by_mode"
+        "row_id",
+        age.isNull().alias("was_missing"),
+        complete.alias("complete"),
+        clamped.alias("age_clamped"),
+        "age_by_mean",
+        "age_by_median",
+        "age_by_mode",
     )
 
 
@@ -92,18 +108,29 @@ def polynomial_features(sends: DataFrame, degree: int = 2) -> DataFrame:
     """All products of the open counts, plain and standardised by the labelled sends."""
     terms = polynomial_terms(MAIL_COUNTS["open"], degree)
     scaled = z_scores(sends.where(F.isnotnull(LABEL)), terms)
-    return sends.select("row_id", F.array(*terms).alias("terms"), F.when(scaled[0].isNotNull(), F.array(*scaled)).alias("scaled"))
+    return sends.select(
+        "row_id", F.array(*terms).alias("terms"), F.when(scaled[0].isNotNull(), F.array(*scaled)).alias("scaled")
+    )
 
 
 def count_components(sends: DataFrame) -> DataFrame:
     """Per send and activity: the first principal component of its three counts, fitted on the labelled sends."""
 
-    def record(activity: str, component: Column | None, loadings: list[float] | None, explained: float | None) -> Column:
+    def record(
+        activity: str, component: Column | None, loadings: list[float] | None, explained: float | None
+    ) -> Column:
         values = F.struct(*map(F.lit, (activity, component, loadings, explained)))
-        return values.cast("struct<activity: string, component: double, loadings: array<double>, explained_ratio: double>")
+        return values.cast(
+            "struct<activity: string, component: double, loadings: array<double>, explained_ratio: double>"
+        )
 
     records = [
-        record(activity, axes.coordinate(MAIL_COUNTS[activity], 0), axes.loadings[:, 0].tolist(), float(axes.explained_ratios[0]))
+        record(
+            activity,
+            axes.coordinate(MAIL_COUNTS[activity], 0),
+            axes.loadings[:, 0].tolist(),
+            float(axes.explained_ratios[0]),
+        )
         if axes.explained_ratios.size
         else record(activity, None, None, None)
         for activity, axes in fit_axes(sends.where(F.isnotnull(LABEL)), MAIL_COUNTS).items()
@@ -111,7 +138,9 @@ def count_components(sends: DataFrame) -> DataFrame:
     return sends.select("row_id", F.inline(F.array(*records)))
 
 
-def mail_open_features(spark: SparkSession, labelled_csv: str, unlabelled_csv: str, out_dir: str | None = None) -> DataFrame:
+def mail_open_features(
+    spark: SparkSession, labelled_csv: str, unlabelled_csv: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the features of the labelled and of the unlabelled sends as two tables with the same columns."""
     features = open_features(read_csv(spark, [labelled_csv, unlabelled_csv], SCHEMAS["mail_sends"]))
     out = Outputs(spark, out_dir)

@@ -8,11 +8,11 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.functions.numeric import flag
 from seqlytics.ml.classifiers import Classifier, feature_vector, fit_classifier, signed_log
 from seqlytics.ml.metrics import binary_report, class_report, roc_auc
 from seqlytics.operators.bounded import small_table
+from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.operators.sampling import split_labelled, undersample
 from seqlytics.plans.mail.features import COUNT_COLUMNS, LABEL, indicators, read_sends, send_measures, trends
 from seqlytics.session import map_together, run_together
@@ -37,11 +37,17 @@ def split_examples(sends: DataFrame, seed: int = 0) -> DataFrame:
     """
     inputs = [*map(signed_log, [*COUNT_COLUMNS, *send_measures(sends).values()]), *indicators()]
     split = split_labelled(sends, "row_id", LABEL, {"validation": VALIDATION_SHARE}, seed)
-    return materialize(use_all_cores(split, "row_id").select("row_id", LABEL, "split", feature_vector(inputs, missing=-1.0).alias("features")))
+    return materialize(
+        use_all_cores(split, "row_id").select(
+            "row_id", LABEL, "split", feature_vector(inputs, missing=-1.0).alias("features")
+        )
+    )
 
 
 def _predict(classifier: Classifier, examples: DataFrame) -> DataFrame:
-    return classifier.score_positive(examples).withColumn("predicted", flag(F.col("probability") >= 0.5)).drop("features")
+    return (
+        classifier.score_positive(examples).withColumn("predicted", flag(F.col("probability") >= 0.5)).drop("features")
+    )
 
 
 def forest_predictions(sends: DataFrame, seed: int = 0) -> DataFrame:
@@ -50,7 +56,9 @@ def forest_predictions(sends: DataFrame, seed: int = 0) -> DataFrame:
     return _predict(fit_classifier(_forest(15, 30, seed), examples.where(F.col("split") == "train"), LABEL), examples)
 
 
-def network_predictions(sends: DataFrame, hidden: tuple[int, ...] = (16, 8), ratio: float = 2.5, seed: int = 0) -> DataFrame:
+def network_predictions(
+    sends: DataFrame, hidden: tuple[int, ...] = (16, 8), ratio: float = 2.5, seed: int = 0
+) -> DataFrame:
     """Score every send by a dense network of the train sends, which are thinned out and standardised first."""
     examples = split_examples(sends, seed)
     train = materialize(undersample(examples.where(F.col("split") == "train"), "row_id", LABEL, ratio, seed + 1))
@@ -84,7 +92,9 @@ def model_sweep(sends: DataFrame, seed: int = 0) -> DataFrame:
     scores = dict(zip(candidates, map_together(sends.sparkSession, validate, candidates.values())))
     best = max(scores, key=lambda candidate: scores[candidate][-1])
     schema = "model_kind string, min_leaf int, tp bigint, fp bigint, fn bigint, tn bigint, mcc double, best boolean"
-    return small_table(sends.sparkSession, [(*candidate, *score, candidate == best) for candidate, score in scores.items()], schema)
+    return small_table(
+        sends.sparkSession, [(*candidate, *score, candidate == best) for candidate, score in scores.items()], schema
+    )
 
 
 def feature_importances(sends: DataFrame, seed: int = 0) -> DataFrame:
@@ -106,7 +116,9 @@ def rule_baseline(sends: DataFrame) -> DataFrame:
     trending = flag((3 * last_10 > last_30) | (2 * last_30 > last_60))
     judged = sends.where(F.col(LABEL).isin(0, 1)).select(LABEL, trending.alias("predicted"), last_10.alias("score"))
     mcc, score_auc = run_together(
-        sends.sparkSession, lambda: binary_report(judged, LABEL, "predicted").first().mcc, lambda: roc_auc(judged, LABEL, "score")
+        sends.sparkSession,
+        lambda: binary_report(judged, LABEL, "predicted").first().mcc,
+        lambda: roc_auc(judged, LABEL, "score"),
     )
     report = class_report(judged, LABEL, "predicted", (0, 1))
     overall = {"mcc": F.lit(mcc), "rule_auc": F.col("macro_recall"), "score_auc": F.lit(score_auc)}

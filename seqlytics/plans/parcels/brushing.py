@@ -16,12 +16,16 @@ NO_SUSPECT = "0"
 
 
 def hourly_orders(orders: DataFrame) -> DataFrame:
-    """Distinct orders per merchant, buyer and clock hour, of a table or a stream. An unreadable time has a null hour."""
+    """Distinct orders per merchant, buyer and clock hour, of a table or a stream. Unreadable times have no hour."""
     paid = orders.select("order_id", "merchant_id", "buyer_id", parse_time("pay_timestamp").alias("paid_at"))
     return (
         paid.dropDuplicates(["order_id"])
         .groupBy("merchant_id", "buyer_id", hour_start("paid_at").alias("hour_start"))
-        .agg(F.count("paid_at").alias("order_count"), F.min("paid_at").alias("first_paid"), F.max("paid_at").alias("last_paid"))
+        .agg(
+            F.count("paid_at").alias("order_count"),
+            F.min("paid_at").alias("first_paid"),
+            F.max("paid_at").alias("last_paid"),
+        )
     )
 
 
@@ -30,10 +34,14 @@ def suspects_by_merchant(orders: DataFrame, min_orders: int = MIN_ORDERS) -> Dat
     suspect = F.when(F.col("order_count") >= min_orders, F.col("buyer_id"))
     suspects = hourly_orders(orders).select("merchant_id", suspect.alias("suspect")).distinct()
     listed = F.array_join(F.sort_array(F.collect_list("suspect")).cast("array<string>"), "&")
-    return suspects.groupBy("merchant_id").agg(F.when(F.count("suspect") > 0, listed).otherwise(NO_SUSPECT).alias("suspects"))
+    return suspects.groupBy("merchant_id").agg(
+        F.when(F.count("suspect") > 0, listed).otherwise(NO_SUSPECT).alias("suspects")
+    )
 
 
-def order_brushing_suspects(spark: SparkSession, orders_csv: str, out_dir: str | None = None, min_orders: int = MIN_ORDERS) -> DataFrame:
+def order_brushing_suspects(
+    spark: SparkSession, orders_csv: str, out_dir: str | None = None, min_orders: int = MIN_ORDERS
+) -> DataFrame:
     """Write every merchant's suspect buyers from a CSV export of the orders."""
     orders = read_csv(spark, orders_csv, SCHEMAS["parcel_orders"])
     return Outputs(spark, out_dir).publish("suspects", suspects_by_merchant(orders, min_orders))

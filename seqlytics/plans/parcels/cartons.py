@@ -31,9 +31,16 @@ def stack_orders(items: DataFrame, lines: DataFrame) -> DataFrame:
     A line's items are piled along their shortest side. These blocks are taken by rising longest side,
     and each adds its shortest side to the stack's shortest, which keeps the stack near a cube.
     """
-    block = F.when((F.col("quantity") > 0) & F.isnotnull("item"), _with_shortest(F.col("item"), F.col("item")[0] * F.col("quantity")))
-    blocks = lines.join(items.select("item_id", _sorted_sides().alias("item")), "item_id", "left").withColumn("block", block)
-    orders = blocks.groupBy("order_id").agg(F.array_compact(collect_ordered("block", F.col("block")[2], "line_no")).alias("blocks"))
+    block = F.when(
+        (F.col("quantity") > 0) & F.isnotnull("item"),
+        _with_shortest(F.col("item"), F.col("item")[0] * F.col("quantity")),
+    )
+    blocks = lines.join(
+        items.select("item_id", _sorted_sides().alias("item")), "item_id", "left"
+    ).withColumn("block", block)
+    orders = blocks.groupBy("order_id").agg(
+        F.array_compact(collect_ordered("block", F.col("block")[2], "line_no")).alias("blocks")
+    )
     later = F.slice("blocks", 2, F.size("blocks"))
     stack = F.aggregate(later, F.get("blocks", 0), lambda sides, added: _with_shortest(sides, sides[0] + added[0]))
     return orders.select("order_id", stack.alias("sides"))
@@ -47,14 +54,20 @@ def assign_cartons(cartons: DataFrame, items: DataFrame, lines: DataFrame) -> Da
         return shortest & middle & longest
 
     volume = F.col("length") * F.col("width") * F.col("height")
-    box_number = best_option(cartons.withColumn("inside", _sorted_sides()), [volume, "carton_id"], holds_stack, "box_number")
+    box_number = best_option(
+        cartons.withColumn("inside", _sorted_sides()), [volume, "carton_id"], holds_stack, "box_number"
+    )
     return stack_orders(items, lines).withColumn("box_number", F.coalesce(box_number, F.lit(UNFITTED)))
 
 
-def carton_assignment(spark: SparkSession, cartons_csv: str, items_csv: str, lines_csv: str, out_dir: str | None = None) -> DataFrame:
+def carton_assignment(
+    spark: SparkSession, cartons_csv: str, items_csv: str, lines_csv: str, out_dir: str | None = None
+) -> DataFrame:
     """Write each order's carton from the files of cartons, item sizes and order lines."""
     inputs = {cartons_csv: CARTONS_SCHEMA, items_csv: ITEMS_SCHEMA, lines_csv: LINES_SCHEMA}
     out = Outputs(spark, out_dir)
-    assigned = out.table("stacks", assign_cartons(*(read_csv(spark, path, schema, multiline=False) for path, schema in inputs.items())))
+    assigned = out.table(
+        "stacks", assign_cartons(*(read_csv(spark, path, schema, multiline=False) for path, schema in inputs.items()))
+    )
     out.csv("cartons", assigned.select("order_id", "box_number"))
     return assigned

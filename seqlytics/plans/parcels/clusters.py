@@ -33,8 +33,14 @@ def _describe(df: DataFrame, items: DataFrame, *id_columns: str) -> DataFrame:
     """Replace ``id`` by the route's text and counts, and other id columns by the text of their route."""
     others = [name for name in df.columns if name != "id"]
     for name in id_columns:
-        df = df.withColumnRenamed(name, "_route").join(items.select("id", "sequence").toDF("_route", name), "_route", "left").drop("_route")
-    return items.join(df, "id").select(F.col("sequence").alias("sequence_text"), F.col("weight").alias("order_count"), *STARS, *others)
+        df = (
+            df.withColumnRenamed(name, "_route")
+            .join(items.select("id", "sequence").toDF("_route", name), "_route", "left")
+            .drop("_route")
+        )
+    return items.join(df, "id").select(
+        F.col("sequence").alias("sequence_text"), F.col("weight").alias("order_count"), *STARS, *others
+    )
 
 
 def medoid_clusters(routes: Routes, max_clusters: int = 12, measure: str = "rate") -> tuple[DataFrame, DataFrame]:
@@ -51,10 +57,14 @@ def medoid_clusters(routes: Routes, max_clusters: int = 12, measure: str = "rate
 def cluster_ratings(clusters: DataFrame) -> DataFrame:
     """Per medoid: its one- and five-star orders, its precision and recall for five stars, and its rank by their F1."""
     totals = clusters.groupBy("k", "medoid").agg(*(F.sum(name).alias(name) for name in ("order_count", *STARS)))
-    precision, recall = ratio_or_zero("five_star", F.col("five_star") + F.col("one_star")), or_zero(share_of("five_star", "k"))
+    precision, recall = (
+        ratio_or_zero("five_star", F.col("five_star") + F.col("one_star")), or_zero(share_of("five_star", "k"))
+    )
     scored = totals.withColumns({"precision": precision, "recall": recall})
     f1 = ratio_or_zero(F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
-    return scored.withColumn("five_star_rank", F.row_number().over(Window.partitionBy("k").orderBy(f1.desc(), "medoid")))
+    return scored.withColumn(
+        "five_star_rank", F.row_number().over(Window.partitionBy("k").orderBy(f1.desc(), "medoid"))
+    )
 
 
 def ward_clusters(routes: Routes, clusters: int, measure: str = "rate") -> DataFrame:
@@ -74,20 +84,28 @@ def target_sweep(deliveries: DataFrame, max_clusters: int = 50, min_purity: floa
     """Cluster the one- and five-star deliveries by their ``scans`` per bin for every k, marking the pure clusters."""
     rated = deliveries.where(F.col("review_score").isin(*STARS.values()))
     counts = F.array(*(F.count_if(F.col("review_score") == score) for score in STARS.values()))
-    points = materialize(rated.groupBy(F.col("scans").cast("array<double>").alias("vector")).agg(counts.alias("counts")))
+    points = materialize(
+        rated.groupBy(F.col("scans").cast("array<double>").alias("vector")).agg(counts.alias("counts"))
+    )
     clusters = kmeans_sweep(points, range(2, max_clusters + 1), CENTRE_TOLERANCE, seed)
     one_star, five_star = F.get("counts", 0), F.get("counts", 1)
     purity = five_star / (one_star + five_star)
-    return clusters.withColumns({"one_star": one_star, "five_star": five_star, "purity": purity, "is_target": purity > min_purity}).drop("counts")
+    return clusters.withColumns(
+        {"one_star": one_star, "five_star": five_star, "purity": purity, "is_target": purity > min_purity}
+    ).drop("counts")
 
 
-def sequence_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_clusters: int = 12, measure: str = "rate") -> DataFrame:
+def sequence_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_clusters: int = 12, measure: str = "rate"
+) -> DataFrame:
     """Cluster all deliveries around medoids; write the silhouettes, each order's cluster and the clusters' ratings."""
     sequences = materialize(step_sequences(*read_parcels(spark, data_dir)))
     clusters, tried = medoid_clusters(Routes.of(sequences), max_clusters, measure)
     out = Outputs(spark, out_dir)
     clusters = out.table("route_clusters", clusters)
-    orders = sequences.join(clusters, F.array_join("states", ">") == F.col("sequence_text")).select("order_id", "review_score", "medoid")
+    orders = sequences.join(
+        clusters, F.array_join("states", ">") == F.col("sequence_text")
+    ).select("order_id", "review_score", "medoid")
     run_together(
         spark,
         lambda: out.csv("silhouettes", tried),
@@ -97,17 +115,26 @@ def sequence_clusters(spark: SparkSession, data_dir: str, out_dir: str | None =
     return clusters
 
 
-def sequence_ward_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = 4, measure: str = "rate") -> DataFrame:
+def sequence_ward_tree(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = 4, measure: str = "rate"
+) -> DataFrame:
     """Write the minimum-variance hierarchy of all delivery routes, cut into the given number of clusters."""
     return Outputs(spark, out_dir).table("route_tree", ward_clusters(read_routes(spark, data_dir), clusters, measure))
 
 
 def cluster_target_sweep(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_clusters: int = 50, min_purity: float = 0.6, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_clusters: int = 50,
+    min_purity: float = 0.6,
+    seed: int = 0,
 ) -> DataFrame:
     """Find delivery rhythms that reliably earn five stars, and write for each k how many orders they cover."""
     clusters = target_sweep(scans_per_bin(*read_parcels(spark, data_dir)), max_clusters, min_purity, seed)
     one_star, five_star = (or_zero(F.sum(F.when(F.col("is_target"), F.col(name)))) for name in STARS)
-    targets = clusters.groupBy("k").agg(five_star.alias("five_star"), F.try_divide(five_star, one_star + five_star).alias("purity"))
+    targets = clusters.groupBy("k").agg(
+        five_star.alias("five_star"), F.try_divide(five_star, one_star + five_star).alias("purity")
+    )
     Outputs(spark, out_dir).csv("targets_by_k", targets)
     return clusters

@@ -21,7 +21,9 @@ from seqlytics.sources.tables import SCHEMAS, read_table
 LONG_LEAD_DAYS = 10
 
 # Levels by their inclusive upper bound.
-QUANTITY_RANGES = {20: "16-20", 50: "21-50", 100: "51-100", 200: "101-200", 500: "201-500", 1000: "501-1000", 2000: "1001-2000"}
+QUANTITY_RANGES = {
+    20: "16-20", 50: "21-50", 100: "51-100", 200: "101-200", 500: "201-500", 1000: "501-1000", 2000: "1001-2000"
+}
 MONTH_THIRDS = {10: "begin", 20: "mid"}
 DAY_PARTS = {5: "midnight", 11: "morning", 17: "afternoon"}
 
@@ -36,7 +38,12 @@ def item_entries(item_list: ColumnLike) -> Column:
 
     def record(entry: Column) -> Column:
         fields = {"item_id": "bigint", "quantity": "bigint", "amount": "double"}
-        return F.struct(*(F.split_part(entry, F.lit(":"), F.lit(place)).cast(fields[name]).alias(name) for place, name in enumerate(fields, 1)))
+        return F.struct(
+            *(
+                F.split_part(entry, F.lit(":"), F.lit(place)).cast(fields[name]).alias(name)
+                for place, name in enumerate(fields, 1)
+            )
+        )
 
     entries = F.filter(F.split(or_empty(item_list), ";"), lambda entry: matches(entry, r"\d{1,18}:\d{1,9}:\d+(\.\d+)?"))
     return F.transform(entries, record)
@@ -49,7 +56,11 @@ def lead_bucket(lead_days: ColumnLike) -> Column:
 
 def order_summary(orders: DataFrame, steps: DataFrame) -> DataFrame:
     """One row per reviewed order that was signed for after payment, with its lead time and item totals."""
-    signings = steps.where(F.col("step_action") == "SIGNED").groupBy("order_id").agg(F.max(parse_time("step_time")).alias("signed_at"))
+    signings = (
+        steps.where(F.col("step_action") == "SIGNED")
+        .groupBy("order_id")
+        .agg(F.max(parse_time("step_time")).alias("signed_at"))
+    )
     reviewed = orders.where(F.isnotnull("review_score")).withColumn("entries", item_entries("item_det_info"))
     totals = {
         "review_score": F.col("review_score"),
@@ -65,7 +76,17 @@ def order_summary(orders: DataFrame, steps: DataFrame) -> DataFrame:
         once.join(signings, "order_id")
         .where(F.col("signed_at") >= F.col("paid_at"))
         .withColumns({"lead_days": lead_days, "lead_bucket": lead_bucket(lead_days)})
-        .select("order_id", "review_score", "paid_at", "signed_at", "lead_days", "lead_bucket", "item_lines", "quantity", "amount")
+        .select(
+            "order_id",
+            "review_score",
+            "paid_at",
+            "signed_at",
+            "lead_days",
+            "lead_bucket",
+            "item_lines",
+            "quantity",
+            "amount",
+        )
     )
 
 
@@ -84,26 +105,41 @@ def review_shares(summary: DataFrame) -> DataFrame:
             f"{event}_daypart": range_label(F.hour(time), DAY_PARTS, "evening"),
         }
     levels = summary.select("review_score", *(level.cast("string").alias(name) for name, level in factors.items()))
-    counts = levels.unpivot("review_score", None, "factor", "factor_level").groupBy("factor", "factor_level", "review_score")
-    return counts.agg(F.count("*").alias("order_count")).withColumn("share", share_of("order_count", "factor", "factor_level"))
+    counts = levels.unpivot("review_score", None, "factor", "factor_level").groupBy(
+        "factor", "factor_level", "review_score"
+    )
+    return counts.agg(F.count("*").alias("order_count")).withColumn(
+        "share", share_of("order_count", "factor", "factor_level")
+    )
 
 
 def rating_mix(summary: DataFrame) -> DataFrame:
     """How the orders of each rating spread over lead times and numbers of item lines."""
     levels = summary.select("review_score", "lead_bucket", F.col("item_lines").cast("string"))
-    counts = levels.unpivot("review_score", None, "factor", "factor_level").groupBy("review_score", "factor", "factor_level")
-    return counts.agg(F.count("*").alias("order_count")).withColumn("share", share_of("order_count", "review_score", "factor"))
+    counts = levels.unpivot("review_score", None, "factor", "factor_level").groupBy(
+        "review_score", "factor", "factor_level"
+    )
+    return counts.agg(F.count("*").alias("order_count")).withColumn(
+        "share", share_of("order_count", "review_score", "factor")
+    )
 
 
 def value_curve(summary: DataFrame) -> DataFrame:
     """Each rating's orders by falling amount, with their share and running share of its revenue."""
-    amounts = summary.select("order_id", "review_score", money("amount").alias("amount")).withColumn("smallness", -F.col("amount"))
+    amounts = summary.select(
+        "order_id", "review_score", money("amount").alias("amount")
+    ).withColumn("smallness", -F.col("amount"))
     ranked = ordered.split_by_range(amounts, ["review_score"], ["smallness", "order_id"]).add(
         value_rank=ordered.row_number(), running=ordered.running_sum("amount"), revenue=ordered.group_sum("amount")
     )
     amount, running, revenue = (F.col(name).cast("double") for name in ("amount", "running", "revenue"))
     return ranked.rows().select(
-        "order_id", "review_score", amount, "value_rank", F.try_divide(amount, revenue).alias("share"), F.try_divide(running, revenue).alias("running_share")
+        "order_id",
+        "review_score",
+        amount,
+        "value_rank",
+        F.try_divide(amount, revenue).alias("share"),
+        F.try_divide(running, revenue).alias("running_share"),
     )
 
 

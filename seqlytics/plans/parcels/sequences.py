@@ -50,7 +50,13 @@ def reviewed_sequences(orders: DataFrame, scans: DataFrame) -> DataFrame:
     states = _spell_out(F.sort_array(F.collect_list(F.struct("step_at", "step_action", "count"))))
     listed = _reviewed(orders).join(runs.groupBy("order_id").agg(states.alias("states")), "order_id", "left")
     complete = F.coalesce(F.array_contains("states", CONSIGN) & F.array_contains("states", SIGNED), F.lit(False))
-    return listed.select("order_id", "review_score", or_zero(F.array_size("states")).alias("step_count"), "states", complete.alias("complete"))
+    return listed.select(
+        "order_id",
+        "review_score",
+        or_zero(F.array_size("states")).alias("step_count"),
+        "states",
+        complete.alias("complete"),
+    )
 
 
 def step_sequences(orders: DataFrame, scans: DataFrame) -> DataFrame:
@@ -61,9 +67,12 @@ def step_sequences(orders: DataFrame, scans: DataFrame) -> DataFrame:
 def step_transitions(orders: DataFrame, scans: DataFrame) -> DataFrame:
     """The transition rates of the complete sequences, without gathering any order's steps in one place."""
     milestones = scans.where(F.col("step_action").isin(CONSIGN, SIGNED) & is_readable_scan()).groupBy("order_id")
-    complete = milestones.agg((F.bool_or(F.col("step_action") == CONSIGN) & F.bool_or(F.col("step_action") == SIGNED)).alias("complete"))
+    consigned, signed = (F.bool_or(F.col("step_action") == action) for action in (CONSIGN, SIGNED))
+    complete = milestones.agg((consigned & signed).alias("complete"))
     wanted = materialize(complete.where("complete").join(_reviewed(orders), "order_id").select("order_id"))
-    steps = ordered.split_by_range(delivery_steps(scans).join(wanted, "order_id"), ["order_id"], ["step_at", "step_action"])
+    steps = ordered.split_by_range(
+        delivery_steps(scans).join(wanted, "order_id"), ["order_id"], ["step_at", "step_action"]
+    )
     moves = steps.add(from_state=ordered.previous("step_action")).rows().withColumnRenamed("step_action", "to_state")
     return sequences.transition_rates(moves.dropna().withColumn("weight", F.lit(1)))
 
@@ -80,7 +89,9 @@ def _steps_in_span(orders: DataFrame, scans: DataFrame, *, consigned_only: bool)
         .select("order_id", "review_score", "paid_at", seconds_between("paid_at", SIGNED).alias("span"))
     )
     steps = delivery_steps(scans).join(materialize(spans.where(F.col("span") > 0)), "order_id")
-    return steps.withColumn("elapsed", seconds_between("paid_at", "step_at")).where(F.col("elapsed").between(0, F.col("span")))
+    return steps.withColumn("elapsed", seconds_between("paid_at", "step_at")).where(
+        F.col("elapsed").between(0, F.col("span"))
+    )
 
 
 def _bin(bins: int) -> Column:
@@ -91,25 +102,39 @@ def _bin(bins: int) -> Column:
 def scans_per_bin(orders: DataFrame, scans: DataFrame, bins: int = 20) -> DataFrame:
     """Per delivery: its ``scans`` in each of ``bins`` equal stretches of its own duration, counted up to four."""
     delivery = ["order_id", "review_score", "lead_days"]
-    steps = _steps_in_span(orders, scans, consigned_only=True).withColumn("lead_days", whole_quotient("span", SECONDS_PER_DAY).cast("int"))
-    counts = steps.groupBy(*delivery, _bin(bins).alias("bin")).agg(F.least(F.count("*"), F.lit(MANY_SCANS)).alias("scans"))
-    return counts.groupBy(*delivery).agg(collect_map("bin", "scans").alias("scans")).withColumn("scans", densify("scans", bins, F.lit(0)))
+    steps = _steps_in_span(orders, scans, consigned_only=True).withColumn(
+        "lead_days", whole_quotient("span", SECONDS_PER_DAY).cast("int")
+    )
+    counts = steps.groupBy(*delivery, _bin(bins).alias("bin")).agg(
+        F.least(F.count("*"), F.lit(MANY_SCANS)).alias("scans")
+    )
+    return (
+        counts.groupBy(*delivery)
+        .agg(collect_map("bin", "scans").alias("scans"))
+        .withColumn("scans", densify("scans", bins, F.lit(0)))
+    )
 
 
 def bin_count_sequences(orders: DataFrame, scans: DataFrame, bins: int = 20) -> DataFrame:
     """The scans per bin as the states '0' to '3' and '4+', which show a delivery's rhythm apart from its speed."""
-    states = F.transform("scans", lambda count: F.when(count == MANY_SCANS, f"{MANY_SCANS}+").otherwise(count.cast("string")))
+    states = F.transform(
+        "scans", lambda count: F.when(count == MANY_SCANS, f"{MANY_SCANS}+").otherwise(count.cast("string"))
+    )
     return scans_per_bin(orders, scans, bins).withColumn("states", states).drop("scans")
 
 
 def carried_state_runs(orders: DataFrame, scans: DataFrame, bins: int = 1000) -> DataFrame:
-    """Each delivery's state over positions 0 to ``bins`` as runs, a bin without a telling scan keeping the state before."""
+    """Each delivery's state over positions 0 to ``bins`` as runs. A bin without a telling scan changes nothing."""
     delivery = ["order_id", "review_score"]
     steps = _steps_in_span(orders, scans, consigned_only=True)
-    last = steps.groupBy(*delivery, (_bin(bins) + 1).alias("bin")).agg(F.max(F.struct("elapsed", "step_action"))["step_action"].alias("state"))
+    last = steps.groupBy(*delivery, (_bin(bins) + 1).alias("bin")).agg(
+        F.max(F.struct("elapsed", "step_action"))["step_action"].alias("state")
+    )
     # Every delivery has a row for its last bin, which therefore brings the row for position 0 along.
     start = F.when(F.col("bin") == bins, F.struct(F.lit(0).alias("bin"), F.lit(ORDERED).alias("state")))
-    changes = last.select(*delivery, F.inline(F.array(start, F.struct("bin", "state")))).where(~F.col("state").isin(*PLACELESS_ACTIONS))
+    changes = last.select(*delivery, F.inline(F.array(start, F.struct("bin", "state")))).where(
+        ~F.col("state").isin(*PLACELESS_ACTIONS)
+    )
     return sequences.state_runs(changes, delivery, "bin", bins)
 
 
@@ -117,7 +142,11 @@ def gap_sequences(orders: DataFrame, scans: DataFrame, resolution: int = 100) ->
     """Per delivery: each state once, and again for every ``1 / resolution`` of the span that it lasted."""
     delivery = ["order_id", "review_score", "span"]
     runs = _steps_in_span(orders, scans, consigned_only=False).groupBy(*delivery, "elapsed", "step_action").count()
-    payment = F.struct(F.lit(0).cast("bigint").alias("elapsed"), F.lit(ORDERED).alias("step_action"), F.lit(1).cast("bigint").alias("count"))
+    payment = F.struct(
+        F.lit(0).cast("bigint").alias("elapsed"),
+        F.lit(ORDERED).alias("step_action"),
+        F.lit(1).cast("bigint").alias("count"),
+    )
     events = F.concat(F.array(payment), F.sort_array(F.collect_list(F.struct("elapsed", "step_action", "count"))))
 
     def stretch(run: Column, place: Column) -> Column:
@@ -141,7 +170,9 @@ def parcel_step_sequences(spark: SparkSession, data_dir: str, out_dir: str | Non
     return complete
 
 
-def parcel_bin_count_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None, bins: int = 20) -> DataFrame:
+def parcel_bin_count_sequences(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bins: int = 20
+) -> DataFrame:
     """Write the scans per stretch of each delivery, as one CSV table per lead time."""
     counted = materialize(bin_count_sequences(*read_parcels(spark, data_dir), bins))
     wide = sequences.one_column_per_position(counted, bins, "bin").withColumn("lead_bucket", lead_bucket("lead_days"))
@@ -154,7 +185,9 @@ def parcel_carried_state_sequences(spark: SparkSession, data_dir: str, bins: int
     return carried_state_runs(*read_parcels(spark, data_dir), bins)
 
 
-def parcel_gap_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None, resolution: int = 100) -> DataFrame:
+def parcel_gap_sequences(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, resolution: int = 100
+) -> DataFrame:
     """Write sequences in which long waits show as long runs, with each order's rating."""
     return Outputs(spark, out_dir).table("gap_sequences", gap_sequences(*read_parcels(spark, data_dir), resolution))
 

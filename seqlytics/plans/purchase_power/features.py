@@ -55,7 +55,9 @@ def _in_shifts(purchases: DataFrame, month: str) -> DataFrame:
     return assign_periods(purchases.withColumn("day", F.to_date("local_time")), "day", periods(month))
 
 
-def shift_labels(purchases: DataFrame, month: str, item_cut: float = ITEM_CUT, order_cut: float = ORDER_CUT) -> DataFrame:
+def shift_labels(
+    purchases: DataFrame, month: str, item_cut: float = ITEM_CUT, order_cut: float = ORDER_CUT
+) -> DataFrame:
     """Per stage, shift and buyer: what they paid per item and per order, labelled low or high, and how recently."""
     buyers = (
         _in_shifts(purchases, month)
@@ -78,7 +80,9 @@ def shift_labels(purchases: DataFrame, month: str, item_cut: float = ITEM_CUT, o
 
 def held_labels(labels: DataFrame) -> DataFrame:
     """One row per stage, shift, buyer and each of their two labels."""
-    return labels.select("stage", "shift_no", "user_id", F.explode(F.array("item_label", "order_label")).alias("power_label"))
+    return labels.select(
+        "stage", "shift_no", "user_id", F.explode(F.array("item_label", "order_label")).alias("power_label")
+    )
 
 
 def shift_membership(labels: DataFrame) -> DataFrame:
@@ -105,7 +109,11 @@ def candidate_features(labels: DataFrame, activity: DataFrame) -> DataFrame:
     candidates = shifts.agg(collect_map(F.concat(F.lit("shift_"), "shift_no"), F.lit(1)).alias("shifts"))
     places = activity.groupBy("stage", "user_id").agg(collect_map("feature", "feature_value").alias("places"))
     return candidates.join(places, ["stage", "user_id"]).select(
-        "stage", "power_label", "user_id", F.size("shifts").alias("active_shifts"), F.map_concat("shifts", "places").alias("features")
+        "stage",
+        "power_label",
+        "user_id",
+        F.size("shifts").alias("active_shifts"),
+        F.map_concat("shifts", "places").alias("features"),
     )
 
 
@@ -134,7 +142,9 @@ def purchase_power_shift_labels(
     return Outputs(spark, out_dir).table(f"labels_{month}", labels, partition_by=["stage", "shift_no"])
 
 
-def purchase_power_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, month: str = MONTH_TO_PREDICT) -> DataFrame:
+def purchase_power_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, month: str = MONTH_TO_PREDICT
+) -> DataFrame:
     """List every candidate's features, and write the wide buyer tables for training and for prediction."""
     purchases = materialize(clean_purchases(read_extract(spark, data_dir)))
     activity = materialize(buyer_activity(purchases, month))

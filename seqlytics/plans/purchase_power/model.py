@@ -30,8 +30,12 @@ PREDICTIONS_SCHEMA = "power_label string, user_id string, active_shifts int, sco
 def training_examples(labels: DataFrame, activity: DataFrame) -> DataFrame:
     """The train candidates with their outcome in the target month as ``label``; every fifth is ``held_out``."""
     candidates = features.candidate_features(labels, activity).where(F.col("stage") == "train")
-    outcomes = features.held_labels(labels.where(F.col("stage") == "target")).select("power_label", "user_id", F.lit(1).alias("label"))
-    examples = candidates.join(outcomes, ["power_label", "user_id"], "left").select("power_label", "user_id", "features", or_zero("label").alias("label"))
+    outcomes = features.held_labels(labels.where(F.col("stage") == "target")).select(
+        "power_label", "user_id", F.lit(1).alias("label")
+    )
+    examples = candidates.join(outcomes, ["power_label", "user_id"], "left").select(
+        "power_label", "user_id", "features", or_zero("label").alias("label")
+    )
     numbered = ordered.split_by_range(examples, ["power_label"], ["user_id"]).add(number=ordered.row_number()).rows()
     return numbered.withColumn("held_out", F.col("number") % HOLD_OUT_EVERY == 0)
 
@@ -42,7 +46,9 @@ def _fit_label(examples: DataFrame, power_label: str, positive_weight: int) -> l
     used = own.select(F.explode(F.map_keys("features"))).distinct()
     names = sorted(name for (name,) in collect_at_most(used, features.MAX_FEATURES, "features"))
     # A feature's value is a small count, so repeating its name lets Spark build the sparse vector.
-    terms = F.flatten(F.transform(F.map_entries("features"), lambda entry: F.array_repeat(entry["key"], entry["value"])))
+    terms = F.flatten(
+        F.transform(F.map_entries("features"), lambda entry: F.array_repeat(entry["key"], entry["value"]))
+    )
     weight = F.when(F.col("label") == 1, positive_weight).otherwise(1.0)
     fitted = own.where(~F.col("held_out")).select("label", terms.alias("terms"), weight.alias("weight"))
     vectors = CountVectorizerModel.from_vocabulary(names, inputCol="terms", outputCol="features").transform(fitted)
@@ -53,8 +59,14 @@ def _fit_label(examples: DataFrame, power_label: str, positive_weight: int) -> l
 def fit_models(examples: DataFrame) -> DataFrame:
     """The coefficients of every label whose stored, fitted examples have both outcomes."""
     positive, fitted_label = F.col("label") == 1, F.when(~F.col("held_out"), F.col("label"))
-    labels = examples.groupBy("power_label").agg(F.count_if(positive), F.count_if(~positive), F.min(fitted_label) < F.max(fitted_label))
-    weights = [(label, max(1, negatives // positives)) for label, positives, negatives, learnable in labels.collect() if learnable]
+    labels = examples.groupBy("power_label").agg(
+        F.count_if(positive), F.count_if(~positive), F.min(fitted_label) < F.max(fitted_label)
+    )
+    weights = [
+        (label, max(1, negatives // positives))
+        for label, positives, negatives, learnable in labels.collect()
+        if learnable
+    ]
     fits = map_together(examples.sparkSession, lambda weighted: _fit_label(examples, *weighted), weights)
     return small_table(examples.sparkSession, [row for rows in fits for row in rows], COEFFICIENTS_SCHEMA).coalesce(1)
 
@@ -62,18 +74,26 @@ def fit_models(examples: DataFrame) -> DataFrame:
 def _scores(candidates: DataFrame, coefficients: DataFrame, *kept: str) -> DataFrame:
     """Per candidate of a trained label: the sum of their features' values times the coefficients."""
     trained = candidates.join(coefficients, "power_label", "left_semi")
-    terms = trained.select("*", F.explode("features").alias("feature", "value")).join(coefficients, ["power_label", "feature"], "left")
-    return terms.groupBy("power_label", "user_id", *kept).agg(or_zero(exact_sum(F.col("value") * F.col("coefficient"))).alias("score"))
+    terms = trained.select("*", F.explode("features").alias("feature", "value")).join(
+        coefficients, ["power_label", "feature"], "left"
+    )
+    return terms.groupBy("power_label", "user_id", *kept).agg(
+        or_zero(exact_sum(F.col("value") * F.col("coefficient"))).alias("score")
+    )
 
 
 def held_out_report(examples: DataFrame, coefficients: DataFrame) -> DataFrame:
     """Per label: the confusion counts, precision and recall of its held-out examples."""
-    held_out = examples.where("held_out").withColumn("features", F.map_concat("features", F.create_map(F.lit(INTERCEPT), F.lit(1))))
+    held_out = examples.where("held_out").withColumn(
+        "features", F.map_concat("features", F.create_map(F.lit(INTERCEPT), F.lit(1)))
+    )
     predicted = flag(sigmoid(F.col("score")) >= REPORT_PROBABILITY)
     return binary_report(_scores(held_out, coefficients, "label"), "label", predicted, ["power_label"])
 
 
-def score_candidates(labels: DataFrame, activity: DataFrame, coefficients: DataFrame, score_cut: float = SCORE_CUT) -> DataFrame:
+def score_candidates(
+    labels: DataFrame, activity: DataFrame, coefficients: DataFrame, score_cut: float = SCORE_CUT
+) -> DataFrame:
     """Score the predict candidates of each trained label by their features' coefficients, without the intercept."""
     candidates = features.candidate_features(labels, activity).where(F.col("stage") == "predict")
     return _scores(candidates, coefficients, "active_shifts").withColumn("predicted", F.col("score") >= score_cut)
@@ -104,11 +124,17 @@ class PurchasePowerRun:
         )
 
     def transform(self) -> list[DataFrame]:
-        cleaned = self.out.resume(self._name("cleaned"), purchases.CLEANED_SCHEMA, lambda: purchases.clean_purchases(self.extract()))
+        cleaned = self.out.resume(
+            self._name("cleaned"), purchases.CLEANED_SCHEMA, lambda: purchases.clean_purchases(self.extract())
+        )
         return run_together(
             self.out.spark,
-            lambda: self.out.resume(self._name("labels"), features.LABELS_SCHEMA, lambda: features.shift_labels(cleaned, self.month)),
-            lambda: self.out.resume(self._name("buyers"), features.ACTIVITY_SCHEMA, lambda: features.buyer_activity(cleaned, self.month)),
+            lambda: self.out.resume(
+                self._name("labels"), features.LABELS_SCHEMA, lambda: features.shift_labels(cleaned, self.month)
+            ),
+            lambda: self.out.resume(
+                self._name("buyers"), features.ACTIVITY_SCHEMA, lambda: features.buyer_activity(cleaned, self.month)
+            ),
         )
 
     def train(self) -> DataFrame:
@@ -121,14 +147,20 @@ class PurchasePowerRun:
         return self.out.resume(self._name("coefficients"), COEFFICIENTS_SCHEMA, fit)
 
     def predict(self) -> DataFrame:
-        predictions = self.out.resume(self._name("predictions"), PREDICTIONS_SCHEMA, lambda: score_candidates(*self.transform(), self.train()))
+        predictions = self.out.resume(
+            self._name("predictions"), PREDICTIONS_SCHEMA, lambda: score_candidates(*self.transform(), self.train())
+        )
 
         def export(label: str) -> tuple[str, str]:
             own = predictions.where(F.col("power_label") == label)
             return label, self.out.csv(self._name(f"{label}_{self.month}"), own, replace=True)
 
         schema = "power_label string, path string"
-        self.out.resume(self._name("exports"), schema, lambda: small_table(self.out.spark, map_together(self.out.spark, export, features.POWER_LABELS), schema))
+        self.out.resume(
+            self._name("exports"),
+            schema,
+            lambda: small_table(self.out.spark, map_together(self.out.spark, export, features.POWER_LABELS), schema),
+        )
         return predictions
 
 

@@ -39,17 +39,32 @@ CLEANED_SCHEMA = """
     num_items double, value_source string"""
 
 
-def extract_purchases(hits: DataFrame, site_hits: DataFrame, purchases: DataFrame, industries: DataFrame, site: int) -> DataFrame:
+def extract_purchases(
+    hits: DataFrame, site_hits: DataFrame, purchases: DataFrame, industries: DataFrame, site: int
+) -> DataFrame:
     """The distinct retail checkouts in ``hits`` of the reliable users who read the site in ``site_hits``."""
     readers = traffic.visitors_of(site_hits, site).join(traffic.unreliable_users(site_hits), "user_id", "left_anti")
     tags = traffic.page_tags(hits).where(~F.col("shop_id").isin(site, *NON_RETAIL_SHOPS))
     from_checkout = ["purchase_value", "num_items", "content_ids", "currency"]
-    checkouts = log.checkouts(purchases).select("session_id", F.col("purchase_time").alias("start_time"), *from_checkout).distinct()
+    checkouts = (
+        log.checkouts(purchases)
+        .select("session_id", F.col("purchase_time").alias("start_time"), *from_checkout)
+        .distinct()
+    )
     readers, checkouts = materialize_all(readers, checkouts)
     bought = tags.join(checkouts, ["session_id", "start_time"]).join(readers, "user_id")
     return (
         traffic.with_industry(bought, industries)
-        .select("user_id", log.local_time().alias("local_time"), "hit_type", "shop_id", "industry_id", "page_url", "page_key", *from_checkout)
+        .select(
+            "user_id",
+            log.local_time().alias("local_time"),
+            "hit_type",
+            "shop_id",
+            "industry_id",
+            "page_url",
+            "page_key",
+            *from_checkout,
+        )
         .distinct()
     )
 
@@ -76,7 +91,11 @@ def read_extract(
 def _is_purchase() -> Column:
     """Whether a hit is a transaction, or a checkout page that its shop sent as a plain page view."""
     marks = [*CHECKOUT_MARKS, *CHECKOUT_WORDS, *map(str.capitalize, CHECKOUT_WORDS)]
-    return (F.col("hit_type") == "transaction") | F.col("page_key").contains("trans") | F.col("page_url").rlike("|".join(marks))
+    return (
+        (F.col("hit_type") == "transaction")
+        | F.col("page_key").contains("trans")
+        | F.col("page_url").rlike("|".join(marks))
+    )
 
 
 def _repair_item_counts(extract: DataFrame) -> DataFrame:
@@ -84,7 +103,9 @@ def _repair_item_counts(extract: DataFrame) -> DataFrame:
     too_cheap = F.col("purchase_value") < F.col("num_items")
     listed = substring_count("content_ids", F.lit(",")) + 1
     recounted = extract.withColumn("num_items", F.when(too_cheap, listed).otherwise(F.col("num_items")))
-    return recounted.withColumn("purchase_value", F.when(too_cheap, F.col("num_items")).otherwise(F.col("purchase_value")))
+    return recounted.withColumn(
+        "purchase_value", F.when(too_cheap, F.col("num_items")).otherwise(F.col("purchase_value"))
+    )
 
 
 def _retail_prices(purchases: DataFrame) -> DataFrame:
@@ -96,17 +117,24 @@ def _retail_prices(purchases: DataFrame) -> DataFrame:
     )
     industry = Window.partitionBy("industry_id")
     prices = shops.withColumns(
-        {"shop_price": F.col("value") / F.col("items"), "industry_price": F.sum("value").over(industry) / F.sum("items").over(industry)}
+        {
+            "shop_price": F.col("value") / F.col("items"),
+            "industry_price": F.sum("value").over(industry) / F.sum("items").over(industry),
+        }
     )
     # Filling gaps at a price leaves the shop's unit price at that price, so no second pass is needed.
-    return prices.where(F.coalesce("shop_price", "industry_price", "constant_price") >= MIN_UNIT_PRICE).select("shop_id", "shop_price", "industry_price")
+    return prices.where(
+        F.coalesce("shop_price", "industry_price", "constant_price") >= MIN_UNIT_PRICE
+    ).select("shop_id", "shop_price", "industry_price")
 
 
 def clean_purchases(extract: DataFrame) -> DataFrame:
     """The real purchases in the home currency at shops that sell goods, each with a value and where it came from."""
     in_home_currency = F.col("currency").isin(*log.HOME_CURRENCIES) & (F.col("shop_id") != FOREIGN_AMOUNT_SHOP)
     repaired = _repair_item_counts(extract.where(in_home_currency & _is_purchase()))
-    purchases = materialize(repaired.select("user_id", "local_time", "shop_id", "industry_id", "purchase_value", "num_items"))
+    purchases = materialize(
+        repaired.select("user_id", "local_time", "shop_id", "industry_id", "purchase_value", "num_items")
+    )
     sources = {
         "given": F.col("purchase_value"),
         "shop": F.col("num_items") * F.col("shop_price"),
@@ -117,7 +145,11 @@ def clean_purchases(extract: DataFrame) -> DataFrame:
         "value_source": first_match(((value.isNotNull(), name) for name, value in sources.items()), "constant"),
     }
     # One row per shop, so SHOP_ID_LIMIT bounds the broadcast.
-    return purchases.join(F.broadcast(_retail_prices(purchases)), "shop_id").withColumns(filled).select(*purchases.columns, "value_source")
+    return (
+        purchases.join(F.broadcast(_retail_prices(purchases)), "shop_id")
+        .withColumns(filled)
+        .select(*purchases.columns, "value_source")
+    )
 
 
 def extract_name(first_shard: str | None, last_shard: str | None) -> str:
@@ -143,7 +175,11 @@ def purchase_power_extract(
 
 
 def purchase_power_clean(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_shard: str | None = None, last_shard: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_shard: str | None = None,
+    last_shard: str | None = None,
 ) -> DataFrame:
     """Repair the exported purchases of a range, exporting them first if need be, and report how much was read."""
     out, name = Outputs(spark, out_dir), extract_name(first_shard, last_shard)

@@ -78,7 +78,9 @@ def entity_measures(events: DataFrame) -> DataFrame:
         .groupBy("measure_name", "event_type", "user_id")
         .agg(F.sum(F.when(F.col("measure_name") == "user_events", F.col("count")).otherwise(1)).alias("value"))
     )
-    products = typed.groupBy("event_type", "product_id").agg(F.lit("product_events").alias("measure_name"), F.count("*").alias("value"))
+    products = typed.groupBy("event_type", "product_id").agg(
+        F.lit("product_events").alias("measure_name"), F.count("*").alias("value")
+    )
     return users.drop("user_id").unionByName(products.drop("product_id"))
 
 

@@ -28,8 +28,19 @@ def _touches(events: DataFrame) -> DataFrame:
     is_hour = F.col("facet") == "hour"
     facets = (
         events.join(buyers, "user_id", "left")
-        .withColumns({"product": F.col("product_id"), "category": F.col("category_id"), "hour": F.when(early, hour_number("event_ts"))})
-        .unpivot(["user_id", "first_purchase", "event_ts", "event_type", "price"], ["product", "category", "hour"], "facet", "id")
+        .withColumns(
+            {
+                "product": F.col("product_id"),
+                "category": F.col("category_id"),
+                "hour": F.when(early, hour_number("event_ts")),
+            }
+        )
+        .unpivot(
+            ["user_id", "first_purchase", "event_ts", "event_type", "price"],
+            ["product", "category", "hour"],
+            "facet",
+            "id",
+        )
         .where(is_hour | is_purchase | early)
         .withColumns({"event_type": F.when(~is_hour, F.col("event_type")), "price": F.when(~is_hour, finite("price"))})
     )
@@ -77,13 +88,18 @@ def behaviour_before_purchase(events: DataFrame) -> DataFrame:
     }
     users = _touches(events).groupBy("user_id").agg(*(value.alias(name) for name, value in measures.items()))
     return users.withColumns(
-        {"total_hours": hours_between("first_seen", "last_seen"), "hours_to_purchase": hours_between("first_seen", "first_purchase")}
+        {
+            "total_hours": hours_between("first_seen", "last_seen"),
+            "hours_to_purchase": hours_between("first_seen", "first_purchase"),
+        }
     )
 
 
 def repurchase_gaps(events: DataFrame) -> DataFrame:
     """Per category: its repeat buyers and the mean of their mean days between purchase dates."""
-    days = events.where(F.col("event_type") == "purchase").select("category_id", "user_id", F.to_date("event_ts").alias("day"))
+    days = events.where(F.col("event_type") == "purchase").select(
+        "category_id", "user_id", F.to_date("event_ts").alias("day")
+    )
     # Consecutive gaps add up to the whole span, so their mean needs no sort.
     gap = F.try_divide(F.datediff(F.max("day"), F.min("day")), F.count("*") - 1)
     buyers = days.distinct().groupBy("category_id", "user_id").agg(gap.alias("gap")).where(F.col("gap").isNotNull())
@@ -97,7 +113,9 @@ def shop_behaviour_before_purchase(spark: SparkSession, data_dir: str, out_dir:
 
 def behaviour_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all per-user behaviour measures, to see which of them go with buying."""
-    users = behaviour_before_purchase(read_events(spark, data_dir)).drop("user_id", "first_seen", "last_seen", "first_purchase")
+    users = behaviour_before_purchase(read_events(spark, data_dir)).drop(
+        "user_id", "first_seen", "last_seen", "first_purchase"
+    )
     return correlations(users, users.columns).withColumnRenamed("rows", "users")
 
 

@@ -49,7 +49,9 @@ def daily_counts(events: DataFrame, lookback_days: int = 14) -> DataFrame:
     )
     fields = [*COUNTED_TYPES, "categories"]
     quiet_day = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in fields))
-    calendar = days.groupBy("user_id", "first_purchase_date").agg(collect_map("position", F.struct(*fields)).alias("days"))
+    calendar = days.groupBy("user_id", "first_purchase_date").agg(
+        collect_map("position", F.struct(*fields)).alias("days")
+    )
     return calendar.withColumn("days", densify("days", lookback_days + 1, quiet_day))
 
 
@@ -80,7 +82,9 @@ def breadth_state(day: Column) -> Column:
     return _state(day, browsing, _considers(day))
 
 
-STATE_SCHEMES: dict[str, Callable[[Column], Column]] = {"basic": basic_state, "intent": intent_state, "breadth": breadth_state}
+STATE_SCHEMES: dict[str, Callable[[Column], Column]] = {
+    "basic": basic_state, "intent": intent_state, "breadth": breadth_state
+}
 
 
 def state_sequences(calendar: DataFrame, scheme: str = "basic") -> DataFrame:

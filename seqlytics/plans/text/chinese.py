@@ -29,7 +29,9 @@ def segment_pages(articles: DataFrame, products: DataFrame, user_words: DataFram
     return segment(texts, ["url", "page_kind"], user_words).withColumn("segmented_text", F.array_join("words", " "))
 
 
-def chinese_word_segmentation(spark: SparkSession, data_dir: str, out_dir: str | None = None, user_words_file: str | None = None) -> DataFrame:
+def chinese_word_segmentation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, user_words_file: str | None = None
+) -> DataFrame:
     """Store the segmented text of all pages. The user word list is by default the shops' category names."""
     pages = read_table(spark, data_dir, "crawled_pages")
     articles, products = materialize_all(parse_articles(pages).select("url", "body_text"), parse_products(pages))

@@ -29,8 +29,12 @@ def token_sequences(reviews: DataFrame, labels: DataFrame, out: Outputs) -> Data
 
     The labelled reviews are the training set. Their vocabulary is stored in ``out``.
     """
-    tokenised = use_all_cores(reviews, "doc_id").join(labels.select("doc_id", F.lit(True).alias("training")), "doc_id", "left")
-    tokenised = tokenised.select("doc_id", F.isnotnull("training").alias("training"), words("text", LETTER_OR_DIGIT + "+").alias("tokens"))
+    tokenised = use_all_cores(reviews, "doc_id").join(
+        labels.select("doc_id", F.lit(True).alias("training")), "doc_id", "left"
+    )
+    tokenised = tokenised.select(
+        "doc_id", F.isnotnull("training").alias("training"), words("text", LETTER_OR_DIGIT + "+").alias("tokens")
+    )
     training = tokenised.where("training")
     # A plain explode would make Spark test for empty lists at the scan, tokenising every text twice.
     training_tokens = training.select(F.explode_outer("tokens").alias("token")).dropna()
@@ -39,7 +43,9 @@ def token_sequences(reviews: DataFrame, labels: DataFrame, out: Outputs) -> Data
         lambda: out.table("vocabulary", number_tokens(training_tokens, by_frequency=True, first_id=1)),
         lambda: training.agg(F.max(F.size("tokens"))).first()[0] or 0,
     )
-    encoded = encode_tokens(tokenised, ["doc_id", "training"], "tokens", vocabulary).withColumn("token_ids", last_entries("token_ids", longest))
+    encoded = encode_tokens(tokenised, ["doc_id", "training"], "tokens", vocabulary).withColumn(
+        "token_ids", last_entries("token_ids", longest)
+    )
     return encoded.withColumn("padding", longest - F.size("token_ids"))
 
 
@@ -48,7 +54,12 @@ def rating_predictions(reviews: DataFrame, labels: DataFrame, seed: int = 0) ->
     rated = labels.select("doc_id", F.col("quality").alias("rating")).dropna().join(reviews, "doc_id", "left_semi")
     splits = materialize(stratified_split(rated, "doc_id", ["rating"], {"validation": 0.2}, seed))
     is_train = F.col("split") == "train"
-    ratings = sorted(rating for (rating,) in collect_at_most(splits.where(is_train).select("rating").distinct(), MAX_RATINGS, "different ratings"))
+    ratings = sorted(
+        rating
+        for (rating,) in collect_at_most(
+            splits.where(is_train).select("rating").distinct(), MAX_RATINGS, "different ratings"
+        )
+    )
     known = F.lit(ratings).cast("array<int>")
 
     texts = use_all_cores(reviews, "doc_id").join(splits, "doc_id", "left").fillna({"split": "predict"})
@@ -61,12 +72,17 @@ def rating_predictions(reviews: DataFrame, labels: DataFrame, seed: int = 0) ->
 
 def review_token_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encode the reviews for a sequence model, and write the vocabulary with its counts."""
-    return token_sequences(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), Outputs(spark, out_dir))
+    return token_sequences(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), Outputs(spark, out_dir)
+    )
 
 
 def review_rating_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Learn ratings from words, and write the predicted rating of each unlabelled review."""
     out = Outputs(spark, out_dir)
-    predictions = out.table("predictions", rating_predictions(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), seed))
+    predictions = out.table(
+        "predictions",
+        rating_predictions(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), seed),
+    )
     out.csv("predicted_ratings", predictions.where(F.col("split") == "predict").select("doc_id", "predicted"))
     return predictions

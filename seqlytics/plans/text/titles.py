@@ -18,11 +18,13 @@ START_TOKEN, END_TOKEN = "\t", "\n"
 
 
 def title_pairs(products: DataFrame, *, to_chinese: bool = False) -> DataFrame:
-    """The cleaned titles of products that have both: Chinese as characters, English as words, the target between markers."""
+    """Both cleaned titles and their tokens: Chinese characters and English words, with markers around the target."""
     chinese_text, english_text = han_only("title"), plain_english("english_title")
     chinese = chinese_text, F.regexp_extract_all(chinese_text, F.lit("."), 0)
     english = english_text, F.array_remove(F.split(english_text, " "), "")
-    (source_text, source_tokens), (target_text, target_tokens) = (english, chinese) if to_chinese else (chinese, english)
+    (source_text, source_tokens), (target_text, target_tokens) = (
+        (english, chinese) if to_chinese else (chinese, english)
+    )
     return products.where((F.col("title") != "") & (F.col("english_title") != "")).select(
         "url",
         source_text.alias("source_text"),
@@ -41,7 +43,9 @@ def encode_pairs(pairs: DataFrame, out: Outputs) -> DataFrame:
         return encode_tokens(pairs, ["url"], f"{side}_tokens", vocabulary).withColumnRenamed("token_ids", f"{side}_ids")
 
     lengths = pairs.agg(*(F.max(F.size(f"{side}_tokens")).alias(f"longest_{side}") for side in ("source", "target")))
-    source, target, _ = run_together(out.spark, lambda: encode("source"), lambda: encode("target"), lambda: out.csv("lengths", lengths))
+    source, target, _ = run_together(
+        out.spark, lambda: encode("source"), lambda: encode("target"), lambda: out.csv("lengths", lengths)
+    )
     encoded = pairs.select("url", "source_text", "target_text").join(source, "url").join(target, "url")
     return encoded.withColumn("next_ids", last_entries("target_ids", F.size("target_ids") - 1))
 

@@ -34,22 +34,36 @@ def parse_results(pages: DataFrame) -> DataFrame:
     """One row per search page and result, ranked from 0."""
     fields = [*(f"{name}: string" for name in TEXT_FIELDS), *(f"{name}: int" for name in RICH_RESULTS)]
     searches = parse_fetches(good_fetches(pages, "search"), _read_results, f"array<struct<{', '.join(fields)}>>")
-    ranked = searches.withColumn("search_term", url_parameter("url", "q")).select("*", F.posexplode("page").alias("result_rank", "result"))
+    ranked = searches.withColumn("search_term", url_parameter("url", "q")).select(
+        "*", F.posexplode("page").alias("result_rank", "result")
+    )
     return ranked.select("fetch_id", "result_rank", "search_term", "result.*")
 
 
 def rank_factors(results: DataFrame) -> DataFrame:
     """Per page and factor: its total and its correlation with rank, where negative means better places."""
     phrase = F.lower("search_term")
-    keywords = {"first": F.substring_index(phrase, " ", 1), "last": F.substring_index(phrase, " ", -1), "phrase": phrase}
-    uses = [substring_count(F.lower(field), keyword).alias(f"{field}_{name}") for field in TEXT_FIELDS for name, keyword in keywords.items()]
-    factors = results.select("fetch_id", "result_rank", *uses, *RICH_RESULTS).unpivot(["fetch_id", "result_rank"], None, "factor", "value")
-    return factors.groupBy("fetch_id", "factor").agg(F.sum("value").alias("total"), pearson("value", "result_rank").alias("correlation"))
+    keywords = {
+        "first": F.substring_index(phrase, " ", 1), "last": F.substring_index(phrase, " ", -1), "phrase": phrase
+    }
+    uses = [
+        substring_count(F.lower(field), keyword).alias(f"{field}_{name}")
+        for field in TEXT_FIELDS
+        for name, keyword in keywords.items()
+    ]
+    factors = results.select("fetch_id", "result_rank", *uses, *RICH_RESULTS).unpivot(
+        ["fetch_id", "result_rank"], None, "factor", "value"
+    )
+    return factors.groupBy("fetch_id", "factor").agg(
+        F.sum("value").alias("total"), pearson("value", "result_rank").alias("correlation")
+    )
 
 
 def search_results_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the results of all stored searches with their rank and rich-result counts."""
-    return Outputs(spark, out_dir).publish("search_results", parse_results(read_table(spark, data_dir, "crawled_pages")))
+    return Outputs(spark, out_dir).publish(
+        "search_results", parse_results(read_table(spark, data_dir, "crawled_pages"))
+    )
 
 
 def search_rank_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,13 @@ def _mode(replace: bool) -> str:
 
 
 def read_csv(
-    spark: SparkSession, path: str | list[str], schema: Schema, *, header: bool = True, multiline: bool = True, **options
+    spark: SparkSession,
+    path: str | list[str],
+    schema: Schema,
+    *,
+    header: bool = True,
+    multiline: bool = True,
+    **options,
 ) -> DataFrame:
     """Read CSV files. Turn ``multiline`` off if no value holds a line break, so that large files split."""
     options = {**CSV_DIALECT, "header": header, "multiLine": multiline, "nullValue": _NULL_MARKER, **options}
@@ -93,7 +99,9 @@ def read_word_vectors(spark: SparkSession, path: str, size: int) -> DataFrame:
     """Read lines of a word and ``size`` numbers into ``word`` and ``vector``, skipping other lines."""
     fields = read_lines(spark, path).select(once(F.split(F.trim("line"), r"\s+")).alias("fields"))
     numbers = once(F.slice("fields", 2, size).try_cast("array<double>"))
-    vectors = fields.where(F.size("fields") == size + 1).select(F.get("fields", 0).alias("word"), numbers.alias("vector"))
+    vectors = fields.where(F.size("fields") == size + 1).select(
+        F.get("fields", 0).alias("word"), numbers.alias("vector")
+    )
     return vectors.where(F.size(F.array_compact("vector")) == size)
 
 

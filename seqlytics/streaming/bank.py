@@ -14,7 +14,9 @@ from seqlytics.sources.workspace import materialize
 from seqlytics.streaming.runner import FILES_PER_BATCH, catch_up, read_arrivals
 from seqlytics.streaming.upserts import DELETED, UpsertTable
 
-SESSIONS_SCHEMA = f"actor_id string, first_time bigint, last_time bigint, transactions bigint, amount double, {DELETED} boolean"
+SESSIONS_SCHEMA = (
+    f"actor_id string, first_time bigint, last_time bigint, transactions bigint, amount double, {DELETED} boolean"
+)
 
 
 def _combined() -> list[Column]:
@@ -49,14 +51,26 @@ def session_changes(stored: DataFrame, pieces: DataFrame, max_gap: int) -> DataF
         .withColumn("is_break", flag(F.col("first_time") - reached > max_gap))
         .withColumn("session_no", F.sum("is_break").over(timeline))
         .groupBy("actor_id", "session_no")
-        .agg(*_combined(), F.collect_list("stored_start").alias("stored_starts"), F.bool_or(F.isnull("stored_start")).alias("changed"))
+        .agg(
+            *_combined(),
+            F.collect_list("stored_start").alias("stored_starts"),
+            F.bool_or(F.isnull("stored_start")).alias("changed"),
+        )
     )
-    starts = merged.where("changed").withColumn("start", F.explode(F.array_union(F.array("first_time"), "stored_starts")))
-    return starts.withColumns({"first_time": F.col("start"), DELETED: F.col("start") != F.col("first_time")}).select(*stored.columns, DELETED)
+    starts = merged.where("changed").withColumn(
+        "start", F.explode(F.array_union(F.array("first_time"), "stored_starts"))
+    )
+    return starts.withColumns(
+        {"first_time": F.col("start"), DELETED: F.col("start") != F.col("first_time")}
+    ).select(*stored.columns, DELETED)
 
 
 def stream_bank_sessions(
-    spark: SparkSession, inbox: str, out_dir: str, max_gap: int = SECONDS_PER_DAY, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    inbox: str,
+    out_dir: str,
+    max_gap: int = SECONDS_PER_DAY,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Work off the journey rows that have arrived, keeping a table of every customer's current sessions."""
     out = Outputs(spark, out_dir)
@@ -68,8 +82,12 @@ def stream_bank_sessions(
         if earliest is not None:
             # A session's end only ever grows, so old files are skipped by their statistics without reviving old rows.
             within_reach = sessions.read(before_batch=batch_id, where=F.col("last_time") >= earliest - max_gap)
-            sessions.upsert(session_changes(within_reach.join(pieces, "actor_id", "left_semi"), pieces, max_gap), batch_id)
+            sessions.upsert(
+                session_changes(within_reach.join(pieces, "actor_id", "left_semi"), pieces, max_gap), batch_id
+            )
 
-    transactions = read_arrivals(spark, inbox, "bank_journey", files_per_batch).where(F.col("event_name").isin(*CASH_EVENTS))
+    transactions = read_arrivals(spark, inbox, "bank_journey", files_per_batch).where(
+        F.col("event_name").isin(*CASH_EVENTS)
+    )
     catch_up(out, sessions=transactions.distinct().writeStream.foreachBatch(update))
     return sessions.read()

@@ -41,18 +41,24 @@ def stream_order_bursts(
 ) -> DataFrame:
     """Work off the orders that have arrived, keeping one alert per merchant, buyer and hour with a burst."""
     out = Outputs(spark, out_dir)
-    bursts = hourly_orders(read_arrivals(spark, inbox, "parcel_orders", files_per_batch)).where(F.col("order_count") >= min_orders)
+    bursts = hourly_orders(
+        read_arrivals(spark, inbox, "parcel_orders", files_per_batch)
+    ).where(F.col("order_count") >= min_orders)
     alerts = UpsertTable(spark, out.path("alerts"), bursts.schema, ["merchant_id", "buyer_id", "hour_start"])
     catch_up(out, alerts=alerts.writer(bursts))
     return alerts.read()
 
 
-def stream_parcel_status(spark: SparkSession, inbox: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_parcel_status(
+    spark: SparkSession, inbox: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Work off the scans that have arrived, keeping each order's status current and setting unreadable scans aside."""
     out = Outputs(spark, out_dir)
     scans = read_arrivals(spark, inbox, "parcel_steps", files_per_batch)
     changes = parcel_status(scans)
     status = UpsertTable(spark, out.path("status"), changes.schema, ["order_id"])
-    unreadable = scans.where(~is_readable_scan()).writeStream.format("parquet").option("path", out.path("unreadable_scans"))
+    unreadable = (
+        scans.where(~is_readable_scan()).writeStream.format("parquet").option("path", out.path("unreadable_scans"))
+    )
     catch_up(out, status=status.writer(changes), unreadable_scans=unreadable)
     return status.read()

@@ -21,11 +21,19 @@ def match_purchases(hits: DataFrame, purchases: DataFrame, max_delay: str | None
     keys = ["session_id", "purchase_time", "event_time"] if max_delay else ["session_id", "purchase_time"]
 
     def remembered(side: DataFrame, *columns: str) -> DataFrame:
-        rows = side.where(F.isnotnull("session_id")).withColumn("event_time", F.col("purchase_time").cast("timestamp")).select(*keys, *columns)
+        rows = (
+            side.where(F.isnotnull("session_id"))
+            .withColumn("event_time", F.col("purchase_time").cast("timestamp"))
+            .select(*keys, *columns)
+        )
         return (rows.withWatermark("event_time", max_delay) if max_delay else rows).distinct()
 
     paid = remembered(paid_checkouts(purchases), "user_id", "ec_id", "purchase_value", "num_items")
-    pages = remembered(hits.where(F.col("hit_type").isin(*PAGE_HITS)).withColumnRenamed("start_time", "purchase_time"), "hit_type", "page_url")
+    pages = remembered(
+        hits.where(F.col("hit_type").isin(*PAGE_HITS)).withColumnRenamed("start_time", "purchase_time"),
+        "hit_type",
+        "page_url",
+    )
     return paid.join(pages, keys).drop("event_time")
 
 

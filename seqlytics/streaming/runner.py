@@ -24,7 +24,9 @@ def catch_up(out: Outputs, **writers: DataStreamWriter) -> None:
     queries = []
     try:
         for name, writer in writers.items():
-            queries.append(writer.option("checkpointLocation", out.path(f"progress/{name}")).trigger(availableNow=True).start())
+            queries.append(
+                writer.option("checkpointLocation", out.path(f"progress/{name}")).trigger(availableNow=True).start()
+            )
         for query in queries:
             query.awaitTermination()
     finally:

@@ -42,7 +42,11 @@ class UpsertTable:
         ``where`` is applied at the scan. It must hold for all later rows of a key once it holds for one.
         """
         if not exists(self.spark, self.path):
-            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)).drop(DELETED)
+            return (
+                self.spark.range(0)
+                .select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema))
+                .drop(DELETED)
+            )
         versions = read_parquet(self.spark, self.path, StructType(list(self.schema)).add("batch", "long"))
         if before_batch is not None:
             versions = versions.where(F.col("batch") < before_batch)

@@ -12,7 +12,14 @@ from seqlytics.sources.tables import SCHEMAS
 
 NON_FINITE = [float("nan"), float("inf"), float("-inf")]
 ODD_TEXTS = [None, "", " padded ", 'a,"b"', "two\nlines", "back\\slash", "é中"]
-ODD_TIMES = [None, "2019-02-29 10:00:00", "2019-10-05 24:00:00", "2019-10-5 10:00:00", "2019-10-05T10:00:00", "2019-11-03 01:30:00"]
+ODD_TIMES = [
+    None,
+    "2019-02-29 10:00:00",
+    "2019-10-05 24:00:00",
+    "2019-10-5 10:00:00",
+    "2019-10-05T10:00:00",
+    "2019-11-03 01:30:00",
+]
 
 # Per table and column, values that replace the real one in a few rows.
 ODD_VALUES = {
@@ -22,7 +29,9 @@ ODD_VALUES = {
         "hit_type": [None, "Track"],
         "user_agent": [None, "bot", "robot:x", "pc"],
         "page_url": [*ODD_TEXTS, "x?utm_source=mail&ownads"],
-        "ad_items": [None, [], [None], [{"advertiser": "01253"}], [{"advertiser": "9" * 30}], [{"advertiser": "1253\n"}]],
+        "ad_items": [
+            None, [], [None], [{"advertiser": "01253"}], [{"advertiser": "9" * 30}], [{"advertiser": "1253\n"}]
+        ],
     },
     "ad_purchases": {
         "user_id": [None],
@@ -42,23 +51,56 @@ ODD_VALUES = {
         "action_sponsor": [None],
         "action_type": ODD_TEXTS,
         "object_id": [None],
-        "attrs": [None, "", "[1]", "{'action': {}}", '{"action": {"twd_amt": 1e3}, "channel": 5}', '{"action": {"twd_amt": "-5.5"}}'],
+        "attrs": [
+            None,
+            "",
+            "[1]",
+            "{'action': {}}",
+            '{"action": {"twd_amt": 1e3}, "channel": 5}',
+            '{"action": {"twd_amt": "-5.5"}}',
+        ],
     },
     "bank_accounts": {"risk_label": [None], "start_ym": ODD_TEXTS},
-    "parcel_orders": {"pay_timestamp": ODD_TIMES, "item_det_info": [None, "", "1:0:2;;7:999999999:1.5", "5:1:1.;5:1:1\n"]},
+    "parcel_orders": {
+        "pay_timestamp": ODD_TIMES, "item_det_info": [None, "", "1:0:2;;7:999999999:1.5", "5:1:1.;5:1:1\n"]
+    },
     "parcel_steps": {"step_time": ODD_TIMES, "step_action": [None, "signed", "ORDERED"]},
-    "dialysis_records": {"patient_no": [None, "x"], "daitime": [None, "0", "235959", "126000"], "pressure": [None], "machine": [None], "feed": ["scale"]},
-    "mail_sends": {"age": [*NON_FINITE, 118.0, -3.0], "attr_1": NON_FINITE, "last_open_day": [None, "never open", "1234567890"], "grass_date": ["2019-02-30"]},
+    "dialysis_records": {
+        "patient_no": [None, "x"],
+        "daitime": [None, "0", "235959", "126000"],
+        "pressure": [None],
+        "machine": [None],
+        "feed": ["scale"],
+    },
+    "mail_sends": {
+        "age": [*NON_FINITE, 118.0, -3.0],
+        "attr_1": NON_FINITE,
+        "last_open_day": [None, "never open", "1234567890"],
+        "grass_date": ["2019-02-30"],
+    },
     "post_lines": {"raw_line": ["", "\x01" * 23, "cut\noff"], "source_file": ["scoring", "other"]},
     "crawled_pages": {"html": [None, "", "<![odd"], "http_status": [None]},
     "documents": {"text": [None, "", "?!"]},
     "labels": {"quality": [None]},
-    "embeddings": {"embedding": [None, [0.0] * 64, [1.0] * 63, [1.0] * 64, [2.0] * 64, [None] + [1.0] * 63, [float("nan")] * 64]},
+    "embeddings": {
+        "embedding": [None, [0.0] * 64, [1.0] * 63, [1.0] * 64, [2.0] * 64, [None] + [1.0] * 63, [float("nan")] * 64]
+    },
 }
 
 # Tables whose first column is unique, and the column in which one value takes a third of the rows.
-KEYED_TABLES = {"shop_industries", "dialysis_records", "mail_sends", "post_lines", "crawled_pages", "documents", "labels", "embeddings"}
-HOT_COLUMNS = {"shop_events": "user_id", "bank_journey": "actor_id", "parcel_orders": "merchant_id", "ad_purchases": "ec_id"}
+KEYED_TABLES = {
+    "shop_industries",
+    "dialysis_records",
+    "mail_sends",
+    "post_lines",
+    "crawled_pages",
+    "documents",
+    "labels",
+    "embeddings",
+}
+HOT_COLUMNS = {
+    "shop_events": "user_id", "bank_journey": "actor_id", "parcel_orders": "merchant_id", "ad_purchases": "ec_id"
+}
 
 
 def write_awkward_copy(source: str, target: Path) -> None:

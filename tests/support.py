@@ -41,7 +41,10 @@ def _order(row: tuple) -> tuple:
         return [leaf for value in values for leaf in (flat(value) if isinstance(value, (list, tuple)) else [value])]
 
     leaves = flat(row)
-    exact = [(value is not None, type(value).__name__, 0 if value is None or isinstance(value, float) else value) for value in leaves]
+    exact = [
+        (value is not None, type(value).__name__, 0 if value is None or isinstance(value, float) else value)
+        for value in leaves
+    ]
     return exact, [round(value, 6) for value in leaves if isinstance(value, float)]
 
 
@@ -49,7 +52,9 @@ def same(actual, expected) -> bool:
     if isinstance(actual, (list, tuple)) and isinstance(expected, (list, tuple)):
         return len(actual) == len(expected) and all(map(same, actual, expected))
     if isinstance(actual, float) and isinstance(expected, (int, float)):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
+        return (
+            math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
+        )
     return actual == expected
 
 

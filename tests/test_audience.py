@@ -15,14 +15,18 @@ from tests.support import assert_rows, data_dir, read_output, ridge_logistic, ro
 def test_reach_estimates_are_close(spark, awkward):
     exact = sql_frame(
         """SELECT shop_id, reach_period, count(*) AS tags, count(DISTINCT user_id) AS exact
-           FROM (SELECT *, unnest(['all', strftime(start_time + INTERVAL 8 HOUR, '%Y-%m')]) AS reach_period FROM ad_tags)
+           FROM (SELECT *, unnest(['all', strftime(start_time + INTERVAL 8 HOUR, '%Y-%m')]) AS reach_period
+                 FROM ad_tags)
            WHERE shop_id < 5000 GROUP BY 1, 2""",
         awkward,
         "ad_tags",
     )
     both = log.shop_reach_approx(spark, awkward).toPandas().merge(exact, "outer")
     error = (both["users"] - both["exact"]).abs()
-    assert (error <= np.maximum(0.15 * both["exact"], 3)).all() and (error <= np.maximum(0.05 * both["exact"], 2)).mean() >= 0.95
+    assert (
+        (error <= np.maximum(0.15 * both["exact"], 3)).all()
+        and (error <= np.maximum(0.05 * both["exact"], 2)).mean() >= 0.95
+    )
 
 
 def test_quick_labels_use_near_medians_and_exact_ranks(spark, awkward):
@@ -30,9 +34,11 @@ def test_quick_labels_use_near_medians_and_exact_ranks(spark, awkward):
         """SELECT shop_id, t.user_id, count(*) AS visits, count(*) FILTER (hit_type = 'transaction') AS purchases,
                   round(coalesce(sum(purchase_value), 0), 2) AS spend
            FROM ad_tags t LEFT JOIN (
-               SELECT DISTINCT user_id, session_id, purchase_time, ec_id, purchase_value, num_items FROM numeric_purchases WHERE is_paid
+               SELECT DISTINCT user_id, session_id, purchase_time, ec_id, purchase_value, num_items
+               FROM numeric_purchases WHERE is_paid
            ) p ON p.session_id = t.session_id AND purchase_time = start_time AND ec_id = advertiser
-           WHERE hit_type IN ('track', 'transaction') AND NOT regexp_matches(user_agent, 'safari|bot') AND shop_id < 5000
+           WHERE hit_type IN ('track', 'transaction') AND NOT regexp_matches(user_agent, 'safari|bot')
+             AND shop_id < 5000
            GROUP BY 1, 2""",
         awkward,
         "ad_tags",
@@ -40,11 +46,19 @@ def test_quick_labels_use_near_medians_and_exact_ranks(spark, awkward):
     )
     users = labels.audience_labels_approx(spark, awkward).toPandas()
     assert len(users) == len(exact) == len(users.merge(exact))
-    assert (users["user_group"] == 2 * (users["purchases"] <= users["purchase_cut"]) + (users["visits"] <= users["visit_cut"])).all()
+    assert (
+        users["user_group"]
+        == 2 * (users["purchases"] <= users["purchase_cut"]) + (users["visits"] <= users["visit_cut"])
+    ).all()
     for _, shop in users.groupby("shop_id"):
         for measure, cut in (("visits", "visit_cut"), ("purchases", "purchase_cut")):
-            assert (shop[measure] == shop[cut]).any() and max((shop[measure] < shop[cut]).mean(), (shop[measure] > shop[cut]).mean()) <= 0.51
-        assert (shop["vip"] == (5 * shop["spend"].rank(method="min", ascending=False) < (shop["spend"] > 0).sum())).all()
+            assert (
+                (shop[measure] == shop[cut]).any()
+                and max((shop[measure] < shop[cut]).mean(), (shop[measure] > shop[cut]).mean()) <= 0.51
+            )
+        assert (
+            shop["vip"] == (5 * shop["spend"].rank(method="min", ascending=False) < (shop["spend"] > 0).sum())
+        ).all()
 
 
 def test_a_shard_range_opens_only_its_own_shards(spark, awkward, tmp_path):
@@ -58,13 +72,22 @@ def test_a_shard_range_opens_only_its_own_shards(spark, awkward, tmp_path):
 def test_each_extract_replaces_the_one_before(spark, awkward, tmp_path):
     traffic.ad_traffic_extract(spark, awkward, str(tmp_path))
     narrow = traffic.ad_traffic_extract(spark, awkward, str(tmp_path), "20200101", "20200131", [1253]).toPandas()
-    assert set(narrow["shop_id"]) == {1253} and narrow["local_time"].between("2020-01-01 08:00", "2020-02-01 08:00").all()
+    assert (
+        set(narrow["shop_id"]) == {1253} and narrow["local_time"].between("2020-01-01 08:00", "2020-02-01 08:00").all()
+    )
     assert len(read_output(tmp_path / "traffic.csv")) == len(narrow)
 
 
 def test_costs_without_results(spark):
-    days = small_table(spark, [(1, date(2020, 1, 1), 4, 3, 0, 6.0, 12.0), (2, date(2020, 1, 1), 1, 0, 0, 0.0, 5.0)], costs.STATISTICS_SCHEMA)
-    assert_rows(costs.cost_metrics(days, 1.0).select("cpm", "cpc", "cpa", "roas"), [(1500.0, 2.0, 99999.0, 2.0), (0.0, None, None, None)])
+    days = small_table(
+        spark,
+        [(1, date(2020, 1, 1), 4, 3, 0, 6.0, 12.0), (2, date(2020, 1, 1), 1, 0, 0, 0.0, 5.0)],
+        costs.STATISTICS_SCHEMA,
+    )
+    assert_rows(
+        costs.cost_metrics(days, 1.0).select("cpm", "cpc", "cpa", "roas"),
+        [(1500.0, 2.0, 99999.0, 2.0), (0.0, None, None, None)],
+    )
 
 
 def test_a_forecast_beats_the_recent_mean_and_never_sees_the_future(spark):
@@ -74,26 +97,43 @@ def test_a_forecast_beats_the_recent_mean_and_never_sees_the_future(spark):
         for ad in range(1, 21)
         for day in range(50)
     ]
-    predicted = forecast.click_forecast(small_table(spark, days, costs.STATISTICS_SCHEMA)).toPandas().sort_values(["ad_id", "target_date"])
-    predicted["recent"] = predicted.groupby("ad_id")["target"].transform(lambda clicks: clicks.shift().rolling(7).mean())
+    predicted = (
+        forecast.click_forecast(small_table(spark, days, costs.STATISTICS_SCHEMA))
+        .toPandas()
+        .sort_values(["ad_id", "target_date"])
+    )
+    predicted["recent"] = predicted.groupby("ad_id")["target"].transform(
+        lambda clicks: clicks.shift().rolling(7).mean()
+    )
     test = predicted[predicted["split"] == "test"]
-    explained = {name: 1 - ((test["target"] - test[name]) ** 2).mean() / test["target"].var(ddof=0) for name in ("predicted", "recent")}
+    explained = {
+        name: 1 - ((test["target"] - test[name]) ** 2).mean() / test["target"].var(ddof=0)
+        for name in ("predicted", "recent")
+    }
     np.testing.assert_allclose(test["r2"], explained["predicted"])
     assert explained["predicted"] > explained["recent"]
 
     last_day_changed = [(*day[:2], 999, 999, 9, 9.0, 9.0) if day[1] == days[-1][1] else day for day in days]
-    again = forecast.click_forecast(small_table(spark, last_day_changed, costs.STATISTICS_SCHEMA)).toPandas().sort_values(["ad_id", "target_date"])
+    again = (
+        forecast.click_forecast(small_table(spark, last_day_changed, costs.STATISTICS_SCHEMA))
+        .toPandas()
+        .sort_values(["ad_id", "target_date"])
+    )
     np.testing.assert_allclose(again["predicted"], predicted["predicted"], atol=1e-6)
 
 
 def test_purchase_power_from_logs_to_predictions(spark, tmp_path):
     tables = data_dir("sf0.01")
     features = sql_frame("FROM purchase_power_features", tables, "purchase_power_features")
-    targets = sql_frame("FROM purchase_power_shift_labels WHERE stage = 'target'", tables, "purchase_power_shift_labels")
+    targets = sql_frame(
+        "FROM purchase_power_shift_labels WHERE stage = 'target'", tables, "purchase_power_shift_labels"
+    )
     coefficients = model.purchase_power_train(spark, tables, str(tmp_path)).toPandas()
     for label, own in features[features["stage"] == "train"].groupby("power_label"):
         inputs = own.pivot(index="user_id", columns="feature", values="feature_value").fillna(0).sort_index()
-        outcomes = inputs.index.isin(targets.loc[(targets["item_label"] == label) | (targets["order_label"] == label), "user_id"])
+        outcomes = inputs.index.isin(
+            targets.loc[(targets["item_label"] == label) | (targets["order_label"] == label), "user_id"]
+        )
         weight, fitted = max(1, (~outcomes).sum() // outcomes.sum()), np.arange(1, len(inputs) + 1) % 5 > 0
         found = coefficients[coefficients["power_label"] == label].set_index("feature")
         assert sorted(found.index) == sorted(["intercept", *inputs]) and set(found["positive_weight"]) == {weight}
@@ -104,7 +144,11 @@ def test_purchase_power_from_logs_to_predictions(spark, tmp_path):
     predictions = model.purchase_power_predict(spark, f"{tmp_path}/missing", str(tmp_path))
     terms = features[features["stage"] == "predict"].merge(coefficients, "left")
     expected = [
-        (*key, int(own["feature"].str.startswith("shift_").sum()), float((own["feature_value"] * own["coefficient"]).sum()))
+        (
+            *key,
+            int(own["feature"].str.startswith("shift_").sum()),
+            float((own["feature_value"] * own["coefficient"]).sum()),
+        )
         for key, own in terms.groupby(["power_label", "user_id"])
     ]
     assert_rows(predictions, [(*row, row[-1] >= 3.5) for row in expected])

@@ -14,8 +14,14 @@ def test_tensors_hold_the_last_steps_behind_padding(spark):
     steps = sql_frame("FROM bank_actor_sequences ORDER BY step_no", data_dir("sf0.01"), "bank_actor_sequences")
     length = steps.loc[steps["actor_label"] > 0, "step_no"].max()
     tensors = sequences.bank_training_tensors(spark, data_dir("sf0.01"))
-    histories = {key: own[list(sequences.TENSOR_CHANNELS)].tail(length).to_numpy().tolist() for key, own in steps.groupby(["actor_id", "actor_label"])}
-    expected = [(actor, int(label), len(real), [[0.0] * 3] * (length - len(real)) + real) for (actor, label), real in histories.items()]
+    histories = {
+        key: own[list(sequences.TENSOR_CHANNELS)].tail(length).to_numpy().tolist()
+        for key, own in steps.groupby(["actor_id", "actor_label"])
+    }
+    expected = [
+        (actor, int(label), len(real), [[0.0] * 3] * (length - len(real)) + real)
+        for (actor, label), real in histories.items()
+    ]
     assert_rows(tensors.drop("split"), expected)
     for _, splits in tensors.select("actor_label", "split").toPandas().groupby("actor_label")["split"]:
         assert abs((splits == "test").sum() - 0.3 * len(splits)) < 1
@@ -23,8 +29,14 @@ def test_tensors_hold_the_last_steps_behind_padding(spark):
 
 
 def test_a_long_history_is_stored_in_parts_and_put_together_again(spark):
-    records = [{"actor_id": actor, "actor_label": label, "step_no": step} for actor, label, steps in [("long", 0, 10), ("flagged", 1, 4)] for step in range(1, steps + 1)]
-    steps = table(spark, "actor_id string, actor_label int, step_no bigint", records).withColumns(dict.fromkeys(sequences.STEP_COLUMNS, F.col("step_no")))
+    records = [
+        {"actor_id": actor, "actor_label": label, "step_no": step}
+        for actor, label, steps in [("long", 0, 10), ("flagged", 1, 4)]
+        for step in range(1, steps + 1)
+    ]
+    steps = table(spark, "actor_id string, actor_label int, step_no bigint", records).withColumns(
+        dict.fromkeys(sequences.STEP_COLUMNS, F.col("step_no"))
+    )
     parts = sequences.actor_records(steps, max_steps=3)
     assert parts.count() == 6
     tensors = sequences.training_tensors(parts).select("actor_id", F.transform("tensor", lambda entry: entry[0]))
@@ -34,17 +46,24 @@ def test_a_long_history_is_stored_in_parts_and_put_together_again(spark):
 def assert_principal(coordinates: np.ndarray, matrix: np.ndarray, uses: np.ndarray) -> None:
     eigenvalues = np.linalg.eigvalsh(np.cov(matrix.T, fweights=uses))[::-1]
     np.testing.assert_allclose(np.average(coordinates, 0, uses), 0, atol=1e-9)
-    np.testing.assert_allclose(np.cov(coordinates.T, fweights=uses), np.diag(eigenvalues[: coordinates.shape[1]]), atol=1e-9)
+    np.testing.assert_allclose(
+        np.cov(coordinates.T, fweights=uses), np.diag(eigenvalues[: coordinates.shape[1]]), atol=1e-9
+    )
 
 
 def test_location_components(spark, awkward):
-    uses = Counter(sql_frame("SELECT atm_location FROM journey_attributes", awkward, "journey_attributes")["atm_location"].dropna())
+    uses = Counter(
+        sql_frame("SELECT atm_location FROM journey_attributes", awkward, "journey_attributes")["atm_location"].dropna()
+    )
     words = {location: regex.findall(r"[\p{L}\p{Nd}]{2,}", location.lower()) for location in uses}
     holding = Counter(word for location in uses.elements() for word in set(words[location]) - {"store", "station"})
     vocabulary = [word for word, count in holding.items() if 0.001 <= count / uses.total() <= 0.99]
 
     found = components.bank_location_components(spark, awkward)
-    assert_rows(found.drop("components"), [(name, count, [word for word in words[name] if word in vocabulary]) for name, count in uses.items()])
+    assert_rows(
+        found.drop("components"),
+        [(name, count, [word for word in words[name] if word in vocabulary]) for name, count in uses.items()],
+    )
     found = found.toPandas()
     matrix = np.array([[words[location].count(word) for word in vocabulary] for location in found["atm_location"]])
     assert_principal(np.stack(found["components"]), matrix, found["uses"])
@@ -62,4 +81,7 @@ def test_the_risk_model_finds_flagged_customers(spark, tmp_path):
     assert (probabilities.argmax(axis=1) == predictions["predicted_label"]).all()
     assert mean_recall(test["actor_label"], test["predicted_label"]) >= 0.55
     assert read_output(tmp_path / "confusion_matrix.csv")["rows"].sum() == len(test) and (tmp_path / "model").exists()
-    np.testing.assert_allclose(read_output(tmp_path / "class_report.csv")["macro_recall"], mean_recall(test["actor_label"], test["predicted_label"]))
+    np.testing.assert_allclose(
+        read_output(tmp_path / "class_report.csv")["macro_recall"],
+        mean_recall(test["actor_label"], test["predicted_label"]),
+    )

@@ -14,9 +14,16 @@ WINDOW_KEY = ["patient_id", "session_date", "measure_second"]
 
 def test_dirty_files_become_typed_readings(spark, tmp_path):
     (tmp_path / "feeds/wearable/7").mkdir(parents=True)
-    pressure = ['2,pressure,﻿7,1090824,"""93000.0""", 120 ,90,"",70', "", "3,pressure,7,1090824,93000,99", "4,pressure,7,1090931,93000,99"]
+    pressure = [
+        '2,pressure,\ufeff7,1090824,"""93000.0""", 120 ,90,"",70',
+        "",
+        "3,pressure,7,1090824,93000,99",
+        "4,pressure,7,1090931,93000,99",
+    ]
     (tmp_path / "feeds/pressure.csv").write_text("\n".join(["header", *pressure]), encoding="utf-8")
-    (tmp_path / "feeds/wearable/7/watch_000007_1090825.csv").write_text("header\n5,wearable,7,0,1,,,,,96,80.9\n6,wearable,7,0,61,,,,,96,80\n")
+    (tmp_path / "feeds/wearable/7/watch_000007_1090825.csv").write_text(
+        "header\n5,wearable,7,0,1,,,,,96,80.9\n6,wearable,7,0,61,,,,,96,80\n"
+    )
     stored = ingest.dialysis_ingest(spark, f"{tmp_path}/feeds", f"{tmp_path}/out")
     assert rows(stored, "feed", "session_date", "second_of_day", "systole", "diastolic", "hr") == [
         ("pressure", date(2020, 8, 24), 34200, 120, 68, None),
@@ -30,7 +37,10 @@ def test_a_reading_takes_the_next_measurement(spark):
         "feed string, patient_id int, session_date date, second_of_day int, systole bigint, diastolic bigint, "
         "pulserate bigint, hr bigint, spo2 bigint, ufrate double, effectivebf double"
     )
-    measured = [{"feed": "pressure", "second_of_day": time, "systole": value} for time, value in [(100, 120), (101, 115), (200, 110), (300, 90)]]
+    measured = [
+        {"feed": "pressure", "second_of_day": time, "systole": value}
+        for time, value in [(100, 120), (101, 115), (200, 110), (300, 90)]
+    ]
     grid = [{"feed": "machine", "second_of_day": time} for time in (50, 100, 101, 200, 300, 350)]
     integrated = signals.integrate(table(spark, schema, measured + grid, patient_id=1, session_date=date(2020, 8, 1)))
     expected = [(50, 120, None), (100, 120, None), (101, 110, 115), (200, 90, 110), (300, None, 90), (350, None, 90)]
@@ -41,7 +51,10 @@ def test_the_ensemble_ranks_falls_of_unseen_patients(spark, tmp_path):
     scored = hypotension.hypotension_model(spark, data_dir("sf0.1"), str(tmp_path)).toPandas()
     patients, test = scored[["patient_id", "split"]].drop_duplicates(), scored[scored["split"] == "test"]
     shares = pd.Series({"train": 0.3, "validation": 0.2, "test": 0.5})
-    assert patients["patient_id"].is_unique and ((patients["split"].value_counts() - shares * len(patients)).abs() <= 1).all()
+    assert (
+        patients["patient_id"].is_unique
+        and ((patients["split"].value_counts() - shares * len(patients)).abs() <= 1).all()
+    )
     assert area_under_curve(test["hypotension"], test["probability"]) >= 0.7
     assert (scored["predicted"] == ((scored["probability_a"] + scored["probability_b"]) / 2 >= 0.4)).all()
     report = read_output(tmp_path / "test_report.csv").iloc[0]
@@ -64,7 +77,11 @@ def test_each_patient_gets_the_optimal_model_of_their_own_windows(spark, awkward
         train = inputs[~held_out]
         inputs = (inputs - train.mean(axis=0)) / np.where(np.ptp(train, axis=0) > 0, train.std(axis=0), np.inf)
         intercept, *coefficients = ridge_logistic(inputs[~held_out], own["hypotension"].to_numpy()[~held_out])
-        expected.append(own.loc[held_out, WINDOW_KEY].assign(expected=1 / (1 + np.exp(-intercept - inputs[held_out] @ coefficients))))
+        expected.append(
+            own.loc[held_out, WINDOW_KEY].assign(
+                expected=1 / (1 + np.exp(-intercept - inputs[held_out] @ coefficients))
+            )
+        )
     both = hypotension.hypotension_patient_models(spark, awkward).toPandas().merge(pd.concat(expected), "outer")
     np.testing.assert_allclose(both["probability"], both["expected"], atol=1e-6)
 
@@ -74,7 +91,9 @@ def test_forward_selection_takes_the_telling_signal_first(spark):
     histories = random.normal(size=(600, 6, 6))
     falls = histories[:, -1, signals.SIGNALS.index("ufrate")] + random.normal(size=600) / 3 > 1
     records = [(place % 20, int(fall), history.tolist()) for place, (fall, history) in enumerate(zip(falls, histories))]
-    report = hypotension.forward_selection(small_table(spark, records, "patient_id int, hypotension int, history array<array<double>>")).toPandas()
+    report = hypotension.forward_selection(
+        small_table(spark, records, "patient_id int, hypotension int, history array<array<double>>")
+    ).toPandas()
     chosen = report[report["chosen"]].sort_values("round_no")
     assert len(report) == 18 and chosen["signal_name"].iloc[0] == "ufrate" and chosen["signal_name"].nunique() == 4
     assert chosen["f1"].tolist() == report.groupby("round_no")["f1"].max().tolist()

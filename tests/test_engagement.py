@@ -30,14 +30,24 @@ def test_circumstances_predict_engagement(spark, tmp_path):
     scored = models.engagement_models(spark, data_dir("sf0.1"), str(tmp_path)).toPandas()
     for _, test in scored[scored["split"] == "test"].groupby("goal"):
         assert test["outcome"].sum() < 200 or area_under_curve(test["outcome"], test["probability"]) >= 0.62
-    assert (scored.groupby("line_id")["split"].nunique() == 1).all() and (scored["outcome"].isna() == (scored["split"] == "predict")).all()
+    assert (
+        (scored.groupby("line_id")["split"].nunique() == 1).all()
+        and (scored["outcome"].isna() == (scored["split"] == "predict")).all()
+    )
     assert 4 * len(read_output(tmp_path / "predictions.csv/goal=liked", header=None)) == scored["outcome"].isna().sum()
 
 
 def test_text_predicts_likes(spark):
-    lines = sql_frame("SELECT line_id, f[2] AS hashtags, f[24] <> '' AS liked FROM (SELECT *, string_split(raw_line, chr(1)) AS f FROM post_lines)", data_dir("sf0.1"))
+    lines = sql_frame(
+        "SELECT line_id, f[2] AS hashtags, f[24] <> '' AS liked "
+        "FROM (SELECT *, string_split(raw_line, chr(1)) AS f FROM post_lines)",
+        data_dir("sf0.1"),
+    )
     scored = models.engagement_text_models(spark, data_dir("sf0.1")).toPandas().merge(lines)
     test = scored[scored["split"] == "test"]
     assert area_under_curve(test["liked"], test["probabilities"].str[-1]) >= 0.62
-    assert np.stack(scored["text_vector"]).shape == (len(scored), 10) and not np.stack(scored.loc[scored["hashtags"] == "", "hashtag_vector"]).any()
+    assert (
+        np.stack(scored["text_vector"]).shape == (len(scored), 10)
+        and not np.stack(scored.loc[scored["hashtags"] == "", "hashtag_vector"]).any()
+    )
     assert (scored["hashtag_vector"].map(tuple).groupby(scored["hashtags"]).nunique() == 1).all()

@@ -28,7 +28,10 @@ def test_photos_become_area_means_with_their_folder_as_label(spark, tmp_path):
     (tmp_path / "cups/notes.txt").write_text("no picture")
 
     tensors = photos.product_image_tensors(spark, str(tmp_path), side=2).collect()
-    assert sorted((photo.file_name, photo.label) for photo in tensors) == [("dot.png", 0), ("grey.png", 0), ("wide.png", 1)]
+    assert (
+        sorted((photo.file_name, photo.label) for photo in tensors)
+        == [("dot.png", 0), ("grey.png", 0), ("wide.png", 1)]
+    )
     for photo in tensors:
         doubled = originals[f"{photo.category}/{photo.file_name}"][..., :3].repeat(2, axis=0).repeat(2, axis=1)
         means = doubled.reshape(2, photo.height, 2, photo.width, -1).mean(axis=(1, 3))

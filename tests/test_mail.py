@@ -17,7 +17,10 @@ def test_never_counts_as_the_longest_recency_of_its_own_set(spark):
     days = [("3", 0), ("Never open", 1), ("10", 0), ("junk", 0), ("Never open", None), ("4", None)]
     records = [{"row_id": place, "last_open_day": day, "open_flag": label} for place, (day, label) in enumerate(days)]
     found = features.open_features(table(spark, "mail_sends", records))
-    assert rows(found, "row_id", "never_open", "open_days") == [(0, 0, 3), (1, 1, 10), (2, 0, 10), (3, 0, None), (4, 1, 4), (5, 0, 4)]
+    assert (
+        rows(found, "row_id", "never_open", "open_days")
+        == [(0, 0, 3), (1, 1, 10), (2, 0, 10), (3, 0, None), (4, 1, 4), (5, 0, 4)]
+    )
 
 
 def test_count_components_equal_numpy(spark, sends):
@@ -33,8 +36,12 @@ def test_count_components_equal_numpy(spark, sends):
 
 @pytest.mark.parametrize("label", [None, 1])
 def test_nothing_to_fit_on(spark, label):
-    flat = table(spark, "mail_sends", [{"row_id": 1}, {"row_id": 2}], open_flag=label, **dict.fromkeys(ALL_MAIL_COUNTS, 3))
-    assert set(rows(features.count_components(flat), "component", "loadings", "explained_ratio")) == {(None, None, None)}
+    flat = table(
+        spark, "mail_sends", [{"row_id": 1}, {"row_id": 2}], open_flag=label, **dict.fromkeys(ALL_MAIL_COUNTS, 3)
+    )
+    assert (
+        set(rows(features.count_components(flat), "component", "loadings", "explained_ratio")) == {(None, None, None)}
+    )
     assert rows(features.polynomial_features(flat), "scaled") == [(label and [0.0] * 10,)] * 2
     assert balance.synthetic_minority(flat).count() == 0
 
@@ -51,9 +58,15 @@ def test_new_examples_lie_between_near_neighbours(spark, sends):
     made = balance.minority_oversample(spark, data_dir("sf0.1")).toPandas()
     opened = sends.loc[sends["open_flag"] == 1, features.COUNT_COLUMNS].astype(float)
     assert sorted(made["sample_no"]) == list(range(1, (sends["open_flag"] == 0).sum() - len(opened) + 1))
-    assert np.ptp(made["base_id"].value_counts().reindex(opened.index, fill_value=0)) <= 1 and (made["base_id"] != made["neighbour_id"]).all()
+    assert (
+        np.ptp(made["base_id"].value_counts().reindex(opened.index, fill_value=0)) <= 1
+        and (made["base_id"] != made["neighbour_id"]).all()
+    )
     base, far = opened.loc[made["base_id"]].to_numpy(), opened.loc[made["neighbour_id"]].to_numpy()
-    fifth = {row: np.sort(((opened.to_numpy() - vector) ** 2).sum(axis=1))[5] for row, vector in zip(opened.index, opened.to_numpy())}
+    fifth = {
+        row: np.sort(((opened.to_numpy() - vector) ** 2).sum(axis=1))[5]
+        for row, vector in zip(opened.index, opened.to_numpy())
+    }
     assert (((far - base) ** 2).sum(axis=1) <= made["base_id"].map(fifth)).all()
     np.testing.assert_allclose(np.stack(made["features"]), base + made[["fraction"]].to_numpy() * (far - base))
     np.testing.assert_allclose(made["fraction"].quantile([0, 0.25, 0.5, 1]), [0, 0.25, 0.5, 1], atol=0.02)
@@ -64,7 +77,9 @@ def test_models_rank_better_than_recent_opens(spark, sends, tmp_path, job):
     scored = job(spark, data_dir("sf0.1"), str(tmp_path)).toPandas().set_index("row_id")
     validation = scored[scored["split"] == "validation"]
     area = area_under_curve(validation["open_flag"], validation["probability"])
-    assert area > area_under_curve(validation["open_flag"], sends.loc[validation.index, "open_count_last_10_days"]) + 0.01
+    assert (
+        area > area_under_curve(validation["open_flag"], sends.loc[validation.index, "open_count_last_10_days"]) + 0.01
+    )
     assert ((validation["open_flag"].value_counts() - 0.35 * sends["open_flag"].value_counts()).abs() < 1).all()
     assert read_output(tmp_path / "validation_report.csv")["roc_auc"].item() == pytest.approx(area)
     assert set(read_output(tmp_path / "predicted_opens.csv")["row_id"]) == set(sends.index[sends["open_flag"].isna()])
@@ -80,4 +95,8 @@ def test_the_best_candidate_beats_the_rule(spark):
 def test_the_most_correlated_input_is_important(spark, sends):
     ranked = models.mail_feature_importance(spark, data_dir("sf0.1")).toPandas().set_index("feature")
     most_correlated = sends[features.COUNT_COLUMNS].corrwith(sends["open_flag"]).abs().idxmax()
-    assert len(ranked) == 16 and ranked["importance"].sum() == pytest.approx(1) and ranked.loc[most_correlated, "importance_rank"] <= 3
+    assert (
+        len(ranked) == 16
+        and ranked["importance"].sum() == pytest.approx(1)
+        and ranked.loc[most_correlated, "importance_rank"] <= 3
+    )

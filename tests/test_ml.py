@@ -23,10 +23,19 @@ def all_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 def test_exact_neighbours_with_ties_copies_and_crowded_cells(spark):
     random = np.random.default_rng(2)
     points = np.vstack([random.poisson(3, (400, 3)), np.zeros((200, 3)), [[1e6, 0, 0]]])
-    found = nearest_neighbours(small_table(spark, list(enumerate(points.tolist())), "id bigint, vector array<double>"), 5, block_rows=24)
+    found = nearest_neighbours(
+        small_table(spark, list(enumerate(points.tolist())), "id bigint, vector array<double>"), 5, block_rows=24
+    )
     squared = ((points[:, None] - points[None]) ** 2).sum(axis=-1) + np.diag([np.inf] * len(points))
     nearest = squared.argsort(axis=1, kind="stable")[:, :5].tolist()
-    assert_rows(found, [(own, rank, other, float(squared[own, other])) for own, others in enumerate(nearest) for rank, other in enumerate(others, 1)])
+    assert_rows(
+        found,
+        [
+            (own, rank, other, float(squared[own, other]))
+            for own, others in enumerate(nearest)
+            for rank, other in enumerate(others, 1)
+        ],
+    )
 
 
 @pytest.mark.parametrize("size", [0, 1, 3])
@@ -58,7 +67,9 @@ def test_small_and_large_groups_reach_the_same_optimum(spark):
     random = np.random.default_rng(4)
     inputs, groups = random.normal(size=(120, 3)), np.repeat([1, 2], [20, 100])
     labels = (inputs[:, 0] + random.normal(size=120) > 0.5).astype(int)
-    examples = small_table(spark, list(zip(groups.tolist(), inputs.tolist(), labels.tolist())), "key int, inputs array<double>, label int")
+    examples = small_table(
+        spark, list(zip(groups.tolist(), inputs.tolist(), labels.tolist())), "key int, inputs array<double>, label int"
+    )
     models = rows(logistic.fit_per_group(examples, "key", 3, max_rows_per_task=50))
     assert [key for key, *_ in models] == [1, 2]
     for key, intercept, coefficients in models:
@@ -74,13 +85,19 @@ def test_both_logistic_solvers_minimise_the_weighted_objective(spark, max_newton
     labels = (inputs[:, 1] + random.normal(size=200) > 2).astype(int)
     examples = small_table(spark, list(zip(inputs.tolist(), labels.tolist())), "inputs array<double>, label int")
     weighted = examples.withColumns({"features": array_to_vector("inputs"), "weight": 1.0 + 3 * F.col("label")})
-    np.testing.assert_allclose(logistic.fit_ridge_logistic(weighted, 3, max_newton_width), ridge_logistic(inputs, labels, 1 + 3 * labels), atol=1e-4)
+    np.testing.assert_allclose(
+        logistic.fit_ridge_logistic(weighted, 3, max_newton_width),
+        ridge_logistic(inputs, labels, 1 + 3 * labels),
+        atol=1e-4,
+    )
 
 
 def test_kmeans_settles_on_all_points_from_a_small_sample(spark):
     random = np.random.default_rng(5)
     points, counts = random.normal(size=(300, 2)) + 6 * random.integers(0, 2, (300, 2)), random.integers(1, 4, (300, 2))
-    stored = small_table(spark, list(zip(points.tolist(), counts.tolist())), "vector array<double>, counts array<bigint>")
+    stored = small_table(
+        spark, list(zip(points.tolist(), counts.tolist())), "vector array<double>, counts array<bigint>"
+    )
     for k, clusters in kmeans_sweep(stored, [2, 5], 0.05, start_sample=20).toPandas().groupby("k"):
         centres = np.stack(clusters["centre"])
         nearest = all_distances(points, centres).argmin(axis=1)
@@ -97,14 +114,20 @@ def weighted_points(spark):
     points, weights = random.normal(size=(24, 2)), random.integers(1, 6, 24)
     distances = all_distances(points, points)
     items = small_table(spark, list(enumerate(weights.tolist())), "id bigint, weight bigint")
-    pairs = small_table(spark, [(a, b, float(distances[a, b])) for a, b in combinations(range(24), 2)], "a bigint, b bigint, distance double")
+    pairs = small_table(
+        spark,
+        [(a, b, float(distances[a, b])) for a, b in combinations(range(24), 2)],
+        "a bigint, b bigint, distance double",
+    )
     return points, weights, items, pairs
 
 
 def test_medoids_are_central_and_silhouettes_exact(weighted_points):
     points, weights, items, _ = weighted_points
     distances = all_distances(points, points)
-    swept = medoids.kmedoids_sweep(items, lambda left, right: distances[np.ix_(left["id"], right["id"])], [2, 4], start_sample=5)
+    swept = medoids.kmedoids_sweep(
+        items, lambda left, right: distances[np.ix_(left["id"], right["id"])], [2, 4], start_sample=5
+    )
     for k, members in swept.toPandas().sort_values("id").groupby("k"):
         labels = members["medoid"].to_numpy()
         centres = np.unique(labels)
@@ -120,13 +143,18 @@ def test_ward_tree_equals_merging_by_least_variance(weighted_points):
     points, weights, items, pairs = weighted_points
 
     def scatter(members: list[int]) -> float:
-        return weights[members] @ ((points[members] - np.average(points[members], 0, weights[members])) ** 2).sum(axis=1)
+        return (
+            weights[members] @ ((points[members] - np.average(points[members], 0, weights[members])) ** 2).sum(axis=1)
+        )
 
     clusters, merges, cut = {place: [place] for place in range(len(points))}, [], None
     while len(clusters) > 1:
         if len(clusters) == 3:
             cut = [(member, name) for name, members in clusters.items() for member in members]
-        rise, a, b = min((scatter(clusters[a] + clusters[b]) - scatter(clusters[a]) - scatter(clusters[b]), a, b) for a, b in combinations(clusters, 2))
+        rise, a, b = min(
+            (scatter(clusters[a] + clusters[b]) - scatter(clusters[a]) - scatter(clusters[b]), a, b)
+            for a, b in combinations(clusters, 2)
+        )
         merges.append((b, a, float(np.sqrt(2 * rise)), len(clusters)))
         clusters[a] += clusters.pop(b)
     tree = ward.ward_tree(items, pairs, max_in_memory=10)
@@ -136,7 +164,9 @@ def test_ward_tree_equals_merging_by_least_variance(weighted_points):
 
 @pytest.mark.parametrize(("labels", "probability"), [([], 0.0), ([0, 0], 0.0), ([1], 1.0)])
 def test_a_training_set_without_both_classes_gives_its_shares(spark, labels, probability):
-    train = small_table(spark, [(label,) for label in labels], "outcome int").withColumn("features", classifiers.feature_vector(["outcome"]))
+    train = small_table(spark, [(label,) for label in labels], "outcome int").withColumn(
+        "features", classifiers.feature_vector(["outcome"])
+    )
     classifier = classifiers.fit_classifier(LogisticRegression(), train, "outcome", balanced=True)
     assert rows(classifier.score_positive(spark.range(1))) == [(0, probability)]
 
@@ -144,6 +174,9 @@ def test_a_training_set_without_both_classes_gives_its_shares(spark, labels, pro
 def test_metrics_of_a_known_confusion_matrix(spark):
     judged = small_table(spark, [(1, 1)] * 3 + [(0, 1)] + [(1, 0)] * 2 + [(0, 0)] * 4, "actual int, guess int")
     assert_rows(metrics.binary_report(judged, "actual", "guess"), [(3, 1, 2, 4, 0.75, 0.6, 2 / 3, 10 / 600**0.5)])
-    assert_rows(metrics.confusion_matrix(judged, "actual", "guess"), [(1, 1, 3, 0.75), (0, 1, 1, 0.25), (1, 0, 2, 1 / 3), (0, 0, 4, 2 / 3)])
+    assert_rows(
+        metrics.confusion_matrix(judged, "actual", "guess"),
+        [(1, 1, 3, 0.75), (0, 1, 1, 0.25), (1, 0, 2, 1 / 3), (0, 0, 4, 2 / 3)],
+    )
     assert_rows(judged.agg(metrics.r_squared("actual", "guess"), metrics.r_squared(F.lit(1), "guess")), [(-0.2, None)])
     assert metrics.roc_auc(judged, "actual", "guess") == pytest.approx(0.7)

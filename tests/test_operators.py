@@ -20,7 +20,10 @@ def events(spark):
     """Most rows share one key, many have none, and values are missing for long stretches."""
     random = np.random.default_rng(1)
     keys = random.choice(np.array(["hot", None, "a", "b"], object), 600, p=[0.6, 0.3, 0.05, 0.05])
-    records = [(key, time, int(random.integers(100)) if time % 7 == 0 and not 150 < time < 450 else None) for time, key in enumerate(keys)]
+    records = [
+        (key, time, int(random.integers(100)) if time % 7 == 0 and not 150 < time < 450 else None)
+        for time, key in enumerate(keys)
+    ]
     return small_table(spark, records, "key string, time int, value int")
 
 
@@ -54,13 +57,18 @@ def test_sliced_scans_equal_plain_windows(events):
 def test_sessions_split_only_beyond_the_gap(spark):
     steps = small_table(spark, [(time,) for time in (0, 5, 15, 26, 27, 50)], "time int")
     sessions = timeseries.sessionize(steps, [], "time", [], 10)
-    assert rows(sessions, "step_no", "gap", "session_no") == [(1, 0, 0), (2, 5, 0), (3, 10, 0), (4, 11, 1), (5, 1, 1), (6, 23, 2)]
+    assert (
+        rows(sessions, "step_no", "gap", "session_no")
+        == [(1, 0, 0), (2, 5, 0), (3, 10, 0), (4, 11, 1), (5, 1, 1), (6, 23, 2)]
+    )
 
 
 def test_interpolation_crosses_slices(events):
     known = events.where("key IS NOT NULL").withColumn("day", F.expr("time div 50"))
     filled = timeseries.interpolate(known, ["key"], ["day", "time"], ["value"]).toPandas().sort_values("time")
-    expected = known.toPandas().sort_values("time").groupby("key")["value"].transform(lambda values: values.interpolate())
+    expected = (
+        known.toPandas().sort_values("time").groupby("key")["value"].transform(lambda values: values.interpolate())
+    )
     np.testing.assert_allclose(filled["value"], expected)
 
 
@@ -68,9 +76,13 @@ def test_interpolation_crosses_slices(events):
 @pytest.mark.parametrize("strict", [False, True])
 def test_asof_join_equals_pandas(events, forward, strict):
     left, right = events.dropna(subset="key").drop("value"), events.dropna()
-    joined = joins.asof_join(left, right, ["key"], "time", forward=forward, strict=strict).toPandas().sort_values("time")
+    joined = (
+        joins.asof_join(left, right, ["key"], "time", forward=forward, strict=strict).toPandas().sort_values("time")
+    )
     direction = "forward" if forward else "backward"
-    expected = pd.merge_asof(left.toPandas(), right.toPandas(), "time", by="key", direction=direction, allow_exact_matches=not strict)
+    expected = pd.merge_asof(
+        left.toPandas(), right.toPandas(), "time", by="key", direction=direction, allow_exact_matches=not strict
+    )
     np.testing.assert_array_equal(joined["value"], expected["value"])
 
 
@@ -84,19 +96,37 @@ def test_an_interval_holds_its_start_but_not_its_end(spark):
 def test_quantiles_equal_numpy(events):
     probabilities = {"least": 0, "low": 0.25, "odd": 0.63, "most": 1}
     groups = events.dropna().toPandas().groupby("key")["value"]
-    expected = [(key, *np.quantile(values.astype(float), list(probabilities.values())).tolist()) for key, values in groups]
+    expected = [
+        (key, *np.quantile(values.astype(float), list(probabilities.values())).tolist()) for key, values in groups
+    ]
     assert_rows(distributions.exact_quantiles(events.dropna(subset="key"), ["key"], "value", probabilities), expected)
 
 
 def test_share_cuts(spark):
     counts = distributions.cumulative_counts(small_table(spark, [(5,), (3,), (1,), (1,)], "x int"), [], "x")
-    cuts = counts.agg(distributions.top_share_cut(50), distributions.top_share_cut(20), distributions.top_rank_cut(50), distributions.top_rank_cut(25))
+    cuts = counts.agg(
+        distributions.top_share_cut(50),
+        distributions.top_share_cut(20),
+        distributions.top_rank_cut(50),
+        distributions.top_rank_cut(25),
+    )
     assert rows(cuts) == [(1, 5, 5, None)]
 
 
 def test_correlations_list_every_pair_even_without_rows(spark):
-    measures = small_table(spark, [(1.0, 6.0, 0.1, None), (2.0, 4.0, 0.1, None), (3.0, 2.0, 0.1, None)], "a double, b double, c double, d double")
-    expected = [("a", "b", 3, -1.0), ("a", "c", 3, 0.0), ("b", "c", 3, 0.0), ("a", "d", 0, 0.0), ("b", "d", 0, 0.0), ("c", "d", 0, 0.0)]
+    measures = small_table(
+        spark,
+        [(1.0, 6.0, 0.1, None), (2.0, 4.0, 0.1, None), (3.0, 2.0, 0.1, None)],
+        "a double, b double, c double, d double",
+    )
+    expected = [
+        ("a", "b", 3, -1.0),
+        ("a", "c", 3, 0.0),
+        ("b", "c", 3, 0.0),
+        ("a", "d", 0, 0.0),
+        ("b", "d", 0, 0.0),
+        ("c", "d", 0, 0.0),
+    ]
     assert_rows(distributions.correlations(measures, measures.columns), expected)
 
 
@@ -133,7 +163,9 @@ def test_a_join_with_a_stored_aggregate_splits_its_hot_key(spark, configure, cap
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    log = spark.range(0, 100_000, numPartitions=8).withColumn("user", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id") % 1000))
+    log = spark.range(0, 100_000, numPartitions=8).withColumn(
+        "user", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id") % 1000)
+    )
     joined = log.join(materialize(log.groupBy("user").agg(F.min("id").alias("first"))), "user")
     result = joined.groupBy("user").agg(F.sum(F.col("id") - F.col("first")))
     result.collect()
@@ -149,7 +181,10 @@ def test_collecting_refuses_more_rows_than_promised(spark):
 
 def test_transition_rates_and_wrapped_export(spark):
     routes = small_table(spark, [(list("AAB"), 1), (list("ABB"), 1), ([], 1)], "states array<string>, weight int")
-    assert_rows(sequences.transition_rates(sequences.neighbouring_states(routes)), [("A", "A", 1, 1 / 3), ("A", "B", 2, 2 / 3), ("B", "B", 1, 1.0)])
+    assert_rows(
+        sequences.transition_rates(sequences.neighbouring_states(routes)),
+        [("A", "A", 1, 1 / 3), ("A", "B", 2, 2 / 3), ("B", "B", 1, 1.0)],
+    )
     wide = sequences.wrapped_columns(routes.drop("weight"), "step", max_width=2)
     assert_rows(wide, [(1, "A", "A"), (1, "A", "B"), (3, "B", None), (3, "B", None), (1, None, None)])
 

@@ -25,15 +25,23 @@ def test_a_burst_lies_within_one_clock_hour(spark):
 
 
 def test_a_carton_must_be_larger_on_every_side(spark):
-    catalogue = small_table(spark, [(3, "B3", 5, 5, 5), (1, "B1", 3, 3, 3), (4, "B4", 4, 2, 4), (2, "B2", 4, 4, 2)], cartons.CARTONS_SCHEMA)
+    catalogue = small_table(
+        spark, [(3, "B3", 5, 5, 5), (1, "B1", 3, 3, 3), (4, "B4", 4, 2, 4), (2, "B2", 4, 4, 2)], cartons.CARTONS_SCHEMA
+    )
     items = small_table(spark, [(1, 4, 3, 2), (2, 1, 2, 1), (3, 5, 5, 5)], cartons.ITEMS_SCHEMA)
-    lines = small_table(spark, [(1, 0, 1, 1), (1, 1, 2, 1), (2, 0, 3, 1), (3, 0, 2, 2), (4, 0, 1, 0), (4, 1, None, None)], cartons.LINES_SCHEMA)
+    lines = small_table(
+        spark,
+        [(1, 0, 1, 1), (1, 1, 2, 1), (2, 0, 3, 1), (3, 0, 2, 2), (4, 0, 1, 0), (4, 1, None, None)],
+        cartons.LINES_SCHEMA,
+    )
     expected = [(1, [1, 2, 3], "B2"), (2, [5, 5, 5], "UNFITTED"), (3, [1, 2, 2], "B1"), (4, None, "UNFITTED")]
     assert_rows(cartons.assign_cartons(catalogue, items, lines), expected)
 
 
 def test_one_delivery_in_every_form(spark):
-    order = {"order_id": 1, "review_score": 5, "pay_timestamp": "2019-10-01 00:00:00", "item_det_info": "7:2:10.0;x;9:1:5.5"}
+    order = {
+        "order_id": 1, "review_score": 5, "pay_timestamp": "2019-10-01 00:00:00", "item_det_info": "7:2:10.0;x;9:1:5.5"
+    }
     scans = [("CONSIGN", "00:10"), ("FAILURE", "00:50"), ("SIGNED", "01:40"), ("TRADE_SUCCESS", "01:41")]
     records = [{"order_id": 1, "step_action": action, "step_time": f"2019-10-01 00:{time}"} for action, time in scans]
     inputs = table(spark, "parcel_orders", [order] * 2), table(spark, "parcel_steps", records * 2)
@@ -41,11 +49,18 @@ def test_one_delivery_in_every_form(spark):
     assert rows(sequences.bin_count_sequences(*inputs, bins=4), "states") == [(["1", "0", "1", "1"],)]
     runs = sequences.carried_state_runs(*inputs, bins=10)
     assert rows(runs, "first_bin", "last_bin", "state") == [(0, 1, "ORDERED"), (2, 9, "CONSIGN"), (10, 10, "SIGNED")]
-    assert rows(sequences.gap_sequences(*inputs), "states") == [(["ORDERED"] * 11 + ["CONSIGN"] * 41 + ["FAILURE"] * 51 + ["SIGNED"],)]
+    assert (
+        rows(sequences.gap_sequences(*inputs), "states")
+        == [(["ORDERED"] * 11 + ["CONSIGN"] * 41 + ["FAILURE"] * 51 + ["SIGNED"],)]
+    )
 
 
 def test_the_sample_is_balanced_within_each_lead_time(spark, awkward):
-    delivered = sql_frame("SELECT order_id, lead_bucket, review_score FROM delivered_orders WHERE review_score IN (1, 5)", awkward, "delivered_orders")
+    delivered = sql_frame(
+        "SELECT order_id, lead_bucket, review_score FROM delivered_orders WHERE review_score IN (1, 5)",
+        awkward,
+        "delivered_orders",
+    )
     drawn = orders.parcel_balanced_sample(spark, awkward, most=8).toPandas()
     sizes = delivered.groupby(["lead_bucket", "review_score"]).size().unstack(fill_value=0).min(axis=1).clip(upper=8)
     expected = {(bucket, score): size for bucket, size in sizes.items() for score in (1, 5) if size}
@@ -55,9 +70,19 @@ def test_the_sample_is_balanced_within_each_lead_time(spark, awkward):
 
 def test_tiles_hold_every_pair_once(spark):
     gap = {"gap": lambda left, right: np.abs(np.subtract.outer(left["id"].to_numpy(), right["id"].to_numpy()))}
-    assert_rows(distance_matrix(spark.range(20), "id", gap, block_rows=2), [(a, b, float(b - a)) for a, b in combinations(range(20), 2)])
+    assert_rows(
+        distance_matrix(spark.range(20), "id", gap, block_rows=2),
+        [(a, b, float(b - a)) for a, b in combinations(range(20), 2)],
+    )
     sums = distance_sums(spark.range(20).selectExpr("id", "array(1, id) AS memberships"), "id", gap, block_rows=2)
-    assert_rows(sums, [(a, "gap", group, float(sum(abs(a - b) * b**group for b in range(20)))) for a in range(20) for group in (0, 1)])
+    assert_rows(
+        sums,
+        [
+            (a, "gap", group, float(sum(abs(a - b) * b**group for b in range(20))))
+            for a in range(20)
+            for group in (0, 1)
+        ],
+    )
 
 
 def cheapest_edit(first, second, indel, substitute, anchored=False) -> float:
@@ -94,7 +119,10 @@ def subsequence_gap(*weighted_routes) -> float:
 def test_every_distance_equals_its_definition(spark):
     routes = ["A", "AB", "AAB", "AAB", "ABB", "CABBBAC", "BBCCA", "ACACAC", "CC"]
     swap, states = swap_costs(routes), Counter("".join(routes))
-    moves, starts = Counter(move for route in routes for move in zip(route, route[1:])), Counter("".join(route[:-1] for route in routes))
+    moves, starts = (
+        Counter(move for route in routes for move in zip(route, route[1:])),
+        Counter("".join(route[:-1] for route in routes)),
+    )
 
     def rarity(state):
         return math.log(2 / (1 + states[state] / states.total()))
@@ -106,22 +134,39 @@ def test_every_distance_equals_its_definition(spark):
         return lambda a, b: cheapest_edit(list(tokens(a)), list(tokens(b)), *costs, **options)
 
     def chi_square(a, b):
-        differing = [(place, state) for place, pair in enumerate(zip_longest(a, b, fillvalue="")) if pair[0] != pair[1] for state in pair]
-        return math.sqrt(sum(len(routes) / sum(route[place : place + 1] == state for route in routes) for place, state in differing))
+        differing = [
+            (place, state)
+            for place, pair in enumerate(zip_longest(a, b, fillvalue=""))
+            if pair[0] != pair[1]
+            for state in pair
+        ]
+        return math.sqrt(
+            sum(len(routes) / sum(route[place : place + 1] == state for route in routes) for place, state in differing)
+        )
 
     definitions = {
         "constant": edit(list, lambda x: 1, lambda x, y: 2 * (x != y)),
         "rate": edit(list, lambda x: 1, swap),
         "frequency": edit(list, rarity, lambda x, y: (x != y) * (rarity(x) + rarity(y))),
-        "context": edit(lambda r: zip(r, r[0] + r, r[1:] + r[-1]), lambda x: 0.5 + (swap(x[0], x[1]) + swap(x[0], x[2])) / 4, lambda x, y: swap(x[0], y[0])),
-        "spell": edit(spells, lambda x: (x[1] + 1) / 2, lambda x, y: abs(x[1] - y[1]) / 2 if x[0] == y[0] else swap(x[0], y[0]) + (x[1] + y[1] - 2) / 2),
+        "context": edit(
+            lambda r: zip(r, r[0] + r, r[1:] + r[-1]),
+            lambda x: 0.5 + (swap(x[0], x[1]) + swap(x[0], x[2])) / 4,
+            lambda x, y: swap(x[0], y[0]),
+        ),
+        "spell": edit(
+            spells,
+            lambda x: (x[1] + 1) / 2,
+            lambda x, y: abs(x[1] - y[1]) / 2 if x[0] == y[0] else swap(x[0], y[0]) + (x[1] + y[1] - 2) / 2,
+        ),
         "spell_length": edit(
             lambda r: [(state, length**-0.5) for state, length in spells(r) for _ in range(length)],
             lambda x: x[1],
             lambda x, y: swap(x[0], y[0]) * (x[1] + y[1]) / 2,
         ),
         "transition": edit(
-            lambda r: zip(r, r[1:] + r[-1]), lambda x: (1 + surprise(x)) / 2, lambda x, y: (x != y) * (swap(x[0], y[0]) + surprise(x) + surprise(y)) / 2
+            lambda r: zip(r, r[1:] + r[-1]),
+            lambda x: (1 + surprise(x)) / 2,
+            lambda x, y: (x != y) * (swap(x[0], y[0]) + surprise(x) + surprise(y)) / 2,
         ),
         "time_warp": edit(
             lambda r: zip(r, r[0] + r, range(len(r))),
@@ -134,24 +179,38 @@ def test_every_distance_equals_its_definition(spark):
         "chi_square": chi_square,
     }
     ratings = [5 if route.startswith("A") else 1 for route in routes]
-    distinct = distances.Routes.of(small_table(spark, list(zip(map(list, routes), ratings)), "states array<string>, review_score int"))
-    expected = [(">".join(a), ">".join(b), *(float(measure(a, b)) for measure in definitions.values())) for a, b in combinations(sorted(set(routes)), 2)]
+    distinct = distances.Routes.of(
+        small_table(spark, list(zip(map(list, routes), ratings)), "states array<string>, review_score int")
+    )
+    expected = [
+        (">".join(a), ">".join(b), *(float(measure(a, b)) for measure in definitions.values()))
+        for a, b in combinations(sorted(set(routes)), 2)
+    ]
     assert_rows(distinct.distances(list(definitions)), expected)
 
     def discrepancy(group):
         return sum(definitions["rate"](a, b) for a, b in combinations(group, 2)) / len(group)
 
     within = sum(discrepancy([route for route, own in zip(routes, ratings) if own == rating]) for rating in (1, 5))
-    assert_rows(distances.rating_separation(distinct, ["rate"]), [("rate", discrepancy(routes), within, 1 - within / discrepancy(routes))])
+    assert_rows(
+        distances.rating_separation(distinct, ["rate"]),
+        [("rate", discrepancy(routes), within, 1 - within / discrepancy(routes))],
+    )
 
 
 def test_medoid_clusters_of_all_deliveries(spark, awkward, tmp_path):
-    routes = [tuple(states) for states in sql_frame("SELECT states FROM parcel_step_sequences", awkward, "parcel_step_sequences")["states"]]
+    routes = [
+        tuple(states)
+        for states in sql_frame("SELECT states FROM parcel_step_sequences", awkward, "parcel_step_sequences")["states"]
+    ]
     found = clusters.sequence_clusters(spark, awkward, str(tmp_path)).toPandas()
     assert dict(zip(found["sequence_text"], found["order_count"])) == Counter(map(">".join, routes))
     swap, centres = swap_costs(routes), set(found["medoid"])
     for route in found.itertuples():
-        gaps = {centre: cheapest_edit(route.sequence_text.split(">"), centre.split(">"), lambda state: 1, swap) for centre in centres}
+        gaps = {
+            centre: cheapest_edit(route.sequence_text.split(">"), centre.split(">"), lambda state: 1, swap)
+            for centre in centres
+        }
         assert route.distance == pytest.approx(gaps[route.medoid]) == pytest.approx(min(gaps.values()))
     tried = read_output(tmp_path / "silhouettes.csv").set_index("k")["silhouette"]
     assert sorted(tried.index) == list(range(2, 13)) and set(found["k"]) == {tried.idxmax()} == {len(centres)}
@@ -168,12 +227,18 @@ def test_a_single_route_is_one_cluster(spark):
 def test_the_tree_of_all_deliveries_is_whole(spark, awkward):
     tree = clusters.sequence_ward_tree(spark, awkward, clusters=5).toPandas().sort_values("own_cluster_from")
     assert tree["own_cluster_from"].tolist() == list(range(1, len(tree) + 1))
-    assert tree["height"].iloc[1:].is_monotonic_decreasing and set(tree["cluster"]) == set(tree["sequence_text"].iloc[:5])
+    assert (
+        tree["height"].iloc[1:].is_monotonic_decreasing and set(tree["cluster"]) == set(tree["sequence_text"].iloc[:5])
+    )
 
 
 def test_target_clusters_for_every_k(spark, awkward, tmp_path):
-    rated = sql_frame("FROM parcel_bin_count_sequences WHERE review_score IN (1, 5)", awkward, "parcel_bin_count_sequences")
-    points, five = np.array([[int(state[0]) for state in states] for states in rated["states"]]), rated["review_score"] == 5
+    rated = sql_frame(
+        "FROM parcel_bin_count_sequences WHERE review_score IN (1, 5)", awkward, "parcel_bin_count_sequences"
+    )
+    points, five = (
+        np.array([[int(state[0]) for state in states] for states in rated["states"]]), rated["review_score"] == 5
+    )
     swept = clusters.cluster_target_sweep(spark, awkward, str(tmp_path)).toPandas().sort_values(["k", "cluster_no"])
     assert swept.groupby("k").size().to_dict() == {k: k for k in range(2, 51)}
     for _, own in swept.groupby("k"):
@@ -181,5 +246,11 @@ def test_target_clusters_for_every_k(spark, awkward, tmp_path):
         for cluster in own.itertuples():
             members = nearest == cluster.cluster_no
             assert (cluster.one_star, cluster.five_star) == ((members & ~five).sum(), (members & five).sum())
-            assert np.linalg.norm(points[members].mean(axis=0) - cluster.centre) <= 0.05 and cluster.is_target == (five[members].mean() > 0.6)
-    assert read_output(tmp_path / "targets_by_k.csv")["five_star"].sum() == swept.loc[swept["is_target"], "five_star"].sum()
+            assert (
+                np.linalg.norm(points[members].mean(axis=0) - cluster.centre) <= 0.05
+                and cluster.is_target == (five[members].mean() > 0.6)
+            )
+    assert (
+        read_output(tmp_path / "targets_by_k.csv")["five_star"].sum()
+        == swept.loc[swept["is_target"], "five_star"].sum()
+    )

@@ -13,18 +13,63 @@ def events(spark, *records):
 
 
 def test_the_raw_log_is_cleaned_and_unreadable_rows_are_kept_apart(spark, tmp_path):
-    lines = ["header", '2019-10-06 14:27:45 UTC,view,1,2310000000436208085,x,"a, ""b""",1.5,7,', "2019-11-31 08:00:00 UTC,view,1,2,,,1.5,7,s"]
+    lines = [
+        "header",
+        '2019-10-06 14:27:45 UTC,view,1,2310000000436208085,x,"a, ""b""",1.5,7,',
+        "2019-11-31 08:00:00 UTC,view,1,2,,,1.5,7,s",
+    ]
     (tmp_path / "log.csv").write_text("\n".join(lines))
     cleaned = log.shop_log_clean(spark, f"{tmp_path}/log.csv", f"{tmp_path}/out")
-    assert_rows(cleaned, [(datetime(2019, 10, 6, 14, 27, 45), "view", 1, 2310000000436208085, 'a, "b"', 1.5, 7, "unknown", 10, 6, 14, 27, 7, 134)])
+    assert_rows(
+        cleaned,
+        [
+            (
+                datetime(2019, 10, 6, 14, 27, 45),
+                "view",
+                1,
+                2310000000436208085,
+                'a, "b"',
+                1.5,
+                7,
+                "unknown",
+                10,
+                6,
+                14,
+                27,
+                7,
+                134,
+            )
+        ],
+    )
     assert read_output(tmp_path / "out/rejected_events.csv")["event_time"].tolist() == ["2019-11-31 08:00:00 UTC"]
 
 
 def test_only_events_up_to_the_first_purchase_count(spark):
-    buyer = [(1, 1, "view", 1, 1, 10), (1, 2, "view", 1, 1, 12), (1, 2, "view", 1, 1, 12), (1, 3, "purchase", 2, 2, 5), (1, 4, "view", 3, 1, 7)]
-    summary = behaviour.behaviour_before_purchase(events(spark, *buyer, (2, 1, "view", 1, 1, 10), (2, 2, "remove_from_cart", 1, 1, 10)))
-    measures = ["view_count", "view_products", "view_value", "view_product_value", "remove_value", "purchases", "active_hours", "total_hours", "hours_to_purchase"]
-    assert_rows(summary.select(measures), [(3, 1, 34.0, 22.0, 0.0, 1, 3, 72.0, 48.0), (1, 1, 10.0, 10.0, 10.0, 0, 2, 24.0, None)])
+    buyer = [
+        (1, 1, "view", 1, 1, 10),
+        (1, 2, "view", 1, 1, 12),
+        (1, 2, "view", 1, 1, 12),
+        (1, 3, "purchase", 2, 2, 5),
+        (1, 4, "view", 3, 1, 7),
+    ]
+    summary = behaviour.behaviour_before_purchase(
+        events(spark, *buyer, (2, 1, "view", 1, 1, 10), (2, 2, "remove_from_cart", 1, 1, 10))
+    )
+    measures = [
+        "view_count",
+        "view_products",
+        "view_value",
+        "view_product_value",
+        "remove_value",
+        "purchases",
+        "active_hours",
+        "total_hours",
+        "hours_to_purchase",
+    ]
+    assert_rows(
+        summary.select(measures),
+        [(3, 1, 34.0, 22.0, 0.0, 1, 3, 72.0, 48.0), (1, 1, 10.0, 10.0, 10.0, 0, 2, 24.0, None)],
+    )
 
 
 def test_each_repeat_buyer_weighs_the_same(spark):

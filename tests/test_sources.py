@@ -15,14 +15,17 @@ from tests.support import assert_rows, data_dir, rows, table
 
 def test_csv_keeps_every_value(spark, tmp_path):
     texts = [None, "", " a ", "a,b", '"', '""', "\\", 'a\\"', "a\nb", "a\r\nb", "013", "#x", "é中"]
-    records = [{"text": text, "id": 2**63 - 1, "number": 0.1 + 0.2, "time": datetime(2019, 3, 10, 2, 30, 0, 1)} for text in texts]
+    records = [
+        {"text": text, "id": 2**63 - 1, "number": 0.1 + 0.2, "time": datetime(2019, 3, 10, 2, 30, 0, 1)}
+        for text in texts
+    ]
     original = table(spark, "text string, id bigint, number double, time timestamp_ntz", records)
     files.write_csv(original, f"{tmp_path}/all")
     assert rows(files.read_csv(spark, f"{tmp_path}/a*", original.schema)) == rows(original)
 
 
 def test_word_files_skip_blank_and_broken_lines(spark, tmp_path):
-    (tmp_path / "words.txt").write_text("﻿the\n\n and \nthe\n", encoding="utf-8")
+    (tmp_path / "words.txt").write_text("\ufeffthe\n\n and \nthe\n", encoding="utf-8")
     (tmp_path / "vectors.txt").write_text("2 2\ncat 1 -0.5\ndog 1 x\nbird 1 2 3\n")
     listed = stop_word_list(spark, f"{tmp_path}/words.txt")
     words = table(spark, "word string", [{"word": "the"}, {"word": "and"}, {"word": "cat"}])

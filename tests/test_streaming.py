@@ -27,7 +27,13 @@ def deliver(spark, tmp_path, configure):
 def test_a_late_row_joins_two_sessions_even_if_its_batch_is_replayed(spark, deliver, tmp_path, monkeypatch):
     def arrive(*times):
         records = [{"action_time": time} for time in times]
-        return deliver("bank_journey", records, actor_id="a", event_name="atm_transaction", attrs=json.dumps({"action": {"twd_amt": "10"}}))
+        return deliver(
+            "bank_journey",
+            records,
+            actor_id="a",
+            event_name="atm_transaction",
+            attrs=json.dumps({"action": {"twd_amt": "10"}}),
+        )
 
     inbox = arrive(0, 2 * DAY, 3 * DAY + 1)
     assert bank.stream_bank_sessions(spark, inbox, f"{tmp_path}/out").count() == 3
@@ -49,12 +55,19 @@ def test_a_burst_grows_across_batches_and_counts_copies_once(spark, deliver, tmp
         records = [{"order_id": minute, "pay_timestamp": f"2019-10-01 10:{minute:02}:00"} for minute in minutes]
         inbox = deliver("parcel_orders", records, merchant_id=1, buyer_id=2)
     alerts = parcels.stream_order_bursts(spark, inbox, f"{tmp_path}/out", files_per_batch=1)
-    assert rows(alerts) == [(1, 2, datetime(2019, 10, 1, 10), 4, datetime(2019, 10, 1, 10, 5), datetime(2019, 10, 1, 10, 59))]
+    assert (
+        rows(alerts)
+        == [(1, 2, datetime(2019, 10, 1, 10), 4, datetime(2019, 10, 1, 10, 5), datetime(2019, 10, 1, 10, 59))]
+    )
 
 
 def test_an_older_scan_does_not_replace_the_current_step(spark, deliver, tmp_path):
     for scans in ([("SIGNED", 5), ("FAILURE", 5)], [("CONSIGN", 1), ("SIGNED", 5), (None, 9), ("GOT", 99)]):
-        inbox = deliver("parcel_steps", [{"step_action": action, "step_time": f"2019-10-{day:02} 00:00:00"} for action, day in scans], order_id=1)
+        inbox = deliver(
+            "parcel_steps",
+            [{"step_action": action, "step_time": f"2019-10-{day:02} 00:00:00"} for action, day in scans],
+            order_id=1,
+        )
         status = parcels.stream_parcel_status(spark, inbox, f"{tmp_path}/out")
     assert rows(status) == [(1, "SIGNED", datetime(2019, 10, 5), 3, 1, datetime(2019, 10, 1), datetime(2019, 10, 5))]
     assert spark.read.parquet(f"{tmp_path}/out/unreadable_scans").count() == 2

@@ -35,7 +35,12 @@ def parsed(spark, awkward):
 @pytest.fixture(scope="module")
 def counts(parsed):
     return {
-        url: Counter(words(page.body_text) + 2 * words(page.description) + 20 * words(page.title) + 30 * words(unquote(urlsplit(url).path)))
+        url: Counter(
+            words(page.body_text)
+            + 2 * words(page.description)
+            + 20 * words(page.title)
+            + 30 * words(unquote(urlsplit(url).path))
+        )
         for url, page in parsed.items()
     }
 
@@ -43,27 +48,39 @@ def counts(parsed):
 @pytest.fixture(scope="module")
 def scores(counts):
     holding = Counter(word for own in counts.values() for word in own)
-    weights = {url: {word: tf * (math.log((1 + len(counts)) / (1 + holding[word])) + 1) for word, tf in own.items()} for url, own in counts.items()}
-    return {url: {word: weight / math.hypot(*own.values()) for word, weight in own.items()} for url, own in weights.items()}
+    weights = {
+        url: {word: tf * (math.log((1 + len(counts)) / (1 + holding[word])) + 1) for word, tf in own.items()}
+        for url, own in counts.items()
+    }
+    return {
+        url: {word: weight / math.hypot(*own.values()) for word, weight in own.items()} for url, own in weights.items()
+    }
 
 
 def test_keywords(spark, awkward, scores):
     best = {url: sorted(own.items(), key=lambda entry: (-entry[1], entry[0]))[:10] for url, own in scores.items()}
-    assert_rows(articles.article_keywords(spark, awkward), [(url, rank, *entry) for url in best for rank, entry in enumerate(best[url], 1)])
+    assert_rows(
+        articles.article_keywords(spark, awkward),
+        [(url, rank, *entry) for url in best for rank, entry in enumerate(best[url], 1)],
+    )
 
 
 def test_sentences(spark, awkward, parsed):
     expected = [
         (url, number, sentence, " ".join(regex.sub(r"[^\p{L}\p{Nd} ]", "", sentence.lower()).split()))
         for url, page in parsed.items()
-        for number, sentence in enumerate(filter(None, (piece.strip(" ") for piece in regex.split("[?!。！？]", page.body_text))), 1)
+        for number, sentence in enumerate(filter(None, regex.split(" *[?!。！？] *", page.body_text)), 1)
     ]
     assert_rows(articles.article_sentences(spark, awkward), expected)
 
 
 def test_weighted_vectors(spark, awkward, counts, scores, tmp_path):
-    vectors = {word: np.array([len(word), place / 7]) for place, word in enumerate(sorted(set().union(*counts.values()))[::3])}
-    (tmp_path / "vectors.txt").write_text("".join(f"{word} {x} {y}\n" for word, (x, y) in vectors.items()), encoding="utf-8")
+    vectors = {
+        word: np.array([len(word), place / 7]) for place, word in enumerate(sorted(set().union(*counts.values()))[::3])
+    }
+    (tmp_path / "vectors.txt").write_text(
+        "".join(f"{word} {x} {y}\n" for word, (x, y) in vectors.items()), encoding="utf-8"
+    )
     expected = []
     for url, own in counts.items():
         known = {word: tf for word, tf in own.items() if word in vectors}
@@ -100,11 +117,18 @@ def test_words_used_together_get_near_vectors(spark, tmp_path):
 
 def test_approximate_neighbours_reach_their_recall(spark, awkward):
     exact = sql_frame("FROM nearest_terms", awkward, "nearest_terms")
-    found = terms.nearest_terms_approx(spark, awkward).toPandas().sort_values(["vec_id", "cosine", "neighbour_id"], ascending=[True, False, True])
+    found = (
+        terms.nearest_terms_approx(spark, awkward)
+        .toPandas()
+        .sort_values(["vec_id", "cosine", "neighbour_id"], ascending=[True, False, True])
+    )
     shared = exact.merge(found, on=["vec_id", "neighbour_id"])
     assert 0.8 <= len(shared) / len(exact) < 1
     np.testing.assert_allclose(shared["cosine_x"], shared["cosine_y"], atol=1e-12)
-    assert (found["neighbour_rank"] == found.groupby("vec_id").cumcount() + 1).all() and found["neighbour_rank"].max() == 20
+    assert (
+        (found["neighbour_rank"] == found.groupby("vec_id").cumcount() + 1).all()
+        and found["neighbour_rank"].max() == 20
+    )
 
 
 def test_the_rating_model_beats_guessing(spark, tmp_path):
@@ -119,14 +143,21 @@ def test_title_pairs(spark):
     records = [("a", "茶x綠茶！", "It's tea, won't spoil"), ("b", "tea", "?"), ("c", "茶", "")]
     pairs = titles.title_pairs(small_table(spark, records, "url string, title string, english_title string"))
     target_ids = [0, 3, 2, 6, 7, 4, 5, 1]
-    expected = [("a", "茶綠茶", "it is tea will not spoil", [1, 0, 1], target_ids, target_ids[1:]), ("b", "", "", [], [0, 1], [1])]
+    expected = [
+        ("a", "茶綠茶", "it is tea will not spoil", [1, 0, 1], target_ids, target_ids[1:]), ("b", "", "", [], [0, 1], [1])
+    ]
     assert_rows(titles.encode_pairs(pairs, Outputs(spark)), expected)
 
 
-@pytest.mark.parametrize(("job", "gaps"), [(titles.title_pair_encoding, ["", " "]), (titles.title_pair_encoding_to_chinese, [" ", ""])])
+@pytest.mark.parametrize(
+    ("job", "gaps"), [(titles.title_pair_encoding, ["", " "]), (titles.title_pair_encoding_to_chinese, [" ", ""])]
+)
 def test_title_ids_spell_their_texts(spark, awkward, tmp_path, job, gaps):
     encoded = job(spark, awkward, str(tmp_path)).collect()
-    source, target = (dict(rows(spark.read.parquet(f"{tmp_path}/{side}_vocabulary"), "token_id", "token")) for side in ("source", "target"))
+    source, target = (
+        dict(rows(spark.read.parquet(f"{tmp_path}/{side}_vocabulary"), "token_id", "token"))
+        for side in ("source", "target")
+    )
     assert encoded and list(target.values()) == sorted(target.values())
     for pair in encoded:
         assert gaps[0].join(map(source.get, pair.source_ids)) == pair.source_text
@@ -136,7 +167,9 @@ def test_title_ids_spell_their_texts(spark, awkward, tmp_path, job, gaps):
 def test_segmentation_finds_recurring_words_and_obeys_the_user(spark):
     phrases = [list(chosen) for chosen in combinations(["綠茶", "保溫杯", "大容量", "不鏽鋼", "禮盒"], 3)]
     phrases += [phrase[::-1] for phrase in phrases] + [["新", "500ml", "綠茶", "tea"], ["綠", "茶壺蓋子墊"], []]
-    texts = small_table(spark, [(place, "".join(phrase) or None) for place, phrase in enumerate(phrases)], "id int, text string")
+    texts = small_table(
+        spark, [(place, "".join(phrase) or None) for place, phrase in enumerate(phrases)], "id int, text string"
+    )
     assert_rows(segment(texts, ["id"], small_table(spark, [("茶壺蓋子墊",)], "word string")), enumerate(phrases))
 
 
@@ -160,10 +193,17 @@ def test_reader_profiles_and_their_words_by_segment(spark, awkward, parsed):
     def joined(urls: list[str], field: str) -> str:
         return " / ".join(sorted({parsed[url][field] for url in urls if url in parsed} - {""}))
 
-    profiles = {user: (len(urls), joined(urls, "title"), joined(urls, "keywords")) for user, urls in readers.itertuples(index=False)}
-    assert_rows(reading.reader_content_profiles(spark, awkward), [(user, *profile) for user, profile in profiles.items()])
+    profiles = {
+        user: (len(urls), joined(urls, "title"), joined(urls, "keywords"))
+        for user, urls in readers.itertuples(index=False)
+    }
+    assert_rows(
+        reading.reader_content_profiles(spark, awkward), [(user, *profile) for user, profile in profiles.items()]
+    )
 
-    labels = sql_frame("SELECT user_id, user_group, vip FROM audience_labels WHERE shop_id = 1347", awkward, "audience_labels")
+    labels = sql_frame(
+        "SELECT user_id, user_group, vip FROM audience_labels WHERE shop_id = 1347", awkward, "audience_labels"
+    )
     read = Counter(
         (segment_name, word)
         for user, group, vip in labels[labels["user_id"].isin(profiles)].itertuples(index=False)

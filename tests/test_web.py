@@ -15,20 +15,25 @@ def pages(spark, kind, *records):
 
 
 def linked(text):
-    return {"html": f'<script type="application/ld+json">{text}</script><script type="application/ld+json">{{"keywords": "later"}}</script>'}
+    scripts = (f'<script type="application/ld+json">{content}</script>' for content in (text, '{"keywords": "later"}'))
+    return {"html": "".join(scripts)}
 
 
 def test_articles_take_their_first_non_empty_source(spark):
     complete = """<head><META content='A &amp; "B" > C' PROPERTY=og:title><meta name="description" content="">
         <meta property="og:description" content=" kept "/><meta property="og:title" content="second"></head>
-        <body> one<!-- <b>no</b> --><b>two</b>\n\t&lt;3&nbsp;<script>if (1 < 2) "</p>"</script><style>p {}</style></i><p>end"""
+        <body> one<!-- <b>no</b> --><b>two</b>\n\t&lt;3&nbsp;<script>if (1 < 2) "</p>"</script><style>
+        p {}</style></i><p>end"""
     parsed = articles.parse_articles(
         pages(
             spark,
             "article",
             {"html": complete},
             linked('[1, {"datePublished": "d1", "keywords": ["a", "b"]}]'),
-            linked('{"datePublished": 5, "dateModified": "top", "@graph": [{}, {"datePublished": "d2", "dateModified": "inner"}]}'),
+            linked(
+                '{"datePublished": 5, "dateModified": "top", '
+                '"@graph": [{}, {"datePublished": "d2", "dateModified": "inner"}]}'
+            ),
             linked('{"datePublished": "cut'),
             {"html": "<body>" + "<div>" * 5000 + "deep"},
         )
@@ -47,7 +52,9 @@ def test_articles_take_their_first_non_empty_source(spark):
 
 def test_the_latest_good_fetch_counts(spark):
     later = datetime(2020, 4, 2)
-    fetches = [{"html": "a", "fetched_at": later}, {"html": "b", "fetched_at": later}, {"html": "c"}, {"fetched_at": later}]
+    fetches = [
+        {"html": "a", "fetched_at": later}, {"html": "b", "fetched_at": later}, {"html": "c"}, {"fetched_at": later}
+    ]
     parsed = articles.parse_articles(pages(spark, "article", *({"url": "same", **fetch} for fetch in fetches)))
     assert rows(parsed, "fetch_id") == [(2,)]
 
@@ -66,8 +73,14 @@ def test_stored_articles_equal_a_reading_by_patterns(spark, awkward, tmp_path):
 
 
 def test_products_in_both_layouts(spark):
-    desktop = '<h1>Shop</h1><p class="path">no</p><div id=crumbs><a>A</a> <a>B</a></div><div class="wide product-note"><h1> 茶 </h1></div>'
-    mobile = '<META content="Tea" name=english-title><div class="product-note"></div><h1>no</h1><i id="goods-name">T</i><p class="path">C'
+    desktop = (
+        '<h1>Shop</h1><p class="path">no</p><div id=crumbs><a>A</a> <a>B</a></div>'
+        '<div class="wide product-note"><h1> 茶 </h1></div>'
+    )
+    mobile = (
+        '<META content="Tea" name=english-title><div class="product-note"></div>'
+        '<h1>no</h1><i id="goods-name">T</i><p class="path">C'
+    )
     parsed = products.parse_products(
         pages(
             spark,
@@ -77,7 +90,9 @@ def test_products_in_both_layouts(spark):
             {"html": '<div class="product-notes"><h1>sold out</h1></div>'},
         )
     )
-    assert_rows(parsed.drop("url"), [(1, 12, "7", "茶", "A B", ""), (2, None, "", "T", "C", "Tea"), (3, None, "", "", "", "")])
+    assert_rows(
+        parsed.drop("url"), [(1, 12, "7", "茶", "A B", ""), (2, None, "", "T", "C", "Tea"), (3, None, "", "", "", "")]
+    )
 
 
 def test_a_restart_leaves_earlier_product_slices_alone(spark, awkward, tmp_path):
@@ -90,14 +105,29 @@ def test_a_restart_leaves_earlier_product_slices_alone(spark, awkward, tmp_path)
 
 def test_search_results_and_their_rank_factors(spark):
     page = """<div class="gallery"></div>
-        <div class="g top"><a href="/?a=1&amp;b=ab"><h3>ABab <em>x</em></h3></a><div><div class="stars review"></div><div class=qa></div></div></div>
+        <div class="g top"><a href="/?a=1&amp;b=ab"><h3>ABab <em>x</em></h3></a>
+        <div><div class="stars review"></div><div class=qa></div></div></div>
         <div class="g"><span class="st">ab</span><h3>ab</h3></div><div class="g"></div>"""
-    results = search.parse_results(pages(spark, "search", {"url": "https://find.example/?q=Ab+x", "html": page}, {"html": "none"}))
+    results = search.parse_results(
+        pages(spark, "search", {"url": "https://find.example/?q=Ab+x", "html": page}, {"html": "none"})
+    )
     assert_rows(
         results.drop("fetch_id"),
-        [(0, "Ab x", "ABab x", "", "/?a=1&b=ab", 0, 1, 1), (1, "Ab x", "ab", "ab", "", 0, 0, 0), (2, "Ab x", "", "", "", 0, 0, 0)],
+        [
+            (0, "Ab x", "ABab x", "", "/?a=1&b=ab", 0, 1, 1),
+            (1, "Ab x", "ab", "ab", "", 0, 0, 0),
+            (2, "Ab x", "", "", "", 0, 0, 0),
+        ],
     )
     factors = search.rank_factors(results).drop("fetch_id")
     chosen = factors.where(F.col("factor").isin("title_first", "title_phrase", "description_first", "snippets"))
-    assert_rows(chosen, [("title_first", 3, -1.0), ("title_phrase", 1, -(0.75**0.5)), ("description_first", 1, 0.0), ("snippets", 0, 0.0)])
+    assert_rows(
+        chosen,
+        [
+            ("title_first", 3, -1.0),
+            ("title_phrase", 1, -(0.75**0.5)),
+            ("description_first", 1, 0.0),
+            ("snippets", 0, 0.0),
+        ],
+    )
     assert factors.count() == 12
