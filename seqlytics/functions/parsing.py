@@ -46,15 +46,23 @@ def parse_decimal(text: ColumnLike) -> Column:
     return F.when(matches(text, DECIMAL_FORM), finite(column(text).try_cast("double")))
 
 
-def json_text(document: ColumnLike, path: str) -> Column:
-    """A member of a document from ``try_parse_json``, as text."""
-    return F.try_variant_get(document, path, "string")
+def json_document(text: ColumnLike) -> Column:
+    """JSON parsed once for ``json_text`` and ``json_number``, null if it is malformed.
+
+    Spark's parser stops at the end of the first value. Inside brackets, text after it is an error too.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def json_text(document: ColumnLike, member: str) -> Column:
+    """A member, named like ``outer.inner``, as text."""
+    return F.try_variant_get(document, f"$[0].{member}", "string")
 
 
-def json_number(document: ColumnLike, path: str) -> Column:
+def json_number(document: ColumnLike, member: str) -> Column:
     """A member that is a finite JSON number or plain decimal text."""
-    text = json_text(document, path)
-    has_exponent = F.schema_of_variant(F.try_variant_get(document, path, "variant")) == "DOUBLE"
+    text = json_text(document, member)
+    has_exponent = F.schema_of_variant(F.try_variant_get(document, f"$[0].{member}", "variant")) == "DOUBLE"
     return F.coalesce(parse_decimal(text), F.when(has_exponent, finite(text.try_cast("double"))))
 
 

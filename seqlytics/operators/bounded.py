@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect all rows of a small table, and fail rather than go on if there are more than ``limit``."""
-    rows = df.coalesce(1).take(limit + 1)
+    rows = df.take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"expected at most {limit} {what}")
     return rows

@@ -147,7 +147,10 @@ class OrderedGroups:
         return self.frame.drop(_SLICE)
 
     def _one_task_per_slice(self) -> DataFrame:
-        """Stored ranges are equally large, and hashing them would put several into one task."""
+        """Stored ranges are equally large, and hashing them would put several into one task.
+
+        A table so small that adaptive execution made one range of it needs no shuffle at all.
+        """
         if self.is_placed:
             return self.frame
         return self.frame.coalesce(1) if self.slice_count == 1 else self.frame.repartitionById(self.slice_count, _SLICE)

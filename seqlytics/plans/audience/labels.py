@@ -152,5 +152,5 @@ def audience_labels_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audience_frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each shop's users come and buy, to judge whether the cuts between its groups make sense."""
+    """Show how often each shop's users come and buy, to see whether the cuts between its groups make sense."""
     return frequency_table(read_traffic(spark, data_dir))

@@ -156,4 +156,4 @@ def ad_cross_shop_extract(
     visitors = visitors_of(log.read_shards(spark, data_dir, "ad_log", first_shard, last_shard), client)
     traffic = read_traffic(spark, data_dir, first_shard, last_shard)
     followed = follow_visitors(traffic, visitors, read_table(spark, data_dir, "shop_industries"))
-    return Outputs(spark, out_dir).publish(f"visitors_of_{client}", followed)
+    return Outputs(spark, out_dir).export(f"visitors_of_{client}", followed)

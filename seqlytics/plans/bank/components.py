@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from seqlytics.functions.arrays import collect_ordered
 from seqlytics.functions.text import LETTER_OR_DIGIT, words
 from seqlytics.ml.pca import sparse_components
-from seqlytics.plans.bank.features import clean_transactions, transaction_features
-from seqlytics.plans.bank.journey import read_transactions, with_attributes
+from seqlytics.plans.bank.features import read_features
+from seqlytics.plans.bank.journey import with_attributes
 from seqlytics.sources.tables import read_table
 from seqlytics.sources.workspace import materialize
 
@@ -58,4 +58,4 @@ def bank_location_components(spark: SparkSession, data_dir: str, count: int = 5)
 
 def bank_action_components(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
     """Encode the action classes as fewer numbers than one-hot columns would need."""
-    return action_components(transaction_features(clean_transactions(read_transactions(spark, data_dir))), count)
+    return action_components(read_features(spark, data_dir), count)

@@ -29,6 +29,10 @@ ACTION_CLASSES = ("bill", "transfer", "subscription", "withdrawal", "inquiry", "
 
 COMPARED_FEATURES = ("is_weekend", "period_of_day", "location_class", "action_class", "cash_flow")
 
+FEATURES_SCHEMA = """
+    actor_id string, action_time bigint, risk_label int, amount double, is_cross_bank int, is_self_transfer int,
+    is_exchange int, is_weekend int, period_of_day int, location_class string, action_class string, cash_flow int"""
+
 Keywords = Sequence[str] | Mapping[str, Sequence[str]]
 
 
@@ -86,10 +90,8 @@ def with_scaled_amount(features: DataFrame) -> DataFrame:
 
 
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scaled transaction features of a data folder."""
-    return with_scaled_amount(
-        materialize(transaction_features(clean_transactions(journey.read_transactions(spark, data_dir))))
-    )
+    """The unscaled transaction features of a data folder."""
+    return transaction_features(clean_transactions(journey.read_transactions(spark, data_dir)))
 
 
 def actor_labels(features: DataFrame) -> DataFrame:
@@ -189,4 +191,4 @@ def bank_actor_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare when, where and how normal and flagged accounts transact."""
-    return label_shares(transaction_features(clean_transactions(journey.read_transactions(spark, data_dir))))
+    return label_shares(read_features(spark, data_dir))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlytics.functions.parsing import json_number, json_text
-from seqlytics.sources.files import read_csv
+from seqlytics.functions.parsing import json_document, json_number, json_text
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.tables import register_table
 from seqlytics.sources.workspace import materialize_all
@@ -27,9 +26,9 @@ ATTRIBUTES = {
 
 def with_attributes(journey: DataFrame) -> DataFrame:
     """Add ``twd_amt`` and the text members of ``attrs`` as columns. Malformed JSON gives nulls."""
-    texts = {name: json_text("_attrs", f"$.{parent}.{name}") for parent, names in ATTRIBUTES.items() for name in names}
-    parsed = journey.withColumn("_attrs", F.try_parse_json("attrs"))
-    return parsed.withColumns({"twd_amt": json_number("_attrs", "$.action.twd_amt"), **texts}).drop("_attrs")
+    texts = {name: json_text("_attrs", f"{parent}.{name}") for parent, names in ATTRIBUTES.items() for name in names}
+    parsed = journey.withColumn("_attrs", json_document("attrs"))
+    return parsed.withColumns({"twd_amt": json_number("_attrs", "action.twd_amt"), **texts}).drop("_attrs")
 
 
 def extract_transactions(
@@ -96,5 +95,4 @@ def bank_journey_extract(
 ) -> DataFrame:
     """Write the labelled transactions as CSV, named by their months, and return what was stored."""
     extract = read_transactions(spark, data_dir, first_month, last_month, label_month)
-    path = Outputs(spark, out_dir).csv(f"journey_{first_month}_{last_month}_labels_{label_month}", extract)
-    return read_csv(spark, path, extract.schema)
+    return Outputs(spark, out_dir).export(f"journey_{first_month}_{last_month}_labels_{label_month}", extract)

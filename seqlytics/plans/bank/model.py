@@ -14,7 +14,6 @@ from seqlytics.ml.metrics import class_report, confusion_matrix
 from seqlytics.ml.oversampling import repeat_rare_classes
 from seqlytics.operators import ordered
 from seqlytics.plans.bank import features as bank_features
-from seqlytics.plans.bank.journey import read_transactions
 from seqlytics.plans.bank.sequences import split_actors
 from seqlytics.session import map_together, run_together
 from seqlytics.sources.outputs import Outputs
@@ -76,8 +75,8 @@ def best_classifier(actors: DataFrame, seed: int = 0) -> Classifier:
 
 def bank_laundering_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Classify every customer, save the best model and report its quality on the test customers."""
-    features = bank_features.transaction_features(bank_features.clean_transactions(read_transactions(spark, data_dir)))
-    actors = materialize(split_actors(materialize(history_summaries(materialize(features))), seed))
+    summaries = materialize(history_summaries(materialize(bank_features.read_features(spark, data_dir))))
+    actors = split_actors(summaries, seed)
     classifier = best_classifier(actors, seed)
 
     out = Outputs(spark, out_dir)

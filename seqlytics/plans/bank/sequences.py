@@ -11,7 +11,7 @@ from seqlytics.functions.times import SECONDS_PER_DAY
 from seqlytics.operators.sampling import stratified_split
 from seqlytics.operators.scaling import z_scores
 from seqlytics.operators.timeseries import sessionize
-from seqlytics.plans.bank.features import actor_labels, read_features
+from seqlytics.plans.bank.features import FEATURES_SCHEMA, actor_labels, read_features, with_scaled_amount
 from seqlytics.session import run_together
 from seqlytics.sources.files import read_json
 from seqlytics.sources.outputs import Outputs
@@ -92,9 +92,13 @@ def training_tensors(records: DataFrame, seed: int = 0) -> DataFrame:
 def bank_actor_sequences(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feature_table: str = "features"
 ) -> DataFrame:
-    """Write the customers' sequences as JSON, and replace the feature table by one with gaps and sessions."""
+    """Write the customers' sequences as JSON, and replace the feature table by one with gaps and sessions.
+
+    ``feature_table`` names a table in ``out_dir`` from ``bank_transaction_features``. It is built if it is missing.
+    """
     out = Outputs(spark, out_dir)
-    steps = with_sessions(read_features(spark, data_dir))
+    features = out.resume(feature_table, FEATURES_SCHEMA, lambda: read_features(spark, data_dir))
+    steps = with_sessions(with_scaled_amount(features))
     stored, _ = run_together(
         spark,
         lambda: out.table(feature_table, steps, replace=True),
@@ -107,6 +111,7 @@ def bank_training_tensors(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Store padded tensors and labels per split, from the customers' JSON records, which are written if missing."""
     out = Outputs(spark, out_dir)
     if not out.has("actor_sequences.json"):
-        out.json("actor_sequences", actor_records(with_sessions(read_features(spark, data_dir))))
+        features = with_scaled_amount(materialize(read_features(spark, data_dir)))
+        out.json("actor_sequences", actor_records(with_sessions(features)))
     records = read_json(spark, out.path("actor_sequences.json"), RECORD_SCHEMA)
     return out.table("tensors", training_tensors(records, seed), partition_by=["split"])

@@ -113,9 +113,9 @@ def patient_predictions(windows: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", flag(F.col("probability") >= 0.5))
 
 
-def forward_selection(windows: DataFrame, rounds: int = 4, seed: int = 0) -> DataFrame:
+def forward_selection(windows: DataFrame, signal_count: int = 4, seed: int = 0) -> DataFrame:
     """Add one signal at a time: the one whose linear discriminant has the best F1 on the other half of the patients."""
-    halves = group_split(windows, "patient_id", {"judge": 0.5}, seed)
+    halves = group_split(windows, "patient_id", {"validation": 0.5}, seed)
     examples = halves.select("split", F.flatten("history").alias("inputs"), F.col("hypotension").alias("label"))
     moments = ClassMoments.of(examples.where(F.col("split") == "train"), HISTORY_LENGTH * len(SIGNALS))
 
@@ -125,10 +125,10 @@ def forward_selection(windows: DataFrame, rounds: int = 4, seed: int = 0) -> Dat
         )
 
     chosen, report = [], []
-    for round_no in range(1, rounds + 1):
+    for round_no in range(1, signal_count + 1):
         candidates = sorted(set(SIGNALS) - set(chosen))
         counts = confusion_counts(
-            examples.where(F.col("split") == "judge"), [model([*chosen, signal]) for signal in candidates]
+            examples.where(F.col("split") == "validation"), [model([*chosen, signal]) for signal in candidates]
         )
         scores = [2 * tp / (2 * tp + fp + fn or 1) for tp, fp, fn, _ in counts]
         chosen.append(candidates[scores.index(max(scores))])
@@ -164,6 +164,8 @@ def hypotension_patient_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return patient_predictions(dialysis_measurement_windows(spark, data_dir))
 
 
-def hypotension_forward_selection(spark: SparkSession, data_dir: str, rounds: int = 4, seed: int = 0) -> DataFrame:
+def hypotension_forward_selection(
+    spark: SparkSession, data_dir: str, signal_count: int = 4, seed: int = 0
+) -> DataFrame:
     """Find the few signals that predict a fall best."""
-    return forward_selection(materialize(dialysis_measurement_windows(spark, data_dir)), rounds, seed)
+    return forward_selection(materialize(dialysis_measurement_windows(spark, data_dir)), signal_count, seed)

@@ -119,7 +119,7 @@ def dialysis_machine_downsample(
 ) -> DataFrame:
     """Write each session's machine channels as bucket means, and return them with one row per channel."""
     means = machine_means(read_table(spark, data_dir, "dialysis_records"), bucket_seconds)
-    stored = Outputs(spark, out_dir).publish(f"machine_means_{bucket_seconds}s", means)
+    stored = Outputs(spark, out_dir).export(f"machine_means_{bucket_seconds}s", means)
     return stored.unpivot(
         [*SESSION, "bucket_no", "readings", "first_second"], MACHINE_CHANNELS, "channel", "mean_value"
     ).select(
@@ -139,7 +139,7 @@ def dialysis_fill_and_deltas(spark: SparkSession, data_dir: str, out_dir: str |
     """Write the stored integrated table, which is built first if missing, with gaps filled and trends added."""
     out = Outputs(spark, out_dir)
     integrated = out.resume("integrated", INTEGRATED_SCHEMA, lambda: read_integrated(spark, data_dir))
-    return out.publish("with_deltas", fill_and_add_trends(integrated))
+    return out.export("with_deltas", fill_and_add_trends(integrated))
 
 
 def dialysis_measurement_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,8 @@ TEXT_VECTORS = {"text_vector": ("tokens", 10), "hashtag_vector": ("hashtags", 5)
 def score_goals(posts: DataFrame, seed: int = 0) -> DataFrame:
     """Add a ``split`` to stored posts with ``features``, and one probability per goal as ``probabilities``."""
     split = stratified_split(posts, "line_id", ["source_file"], {"test": TEST_SHARE}, seed)
-    examples = materialize(
-        split.withColumn("split", F.when(F.col("source_file") == "scoring", "predict").otherwise(F.col("split")))
-    )
+    is_scoring = F.col("source_file") == "scoring"
+    examples = split.withColumn("split", F.when(is_scoring, "predict").otherwise(F.col("split")))
     train = examples.where(F.col("split") == "train")
     classifiers = map_together(
         posts.sparkSession,
@@ -54,9 +53,9 @@ def by_goal(scored: DataFrame) -> DataFrame:
 
 def context_predictions(lines: DataFrame, seed: int = 0) -> DataFrame:
     """Score every valid line by its media, links, domain and the two accounts' followers."""
-    features = materialize(post_features(lines))
+    features = post_features(lines)
     inputs = [signed_log(name) for name in features.drop(*IDS, *GOALS).columns]
-    return score_goals(features.select(*IDS, *GOALS, feature_vector(inputs).alias("features")), seed)
+    return score_goals(materialize(features.select(*IDS, *GOALS, feature_vector(inputs).alias("features"))), seed)
 
 
 def text_predictions(lines: DataFrame, out: Outputs, seed: int = 0) -> DataFrame:

@@ -44,4 +44,4 @@ def order_brushing_suspects(
 ) -> DataFrame:
     """Write every merchant's suspect buyers from a CSV export of the orders."""
     orders = read_csv(spark, orders_csv, SCHEMAS["parcel_orders"])
-    return Outputs(spark, out_dir).publish("suspects", suspects_by_merchant(orders, min_orders))
+    return Outputs(spark, out_dir).export("suspects", suspects_by_merchant(orders, min_orders))

@@ -147,7 +147,7 @@ def parcel_order_summary(spark: SparkSession, orders_csv: str, steps_csv: str, o
     """Write the order summary from the raw, headerless order and scan files."""
     orders = read_csv(spark, orders_csv, SCHEMAS["parcel_orders"], header=False)
     steps = read_csv(spark, steps_csv, SCHEMAS["parcel_steps"], header=False)
-    return Outputs(spark, out_dir).publish("order_summary", order_summary(orders, steps))
+    return Outputs(spark, out_dir).export("order_summary", order_summary(orders, steps))
 
 
 def parcel_review_shares(spark: SparkSession, data_dir: str) -> DataFrame:

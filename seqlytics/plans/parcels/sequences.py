@@ -28,9 +28,9 @@ def is_readable_scan() -> Column:
 
 
 def delivery_steps(scans: DataFrame) -> DataFrame:
-    """The ``order_id``, ``step_at`` and ``step_action`` of each distinct readable scan, of a table or a stream."""
+    """The distinct readable scans of a table or a stream, with their time as ``step_at``."""
     timed = scans.withColumn("step_at", once(parse_time("step_time"))).drop("step_time")
-    return timed.dropna(subset=["step_at", "step_action"]).distinct().select("order_id", "step_at", "step_action")
+    return timed.dropna(subset=["step_at", "step_action"]).distinct()
 
 
 def _reviewed(orders: DataFrame, *columns: Column) -> DataFrame:
@@ -70,9 +70,8 @@ def step_transitions(orders: DataFrame, scans: DataFrame) -> DataFrame:
     consigned, signed = (F.bool_or(F.col("step_action") == action) for action in (CONSIGN, SIGNED))
     complete = milestones.agg((consigned & signed).alias("complete"))
     wanted = materialize(complete.where("complete").join(_reviewed(orders), "order_id").select("order_id"))
-    steps = ordered.split_by_range(
-        delivery_steps(scans).join(wanted, "order_id"), ["order_id"], ["step_at", "step_action"]
-    )
+    distinct = delivery_steps(scans).select("order_id", "step_at", "step_action", F.xxhash64("*").alias("tie"))
+    steps = ordered.split_by_range(distinct.join(wanted, "order_id"), ["order_id"], ["step_at", "step_action", "tie"])
     moves = steps.add(from_state=ordered.previous("step_action")).rows().withColumnRenamed("step_action", "to_state")
     return sequences.transition_rates(moves.dropna().withColumn("weight", F.lit(1)))
 

@@ -176,13 +176,18 @@ def purchase_power_train(
     return PurchasePowerRun(Outputs(spark, out_dir), data_dir, first_shard, last_shard, month).train()
 
 
-def purchase_power_predict(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    first_shard: str = purchases.FIRST_SHARD,
-    last_shard: str = purchases.LAST_SHARD,
-    month: str = features.MONTH_TO_PREDICT,
+def purchase_power_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None, first_shard: str, last_shard: str, month: str
 ) -> DataFrame:
-    """Run extract, transform, train and predict, going on from the stages that ``out_dir`` already holds."""
+    """Run extract, transform, train and predict for a shard range and a month, neither of which may be left out.
+
+    The run goes on from the stages that ``out_dir`` already holds.
+    """
     return PurchasePowerRun(Outputs(spark, out_dir), data_dir, first_shard, last_shard, month).predict()
+
+
+def purchase_power_predict(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, month: str = features.MONTH_TO_PREDICT
+) -> DataFrame:
+    """Predict every recent buyer's spending labels for a month from the whole log."""
+    return purchase_power_run(spark, data_dir, out_dir, purchases.FIRST_SHARD, purchases.LAST_SHARD, month)

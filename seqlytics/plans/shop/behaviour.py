@@ -108,7 +108,7 @@ def repurchase_gaps(events: DataFrame) -> DataFrame:
 
 def shop_behaviour_before_purchase(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one row per shopper that tells how much browsing came before the first purchase."""
-    return Outputs(spark, out_dir).publish("user_behaviour", behaviour_before_purchase(read_events(spark, data_dir)))
+    return Outputs(spark, out_dir).export("user_behaviour", behaviour_before_purchase(read_events(spark, data_dir)))
 
 
 def behaviour_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def shop_log_clean(spark: SparkSession, log_csv: str, out_dir: str | None = None
     out = Outputs(spark, out_dir)
     cleaned, _ = run_together(
         spark,
-        lambda: out.publish("clean_log", clean_log(log)),
+        lambda: out.export("clean_log", clean_log(log)),
         lambda: out.csv("rejected_events", log.where(_event_ts().isNull())),
     )
     return cleaned

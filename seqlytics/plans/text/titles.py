@@ -57,6 +57,6 @@ def title_pair_encoding(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def title_pair_encoding_to_chinese(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Encode the title pairs the other way round, for a model that translates English titles into Chinese."""
+    """Encode the title pairs in the other direction, for a model that translates English titles into Chinese."""
     pairs = materialize(title_pairs(parse_products(read_table(spark, data_dir, "crawled_pages")), to_chinese=True))
     return encode_pairs(pairs, Outputs(spark, out_dir))

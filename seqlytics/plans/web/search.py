@@ -61,7 +61,7 @@ def rank_factors(results: DataFrame) -> DataFrame:
 
 def search_results_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the results of all stored searches with their rank and rich-result counts."""
-    return Outputs(spark, out_dir).publish(
+    return Outputs(spark, out_dir).export(
         "search_results", parse_results(read_table(spark, data_dir, "crawled_pages"))
     )
 

@@ -47,6 +47,10 @@ class Outputs:
         files.write_json(df, path, **options)
         return path
 
+    def export(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a result as CSV and return a scan of those files, so that it is computed and written only once."""
+        return files.read_csv(self.spark, self.csv(name, df), df.schema)
+
     def publish(self, name: str, df: DataFrame, *, replace: bool = False) -> DataFrame:
         """Store a result as Parquet, export that table as CSV and return a scan of the table."""
         stored = self.table(name, df, replace=replace)

@@ -12,8 +12,9 @@ FILES_PER_BATCH = 1000
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    """The Parquet files that arrive anywhere under a folder, as a stream with the table's declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox)
 
 
 def catch_up(out: Outputs, **writers: DataStreamWriter) -> None:

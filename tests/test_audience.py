@@ -157,4 +157,4 @@ def test_purchase_power_from_logs_to_predictions(spark, tmp_path):
 
 def test_a_run_without_a_range_is_refused(spark):
     with pytest.raises(ValueError, match="needs a first shard"):
-        model.purchase_power_predict(spark, "unused", first_shard=None)
+        model.purchase_power_run(spark, "unused", None, "", "20200229", "2020-03")

@@ -25,7 +25,7 @@ CASES = {
         parsing.parse_decimal, "string", {"2.0": 2.0, "-1": -1.0, "1e3": None, "NaN": None, "2d": None, "9" * 400: None}
     ),
     "json_number": (
-        lambda value: parsing.json_number(F.try_parse_json(value), "$.a"),
+        lambda value: parsing.json_number(parsing.json_document(value), "a"),
         "string",
         {
             '{"a": 1e3}': 1000.0,
@@ -33,6 +33,7 @@ CASES = {
             '{"a": "1e3"}': None,
             '{"a": true}': None,
             '{"a": 1': None,
+            '{"a": 1}x': None,
             '{"a": 1e999}': None,
         },
     ),
