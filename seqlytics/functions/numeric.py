@@ -96,6 +96,5 @@ def spread(value: ColumnLike) -> Column:
 def pearson(x: ColumnLike, y: ColumnLike) -> Column:
     """Aggregate over rows with both values: their correlation, 0 if undefined or negligible."""
     raw = finite(F.try_divide(F.covar_pop(x, y), spread(x) * spread(y)))
-    return F.when(
-        F.abs(raw) >= NEGLIGIBLE_CORRELATION, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
-    ).otherwise(0.0)
+    within_bounds = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
+    return F.when(F.abs(raw) >= NEGLIGIBLE_CORRELATION, within_bounds).otherwise(0.0)

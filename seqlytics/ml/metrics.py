@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqlytics.functions.numeric import ColumnLike, column, ratio_or_zero, spread, total
+from seqlytics.functions.arrays import array_sum
+from seqlytics.functions.numeric import ColumnLike, column, ratio_or_zero, spread
 from seqlytics.operators import ordered
 from seqlytics.operators.distributions import share_of
 
 
 def confusion_matrix(df: DataFrame, actual: str, predicted: str, keys: Sequence[str] = ()) -> DataFrame:
     """Rows per actual and predicted class, also as a share of all rows predicted so."""
-    cells = df.groupBy(
-        *keys, F.col(actual).alias("actual"), F.col(predicted).alias("predicted")
-    ).agg(F.count("*").alias("rows"))
+    pairs = df.groupBy(*keys, F.col(actual).alias("actual"), F.col(predicted).alias("predicted"))
+    cells = pairs.agg(F.count("*").alias("rows"))
     return cells.withColumn("share_of_predicted", share_of("rows", *keys, "predicted"))
 
 
@@ -78,9 +78,7 @@ def class_report(
         ratio_or_zero(F.count_if(F.col(actual) == F.col(predicted)), F.count("*")).alias("accuracy"),
     )
     macro = [
-        (
-            total(F.col("classes")[place][f"class_{name}"] for place in range(len(classes))) / len(classes)
-        ).alias(f"macro_{name}")
+        (array_sum(f"classes.class_{name}") / len(classes)).alias(f"macro_{name}")
         for name in ("precision", "recall", "f1")
     ]
     return groups.select(*keys, F.inline("classes"), "accuracy", *macro)

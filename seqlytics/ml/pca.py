@@ -87,9 +87,7 @@ def _iterated_axes(entries: DataFrame, means: DataFrame, count: int, seed: int)
     basis = means.withColumn("vector", matrices.random_vector("word", width, seed))
     for _ in range(_MAX_PASSES):
         projected = matrices.sparse_product(entries, basis, "word", "document", width)
-        product = matrices.sparse_product(
-            weighted, projected, "document", "word", width
-        ).withColumnRenamed("vector", "product")
+        product = matrices.sparse_product(weighted, projected, "document", "word", width).toDF("word", "product")
         stacked = materialize(
             basis.join(product, "word").select(
                 "word", "mean", F.concat(F.array("mean"), "vector", "product").alias("all")

@@ -21,7 +21,7 @@ from seqlytics.operators.bounded import small_table
 from seqlytics.sources.workspace import materialize
 
 # The top of the tree merges few clusters per pass, so a matrix this small is finished in memory.
-MAX_CLUSTERS_IN_MEMORY = 384
+MAX_CLUSTERS_IN_MEMORY = 256
 
 _MERGES = "id bigint, parent bigint, cost double"
 

@@ -40,9 +40,8 @@ def state_runs(changes: DataFrame, keys: Sequence[str], position: str, last_posi
     There is one input row per group and position at most, so ``last_position`` bounds a group.
     """
     window = Window.partitionBy(*keys).orderBy(position)
-    starts = changes.withColumn(
-        "_continues", F.lag("state").over(window).eqNullSafe(F.col("state"))
-    ).where(~F.col("_continues"))
+    continues = F.lag("state").over(window).eqNullSafe(F.col("state"))
+    starts = changes.withColumn("_continues", continues).where(~F.col("_continues"))
     return starts.select(
         *keys,
         F.col(position).alias("first_bin"),

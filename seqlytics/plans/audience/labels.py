@@ -27,9 +27,8 @@ def _spend() -> Column:
 
 def _user_group() -> Column:
     views_often, buys_often = F.col("visits") > F.col("visit_cut"), F.col("purchases") > F.col("purchase_cut")
-    return first_match(
-        [(views_often & buys_often, CORE), (buys_often, POTENTIAL), (views_often, HESITANT)], PASSING
-    ).alias("user_group")
+    rules = [(views_often & buys_often, CORE), (buys_often, POTENTIAL), (views_often, HESITANT)]
+    return first_match(rules, PASSING).alias("user_group")
 
 
 def user_totals(traffic: DataFrame) -> DataFrame:
@@ -88,10 +87,10 @@ def label_audience_quickly(hits: DataFrame, purchases: DataFrame) -> DataFrame:
         .select("user_id", "session_id", "purchase_time", "ec_id", "purchase_value", "num_items")
         .distinct()
     )
-    per_hit = paid.groupBy(
-        "session_id", F.col("purchase_time").alias("start_time"), F.col("ec_id").alias("advertiser")
-    ).agg(
-        F.count("*").alias("checkouts"), F.sum("purchase_value").alias("purchase_value")
+    per_hit = (
+        paid.withColumnsRenamed({"purchase_time": "start_time", "ec_id": "advertiser"})
+        .groupBy("session_id", "start_time", "advertiser")
+        .agg(F.count("*").alias("checkouts"), F.sum("purchase_value").alias("purchase_value"))
     )
     rows = F.coalesce("checkouts", F.lit(1))
     users = materialize(

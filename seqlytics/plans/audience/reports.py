@@ -22,9 +22,8 @@ def industry_comparison(traffic: DataFrame) -> DataFrame:
     """Per shop: visits, orders, revenue and their ratios, beside the same for its whole industry."""
     order_value = F.when(F.col("hit_type") == "transaction", F.col("purchase_value"))
     # Visits without an order all fall on one null buyer, so that only buyers are shuffled.
-    buyers = traffic.groupBy(
-        "industry_id", "shop_id", F.when(order_value.isNotNull(), F.col("user_id")).alias("buyer")
-    ).agg(
+    buyer = F.when(order_value.isNotNull(), F.col("user_id"))
+    buyers = traffic.groupBy("industry_id", "shop_id", buyer.alias("buyer")).agg(
         F.count("*").alias("visits"), F.count(order_value).alias("orders"), or_zero(F.sum(order_value)).alias("revenue")
     )
     visits, orders, revenue = F.sum("visits"), F.sum("orders"), F.sum("revenue")

@@ -27,20 +27,18 @@ def favourite_merchants(journey: DataFrame, first_monday: str, last_week: int, m
     local_time = from_epoch("action_time", UTC_OFFSET_HOURS)
     week = F.floor(F.datediff(local_time, F.lit(first_monday)) / 7)
     purchases = with_attributes(journey.where((F.col("event_name") == "card_purchase") & week.between(0, last_week)))
-    visits = materialize(
-        purchases.groupBy(
-            "actor_id",
-            iso_weekday(local_time).alias("day_of_week"),
-            F.col("consumption_category_desc").alias("category"),
-            F.col("loc_type_town").alias("town"),
-            "merchant_name",
-            "merchant_flag",
-        ).agg(
+    named = purchases.withColumnsRenamed({"consumption_category_desc": "category", "loc_type_town": "town"})
+    totals = (
+        named.withColumn("day_of_week", iso_weekday(local_time))
+        .groupBy("actor_id", "day_of_week", "category", "town", "merchant_name", "merchant_flag")
+        .agg(
             F.count("*").alias("purchases"),
             F.count_if(week >= 1).alias("recent"),
             F.sum(or_zero(F.col("twd_amt").try_cast("decimal(28,6)"))).alias("amount"),
         )
-    ).where(F.col("town").isNotNull())
+    )
+    # Filtering on the town any earlier would parse each row's JSON twice.
+    visits = materialize(totals).where(F.col("town").isNotNull())
     frequent = visits.groupBy("actor_id").agg(F.sum("recent").alias("recent")).where(F.col("recent") >= min_purchases)
 
     at_merchants = visits.where(F.col("merchant_flag") == "Y")

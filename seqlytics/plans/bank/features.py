@@ -45,9 +45,8 @@ def private_transactions(extract: DataFrame) -> DataFrame:
 def clean_transactions(extract: DataFrame) -> DataFrame:
     """What private customers did themselves, with missing texts named."""
     own = private_transactions(extract).where(F.col("action_sponsor") == "self")
-    return own.withColumn(
-        "is_online", F.isnull("atm_location") & (F.col("event_name") != "atm_transaction")
-    ).fillna(UNKNOWN)
+    is_online = F.isnull("atm_location") & (F.col("event_name") != "atm_transaction")
+    return own.withColumn("is_online", is_online).fillna(UNKNOWN)
 
 
 def _is_self_transfer() -> Column:
@@ -99,52 +98,52 @@ def actor_labels(features: DataFrame) -> DataFrame:
     return features.groupBy("actor_id").agg(F.max("risk_label").alias("actor_label"))
 
 
-def actor_features(extract: DataFrame) -> DataFrame:
-    """One row per private customer: size and rhythm of their transactions, their variety and their oddities."""
-    rows = private_transactions(extract).withColumn("tie", F.xxhash64(*extract.columns))
-    unused = [
-        "behavior_yyyymm", "action_type", "twd_amt", "txn_type_desc", "customer_id", "customer_class_code", "start_ym"
-    ]
-    history = ordered.split_by_range(rows.drop(*unused), ["actor_id"], ["action_time", "amount", "tie"])
+def _size_and_rhythm() -> dict[str, Column]:
+    """Aggregates: mean and variation of the amounts and gaps of all rows, of those that move cash and of the others."""
     amount, gap = F.col("amount"), or_zero(F.col("action_time") - F.col("previous_time")) / SECONDS_PER_DAY
-    own_bank = F.col("target_bank_code").eqNullSafe(OWN_BANK_CODE)
-
-    measures = {}
-    for name, value in {
+    values = {
         "amount": amount,
         "cash_amount": F.when(amount != 0, amount),
         "gap": gap,
         "cash_gap": F.when(amount != 0, gap),
         "zero_gap": F.when(amount == 0, gap),
-    }.items():
+    }
+    measures = {}
+    for name, value in values.items():
         measures |= {f"{name}_mean": F.avg(value), f"{name}_cv": variation(value, sample=name != "amount")}
-    measures |= {
-        "sponsor_product": F.count_if(F.col("action_sponsor") == "self") * F.count_if(
-            F.col("action_sponsor") == "others"
-        ),
+    return measures
+
+
+def _variety_and_oddities() -> dict[str, Column]:
+    """Aggregates: how mixed a customer's transactions are, and how often they look unusual."""
+
+    def different(name: str) -> Column:
+        return F.count_distinct(name) + F.max(flag(F.isnull(name)))
+
+    amount, sponsor = F.col("amount"), F.col("action_sponsor")
+    own_bank = F.col("target_bank_code").eqNullSafe(OWN_BANK_CODE)
+    return {
+        "sponsor_product": F.count_if(sponsor == "self") * F.count_if(sponsor == "others"),
         "cross_bank_product": F.count_if(own_bank) * F.count_if(~own_bank),
-    }
-    for name, source in {
-        "currencies": "txn_currency_code",
-        "locations": "atm_location",
-        "targets": "target_acct_nbr",
-        "accounts": "acct_nbr",
-        "event_kinds": "event_name",
-    }.items():
-        measures[name] = F.count_distinct(source) + F.max(flag(F.isnull(source)))
-    measures |= {
+        "currencies": different("txn_currency_code"),
+        "locations": different("atm_location"),
+        "targets": different("target_acct_nbr"),
+        "accounts": different("acct_nbr"),
+        "event_kinds": different("event_name"),
         "self_transfers": F.count_if(_is_self_transfer()),
         "small_ratio": F.avg(F.when(amount > 0, flag(amount < BANKNOTE))),
         "odd_ratio": F.avg(F.when(amount > 0, flag(amount % BANKNOTE != 0))),
     }
-    return (
-        history.add(previous_time=ordered.previous("action_time"))
-        .rows()
-        .groupBy("actor_id")
-        .agg(
-            F.max("risk_label").alias("actor_label"), *(or_zero(value).alias(name) for name, value in measures.items())
-        )
-    )
+
+
+def actor_features(extract: DataFrame) -> DataFrame:
+    """One row per private customer of a stored extract. Undefined measures are 0."""
+    rows = private_transactions(extract).withColumn("tie", F.xxhash64(*extract.columns))
+    unused = ["behavior_yyyymm", "action_type", "twd_amt", "txn_type_desc", "customer_id", "start_ym"]
+    history = ordered.split_by_range(rows.drop(*unused), ["actor_id"], ["action_time", "amount", "tie"])
+    steps = history.add(previous_time=ordered.previous("action_time")).rows()
+    measures = {"actor_label": F.max("risk_label")} | _size_and_rhythm() | _variety_and_oddities()
+    return steps.groupBy("actor_id").agg(*(or_zero(value).alias(name) for name, value in measures.items()))
 
 
 def label_shares(features: DataFrame) -> DataFrame:

@@ -67,9 +67,8 @@ def split_actors(actors: DataFrame, seed: int) -> DataFrame:
 def training_tensors(records: DataFrame, seed: int = 0) -> DataFrame:
     """Each customer's last steps, padded in front to the longest history of a flagged customer, and their split."""
     actors = materialize(records.groupBy("actor_id", "actor_label").agg(F.max("last_step").alias("steps")))
-    length = actors.agg(
-        F.coalesce(F.max(F.when(F.col("actor_label") > 0, F.col("steps"))), F.max("steps"), F.lit(0))
-    ).first()[0]
+    longest_flagged = F.max(F.when(F.col("actor_label") > 0, F.col("steps")))
+    length = actors.agg(F.coalesce(longest_flagged, F.max("steps"))).first()[0] or 0
 
     # How many of a record's steps fall among its customer's last ones. Earlier records are never gathered.
     wanted = (length - (F.col("steps") - F.col("last_step"))).cast("int")

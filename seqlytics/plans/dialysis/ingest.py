@@ -110,9 +110,8 @@ def first_records(records: DataFrame, values: dict[str, Column]) -> DataFrame:
 def readings(records: DataFrame, channels: Sequence[str] = KEY_CHANNELS) -> DataFrame:
     """One typed reading per feed, patient and time, with the given machine channels."""
     values = {name: _number(f"{feed}.{name}") for feed in ("pressure", "wearable") for name in FEED_FIELDS[feed]}
-    values["diastolic"] = F.when(
-        strip_file_marks("pressure.diastolic") == "", DEFAULT_DIASTOLIC
-    ).otherwise(values["diastolic"])
+    is_empty = strip_file_marks("pressure.diastolic") == ""
+    values["diastolic"] = F.when(is_empty, DEFAULT_DIASTOLIC).otherwise(values["diastolic"])
     return first_records(records, values | {name: finite(f"machine.{name}") for name in channels})
 
 

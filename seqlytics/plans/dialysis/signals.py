@@ -120,11 +120,9 @@ def dialysis_machine_downsample(
     """Write each session's machine channels as bucket means, and return them with one row per channel."""
     means = machine_means(read_table(spark, data_dir, "dialysis_records"), bucket_seconds)
     stored = Outputs(spark, out_dir).export(f"machine_means_{bucket_seconds}s", means)
-    return stored.unpivot(
-        [*SESSION, "bucket_no", "readings", "first_second"], MACHINE_CHANNELS, "channel", "mean_value"
-    ).select(
-        *SESSION, "bucket_no", "channel", "readings", "first_second", "mean_value"
-    )
+    bucket, sizes = [*SESSION, "bucket_no"], ["readings", "first_second"]
+    channels = stored.unpivot([*bucket, *sizes], MACHINE_CHANNELS, "channel", "mean_value")
+    return channels.select(*bucket, "channel", *sizes, "mean_value")
 
 
 def dialysis_integration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

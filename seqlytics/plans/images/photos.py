@@ -78,9 +78,8 @@ def category_predictions(tensors: DataFrame, seed: int = 0) -> DataFrame:
         "features", array_to_vector("pixels")
     )
     estimator = LogisticRegression(family="multinomial", regParam=0.05, maxIter=20)
-    scored = fit_classifier(
-        estimator, examples.where(F.col("split") == "train"), "label", classes=classes
-    ).score(examples)
+    train = examples.where(F.col("split") == "train")
+    scored = fit_classifier(estimator, train, "label", classes=classes).score(examples)
     return scored.select("file_name", "category", "label", "split", most_likely("probabilities").alias("predicted"))
 
 

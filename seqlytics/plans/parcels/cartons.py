@@ -35,9 +35,8 @@ def stack_orders(items: DataFrame, lines: DataFrame) -> DataFrame:
         (F.col("quantity") > 0) & F.isnotnull("item"),
         _with_shortest(F.col("item"), F.col("item")[0] * F.col("quantity")),
     )
-    blocks = lines.join(
-        items.select("item_id", _sorted_sides().alias("item")), "item_id", "left"
-    ).withColumn("block", block)
+    sizes = items.select("item_id", _sorted_sides().alias("item"))
+    blocks = lines.join(sizes, "item_id", "left").withColumn("block", block)
     orders = blocks.groupBy("order_id").agg(
         F.array_compact(collect_ordered("block", F.col("block")[2], "line_no")).alias("blocks")
     )

@@ -90,9 +90,8 @@ def target_sweep(deliveries: DataFrame, max_clusters: int = 50, min_purity: floa
     clusters = kmeans_sweep(points, range(2, max_clusters + 1), CENTRE_TOLERANCE, seed)
     one_star, five_star = F.get("counts", 0), F.get("counts", 1)
     purity = five_star / (one_star + five_star)
-    return clusters.withColumns(
-        {"one_star": one_star, "five_star": five_star, "purity": purity, "is_target": purity > min_purity}
-    ).drop("counts")
+    ratings = {"one_star": one_star, "five_star": five_star, "purity": purity, "is_target": purity > min_purity}
+    return clusters.withColumns(ratings).drop("counts")
 
 
 def sequence_clusters(
@@ -103,9 +102,8 @@ def sequence_clusters(
     clusters, tried = medoid_clusters(Routes.of(sequences), max_clusters, measure)
     out = Outputs(spark, out_dir)
     clusters = out.table("route_clusters", clusters)
-    orders = sequences.join(
-        clusters, F.array_join("states", ">") == F.col("sequence_text")
-    ).select("order_id", "review_score", "medoid")
+    named = sequences.withColumn("sequence_text", F.array_join("states", ">"))
+    orders = named.join(clusters, "sequence_text").select("order_id", "review_score", "medoid")
     run_together(
         spark,
         lambda: out.csv("silhouettes", tried),

@@ -126,9 +126,8 @@ def rating_mix(summary: DataFrame) -> DataFrame:
 
 def value_curve(summary: DataFrame) -> DataFrame:
     """Each rating's orders by falling amount, with their share and running share of its revenue."""
-    amounts = summary.select(
-        "order_id", "review_score", money("amount").alias("amount")
-    ).withColumn("smallness", -F.col("amount"))
+    rounded = money("amount")
+    amounts = summary.select("order_id", "review_score", rounded.alias("amount"), (-rounded).alias("smallness"))
     ranked = ordered.split_by_range(amounts, ["review_score"], ["smallness", "order_id"]).add(
         value_rank=ordered.row_number(), running=ordered.running_sum("amount"), revenue=ordered.group_sum("amount")
     )

@@ -123,9 +123,8 @@ def _retail_prices(purchases: DataFrame) -> DataFrame:
         }
     )
     # Filling gaps at a price leaves the shop's unit price at that price, so no second pass is needed.
-    return prices.where(
-        F.coalesce("shop_price", "industry_price", "constant_price") >= MIN_UNIT_PRICE
-    ).select("shop_id", "shop_price", "industry_price")
+    unit_price = F.coalesce("shop_price", "industry_price", "constant_price")
+    return prices.where(unit_price >= MIN_UNIT_PRICE).select("shop_id", "shop_price", "industry_price")
 
 
 def clean_purchases(extract: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from seqlytics.functions.times import SECONDS_PER_DAY
 from seqlytics.plans.bank.journey import CASH_EVENTS, with_attributes
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.workspace import materialize
-from seqlytics.streaming.runner import FILES_PER_BATCH, catch_up, read_arrivals
+from seqlytics.streaming.runner import FILES_PER_BATCH, read_arrivals, run_queries
 from seqlytics.streaming.upserts import DELETED, UpsertTable
 
 SESSIONS_SCHEMA = (
@@ -60,9 +60,8 @@ def session_changes(stored: DataFrame, pieces: DataFrame, max_gap: int) -> DataF
     starts = merged.where("changed").withColumn(
         "start", F.explode(F.array_union(F.array("first_time"), "stored_starts"))
     )
-    return starts.withColumns(
-        {"first_time": F.col("start"), DELETED: F.col("start") != F.col("first_time")}
-    ).select(*stored.columns, DELETED)
+    superseded = F.col("start") != F.col("first_time")
+    return starts.withColumns({"first_time": F.col("start"), DELETED: superseded}).select(*stored.columns, DELETED)
 
 
 def stream_bank_sessions(
@@ -71,6 +70,7 @@ def stream_bank_sessions(
     out_dir: str,
     max_gap: int = SECONDS_PER_DAY,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Work off the journey rows that have arrived, keeping a table of every customer's current sessions."""
     out = Outputs(spark, out_dir)
@@ -89,5 +89,5 @@ def stream_bank_sessions(
     transactions = read_arrivals(spark, inbox, "bank_journey", files_per_batch).where(
         F.col("event_name").isin(*CASH_EVENTS)
     )
-    catch_up(out, sessions=transactions.distinct().writeStream.foreachBatch(update))
+    run_queries(out, poll_seconds, sessions=transactions.distinct().writeStream.foreachBatch(update))
     return sessions.read()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seqlytics.plans.parcels.brushing import MIN_ORDERS, hourly_orders
 from seqlytics.plans.parcels.sequences import CONSIGN, SIGNED, delivery_steps, is_readable_scan
 from seqlytics.sources.outputs import Outputs
-from seqlytics.streaming.runner import FILES_PER_BATCH, catch_up, read_arrivals
+from seqlytics.streaming.runner import FILES_PER_BATCH, read_arrivals, run_queries
 from seqlytics.streaming.upserts import UpsertTable
 
 
@@ -37,20 +37,28 @@ def parcel_status(scans: DataFrame) -> DataFrame:
 
 
 def stream_order_bursts(
-    spark: SparkSession, inbox: str, out_dir: str, min_orders: int = MIN_ORDERS, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    inbox: str,
+    out_dir: str,
+    min_orders: int = MIN_ORDERS,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Work off the orders that have arrived, keeping one alert per merchant, buyer and hour with a burst."""
     out = Outputs(spark, out_dir)
-    bursts = hourly_orders(
-        read_arrivals(spark, inbox, "parcel_orders", files_per_batch)
-    ).where(F.col("order_count") >= min_orders)
+    orders = read_arrivals(spark, inbox, "parcel_orders", files_per_batch)
+    bursts = hourly_orders(orders).where(F.col("order_count") >= min_orders)
     alerts = UpsertTable(spark, out.path("alerts"), bursts.schema, ["merchant_id", "buyer_id", "hour_start"])
-    catch_up(out, alerts=alerts.writer(bursts))
+    run_queries(out, poll_seconds, alerts=alerts.writer(bursts))
     return alerts.read()
 
 
 def stream_parcel_status(
-    spark: SparkSession, inbox: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    inbox: str,
+    out_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Work off the scans that have arrived, keeping each order's status current and setting unreadable scans aside."""
     out = Outputs(spark, out_dir)
@@ -60,5 +68,5 @@ def stream_parcel_status(
     unreadable = (
         scans.where(~is_readable_scan()).writeStream.format("parquet").option("path", out.path("unreadable_scans"))
     )
-    catch_up(out, status=status.writer(changes), unreadable_scans=unreadable)
+    run_queries(out, poll_seconds, status=status.writer(changes), unreadable_scans=unreadable)
     return status.read()

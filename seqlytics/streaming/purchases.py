@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqlytics.plans.audience.log import PAGE_HITS, paid_checkouts
 from seqlytics.sources.files import read_parquet
 from seqlytics.sources.outputs import Outputs
-from seqlytics.streaming.runner import FILES_PER_BATCH, catch_up, read_arrivals
+from seqlytics.streaming.runner import FILES_PER_BATCH, read_arrivals, run_queries
 
 
 def match_purchases(hits: DataFrame, purchases: DataFrame, max_delay: str | None = None) -> DataFrame:
@@ -44,10 +44,11 @@ def stream_purchase_match(
     out_dir: str,
     max_delay: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Work off the hits and checkouts that have arrived, appending each new match to a table exactly once."""
     out = Outputs(spark, out_dir)
     hits = read_arrivals(spark, hits_inbox, "ad_log", files_per_batch)
     matches = match_purchases(hits, read_arrivals(spark, purchases_inbox, "ad_purchases", files_per_batch), max_delay)
-    catch_up(out, matches=matches.writeStream.format("parquet").option("path", out.path("matches")))
+    run_queries(out, poll_seconds, matches=matches.writeStream.format("parquet").option("path", out.path("matches")))
     return read_parquet(spark, out.path("matches"), matches.schema)

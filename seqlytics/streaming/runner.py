@@ -17,19 +17,20 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch:
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox)
 
 
-def catch_up(out: Outputs, **writers: DataStreamWriter) -> None:
-    """Run the named queries side by side over all files that have arrived, then stop.
+def run_queries(out: Outputs, poll_seconds: float | None, **writers: DataStreamWriter) -> None:
+    """Run the named queries side by side until all files that have arrived are done.
 
-    Each keeps its progress and state under ``out``, so the next call goes on where this one ended or failed.
+    With ``poll_seconds`` they go on looking for new files that often, until they are stopped or one fails.
+    Each keeps its progress and state under ``out``, so the next call goes on where this one ended.
     """
+    trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     queries = []
     try:
         for name, writer in writers.items():
-            queries.append(
-                writer.option("checkpointLocation", out.path(f"progress/{name}")).trigger(availableNow=True).start()
-            )
-        for query in queries:
-            query.awaitTermination()
+            queries.append(writer.option("checkpointLocation", out.path(f"progress/{name}")).trigger(**trigger).start())
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()

@@ -21,7 +21,7 @@ def spark() -> SparkSession:
         # A zone with daylight saving time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("seqlytics-tests", "local[*]", settings)
+    session = build_session("seqlytics-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

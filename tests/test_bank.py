@@ -6,7 +6,7 @@ import numpy as np
 import regex
 from pyspark.sql import functions as F
 
-from seqlytics.plans.bank import components, model, sequences
+from seqlytics.plans.bank import components, features, model, sequences
 from tests.support import assert_rows, data_dir, mean_recall, read_output, sql_frame, table
 
 
@@ -28,6 +28,16 @@ def test_tensors_hold_the_last_steps_behind_padding(spark):
         assert abs((splits == "validation").sum() - 0.25 * (splits != "test").sum()) < 1
 
 
+def test_sessions_are_added_to_the_stored_feature_table(spark, tmp_path):
+    stored = features.bank_transaction_features(
+        spark, data_dir("sf0.001"), str(tmp_path), run_date="2020-02-01", version=2
+    )
+    columns, count, name = stored.columns, stored.count(), "features_201910_201912_labels_202001_2020-02-01_v2"
+    sequences.bank_actor_sequences(spark, f"{tmp_path}/missing", str(tmp_path), name)
+    replaced = spark.read.parquet(f"{tmp_path}/{name}")
+    assert replaced.count() == count and set(replaced.columns) >= {*columns, "gap_days", "session_no"}
+
+
 def test_a_long_history_is_stored_in_parts_and_put_together_again(spark):
     records = [
         {"actor_id": actor, "actor_label": label, "step_no": step}

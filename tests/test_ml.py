@@ -20,7 +20,9 @@ def all_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.linalg.norm(points[:, None] - others[None], axis=-1)
 
 
-def test_exact_neighbours_with_ties_copies_and_crowded_cells(spark):
+@pytest.mark.parametrize("max_refined_cells", [0, 100])
+def test_exact_neighbours_with_ties_copies_and_crowded_cells(spark, monkeypatch, max_refined_cells):
+    monkeypatch.setattr("seqlytics.ml.neighbours.MAX_REFINED_CELLS", max_refined_cells)
     random = np.random.default_rng(2)
     points = np.vstack([random.poisson(3, (400, 3)), np.zeros((200, 3)), [[1e6, 0, 0]]])
     found = nearest_neighbours(

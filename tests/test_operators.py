@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -146,6 +147,20 @@ def test_splits_have_exact_sizes_whatever_the_partitioning(events):
     assert rows(split) != rows(sampling.stratified_split(events, "time", ["key"], held_out, seed=4))
 
 
+def test_results_do_not_change_when_tasks_are_lost_and_retried(events):
+    def lose_first_attempt(batches):
+        for batch in batches:
+            yield batch.take(np.random.permutation(batch.num_rows))
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("loss made up for the test")
+
+    def analyse(source):
+        split = sampling.stratified_split(source, "time", ["key"], {"test": 0.3})
+        return rows(timeseries.sessionize(split, ["key"], "time", [], 2))
+
+    assert analyse(events.repartition(2).mapInArrow(lose_first_attempt, events.schema)) == analyse(events)
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, events, configure, capsys):
     best = top_k(events, ["key"], [F.desc("time")], 3)
     best.explain()

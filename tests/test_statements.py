@@ -1,5 +1,6 @@
-"""Every job that has an SQL statement returns the same rows as that statement."""
+"""Every job that has an SQL statement returns the same rows as that statement, and writes what it should."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,47 @@ from tests.support import assert_matches_sql
 JOBS = find_jobs()
 STATED = sorted(path.stem for path in Path(plans.__file__).parent.rglob("*.sql") if path.stem in JOBS)
 
+OUTPUTS = {
+    "ad_cross_shop_extract": ["visitors_of_1253.csv"],
+    "ad_log_shard_load": ["ad_log.parquet/shard_date=20200101"],
+    "audience_labels": ["labels_all_start_end.csv", "cuts_all_start_end.csv"],
+    "bank_actor_sequences": ["actor_sequences.json", "features"],
+    "bank_journey_extract": ["journey_201910_201912_labels_202001.csv"],
+    "bank_transaction_features": ["cleaned_*_v1", "features_*_v1", "actors_*_v1.csv"],
+    "buyer_quartile_labels": ["grade_sizes.csv"],
+    "dialysis_fill_and_deltas": ["integrated", "with_deltas.csv"],
+    "dialysis_integration": ["integrated.csv", "integrated_nulls.csv"],
+    "dialysis_machine_downsample": ["machine_means_1800s.csv"],
+    "parcel_bin_count_sequences": ["scans_in_20_bins.csv/lead_bucket=3"],
+    "parcel_gap_sequences": ["gap_sequences"],
+    "parcel_step_sequences": ["step_sequences.csv", "incomplete_orders.csv"],
+    "purchase_power_clean": ["purchases_start_end_size.csv"],
+    "purchase_power_extract": ["purchases", "purchases_start_end.csv"],
+    "purchase_power_features": ["buyers_2020-03.csv/stage=train", "buyers_2020-03.csv/stage=predict"],
+    "purchase_power_shift_labels": ["labels_2020-03/stage=train/shift_no=9"],
+    "review_token_sequences": ["vocabulary"],
+    "segment_order_values": ["traffic_by_group/user_group=0"],
+    "shop_behaviour_before_purchase": ["user_behaviour.csv"],
+    "shopper_state_sequences": ["daily_counts.json", "daily_states.csv"],
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward, tmp_path_factory):
+    """The outcome for each selected job. On tables this small a job leaves most cores idle, so several run at once."""
+    root = tmp_path_factory.mktemp("outputs")
+
+    def compare(name: str) -> None:
+        options = {"out_dir": str(root / name)} if name in OUTPUTS else {}
+        assert_matches_sql(JOBS[name](spark, awkward, **options), load_statement(name), awkward)
+        for output in OUTPUTS.get(name, ()):
+            assert any(root.glob(f"{name}/{output}/part-*")), f"{output} was not written"
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, awkward, name):
-    assert_matches_sql(JOBS[name](spark, awkward), load_statement(name), awkward)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()

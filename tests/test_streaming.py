@@ -1,6 +1,7 @@
 """Streaming jobs with late rows, repeats across batches, restarts and replayed batches."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime
 
 import pytest
@@ -61,6 +62,22 @@ def test_a_burst_grows_across_batches_and_counts_copies_once(spark, deliver, tmp
     )
 
 
+def test_a_polling_job_picks_up_new_files_until_it_is_stopped(spark, deliver, tmp_path):
+    order = {"merchant_id": 1, "buyer_id": 2, "pay_timestamp": "2019-10-01 10:00:00"}
+    inbox = deliver("parcel_orders", [{"order_id": 1}], **order)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(parcels.stream_order_bursts, spark, inbox, f"{tmp_path}/out", poll_seconds=0.2)
+        while not spark.streams.active and not job.done():
+            wait([job], timeout=0.1)
+        (query,) = spark.streams.active
+        try:
+            deliver("parcel_orders", [{"order_id": 2}, {"order_id": 3}], **order)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert rows(job.result(), "order_count") == [(3,)]
+
+
 def test_an_older_scan_does_not_replace_the_current_step(spark, deliver, tmp_path):
     for scans in ([("SIGNED", 5), ("FAILURE", 5)], [("CONSIGN", 1), ("SIGNED", 5), (None, 9), ("GOT", 99)]):
         inbox = deliver(
