@@ -56,7 +56,8 @@ def extract_traffic(
 ) -> DataFrame:
     """The distinct page tags of reliable users, each with the value of any checkout of its session and time.
 
-    Both sides lose their repeats before the join, so copies never multiply each other.
+    The checkouts lose their repeats before the join, so copies never multiply each other. The hits lose
+    theirs after it, where they are already partitioned by session and time.
     """
     device_class = first_match(
         ((F.col("user_agent").startswith(f"{name}:"), name) for name in DEVICE_CLASSES), "unknown"
@@ -69,7 +70,7 @@ def extract_traffic(
         "session_id", F.col("purchase_time").alias("start_time"), "purchase_value", "num_items"
     )
     unreliable, paid = materialize_all(unreliable_users(hits), paid.distinct())
-    valued = visits.join(unreliable, "user_id", "left_anti").distinct().join(paid, ["session_id", "start_time"], "left")
+    valued = visits.join(unreliable, "user_id", "left_anti").join(paid, ["session_id", "start_time"], "left").distinct()
     return with_industry(valued, industries).select(
         "user_id",
         "session_id",

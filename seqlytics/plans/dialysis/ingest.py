@@ -88,31 +88,29 @@ def _with_identity(records: DataFrame) -> DataFrame:
     )
 
 
-def _is_accepted() -> Column:
-    readable = F.isnotnull("patient_id") & F.isnotnull("session_date") & F.isnotnull(TIME)
-    return readable & or_empty("feed").isin(*FEED_FIELDS)
-
+def _typed(records: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Every record with typed values and whether it is ``accepted``. One that is not keeps its ``raw`` form."""
+    values = {name: _number(f"{feed}.{name}") for feed in ("pressure", "wearable") for name in FEED_FIELDS[feed]}
+    is_empty = strip_file_marks("pressure.diastolic") == ""
+    values["diastolic"] = F.when(is_empty, DEFAULT_DIASTOLIC).otherwise(values["diastolic"])
+    values |= {name: finite(f"machine.{name}") for name in channels}
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The records without a known feed, a patient, a real date or a real time."""
-    rejected = _with_identity(records).where(~_is_accepted())
-    return rejected.select("record_id", "feed", "source_file", "patient_no", "daidate", "daitime", *FEED_FIELDS)
+    readable = F.isnotnull("patient_id") & F.isnotnull("session_date") & F.isnotnull(TIME)
+    accepted = readable & or_empty("feed").isin(*FEED_FIELDS)
+    values |= {"accepted": accepted, "raw": F.when(~accepted, F.to_json(F.struct(*records.columns)))}
+    return _with_identity(records).withColumns(values).select("feed", *SESSION, TIME, "record_id", *values)
 
 
-def first_records(records: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """The given values of the first accepted record for each feed, patient and time."""
-    keys = ["feed", *SESSION, TIME]
-    accepted = _with_identity(use_all_cores(records, "record_id")).where(_is_accepted())
-    typed = accepted.select(*keys, "record_id", *(value.alias(name) for name, value in values.items()))
-    return first_per_group(typed, keys[::-1], ["record_id"])
+def _first_accepted(typed: DataFrame) -> DataFrame:
+    return first_per_group(typed.where("accepted").drop("accepted", "raw"), [TIME, *SESSION, "feed"], ["record_id"])
 
 
 def readings(records: DataFrame, channels: Sequence[str] = KEY_CHANNELS) -> DataFrame:
-    """One typed reading per feed, patient and time, with the given machine channels."""
-    values = {name: _number(f"{feed}.{name}") for feed in ("pressure", "wearable") for name in FEED_FIELDS[feed]}
-    is_empty = strip_file_marks("pressure.diastolic") == ""
-    values["diastolic"] = F.when(is_empty, DEFAULT_DIASTOLIC).otherwise(values["diastolic"])
-    return first_records(records, values | {name: finite(f"machine.{name}") for name in channels})
+    """The first reading per feed, patient and time, typed and with the given machine channels.
+
+    Records without a known feed, a patient, a real date or a real time are left out.
+    """
+    return _first_accepted(_typed(use_all_cores(records, "record_id"), channels))
 
 
 def dialysis_ingest(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,10 +119,10 @@ def dialysis_ingest(spark: SparkSession, feed_dir: str, out_dir: str | None = No
     Wearables do not know the date, so it is taken from the names of their files.
     """
     out = Outputs(spark, out_dir)
-    records = materialize(read_feed_files(spark, feed_dir))
+    typed = materialize(_typed(read_feed_files(spark, feed_dir), KEY_CHANNELS))
     stored, _ = run_together(
         spark,
-        lambda: out.table("readings", readings(records), partition_by=["feed"]),
-        lambda: out.json("rejected_lines", rejected_records(records)),
+        lambda: out.table("readings", _first_accepted(typed), partition_by=["feed"]),
+        lambda: typed.where(~F.col("accepted")).select("raw").write.text(out.path("rejected_lines.json")),
     )
     return stored

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqlytics.functions.arrays import collect_ordered, pad_left
-from seqlytics.functions.numeric import finite, flag, or_zero, variation, whole_quotient
+from seqlytics.functions.numeric import flag, or_zero, variation, whole_quotient
 from seqlytics.functions.parsing import strip_file_marks
 from seqlytics.operators.joins import aggregate_since_previous, asof_join
 from seqlytics.operators.profile import null_counts
 from seqlytics.operators.timeseries import fill_from_session_then_entity, interpolate, lagged_delta
-from seqlytics.plans.dialysis.ingest import KEY_CHANNELS, SESSION, TIME, first_records, readings
+from seqlytics.plans.dialysis.ingest import KEY_CHANNELS, SESSION, TIME, readings
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.tables import MACHINE_CHANNELS, read_table
 from seqlytics.sources.workspace import materialize
@@ -37,10 +37,8 @@ INTEGRATED_SCHEMA = """
 
 def machine_means(records: DataFrame, bucket_seconds: int) -> DataFrame:
     """Per session and bucket since its start: the mean of every channel, after interpolating each patient's gaps."""
-    channels = {name: finite(f"machine.{name}") for name in MACHINE_CHANNELS}
-    machine = materialize(
-        first_records(records.where(strip_file_marks("feed") == "machine"), channels).fillna(0, PROFILE_CHANNELS)
-    )
+    typed = readings(records.where(strip_file_marks("feed") == "machine"), MACHINE_CHANNELS)
+    machine = materialize(typed.select(*SESSION, TIME, *MACHINE_CHANNELS).fillna(0, PROFILE_CHANNELS))
     filled = interpolate(machine, ["patient_id"], ["session_date", TIME], MACHINE_CHANNELS)
     bucket = whole_quotient(F.col(TIME) - F.min(TIME).over(Window.partitionBy(*SESSION)), bucket_seconds)
     return (

@@ -14,7 +14,7 @@ from seqlytics.ml.classifiers import fit_classifier, most_likely
 from seqlytics.operators.bounded import as_lists
 from seqlytics.operators.parallelism import task_count
 from seqlytics.operators.sampling import stratified_split
-from seqlytics.operators.vocabulary import number_tokens
+from seqlytics.operators.vocabulary import build_vocabulary
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.workspace import materialize
 
@@ -66,7 +66,7 @@ def _resized(side: int) -> Column:
 def photo_tensors(photos: DataFrame, side: int = SIDE) -> DataFrame:
     """Per readable photo: its category, that category's ``label`` from 0, its original size and its ``pixels``."""
     resized = materialize(photos.where(F.col("height") > 0).withColumn("pixels", _resized(side)).drop("data"))
-    labels = number_tokens(resized.select(F.col("category").alias("token")), by_frequency=False, first_id=0)
+    labels = build_vocabulary(resized, F.array("category"), by_frequency=False, first_id=0)
     labelled = resized.join(materialize(labels.select("token", "token_id").toDF("category", "label")), "category")
     return labelled.select("file_name", "category", "label", "height", "width", "pixels")
 

@@ -37,18 +37,14 @@ def _reviewed(orders: DataFrame, *columns: Column) -> DataFrame:
     return orders.where(F.isnotnull("review_score")).select("order_id", "review_score", *columns).distinct()
 
 
-def _spell_out(runs: Column) -> Column:
-    return F.flatten(F.transform(runs, lambda run: F.array_repeat(run["step_action"], run["count"].cast("int"))))
-
-
 def reviewed_sequences(orders: DataFrame, scans: DataFrame) -> DataFrame:
     """Per reviewed order: all its actions in time order, and whether they are ``complete`` with CONSIGN and SIGNED.
 
-    The list is the result itself. Equal actions at one time travel to it as one counted row.
+    The list is the result itself. Repeated scans are dropped first, so no group is larger than its list.
     """
-    runs = delivery_steps(scans).groupBy("order_id", "step_at", "step_action").count()
-    states = _spell_out(F.sort_array(F.collect_list(F.struct("step_at", "step_action", "count"))))
-    listed = _reviewed(orders).join(runs.groupBy("order_id").agg(states.alias("states")), "order_id", "left")
+    states = F.sort_array(F.collect_list(F.struct("step_at", "step_action")))["step_action"]
+    steps = delivery_steps(scans).groupBy("order_id").agg(states.alias("states"))
+    listed = _reviewed(orders).join(steps, "order_id", "left")
     complete = F.coalesce(F.array_contains("states", CONSIGN) & F.array_contains("states", SIGNED), F.lit(False))
     return listed.select(
         "order_id",
@@ -87,7 +83,8 @@ def _steps_in_span(orders: DataFrame, scans: DataFrame, *, consigned_only: bool)
         .join(milestones.dropna() if consigned_only else milestones, "order_id")
         .select("order_id", "review_score", "paid_at", seconds_between("paid_at", SIGNED).alias("span"))
     )
-    steps = delivery_steps(scans).join(materialize(spans.where(F.col("span") > 0)), "order_id")
+    # Joining first lets the removal of repeats and all grouping by order reuse the join's shuffle.
+    steps = delivery_steps(scans.join(materialize(spans.where(F.col("span") > 0)), "order_id"))
     return steps.withColumn("elapsed", seconds_between("paid_at", "step_at")).where(
         F.col("elapsed").between(0, F.col("span"))
     )
@@ -140,20 +137,16 @@ def carried_state_runs(orders: DataFrame, scans: DataFrame, bins: int = 1000) ->
 def gap_sequences(orders: DataFrame, scans: DataFrame, resolution: int = 100) -> DataFrame:
     """Per delivery: each state once, and again for every ``1 / resolution`` of the span that it lasted."""
     delivery = ["order_id", "review_score", "span"]
-    runs = _steps_in_span(orders, scans, consigned_only=False).groupBy(*delivery, "elapsed", "step_action").count()
-    payment = F.struct(
-        F.lit(0).cast("bigint").alias("elapsed"),
-        F.lit(ORDERED).alias("step_action"),
-        F.lit(1).cast("bigint").alias("count"),
-    )
-    events = F.concat(F.array(payment), F.sort_array(F.collect_list(F.struct("elapsed", "step_action", "count"))))
+    payment = F.struct(F.lit(0).cast("bigint").alias("elapsed"), F.lit(ORDERED).alias("step_action"))
+    events = F.concat(F.array(payment), F.sort_array(F.collect_list(F.struct("elapsed", "step_action"))))
 
-    def stretch(run: Column, place: Column) -> Column:
-        lasted = or_zero(F.get("events", place + 1)["elapsed"] - run["elapsed"])
-        return run.withField("count", run["count"] + quotient_half_even(lasted * resolution, F.col("span")))
+    def stretch(event: Column, place: Column) -> Column:
+        lasted = or_zero(F.get("events", place + 1)["elapsed"] - event["elapsed"])
+        repeats = quotient_half_even(lasted * resolution, F.col("span")).cast("int")
+        return F.array_repeat(event["step_action"], 1 + repeats)
 
-    listed = runs.groupBy(*delivery).agg(events.alias("events"))
-    return listed.select("order_id", "review_score", _spell_out(F.transform("events", stretch)).alias("states"))
+    listed = _steps_in_span(orders, scans, consigned_only=False).groupBy(*delivery).agg(events.alias("events"))
+    return listed.select("order_id", "review_score", F.flatten(F.transform("events", stretch)).alias("states"))
 
 
 def parcel_step_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

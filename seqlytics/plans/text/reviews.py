@@ -13,8 +13,7 @@ from seqlytics.ml.classifiers import fit_classifier, most_likely
 from seqlytics.operators.bounded import collect_at_most
 from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.operators.sampling import stratified_split
-from seqlytics.operators.vocabulary import encode_tokens, number_tokens
-from seqlytics.session import run_together
+from seqlytics.operators.vocabulary import build_vocabulary, encode_tokens
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.tables import read_table
 from seqlytics.sources.workspace import materialize
@@ -29,24 +28,15 @@ def token_sequences(reviews: DataFrame, labels: DataFrame, out: Outputs) -> Data
 
     The labelled reviews are the training set. Their vocabulary is stored in ``out``.
     """
-    tokenised = use_all_cores(reviews, "doc_id").join(
-        labels.select("doc_id", F.lit(True).alias("training")), "doc_id", "left"
-    )
-    tokenised = tokenised.select(
-        "doc_id", F.isnotnull("training").alias("training"), words("text", LETTER_OR_DIGIT + "+").alias("tokens")
-    )
-    training = tokenised.where("training")
-    # A plain explode would make Spark test for empty lists at the scan, tokenising every text twice.
-    training_tokens = training.select(F.explode_outer("tokens").alias("token")).dropna()
-    vocabulary, longest = run_together(
-        out.spark,
-        lambda: out.table("vocabulary", number_tokens(training_tokens, by_frequency=True, first_id=1)),
-        lambda: training.agg(F.max(F.size("tokens"))).first()[0] or 0,
-    )
-    encoded = encode_tokens(tokenised, ["doc_id", "training"], "tokens", vocabulary).withColumn(
-        "token_ids", last_entries("token_ids", longest)
-    )
-    return encoded.withColumn("padding", longest - F.size("token_ids"))
+    labelled = labels.select("doc_id", F.lit(True).alias("training"))
+    marked = use_all_cores(reviews, "doc_id").join(labelled, "doc_id", "left").fillna({"training": False})
+    tokenised = marked.withColumn("tokens", words("text", LETTER_OR_DIGIT + "+"))
+    numbered = build_vocabulary(tokenised.where("training"), "tokens", by_frequency=True, first_id=1)
+    vocabulary = out.table("vocabulary", numbered)
+    longest = vocabulary.agg(F.max("last_place")).first()[0] or 0
+    kept = last_entries("token_ids", longest)
+    encoded = encode_tokens(tokenised, ["doc_id", "training"], "tokens", vocabulary)
+    return encoded.withColumns({"token_ids": kept, "padding": longest - F.size(kept)})
 
 
 def rating_predictions(reviews: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:

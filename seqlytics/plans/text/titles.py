@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seqlytics.functions.arrays import last_entries
 from seqlytics.functions.text import han_only, plain_english
-from seqlytics.operators.vocabulary import encode_tokens, number_tokens
+from seqlytics.operators.vocabulary import build_vocabulary, encode_tokens
 from seqlytics.plans.web.products import parse_products
 from seqlytics.session import run_together
 from seqlytics.sources.outputs import Outputs
@@ -38,8 +38,8 @@ def encode_pairs(pairs: DataFrame, out: Outputs) -> DataFrame:
     """The ids of both sides of stored pairs, and ``next_ids`` for a decoder to predict. Vocabularies go to ``out``."""
 
     def encode(side: str) -> DataFrame:
-        tokens = pairs.select(F.explode(f"{side}_tokens").alias("token"))
-        vocabulary = out.table(f"{side}_vocabulary", number_tokens(tokens, by_frequency=False, first_id=0))
+        numbered = build_vocabulary(pairs, f"{side}_tokens", by_frequency=False, first_id=0)
+        vocabulary = out.table(f"{side}_vocabulary", numbered)
         return encode_tokens(pairs, ["url"], f"{side}_tokens", vocabulary).withColumnRenamed("token_ids", f"{side}_ids")
 
     lengths = pairs.agg(*(F.max(F.size(f"{side}_tokens")).alias(f"longest_{side}") for side in ("source", "target")))
