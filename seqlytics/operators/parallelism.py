@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from seqlytics.sources.workspace import file_size
 
@@ -15,6 +16,16 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def group_in_turn(df: DataFrame, number: str, tasks: int) -> GroupedData:
+    """Group by ``task`` and a running number, dealing the groups out in turn.
+
+    Hashing a few costly groups would give some tasks several and others none.
+    """
+    return (
+        df.withColumn("task", F.pmod(number, tasks).cast("int")).repartitionById(tasks, "task").groupBy("task", number)
+    )
+
+
 def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan of a few small files over the cores before costly per-row work.
 

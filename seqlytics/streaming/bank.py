@@ -10,7 +10,6 @@ from seqlytics.functions.numeric import flag, or_zero
 from seqlytics.functions.times import SECONDS_PER_DAY
 from seqlytics.plans.bank.journey import CASH_EVENTS, with_attributes
 from seqlytics.sources.outputs import Outputs
-from seqlytics.sources.workspace import materialize
 from seqlytics.streaming.runner import FILES_PER_BATCH, read_arrivals, run_queries
 from seqlytics.streaming.upserts import DELETED, UpsertTable
 
@@ -77,14 +76,16 @@ def stream_bank_sessions(
     sessions = UpsertTable(spark, out.path("sessions"), StructType.fromDDL(SESSIONS_SCHEMA), ["actor_id", "first_time"])
 
     def update(transactions: DataFrame, batch_id: int) -> None:
-        pieces = materialize(session_pieces(transactions, max_gap))
-        earliest = pieces.agg(F.min("first_time")).first()[0]
-        if earliest is not None:
-            # A session's end only ever grows, so old files are skipped by their statistics without reviving old rows.
-            within_reach = sessions.read(before_batch=batch_id, where=F.col("last_time") >= earliest - max_gap)
-            sessions.upsert(
-                session_changes(within_reach.join(pieces, "actor_id", "left_semi"), pieces, max_gap), batch_id
-            )
+        pieces = session_pieces(transactions, max_gap).persist()
+        try:
+            earliest = pieces.agg(F.min("first_time")).first()[0]
+            if earliest is not None:
+                # A session's end only grows, so old files are skipped by their statistics without reviving old rows.
+                within_reach = sessions.read(before_batch=batch_id, where=F.col("last_time") >= earliest - max_gap)
+                touched = within_reach.join(pieces, "actor_id", "left_semi")
+                sessions.upsert(session_changes(touched, pieces, max_gap), batch_id)
+        finally:
+            pieces.unpersist()
 
     transactions = read_arrivals(spark, inbox, "bank_journey", files_per_batch).where(
         F.col("event_name").isin(*CASH_EVENTS)
