@@ -110,7 +110,8 @@ def readings(records: DataFrame, channels: Sequence[str] = KEY_CHANNELS) -> Data
 
     Records without a known feed, a patient, a real date or a real time are left out.
     """
-    return _first_accepted(_typed(use_all_cores(records, "record_id"), channels))
+    narrow = records.withColumn("machine", F.struct(*(f"machine.{name}" for name in channels)))
+    return _first_accepted(_typed(use_all_cores(narrow, "record_id"), channels))
 
 
 def dialysis_ingest(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
