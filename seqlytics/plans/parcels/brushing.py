@@ -15,12 +15,17 @@ MIN_ORDERS = 3
 NO_SUSPECT = "0"
 
 
-def hourly_orders(orders: DataFrame) -> DataFrame:
-    """Distinct orders per merchant, buyer and clock hour, of a table or a stream. Unreadable times have no hour."""
+def payments(orders: DataFrame) -> DataFrame:
+    """Who paid whom when, and in which clock hour. Unreadable times are null."""
     paid = orders.select("order_id", "merchant_id", "buyer_id", parse_time("pay_timestamp").alias("paid_at"))
+    return paid.withColumn("hour_start", hour_start("paid_at"))
+
+
+def hourly_orders(paid: DataFrame) -> DataFrame:
+    """The distinct payments of a table or a stream per merchant, buyer and hour, and per any further column."""
     return (
-        paid.dropDuplicates(["order_id"])
-        .groupBy("merchant_id", "buyer_id", hour_start("paid_at").alias("hour_start"))
+        paid.distinct()
+        .groupBy(*paid.drop("order_id", "paid_at").columns)
         .agg(
             F.count("paid_at").alias("order_count"),
             F.min("paid_at").alias("first_paid"),
@@ -32,7 +37,7 @@ def hourly_orders(orders: DataFrame) -> DataFrame:
 def suspects_by_merchant(orders: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Per merchant: the buyers with at least ``min_orders`` orders in one clock hour, ascending and joined by '&'."""
     suspect = F.when(F.col("order_count") >= min_orders, F.col("buyer_id"))
-    suspects = hourly_orders(orders).select("merchant_id", suspect.alias("suspect")).distinct()
+    suspects = hourly_orders(payments(orders)).select("merchant_id", suspect.alias("suspect")).distinct()
     listed = F.array_join(F.sort_array(F.collect_list("suspect")).cast("array<string>"), "&")
     return suspects.groupBy("merchant_id").agg(
         F.when(F.count("suspect") > 0, listed).otherwise(NO_SUSPECT).alias("suspects")

@@ -1,6 +1,6 @@
 """Live order bursts and parcel status.
 
-Neither job has a watermark: a row may come any time later and still counts, and still counts once.
+Unless a job is given a ``max_delay``, a row may come any time later and still counts, and counts once.
 """
 
 from __future__ import annotations
@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlytics.plans.parcels.brushing import MIN_ORDERS, hourly_orders
+from seqlytics.functions.parsing import parse_time
+from seqlytics.plans.parcels.brushing import MIN_ORDERS, hourly_orders, payments
 from seqlytics.plans.parcels.sequences import CONSIGN, SIGNED, delivery_steps, is_readable_scan
 from seqlytics.sources.outputs import Outputs
-from seqlytics.streaming.runner import FILES_PER_BATCH, read_arrivals, run_queries
+from seqlytics.streaming.runner import FILES_PER_BATCH, forget_after, read_arrivals, run_queries
 from seqlytics.streaming.upserts import UpsertTable
 
 
@@ -41,13 +42,15 @@ def stream_order_bursts(
     inbox: str,
     out_dir: str,
     min_orders: int = MIN_ORDERS,
+    max_delay: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: float | None = None,
 ) -> DataFrame:
     """Work off the orders that have arrived, keeping one alert per merchant, buyer and hour with a burst."""
     out = Outputs(spark, out_dir)
     orders = read_arrivals(spark, inbox, "parcel_orders", files_per_batch)
-    bursts = hourly_orders(orders).where(F.col("order_count") >= min_orders)
+    paid = forget_after(payments(orders).dropna(), F.col("hour_start"), max_delay)
+    bursts = hourly_orders(paid).where(F.col("order_count") >= min_orders).drop("event_time")
     alerts = UpsertTable(spark, out.path("alerts"), bursts.schema, ["merchant_id", "buyer_id", "hour_start"])
     run_queries(out, poll_seconds, alerts=alerts.writer(bursts))
     return alerts.read()
@@ -57,13 +60,14 @@ def stream_parcel_status(
     spark: SparkSession,
     inbox: str,
     out_dir: str,
+    max_delay: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: float | None = None,
 ) -> DataFrame:
     """Work off the scans that have arrived, keeping each order's status current and setting unreadable scans aside."""
     out = Outputs(spark, out_dir)
     scans = read_arrivals(spark, inbox, "parcel_steps", files_per_batch)
-    changes = parcel_status(scans)
+    changes = parcel_status(forget_after(scans.where(is_readable_scan()), parse_time("step_time"), max_delay))
     status = UpsertTable(spark, out.path("status"), changes.schema, ["order_id"])
     unreadable = (
         scans.where(~is_readable_scan()).writeStream.format("parquet").option("path", out.path("unreadable_scans"))

@@ -8,25 +8,20 @@ from pyspark.sql import functions as F
 from seqlytics.plans.audience.log import PAGE_HITS, paid_checkouts
 from seqlytics.sources.files import read_parquet
 from seqlytics.sources.outputs import Outputs
-from seqlytics.streaming.runner import FILES_PER_BATCH, read_arrivals, run_queries
+from seqlytics.streaming.runner import FILES_PER_BATCH, forget_after, read_arrivals, run_queries
 
 
 def match_purchases(hits: DataFrame, purchases: DataFrame, max_delay: str | None = None) -> DataFrame:
     """The distinct pairs of a paid checkout and a page hit with the same session and time.
 
     Each side is made distinct first. Their pairs then are too, and copies never pile up under one
-    key of the join. Without ``max_delay`` both sides are remembered for good. With one, such as
-    '30 days', older rows are forgotten and no longer match.
+    key of the join.
     """
-    keys = ["session_id", "purchase_time", "event_time"] if max_delay else ["session_id", "purchase_time"]
+    keys = ["session_id", "purchase_time", "event_time"]
 
     def remembered(side: DataFrame, *columns: str) -> DataFrame:
-        rows = (
-            side.where(F.isnotnull("session_id"))
-            .withColumn("event_time", F.col("purchase_time").cast("timestamp"))
-            .select(*keys, *columns)
-        )
-        return (rows.withWatermark("event_time", max_delay) if max_delay else rows).distinct()
+        timed = forget_after(side.where(F.isnotnull("session_id")), F.col("purchase_time"), max_delay)
+        return timed.select(*keys, *columns).distinct()
 
     paid = remembered(paid_checkouts(purchases), "user_id", "ec_id", "purchase_value", "num_items")
     pages = remembered(

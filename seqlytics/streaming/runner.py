@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from seqlytics.sources.outputs import Outputs
@@ -17,6 +17,15 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch:
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox)
 
 
+def forget_after(stream: DataFrame, time: Column, max_delay: str | None) -> DataFrame:
+    """Add ``event_time``. With a ``max_delay`` such as '30 days', state keyed by it expires and later rows are dropped.
+
+    Without one no row is ever too late, and state grows with the distinct rows seen.
+    """
+    timed = stream.withColumn("event_time", time.cast("timestamp"))
+    return timed.withWatermark("event_time", max_delay) if max_delay else timed
+
+
 def run_queries(out: Outputs, poll_seconds: float | None, **writers: DataStreamWriter) -> None:
     """Run the named queries side by side until all files that have arrived are done.
 

@@ -1,11 +1,13 @@
 """Column expressions on hand-picked values."""
 
+import math
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from seqlytics.functions import arrays, numeric, parsing, rules, text, times, urls
+from seqlytics.ml.classifiers import signed_log
 from tests.support import same, table
 
 CASES = {
@@ -40,6 +42,7 @@ CASES = {
     "file_marks": (parsing.strip_file_marks, "string", {'\ufeff" 12 "': "12"}),
     "finite": (numeric.finite, "double", {1.5: 1.5, float("nan"): None, float("-inf"): None}),
     "over_zero": (lambda value: numeric.ratio_or_sentinel(value, F.lit(0), 99999), "int", {5: 99999.0, 0: None}),
+    "signed_log": (signed_log, "bigint", {0: 0.0, 3: math.log(4), -(2**63): -63 * math.log(2)}),
     "half_even": (lambda value: numeric.quotient_half_even(value, 10), "bigint", {5: 0, 15: 2, 25: 2, 26: 3, 14: 1}),
     "days_between": (
         lambda value: times.days_between(F.lit("2020-01-02").cast("timestamp_ntz"), value),

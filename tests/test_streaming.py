@@ -99,3 +99,16 @@ def test_either_side_of_a_match_may_come_first(spark, deliver, tmp_path, max_del
         checkouts = deliver("ad_purchases", records, user_id="u", currency="TWD", purchase_value=5.0, num_items="2")
         matches = purchases.stream_purchase_match(spark, hits, checkouts, f"{tmp_path}/out", max_delay)
     assert rows(matches, "session_id", "num_items") == [("early", 2.0), ("late", 2.0)]
+
+
+def test_a_max_delay_drops_only_rows_that_come_later_than_that(spark, deliver, tmp_path):
+    for number, day in enumerate([20, 21, 1, 19]):
+        time = f"2019-10-{day:02} 10:00:00"
+        orders = deliver("parcel_orders", [{"order_id": number, "pay_timestamp": time}], merchant_id=1, buyer_id=2)
+        scans = deliver("parcel_steps", [{"step_time": time}, {}], order_id=1, step_action="GOT")
+        journey = deliver("bank_journey", [{"action_time": day * DAY}], actor_id="a", event_name="atm_transaction")
+    options = {"max_delay": "5 days", "files_per_batch": 1}
+    bursts = parcels.stream_order_bursts(spark, orders, f"{tmp_path}/bursts", min_orders=1, **options)
+    assert [hour.day for (hour,) in rows(bursts, "hour_start")] == [19, 20, 21]
+    assert rows(parcels.stream_parcel_status(spark, scans, f"{tmp_path}/status", **options), "step_count") == [(3,)]
+    assert rows(bank.stream_bank_sessions(spark, journey, f"{tmp_path}/sessions", **options), "transactions") == [(3,)]
