@@ -88,11 +88,8 @@ def _iterated_axes(entries: DataFrame, means: DataFrame, count: int, seed: int)
     for _ in range(_MAX_PASSES):
         projected = matrices.sparse_product(entries, basis, "word", "document", width)
         product = matrices.sparse_product(weighted, projected, "document", "word", width).toDF("word", "product")
-        stacked = materialize(
-            basis.join(product, "word").select(
-                "word", "mean", F.concat(F.array("mean"), "vector", "product").alias("all")
-            )
-        )
+        side_by_side = F.concat(F.array("mean"), "vector", "product")
+        stacked = materialize(basis.join(product, "word").select("word", "mean", side_by_side.alias("all")))
         gram = matrices.gram_matrix(stacked, "all", 1 + 2 * width)
 
         # From here on a matrix stands for the stacked columns times that matrix.
@@ -106,12 +103,11 @@ def _iterated_axes(entries: DataFrame, means: DataFrame, count: int, seed: int)
         if np.all((residuals <= (_RESIDUAL_TOLERANCE * variances) ** 2)[:count]):
             break
         # Shifting by half the least variance of a full basis damps the unwanted directions twice as fast.
-        shifted = (image - axes * (variances[-1] / 2 if len(variances) == count + _SPARE_DIRECTIONS else 0)) / variances
+        shift = variances[-1] / 2 if len(variances) == count + _SPARE_DIRECTIONS else 0
+        shifted = (image - shift * axes) / variances
         step = shifted @ matrices.orthonormalizer(shifted.T @ gram @ shifted)
-        basis, width = (
-            materialize(stacked.select("word", "mean", matrices.times_matrix("all", step).alias("vector"))),
-            step.shape[1],
-        )
+        basis = materialize(stacked.select("word", "mean", matrices.times_matrix("all", step).alias("vector")))
+        width = step.shape[1]
     else:
         warnings.warn(f"the principal axes are still moving after {_MAX_PASSES} passes", stacklevel=2)
     axes = matrices.pad_columns(axes, count)

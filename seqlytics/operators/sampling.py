@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from seqlytics.functions.numeric import stable_hash
@@ -15,78 +15,65 @@ from seqlytics.operators.ranking import top_k
 from seqlytics.sources.workspace import materialize
 
 _BUCKET_BITS = 14
+_STRATUM_SIZE = "size"
 
 # Strata are classes, so there are few of them.
 MAX_BORDERS = 10_000
 
 
-def _deal(
-    df: DataFrame,
-    id_column: str,
-    strata: Sequence[str],
-    quotas: Callable[[Column], dict[str, Column]],
-    rest: str,
-    seed: int,
-) -> DataFrame:
-    """Deal each stratum's rows into a ``_part`` with the counts that ``quotas`` gives for its size.
+def _last_draws(draws: DataFrame, quotas: Sequence[Column]) -> list[Row]:
+    """Per ``stratum`` and ``part``: the greatest ``draw`` that the quotas up to that part still admit.
 
-    Rows are taken in the order of a hash of their id. A histogram of the hash's leading bits finds
-    the bucket in which a quota runs out, only that bucket is sorted to find the last hash, and the
-    rows themselves are then labelled by a comparison, wherever they are.
+    A histogram of the draws' leading bits finds the bucket in which a quota runs out, and only that
+    bucket is sorted.
     """
-    stratum, draw = F.xxhash64(F.lit(0), *strata), stable_hash(seed, id_column)
-    draws = df.select(
-        stratum.alias("stratum"), F.shiftright(draw, 64 - _BUCKET_BITS).alias("bucket"), draw.alias("draw")
+    bucketed = draws.withColumn("bucket", F.shiftright("draw", 64 - _BUCKET_BITS))
+    stratum = Window.partitionBy("stratum")
+    running_out = (
+        bucketed.groupBy("stratum", "bucket")
+        .count()
+        .withColumn("before", F.sum("count").over(stratum.orderBy("bucket")) - F.col("count"))
+        .withColumn(_STRATUM_SIZE, F.sum("count").over(stratum))
+        .select("*", F.posexplode(F.array(*accumulate(quotas))).alias("part", "end"))
+        .withColumn("wanted", F.col("end") - F.col("before"))
+        .where(F.col("wanted").between(1, F.col("count")))
+        .select("stratum", "bucket", "part", "wanted")
     )
+    found = collect_at_most(running_out, MAX_BORDERS, "strata and parts")
+    borders = small_table(draws.sparkSession, found, running_out.schema.toDDL())
+    place = F.row_number().over(Window.partitionBy("stratum", "part").orderBy("draw"))
+    ranked = bucketed.join(borders, ["stratum", "bucket"]).withColumn("place", place)
+    return collect_at_most(ranked.where(F.col("place") == F.col("wanted")), MAX_BORDERS, "strata and parts")
 
-    own = Window.partitionBy("stratum")
-    buckets = draws.groupBy("stratum", "bucket").count()
-    buckets = buckets.withColumns(
-        {"before": F.sum("count").over(own.orderBy("bucket")) - F.col("count"), "size": F.sum("count").over(own)}
-    )
-    counts = quotas(F.col("size"))
-    ends = buckets.select("*", F.posexplode(F.array(*accumulate(counts.values()))).alias("part", "end"))
-    running_out = ends.withColumn("wanted", F.col("end") - F.col("before")).where(
-        F.col("wanted").between(1, F.col("count"))
-    )
-    borders = collect_at_most(
-        running_out.select("stratum", "bucket", "part", "wanted"), MAX_BORDERS, "strata and parts"
-    )
 
-    last_draws = (
-        draws.join(
-            small_table(df.sparkSession, borders, "stratum bigint, bucket bigint, part int, wanted bigint"),
-            ["stratum", "bucket"],
-        )
-        .withColumn("place", F.row_number().over(Window.partitionBy("stratum", "part").orderBy("draw")))
-        .where(F.col("place") == F.col("wanted"))
-        .collect()
-    )
+def _deal(
+    df: DataFrame, id_column: str, strata: Sequence[str], quotas: Mapping[str, Column], rest: str, seed: int
+) -> Column:
+    """The part that each row falls into when its stratum is dealt out in the order of a hash of the ids.
+
+    ``quotas`` gives each part's count in terms of the stratum's size. The result only compares hashes,
+    so the rows are labelled wherever they are.
+    """
+    stratum, draw = F.xxhash64(F.lit(0), *strata), stable_hash(seed, id_column)
+    last_draws = _last_draws(df.select(stratum.alias("stratum"), draw.alias("draw")), list(quotas.values()))
 
     def last_draw(part: int) -> Column:
-        entries = [
-            F.lit(value).cast("bigint") for row in last_draws if row.part == part for value in (row.stratum, row.draw)
-        ]
-        return F.try_element_at(F.create_map(*entries), stratum) if entries else F.lit(None)
+        entries = [value for row in last_draws if row.part == part for value in (row.stratum, row.draw)]
+        by_stratum = F.create_map(*(F.lit(value).cast("bigint") for value in entries))
+        return F.try_element_at(by_stratum, stratum) if entries else F.lit(None)
 
-    return df.withColumn(
-        "_part", first_match(((draw <= last_draw(part), name) for part, name in enumerate(counts)), rest)
-    )
+    return first_match(((draw <= last_draw(part), name) for part, name in enumerate(quotas)), rest)
 
 
 def stratified_split(
     df: DataFrame, id_column: str, strata: Sequence[str], held_out: Mapping[str, float], seed: int = 0
 ) -> DataFrame:
     """Add ``split``: each held-out part takes its share of the stratum's remaining rows, 'train' the rest."""
-
-    def quotas(size: Column) -> dict[str, Column]:
-        counts = {}
-        for name, share in held_out.items():
-            counts[name] = F.round(size * share).cast("bigint")
-            size = size - counts[name]
-        return counts
-
-    return _deal(df, id_column, strata, quotas, "train", seed).withColumnRenamed("_part", "split")
+    quotas, remaining = {}, F.col(_STRATUM_SIZE)
+    for name, share in held_out.items():
+        quotas[name] = F.round(remaining * share).cast("bigint")
+        remaining = remaining - quotas[name]
+    return df.withColumn("split", _deal(df, id_column, strata, quotas, "train", seed))
 
 
 def split_labelled(
@@ -105,12 +92,10 @@ def group_split(df: DataFrame, entity: str, held_out: Mapping[str, float], seed:
 
 def undersample(df: DataFrame, id_column: str, label: str, ratio: float, seed: int = 0) -> DataFrame:
     """All rows with label 1, and ``ratio`` times as many with label 0, or all of those if they are fewer."""
-    positives = df.where(F.col(label) == 1)
-    wanted = F.lit(int(ratio * positives.count()))
-    negatives = _deal(
-        df.where(F.col(label) == 0), id_column, [], lambda size: {"keep": F.least(size, wanted)}, "drop", seed
-    )
-    return positives.unionByName(negatives.where(F.col("_part") == "keep").drop("_part"))
+    negatives, positives = (df.where(F.col(label) == value) for value in (0, 1))
+    wanted = F.least(_STRATUM_SIZE, F.lit(int(ratio * positives.count())))
+    part = _deal(negatives, id_column, [], {"keep": wanted}, "drop", seed)
+    return positives.union(negatives.where(part == "keep"))
 
 
 def sample_per_group(df: DataFrame, id_column: str, keys: Sequence[str], size: int, seed: int = 0) -> DataFrame:

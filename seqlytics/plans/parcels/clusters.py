@@ -54,17 +54,13 @@ def medoid_clusters(routes: Routes, max_clusters: int = 12, measure: str = "rate
     return _describe(best.select("id", "medoid", "distance", "k", "silhouette"), items, "medoid"), tried
 
 
-def cluster_ratings(clusters: DataFrame) -> DataFrame:
-    """Per medoid: its one- and five-star orders, its precision and recall for five stars, and its rank by their F1."""
-    totals = clusters.groupBy("k", "medoid").agg(*(F.sum(name).alias(name) for name in ("order_count", *STARS)))
-    precision, recall = (
-        ratio_or_zero("five_star", F.col("five_star") + F.col("one_star")), or_zero(share_of("five_star", "k"))
-    )
-    scored = totals.withColumns({"precision": precision, "recall": recall})
-    f1 = ratio_or_zero(F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
-    return scored.withColumn(
-        "five_star_rank", F.row_number().over(Window.partitionBy("k").orderBy(f1.desc(), "medoid"))
-    )
+def cluster_ratings(clusters: DataFrame, name: str) -> DataFrame:
+    """Per cluster, of which there are few: its ratings, its precision and recall for five stars, and its F1 rank."""
+    totals = clusters.groupBy(name).agg(*(F.sum(count).alias(count) for count in ("order_count", *STARS)))
+    precision = ratio_or_zero("five_star", F.col("five_star") + F.col("one_star"))
+    scored = totals.withColumns({"precision": precision, "recall": or_zero(share_of("five_star"))})
+    f1 = ratio_or_zero(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
+    return scored.withColumn("five_star_rank", F.row_number().over(Window.orderBy(f1.desc(), name)))
 
 
 def ward_clusters(routes: Routes, clusters: int, measure: str = "rate") -> DataFrame:
@@ -108,7 +104,7 @@ def sequence_clusters(
         spark,
         lambda: out.csv("silhouettes", tried),
         lambda: out.table("order_clusters", orders),
-        lambda: out.csv("cluster_ratings", cluster_ratings(clusters)),
+        lambda: out.csv("cluster_ratings", cluster_ratings(clusters, "medoid")),
     )
     return clusters
 
@@ -116,8 +112,11 @@ def sequence_clusters(
 def sequence_ward_tree(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = 4, measure: str = "rate"
 ) -> DataFrame:
-    """Write the minimum-variance hierarchy of all delivery routes, cut into the given number of clusters."""
-    return Outputs(spark, out_dir).table("route_tree", ward_clusters(read_routes(spark, data_dir), clusters, measure))
+    """Write the minimum-variance hierarchy of all delivery routes, and the ratings of the clusters in one cut."""
+    out = Outputs(spark, out_dir)
+    tree = out.table("route_tree", ward_clusters(read_routes(spark, data_dir), clusters, measure))
+    out.csv("cluster_ratings", cluster_ratings(tree, "cluster"))
+    return tree
 
 
 def cluster_target_sweep(

@@ -10,7 +10,7 @@ from seqlytics.functions.numeric import flag, or_zero
 from seqlytics.functions.times import SECONDS_PER_DAY
 from seqlytics.plans.bank.journey import CASH_EVENTS, with_attributes
 from seqlytics.sources.outputs import Outputs
-from seqlytics.streaming.runner import FILES_PER_BATCH, forget_after, read_arrivals, run_queries
+from seqlytics.streaming.runner import FILES_PER_BATCH, read_arrivals, ready_for_distinct, run_queries
 from seqlytics.streaming.upserts import DELETED, UpsertTable
 
 SESSIONS_SCHEMA = (
@@ -91,6 +91,6 @@ def stream_bank_sessions(
     transactions = read_arrivals(spark, inbox, "bank_journey", files_per_batch).where(
         F.col("event_name").isin(*CASH_EVENTS)
     )
-    distinct = forget_after(transactions, F.col("action_time"), max_delay).distinct()
+    distinct = ready_for_distinct(transactions, F.col("action_time"), max_delay).distinct()
     run_queries(out, poll_seconds, sessions=distinct.writeStream.foreachBatch(update))
     return sessions.read()

@@ -12,7 +12,7 @@ from seqlytics.functions.parsing import parse_time
 from seqlytics.plans.parcels.brushing import MIN_ORDERS, hourly_orders, payments
 from seqlytics.plans.parcels.sequences import CONSIGN, SIGNED, delivery_steps, is_readable_scan
 from seqlytics.sources.outputs import Outputs
-from seqlytics.streaming.runner import FILES_PER_BATCH, forget_after, read_arrivals, run_queries
+from seqlytics.streaming.runner import FILES_PER_BATCH, read_arrivals, ready_for_distinct, run_queries
 from seqlytics.streaming.upserts import UpsertTable
 
 
@@ -49,7 +49,7 @@ def stream_order_bursts(
     """Work off the orders that have arrived, keeping one alert per merchant, buyer and hour with a burst."""
     out = Outputs(spark, out_dir)
     orders = read_arrivals(spark, inbox, "parcel_orders", files_per_batch)
-    paid = forget_after(payments(orders).dropna(), F.col("hour_start"), max_delay)
+    paid = ready_for_distinct(payments(orders).dropna(), F.col("hour_start"), max_delay)
     bursts = hourly_orders(paid).where(F.col("order_count") >= min_orders).drop("event_time")
     alerts = UpsertTable(spark, out.path("alerts"), bursts.schema, ["merchant_id", "buyer_id", "hour_start"])
     run_queries(out, poll_seconds, alerts=alerts.writer(bursts))
@@ -67,7 +67,7 @@ def stream_parcel_status(
     """Work off the scans that have arrived, keeping each order's status current and setting unreadable scans aside."""
     out = Outputs(spark, out_dir)
     scans = read_arrivals(spark, inbox, "parcel_steps", files_per_batch)
-    changes = parcel_status(forget_after(scans.where(is_readable_scan()), parse_time("step_time"), max_delay))
+    changes = parcel_status(ready_for_distinct(scans.where(is_readable_scan()), parse_time("step_time"), max_delay))
     status = UpsertTable(spark, out.path("status"), changes.schema, ["order_id"])
     unreadable = (
         scans.where(~is_readable_scan()).writeStream.format("parquet").option("path", out.path("unreadable_scans"))

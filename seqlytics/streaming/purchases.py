@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqlytics.plans.audience.log import PAGE_HITS, paid_checkouts
 from seqlytics.sources.files import read_parquet
 from seqlytics.sources.outputs import Outputs
-from seqlytics.streaming.runner import FILES_PER_BATCH, forget_after, read_arrivals, run_queries
+from seqlytics.streaming.runner import FILES_PER_BATCH, read_arrivals, ready_for_distinct, run_queries
 
 
 def match_purchases(hits: DataFrame, purchases: DataFrame, max_delay: str | None = None) -> DataFrame:
@@ -17,11 +17,11 @@ def match_purchases(hits: DataFrame, purchases: DataFrame, max_delay: str | None
     Each side is made distinct first. Their pairs then are too, and copies never pile up under one
     key of the join.
     """
-    keys = ["session_id", "purchase_time", "event_time"]
+    keys = ["session_id", "purchase_time"]
 
     def remembered(side: DataFrame, *columns: str) -> DataFrame:
-        timed = forget_after(side.where(F.isnotnull("session_id")), F.col("purchase_time"), max_delay)
-        return timed.select(*keys, *columns).distinct()
+        rows = side.where(F.isnotnull("session_id")).select(*keys, *columns)
+        return ready_for_distinct(rows, F.col("purchase_time"), max_delay).distinct()
 
     paid = remembered(paid_checkouts(purchases), "user_id", "ec_id", "purchase_value", "num_items")
     pages = remembered(
@@ -29,7 +29,7 @@ def match_purchases(hits: DataFrame, purchases: DataFrame, max_delay: str | None
         "hit_type",
         "page_url",
     )
-    return paid.join(pages, keys).drop("event_time")
+    return paid.join(pages, [*keys, "event_time"]).drop("event_time")
 
 
 def stream_purchase_match(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,12 +20,23 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch:
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox)
 
 
-def forget_after(stream: DataFrame, time: Column, max_delay: str | None) -> DataFrame:
-    """Add ``event_time``. With a ``max_delay`` such as '30 days', state keyed by it expires and later rows are dropped.
+def _without_local_copies(stream: DataFrame) -> DataFrame:
+    """Drop repeats within each task's batches. Unlike a table's, a stream's ``distinct`` shuffles every copy."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
+def ready_for_distinct(stream: DataFrame, time: Column, max_delay: str | None) -> DataFrame:
+    """Thin out copies of flat rows, so that they cannot flood one task, and add ``event_time``.
 
+    With a ``max_delay`` such as '30 days', state keyed by that time expires and later rows are dropped.
     Without one no row is ever too late, and state grows with the distinct rows seen.
     """
-    timed = stream.withColumn("event_time", time.cast("timestamp"))
+    timed = _without_local_copies(stream).withColumn("event_time", time.cast("timestamp"))
     return timed.withWatermark("event_time", max_delay) if max_delay else timed
 
 

@@ -11,7 +11,7 @@ import pytest
 from seqlytics.operators.bounded import small_table
 from seqlytics.operators.tiles import distance_matrix, distance_sums
 from seqlytics.plans.parcels import brushing, cartons, clusters, distances, orders, sequences
-from tests.support import assert_rows, read_output, rows, sql_frame, table
+from tests.support import assert_rows, data_dir, read_output, rows, sql_frame, table
 
 
 def test_a_burst_lies_within_one_clock_hour(spark):
@@ -198,6 +198,27 @@ def test_every_distance_equals_its_definition(spark):
     )
 
 
+def test_the_distance_jobs_cover_all_distinct_deliveries(spark):
+    tables = data_dir("sf0.001")
+    delivered = sql_frame("FROM parcel_step_sequences", tables, "parcel_step_sequences")
+    routes = sorted(set(map(tuple, delivered["states"])), key=">".join)
+    swap, pairs = swap_costs(delivered["states"]), list(combinations(routes, 2))
+
+    def listed(*measures):
+        return [(">".join(a), ">".join(b), *(measure(a, b) for measure in measures)) for a, b in pairs]
+
+    matching = listed(
+        lambda a, b: cheapest_edit(a, b, lambda state: 1, swap),
+        lambda a, b: int(cheapest_edit(a, b, lambda state: 1, lambda x, y: 2 * (x != y))),
+    )
+    assert_rows(distances.sequence_matching_distances(spark, tables), matching)
+    kernel = listed(lambda a, b: subsequence_gap([(state, 1) for state in a], [(state, 1) for state in b]))
+    assert_rows(distances.sequence_kernel_distances(spark, tables).drop("chi_square_distance"), kernel)
+    by_rating = distances.sequence_spell_distances(spark, tables).toPandas()
+    assert len(by_rating) == len(routes) * len(distances.SPELL_MEASURES) * delivered["review_score"].nunique()
+    assert (by_rating.groupby("measure")["order_count"].sum() == len(delivered)).all()
+
+
 def test_medoid_clusters_of_all_deliveries(spark, awkward, tmp_path):
     routes = [
         tuple(states)

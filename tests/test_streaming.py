@@ -5,8 +5,10 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from seqlytics.streaming import bank, parcels, purchases
+from seqlytics.streaming.runner import ready_for_distinct
 from seqlytics.streaming.upserts import UpsertTable
 from tests.support import assert_rows, rows, table
 
@@ -112,3 +114,8 @@ def test_a_max_delay_drops_only_rows_that_come_later_than_that(spark, deliver, t
     assert [hour.day for (hour,) in rows(bursts, "hour_start")] == [19, 20, 21]
     assert rows(parcels.stream_parcel_status(spark, scans, f"{tmp_path}/status", **options), "step_count") == [(3,)]
     assert rows(bank.stream_bank_sessions(spark, journey, f"{tmp_path}/sessions", **options), "transactions") == [(3,)]
+
+
+def test_copies_are_thinned_out_before_the_shuffle(spark):
+    copies = spark.range(0, 3000, numPartitions=2).select(F.when(F.col("id") < 10, F.col("id")).alias("time"))
+    assert ready_for_distinct(copies, F.col("time"), None).count() == 12

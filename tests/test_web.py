@@ -131,3 +131,15 @@ def test_search_results_and_their_rank_factors(spark):
         ],
     )
     assert factors.count() == 12
+
+
+def test_stored_search_results_equal_a_count_by_patterns(spark, awkward):
+    expected = sql_frame(
+        """SELECT fetch_id, len(regexp_extract_all(html, '<div class="g[ "]')) AS results,
+                  len(regexp_extract_all(html, '<div class="qa"')) AS questions
+           FROM crawled_pages WHERE page_kind = 'search' AND http_status = 200 AND results > 0""",
+        awkward,
+    )
+    found = search.search_results_extract(spark, awkward).groupBy("fetch_id").agg(F.count("*"), F.sum("questions"))
+    assert_rows(found, expected.itertuples(index=False))
+    assert search.search_rank_factors(spark, awkward).count() == 12 * len(expected)
