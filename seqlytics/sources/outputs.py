@@ -15,7 +15,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
-        self.root = out_dir.rstrip("/") if out_dir else scratch_dir(spark)
+        self.root = str(out_dir).rstrip("/") if out_dir else scratch_dir(spark)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from functools import cache
-from itertools import combinations, groupby, zip_longest
+from itertools import combinations, groupby, product, zip_longest
 
 import numpy as np
 import pytest
@@ -116,6 +116,16 @@ def subsequence_gap(*weighted_routes) -> float:
     return math.hypot(*difference.values())
 
 
+def shared_time(a, b) -> int:
+    return sum(
+        min(first_length, second_length)
+        for size in range(1, len(a) + 1)
+        for first, second in product(combinations(spells(a), size), combinations(spells(b), size))
+        if [state for state, _ in first] == [state for state, _ in second]
+        for (_, first_length), (_, second_length) in zip(first, second)
+    )
+
+
 def test_every_distance_equals_its_definition(spark):
     routes = ["A", "AB", "AAB", "AAB", "ABB", "CABBBAC", "BBCCA", "ACACAC", "CC"]
     swap, states = swap_costs(routes), Counter("".join(routes))
@@ -176,6 +186,7 @@ def test_every_distance_equals_its_definition(spark):
         ),
         "subsequence": lambda a, b: subsequence_gap([(state, 1) for state in a], [(state, 1) for state in b]),
         "spell_subsequence": lambda a, b: subsequence_gap(spells(a), spells(b)),
+        "shared_time": lambda a, b: math.sqrt(shared_time(a, a) + shared_time(b, b) - 2 * shared_time(a, b)),
         "chi_square": chi_square,
     }
     ratings = [5 if route.startswith("A") else 1 for route in routes]
