@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlytics.functions.numeric import flag, or_zero, variation
-from seqlytics.functions.rules import first_match, keyword_class, range_label
+from seqlytics.functions.rules import first_match, keyword_class, one_hot, range_label
 from seqlytics.functions.times import SECONDS_PER_DAY, from_epoch, iso_weekday
 from seqlytics.operators import ordered
 from seqlytics.operators.distributions import share_of
@@ -146,6 +146,19 @@ def actor_features(extract: DataFrame) -> DataFrame:
     return steps.groupBy("actor_id").agg(*(or_zero(value).alias(name) for name, value in measures.items()))
 
 
+def feature_matrix(features: DataFrame) -> DataFrame:
+    """The features with 0/1 columns in place of the classes. Night and the class 'other' are the baselines."""
+    levels = {
+        "period_of_day": range(3), "location_class": ("online", *LOCATION_CLASSES), "action_class": ACTION_CLASSES
+    }
+    indicators = {
+        f"{name}_{level}": indicator
+        for name, own in levels.items()
+        for level, indicator in zip(own, one_hot(name, own))
+    }
+    return features.withColumns(indicators).drop(*levels)
+
+
 def label_shares(features: DataFrame) -> DataFrame:
     """For each risk label, how its transactions spread over the levels of each categorical feature."""
     levels = features.select("risk_label", *(F.col(name).cast("string") for name in COMPARED_FEATURES))
@@ -191,3 +204,8 @@ def bank_actor_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def bank_label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare when, where and how normal and flagged accounts transact."""
     return label_shares(read_features(spark, data_dir))
+
+
+def bank_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every transaction as numbers only, for models that take no categories."""
+    return feature_matrix(with_scaled_amount(materialize(read_features(spark, data_dir))))
