@@ -85,6 +85,12 @@ def test_tiles_hold_every_pair_once(spark):
     )
 
 
+def test_an_infinite_distance_reaches_only_its_own_group(spark):
+    far = {"far": lambda left, right: np.where(np.equal.outer(left["id"].values, right["id"].values), 0, np.inf)}
+    sums = distance_sums(spark.range(2).selectExpr("id", "array(1 - id, id) AS memberships"), "id", far)
+    assert rows(sums, "id", "group", "sum") == [(0, 0, 0.0), (0, 1, math.inf), (1, 0, math.inf), (1, 1, 0.0)]
+
+
 def cheapest_edit(first, second, indel, substitute, anchored=False) -> float:
     @cache
     def cost(i: int, j: int) -> float:
