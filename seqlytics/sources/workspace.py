@@ -4,18 +4,28 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seqlytics.session import map_together, split_skewed_joins
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme under which Spark resolves it, so that it means the same inside a task."""
+    file_system, location = _locate(spark, str(path))
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a path exists on any file system that Spark can read."""
     file_system, location = _locate(spark, path)
@@ -36,16 +46,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session may go without one: a machine's own disk does not survive executor loss.
+    Only a session on one machine may go without one or name a folder on that machine's own disk:
+    other executors could not see it, and it would be lost with its machine.
     """
     context = spark.sparkContext
+    on_one_machine = context.master.startswith("local")
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="seqlytics-"))
-    return context.getCheckpointDir()
+    if not configured and on_one_machine:
+        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="seqlytics-")).as_uri())
+        configured = context.getCheckpointDir()
+    folder = configured and qualified(spark, configured)
+    if not folder or (folder.startswith("file:") and not on_one_machine):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on a file system that all executors share")
+    return folder
 
 
 def scratch_dir(spark: SparkSession) -> str:
@@ -68,7 +81,18 @@ def materialize(df: DataFrame) -> DataFrame:
     split_skewed_joins(spark)
     path = scratch_dir(spark)
     df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    scan = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[scan] = path
+    return scan
+
+
+def release(*scans: DataFrame) -> None:
+    """Free the files behind results of ``materialize`` that nothing will read again. Other frames are left alone."""
+    for scan in scans:
+        if path := _FOLDERS.pop(scan, None):
+            file_system, location = _locate(scan.sparkSession, path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
