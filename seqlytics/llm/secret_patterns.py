@@ -51,7 +51,8 @@ RULES = (
 _UNLIKE_A_WORD = r"[0-9]|[a-z][A-Z]"
 
 CANDIDATES = (
-    Pattern("value", r"""\w["']?\x20*(?::=|=>|[:=])\x20*["']?((?!//)[^\s"',;<>]{6,})""", r"[:=]", 1),
+    # The first alternative steps over the login and host of a URL, whose colons assign nothing.
+    Pattern("value", r"""\w://[^\s/]*|\w["']?\x20*(?::=|=>|[:=])\x20*["']?([^\s"',;<>]{6,})""", r"[:=]", 1),
     Pattern("login", r"://[^\s/:@]*:([^\s/@]{4,})@", r"://", 1),
     Pattern("spoken", r"(?i)\bpass(?:word|phrase|code)(?: is| was)? +([^\s:=]\S{5,})", r"(?i)pass", 1),
     Pattern("armoured", r"-----BEGIN [A-Z ]{1,40}-----\s*([A-Za-z0-9+/=][A-Za-z0-9+/=\s]*)", r"-----BEGIN", 1),
