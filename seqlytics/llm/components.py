@@ -59,7 +59,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Those smallest items have no row of their own. No task holds all links of an item or a component, and
     the number of passes grows with the logarithm of a component's size.
     """
-    contracted = links.select("item", "root").hint("rebalance", "item").mapInArrow(_contract_batches, LINKS)
+    # Sorting makes a rerun task contract the same batches. Half of one contraction and half of another is none.
+    ordered = links.select("item", "root").hint("rebalance", "item").sortWithinPartitions("item", "root")
+    contracted = ordered.mapInArrow(_contract_batches, LINKS)
     edges = stored(contracted.where("item > root").distinct())
     while not _are_stars(edges):
         earlier, edges = edges, stored(_shorten_paths(edges))
