@@ -124,7 +124,8 @@ def _families(texts: Texts) -> pa.Array:
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
     known = labels.where("id IS NOT NULL AND toxic IS NOT NULL").groupBy("id").agg(F.max("toxic").alias("toxic"))
-    labelled = documents.join(F.broadcast(bounded_sample(known, "id", max_labelled)), "id")
+    chosen = documents.join(F.broadcast(bounded_sample(known, "id", max_labelled)), "id")
+    labelled = chosen.groupBy("id", "toxic").agg(F.max("text").alias("text"))
     return labelled.select("text", "toxic", F.xxhash64(per_text("text", _families, "bigint"), "toxic").alias("family"))
 
 
@@ -231,8 +232,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_labelled`` documents that ``labels`` marks with 0 or 1.
 
-    Labels with a null id or value are ignored, and a document with both labels counts as toxic. Copies and most
-    near copies of a text count once together. Without examples of both classes the model finds nothing toxic.
+    Labels with a null id or value are ignored, and a document with both labels counts as toxic. Rows with one id
+    count as one of them, and copies and most near copies of a text count once together. Without examples of both
+    classes the model finds nothing toxic.
     """
     texts = documents.select(F.col(id_col).alias("id"), whole_text(text).alias("text"))
     marks = labels.select(F.col(id_col).alias("id"), F.col(label).cast("boolean").alias("toxic"))
