@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqlytics.functions.numeric import ColumnLike
+from seqlytics.functions.numeric import stable_uniform
 from seqlytics.session import with_settings
 from seqlytics.sources.workspace import materialize
 
@@ -47,15 +47,10 @@ def per_key(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return growing(df.groupBy(F.col(key).alias(group)).agg(F.first(key).alias(key), *aggregates).drop(group))
 
 
-def uniform(*values: ColumnLike) -> Column:
-    """A number in [0, 1) that looks random but depends only on the values, so a retried task draws it again."""
-    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
-
-
 def bounded_sample(df: DataFrame, key: str, size: int) -> DataFrame:
     """One row for each of the ``size`` keys with the smallest hashes, or for all keys if there are fewer."""
     keys = df.agg(F.approx_count_distinct(key)).first()[0]
-    draw = uniform(F.lit("sample"), key)
+    draw = stable_uniform(0, key)
     # The filter keeps every task from handing in ``size`` rows of its own.
     likely = df.where(draw < (1.3 * size + 100) / max(keys, 1))
     return likely.dropDuplicates([key]).orderBy(draw).limit(size)

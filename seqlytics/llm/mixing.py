@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqlytics.llm.frames import growing, spare_name, stored, uniform
+from seqlytics.functions.numeric import stable_uniform
+from seqlytics.llm.frames import growing, spare_name, stored
 from seqlytics.llm.texts import WORD_PATTERN
 from seqlytics.operators import ordered
 
@@ -97,7 +98,7 @@ def _round_in_tree(units: DataFrame, most_units: int, fan_in: int, seed: int) ->
         placed, level = rounded.withColumn("node", F.expr(f"node DIV {fan_in}")), level + 1
         settled = settled.union(placed.where(~is_open))
     # What is left, the root's open unit and the units without words, has no one to trade with.
-    won = uniform("key", F.lit(seed), F.lit("last")) < F.col("fraction")
+    won = stable_uniform(seed, "key") < F.col("fraction")
     return settled.union(placed.where(is_open)).withColumn("fraction", won.cast("bigint"))
 
 

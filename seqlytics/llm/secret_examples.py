@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqlytics.llm.frames import bounded_sample, uniform
+from seqlytics.functions.numeric import stable_uniform
+from seqlytics.llm.frames import bounded_sample
 from seqlytics.llm.secret_patterns import CANDIDATES, RULES, search
 from seqlytics.llm.texts import whole_text
 from seqlytics.operators.bounded import small_table
@@ -165,7 +166,8 @@ def starter_findings(
     mentions, and the others are not. Without any text, the mentions stand alone.
     """
     whole = whole_text(text)
-    start = (uniform(id_col) * F.greatest(F.length(whole) - _PASSAGE_CHARS, F.lit(0))).cast("int") + 1
+    room = F.greatest(F.length(whole) - _PASSAGE_CHARS, F.lit(0))
+    start = (stable_uniform(seed + 1, id_col) * room).cast("int") + 1
     excerpts = documents.select(F.col(id_col).alias("key"), F.substring(whole, start, _PASSAGE_CHARS).alias("passage"))
     passages = [row.passage for row in bounded_sample(excerpts, "key", sample_size).collect()]
     ruled = [
