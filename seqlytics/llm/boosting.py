@@ -51,7 +51,7 @@ def fit_trees(
     features: np.ndarray,
     labels: np.ndarray,
     *,
-    count: int = 70,
+    count: int = 100,
     depth: int = 6,
     rate: float = 0.3,
     penalty: float = 1.0,

@@ -40,7 +40,7 @@ def starter_pages(
     id_col: str = "page_id",
     html: str = "html",
     sample_size: int = 200,
-    composed: int = 1200,
+    composed: int = 2000,
     seed: int = 0,
 ) -> DataFrame:
     """Labelled pages for ``fit_extractor``, without any labelling by hand.
@@ -68,7 +68,7 @@ def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(nodes).filter(shape.chars > 0)
 
 
-def fit_extractor(labelled: DataFrame, *, max_pages: int = 5000, max_nodes: int = 100_000) -> list[boosting.Tree]:
+def fit_extractor(labelled: DataFrame, *, max_pages: int = 5000, max_nodes: int = 120_000) -> list[boosting.Tree]:
     """Learn from pages with ``html`` and ``main_text``, whose blocks are parted by blank lines.
 
     At most ``max_nodes`` nodes of at most ``max_pages`` distinct pages are used. A page with a null main text is

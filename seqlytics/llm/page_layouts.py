@@ -19,6 +19,9 @@ _WRAPPER_NAMES = "box col container grid has-sidebar inner layout no-ads page ro
 # How often a page's parts use their semantic element, and how often a telling name.
 _STYLES = ((1, 1), (1, 0.5), (0.5, 0.8), (0, 1), (0, 1), (0.8, 0), (0, 0), (0, 0))
 
+# The ways to mark up a paragraph, as its tag and what surrounds it, and how common they are.
+_PARAGRAPH_FORMS = {("p", "{}"): 20, ("p", "<div>{}</div>"): 1, ("div", "{}"): 3, ("span", "{}<hr>"): 1}
+
 
 class _Composer(random.Random):
     """Composes one page, and notes the blocks of its main text in ``blocks``."""
@@ -27,7 +30,7 @@ class _Composer(random.Random):
         super().__init__(seed)
         self.words, self.blocks = words, []
         self.semantic, self.named = self.choice(_STYLES)
-        self.paragraph_tag = self.choices(("p", "div"), (6, 1))[0]
+        self.paragraph_form = self.choices(list(_PARAGRAPH_FORMS), _PARAGRAPH_FORMS.values())[0]
         self.paragraph_words = self.choice((25, 60, 150))
 
     def maybe(self, chance: float) -> bool:
@@ -75,15 +78,16 @@ class _Composer(random.Random):
 
     def header(self) -> str:
         logo = self.choice((self.link(), self.line("div", 1, 4), f"<h1>{self.link()}</h1>", self.line("h2", 1, 3)))
+        logo = self.line("h1", 1, 3) if self.maybe(0.1) else logo
         extras = self.any_of((0.6, self.menu), (0.3, lambda: self.line("p", 3, 14)), (0.2, self.form))
         return self.box("edge", self.wrap(logo + extras), "header")
 
     def footer(self) -> str:
-        small_print = self.some(1, 2, self.line, self.choice(("", "p", "div")), 4, 40)
+        small_print = self.some(1, 2, self.line, self.choice(("", "p", "div")), 4, self.choice((20, 80)))
         return self.box("edge", self.wrap(self.any_of((0.4, self.links), (1, lambda: small_print))), "footer")
 
     def message(self, hint: str) -> str:
-        text = self.line("", 3, 40) + " " + self.some(0, 1, self.link)
+        text = self.line("", 3, self.choice((15, 40, 80))) + " " + self.some(0, 1, self.link)
         if self.named == 1 and self.maybe(0.15):
             return f'<p class="{self.choice(HINT_WORDS[hint].split())}">{text}</p>'
         return self.box(hint, self.choice((text, text, f"<p>{text}</p>", self.link(14))), self.choice(("div", None)))
@@ -108,16 +112,16 @@ class _Composer(random.Random):
         return self.wrap(self.some(0, 1, self.line, "h3", 1, 4) + self.choice(parts)())
 
     def sidebar(self) -> str:
-        return self.box("side", self.some(1, 2, self.widget))
+        return self.box("side", self.some(1, 3, self.widget))
 
     def comments(self) -> str:
         author_tag, text_tag = self.choice(("b", "span", "div", "h4", "p", "a", None)), self.choice(("p", "p", "div"))
-        element, longest = self.choice(("div", "div", "article", "li")), self.choice((20, 60, 140))
+        element, longest = self.choice(("div", "div", "article", "li", "")), self.choice((20, 60, 140))
 
         def comment() -> str:
             author = self.line(author_tag, 1, 4) if author_tag else ""
             inner = author + self.some(1, 2, self.line, text_tag, 3, longest)
-            return f"<li>{inner}</li>" if element == "li" else self.box("comment", inner, element)
+            return {"li": f"<li>{inner}</li>", "": inner}.get(element) or self.box("comment", inner, element)
 
         thread = ("<ol>{}</ol>" if element == "li" else "{}").format(self.some(1, 7, comment))
         title = self.some(0, 1, self.line, self.choice(("h2", "h3")), 1, 3)
@@ -134,7 +138,8 @@ class _Composer(random.Random):
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
     def paragraph(self) -> str:
-        return self.block(self.paragraph_tag, 1, self.choices((self.paragraph_words, 13, 600), (20, 4, 1))[0])
+        tag, surroundings = self.paragraph_form
+        return surroundings.format(self.block(tag, 1, self.choices((self.paragraph_words, 13, 600), (20, 4, 1))[0]))
 
     def passage(self) -> str:
         kinds = (
@@ -149,12 +154,19 @@ class _Composer(random.Random):
         )
         return self.choices(kinds, (5, 3, 2, 1, 1, 1, 1, 40))[0]()
 
-    def article(self) -> str:
-        title = self.block(self.choices(("h1", "h2"), (9, 1))[0], 1, 12) if self.maybe(0.92) else ""
-        # Without any name or tag to tell them apart, an insert among bare divisions would be one of them.
-        chance = self.choice((0, 0.02, 0.05)) if self.named == 1 or self.paragraph_tag == "p" else 0
+    def body(self) -> str:
+        # Without any name or tag to tell them apart, an insert among divisions would be one of them.
+        chance = self.choice((0, 0.02, 0.05)) if self.named == 1 or self.paragraph_form == ("p", "{}") else 0
         inserts = (4 * chance, self.advert), (chance, self.sidebar), (chance, self.form), (chance, self.notice)
-        body = self.paragraph() + self.some(0, self.choice((1, 5, 14)), lambda: self.any_of(*inserts) + self.passage())
+        return self.paragraph() + self.some(0, self.choice((1, 5, 14)), lambda: self.any_of(*inserts) + self.passage())
+
+    def chapter(self) -> str:
+        heading = self.some(0, 1, self.block, "h2", 1, 8)
+        return self.box("content", heading + self.some(3, 6, self.passage), "section") + self.any_of((0.3, self.advert))
+
+    def article(self) -> str:
+        title = self.block(self.choices(("h1", "h2"), (9, 1))[0], 1, 12) if self.maybe(0.88) else ""
+        body = self.some(2, 3, self.chapter) if self.maybe(0.1) else self.body()
         if title and self.maybe(0.2):
             title = self.box("edge", title, "header")
         if self.maybe(0.35):
