@@ -7,31 +7,43 @@ import importlib
 import inspect
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from types import ModuleType, NoneType, UnionType
 
 from pyspark.sql import DataFrame
 
 from seqlytics import plans, streaming
 from seqlytics.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the analyses' public functions that take a session first and are no mere readers."""
+
+def jobs_of(modules: Iterable[ModuleType]) -> Jobs:
+    """The modules' jobs by name: their public functions that take a session first and are no mere readers."""
     jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                takes_session = next(iter(inspect.signature(function).parameters), None) == "spark"
-                if takes_session and function.__module__ == found.name and not name.startswith(("_", "read_")):
-                    jobs[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            takes_session = next(iter(inspect.signature(function).parameters), None) == "spark"
+            if takes_session and function.__module__ == module.__name__ and not name.startswith(("_", "read_")):
+                jobs[name] = function
     return dict(sorted(jobs.items()))
 
 
+def find_jobs() -> Jobs:
+    """The jobs of all analyses and streams."""
+    return jobs_of(
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: type) -> None:
     if isinstance(hint, UnionType):
         hint = next(option for option in typing.get_args(hint) if option is not NoneType)
     values = {"type": typing.get_args(hint)[0], "nargs": "+"} if typing.get_origin(hint) is list else {"type": hint}
+    if hint is bool:
+        values = {"action": argparse.BooleanOptionalAction}
     # Results without a folder would be gone as soon as the command ends.
     if parameter.default is parameter.empty or parameter.name == "out_dir":
         presence = {"required": True}
@@ -40,10 +52,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **values, **presence)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seqlytics", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         hints = typing.get_type_hints(job)
@@ -56,8 +68,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     result = job(build_session(job.__name__), **options)
     if save:
