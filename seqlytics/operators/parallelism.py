@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from seqlytics.sources.workspace import file_size
-
-_LEAST_BYTES_PER_TASK = 96 * 1024
-_MOST_BYTES_PER_CORE = 32 * 1024 * 1024
-
 
 def task_count(spark: SparkSession) -> int:
     """The partitions for a shuffle that adaptive execution should not merge."""
@@ -24,18 +19,3 @@ def group_in_turn(df: DataFrame, number: str, tasks: int) -> GroupedData:
     return (
         df.withColumn("task", F.pmod(number, tasks).cast("int")).repartitionById(tasks, "task").groupBy("task", number)
     )
-
-
-def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan of a few small files over the cores before costly per-row work.
-
-    Spark sizes a scan's tasks by compressed bytes. An input that is large enough to fill the cores
-    anyway is returned as it is, so this never shuffles much.
-    """
-    spark, files = df.sparkSession, df.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        return df
-    size = sum(file_size(spark, file) for file in files)
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return df.repartition(tasks, *keys) if len(files) < tasks and size < cores * _MOST_BYTES_PER_CORE else df

@@ -20,7 +20,7 @@ NO_RESULT_COST = 99_999
 
 def read_statistics(spark: SparkSession, statistics_csv: str) -> DataFrame:
     """Read an ad platform's export, which has one row per ad and day."""
-    return read_csv(spark, statistics_csv, STATISTICS_SCHEMA, multiline=False)
+    return read_csv(spark, statistics_csv, STATISTICS_SCHEMA, mode="FAILFAST")
 
 
 def cost_metrics(statistics: DataFrame, exchange_rate: float = TWD_PER_USD) -> DataFrame:

@@ -9,9 +9,7 @@ from seqlytics.functions.arrays import count_of
 from seqlytics.functions.numeric import flag, or_zero
 from seqlytics.functions.parsing import matches
 from seqlytics.functions.rules import any_of
-from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.session import run_together
-from seqlytics.sources.files import read_lines
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.workspace import materialize
 
@@ -31,18 +29,14 @@ MEDIA = {"photos": "Photo", "gifs": "GIF", "videos": "Video"}
 IDS = ["line_id", "source_file", "post_id", "reader_id"]
 
 
-def read_post_files(spark: SparkSession, training_path: str, scoring_path: str, line_end: str = "\n") -> DataFrame:
-    """The lines of both logs, whose files put a line's id before its fields."""
-    parts = F.split("line", FIELD_SEPARATOR, 2)
-    training, scoring = (
-        read_lines(spark, path, line_end).select(
-            F.get(parts, 0).try_cast("bigint").alias("line_id"),
-            F.lit(source).alias("source_file"),
-            F.get(parts, 1).alias("raw_line"),
-        )
-        for source, path in zip(LAYOUTS, (training_path, scoring_path))
+def read_post_files(spark: SparkSession, log_dir: str, line_end: str = "\n") -> DataFrame:
+    """The lines of the logs in one folder per source, whose files put a line's id before its fields."""
+    parts = F.split("value", FIELD_SEPARATOR, 2)
+    return spark.read.text(log_dir, lineSep=line_end, recursiveFileLookup=True).select(
+        F.get(parts, 0).try_cast("bigint").alias("line_id"),
+        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("source_file"),
+        F.get(parts, 1).alias("raw_line"),
     )
-    return training.union(scoring)
 
 
 def is_valid_line() -> Column:
@@ -58,7 +52,7 @@ def is_valid_line() -> Column:
 
 def parse_posts(lines: DataFrame) -> DataFrame:
     """The valid lines with one column per field, their media counts, and 0/1 labels, null for scoring lines."""
-    split = use_all_cores(lines.where(is_valid_line()), "line_id").select(
+    split = lines.where(is_valid_line()).select(
         "line_id", "source_file", F.split("raw_line", FIELD_SEPARATOR).alias("fields")
     )
     posts = split.select(
@@ -95,10 +89,13 @@ def post_features(lines: DataFrame) -> DataFrame:
 
 
 def engagement_features(
-    spark: SparkSession, training_path: str, scoring_path: str, out_dir: str | None = None, line_end: str = "\n"
+    spark: SparkSession, log_dir: str, out_dir: str | None = None, line_end: str = "\n"
 ) -> DataFrame:
-    """Write the features of the training and the scoring log as CSV, and set invalid lines aside."""
-    lines = read_post_files(spark, training_path, scoring_path, line_end)
+    """Write the features of the training and the scoring log as CSV, and set invalid lines aside.
+
+    ``log_dir`` has a folder ``training`` and a folder ``scoring``. Lines in any other folder are invalid.
+    """
+    lines = read_post_files(spark, log_dir, line_end)
     out = Outputs(spark, out_dir)
     features, _ = run_together(
         spark,

@@ -14,7 +14,6 @@ from seqlytics.ml.pca import fit_axes
 from seqlytics.operators.distributions import box_plot_outliers
 from seqlytics.operators.scaling import impute, z_scores
 from seqlytics.session import run_together
-from seqlytics.sources.files import read_csv
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.tables import ALL_MAIL_COUNTS, MAIL_ACTIVITIES, MAIL_COUNTS, SCHEMAS, read_table
 
@@ -139,11 +138,12 @@ def count_components(sends: DataFrame) -> DataFrame:
 
 
 def mail_open_features(
-    spark: SparkSession, labelled_csv: str, unlabelled_csv: str, out_dir: str | None = None
+    spark: SparkSession, labelled_csv: str, unlabelled_csv: str, out_dir: str | None = None, multiline: bool = False
 ) -> DataFrame:
     """Write the features of the labelled and of the unlabelled sends as two tables with the same columns."""
-    features = open_features(read_csv(spark, [labelled_csv, unlabelled_csv], SCHEMAS["mail_sends"]))
     out = Outputs(spark, out_dir)
+    sends = out.load_csv("sends", [labelled_csv, unlabelled_csv], SCHEMAS["mail_sends"], multiline=multiline)
+    features = open_features(sends)
     labelled, unlabelled = run_together(
         spark,
         lambda: out.table("labelled_features", features.where(F.isnotnull(LABEL))),

@@ -12,7 +12,6 @@ from seqlytics.functions.numeric import flag
 from seqlytics.ml.classifiers import Classifier, feature_vector, fit_classifier, signed_log
 from seqlytics.ml.metrics import binary_report, class_report, roc_auc
 from seqlytics.operators.bounded import small_table
-from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.operators.sampling import split_labelled, undersample
 from seqlytics.plans.mail.features import COUNT_COLUMNS, LABEL, indicators, read_sends, send_measures, trends
 from seqlytics.session import map_together, run_together
@@ -38,7 +37,7 @@ def split_examples(sends: DataFrame, seed: int = 0) -> DataFrame:
     inputs = [*map(signed_log, [*COUNT_COLUMNS, *send_measures(sends).values()]), *indicators()]
     split = split_labelled(sends, "row_id", LABEL, {"validation": VALIDATION_SHARE}, seed)
     return materialize(
-        use_all_cores(split, "row_id").select(
+        split.select(
             "row_id", LABEL, "split", feature_vector(inputs, missing=-1.0).alias("features")
         )
     )
@@ -102,7 +101,7 @@ def feature_importances(sends: DataFrame, seed: int = 0) -> DataFrame:
     inputs = {name: F.col(name) for name in COUNT_COLUMNS}
     for activity in MAIL_ACTIVITIES:
         inputs |= trends(activity)
-    examples = use_all_cores(sends, "row_id").withColumn("features", feature_vector(list(inputs.values())))
+    examples = sends.withColumn("features", feature_vector(list(inputs.values())))
     model = fit_classifier(_forest(15, 30, seed), examples, LABEL).model
     importances = model.featureImportances.toArray().tolist() if model else [0.0] * len(inputs)
     ranked = sorted(zip(inputs, importances), key=lambda entry: (-entry[1], entry[0]))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from seqlytics.functions.parsing import parse_time
 from seqlytics.functions.times import hour_start
-from seqlytics.sources.files import read_csv
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.tables import SCHEMAS
 
@@ -22,10 +21,10 @@ def payments(orders: DataFrame) -> DataFrame:
 
 
 def hourly_orders(paid: DataFrame) -> DataFrame:
-    """The distinct payments of a table or a stream per merchant, buyer and hour, and per any further column."""
+    """The distinct payments per merchant, buyer and hour."""
     return (
         paid.distinct()
-        .groupBy(*paid.drop("order_id", "paid_at").columns)
+        .groupBy("merchant_id", "buyer_id", "hour_start")
         .agg(
             F.count("paid_at").alias("order_count"),
             F.min("paid_at").alias("first_paid"),
@@ -45,8 +44,13 @@ def suspects_by_merchant(orders: DataFrame, min_orders: int = MIN_ORDERS) -> Dat
 
 
 def order_brushing_suspects(
-    spark: SparkSession, orders_csv: str, out_dir: str | None = None, min_orders: int = MIN_ORDERS
+    spark: SparkSession,
+    orders_csv: str,
+    out_dir: str | None = None,
+    min_orders: int = MIN_ORDERS,
+    multiline: bool = False,
 ) -> DataFrame:
     """Write every merchant's suspect buyers from a CSV export of the orders."""
-    orders = read_csv(spark, orders_csv, SCHEMAS["parcel_orders"])
-    return Outputs(spark, out_dir).export("suspects", suspects_by_merchant(orders, min_orders))
+    out = Outputs(spark, out_dir)
+    orders = out.load_csv("orders", orders_csv, SCHEMAS["parcel_orders"], multiline=multiline)
+    return out.export("suspects", suspects_by_merchant(orders, min_orders))

@@ -66,7 +66,7 @@ def carton_assignment(
     inputs = {cartons_csv: CARTONS_SCHEMA, items_csv: ITEMS_SCHEMA, lines_csv: LINES_SCHEMA}
     out = Outputs(spark, out_dir)
     assigned = out.table(
-        "stacks", assign_cartons(*(read_csv(spark, path, schema, multiline=False) for path, schema in inputs.items()))
+        "stacks", assign_cartons(*(read_csv(spark, path, schema, mode="FAILFAST") for path, schema in inputs.items()))
     )
     out.csv("cartons", assigned.select("order_id", "box_number"))
     return assigned

@@ -14,7 +14,7 @@ from seqlytics.functions.times import days_between, iso_weekday
 from seqlytics.operators import ordered
 from seqlytics.operators.distributions import share_of
 from seqlytics.operators.sampling import balanced_sample
-from seqlytics.sources.files import read_csv
+from seqlytics.session import run_together
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.tables import SCHEMAS, read_table
 
@@ -142,11 +142,17 @@ def value_curve(summary: DataFrame) -> DataFrame:
     )
 
 
-def parcel_order_summary(spark: SparkSession, orders_csv: str, steps_csv: str, out_dir: str | None = None) -> DataFrame:
+def parcel_order_summary(
+    spark: SparkSession, orders_csv: str, steps_csv: str, out_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Write the order summary from the raw, headerless order and scan files."""
-    orders = read_csv(spark, orders_csv, SCHEMAS["parcel_orders"], header=False)
-    steps = read_csv(spark, steps_csv, SCHEMAS["parcel_steps"], header=False)
-    return Outputs(spark, out_dir).export("order_summary", order_summary(orders, steps))
+    out, layout = Outputs(spark, out_dir), {"header": False, "multiline": multiline}
+    orders, steps = run_together(
+        spark,
+        lambda: out.load_csv("orders", orders_csv, SCHEMAS["parcel_orders"], **layout),
+        lambda: out.load_csv("steps", steps_csv, SCHEMAS["parcel_steps"], **layout),
+    )
+    return out.export("order_summary", order_summary(orders, steps))
 
 
 def parcel_review_shares(spark: SparkSession, data_dir: str) -> DataFrame:

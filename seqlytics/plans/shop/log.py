@@ -9,7 +9,6 @@ from seqlytics.functions.parsing import once, parse_time
 from seqlytics.functions.times import hour_of_month, iso_weekday
 from seqlytics.operators.profile import profile_columns
 from seqlytics.session import run_together
-from seqlytics.sources.files import read_csv
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.tables import SCHEMAS, read_table
 
@@ -49,10 +48,12 @@ def clean_log(log: DataFrame) -> DataFrame:
     )
 
 
-def shop_log_clean(spark: SparkSession, log_csv: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the raw CSV log and store it for later analysis, setting aside rows with unreadable times."""
-    log = read_csv(spark, log_csv, SCHEMAS["shop_events"])
+def shop_log_clean(
+    spark: SparkSession, log_csv: str, out_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
+    """Clean the raw CSV log and store it for later analysis, setting aside corrupt lines and unreadable times."""
     out = Outputs(spark, out_dir)
+    log = out.load_csv("events", log_csv, SCHEMAS["shop_events"], multiline=multiline)
     cleaned, _ = run_together(
         spark,
         lambda: out.export("clean_log", clean_log(log)),

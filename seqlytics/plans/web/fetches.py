@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqlytics.functions import html
-from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.operators.ranking import first_per_group
 
 
@@ -25,5 +24,4 @@ def latest_fetches(pages: DataFrame, kind: str) -> DataFrame:
 
 def parse_fetches(fetches: DataFrame, read_page: Callable[[html.Element], Any], result_type: str) -> DataFrame:
     """Each fetch's ``url`` and ``fetch_id``, and as ``page`` what ``read_page`` picks from its HTML."""
-    spread = use_all_cores(fetches.select("url", "fetch_id", "html"), "fetch_id")
-    return spread.select("url", "fetch_id", html.extract("html", read_page, result_type).alias("page"))
+    return fetches.select("url", "fetch_id", html.extract("html", read_page, result_type).alias("page"))

@@ -40,10 +40,10 @@ def read_csv(
     schema: Schema,
     *,
     header: bool = True,
-    multiline: bool = True,
+    multiline: bool = False,
     **options,
 ) -> DataFrame:
-    """Read CSV files. Turn ``multiline`` off if no value holds a line break, so that large files split."""
+    """Read CSV files. ``multiline`` allows line breaks in quoted values, at the price of one task per whole file."""
     options = {**CSV_DIALECT, "header": header, "multiLine": multiline, "nullValue": _NULL_MARKER, **options}
     return spark.read.schema(schema).options(**options).csv(path)
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from seqlytics.sources import files
-from seqlytics.sources.workspace import is_complete, scratch_dir
+from seqlytics.sources.workspace import is_complete, materialize, scratch_dir
+
+_CORRUPT = "_corrupt_line"
 
 
 class Outputs:
@@ -47,9 +50,35 @@ class Outputs:
         files.write_json(df, path, **options)
         return path
 
+    def read_csv(self, name: str, schema: files.Schema) -> DataFrame:
+        """Read back what ``csv`` wrote. Each shard came from one task, so it need not be split."""
+        return files.read_csv(self.spark, self.path(f"{name}.csv"), schema, multiline=True, mode="FAILFAST")
+
+    def resume_csv(self, name: str, schema: files.Schema, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Read an exported result, first computing and writing it unless an earlier run has finished it."""
+        if not self.has(f"{name}.csv"):
+            self.csv(name, compute(), replace=True)
+        return self.read_csv(name, schema)
+
+    def load_csv(self, name: str, source: str | list[str], schema: str, **options) -> DataFrame:
+        """Parse CSV files from elsewhere once, and set the lines that do not fit the schema aside.
+
+        They go to ``corrupt_<name>.txt``, which is written only if there are any.
+        """
+        lines = files.read_csv(
+            self.spark, source, f"{schema}, {_CORRUPT} string", columnNameOfCorruptRecord=_CORRUPT, **options
+        )
+        tally = Observation()
+        parsed = materialize(lines.observe(tally, F.count(_CORRUPT).alias("corrupt")))
+        if tally.get["corrupt"]:
+            parsed.select(_CORRUPT).dropna().write.text(self.path(f"corrupt_{name}.txt"))
+        return parsed.where(F.isnull(_CORRUPT)).drop(_CORRUPT)
+
     def export(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a result as CSV and return a scan of those files, so that it is computed and written only once."""
-        return files.read_csv(self.spark, self.csv(name, df), df.schema)
+        """Compute a result once, write it as CSV and return a scan of a Parquet copy."""
+        stored = materialize(df)
+        self.csv(name, stored)
+        return stored
 
     def publish(self, name: str, df: DataFrame, *, replace: bool = False) -> DataFrame:
         """Store a result as Parquet, export that table as CSV and return a scan of the table."""

@@ -6,7 +6,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqlytics.session import split_skewed_joins
 from seqlytics.sources.files import read_parquet
 
 # The numeric channels that a dialysis machine logs, in the order of its files.
@@ -59,6 +58,8 @@ SCHEMAS = {
     "post_lines": "line_id bigint, source_file string, raw_line string",
     "crawled_pages": """
         fetch_id bigint, url string, page_kind string, fetched_at timestamp_ntz, http_status int, html string""",
+    "dictionary_words": "entry_id bigint, word string, frequency int",
+    "user_words": "entry_id bigint, word string",
     "documents": "doc_id bigint, text string",
     "labels": "doc_id bigint, quality int",
     "embeddings": "vec_id bigint, embedding array<float>",
@@ -67,7 +68,6 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a partitioned folder, under its declared schema."""
-    split_skewed_joins(spark)
     return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 

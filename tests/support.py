@@ -29,6 +29,13 @@ def table(spark: SparkSession, name_or_schema: str, records: Iterable[dict], **d
     return small_table(spark, [tuple(map((defaults | record).get, names)) for record in records], schema)
 
 
+def folder_of(spark: SparkSession, folder: Path, **records: Iterable[dict]) -> str:
+    """Write a data folder with the named tables."""
+    for name, own in records.items():
+        table(spark, name, own).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples."""
     return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_order)

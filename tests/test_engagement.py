@@ -18,12 +18,14 @@ def test_valid_lines_become_features_and_the_others_are_set_aside(spark, tmp_pat
         line(3, "training", domains="x", reader_following="n/a"),
         line(4, "scoring"),
     ]
-    (tmp_path / "training").write_text("".join(training))
-    (tmp_path / "scoring").write_text(line(5, "scoring", domains="x") * 3)
-    found = features.engagement_features(spark, f"{tmp_path}/training", f"{tmp_path}/scoring", f"{tmp_path}/out")
+    logs = {"training": "".join(training), "scoring": line(5, "scoring", domains="x") * 3, "old": line(6, "scoring")}
+    for source, lines in logs.items():
+        (tmp_path / "logs" / source).mkdir(parents=True)
+        (tmp_path / "logs" / source / "lines.txt").write_text(lines)
+    found = features.engagement_features(spark, f"{tmp_path}/logs", f"{tmp_path}/out")
     expected = [(1, 2, 1, 1.0, 8, 1), (2, 0, 0, 0.0, 0, 0)] + [(5, 0, 0, 2.0, 0, None)] * 3
     assert_rows(found.select("line_id", "photos", "gifs", "domain_weight", "author_gap", "liked"), expected)
-    assert rows(spark.read.json(f"{tmp_path}/out/invalid_lines.json"), "line_id") == [(3,), (4,)]
+    assert rows(spark.read.json(f"{tmp_path}/out/invalid_lines.json"), "line_id") == [(3,), (4,), (6,)]
 
 
 def test_circumstances_predict_engagement(spark, tmp_path):

@@ -7,10 +7,11 @@ from pyspark.errors import AnalysisException
 
 from seqlytics import cli
 from seqlytics.operators.vocabulary import only_words, stop_word_list, without_words
+from seqlytics.plans.shop.log import shop_log_clean
 from seqlytics.sources import files
 from seqlytics.sources.outputs import Outputs
-from seqlytics.sources.workspace import materialize, shared_dir
-from tests.support import assert_rows, data_dir, rows, table
+from seqlytics.sources.workspace import exists, materialize, release, scratch_dir, shared_dir
+from tests.support import assert_rows, data_dir, read_output, rows, table
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
@@ -21,7 +22,25 @@ def test_csv_keeps_every_value(spark, tmp_path):
     ]
     original = table(spark, "text string, id bigint, number double, time timestamp_ntz", records)
     files.write_csv(original, f"{tmp_path}/all")
-    assert rows(files.read_csv(spark, f"{tmp_path}/a*", original.schema)) == rows(original)
+    assert rows(files.read_csv(spark, f"{tmp_path}/a*", original.schema, multiline=True)) == rows(original)
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20000"})
+    (tmp_path / "large.csv").write_text("id,text\n" + "".join(f'{number},"a, b"\n' for number in range(9000)))
+    loaded = Outputs(spark).load_csv("numbers", f"{tmp_path}/large.csv", "id int, text string")
+    assert len(loaded.inputFiles()) > 3 and rows(loaded) == [(number, "a, b") for number in range(9000)]
+
+
+def test_corrupt_lines_and_unreadable_times_are_set_aside(spark, tmp_path):
+    corrupt = "2019-10-01 00:00:00 UTC,view,1x,2,,b,abc,3,s"
+    lines = ["header", '2019-10-01 00:00:00 UTC,view,1,2,,"two\nlines",9.5,3,s', corrupt, "never,view,4,2,,b,1,3,s"]
+    (tmp_path / "log.csv").write_text("\n".join(lines))
+    cleaned = shop_log_clean(spark, f"{tmp_path}/log.csv", f"{tmp_path}/out", multiline=True)
+    assert rows(cleaned, "product_id", "brand", "price") == [(1, "two\nlines", 9.5)]
+    assert rows(spark.read.text(f"{tmp_path}/out/corrupt_events.txt")) == [(corrupt,)]
+    assert read_output(tmp_path / "out/rejected_events.csv")["product_id"].tolist() == [4]
+    assert read_output(tmp_path / "out/clean_log.csv")["brand"].tolist() == ["two\nlines"]
 
 
 def test_word_files_skip_blank_and_broken_lines(spark, tmp_path):
@@ -56,6 +75,17 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert rows(stored) == [(0,), (1,), (2,)]
 
 
+def test_scratch_paths_name_their_file_system(spark):
+    assert scratch_dir(spark).startswith("file:/")
+
+
+def test_only_intermediate_results_can_be_released(spark, tmp_path):
+    intermediate, output = materialize(spark.range(3)), Outputs(spark, str(tmp_path)).table("kept", spark.range(3))
+    path = intermediate.inputFiles()[0]
+    release(intermediate, output)
+    assert not exists(spark, path) and output.count() == 3
+
+
 def test_the_command_line_runs_a_job_with_its_parameters(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     cli.main(["mail_undersample", "--data-dir", data_dir("sf0.001"), "--ratio", "1", "--save", f"{tmp_path}/sample"])
