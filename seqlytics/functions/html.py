@@ -6,8 +6,8 @@ Spark has no HTML functions, and its XML ones reject pages that browsers accept.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from html.parser import HTMLParser
 from typing import Any
@@ -22,6 +22,22 @@ from seqlytics.functions.numeric import ColumnLike
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CODE_TAGS = frozenset({"script", "style"})
+
+# The start tags that end an open paragraph.
+_BLOCK_TAGS = frozenset(
+    "address article aside blockquote dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hr li main menu nav ol p pre section table ul".split()
+)
+
+# A start tag ends an open element of the first kinds, unless one of the second kinds was opened since.
+_IMPLIED_ENDS = {
+    "li": (["li"], ["ul", "ol", "menu"]),
+    **dict.fromkeys(["dt", "dd"], (["dt", "dd"], ["dl"])),
+    **dict.fromkeys(["td", "th"], (["td", "th"], ["table"])),
+    "tr": (["tr"], ["table"]),
+    **dict.fromkeys(["tbody", "tfoot"], (["thead", "tbody"], ["table"])),
+    "option": (["option"], ["select"]),
+}
 _WHITE_SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -71,31 +87,57 @@ def text_of(element: Element | None) -> str:
     return _WHITE_SPACE.sub(" ", element.raw_text()).strip(" ") if element else ""
 
 
+def body_of(page: Element) -> Element:
+    """The page's body element or, where that tag is left out, one that holds everything but the title."""
+    if body := page.find("body"):
+        return body
+    body, pending = Element("body", {}), page.children[::-1]
+    while pending:
+        node = pending.pop()
+        if isinstance(node, str) or node.tag not in ("html", "head", "title"):
+            body.children.append(node)
+        elif node.tag != "title":
+            pending.extend(reversed(node.children))
+    return body
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         HTMLParser.__init__(self)
         self.open_elements = [Element("", {})]
-        self.open_tags = Counter()
+        self.depths = defaultdict(list)
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=0)
+
+    def _end(self, tags: Iterable[str], fences: Iterable[str] = ()) -> None:
+        """End the innermost open element with one of the tags, unless a fence was opened inside it."""
+        depth = self._innermost(tags)
+        if depth > self._innermost(fences):
+            while len(self.open_elements) > depth:
+                self.depths[self.open_elements.pop().tag].pop()
 
     def handle_starttag(self, tag, attrs):
+        if tag in _BLOCK_TAGS:
+            self.handle_endtag("p")
+        if tag in _IMPLIED_ENDS:
+            self._end(*_IMPLIED_ENDS[tag])
         element = Element(tag, dict(reversed(attrs)))
         self.open_elements[-1].children.append(element)
         if tag not in VOID_TAGS:
+            self.depths[tag].append(len(self.open_elements))
             self.open_elements.append(element)
-            self.open_tags[tag] += 1
 
     def handle_endtag(self, tag):
-        closed = None
-        while self.open_tags[tag] and closed != tag:
-            closed = self.open_elements.pop().tag
-            self.open_tags[closed] -= 1
+        if self.depths[tag]:
+            self._end([tag])
 
     def handle_data(self, data):
         self.open_elements[-1].children.append(data)
 
 
 def parse_page(html: str) -> Element:
-    """Parse a whole page. Stray end tags are ignored and unclosed elements end with their parent."""
+    """Parse a whole page. Optional end tags are supplied, stray ones ignored, and the rest end with their parent."""
     builder = _TreeBuilder()
     # Some Python versions raise on a malformed declaration; what came before it still counts.
     with suppress(AssertionError, ValueError):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,23 +48,39 @@ def parse_decimal(text: ColumnLike) -> Column:
     return F.when(matches(text, DECIMAL_FORM), finite(column(text).try_cast("double")))
 
 
-def json_document(text: ColumnLike) -> Column:
-    """JSON parsed once for ``json_text`` and ``json_number``, null if it is malformed.
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a value that is computed once, however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
+def json_document(text: ColumnLike, members: str) -> Column:
+    """JSON parsed once for ``json_text`` and ``json_number``; null unless the text is exactly one well-formed value.
 
-    Spark's parser stops at the end of the first value. Inside brackets, text after it is an error too.
+    Spark's parsers stop at the end of the first value. So the text goes into a list, followed by a seal that it
+    cannot forge, its own hash. The faster parser also refuses repeated keys. Such a text is read again for just
+    the ``members``, a schema with variant leaves, and the last of equal keys counts.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    typed = F.from_json(
+        sealed, f"list array<struct<{members}, seal: string>>, broken string", {"columnNameOfCorruptRecord": "broken"}
+    )
+    tolerant = _let(typed, lambda row: F.when(row["broken"].isNull(), F.to_variant_object(row)))
+    return _let(
+        F.coalesce(F.try_parse_json(sealed), tolerant),
+        lambda document: F.when(F.try_variant_get(document, "$.list[1].seal", "string") == seal, document),
+    )
 
 
 def json_text(document: ColumnLike, member: str) -> Column:
     """A member, named like ``outer.inner``, as text."""
-    return F.try_variant_get(document, f"$[0].{member}", "string")
+    return F.try_variant_get(document, f"$.list[0].{member}", "string")
 
 
 def json_number(document: ColumnLike, member: str) -> Column:
     """A member that is a finite JSON number or plain decimal text."""
     text = json_text(document, member)
-    has_exponent = F.schema_of_variant(F.try_variant_get(document, f"$[0].{member}", "variant")) == "DOUBLE"
+    has_exponent = F.schema_of_variant(F.try_variant_get(document, f"$.list[0].{member}", "variant")) == "DOUBLE"
     return F.coalesce(parse_decimal(text), F.when(has_exponent, finite(text.try_cast("double"))))
 
 

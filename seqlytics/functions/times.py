@@ -40,6 +40,16 @@ def from_epoch(seconds: ColumnLike, utc_offset_hours: int = 0) -> Column:
     return shift_hours(_epoch() + column(seconds).try_cast("interval second"), utc_offset_hours)
 
 
+def to_epoch(time: ColumnLike) -> Column:
+    """The whole seconds from the start of 1970 to a wall-clock time."""
+    return seconds_between(_epoch(), time)
+
+
+def in_zone(utc_time: ColumnLike, zone: str) -> Column:
+    """What the clocks of a named zone, such as 'America/New_York', show at a UTC time."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)
+
+
 def iso_weekday(time: ColumnLike) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(time) + 1

@@ -22,12 +22,22 @@ ATTRIBUTES = {
     "channel": ("atm_location", "loc_type_town"),
     "object": ("target_acct_nbr", "target_bank_code", "merchant_name", "merchant_flag", "consumption_category_desc"),
 }
+_MEMBERS = ", ".join(
+    f"{parent}: struct<{', '.join(f'{name}: variant' for name in ('twd_amt', *names))}>"
+    for parent, names in ATTRIBUTES.items()
+)
+
+EXTRACT_SCHEMA = """
+    actor_id string, event_name string, behavior_yyyymm string, action_sponsor string, action_time bigint,
+    action_type string, acct_nbr string, twd_amt double, txn_currency_code string, txn_type_desc string,
+    atm_location string, target_acct_nbr string, target_bank_code string, customer_id string,
+    customer_class_code string, start_ym string, risk_label int, target_customer_id string"""
 
 
 def with_attributes(journey: DataFrame) -> DataFrame:
     """Add ``twd_amt`` and the text members of ``attrs`` as columns. Malformed JSON gives nulls."""
     texts = {name: json_text("_attrs", f"{parent}.{name}") for parent, names in ATTRIBUTES.items() for name in names}
-    parsed = journey.withColumn("_attrs", json_document("attrs"))
+    parsed = journey.withColumn("_attrs", json_document("attrs", _MEMBERS))
     return parsed.withColumns({"twd_amt": json_number("_attrs", "action.twd_amt"), **texts}).drop("_attrs")
 
 
@@ -85,6 +95,11 @@ def read_transactions(
     return extract_transactions(journey, accounts, first_month, last_month, label_month)
 
 
+def period_name(first_month: str, last_month: str, label_month: str) -> str:
+    """The part of an output's name that tells which months it covers."""
+    return f"{first_month}_{last_month}_labels_{label_month}"
+
+
 def bank_journey_extract(
     spark: SparkSession,
     data_dir: str,
@@ -95,4 +110,4 @@ def bank_journey_extract(
 ) -> DataFrame:
     """Write the labelled transactions as CSV, named by their months, and return what was stored."""
     extract = read_transactions(spark, data_dir, first_month, last_month, label_month)
-    return Outputs(spark, out_dir).export(f"journey_{first_month}_{last_month}_labels_{label_month}", extract)
+    return Outputs(spark, out_dir).export(f"journey_{period_name(first_month, last_month, label_month)}", extract)

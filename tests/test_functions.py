@@ -27,7 +27,7 @@ CASES = {
         parsing.parse_decimal, "string", {"2.0": 2.0, "-1": -1.0, "1e3": None, "NaN": None, "2d": None, "9" * 400: None}
     ),
     "json_number": (
-        lambda value: parsing.json_number(parsing.json_document(value), "a"),
+        lambda value: parsing.json_number(parsing.json_document(value, "a: variant"), "a"),
         "string",
         {
             '{"a": 1e3}': 1000.0,
@@ -36,6 +36,13 @@ CASES = {
             '{"a": true}': None,
             '{"a": 1': None,
             '{"a": 1}x': None,
+            '{"a": 5},{"x": 1}': None,
+            '{"a": 6}] junk': None,
+            '{"a": 6}]} junk': None,
+            '{"a": 7, "x": 1, "x": 2}': 7.0,
+            '{"x": {"y": 1, "y": 2}, "a": "1e3"}': None,
+            '{"x": 1, "x": 2, "a": 8} junk': None,
+            '{"x": 1, "x": oops, "a": 9}': None,
             '{"a": 1e999}': None,
         },
     ),
