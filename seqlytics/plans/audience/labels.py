@@ -9,9 +9,8 @@ from seqlytics.functions.numeric import or_zero
 from seqlytics.functions.rules import first_match
 from seqlytics.operators.distributions import cumulative_counts, top_rank_cut, top_share_cut
 from seqlytics.plans.audience import log
-from seqlytics.plans.audience.traffic import TRAFFIC_SCHEMA, read_traffic
+from seqlytics.plans.audience.traffic import TRAFFIC_SCHEMA, read_traffic, run_name
 from seqlytics.session import run_together
-from seqlytics.sources.files import read_csv
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.tables import read_table
 from seqlytics.sources.workspace import materialize
@@ -125,15 +124,12 @@ def audience_labels(
 ) -> DataFrame:
     """Label the users in the exported traffic of a range, and report each shop's cuts and group sizes.
 
-    The export is written first unless an earlier run has left it in ``out_dir``.
+    The export is written first unless ``ad_traffic_extract`` or an earlier run has left it in ``out_dir``.
     """
-    out = Outputs(spark, out_dir)
-    run = f"{'all' if shop is None else shop}_{first_shard or 'start'}_{last_shard or 'end'}"
-    if not out.has(f"traffic_{run}.csv"):
-        out.csv(
-            f"traffic_{run}", read_traffic(spark, data_dir, first_shard, last_shard, None if shop is None else [shop])
-        )
-    labelled = label_audience(read_csv(spark, out.path(f"traffic_{run}.csv"), TRAFFIC_SCHEMA))
+    out, scope = Outputs(spark, out_dir), (first_shard, last_shard, None if shop is None else [shop])
+    run = run_name(*scope)
+    traffic = out.resume_csv(f"traffic_{run}", TRAFFIC_SCHEMA, lambda: read_traffic(spark, data_dir, *scope))
+    labelled = label_audience(traffic)
 
     cuts = ["visit_cut", "purchase_cut", "spend_cut"]
     sizes = [F.count_if(F.col("user_group") == group).alias(f"group_{group}") for group in USER_GROUPS]

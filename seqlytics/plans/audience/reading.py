@@ -20,12 +20,16 @@ from seqlytics.sources.workspace import materialize
 NEWS_SITE = 1347
 
 
-def reader_urls(hits: DataFrame, site: int) -> DataFrame:
-    """The distinct articles that each returning human reader of a site has opened."""
+def reader_urls(hits: DataFrame, site: int, first_shard: str | None = None, last_shard: str | None = None) -> DataFrame:
+    """The distinct articles that each returning human reader of a site has opened in a range of shards.
+
+    Whether a cookie is a returning human is judged on all hits, inside the range or not.
+    """
     is_site_bot = log.has_advertiser(site) & log.is_bot()
     suspects = hits.where(log.is_safari() | is_site_bot).groupBy("user_id")
     judged = suspects.agg(((F.count_if(log.is_safari()) == 1) | F.bool_or(is_site_bot)).alias("unreliable"))
-    opened = hits.where(log.has_advertiser(site)).select("user_id", "page_url").dropna()
+    in_range = hits.where(log.in_shards(first_shard, last_shard))
+    opened = in_range.where(log.has_advertiser(site)).select("user_id", "page_url").dropna()
     reliable = opened.join(materialize(judged.where("unreliable")), "user_id", "left_anti")
     return reliable.select("user_id", canonical_article_url("page_url").alias("url")).distinct()
 
@@ -51,14 +55,18 @@ def content_profiles(urls: DataFrame, articles: DataFrame) -> DataFrame:
     )
 
 
+def segments() -> Column:
+    """The segments of a labelled user: their group's number, and 'vip' if they are one."""
+    return F.array_compact(F.array(F.col("user_group").cast("string"), F.when(F.col("vip"), "vip")))
+
+
 def reading_words(urls: DataFrame, articles: DataFrame, labels: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Per segment and word: its occurrences in the titles read, each title counting once per reader.
 
     Readers are counted per title first, so a popular title is split into words only once per segment.
     """
-    segments = F.array_compact(F.array(F.col("user_group").cast("string"), F.when(F.col("vip"), "vip")))
     read = urls.join(articles, "url").join(labels, "user_id").select("user_id", "user_group", "vip", "title").distinct()
-    titles = read.withColumn("segment", F.explode(segments)).groupBy("segment", "title").count()
+    titles = read.withColumn("segment", F.explode(segments())).groupBy("segment", "title").count()
     spelled = without_words(titles.withColumn("word", F.explode(words("title"))), stop_words)
     return spelled.groupBy("segment", "word").agg(F.sum("count").alias("occurrences"))
 
@@ -72,10 +80,10 @@ def reader_content_profiles(
     last_shard: str | None = None,
 ) -> DataFrame:
     """Store the articles that each reader of a site opened, and describe the reader by their titles and keywords."""
-    hits = log.read_shards(spark, data_dir, "ad_log", first_shard, last_shard)
+    hits, out = read_table(spark, data_dir, "ad_log"), Outputs(spark, out_dir)
     urls, articles = run_together(
         spark,
-        lambda: Outputs(spark, out_dir).table(f"reader_urls_{site}", reader_urls(hits, site)),
+        lambda: out.table(f"reader_urls_{site}", reader_urls(hits, site, first_shard, last_shard)),
         lambda: materialize(read_articles(spark, data_dir).select("url", "title", "keywords")),
     )
     return content_profiles(urls, articles)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlytics.functions.numeric import or_zero
@@ -24,13 +24,28 @@ TRAFFIC_SCHEMA = """
     page_url string, device_class string, purchase_value double, num_items double"""
 
 
+def _is_suspicious() -> Column:
+    return (log.tag_count() > 0) & (log.is_safari() | log.is_bot())
+
+
+def _is_unreliable() -> Column:
+    """Aggregate over at least the suspicious hits of a user."""
+    safari_tags = F.sum(F.when(log.is_safari(), log.tag_count()).otherwise(0))
+    return ((safari_tags == 1) | (F.count_if(_is_suspicious() & log.is_bot()) > 0)).alias("unreliable")
+
+
 def unreliable_users(hits: DataFrame) -> DataFrame:
     """The cookies that stand for no returning person: bots, and those that lived for one tag only."""
-    suspicious = hits.where(F.col("user_id").isNotNull() & (log.tag_count() > 0) & (log.is_safari() | log.is_bot()))
-    users = suspicious.groupBy("user_id").agg(
-        F.sum(F.when(log.is_safari(), log.tag_count())).alias("safari_tags"), F.bool_or(log.is_bot()).alias("is_bot")
-    )
-    return users.where((F.col("safari_tags") == 1) | F.col("is_bot")).select("user_id")
+    suspicious = hits.where(F.col("user_id").isNotNull() & _is_suspicious())
+    return suspicious.groupBy("user_id").agg(_is_unreliable()).where("unreliable").select("user_id")
+
+
+def reliable_visitors_of(hits: DataFrame, site: int) -> DataFrame:
+    """The users with any hit for a site who are not unreliable, from one pass over the hits."""
+    at_site = log.has_advertiser(site)
+    users = hits.where(at_site | _is_suspicious()).groupBy("user_id")
+    judged = users.agg(F.bool_or(at_site).alias("visited"), _is_unreliable())
+    return judged.where("visited AND NOT unreliable").select("user_id")
 
 
 def visitors_of(hits: DataFrame, site: int) -> DataFrame:
@@ -131,6 +146,11 @@ def follow_visitors(traffic: DataFrame, visitors: DataFrame, industries: DataFra
     ).distinct()
 
 
+def run_name(first_shard: str | None, last_shard: str | None, shops: Sequence[int] | None) -> str:
+    """The part of an output's name that tells which shops and shards it covers."""
+    return f"{'-'.join(map(str, sorted(shops or ()))) or 'all'}_{first_shard or 'start'}_{last_shard or 'end'}"
+
+
 def ad_traffic_extract(
     spark: SparkSession,
     data_dir: str,
@@ -139,10 +159,11 @@ def ad_traffic_extract(
     last_shard: str | None = None,
     shops: list[int] | None = None,
 ) -> DataFrame:
-    """Replace the traffic table by the traffic of a shard range, and export it as CSV shards."""
-    return Outputs(spark, out_dir).publish(
-        "traffic", read_traffic(spark, data_dir, first_shard, last_shard, shops), replace=True
-    )
+    """Replace the traffic table by the traffic of a shard range, and export it as CSV named by shops and range."""
+    out = Outputs(spark, out_dir)
+    stored = out.table("traffic", read_traffic(spark, data_dir, first_shard, last_shard, shops), replace=True)
+    out.csv(f"traffic_{run_name(first_shard, last_shard, shops)}", stored, replace=True)
+    return stored
 
 
 def ad_cross_shop_extract(

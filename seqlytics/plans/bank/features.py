@@ -182,11 +182,15 @@ def bank_transaction_features(
 ) -> DataFrame:
     """From the stored extract, write a backup of the cleaned rows, the feature table and the customers' labels.
 
+    The extract is written first unless ``bank_journey_extract`` or an earlier run has left it in ``out_dir``.
     The outputs are named by the months, the run date (today by default) and the version.
     """
-    out = Outputs(spark, out_dir)
-    extract = journey.bank_journey_extract(spark, data_dir, out.root, first_month, last_month, label_month)
-    run = f"{first_month}_{last_month}_labels_{label_month}_{run_date or date.today().isoformat()}_v{version}"
+    out, months = Outputs(spark, out_dir), (first_month, last_month, label_month)
+    period = journey.period_name(*months)
+    extract = out.resume_csv(
+        f"journey_{period}", journey.EXTRACT_SCHEMA, lambda: journey.read_transactions(spark, data_dir, *months)
+    )
+    run = f"{period}_{run_date or date.today().isoformat()}_v{version}"
     features = transaction_features(out.table(f"cleaned_{run}", clean_transactions(extract)))
     stored, _ = run_together(
         spark,

@@ -21,9 +21,10 @@ STEP_COLUMNS = ("action_time", "amount_scaled", "cash_flow", "gap_days", "gap_sc
 TENSOR_CHANNELS = ("amount_scaled", "gap_scaled", "cash_flow")
 HELD_OUT = {"test": 0.3, "validation": 0.25}
 
-MAX_STEPS_PER_RECORD = 100_000
+_STEPS_PER_SLICE = 10_000
+
 RECORD_SCHEMA = """
-    actor_id string, actor_label int, last_step bigint, action_time array<bigint>, amount_scaled array<double>,
+    actor_id string, actor_label int, steps bigint, action_time array<bigint>, amount_scaled array<double>,
     cash_flow array<int>, gap_days array<double>, gap_scaled array<double>, session_no array<bigint>"""
 
 
@@ -45,18 +46,19 @@ def with_sessions(features: DataFrame) -> DataFrame:
     return sessions.withColumn("gap_scaled", gap_scaled)
 
 
-def actor_records(steps: DataFrame, max_steps: int = MAX_STEPS_PER_RECORD) -> DataFrame:
+def actor_records(steps: DataFrame) -> DataFrame:
     """One record per customer with an ordered list per feature.
 
-    A history beyond ``max_steps`` goes on in further records, which ``last_step`` puts in order.
+    A long history is sorted in slices by many tasks. Only joining the finished slices is left to one.
     """
-    parts = steps.groupBy("actor_id", "actor_label", whole_quotient(F.col("step_no") - 1, max_steps))
-    records = parts.agg(
-        F.max("step_no").alias("last_step"), collect_ordered(F.struct(*STEP_COLUMNS), "step_no").alias("steps")
+    slice_no = whole_quotient("step_no", _STEPS_PER_SLICE).alias("slice_no")
+    slices = steps.groupBy("actor_id", "actor_label", slice_no).agg(
+        collect_ordered(F.struct(*STEP_COLUMNS), "step_no").alias("rows")
     )
-    return records.select(
-        "actor_id", "actor_label", "last_step", *(F.col("steps")[name].alias(name) for name in STEP_COLUMNS)
+    records = slices.groupBy("actor_id", "actor_label").agg(
+        F.sum(F.size("rows")).alias("steps"), F.flatten(collect_ordered("rows", "slice_no")).alias("rows")
     )
+    return records.withColumns({name: F.col("rows")[name] for name in STEP_COLUMNS}).drop("rows")
 
 
 def split_actors(actors: DataFrame, seed: int) -> DataFrame:
@@ -66,22 +68,15 @@ def split_actors(actors: DataFrame, seed: int) -> DataFrame:
 
 def training_tensors(records: DataFrame, seed: int = 0) -> DataFrame:
     """Each customer's last steps, padded in front to the longest history of a flagged customer, and their split."""
-    actors = materialize(records.groupBy("actor_id", "actor_label").agg(F.max("last_step").alias("steps")))
+    actors = materialize(records.select("actor_id", "actor_label", "steps"))
     longest_flagged = F.max(F.when(F.col("actor_label") > 0, F.col("steps")))
     length = actors.agg(F.coalesce(longest_flagged, F.max("steps"))).first()[0] or 0
 
-    # How many of a record's steps fall among its customer's last ones. Earlier records are never gathered.
-    wanted = (length - (F.col("steps") - F.col("last_step"))).cast("int")
     entries = F.transform(
-        last_entries(F.arrays_zip(*TENSOR_CHANNELS), wanted),
+        last_entries(F.arrays_zip(*TENSOR_CHANNELS), length),
         lambda step: F.array(*(step[name].cast("double") for name in TENSOR_CHANNELS)),
     )
-    histories = (
-        records.join(split_actors(actors, seed), ["actor_id", "actor_label"])
-        .where(F.col("steps") - F.col("last_step") < length)
-        .groupBy("actor_id", "actor_label", "split")
-        .agg(F.flatten(collect_ordered(entries, "last_step")).alias("history"))
-    )
+    histories = records.select("actor_id", entries.alias("history")).join(split_actors(actors, seed), "actor_id")
     tensor = pad_left("history", length, F.lit([0.0] * len(TENSOR_CHANNELS)))
     return histories.select(
         "actor_id", "actor_label", F.size("history").alias("real_steps"), tensor.alias("tensor"), "split"
@@ -101,7 +96,7 @@ def bank_actor_sequences(
     stored, _ = run_together(
         spark,
         lambda: out.table(feature_table, steps, replace=True),
-        lambda: out.json("actor_sequences", actor_records(steps)),
+        lambda: out.json("actor_sequences", actor_records(steps), replace=True),
     )
     return stored.select("actor_id", "step_no", "action_time", "actor_label", *STEP_COLUMNS[1:])
 

@@ -9,7 +9,6 @@ from seqlytics.functions.rules import first_match
 from seqlytics.functions.text import substring_count
 from seqlytics.plans.audience import log, traffic
 from seqlytics.session import run_together
-from seqlytics.sources.files import read_csv
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.tables import read_table
 from seqlytics.sources.workspace import materialize, materialize_all
@@ -43,7 +42,7 @@ def extract_purchases(
     hits: DataFrame, site_hits: DataFrame, purchases: DataFrame, industries: DataFrame, site: int
 ) -> DataFrame:
     """The distinct retail checkouts in ``hits`` of the reliable users who read the site in ``site_hits``."""
-    readers = traffic.visitors_of(site_hits, site).join(traffic.unreliable_users(site_hits), "user_id", "left_anti")
+    readers = traffic.reliable_visitors_of(site_hits, site)
     tags = traffic.page_tags(hits).where(~F.col("shop_id").isin(site, *NON_RETAIL_SHOPS))
     from_checkout = ["purchase_value", "num_items", "content_ids", "currency"]
     checkouts = (
@@ -182,9 +181,7 @@ def purchase_power_clean(
 ) -> DataFrame:
     """Repair the exported purchases of a range, exporting them first if need be, and report how much was read."""
     out, name = Outputs(spark, out_dir), extract_name(first_shard, last_shard)
-    if not out.has(f"{name}.csv"):
-        out.csv(name, read_extract(spark, data_dir, first_shard, last_shard))
-    extract = read_csv(spark, out.path(f"{name}.csv"), EXTRACT_SCHEMA)
+    extract = out.resume_csv(name, EXTRACT_SCHEMA, lambda: read_extract(spark, data_dir, first_shard, last_shard))
     size = extract.agg(F.count("*").alias("rows"), F.count_distinct("user_id").alias("users"))
     cleaned, _ = run_together(spark, lambda: clean_purchases(extract), lambda: out.csv(f"{name}_size", size))
     return cleaned

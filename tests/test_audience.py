@@ -75,7 +75,10 @@ def test_each_extract_replaces_the_one_before(spark, awkward, tmp_path):
     assert (
         set(narrow["shop_id"]) == {1253} and narrow["local_time"].between("2020-01-01 08:00", "2020-02-01 08:00").all()
     )
-    assert len(read_output(tmp_path / "traffic.csv")) == len(narrow)
+    assert len(read_output(tmp_path / "traffic_1253_20200101_20200131.csv")) == len(narrow)
+
+    labelled = labels.audience_labels(spark, f"{tmp_path}/missing", str(tmp_path), 1253, "20200101", "20200131")
+    assert dict(rows(labelled, "user_id", "visits")) == narrow["user_id"].value_counts().to_dict()
 
 
 def test_costs_without_results(spark):
