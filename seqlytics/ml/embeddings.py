@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqlytics.ml import matrices
-from seqlytics.operators.parallelism import use_all_cores
-from seqlytics.sources.workspace import materialize
+from seqlytics.sources.workspace import materialize, release
 
 # The length of the stand-in vector of a word without informative neighbours.
 _FAINT = 1e-6
@@ -21,7 +20,7 @@ _FAINT = 1e-6
 
 def _associations(texts: DataFrame, window: int) -> DataFrame:
     """The symmetric matrix of positive pointwise mutual information, keyed by the words' hashes."""
-    codes = use_all_cores(texts).select(F.transform("words", lambda word: F.xxhash64(word)).alias("codes"))
+    codes = texts.select(F.transform("words", lambda word: F.xxhash64(word)).alias("codes"))
     ahead = F.transform(
         "codes", lambda code, place: F.struct(code.alias("first"), F.slice("codes", place + 2, window).alias("next"))
     )
@@ -63,6 +62,7 @@ def train_word_vectors(
     squares, rotation = matrices.leading_eigenpairs(
         normalize.T @ matrices.gram_matrix(products[-1], "vector", width) @ normalize
     )
+    release(*products[:-1])
     to_vectors = matrices.pad_columns(normalize @ rotation / np.sqrt(np.sqrt(squares)), size)
     learned = products[-1].select("context", matrices.times_matrix("vector", to_vectors).alias("vector"))
 

@@ -7,104 +7,120 @@ Newton's method takes fewer than ten, and its result does not depend on the part
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqlytics.functions.arrays import array_sum
-from seqlytics.operators.bounded import as_lists, as_matrix, small_table, sum_over_batches
-from seqlytics.operators.parallelism import task_count
-from seqlytics.sources.workspace import materialize
+from seqlytics.operators.bounded import as_lists, as_matrix, sum_over_batches
+from seqlytics.sources.workspace import materialize, release
 
-MAX_ROWS_PER_TASK = 200_000
+_MAX_PASSES = 100
+_PAIRS_AT_ONCE = 2**22
 
-# A Newton pass costs the square of the width per row, so wider models are left to Spark ML.
-MAX_NEWTON_WIDTH = 512
 
+def _newton_step(
+    trial: np.ndarray, step: np.ndarray, best: np.ndarray, loss: np.ndarray, gradient: np.ndarray, curvature: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """From the derivatives at ``trial``, one row per model: the next trial, its step, the best objective and ``done``.
 
-def _derivatives(
-    inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray | float, solution: np.ndarray
-) -> np.ndarray:
+    The first coordinate is the unpenalised intercept. A step that has raised the objective is halved.
+    """
+    penalty = np.append(0.0, np.ones(trial.shape[1] - 1))
+    objective, gradient = loss + trial**2 @ penalty / 2, gradient + penalty * trial
+    worse = objective > best
+    newton = np.linalg.solve(curvature + np.diag(penalty + 1e-12), gradient[..., None])[..., 0]
+    done = ~worse & (np.vecdot(gradient, newton) < 1e-9 * objective)
+    move, step = np.where(worse[:, None], [step / 2, step / 2], [-newton, newton])
+    return trial + move, step, np.minimum(objective, best), done
+
+
+def _sparse_derivatives(solution: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """The loss's curvature matrix, with two more rows for its gradient and its value."""
-    design = np.column_stack([np.ones(len(inputs)), inputs])
-    margins = design @ solution
+    width, counts = len(solution), pc.list_value_length(batch["indices"]).to_numpy().astype(np.int64)
+    row, first = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts) - counts
+    indices, values = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
+    labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
+    margins = np.bincount(row, values * solution[indices])
     chances = (1 + np.tanh(margins / 2)) / 2
-    scaled = design * np.sqrt(weights * chances * (1 - chances))[:, None]
-    loss = np.sum(weights * (np.logaddexp(0, margins) - labels * margins))
-    return np.vstack([scaled.T @ scaled, (weights * (chances - labels)) @ design, np.full(len(solution), loss)])
-
-
-def _newton(derivatives: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
-    """The intercept and coefficients at the optimum. A step that raises the objective is halved."""
-    penalty = np.append(0.0, np.ones(width))
-    solution, step, best = np.zeros(width + 1), np.zeros(width + 1), np.inf
-    for _ in range(100):
-        trial = solution - step
-        *curvature, gradient, (loss, *_) = derivatives(trial)
-        objective = loss + penalty @ trial**2 / 2
-        if objective > best:
-            step = step / 2
-            continue
-        solution, best, gradient = trial, objective, gradient + penalty * trial
-        step = np.linalg.solve(curvature + np.diag(penalty), gradient)
-        if gradient @ step < 1e-9 * objective:
-            return solution - step
-    raise RuntimeError("logistic regression did not converge")
 
+    # Each entry meets the entries of its own row only, so the cost does not grow with the width.
+    curvature, scaled = np.zeros(width * width), values * (weights * chances * (1 - chances))[row]
+    for entries in np.array_split(np.arange(len(row)), 1 + counts @ counts // _PAIRS_AT_ONCE):
+        partners = counts[row[entries]]
+        left = np.repeat(entries, partners)
+        right = np.arange(len(left)) + np.repeat(first[row[entries]] - np.cumsum(partners) + partners, partners)
+        np.add.at(curvature, indices[left].astype(np.int64) * width + indices[right], scaled[left] * values[right])
+    gradient = np.bincount(indices, values * (weights * (chances - labels))[row], width)
+    loss = weights @ (np.logaddexp(0, margins) - labels * margins)
+    return np.vstack([curvature.reshape(width, width), gradient, np.full(width, loss)])
 
-def fit_ridge_logistic(examples: DataFrame, width: int, max_newton_width: int = MAX_NEWTON_WIDTH) -> np.ndarray:
-    """The intercept and coefficients for ``features``, a vector, ``weight`` and ``label``, which takes both values."""
-    if width > max_newton_width:
-        # Spark averages the loss, so the penalty is divided by the total weight.
-        penalty = 1 / examples.agg(F.sum("weight")).first()[0]
-        model = LogisticRegression(
-            weightCol="weight", regParam=penalty, standardization=False, maxIter=1000, tol=1e-9
-        ).fit(examples)
-        return np.append(model.intercept, model.coefficients.toArray())
-
-    def of_batch(solution: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-        inputs = np.zeros((batch.num_rows, width))
-        inputs[pc.list_parent_indices(batch["indices"]), batch["indices"].flatten()] = batch["values"].flatten()
-        return _derivatives(inputs, batch["label"].to_numpy(), batch["weight"].to_numpy(), solution)
 
+def fit_ridge_logistic(examples: DataFrame, width: int) -> np.ndarray:
+    """The intercept and coefficients for ``features``, a vector, ``weight`` and ``label``, which takes both values."""
     vector = F.unwrap_udt("features")
-    indices = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.lit(width - 1)))
-    sparse = materialize(examples.select(indices.alias("indices"), vector["values"].alias("values"), "label", "weight"))
-    return _newton(
-        lambda solution: sum_over_batches(sparse, partial(of_batch, solution), (width + 3, width + 1)), width
+    indices = F.coalesce(F.transform(vector["indices"], lambda index: index + 1), F.sequence(F.lit(1), F.lit(width)))
+    with_intercept = {"indices": F.array_prepend(indices, 0), "values": F.array_prepend(vector["values"], 1.0)}
+    sparse = materialize(examples.withColumns(with_intercept).select(*with_intercept, "label", "weight"))
+    trial, step, best = np.zeros((1, width + 1)), np.zeros((1, width + 1)), np.array([np.inf])
+    for _ in range(_MAX_PASSES):
+        sums = sum_over_batches(sparse, partial(_sparse_derivatives, trial[0]), (width + 3, width + 1))[None]
+        trial, step, best, done = _newton_step(trial, step, best, sums[:, -1, 0], sums[:, -2], sums[:, :-2])
+        if done.all():
+            release(sparse)
+            return trial[0]
+    raise RuntimeError("logistic regression did not converge")
+
+
+def _group_derivatives(examples: DataFrame, trials: DataFrame, key: str, size: int) -> DataFrame:
+    """Per group: the ``loss`` at its trial, the ``gradient`` and the upper triangle of the ``curvature``."""
+    margin = " + ".join(f"x[{place}] * trial[{place}]" for place in range(size))
+    rows = examples.join(trials.select(key, "trial"), key).withColumn("x", F.array_prepend("inputs", 1.0))
+    scored = rows.withColumn("margin", F.expr(margin)).withColumn("chance", sigmoid(F.col("margin")))
+    gradient = (f"sum((chance - label) * x[{place}])" for place in range(size))
+    curvature = (f"sum(chance * (1 - chance) * x[{i}] * x[{j}])" for i, j in zip(*np.triu_indices(size)))
+    return scored.groupBy(key).agg(
+        F.expr("sum(greatest(margin, 0) + log1p(exp(-abs(margin))) - label * margin) AS loss"),
+        F.expr(f"array({', '.join(gradient)}) AS gradient"),
+        F.expr(f"array({', '.join(curvature)}) AS curvature"),
     )
 
 
-def fit_per_group(examples: DataFrame, key: str, width: int, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+def fit_per_group(examples: DataFrame, key: str, width: int) -> DataFrame:
     """The ``intercept`` and ``coefficients`` of ``label`` on the list ``inputs`` for each group, which has both labels.
 
-    Ordinary groups are solved inside one task each. A group too large for that gets a distributed fit.
+    Each pass over the stored examples sums the derivatives of all unfinished groups, so a group may have any size.
     """
-    spark = examples.sparkSession
-    schema = f"{key} {examples.schema[key].dataType.simpleString()}, intercept double, coefficients array<double>"
-
-    def fit_in_task(group: pa.Table) -> pa.Table:
-        solution = _newton(partial(_derivatives, as_matrix(group["inputs"]), group["label"].to_numpy(), 1.0), width)
-        return pa.table({key: group[key][:1], "intercept": solution[:1], "coefficients": as_lists(solution[None, 1:])})
-
-    def fit_on_cluster(group) -> tuple:
-        own = examples.where(F.col(key) == group).withColumns(
-            {"features": array_to_vector("inputs"), "weight": F.lit(1.0)}
-        )
-        intercept, *coefficients = fit_ridge_logistic(own, width).tolist()
-        return group, intercept, coefficients
-
-    large = materialize(examples.groupBy(key).count().where(F.col("count") > max_rows_per_task).select(key))
-    ordinary = examples.select(key, "inputs", "label").join(large, key, "left_anti").repartition(task_count(spark), key)
-    models = ordinary.groupBy(key).applyInArrow(fit_in_task, schema)
-    return models.union(small_table(spark, [fit_on_cluster(group) for (group,) in large.toLocalIterator()], schema))
+    size = width + 1
+    upper, lower = np.triu_indices(size)
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in batches:
+            curvature = np.zeros((len(groups), size, size))
+            curvature[:, upper, lower] = curvature[:, lower, upper] = as_matrix(groups["curvature"])
+            trial, step, gradient = (as_matrix(groups[name]) for name in ("trial", "step", "gradient"))
+            best, loss = groups["best"].to_numpy(), groups["loss"].to_numpy()
+            trial, step, best, done = _newton_step(trial, step, best, loss, gradient, curvature)
+            state = {"trial": as_lists(trial), "step": as_lists(step), "best": best, "done": done}
+            yield pa.record_batch({key: groups[key], **state})
+
+    zeros = F.lit([0.0] * size)
+    start = {"trial": zeros, "step": zeros, "best": F.lit(np.inf), "done": F.lit(False)}
+    trials, finished = materialize(examples.select(key).distinct().withColumns(start)), []
+    for _ in range(_MAX_PASSES):
+        derivatives = _group_derivatives(examples, trials, key, size).join(trials, key)
+        advanced = materialize(derivatives.mapInArrow(advance, trials.schema))
+        finished.append(advanced.where("done"))
+        trials = advanced.where("NOT done")
+        if trials.isEmpty():
+            parts = F.get("trial", 0).alias("intercept"), F.slice("trial", 2, width).alias("coefficients")
+            return reduce(DataFrame.union, finished).select(key, *parts)
+    raise RuntimeError("logistic regression did not converge")
 
 
 def sigmoid(margin: Column) -> Column:

@@ -1,36 +1,85 @@
-"""Weighted k-medoids with exact silhouettes under any distance, for many values of k at once.
+"""Weighted k-medoids under any distance, for many values of k at once.
 
-``items`` is a stored table with an ``id``, a ``weight`` and whatever the measure reads. The distance
-matrix is never stored: each pass needs only every item's distance sum to every cluster.
+``items`` is a stored table with an ``id``, a ``weight`` and whatever the measure reads. No distance matrix is
+stored. Assigning is linear in the items, and only the clusters that it has changed look for a new medoid.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqlytics.functions.numeric import ratio_or_zero
+from seqlytics.functions.numeric import exact_sum, ratio_or_zero, stable_uniform
+from seqlytics.ml.seeding import weighted_outline
 from seqlytics.operators.bounded import small_table
-from seqlytics.operators.tiles import Measure, distance_sums
-from seqlytics.sources.workspace import materialize
+from seqlytics.operators.ranking import top_k
+from seqlytics.operators.tiles import Measure, distance_sums, distances_to
+from seqlytics.sources.workspace import materialize, release
 
-START_SAMPLE = 256
 _MAX_PASSES = 100
 
 Medoids = dict[int, list[int]]
 
+# From items with a ``cluster``: rows of ``cluster``, ``id`` and the ``sum`` of the id's distances within it.
+CentreSearch = Callable[[DataFrame, Measure], DataFrame]
 
-def _start(items: DataFrame, measure: Measure, ks: Sequence[int], sample_size: int) -> Medoids:
-    """Among the heaviest items, add the most useful medoid for each k and then try to replace each in turn."""
-    sample = items.orderBy(F.desc("weight"), "id").limit(max(sample_size, *ks)).toArrow().to_pandas()
-    matrix = measure(sample, sample)
+
+def all_member_sums(members: DataFrame, measure: Measure) -> DataFrame:
+    """The distance sums of all members. This finds the best medoid, with work quadratic in a cluster's size."""
+    weighted = members.withColumn("memberships", F.array("weight"))
+    return distance_sums(weighted, "id", {"distance": measure}, within="cluster")
+
+
+def _distances_within(members: DataFrame, others: pd.DataFrame, measure: Measure) -> Column:
+    """Each member's distances to those of the few ``others`` that are in its cluster."""
+    by_cluster = dict(list(others.groupby("cluster")))
+
+    def compare(rows: pd.DataFrame) -> pd.Series:
+        parts = (pd.Series(list(measure(own, by_cluster[name])), own.index) for name, own in rows.groupby("cluster"))
+        return pd.concat(parts).sort_index()
+
+    return F.pandas_udf(compare, "array<double>")(F.struct(*members.columns))
+
+
+def finalist_sums(members: DataFrame, measure: Measure, jurors: int = 200, finalists: int = 10) -> DataFrame:
+    """The distance sums of each cluster's most promising members, with linear work (Okamoto et al., 2008).
+
+    Every member is compared with ``jurors`` drawn from its cluster by priority sampling, which estimates its sum
+    without bias. The ``finalists`` with the least estimates are then compared with all members.
+    """
+    priority = F.col("weight") / (1 - stable_uniform(0, "id"))
+    drawn = top_k(members.withColumn("priority", priority), ["cluster"], [F.desc("priority"), "id"], jurors + 1)
+    jury = drawn.toArrow().to_pandas().sort_values(["cluster", "rank"])
+    bar = jury["priority"].where(jury["rank"] > jurors, 0).groupby(jury["cluster"]).transform("max")
+    juries = dict(list(jury.assign(vote=np.maximum(jury["weight"], bar) * (jury["rank"] <= jurors)).groupby("cluster")))
+
+    def estimate(rows: pd.DataFrame) -> pd.Series:
+        sums = pd.Series(0.0, rows.index)
+        for name, own in rows.groupby("cluster"):
+            sums[own.index] = (measure(own, juries[name]) * juries[name]["vote"].to_numpy()).sum(axis=1)
+        return sums
+
+    estimated = members.withColumn("estimate", F.pandas_udf(estimate, "double")(F.struct(*members.columns)))
+    best = top_k(estimated, ["cluster"], [F.desc("is_medoid"), "estimate", "id"], finalists + 1).toArrow().to_pandas()
+    best["place"] = best.groupby("cluster").cumcount()
+    gaps = members.select("cluster", "weight", F.posexplode(_distances_within(members, best, measure)))
+    sums = gaps.groupBy("cluster", F.col("pos").alias("place")).agg(exact_sum(F.expr("col * weight")).alias("sum"))
+    names = best[["cluster", "place", "id"]].to_numpy().tolist()
+    names = small_table(members.sparkSession, names, "cluster bigint, place int, id bigint")
+    return sums.join(names, ["cluster", "place"])
+
+
+def _start(items: DataFrame, measure: Measure, ks: Sequence[int], per_pass: int) -> Medoids:
+    """In an outline of all items, add the most useful medoid for each k and then try to replace each in turn."""
+    outline = weighted_outline(items, "id", measure, max(per_pass, *ks))
+    matrix = measure(outline, outline)
 
     def best_addition(others: list[int]) -> int:
-        costs = np.minimum(matrix, matrix[others].min(axis=0, initial=np.inf)) @ sample["weight"].to_numpy()
+        costs = np.minimum(matrix, matrix[others].min(axis=0, initial=np.inf)) @ outline["weight"].to_numpy()
         costs[others] = np.inf
         return int(costs.argmin())
 
@@ -39,88 +88,126 @@ def _start(items: DataFrame, measure: Measure, ks: Sequence[int], sample_size: i
         chosen.append(best_addition(chosen))
         for _ in range(3 * k):
             chosen = [*chosen[1:], best_addition(chosen[1:])]
-        medoids[k] = sorted(sample["id"].iloc[chosen])
+        medoids[k] = sorted(outline["id"].iloc[chosen])
     return {k: medoids[k] for k in ks}
 
 
 def _assign(items: DataFrame, measure: Measure, medoids: Medoids) -> DataFrame:
-    """Add ``nearest``, a map from each k to the item's ``medoid`` and its ``distance``."""
+    """Add ``nearest``, a map from each k to the item's two nearest of ``medoid`` and ``distance``."""
     centres = items.where(F.col("id").isin(sorted(set().union(*medoids.values())))).toArrow().to_pandas()
     place_of = {medoid: place for place, medoid in enumerate(centres["id"])}
 
-    def to_centres(rows: pd.DataFrame) -> pd.Series:
-        return pd.Series(list(measure(rows, centres)))
-
     def nearest(own: list[int]) -> Column:
         # A medoid stays in its own cluster even if another is no distance away.
         options = (
             f"struct(gaps[{place_of[medoid]}] AS distance, id != {medoid} AS foreign, {medoid}L AS medoid)"
             for medoid in own
         )
-        return F.expr(f"array_min(array({', '.join(options)}))")
+        return F.expr(f"slice(sort_array(array({', '.join(options)})), 1, 2)")
 
-    measured = items.withColumn("gaps", F.pandas_udf(to_centres, "array<double>")(F.struct(*items.columns)))
+    measured = items.withColumn("gaps", distances_to(items, centres, measure))
     choices = F.map_from_arrays(F.lit(list(medoids)), F.array(*map(nearest, medoids.values())))
     return materialize(measured.select(*items.columns, choices.alias("nearest")))
 
 
-def _cluster_sums(assigned: DataFrame, measure: Measure, medoids: Medoids) -> DataFrame:
-    """Per item and k: its medoid, its weighted distance sum within its cluster, and its mean distance to the next."""
-    groups = [(k, medoid) for k, own in medoids.items() for medoid in own]
-    clusters = F.expr(f"array({', '.join(f'struct({k} AS k, {medoid}L AS cluster)' for k, medoid in groups)})")
-    memberships = F.transform(
-        clusters,
-        lambda group: F.when(F.col("nearest")[group["k"]]["medoid"] == group["cluster"], F.col("weight")).otherwise(0),
-    )
-    sums = distance_sums(assigned.withColumn("memberships", memberships).drop("nearest"), "id", {"distance": measure})
-    members = assigned.select("id", "weight", F.explode("nearest").alias("k", "choice")).select("*", "choice.*")
-    sizes = members.groupBy("k", F.col("medoid").alias("cluster")).agg(F.sum("weight").alias("size"))
-    own = F.col("cluster") == F.col("medoid")
-    return materialize(
-        sums.select("id", "sum", F.inline(F.array(F.get(clusters, "group"))))
-        .join(sizes, ["k", "cluster"])
-        .join(members, ["id", "k"])
-        .groupBy("id", "k", "weight", "medoid", "distance")
-        .agg(
-            F.max(F.when(own, F.col("sum"))).alias("own_sum"),
-            F.max(F.when(own, F.col("size"))).alias("own_size"),
-            F.min(F.when(~own, F.col("sum") / F.col("size"))).alias("next_mean"),
-        )
+def memberships(assigned: DataFrame) -> DataFrame:
+    """Per item and ``k`` of a sweep: its ``medoid``, its ``distance`` to it, and the ``next_distance`` to another."""
+    return assigned.select("*", F.explode("nearest").alias("k", "two")).select(
+        *assigned.drop("nearest").columns,
+        "k",
+        F.col("two")[0]["medoid"].alias("medoid"),
+        F.col("two")[0]["distance"].alias("distance"),
+        F.get("two", 1)["distance"].alias("next_distance"),
     )
 
 
-def _improve(members: DataFrame) -> Medoids:
-    """Make each cluster's most central member its medoid, keeping the present one on a tie."""
-    cost = F.col("own_sum") * F.when(F.col("id") == F.col("medoid"), 1 - 1e-12).otherwise(1)
-    most_central = F.min_by("id", F.struct(cost, F.col("id") != F.col("medoid"), "id"))
-    clusters = members.groupBy("k", "medoid").agg(most_central.alias("best"))
-    return dict(clusters.groupBy("k").agg(F.sort_array(F.collect_list("best"))).collect())
+def _best_medoids(members: DataFrame, changed: dict[int, tuple], measure: Measure, search: CentreSearch) -> dict:
+    """For each cluster, given by its fingerprint as (k, medoid): its most central member, the present one on a tie."""
+    rows = [(cluster, *present) for cluster, present in changed.items()]
+    clusters = F.broadcast(small_table(members.sparkSession, rows, "cluster bigint, k int, medoid bigint"))
+    own = members.join(clusters, ["k", "medoid"]).withColumn("is_medoid", F.col("id") == F.col("medoid"))
+    sums = search(own.drop("k", "medoid", "distance", "next_distance"), measure).join(clusters, "cluster")
+    is_other = F.col("id") != F.col("medoid")
+    cost = F.round(F.col("sum") * F.when(is_other, 1).otherwise(1 - 1e-12), 10)
+    return dict(sums.groupBy("cluster").agg(F.min_by("id", F.struct(cost, is_other, "id"))).collect())
 
 
 def kmedoids_sweep(
-    items: DataFrame, measure: Measure, ks: Sequence[int], start_sample: int = START_SAMPLE
+    items: DataFrame,
+    measure: Measure,
+    ks: Sequence[int],
+    search: CentreSearch = all_member_sums,
+    drawn_per_pass: int = 100,
 ) -> DataFrame:
-    """Per item and ``k``: its ``medoid``, its ``distance`` to it and its silhouette ``width``.
+    """The stored items with their ``nearest`` medoids for each k, which ``memberships`` turns into rows.
 
-    A bounded sample gives the start. Assigning and re-centring then alternate over all items until no
-    medoid changes. No k may exceed the number of items.
+    Assigning and re-centring alternate over all items until no medoid changes. A cluster is known by a
+    fingerprint of its members, so one that recurs in a later pass or under another k is not searched again. No k
+    may exceed the number of items.
     """
-    own_mean = F.try_divide("own_sum", F.col("own_size") - 1)
-    width = ratio_or_zero(F.col("next_mean") - own_mean, F.greatest("next_mean", own_mean))
-    finished = small_table(
-        items.sparkSession, [], "id bigint, k int, weight bigint, medoid bigint, distance double, width double"
-    )
-    moving = _start(items, measure, ks, start_sample) if ks else {}
+    medoids, best_of = _start(items, measure, ks, drawn_per_pass), {}
     for _ in range(_MAX_PASSES):
-        if not moving:
-            return finished
-        members = _cluster_sums(_assign(items, measure, moving), measure, moving)
-        moving = {k: medoids for k, medoids in _improve(members).items() if medoids != moving[k]}
-        settled = members.where(~F.col("k").isin(list(moving))).withColumn("width", width)
-        finished = finished.union(settled.select(*finished.columns))
-    raise RuntimeError(f"k-medoids did not settle within {_MAX_PASSES} passes for k in {sorted(moving)}")
+        assigned = _assign(items, measure, medoids)
+        members = memberships(assigned)
+        clusters = sorted(members.groupBy("k", "medoid").agg(F.bit_xor(F.xxhash64("id"))).collect())
+        if changed := {cluster: (k, medoid) for k, medoid, cluster in clusters if cluster not in best_of}:
+            best_of |= _best_medoids(members, changed, measure, search)
+        improved = {k: sorted(best_of[cluster] for own, _, cluster in clusters if own == k) for k in ks}
+        if improved == medoids:
+            return assigned
+        medoids = improved
+        release(assigned)
+    raise RuntimeError(f"k-medoids did not settle within {_MAX_PASSES} passes")
+
+
+def exact_widths(assigned: DataFrame, measure: Measure) -> DataFrame:
+    """The ``memberships`` with their silhouette ``width``, from one pass over all distances for all k together."""
+    members = memberships(assigned).select("id", "weight", "k", "medoid", "distance")
+    groups = sorted(members.groupBy("k", "medoid").agg(F.sum("weight")).collect())
+    clusters = ", ".join(f"struct({k} AS k, {medoid}L AS cluster, {size}L AS size)" for k, medoid, size in groups)
+    clusters = F.expr(f"array({clusters})")
+
+    def weight_in(group: Column) -> Column:
+        return F.when(F.col("nearest")[group["k"]][0]["medoid"] == group["cluster"], F.col("weight")).otherwise(0)
+
+    weighted = assigned.withColumn("memberships", F.transform(clusters, weight_in)).drop("nearest")
+    sums = distance_sums(weighted, "id", {"distance": measure})
+    is_own = F.col("cluster") == F.col("medoid")
+    own_mean = F.max(F.when(is_own, F.try_divide("sum", F.col("size") - 1)))
+    next_mean = F.min(F.when(~is_own, F.col("sum") / F.col("size")))
+    return materialize(
+        sums.select("id", "sum", F.inline(F.array(F.get(clusters, "group"))))
+        .join(members, ["id", "k"])
+        .groupBy(*members.columns)
+        .agg(ratio_or_zero(next_mean - own_mean, F.greatest(next_mean, own_mean)).alias("width"))
+    )
+
+
+def medoid_widths(assigned: DataFrame) -> DataFrame:
+    """The ``memberships`` with a silhouette ``width`` that compares only the two nearest medoids."""
+    margin = F.col("next_distance") - F.col("distance")
+    return memberships(assigned).withColumn("width", ratio_or_zero(margin, "next_distance"))
 
 
 def silhouettes(members: DataFrame) -> DataFrame:
     """The weighted mean silhouette width of each k in a sweep."""
-    return members.groupBy("k").agg((F.sum(F.col("width") * F.col("weight")) / F.sum("weight")).alias("silhouette"))
+    return members.groupBy("k").agg((exact_sum(F.col("width") * F.col("weight")) / F.sum("weight")).alias("silhouette"))
+
+
+def best_clustering(items: DataFrame, measure: Measure, max_clusters: int, exact: bool) -> tuple[DataFrame, DataFrame]:
+    """Each item's ``medoid`` and ``distance`` under the ``k`` with the best ``silhouette``, and that of every k.
+
+    Exact medoids and silhouettes take work that is quadratic in the items; the others take linear work.
+    """
+    most = min(max_clusters, items.count())
+    ks = range(min(2, most), most + 1)
+    if not most:
+        schema = "id bigint, weight bigint, k int, medoid bigint, distance double, width double"
+        members = small_table(items.sparkSession, [], schema)
+    elif exact:
+        members = exact_widths(kmedoids_sweep(items, measure, ks), measure)
+    else:
+        members = medoid_widths(kmedoids_sweep(items, measure, ks, finalist_sums))
+    tried = materialize(silhouettes(members))
+    best = members.join(tried.orderBy(F.desc("silhouette"), "k").limit(1), "k")
+    return best.select("id", "medoid", "distance", "k", "silhouette"), tried

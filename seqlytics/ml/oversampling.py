@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seqlytics.functions.numeric import stable_hash, stable_uniform
 from seqlytics.ml.classifiers import class_counts
-from seqlytics.ml.neighbours import nearest_neighbours
+from seqlytics.ml.neighbours import IndexSettings, nearest_neighbours
 from seqlytics.operators import ordered
 from seqlytics.sources.workspace import materialize
 
@@ -36,7 +36,8 @@ def interpolate_examples(points: DataFrame, needed: int, neighbours: int = 5, se
         stable_uniform(seed + 2, "id").alias("fraction"),
     )
     far_ends = points.select(F.col("id").alias("neighbour_id"), F.col("vector").alias("far_end"))
-    segments = nearest_neighbours(points, neighbours, seed=seed).join(points, "id").join(far_ends, "neighbour_id")
+    nearest = nearest_neighbours(points, neighbours, settings=IndexSettings(seed=seed))
+    segments = nearest.join(points, "id").join(far_ends, "neighbour_id")
     features = F.zip_with("vector", "far_end", lambda near, far: near + F.col("fraction") * (far - near))
     return samples.join(segments, ["turn", "neighbour_rank"]).select(
         "sample_no", F.col("id").alias("base_id"), "neighbour_id", "fraction", features.alias("features")

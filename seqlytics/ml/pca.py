@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqlytics.functions.numeric import ColumnLike, column, exact_sum, or_zero, total
 from seqlytics.ml import matrices
-from seqlytics.operators.bounded import small_table, sum_over_batches
-from seqlytics.sources.workspace import materialize
-
-# Up to this many words the whole covariance matrix, 8 MB, is summed in one pass.
-MAX_DIRECT_WIDTH = 1024
+from seqlytics.operators.bounded import small_table
+from seqlytics.sources.workspace import materialize, release
 
 _SPARE_DIRECTIONS = 30
-_MAX_PASSES = 60
-_RESIDUAL_TOLERANCE = 0.01
+_MAX_PASSES = 500
 
 
 @dataclass(frozen=True)
@@ -57,39 +50,38 @@ def fit_axes(df: DataFrame, groups: Mapping[str, Sequence[ColumnLike]]) -> dict[
     return fitted
 
 
-def _direct_axes(entries: DataFrame, means: pa.Table, count: int) -> tuple[DataFrame, np.ndarray]:
-    """Loadings and the mean's coordinates, from the covariance matrix itself."""
-    words, mean = means["word"].combine_chunks(), means["mean"].to_numpy()
+@dataclass(frozen=True)
+class SparseAxes:
+    """Each ``word``'s loadings as a ``vector``, the mean's coordinates, and the population variance along each axis."""
 
-    def second_moments(batch: pa.RecordBatch) -> np.ndarray:
-        cells = batch["cells"].flatten()
-        dense = np.zeros((batch.num_rows, len(words)))
-        dense[pc.list_parent_indices(batch["cells"]), pc.index_in(cells.field("word"), words)] = cells.field("value")
-        return (dense.T * batch["share"].to_numpy()) @ dense
+    loadings: DataFrame
+    centre: np.ndarray
+    variances: np.ndarray
 
-    documents = entries.groupBy("document", "share").agg(F.collect_list(F.struct("word", "value")).alias("cells"))
-    covariance = sum_over_batches(documents, second_moments, (len(words), len(words))) - np.outer(mean, mean)
-    loadings = matrices.pad_columns(
-        matrices.leading_eigenpairs(covariance, matrices.RANK_TOLERANCE * mean @ mean)[1], count
-    )
-    rows = list(zip(words.to_pylist(), loadings.tolist()))
-    return small_table(entries.sparkSession, rows, "word string, vector array<double>"), mean @ loadings
 
+def _with_shares(documents: DataFrame, entries: DataFrame) -> DataFrame:
+    """The stored entries with their document's ``share`` of all uses."""
+    all_uses = documents.agg(F.sum("uses")).first()[0] or 1
+    shares = documents.select("document", (F.col("uses") / all_uses).alias("share"))
+    return materialize(entries.select("document", "word", F.col("value").cast("double")).join(shares, "document"))
 
-def _iterated_axes(entries: DataFrame, means: DataFrame, count: int, seed: int) -> tuple[DataFrame, np.ndarray]:
-    """Loadings and the mean's coordinates, by subspace iteration (Halko, Martinsson and Tropp, 2011).
+
+def _sparse_axes(entries: DataFrame, count: int, seed: int, tolerance: float) -> SparseAxes:
+    """The first axes by subspace iteration (Halko, Martinsson and Tropp, 2011), to a relative residual.
 
     Each pass multiplies a thin basis by the second-moment matrix with two joins. Centring, testing for
     convergence and choosing the next basis need only the inner products of mean, basis and product.
     """
-    width = count + _SPARE_DIRECTIONS
+    width = full_width = count + max(count, _SPARE_DIRECTIONS)
     weighted = entries.withColumn("value", F.col("value") * F.col("share"))
-    basis = means.withColumn("vector", matrices.random_vector("word", width, seed))
+    means = weighted.groupBy("word").agg(F.sum("value").alias("mean"))
+    basis = materialize(means.withColumn("vector", matrices.random_vector("word", width, seed)))
     for _ in range(_MAX_PASSES):
         projected = matrices.sparse_product(entries, basis, "word", "document", width)
         product = matrices.sparse_product(weighted, projected, "document", "word", width).toDF("word", "product")
         side_by_side = F.concat(F.array("mean"), "vector", "product")
         stacked = materialize(basis.join(product, "word").select("word", "mean", side_by_side.alias("all")))
+        release(basis)
         gram = matrices.gram_matrix(stacked, "all", 1 + 2 * width)
 
         # From here on a matrix stands for the stacked columns times that matrix.
@@ -100,36 +92,47 @@ def _iterated_axes(entries: DataFrame, means: DataFrame, count: int, seed: int)
         variances, rotation = matrices.leading_eigenpairs(span.T @ gram @ image, matrices.RANK_TOLERANCE * gram[0, 0])
         axes, image = span @ rotation, image @ rotation
         residuals = np.diag(image.T @ gram @ image) - variances**2
-        if np.all((residuals <= (_RESIDUAL_TOLERANCE * variances) ** 2)[:count]):
-            break
+        if np.all((residuals <= (tolerance * variances) ** 2)[:count]):
+            axes = matrices.pad_columns(axes, count)
+            loadings = stacked.select("word", matrices.times_matrix("all", axes).alias("vector"))
+            return SparseAxes(loadings, gram[0] @ axes, matrices.pad_columns(variances[None], count)[0])
         # Shifting by half the least variance of a full basis damps the unwanted directions twice as fast.
-        shift = variances[-1] / 2 if len(variances) == count + _SPARE_DIRECTIONS else 0
+        shift = variances[-1] / 2 if len(variances) == full_width else 0
         shifted = (image - shift * axes) / variances
         step = shifted @ matrices.orthonormalizer(shifted.T @ gram @ shifted)
         basis = materialize(stacked.select("word", "mean", matrices.times_matrix("all", step).alias("vector")))
         width = step.shape[1]
-    else:
-        warnings.warn(f"the principal axes are still moving after {_MAX_PASSES} passes", stacklevel=2)
-    axes = matrices.pad_columns(axes, count)
-    return materialize(stacked.select("word", matrices.times_matrix("all", axes).alias("vector"))), gram[0] @ axes
+        release(stacked)
+    raise RuntimeError(f"the principal axes are still moving after {_MAX_PASSES} passes")
+
+
+def explained_variance(documents: DataFrame, entries: DataFrame, count: int, seed: int = 0) -> DataFrame:
+    """For the input of ``sparse_components``: the sample variance along each of the first axes, and its share."""
+    rows, entries = documents.agg(F.sum("uses")).first()[0] or 0, _with_shares(documents, entries)
+    correction = rows / (rows - 1) if rows > 1 else 0.0
+    spreads = entries.groupBy("word").agg(F.expr("sum(share * value * value) - pow(sum(share * value), 2) AS spread"))
+    words, total_spread = spreads.agg(F.count("*"), or_zero(F.sum("spread"))).first()
+    total_variance = max(total_spread, 0.0) * correction
+    variances = _sparse_axes(entries, count, seed, tolerance=0.01).variances * correction
+    shares = variances / total_variance if total_variance >= 1e-12 else np.zeros(count)
+    numbers = enumerate(zip(variances.tolist(), shares.tolist(), np.cumsum(shares).tolist()), 1)
+    schema = """
+        component_no int, documents bigint, vocabulary bigint, total_variance double, variance double,
+        explained_share double, cumulative_share double"""
+    return small_table(entries.sparkSession, [(no, rows, words, total_variance, *own) for no, own in numbers], schema)
 
 
 def sparse_components(
-    documents: DataFrame, entries: DataFrame, count: int, seed: int = 0, max_direct_width: int = MAX_DIRECT_WIDTH
+    documents: DataFrame, entries: DataFrame, count: int, seed: int = 0, tolerance: float = 0.01
 ) -> DataFrame:
     """Add to each document its ``components`` on the first ``count`` axes; an axis that does not exist gives 0.
 
     ``documents`` has a ``document`` and its number of ``uses``. ``entries`` has ``document``, ``word``
     and ``value``. The matrix is never centred explicitly, so it stays sparse.
     """
-    all_uses = documents.agg(F.sum("uses")).first()[0] or 1
-    shares = documents.select("document", (F.col("uses") / all_uses).alias("share"))
-    entries = materialize(entries.select("document", "word", F.col("value").cast("double")).join(shares, "document"))
-    means = materialize(entries.groupBy("word").agg(F.sum(F.col("value") * F.col("share")).alias("mean")))
-    if means.count() <= max_direct_width:
-        loadings, centre = _direct_axes(entries, means.toArrow().sort_by("word"), count)
-    else:
-        loadings, centre = _iterated_axes(entries, means, count, seed)
+    entries = _with_shares(documents, entries)
+    axes = _sparse_axes(entries, count, seed, tolerance)
+    loadings, centre = materialize(axes.loadings), axes.centre
     sums = F.array(*(exact_sum(F.col("value") * F.get("vector", axis)) for axis in range(count)))
     projected = entries.join(loadings, "word").groupBy("document").agg(sums.alias("components"))
     centred = F.array(*(or_zero(F.get("components", axis)) - offset for axis, offset in enumerate(centre.tolist())))

@@ -11,17 +11,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqlytics.functions.numeric import or_zero
 from seqlytics.operators import ordered
 from seqlytics.operators.bounded import small_table
-from seqlytics.sources.workspace import materialize
-
-# The top of the tree merges few clusters per pass, so a matrix this small is finished in memory.
-MAX_CLUSTERS_IN_MEMORY = 256
+from seqlytics.sources.workspace import materialize, release
 
 _MERGES = "id bigint, parent bigint, cost double"
 
@@ -64,25 +60,7 @@ def _merged_costs(costs: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
-def _finish(clusters: DataFrame, costs: DataFrame) -> DataFrame:
-    """Merge the last few clusters one pair at a time."""
-    remaining, cells = clusters.toArrow().sort_by("id"), costs.toArrow()
-    ids, weights = remaining["id"].to_numpy(), remaining["weight"].to_numpy().copy()
-    matrix = np.full((len(ids), len(ids)), np.inf)
-    matrix[np.searchsorted(ids, cells["a"]), np.searchsorted(ids, cells["b"])] = cells["cost"]
-    matrix, merges = np.minimum(matrix, matrix.T), []
-    for _ in range(len(ids) - 1):
-        kept, absorbed = divmod(int(matrix.argmin()), len(ids))
-        cost = float(matrix[kept, absorbed])
-        merges.append((int(ids[absorbed]), int(ids[kept]), cost))
-        across = (weights + weights[kept]) * matrix[kept] + (weights + weights[absorbed]) * matrix[absorbed]
-        matrix[kept] = matrix[:, kept] = (across - weights * cost) / (weights + weights[kept] + weights[absorbed])
-        matrix[absorbed] = matrix[:, absorbed] = np.inf
-        weights[kept] += weights[absorbed]
-    return small_table(clusters.sparkSession, merges, _MERGES)
-
-
-def ward_tree(items: DataFrame, pairs: DataFrame, max_in_memory: int = MAX_CLUSTERS_IN_MEMORY) -> DataFrame:
+def ward_tree(items: DataFrame, pairs: DataFrame) -> DataFrame:
     """The tree of ``items`` (``id``, ``weight``) from ``pairs`` (``a`` below ``b``, ``distance``).
 
     ``own_cluster_from`` is the least number of clusters at which a merge is undone.
@@ -91,13 +69,14 @@ def ward_tree(items: DataFrame, pairs: DataFrame, max_in_memory: int = MAX_CLUST
     weighted = pairs.join(clusters.toDF("a", "weight_a"), "a").join(clusters.toDF("b", "weight_b"), "b")
     size_factor = 2 / (1 / F.col("weight_a") + 1 / F.col("weight_b"))
     costs = weighted.select("a", "b", (size_factor * F.pow("distance", 2)).alias("cost"))
-    merges = []
-    while clusters.count() > max(1, max_in_memory):
+    merges = [small_table(items.sparkSession, [], _MERGES)]
+    while not costs.isEmpty():
         moves = _mutual_neighbours(clusters, costs)
         merges.append(moves.where(F.col("id") != F.col("parent")).select("id", "parent", "cost"))
         clusters = moves.where(F.col("id") == F.col("parent")).select("id", F.col("merged_weight").alias("weight"))
-        costs = _merged_costs(costs, moves)
-    tree = reduce(DataFrame.union, merges, _finish(clusters, costs)).withColumn("depth", -F.col("cost"))
+        superseded, costs = costs, _merged_costs(costs, moves)
+        release(superseded)
+    tree = reduce(DataFrame.union, merges).withColumn("depth", -F.col("cost"))
     ranked = ordered.split_by_range(tree, [], ["depth", "id"]).add(place=ordered.row_number()).rows()
     return ranked.select("id", "parent", F.sqrt("cost").alias("height"), (F.col("place") + 1).alias("own_cluster_from"))
 

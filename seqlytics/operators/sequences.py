@@ -10,28 +10,11 @@ from pyspark.sql import functions as F
 from seqlytics.operators.distributions import share_of
 from seqlytics.operators.ranking import top_k
 
-MAX_EXPORT_WIDTH = 128
-
 
 def one_column_per_position(df: DataFrame, width: int, prefix: str) -> DataFrame:
     """Replace ``states`` by ``width`` numbered columns, for tools that want a wide table."""
-    positions = [F.get("states", place).alias(f"{prefix}_{place + 1}") for place in range(width)]
-    return df.select(*(name for name in df.columns if name != "states"), *positions)
-
-
-def wrapped_columns(df: DataFrame, prefix: str, max_width: int = MAX_EXPORT_WIDTH) -> DataFrame:
-    """A wide table of sequences of any length. One beyond ``max_width`` goes on in further rows.
-
-    ``first_position`` says where a row starts. Wrapping keeps one freak sequence from widening all rows.
-    """
-    width = min(df.agg(F.max(F.size("states"))).first()[0] or 1, max_width)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("states"), F.lit(1)), F.lit(width))
-    pieces = F.transform(
-        starts, lambda start: F.struct(start.alias("first_position"), F.slice("states", start, width).alias("states"))
-    )
-    return one_column_per_position(
-        df.select(*(name for name in df.columns if name != "states"), F.inline(pieces)), width, prefix
-    )
+    positions = [f"get(states, {place}) AS {prefix}_{place + 1}" for place in range(width)]
+    return df.selectExpr("* EXCEPT (states)", *positions)
 
 
 def state_runs(changes: DataFrame, keys: Sequence[str], position: str, last_position: int) -> DataFrame:

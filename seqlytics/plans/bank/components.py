@@ -17,10 +17,10 @@ from seqlytics.sources.workspace import materialize
 LOCATION_STOP_WORDS = ("store", "station")
 
 
-def location_components(
-    journey: DataFrame, count: int = 5, min_share: float = 0.001, max_share: float = 0.99
-) -> DataFrame:
-    """Per cash machine location: its uses, its vocabulary words and their principal components.
+def location_words(
+    journey: DataFrame, min_share: float = 0.001, max_share: float = 0.99
+) -> tuple[DataFrame, DataFrame]:
+    """Each cash machine location as a ``document`` with its ``uses``, and the ``place`` of each vocabulary ``word``.
 
     The vocabulary has the words in ``min_share`` to ``max_share`` of all uses. Each location is
     tokenised once and weighs as much as its uses.
@@ -35,9 +35,17 @@ def location_components(
     tokens = locations.select("*", F.posexplode(words("document", LETTER_OR_DIGIT + "{2,}")).alias("place", "word"))
     shares = tokens.drop("place").distinct().groupBy("word").agg((F.sum("uses") / all_uses).alias("share"))
     vocabulary = shares.where(F.col("share").between(min_share, max_share) & ~F.col("word").isin(*LOCATION_STOP_WORDS))
-    known = tokens.join(materialize(vocabulary), "word", "left_semi")
+    return locations, tokens.join(materialize(vocabulary), "word", "left_semi")
 
-    components = sparse_components(locations, known.groupBy("document", "word").agg(F.count("*").alias("value")), count)
+
+def word_counts(tokens: DataFrame) -> DataFrame:
+    return tokens.groupBy("document", "word").agg(F.count("*").alias("value"))
+
+
+def location_components(journey: DataFrame, count: int = 5) -> DataFrame:
+    """Per cash machine location: its uses, its vocabulary words and their principal components."""
+    locations, known = location_words(journey)
+    components = sparse_components(locations, word_counts(known), count, tolerance=1e-4)
     spelled = known.groupBy("document").agg(collect_ordered("word", "place").alias("words"))
     return components.join(spelled, "document", "left").select(
         F.col("document").alias("atm_location"), "uses", F.coalesce("words", F.array()).alias("words"), "components"

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from seqlytics.functions.numeric import or_zero, ratio_or_zero
 from seqlytics.ml import medoids, ward
 from seqlytics.ml.kmeans import kmeans_sweep
-from seqlytics.operators import ordered
 from seqlytics.operators.distributions import share_of
 from seqlytics.operators.tiles import distance_matrix
 from seqlytics.plans.parcels.distances import Routes, read_routes
@@ -25,8 +24,7 @@ CENTRE_TOLERANCE = 0.045
 def _numbered(routes: Routes, measure: str) -> DataFrame:
     """The stored routes with an ``id`` in the order of their text, and their one- and five-star orders."""
     stars = {name: or_zero(F.col("ratings")[score]) for name, score in STARS.items()}
-    described = routes.prepared([measure]).withColumns(stars).drop("ratings")
-    return materialize(ordered.split_by_range(described, [], ["sequence"]).add(id=ordered.row_number()).rows())
+    return routes.numbered(measure).withColumns(stars).drop("ratings")
 
 
 def _describe(df: DataFrame, items: DataFrame, *id_columns: str) -> DataFrame:
@@ -46,12 +44,8 @@ def _describe(df: DataFrame, items: DataFrame, *id_columns: str) -> DataFrame:
 def medoid_clusters(routes: Routes, max_clusters: int = 12, measure: str = "rate") -> tuple[DataFrame, DataFrame]:
     """Each route's medoid under the number of clusters with the best silhouette, and the silhouette of every number."""
     items = _numbered(routes, measure)
-    most = min(max_clusters, items.count())
-    ks = range(2 if most > 1 else 1, most + 1)
-    members = medoids.kmedoids_sweep(items.drop("sequence"), routes.measure(measure), ks)
-    tried = materialize(medoids.silhouettes(members))
-    best = members.join(tried.orderBy(F.desc("silhouette"), "k").limit(1), "k")
-    return _describe(best.select("id", "medoid", "distance", "k", "silhouette"), items, "medoid"), tried
+    best, tried = medoids.best_clustering(items.drop("sequence"), routes.measure(measure), max_clusters, exact=True)
+    return _describe(best, items, "medoid"), tried
 
 
 def cluster_ratings(clusters: DataFrame, name: str) -> DataFrame:

@@ -28,7 +28,7 @@ def is_readable_scan() -> Column:
 
 
 def delivery_steps(scans: DataFrame) -> DataFrame:
-    """The distinct readable scans of a table or a stream, with their time as ``step_at``."""
+    """The distinct readable scans, with their time as ``step_at``."""
     timed = scans.withColumn("step_at", once(parse_time("step_time"))).drop("step_time")
     return timed.dropna(subset=["step_at", "step_action"]).distinct()
 
@@ -154,9 +154,10 @@ def parcel_step_sequences(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = Outputs(spark, out_dir)
     reviewed = materialize(reviewed_sequences(*read_parcels(spark, data_dir)))
     complete = reviewed.where("complete").drop("complete")
+    longest = complete.agg(F.max("step_count")).first()[0] or 0
     run_together(
         spark,
-        lambda: out.csv("step_sequences", sequences.wrapped_columns(complete, "step")),
+        lambda: out.csv("step_sequences", sequences.one_column_per_position(complete, longest, "step")),
         lambda: out.csv("incomplete_orders", reviewed.where(~F.col("complete")).select("order_id", "step_count")),
     )
     return complete

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlytics.functions.arrays import last_entries
+from seqlytics.functions.numeric import or_zero
 from seqlytics.functions.text import LETTER_OR_DIGIT, words
-from seqlytics.ml.classifiers import fit_classifier, most_likely
+from seqlytics.ml.classifiers import most_likely
 from seqlytics.operators.bounded import collect_at_most
-from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.operators.sampling import stratified_split
 from seqlytics.operators.vocabulary import build_vocabulary, encode_tokens
 from seqlytics.sources.outputs import Outputs
@@ -29,7 +27,7 @@ def token_sequences(reviews: DataFrame, labels: DataFrame, out: Outputs) -> Data
     The labelled reviews are the training set. Their vocabulary is stored in ``out``.
     """
     labelled = labels.select("doc_id", F.lit(True).alias("training"))
-    marked = use_all_cores(reviews, "doc_id").join(labelled, "doc_id", "left").fillna({"training": False})
+    marked = reviews.join(labelled, "doc_id", "left").fillna({"training": False})
     tokenised = marked.withColumn("tokens", words("text", LETTER_OR_DIGIT + "+"))
     numbered = build_vocabulary(tokenised.where("training"), "tokens", by_frequency=True, first_id=1)
     vocabulary = out.table("vocabulary", numbered)
@@ -39,25 +37,38 @@ def token_sequences(reviews: DataFrame, labels: DataFrame, out: Outputs) -> Data
     return encoded.withColumns({"token_ids": kept, "padding": longest - F.size(kept)})
 
 
+def word_evidence(tokens: DataFrame, reviews_by_rating: dict[int, int]) -> DataFrame:
+    """Per ``word`` of rated ``tokens``: the smoothed logarithm of its share among the tokens of each rating.
+
+    Every rating weighs the same, however many reviews have it. The logarithms are whole millionths, whose sums do
+    not depend on their order.
+    """
+    mean_reviews = sum(reviews_by_rating.values()) / len(reviews_by_rating)
+    weighted = (F.count_if(F.col("rating") == own) * (mean_reviews / size) for own, size in reviews_by_rating.items())
+    counts = materialize(tokens.groupBy("word").agg(F.array(*weighted).alias("counts")))
+    smoothed = [F.get("counts", place) + 1 for place in range(len(reviews_by_rating))]
+    totals = counts.agg(*map(F.sum, smoothed)).first()
+    logarithms = (F.rint(1e6 * F.log(count / total)).cast("bigint") for count, total in zip(smoothed, totals))
+    return counts.select("word", F.array(*logarithms).alias("evidence"))
+
+
 def rating_predictions(reviews: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
-    """Rate every review by a class-weighted naive Bayes model of the train reviews' hashed tokens."""
+    """Rate every review by a class-weighted naive Bayes model of the train reviews' words and marks."""
     rated = labels.select("doc_id", F.col("quality").alias("rating")).dropna().join(reviews, "doc_id", "left_semi")
     splits = materialize(stratified_split(rated, "doc_id", ["rating"], {"validation": 0.2}, seed))
-    is_train = F.col("split") == "train"
-    ratings = sorted(
-        rating
-        for (rating,) in collect_at_most(
-            splits.where(is_train).select("rating").distinct(), MAX_RATINGS, "different ratings"
-        )
-    )
-    known = F.lit(ratings).cast("array<int>")
-
-    texts = use_all_cores(reviews, "doc_id").join(splits, "doc_id", "left").fillna({"split": "predict"})
-    hashing = HashingTF(numFeatures=2**18, inputCol="tokens", outputCol="features")
-    examples = hashing.transform(texts.withColumn("tokens", words("text", WORDS_AND_MARKS)))
-    train = examples.where(is_train).withColumn("class", F.array_position(known, F.col("rating")) - 1)
-    scored = fit_classifier(NaiveBayes(), train, "class", classes=max(1, len(ratings)), balanced=True).score(examples)
-    return scored.select("doc_id", "rating", "split", F.get(known, most_likely("probabilities")).alias("predicted"))
+    train = splits.where(F.col("split") == "train")
+    sizes = dict(sorted(collect_at_most(train.groupBy("rating").count(), MAX_RATINGS, "different ratings")))
+    marked = reviews.join(splits, "doc_id", "left").select("doc_id", "rating", "split").fillna({"split": "predict"})
+    if not sizes:
+        return marked.withColumn("predicted", F.lit(None).cast("int"))
+
+    # A plain explode would make Spark test for empty lists at the scan, tokenising every text twice.
+    word = F.explode_outer(words("text", WORDS_AND_MARKS)).alias("word")
+    evidence = word_evidence(reviews.join(train, "doc_id").select("rating", word).dropna(), sizes)
+    sums = F.array(*(F.sum(F.get("evidence", place)) for place in range(len(sizes))))
+    scores = reviews.select("doc_id", word).join(evidence, "word").groupBy("doc_id").agg(sums.alias("scores"))
+    predicted = F.get(F.lit(list(sizes)), or_zero(most_likely("scores")))
+    return marked.join(scores, "doc_id", "left").select(*marked.columns, predicted.alias("predicted"))
 
 
 def review_token_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Learning building blocks against brute-force versions, with limits so low that the large-data routes run."""
+"""Learning building blocks against brute-force versions, with blocks and samples so small that there are many."""
 
 from itertools import combinations
 
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from seqlytics.ml import classifiers, logistic, medoids, metrics, ward
 from seqlytics.ml.kmeans import kmeans_sweep
-from seqlytics.ml.neighbours import nearest_neighbours
+from seqlytics.ml.neighbours import Index, IndexSettings, nearest_neighbours
 from seqlytics.ml.pca import sparse_components
+from seqlytics.ml.seeding import weighted_outline
 from seqlytics.operators.bounded import small_table
+from seqlytics.plans.text.terms import FINE_CELLS
 from tests.support import assert_rows, ridge_logistic, rows
 
 
@@ -20,13 +22,13 @@ def all_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.linalg.norm(points[:, None] - others[None], axis=-1)
 
 
-@pytest.mark.parametrize("max_refined_cells", [0, 100])
-def test_exact_neighbours_with_ties_copies_and_crowded_cells(spark, monkeypatch, max_refined_cells):
-    monkeypatch.setattr("seqlytics.ml.neighbours.MAX_REFINED_CELLS", max_refined_cells)
+@pytest.mark.parametrize(("cells_per_root", "kmeans_passes"), [(0.2, 0), (2, 1)])
+def test_exact_neighbours_with_ties_copies_and_crowded_cells(spark, cells_per_root, kmeans_passes):
+    settings = IndexSettings(cells_per_root, kmeans_passes, block_rows=24, query_rows=50)
     random = np.random.default_rng(2)
     points = np.vstack([random.poisson(3, (400, 3)), np.zeros((200, 3)), [[1e6, 0, 0]]])
     found = nearest_neighbours(
-        small_table(spark, list(enumerate(points.tolist())), "id bigint, vector array<double>"), 5, block_rows=24
+        small_table(spark, list(enumerate(points.tolist())), "id bigint, vector array<double>"), 5, settings=settings
     )
     squared = ((points[:, None] - points[None]) ** 2).sum(axis=-1) + np.diag([np.inf] * len(points))
     nearest = squared.argsort(axis=1, kind="stable")[:, :5].tolist()
@@ -46,9 +48,20 @@ def test_neighbours_of_fewer_points_than_wanted(spark, size):
     assert nearest_neighbours(points, 5, recall=0.9).count() == size * (size - 1)
 
 
-@pytest.mark.parametrize("max_direct_width", [1000, 0])
+def test_the_share_of_pairs_that_a_recall_needs_falls_as_the_input_grows(spark):
+    def share(size: int) -> float:
+        points = np.random.default_rng(size).normal(size=(size, 64))
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        stored = small_table(spark, list(enumerate(points.tolist())), "id bigint, vector array<double>")
+        index = Index.of(stored, 21, FINE_CELLS)
+        searched = index.cells.ranks(points)[0][:, : index.cells_for_recall(0.86)]
+        return index.cells.sizes[searched].sum() / size**2 + len(index.cells.centres) / size
+
+    assert share(16_000) < min(0.4, 0.75 * share(1000))
+
+
 @pytest.mark.parametrize("documents", [1, 2, 80])
-def test_sparse_components_equal_dense_ones(spark, documents, max_direct_width):
+def test_sparse_components_equal_dense_ones(spark, documents):
     random = np.random.default_rng(3)
     matrix = random.poisson(np.linspace(0.02, 1, 60) ** 3, (documents, 60)) * np.linspace(1, 4, 60)
     uses = random.integers(1, 9, documents)
@@ -57,7 +70,6 @@ def test_sparse_components_equal_dense_ones(spark, documents, max_direct_width):
         small_table(spark, list(enumerate(uses.tolist())), "document int, uses int"),
         small_table(spark, entries, "document int, word string, value double"),
         2,
-        max_direct_width=max_direct_width,
     )
     coordinates = np.repeat([components for _, components in rows(placed, "document", "components")], uses, axis=0)
     eigenvalues = np.linalg.eigvalsh(np.cov(np.repeat(matrix, uses, axis=0).T, ddof=0))[::-1]
@@ -72,7 +84,7 @@ def test_small_and_large_groups_reach_the_same_optimum(spark):
     examples = small_table(
         spark, list(zip(groups.tolist(), inputs.tolist(), labels.tolist())), "key int, inputs array<double>, label int"
     )
-    models = rows(logistic.fit_per_group(examples, "key", 3, max_rows_per_task=50))
+    models = rows(logistic.fit_per_group(examples, "key", 3))
     assert [key for key, *_ in models] == [1, 2]
     for key, intercept, coefficients in models:
         own = inputs[groups == key]
@@ -80,27 +92,27 @@ def test_small_and_large_groups_reach_the_same_optimum(spark):
         np.testing.assert_allclose([errors.sum(), *(own.T @ errors + coefficients)], 0, atol=1e-3)
 
 
-@pytest.mark.parametrize("max_newton_width", [0, 10])
-def test_both_logistic_solvers_minimise_the_weighted_objective(spark, max_newton_width):
+@pytest.mark.parametrize("width", [3, 600])
+def test_narrow_and_wide_models_minimise_the_weighted_objective(spark, width):
     random = np.random.default_rng(10)
-    inputs = random.poisson([0.05, 1, 8], (200, 3)).astype(float)
+    inputs = random.poisson([0.05, 1, 8] + [0.01] * (width - 3), (200, width)).astype(float)
     labels = (inputs[:, 1] + random.normal(size=200) > 2).astype(int)
     examples = small_table(spark, list(zip(inputs.tolist(), labels.tolist())), "inputs array<double>, label int")
     weighted = examples.withColumns({"features": array_to_vector("inputs"), "weight": 1.0 + 3 * F.col("label")})
     np.testing.assert_allclose(
-        logistic.fit_ridge_logistic(weighted, 3, max_newton_width),
+        logistic.fit_ridge_logistic(weighted, width),
         ridge_logistic(inputs, labels, 1 + 3 * labels),
         atol=1e-4,
     )
 
 
-def test_kmeans_settles_on_all_points_from_a_small_sample(spark):
+def test_kmeans_settles_on_all_points_from_a_small_outline(spark):
     random = np.random.default_rng(5)
     points, counts = random.normal(size=(300, 2)) + 6 * random.integers(0, 2, (300, 2)), random.integers(1, 4, (300, 2))
     stored = small_table(
         spark, list(zip(points.tolist(), counts.tolist())), "vector array<double>, counts array<bigint>"
     )
-    for k, clusters in kmeans_sweep(stored, [2, 5], 0.05, start_sample=20).toPandas().groupby("k"):
+    for k, clusters in kmeans_sweep(stored, [2, 5], 0.05, drawn_per_pass=7).toPandas().groupby("k"):
         centres = np.stack(clusters["centre"])
         nearest = all_distances(points, centres).argmin(axis=1)
         assert len(centres) == k
@@ -110,6 +122,12 @@ def test_kmeans_settles_on_all_points_from_a_small_sample(spark):
             assert np.linalg.norm(np.average(points[own], 0, counts[own].sum(axis=1)) - centre) <= 0.05
 
 
+def test_an_outline_finds_a_rare_distant_group_and_weighs_all_items(spark):
+    items = spark.range(20_000).selectExpr("id", "1 AS weight", "if(id < 2, 1e9, id / 20000) AS x")
+    outline = weighted_outline(items, "id", lambda a, b: np.abs(a["x"].to_numpy()[:, None] - b["x"].to_numpy()), 3)
+    assert outline["weight"].sum() == 20_000 and outline.loc[outline["x"] > 1, "weight"].sum() == 2
+
+
 @pytest.fixture
 def weighted_points(spark):
     random = np.random.default_rng(6)
@@ -127,9 +145,11 @@ def weighted_points(spark):
 def test_medoids_are_central_and_silhouettes_exact(weighted_points):
     points, weights, items, _ = weighted_points
     distances = all_distances(points, points)
-    swept = medoids.kmedoids_sweep(
-        items, lambda left, right: distances[np.ix_(left["id"], right["id"])], [2, 4], start_sample=5
-    )
+
+    def measure(left, right):
+        return distances[np.ix_(left["id"], right["id"])]
+
+    swept = medoids.exact_widths(medoids.kmedoids_sweep(items, measure, [2, 4], drawn_per_pass=2), measure)
     for k, members in swept.toPandas().sort_values("id").groupby("k"):
         labels = members["medoid"].to_numpy()
         centres = np.unique(labels)
@@ -159,7 +179,7 @@ def test_ward_tree_equals_merging_by_least_variance(weighted_points):
         )
         merges.append((b, a, float(np.sqrt(2 * rise)), len(clusters)))
         clusters[a] += clusters.pop(b)
-    tree = ward.ward_tree(items, pairs, max_in_memory=10)
+    tree = ward.ward_tree(items, pairs)
     assert_rows(tree, merges)
     assert_rows(ward.cut_tree(items, tree, 3), cut)
 

@@ -200,8 +200,8 @@ def test_transition_rates_and_wrapped_export(spark):
         sequences.transition_rates(sequences.neighbouring_states(routes)),
         [("A", "A", 1, 1 / 3), ("A", "B", 2, 2 / 3), ("B", "B", 1, 1.0)],
     )
-    wide = sequences.wrapped_columns(routes.drop("weight"), "step", max_width=2)
-    assert_rows(wide, [(1, "A", "A"), (1, "A", "B"), (3, "B", None), (3, "B", None), (1, None, None)])
+    wide = sequences.one_column_per_position(routes.drop("weight"), 3, "step")
+    assert_rows(wide, [("A", "A", "B"), ("A", "B", "B"), (None, None, None)])
 
 
 def test_tf_idf_is_smoothed_and_of_unit_length(spark):

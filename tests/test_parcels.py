@@ -11,7 +11,7 @@ import pytest
 from seqlytics.operators.bounded import small_table
 from seqlytics.operators.tiles import distance_matrix, distance_sums
 from seqlytics.plans.parcels import brushing, cartons, clusters, distances, orders, sequences
-from tests.support import assert_rows, data_dir, read_output, rows, sql_frame, table
+from tests.support import assert_rows, data_dir, folder_of, read_output, rows, sql_frame, table
 
 
 def test_a_burst_lies_within_one_clock_hour(spark):
@@ -206,7 +206,7 @@ def test_every_distance_equals_its_definition(spark):
     assert_rows(distinct.distances(list(definitions)), expected)
 
     def discrepancy(group):
-        return sum(definitions["rate"](a, b) for a, b in combinations(group, 2)) / len(group)
+        return min(sum(definitions["rate"](medoid, route) for route in group) for medoid in routes)
 
     within = sum(discrepancy([route for route, own in zip(routes, ratings) if own == rating]) for rating in (1, 5))
     assert_rows(
@@ -215,6 +215,28 @@ def test_every_distance_equals_its_definition(spark):
     )
 
 
+def test_a_subsequence_distance_is_finite_although_its_counts_are_not(spark):
+    given = small_table(spark, [(["A"] * length, 5) for length in (2, 520, 600)], "states array<string>, rating int")
+    found = distances.Routes.of(given, "rating").distances(["subsequence"]).collect()
+    assert len(found) == 3
+    for first, second, distance in found:
+        m, n = first.count("A"), second.count("A")
+        exact = math.isqrt(math.comb(2 * m, m) + math.comb(2 * n, n) - 2 * math.comb(m + n, n))
+        assert distance == pytest.approx(exact, rel=1e-9)
+
+
+def test_a_long_delivery_is_one_csv_row(spark, tmp_path):
+    actions = ["CONSIGN", *(f"HUB{number}" for number in range(198)), "SIGNED"]
+    scans = [
+        {"order_id": 1, "step_action": action, "step_time": f"2019-10-01 00:{place // 60:02}:{place % 60:02}"}
+        for place, action in enumerate(actions)
+    ]
+    paid = [{"order_id": number, "review_score": 5} for number in (1, 2)]
+    sequences.parcel_step_sequences(spark, folder_of(spark, tmp_path, parcel_orders=paid, parcel_steps=scans), tmp_path)
+    assert read_output(tmp_path / "step_sequences.csv").to_numpy().tolist() == [[1, 5, 200, *actions]]
+    assert read_output(tmp_path / "incomplete_orders.csv")["order_id"].tolist() == [2]
+
+
 def test_the_distance_jobs_cover_all_distinct_deliveries(spark):
     tables = data_dir("sf0.001")
     delivered = sql_frame("FROM parcel_step_sequences", tables, "parcel_step_sequences")
