@@ -10,8 +10,8 @@ from seqlytics.functions.numeric import flag, or_zero
 from seqlytics.functions.times import SECONDS_PER_DAY
 from seqlytics.plans.bank.journey import CASH_EVENTS, with_attributes
 from seqlytics.sources.outputs import Outputs
-from seqlytics.streaming.runner import FILES_PER_BATCH, read_arrivals, ready_for_distinct, run_queries
-from seqlytics.streaming.upserts import DELETED, UpsertTable
+from seqlytics.streaming.runner import FILES_PER_BATCH, SeenRows, read_arrivals, run_batches, with_identity
+from seqlytics.streaming.upserts import BUCKETS, DELETED, UpsertTable
 
 SESSIONS_SCHEMA = (
     f"actor_id string, first_time bigint, last_time bigint, transactions bigint, amount double, {DELETED} boolean"
@@ -71,26 +71,20 @@ def stream_bank_sessions(
     max_delay: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: float | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Work off the journey rows that have arrived, keeping a table of every customer's current sessions."""
     out = Outputs(spark, out_dir)
-    sessions = UpsertTable(spark, out.path("sessions"), StructType.fromDDL(SESSIONS_SCHEMA), ["actor_id", "first_time"])
+    journey = read_arrivals(spark, inbox, "bank_journey", files_per_batch)
+    transactions = with_identity(journey.where(F.col("event_name").isin(*CASH_EVENTS)), F.col("action_time"))
+    seen = SeenRows.of(transactions, out.path("seen_transactions"), max_delay, buckets)
+    schema = StructType.fromDDL(SESSIONS_SCHEMA)
+    sessions = UpsertTable(spark, out.path("sessions"), schema, ["actor_id", "first_time"], ["actor_id"], buckets)
 
-    def update(transactions: DataFrame, batch_id: int) -> None:
-        pieces = session_pieces(transactions, max_gap).persist()
-        try:
-            earliest = pieces.agg(F.min("first_time")).first()[0]
-            if earliest is not None:
-                # A session's end only grows, so old files are skipped by their statistics without reviving old rows.
-                within_reach = sessions.read(before_batch=batch_id, where=F.col("last_time") >= earliest - max_gap)
-                touched = within_reach.join(pieces, "actor_id", "left_semi")
-                sessions.upsert(session_changes(touched, pieces, max_gap), batch_id)
-        finally:
-            pieces.unpersist()
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with seen.new_among(batch.select("digest", "event_time", "actor_id", "action_time", "attrs"), batch_id) as new:
+            changes = session_changes(sessions.matching(new, batch_id), session_pieces(new, max_gap), max_gap)
+            sessions.upsert(changes, batch_id)
 
-    transactions = read_arrivals(spark, inbox, "bank_journey", files_per_batch).where(
-        F.col("event_name").isin(*CASH_EVENTS)
-    )
-    distinct = ready_for_distinct(transactions, F.col("action_time"), max_delay).distinct()
-    run_queries(out, poll_seconds, sessions=distinct.writeStream.foreachBatch(update))
+    run_batches(transactions, update, out, poll_seconds)
     return sessions.read()

@@ -1,15 +1,20 @@
-"""Reading arriving files as a stream, and working off what has arrived."""
+"""Reading arriving files as a stream, telling new rows from repeated ones, and working off what has arrived."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.tables import SCHEMAS
+from seqlytics.sources.workspace import materialize, release
+from seqlytics.streaming.upserts import UpsertTable
 
 FILES_PER_BATCH = 1000
 
@@ -20,40 +25,70 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch:
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox)
 
 
-def _without_local_copies(stream: DataFrame) -> DataFrame:
-    """Drop repeats within each task's batches. Unlike a table's, a stream's ``distinct`` shuffles every copy."""
+def with_identity(rows: DataFrame, epoch_seconds: Column) -> DataFrame:
+    """Add a 128-bit ``digest`` of the whole row, and its ``event_time``."""
+    digest = F.unhex(F.md5(F.to_json(F.struct(*rows.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})))
+    return rows.withColumns({"digest": digest, "event_time": epoch_seconds})
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin, stream.schema)
+@dataclass(frozen=True)
+class SeenRows:
+    """The digests of the rows that a stream has brought, and any other columns that are ``remembered``.
 
-
-def ready_for_distinct(stream: DataFrame, time: Column, max_delay: str | None) -> DataFrame:
-    """Thin out copies of flat rows, so that they cannot flood one task, and add ``event_time``.
-
-    With a ``max_delay`` such as '30 days', state keyed by that time expires and later rows are dropped.
-    Without one no row is ever too late, and state grows with the distinct rows seen.
+    With a ``max_delay`` such as '30 days', rows that much older than the newest one before their batch are
+    dropped, and forgotten in time. Without one no row is ever too late, and every distinct row leaves its digest.
     """
-    timed = _without_local_copies(stream).withColumn("event_time", time.cast("timestamp"))
-    return timed.withWatermark("event_time", max_delay) if max_delay else timed
-
-
-def run_queries(out: Outputs, poll_seconds: float | None, **writers: DataStreamWriter) -> None:
-    """Run the named queries side by side until all files that have arrived are done.
 
-    With ``poll_seconds`` they go on looking for new files that often, until they are stopped or one fails.
-    Each keeps its progress and state under ``out``, so the next call goes on where this one ended.
+    table: UpsertTable
+    max_delay: str | None
+
+    @classmethod
+    def of(
+        cls,
+        stream: DataFrame,
+        path: str,
+        max_delay: str | None,
+        buckets: int,
+        remembered: Sequence[str] = (),
+        bucket_by: Sequence[str] = ("digest",),
+    ) -> SeenRows:
+        schema = stream.select("digest", "event_time", *remembered).schema
+        return cls(UpsertTable(stream.sparkSession, path, schema, (), bucket_by, buckets), max_delay)
+
+    def _in_time(self, batch_id: int) -> Column:
+        if self.max_delay is None:
+            return F.lit(True)
+        delay = F.expr(f"INTERVAL {self.max_delay}").cast("interval second").cast("bigint")
+        horizon = self.table.read(batch_id).agg(F.max("event_time") - delay).first()[0]
+        return F.lit(True) if horizon is None else F.col("event_time") >= horizon
+
+    @contextmanager
+    def new_among(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """The stored distinct rows of a batch that no earlier one brought. They are recorded during the block."""
+        in_time = self._in_time(batch_id)
+        distinct = materialize(batch.where(in_time).distinct())
+        known = self.table.matching(distinct, batch_id).select("digest")
+        new = materialize(distinct.join(known, "digest", "left_anti")) if batch_id else distinct
+        with ThreadPoolExecutor(1) as pool:
+            record = inheritable_thread_target(batch.sparkSession)(self.table.upsert)
+            recording = pool.submit(record, new, batch_id, in_time)
+            yield new
+            recording.result()
+        release(distinct, new)
+
+
+def run_batches(
+    stream: DataFrame, update: Callable[[DataFrame, int], None], out: Outputs, poll_seconds: float | None
+) -> None:
+    """Call ``update`` with every batch and its number until all files that have arrived are done.
+
+    With ``poll_seconds`` it goes on looking for new files that often, until it is stopped or fails. The
+    progress is kept under ``out``, so the next call goes on where this one ended.
     """
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    queries = []
+    writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", out.path("progress"))
+    query = writer.trigger(**trigger).start()
     try:
-        for name, writer in writers.items():
-            queries.append(writer.option("checkpointLocation", out.path(f"progress/{name}")).trigger(**trigger).start())
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

@@ -5,10 +5,8 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from seqlytics.streaming import bank, parcels, purchases
-from seqlytics.streaming.runner import ready_for_distinct
 from seqlytics.streaming.upserts import UpsertTable
 from tests.support import assert_rows, rows, table
 
@@ -116,6 +114,13 @@ def test_a_max_delay_drops_only_rows_that_come_later_than_that(spark, deliver, t
     assert rows(bank.stream_bank_sessions(spark, journey, f"{tmp_path}/sessions", **options), "transactions") == [(3,)]
 
 
-def test_copies_are_thinned_out_before_the_shuffle(spark):
-    copies = spark.range(0, 3000, numPartitions=2).select(F.when(F.col("id") < 10, F.col("id")).alias("time"))
-    assert ready_for_distinct(copies, F.col("time"), None).count() == 12
+def test_lookups_open_few_files_however_many_batches_came_before(spark, tmp_path):
+    def batch_of(key: int, value: int):
+        return table(spark, "key int, value int", [{"key": key, "value": value}])
+
+    latest = UpsertTable(spark, str(tmp_path), batch_of(0, 0).schema, ["key"], ["key"], buckets=2)
+    for batch_id in range(50):
+        latest.upsert(batch_of(batch_id % 7, batch_id), batch_id)
+    assert max(len(latest.read(before_batch).inputFiles()) for before_batch in range(51)) <= 10
+    assert rows(latest.read()) == sorted((batch_id % 7, batch_id) for batch_id in range(43, 50))
+    assert rows(latest.matching(batch_of(3, 0), 31)) == [(3, 24)]
