@@ -104,7 +104,28 @@ def hopping_periods(anchor: date, count: int, hop_days: int, span_days: int) ->
 def assign_periods(df: DataFrame, day: ColumnLike, periods: Sequence[Mapping]) -> DataFrame:
     """Repeat each row for every period from whose ``first_day`` to ``last_day`` it falls, with that period's fields."""
     table = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in period.items())) for period in periods))
-    return df.select("*", F.inline(table)).where(column(day).between(F.col("first_day"), F.col("last_day")))
+    own = F.filter(table, lambda period: column(day).between(period["first_day"], period["last_day"]))
+    return df.select("*", F.inline(own))
+
+
+def horizon_windows(
+    df: DataFrame, series: WindowSpec, inputs: Column, target: Column, past_rows: int, target_rows: int
+) -> DataFrame:
+    """Keep the rows that start a full horizon, and add ``past``, the inputs before them, and ``targets`` from them on.
+
+    Inputs and target are never null, and a series is windowed whole, so its size must be bounded.
+    """
+    past = F.collect_list(inputs).over(series.rowsBetween(-past_rows, -1))
+    targets = F.collect_list(target).over(series.rowsBetween(0, target_rows - 1))
+    windows = df.withColumns({"past": past, "targets": targets})
+    return windows.where((F.size("past") == past_rows) & (F.size("targets") == target_rows))
+
+
+def chronological_split(place: Column, count: Column, held_out_percent: int) -> Column:
+    """'test' for the last places of ``count``, 'validation' for the last of the others, and else 'train'."""
+    not_test = count - whole_quotient(count * held_out_percent, 100)
+    train = not_test - whole_quotient(not_test * held_out_percent, 100)
+    return first_match([(place <= train, "train"), (place <= not_test, "validation")], "test")
 
 
 def supervised_windows(
@@ -126,9 +147,8 @@ def supervised_windows(
             "_windows": F.count("*").over(group) - length,
         }
     )
-    not_test = F.col("_windows") - whole_quotient(F.col("_windows") * held_out_percent, 100)
-    train = not_test - whole_quotient(not_test * held_out_percent, 100)
-    seen = [F.when(F.col("_window") < train, F.col(name).cast("double")) for name in measures]
+    is_seen = chronological_split(F.col("_window") + 1, F.col("_windows"), held_out_percent) == "train"
+    seen = [F.when(is_seen, F.col(name).cast("double")) for name in measures]
     ranges = F.array(
         *(F.struct(F.min(value).over(group).alias("low"), F.max(value).over(group).alias("high")) for value in seen)
     )
@@ -142,10 +162,7 @@ def supervised_windows(
     return (
         windows.withColumn("_ranges", ranges)
         .where(F.col("_window") >= 1)
-        .withColumn(
-            "split",
-            first_match([(F.col("_window") <= train, "train"), (F.col("_window") <= not_test, "validation")], "test"),
-        )
+        .withColumn("split", chronological_split(F.col("_window"), F.col("_windows"), held_out_percent))
         .withColumn("scaled_past", F.transform("past", lambda row: F.zip_with(row, "_ranges", scale)))
         .drop("_window", "_windows", "_ranges")
     )

@@ -7,6 +7,7 @@ so the later steps can safely window a whole session, though never a whole patie
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from seqlytics.functions.numeric import ColumnLike, finite, whole_quotient
 from seqlytics.functions.parsing import once, strip_file_marks
 from seqlytics.functions.text import or_empty
-from seqlytics.operators.parallelism import use_all_cores
 from seqlytics.operators.ranking import first_per_group
 from seqlytics.session import run_together
 from seqlytics.sources.files import read_csv
@@ -34,26 +34,44 @@ FEED_FIELDS = {
     "machine": tuple(MACHINE_CHANNELS),
 }
 
-# All files share one layout, in which a line fills only the columns of its own feed.
-FILE_SCHEMA = "record_id bigint, feed string, patient_no string, daidate string, daitime string, " + ", ".join(
-    f"{name} {'double' if feed == 'machine' else 'string'}" for feed, names in FEED_FIELDS.items() for name in names
-)
+_STAMP_SCHEMA = "patient_no string, daidate string, daitime string"
+_FIELD_SCHEMAS = {
+    feed: ", ".join(f"{name} {'double' if feed == 'machine' else 'string'}" for name in names)
+    for feed, names in FEED_FIELDS.items()
+}
+
+# A file has either all feeds' columns, of which a line fills only those of its own feed, or just one feed's.
+FILE_SCHEMA = f"record_id bigint, feed string, {_STAMP_SCHEMA}, {', '.join(_FIELD_SCHEMAS.values())}"
+FEED_SCHEMAS = {feed: f"record_id bigint, {_STAMP_SCHEMA}, {fields}" for feed, fields in _FIELD_SCHEMAS.items()}
 
 # The ward counts years from 1912, and its cuffs send an empty diastolic value for this default.
 CALENDAR_OFFSET = 1911
 DEFAULT_DIASTOLIC = 68
 
 
-def read_feed_files(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """All non-blank lines of the CSV files anywhere under a folder, as records with one struct per feed."""
-    lines = read_csv(spark, feed_dir, FILE_SCHEMA, recursiveFileLookup=True)
-    common = ["record_id", "feed", "patient_no", "daidate", "daitime"]
-    records = lines.select(
-        *common,
-        F.col("_metadata.file_path").alias("source_file"),
-        *(F.struct(*names).alias(feed) for feed, names in FEED_FIELDS.items()),
+def _read_lines(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The non-blank lines of the CSV files anywhere under a folder. A device's files are small, so none is split."""
+    lines = read_csv(spark, folder, schema, multiline=True, recursiveFileLookup=True)
+    return lines.withColumn("source_file", F.col("_metadata.file_path")).dropna("all", subset=lines.columns[:4])
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    structs = (F.struct(*names).alias(feed) for feed, names in FEED_FIELDS.items())
+    return lines.select("record_id", "feed", "patient_no", "daidate", "daitime", "source_file", *structs)
+
+
+def read_feed_files(spark: SparkSession, feed_dir: str, folder_per_feed: bool = False) -> DataFrame:
+    """The lines of all feed files as records with one struct per feed.
+
+    With ``folder_per_feed``, each feed has a folder of its name, whose files hold only that feed's columns.
+    """
+    if not folder_per_feed:
+        return _as_records(_read_lines(spark, feed_dir, FILE_SCHEMA))
+    feeds = (
+        _read_lines(spark, f"{feed_dir}/{feed}", schema).withColumn("feed", F.lit(feed))
+        for feed, schema in FEED_SCHEMAS.items()
     )
-    return records.dropna(how="all", subset=common)
+    return _as_records(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds))
 
 
 def _number(text: ColumnLike) -> Column:
@@ -111,19 +129,22 @@ def readings(records: DataFrame, channels: Sequence[str] = KEY_CHANNELS) -> Data
     Records without a known feed, a patient, a real date or a real time are left out.
     """
     narrow = records.withColumn("machine", F.struct(*(f"machine.{name}" for name in channels)))
-    return _first_accepted(_typed(use_all_cores(narrow, "record_id"), channels))
+    return _first_accepted(_typed(narrow, channels))
 
 
-def dialysis_ingest(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+def dialysis_ingest(
+    spark: SparkSession, feed_dir: str, out_dir: str | None = None, folder_per_feed: bool = False
+) -> DataFrame:
     """Load the feed files into one typed table per feed, and set the rejected lines aside.
 
-    Wearables do not know the date, so it is taken from the names of their files.
+    Wearables do not know the date, so it is taken from the names of their files. The tables hold all machine
+    channels, and the returned rows only the key ones.
     """
     out = Outputs(spark, out_dir)
-    typed = materialize(_typed(read_feed_files(spark, feed_dir), KEY_CHANNELS))
+    typed = materialize(_typed(read_feed_files(spark, feed_dir, folder_per_feed), MACHINE_CHANNELS))
     stored, _ = run_together(
         spark,
         lambda: out.table("readings", _first_accepted(typed), partition_by=["feed"]),
         lambda: typed.where(~F.col("accepted")).select("raw").write.text(out.path("rejected_lines.json")),
     )
-    return stored
+    return stored.drop(*(name for name in MACHINE_CHANNELS if name not in KEY_CHANNELS))

@@ -4,16 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqlytics.functions.arrays import collect_ordered, pad_left
-from seqlytics.functions.numeric import flag, or_zero, variation, whole_quotient
+from seqlytics.functions.numeric import flag, or_zero, spread, variation, whole_quotient
 from seqlytics.functions.parsing import strip_file_marks
 from seqlytics.operators.joins import aggregate_since_previous, asof_join
 from seqlytics.operators.profile import null_counts
-from seqlytics.operators.timeseries import fill_from_session_then_entity, interpolate, lagged_delta
-from seqlytics.plans.dialysis.ingest import KEY_CHANNELS, SESSION, TIME, readings
+from seqlytics.operators.timeseries import (
+    chronological_split,
+    fill_from_session_then_entity,
+    horizon_windows,
+    interpolate,
+    lagged_delta,
+)
+from seqlytics.plans.dialysis.ingest import KEY_CHANNELS, SESSION, TIME, read_feed_files, readings
+from seqlytics.sources.files import read_parquet
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.tables import MACHINE_CHANNELS, read_table
 from seqlytics.sources.workspace import materialize
@@ -29,16 +36,22 @@ SIGNALS = ("previous_systole", "delta_previous_systole", "ufrate", "effectivebf"
 HISTORY_LENGTH = 6
 HYPOTENSION_FALL = 20
 
+HORIZON_SIGNALS = ("previous_systole", "ufrate", "effectivebf", "hr_mean", "spo2_mean")
+HELD_OUT_PERCENT = 30
+
+MACHINE_SCHEMA = "feed string, patient_id bigint, session_date date, second_of_day int, " + ", ".join(
+    f"{name} double" for name in MACHINE_CHANNELS
+)
 INTEGRATED_SCHEMA = """
     patient_id bigint, session_date date, second_of_day int, ufrate double, effectivebf double, measure_second int,
     systole bigint, diastolic bigint, pulserate bigint, previous_systole bigint,
     hr_mean double, hr_cv double, spo2_mean double, spo2_cv double"""
 
 
-def machine_means(records: DataFrame, bucket_seconds: int) -> DataFrame:
+def machine_means(typed: DataFrame, bucket_seconds: int) -> DataFrame:
     """Per session and bucket since its start: the mean of every channel, after interpolating each patient's gaps."""
-    typed = readings(records.where(strip_file_marks("feed") == "machine"), MACHINE_CHANNELS)
-    machine = materialize(typed.select(*SESSION, TIME, *MACHINE_CHANNELS).fillna(0, PROFILE_CHANNELS))
+    channels = typed.where(F.col("feed") == "machine").select(*SESSION, TIME, *MACHINE_CHANNELS)
+    machine = materialize(channels.fillna(0, PROFILE_CHANNELS))
     filled = interpolate(machine, ["patient_id"], ["session_date", TIME], MACHINE_CHANNELS)
     bucket = whole_quotient(F.col(TIME) - F.min(TIME).over(Window.partitionBy(*SESSION)), bucket_seconds)
     return (
@@ -112,12 +125,53 @@ def measurement_windows(trends: DataFrame) -> DataFrame:
     )
 
 
+def forecast_windows(trends: DataFrame, past_rows: int, target_rows: int) -> DataFrame:
+    """Per run of readings in a session: the first ones' standardised signals, and whether pressure fell in the rest.
+
+    Each patient's sessions are split in time order, and the z-scores come from the train windows alone.
+    """
+    signals = F.array(*(or_zero(name).cast("double") for name in HORIZON_SIGNALS))
+    fell = flag(F.col("previous_systole") - F.col("systole") >= HYPOTENSION_FALL)
+    cut = horizon_windows(trends, Window.partitionBy(*SESSION).orderBy(TIME), signals, fell, past_rows, target_rows)
+    windows = materialize(cut.select(*SESSION, F.col(TIME).alias("target_second"), "past", "targets"))
+
+    patient = Window.partitionBy("patient_id")
+    place, count = F.row_number().over(patient.orderBy("session_date")), F.count("*").over(patient)
+    sessions = windows.select(*SESSION).distinct()
+    splits = materialize(sessions.withColumn("split", chronological_split(place, count, HELD_OUT_PERCENT)))
+    windows = windows.join(splits, SESSION)
+
+    values = [F.get("row", number) for number in range(len(HORIZON_SIGNALS))]
+    seen = windows.where("split = 'train'").select(F.explode("past").alias("row"))
+    scales = seen.agg(*(F.struct(or_zero(F.avg(value)), spread(value)) for value in values)).first()
+
+    def standardised(row: Column) -> Column:
+        return F.array(*((row[number] - mean) / (deviation or 1) for number, (mean, deviation) in enumerate(scales)))
+
+    past = F.transform("past", standardised).alias("past")
+    return windows.select(*SESSION, "target_second", "split", past, "targets")
+
+
+def dialysis_horizon_windows(spark: SparkSession, feed_dir: str, past_rows: int = 5, target_rows: int = 3) -> DataFrame:
+    """Turn feed files, in one folder per feed, into training windows that look several readings ahead."""
+    typed = materialize(readings(read_feed_files(spark, feed_dir, folder_per_feed=True)))
+    return forecast_windows(fill_and_add_trends(integrate(typed)), past_rows, target_rows)
+
+
 def dialysis_machine_downsample(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, bucket_seconds: int = 1800
 ) -> DataFrame:
-    """Write each session's machine channels as bucket means, and return them with one row per channel."""
-    means = machine_means(read_table(spark, data_dir, "dialysis_records"), bucket_seconds)
-    stored = Outputs(spark, out_dir).export(f"machine_means_{bucket_seconds}s", means)
+    """Write each session's machine channels as bucket means, and return them with one row per channel.
+
+    The readings are those that ``dialysis_ingest`` has left in ``out_dir``, or else the data folder's.
+    """
+    out = Outputs(spark, out_dir)
+    if out.has("readings"):
+        typed = read_parquet(spark, out.path("readings"), MACHINE_SCHEMA)
+    else:
+        records = read_table(spark, data_dir, "dialysis_records")
+        typed = readings(records.where(strip_file_marks("feed") == "machine"), MACHINE_CHANNELS)
+    stored = out.export(f"machine_means_{bucket_seconds}s", machine_means(typed, bucket_seconds))
     bucket, sizes = [*SESSION, "bucket_no"], ["readings", "first_second"]
     channels = stored.unpivot([*bucket, *sizes], MACHINE_CHANNELS, "channel", "mean_value")
     return channels.select(*bucket, "channel", *sizes, "mean_value")

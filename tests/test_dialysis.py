@@ -32,6 +32,28 @@ def test_dirty_files_become_typed_readings(spark, tmp_path):
     assert rows(spark.read.json(f"{tmp_path}/out/rejected_lines.json"), "record_id") == [(4,), (6,)]
 
 
+def test_ingested_machine_files_feed_the_downsampling(spark, tmp_path):
+    for feed in ingest.FEED_FIELDS:
+        (tmp_path / "feeds" / feed).mkdir(parents=True)
+    lines = [f"{n},7,1090824,9300{n}," + ",".join(str(10 * n + place) for place in range(24)) for n in (1, 2)]
+    (tmp_path / "feeds/machine/log.csv").write_text("\n".join(["header", *lines]))
+    ingest.dialysis_ingest(spark, f"{tmp_path}/feeds", f"{tmp_path}/out", folder_per_feed=True)
+    means = signals.dialysis_machine_downsample(spark, f"{tmp_path}/missing", f"{tmp_path}/out")
+    expected = {channel: 15.0 + place for place, channel in enumerate(ingest.FEED_FIELDS["machine"])}
+    assert dict(rows(means, "channel", "mean_value")) == expected
+
+
+def test_windows_look_back_and_ahead_within_one_session(spark):
+    schema = "patient_id int, session_date date, second_of_day int, systole int, " + ", ".join(
+        f"{name} double" for name in signals.HORIZON_SIGNALS
+    )
+    readings = [(1, 120, 1.0), (2, 120, 3.0), (3, 100, None), (4, 101, 9.0)]
+    records = [dict(zip(["second_of_day", "systole", "ufrate"], reading)) for reading in readings]
+    trends = table(spark, schema, records, patient_id=1, session_date=date(2020, 8, 1), previous_systole=120.0)
+    windows = signals.forecast_windows(trends, past_rows=1, target_rows=2).drop("patient_id", "session_date")
+    assert rows(windows) == [(2, "train", [[0, -1, 0, 0, 0]], [0, 1]), (3, "train", [[0, 1, 0, 0, 0]], [1, 0])]
+
+
 def test_a_reading_takes_the_next_measurement(spark):
     schema = (
         "feed string, patient_id int, session_date date, second_of_day int, systole bigint, diastolic bigint, "
