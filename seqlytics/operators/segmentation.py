@@ -1,30 +1,39 @@
-"""Cutting Chinese text into words with a lexicon that is learned from the text itself.
+"""Cutting Chinese text into words by a user's list, a dictionary and a lexicon learned from the text itself.
 
-A string is a word if many different characters occur on both sides of it (accessor variety; Feng et
-al., 2004). Each distinct run of Chinese characters is cut once, into the words of greatest total score.
+The user's words are cut out first. Each distinct run of Chinese characters that remains is cut once, into the
+likeliest dictionary words. What those leave is cut by learned words: strings with many different characters on
+both sides (accessor variety; Feng et al., 2004).
 """
 
 from __future__ import annotations
 
+import re
+
+import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqlytics.functions.arrays import collect_ordered
-from seqlytics.functions.text import HAN, words
+from seqlytics.functions.text import HAN, or_empty
+from seqlytics.operators.bounded import collect_at_most
 from seqlytics.sources.workspace import materialize
 
-MAX_WORD_LENGTH = 4
+LEARNED_LENGTH = 4
 MIN_VARIETY = 2
 
-# So high that no learned words can outbid a user's word for one of its characters.
-_USER_SCORE = 1e6
+# The user's words travel with every task.
+MAX_USER_WORDS = 1_000_000
+
+# So low that no learned words can outbid a dictionary word for one of its characters.
+_LEARNED_WEIGHT = 1e-3
 _PIECES = rf"[{HAN}]+|[\p{{L}}\p{{Nd}}&&[^{HAN}]]+"
+_INSIDE_A_SPACED_WORD = re.compile(r"(?<=[^\W_\u4e00-\u9fff])[^\W_\u4e00-\u9fff]")
 
 
-def _substrings(runs: DataFrame, longest: int) -> DataFrame:
-    """Every ``word`` of 2 to ``longest`` characters in a run, with its ``start`` and the characters around it."""
-    letters = runs.select("run_id", "uses", F.split("piece", "").alias("letters"))
+def substrings(runs: DataFrame, longest: int, shortest: int = 2) -> DataFrame:
+    """Every ``word`` of so many characters in a ``piece``, with its ``start`` and the characters around it."""
+    others = runs.drop("piece").columns
     views = F.transform(
         "letters",
         lambda _, start: F.struct(
@@ -33,30 +42,32 @@ def _substrings(runs: DataFrame, longest: int) -> DataFrame:
             F.slice("letters", start + 1, longest + 1).alias("ahead"),
         ),
     )
+    starts = runs.where("piece != ''").withColumn("letters", F.split("piece", "")).select(*others, F.inline(views))
+    lengths = F.sequence(F.lit(shortest), F.least(F.lit(longest), F.size("ahead")))
     return (
-        letters.select("run_id", "uses", F.inline(views))
-        .withColumn("length", F.explode(F.sequence(F.lit(2), F.lit(longest))))
-        .where(F.col("length") <= F.size("ahead"))
-        .select(
-            "run_id",
-            "uses",
-            "start",
-            "before",
-            F.array_join(F.slice("ahead", 1, "length"), "").alias("word"),
-            F.get("ahead", "length").alias("after"),
-        )
+        starts.where(F.least(F.lit(longest), F.size("ahead")) >= shortest)
+        .withColumn("length", F.explode(lengths))
+        .withColumns({"word": F.array_join(F.slice("ahead", 1, "length"), ""), "after": F.get("ahead", "length")})
+        .drop("ahead")
     )
 
 
-def learn_lexicon(runs: DataFrame) -> DataFrame:
+def learn_lexicon(runs: DataFrame, longest: int) -> DataFrame:
     """The ``word`` and ``score`` of strings with enough variety. Each use at a run's edge is a context of its own."""
-    contexts = _substrings(runs, MAX_WORD_LENGTH).unpivot(["word", "uses"], ["before", "after"], "side", "neighbour")
+    contexts = substrings(runs, longest).unpivot(["word", "uses"], ["before", "after"], "side", "neighbour")
     counted = contexts.groupBy("word", "side", "neighbour").agg(
         F.when(F.isnull("neighbour"), F.sum("uses")).otherwise(1).alias("contexts")
     )
     variety = F.least(*(F.sum(F.when(F.col("side") == side, F.col("contexts"))) for side in ("before", "after")))
     lexicon = counted.groupBy("word").agg(variety.alias("variety")).where(F.col("variety") >= MIN_VARIETY)
-    return lexicon.select("word", (F.length("word") * F.log("variety")).alias("score"))
+    return lexicon.select("word", (_LEARNED_WEIGHT * F.length("word") * F.log("variety")).alias("score"))
+
+
+def dictionary_lexicon(dictionary: DataFrame) -> DataFrame:
+    """Per ``word``: by how much it is likelier than as many unknown characters. No ``frequency`` counts as 1."""
+    entries = dictionary.groupBy(F.trim("word").alias("word")).agg(F.greatest(F.max("frequency"), F.lit(1)).alias("n"))
+    total = entries.agg(F.sum("n")).first()[0] or 1
+    return entries.select("word", (F.log("n") + (F.length("word") - 1) * F.log1p(F.lit(total))).alias("score"))
 
 
 def _best_cut(run: str, matches: list[dict] | None) -> list[str]:
@@ -74,29 +85,74 @@ def _best_cut(run: str, matches: list[dict] | None) -> list[str]:
     return cut
 
 
-def _cut_runs(runs: DataFrame, user_words: DataFrame) -> DataFrame:
+def cut_runs(runs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per distinct ``piece``: its ``cut`` into the words of greatest total ``score`` in a stored lexicon."""
+
     def cut(pieces: pd.Series, matches: pd.Series) -> pd.Series:
         return pd.Series(map(_best_cut, pieces, matches))
 
-    forced = user_words.select("word", (F.pow(F.length("word"), 2) * _USER_SCORE).alias("score"))
-    lexicon = materialize(learn_lexicon(runs).union(forced))
-    longest = lexicon.agg(F.max(F.length("word"))).first()[0] or MAX_WORD_LENGTH
-    found = _substrings(runs, max(2, longest)).join(lexicon, "word").groupBy("run_id")
-    matches = found.agg(F.collect_list(F.struct("start", F.length("word").alias("length"), "score")).alias("matches"))
+    runs = runs.select("piece", F.sha2("piece", 256).alias("run_id"))
+    longest, shortest = lexicon.where("word != ''").agg(F.max(F.length("word")), F.min(F.length("word"))).first()
+    found = substrings(runs, longest or 1, shortest or 1).join(lexicon.select("word", "score"), "word")
+    matches = found.groupBy("run_id").agg(F.collect_list(F.struct("start", "length", "score")).alias("matches"))
     return runs.join(matches, "run_id", "left").select(
         "piece", F.pandas_udf(cut, "array<string>")("piece", "matches").alias("cut")
     )
 
 
-def segment(texts: DataFrame, keys: list[str], user_words: DataFrame) -> DataFrame:
-    """Per stored row, identified by ``keys``: the ``words`` of its ``text``, in which ``user_words`` stay whole.
+def _split_at_user_words(text: Column, user_words: DataFrame) -> Column:
+    """The text in parts that are in turn anything else and a user's word, the leftmost and then the longest.
 
-    Other scripts are cut at anything that is no letter or digit, and lower-cased.
+    In scripts that are written with spaces, a user's word never begins or ends inside a word.
+    """
+    names = user_words.select(F.lower(F.trim("word")).alias("word")).where("word != ''").distinct()
+    finder = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for (word,) in collect_at_most(names, MAX_USER_WORDS, "user words"):
+        finder.add_word(word)
+    finder.make_automaton()
+
+    def split(whole: str) -> list[str]:
+        parts, done = [], 0
+        for start, shortness in sorted((last + 1 - size, -size) for last, size in (finder and finder.iter(whole))):
+            end = start - shortness
+            if start >= done and not any(_INSIDE_A_SPACED_WORD.match(whole, border) for border in (start, end)):
+                parts += whole[done:start], whole[start:end]
+                done = end
+        return [*parts, whole[done:]]
+
+    def split_all(texts: pd.Series) -> pd.Series:
+        return texts.map(split)
+
+    return F.pandas_udf(split_all, "array<string>")(text)
+
+
+def segment(
+    texts: DataFrame,
+    keys: list[str],
+    user_words: DataFrame,
+    dictionary: DataFrame | None = None,
+    learned_length: int = LEARNED_LENGTH,
+) -> DataFrame:
+    """Per row, identified by ``keys``: the lower-cased ``words`` of its ``text``.
+
+    ``user_words`` of any length and script stay whole. Apart from those, other scripts than Chinese are cut at
+    anything that is no letter or digit. Words of up to ``learned_length`` characters are learned from the texts.
     """
-    pieces = texts.select(*keys, F.posexplode_outer(words("text", _PIECES)).alias("place", "piece"))
-    runs = pieces.where(F.col("piece").rlike(f"^[{HAN}]")).groupBy("piece").agg(F.count("*").alias("uses"))
-    cuts = materialize(_cut_runs(materialize(runs.withColumn("run_id", F.monotonically_increasing_id())), user_words))
+
+    def pieces_of(part: Column, number: Column) -> Column:
+        pieces = F.when(number % 2 == 1, F.array(part)).otherwise(F.regexp_extract_all(part, F.lit(_PIECES), 0))
+        return F.transform(pieces, lambda piece: F.struct(piece.alias("text"), (number % 2 == 0).alias("is_open")))
+
+    parts = texts.select(*keys, _split_at_user_words(F.lower(or_empty("text")), user_words).alias("parts"))
+    placed = parts.select(*keys, F.posexplode_outer(F.flatten(F.transform("parts", pieces_of))).alias("place", "found"))
+    is_run = F.col("found.is_open") & F.col("found.text").rlike(f"^[{HAN}]")
+    pieces = materialize(placed.select(*keys, "place", F.col("found.text").alias("piece"), is_run.alias("is_run")))
+
+    runs = materialize(pieces.where("is_run").groupBy("piece").agg(F.count("*").alias("uses")))
+    lexicon = learn_lexicon(runs, learned_length)
+    if dictionary is not None:
+        lexicon = lexicon.union(dictionary_lexicon(dictionary).where(F.length("word") > 1))
+    cuts = materialize(cut_runs(runs, materialize(lexicon)).withColumn("is_run", F.lit(True)))
     cut = F.coalesce("cut", F.array_compact(F.array("piece")))
-    return (
-        pieces.join(cuts, "piece", "left").groupBy(*keys).agg(F.flatten(collect_ordered(cut, "place")).alias("words"))
-    )
+    joined = pieces.join(cuts, ["piece", "is_run"], "left")
+    return joined.groupBy(*keys).agg(F.flatten(collect_ordered(cut, "place")).alias("words"))

@@ -5,35 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlytics.functions.text import HAN, words
-from seqlytics.operators.segmentation import MAX_WORD_LENGTH, segment
+from seqlytics.operators.segmentation import LEARNED_LENGTH, segment
 from seqlytics.plans.web.articles import parse_articles
 from seqlytics.plans.web.products import parse_products
 from seqlytics.sources.files import read_word_list
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.tables import read_table
-from seqlytics.sources.workspace import materialize_all
 
 
-def category_names(products: DataFrame) -> DataFrame:
-    """The short Chinese names in the products' breadcrumbs, which the shops themselves treat as words."""
-    name = f"(?<![{HAN}])[{HAN}]{{2,{MAX_WORD_LENGTH}}}(?![{HAN}])"
-    return products.select(F.explode(words("breadcrumbs", name)).alias("word")).distinct()
+def read_word_lists(
+    spark: SparkSession, data_dir: str, user_words_file: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The words to keep whole, from a file or else the data folder's table, and the folder's general dictionary."""
+    listed = read_word_list(spark, user_words_file) if user_words_file else read_table(spark, data_dir, "user_words")
+    return listed, read_table(spark, data_dir, "dictionary_words")
 
 
-def segment_pages(articles: DataFrame, products: DataFrame, user_words: DataFrame) -> DataFrame:
-    """The words of each article's body and each product's title, as a list and as text with spaces."""
-    texts = articles.select("url", F.lit("article").alias("page_kind"), F.col("body_text").alias("text")).union(
-        products.select("url", F.lit("product"), "title")
-    )
-    return segment(texts, ["url", "page_kind"], user_words).withColumn("segmented_text", F.array_join("words", " "))
+def page_texts(pages: DataFrame) -> DataFrame:
+    """The ``text`` of each article's body and each product's title."""
+    bodies = parse_articles(pages).select("url", F.lit("article").alias("page_kind"), F.col("body_text").alias("text"))
+    return bodies.union(parse_products(pages).select("url", F.lit("product"), "title"))
 
 
 def chinese_word_segmentation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, user_words_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    user_words_file: str | None = None,
+    learned_length: int = LEARNED_LENGTH,
 ) -> DataFrame:
-    """Store the segmented text of all pages. The user word list is by default the shops' category names."""
-    pages = read_table(spark, data_dir, "crawled_pages")
-    articles, products = materialize_all(parse_articles(pages).select("url", "body_text"), parse_products(pages))
-    user_words = read_word_list(spark, user_words_file) if user_words_file else category_names(products)
-    return Outputs(spark, out_dir).table("segmented_text", segment_pages(articles, products, user_words))
+    """Store the words of all pages, as a list and as text with spaces."""
+    texts = page_texts(read_table(spark, data_dir, "crawled_pages"))
+    cut = segment(texts, ["url", "page_kind"], *read_word_lists(spark, data_dir, user_words_file), learned_length)
+    return Outputs(spark, out_dir).table("segmented_text", cut.withColumn("segmented_text", F.array_join("words", " ")))

@@ -14,7 +14,7 @@ from seqlytics.operators.bounded import small_table
 from seqlytics.operators.segmentation import segment
 from seqlytics.operators.vocabulary import default_stop_words
 from seqlytics.plans.audience import reading
-from seqlytics.plans.text import articles, chinese, reviews, terms, titles
+from seqlytics.plans.text import articles, chinese, meaning, reviews, terms, titles, translation, variance
 from seqlytics.plans.web.articles import read_articles
 from seqlytics.sources.files import read_word_vectors
 from seqlytics.sources.outputs import Outputs
@@ -173,10 +173,76 @@ def test_segmentation_finds_recurring_words_and_obeys_the_user(spark):
     assert_rows(segment(texts, ["id"], small_table(spark, [("茶壺蓋子墊",)], "word string")), enumerate(phrases))
 
 
+def test_user_words_of_any_script_come_before_the_likeliest_dictionary_words(spark):
+    cuts = [["研究", "生命", "起源"], ["研究生", "很", "忙"], ["買", "usb-c 快充線", "和", "tea pot"], ["tea", "pots"]]
+    written = ["研究生命起源", "研究生很忙", "買USB-C 快充線和Tea pot!", "tea pots"]
+    entries = [("研究", 900), ("研究生", 40), ("生命", 500), ("起源", None), ("快充", 99), (None, 3), ("", 1)]
+    dictionary = small_table(spark, entries, "word string, frequency int")
+    listed = small_table(spark, [(" USB-C 快充線",), ("tea pot",), ("usb",), (None,), (" ",)], "word string")
+    texts = small_table(spark, list(enumerate(written)), "id int, text string")
+    assert_rows(segment(texts, ["id"], listed, dictionary, learned_length=0), enumerate(cuts))
+
+
+def test_nearest_words_and_central_sentences(spark, awkward, parsed, counts, scores, tmp_path):
+    known = sorted(set().union(*counts.values()))[::2]
+    vectors = dict(zip(known, np.random.default_rng(0).normal(size=(len(known), 5))))
+    lines = (f"{word} {' '.join(map(str, vector))}\n" for word, vector in vectors.items())
+    (tmp_path / "vectors.txt").write_text("".join(lines), encoding="utf-8")
+
+    units, expected = np.array([vector / np.linalg.norm(vector) for vector in vectors.values()]), []
+    for url, own in counts.items():
+        mean = sum((tf * scores[url][word] * vectors[word] for word, tf in own.items() if word in vectors), np.zeros(5))
+        cosines = units @ mean / (np.linalg.norm(mean) or 1)
+        for rank, place in enumerate(np.argsort(-cosines)[: 20 * mean.any()], 1):
+            expected.append((url, rank, known[place], float(cosines[place]), known[place] in own))
+    assert_rows(meaning.article_nearest_terms(spark, awkward, f"{tmp_path}/vectors.txt", 5), expected)
+
+    ranked = meaning.article_summaries(spark, awkward, f"{tmp_path}/vectors.txt", 5, str(tmp_path)).toPandas()
+    summaries = dict(spark.read.parquet(f"{tmp_path}/summaries").collect())
+    for url, own in ranked.sort_values("sentence_no").groupby("url"):
+        best = own.nlargest(3, "score").sort_values("sentence_no")
+        assert own["score"].sum() == pytest.approx(1) and summaries[url] == best["sentence"].tolist()
+
+
+def test_centrality_is_the_stationary_distribution_of_the_walk():
+    vectors = np.random.default_rng(1).normal(size=(9, 3))[[*range(9), 0, 0, 4]] * ([[1]] * 8 + [[0]] + [[1]] * 3)
+    units = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    links = np.maximum(units @ units.T, 0) * (1 - np.eye(12))
+    links[links.sum(axis=1) == 0] = 1
+    moves = 0.85 * links / links.sum(axis=1, keepdims=True) + 0.15 / 12
+    np.testing.assert_allclose(meaning.centrality(vectors), np.linalg.matrix_power(moves, 500)[0], rtol=1e-6)
+
+
+def test_explained_variances_are_the_eigenvalues(spark, awkward, scores):
+    report = variance.text_explained_variance(spark, awkward).toPandas().sort_values("component_no")
+    assert report["corpus"].value_counts().to_dict() == {"article": 50, "location": 10}
+    found, matrix = report[report["corpus"] == "article"], pd.DataFrame(list(scores.values())).fillna(0).to_numpy()
+    eigenvalues = np.linalg.svd(matrix - matrix.mean(axis=0), compute_uv=False) ** 2 / (len(matrix) - 1)
+    assert set(zip(found["documents"], found["vocabulary"])) == {matrix.shape}
+    np.testing.assert_allclose(found["variance"], eigenvalues[:50], rtol=0.01)
+    np.testing.assert_allclose(found["cumulative_share"], eigenvalues.cumsum()[:50] / eigenvalues.sum(), rtol=0.01)
+
+
+def test_held_out_sourcesare_translated_and_the_model_can_be_used_again(spark, tmp_path):
+    translated = translation.title_translation_model(spark, data_dir("sf0.1"), str(tmp_path))
+    for title in translated.collect():
+        assert title.matched_words == (Counter(title.translation.split()) & Counter(title.target_text.split())).total()
+    word_overlap, pair_overlap = read_output(tmp_path / "validation_scores.csv").iloc[0]
+    assert word_overlap >= 0.55 and pair_overlap >= 0.3
+
+    known = translated.select("source_text", "translation").first()
+    sources = small_table(spark, [known[:1], ("",), ("?",)], "source_text string")
+    again = translation.Translator(spark.read.parquet(f"{tmp_path}/phrases")).translate(sources)
+    assert_rows(again, [tuple(known), ("", ""), ("?", "")])
+
+
 def test_segmented_articles_keep_every_letter(spark, awkward, parsed):
+    def letters(text: str) -> str:
+        return regex.sub(r"[^\p{L}\p{Nd}]", "", text)
+
     segmented = chinese.chinese_word_segmentation(spark, awkward).where("page_kind = 'article'")
-    expected = {url: regex.sub(r"[^\p{L}\p{Nd}]", "", page.body_text.lower()) for url, page in parsed.items()}
-    assert {page.url: "".join(page.words) for page in segmented.collect()} == expected
+    expected = {url: letters(page.body_text.lower()) for url, page in parsed.items()}
+    assert {page.url: letters("".join(page.words)) for page in segmented.collect()} == expected
 
 
 def test_reader_profiles_and_their_words_by_segment(spark, awkward, parsed):
