@@ -1,13 +1,14 @@
 """Bank tensors, components and the risk model."""
 
+import json
 from collections import Counter
 
 import numpy as np
 import regex
 from pyspark.sql import functions as F
 
-from seqlytics.plans.bank import components, features, model, sequences
-from tests.support import assert_rows, data_dir, mean_recall, read_output, sql_frame, table
+from seqlytics.plans.bank import components, features, journey, model, rule_classes, sequences
+from tests.support import assert_rows, data_dir, mean_recall, read_output, rows, sql_frame, table
 
 
 def test_tensors_hold_the_last_steps_behind_padding(spark):
@@ -33,24 +34,57 @@ def test_sessions_are_added_to_the_stored_feature_table(spark, tmp_path):
         spark, data_dir("sf0.001"), str(tmp_path), run_date="2020-02-01", version=2
     )
     columns, count, name = stored.columns, stored.count(), "features_201910_201912_labels_202001_2020-02-01_v2"
-    sequences.bank_actor_sequences(spark, f"{tmp_path}/missing", str(tmp_path), name)
+    for _ in range(2):
+        sequences.bank_actor_sequences(spark, f"{tmp_path}/missing", str(tmp_path), name)
     replaced = spark.read.parquet(f"{tmp_path}/{name}")
     assert replaced.count() == count and set(replaced.columns) >= {*columns, "gap_days", "session_no"}
 
 
-def test_a_long_history_is_stored_in_parts_and_put_together_again(spark):
-    records = [
-        {"actor_id": actor, "actor_label": label, "step_no": step}
-        for actor, label, steps in [("long", 0, 10), ("flagged", 1, 4)]
-        for step in range(1, steps + 1)
+def test_feature_versions_come_from_the_stored_extract(spark, tmp_path):
+    extract = journey.bank_journey_extract(spark, data_dir("sf0.001"), str(tmp_path))
+    expected = rows(features.transaction_features(features.clean_transactions(extract)))
+    for version in (1, 2):
+        stored = features.bank_transaction_features(spark, f"{tmp_path}/missing", str(tmp_path), version=version)
+        assert_rows(stored.drop("amount_scaled"), expected)
+
+
+def test_a_history_of_any_length_is_one_record(spark):
+    long = spark.range(1, 100_002).selectExpr("'long' AS actor_id", "0 AS actor_label", "id AS step_no")
+    steps = long.union(spark.range(1, 5).selectExpr("'flagged'", "1", "id")).repartition(4)
+    records = sequences.actor_records(steps.withColumns(dict.fromkeys(sequences.STEP_COLUMNS, F.col("step_no"))))
+    assert sorted(records.select("actor_id", "session_no").collect()) == [
+        ("flagged", [1, 2, 3, 4]),
+        ("long", list(range(1, 100_002))),
     ]
-    steps = table(spark, "actor_id string, actor_label int, step_no bigint", records).withColumns(
-        dict.fromkeys(sequences.STEP_COLUMNS, F.col("step_no"))
-    )
-    parts = sequences.actor_records(steps, max_steps=3)
-    assert parts.count() == 6
-    tensors = sequences.training_tensors(parts).select("actor_id", F.transform("tensor", lambda entry: entry[0]))
-    assert_rows(tensors, [("long", [7.0, 8.0, 9.0, 10.0]), ("flagged", [1.0, 2.0, 3.0, 4.0])])
+    tensors = sequences.training_tensors(records).select("actor_id", F.transform("tensor", lambda entry: entry[0]))
+    assert_rows(tensors, [("long", [99_998.0, 99_999.0, 100_000.0, 100_001.0]), ("flagged", [1.0, 2.0, 3.0, 4.0])])
+
+
+def test_only_one_well_formed_json_value_has_attributes(spark):
+    amounts = {
+        '{"action":{"twd_amt":5}},{"x":1}': None,
+        '{"action":{"twd_amt":6}}] junk': None,
+        '{"action":{"twd_amt":7,"x":1,"x":2},"y":1,"y":2}': 7.0,
+        '{"action":{"twd_amt":"8.5"},"channel":3}': 8.5,
+        None: None,
+    }
+    parsed = journey.with_attributes(table(spark, "bank_journey", [{"attrs": text} for text in amounts]))
+    assert dict(rows(parsed, "attrs", "twd_amt")) == amounts
+
+
+def test_the_first_rule_of_an_analysts_file_decides(spark, tmp_path):
+    rules = [
+        {"rule_no": 2, "action_class": "small", "alternatives": ["cash", "card"], "amount_up_to": 100},
+        {"rule_no": 1, "action_class": "plain", "required": ["cash", "out"], "forbidden": ["fee"], "amount_above": 0},
+        {"rule_no": 3, "action_class": "exact", "exactly": "Cash out"},
+    ]
+    (tmp_path / "rules.json").write_text("\n".join(map(json.dumps, rules)))
+    cases = [("cash", 5.0, "plain"), ("cash", 0.0, "small"), ("cash fee", 101.0, "unclassified")]
+    cases += [("Cash", 5.0, "exact")]
+    records = [{"action_type": text, "amount": amount} for text, amount, _ in cases]
+    cleaned = table(spark, f"{journey.EXTRACT_SCHEMA}, amount double", records, txn_type_desc="out")
+    classified = rule_classes.classify(cleaned, rule_classes.read_rules(spark, f"{tmp_path}/rules.json"))
+    assert [row.action_class for row in classified.collect()] == [name for *_, name in cases]
 
 
 def assert_principal(coordinates: np.ndarray, matrix: np.ndarray, uses: np.ndarray) -> None:
