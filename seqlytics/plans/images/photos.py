@@ -1,19 +1,14 @@
-"""Product photos as square pixel arrays, and a model of their category."""
+"""Product photos as square pixel arrays."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlytics.functions.urls import url_path
-from seqlytics.ml.classifiers import fit_classifier, most_likely
 from seqlytics.operators.bounded import as_lists
-from seqlytics.operators.parallelism import task_count
-from seqlytics.operators.sampling import stratified_split
 from seqlytics.operators.vocabulary import build_vocabulary
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.workspace import materialize
@@ -24,8 +19,6 @@ SIDE = 32
 def read_photos(spark: SparkSession, photo_dir: str) -> DataFrame:
     """Decode the photos in one folder per category. Files that are no pictures have a height of -1."""
     photos = spark.read.format("image").option("recursiveFileLookup", True).load(photo_dir)
-    # Spark packs only a few dozen small files into a task, too few to pay for starting one.
-    photos = photos.coalesce(task_count(spark))
     path = F.split(url_path("image.origin"), "/")
     return photos.select(
         F.element_at(path, -1).alias("file_name"),
@@ -64,34 +57,19 @@ def _resized(side: int) -> Column:
 
 
 def photo_tensors(photos: DataFrame, side: int = SIDE) -> DataFrame:
-    """Per readable photo: its category, that category's ``label`` from 0, its original size and its ``pixels``."""
+    """Per readable photo: its category, that category's ``label`` from 0, its original size and its ``pixels``.
+
+    The photos need not come from files. Any table with the columns of ``read_photos`` will do, in which ``data``
+    holds the bytes of each pixel as grey or as blue, green and red.
+    """
     resized = materialize(photos.where(F.col("height") > 0).withColumn("pixels", _resized(side)).drop("data"))
     labels = build_vocabulary(resized, F.array("category"), by_frequency=False, first_id=0)
     labelled = resized.join(materialize(labels.select("token", "token_id").toDF("category", "label")), "category")
     return labelled.select("file_name", "category", "label", "height", "width", "pixels")
 
 
-def category_predictions(tensors: DataFrame, seed: int = 0) -> DataFrame:
-    """Predict each stored photo's label by a softmax regression on the pixels of the train photos."""
-    classes = (tensors.agg(F.max("label")).first()[0] or 0) + 1
-    examples = stratified_split(tensors, "file_name", ["label"], {"validation": 0.2}, seed).withColumn(
-        "features", array_to_vector("pixels")
-    )
-    estimator = LogisticRegression(family="multinomial", regParam=0.05, maxIter=20)
-    train = examples.where(F.col("split") == "train")
-    scored = fit_classifier(estimator, train, "label", classes=classes).score(examples)
-    return scored.select("file_name", "category", "label", "split", most_likely("probabilities").alias("predicted"))
-
-
 def product_image_tensors(
     spark: SparkSession, photo_dir: str, out_dir: str | None = None, side: int = SIDE
 ) -> DataFrame:
     """Store all photos at one square size with their labels, ready for an image model."""
     return Outputs(spark, out_dir).table(f"photos_{side}x{side}", photo_tensors(read_photos(spark, photo_dir), side))
-
-
-def product_image_model(
-    spark: SparkSession, photo_dir: str, out_dir: str | None = None, side: int = 8, seed: int = 0
-) -> DataFrame:
-    """Learn to tell a product's category from a thumbnail of its photo."""
-    return category_predictions(product_image_tensors(spark, photo_dir, out_dir, side), seed)
