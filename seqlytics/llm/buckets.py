@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqlytics.llm.frames import per_key, stored
+from seqlytics.sources.workspace import release
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
-    """The entries (``item``, ``bucket``) that are not alone in their bucket, with three more columns.
+    """The entries (``item``, ``bucket``) that are not alone in their bucket, stored with three more columns.
 
     ``bucket_size`` counts the bucket's items. ``pivot`` is its most central item, the one whose buckets are
     fullest in all. ``leader`` is the most central pivot among the buckets of the entry's item.
@@ -28,7 +29,9 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     members = stored(entries.join(sizes, "bucket").withColumn("reach", F.sum("bucket_size").over(own_entries)))
     pivots = per_key(members, "bucket", F.min(F.struct(-F.col("reach"), "item")).alias("best"))
     chosen = {"pivot": F.col("best.item"), "leader": F.min("best").over(own_entries)["item"]}
-    return members.join(pivots, "bucket").withColumns(chosen).drop("reach", "best")
+    led = stored(members.join(pivots, "bucket").withColumns(chosen).drop("reach", "best"))
+    release(members)
+    return led
 
 
 def mixed_buckets(members: DataFrame) -> DataFrame:

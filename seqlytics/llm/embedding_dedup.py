@@ -122,7 +122,7 @@ def _links(points: DataFrame, index: HammingIndex, threshold: float) -> DataFram
     """Rows that connect an ``item`` with a ``root`` and count some of its ``partners``, each of them once."""
     entries = points.select("item", "scope", F.posexplode("keys").alias("table", "key"))
     bucket = F.xxhash64("scope", "table", "key").alias("bucket")
-    members = stored(shared_buckets(entries.select("item", "table", bucket)))
+    members = shared_buckets(entries.select("item", "table", bucket))
     cliques = stored(_cliques(members, points, threshold))
 
     classed = members.select("bucket", "table", "item", F.lit(1).alias("weight")).join(growing(cliques), "item")

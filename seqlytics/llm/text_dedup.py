@@ -125,30 +125,42 @@ def _link_tiles(similarity: Similarity, rows: pa.RecordBatch, tiles: np.ndarray)
     yield pa.record_batch([np.concatenate(ends) for ends in zip(*found)], ["item", "root"])
 
 
-def _links(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links that connect every two similar texts that share a bucket."""
-    members = shared_buckets(originals.select("item", F.explode("buckets").alias("bucket")))
-    # In a bucket of two, the comparison with the leader is the only one there is.
-    settled = F.expr("bucket_size = 2 AND pivot = leader AND item != leader")
-    stars = stored(members.groupBy("item", "leader", "pivot").agg(F.every(settled).alias("settled")))
-
-    led = stars.groupBy("item").agg(F.first("leader").alias("leader"), F.expr("some(item = pivot) AS is_pivot"))
+def _suspects(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The text that was sketched of each item that shares a bucket, with its ``leader``."""
+    led = members.groupBy("item").agg(F.first("leader").alias("leader"), F.expr("some(item = pivot) AS is_pivot"))
     sketched = F.min_by(F.struct("item", "leader", "is_pivot", "text"), _digest("text")).alias("row")
-    suspects = stored(texts.join(growing(led), "item").groupBy("item").agg(sketched).select("row.*"))
-    classes = stored(_follow_leaders(suspects, similarity))
+    return texts.join(growing(led), "item").groupBy("item").agg(sketched).select("row.*")
 
-    # Buckets whose pivots are of one class are merged, so a text is not sent to a tile for each of its bands.
+
+def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of the buckets in which pairs from different classes have not been compared yet.
+
+    Buckets whose pivots are of one class are merged, so that a text is not sent to a tile for each of its bands.
+    """
+    # In a bucket of two, the comparison with the leader is the only one there is.
+    unsettled = members.where("bucket_size > 2 OR pivot != leader OR item = leader").select("item", "pivot").distinct()
     merged = classes.select(F.col("item").alias("pivot"), F.col("class_id").alias("bucket"))
-    regrouped = stars.where("NOT settled").join(growing(merged), "pivot").join(growing(classes), "item")
-    undecided = stored(mixed_buckets(regrouped.select("bucket", "item", "class_id").distinct()))
+    regrouped = unsettled.join(growing(merged), "pivot").join(growing(classes), "item")
+    return mixed_buckets(regrouped.select("bucket", "item", "class_id").distinct())
+
+
+def _roots(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``connected_components`` of the links between every two similar texts that share a bucket."""
+    members = shared_buckets(originals.select("item", F.explode("buckets").alias("bucket")))
+    suspects = stored(_suspects(texts, members))
+    classes = stored(_follow_leaders(suspects, similarity))
+    undecided = stored(_undecided(members, classes))
 
     suspect_texts = growing(suspects.select("item", "text"))
     undecided_texts = undecided.select("item", "class_id").dropDuplicates(["item"]).join(suspect_texts, "item")
     contenders = stored(undecided.join(growing(_contenders(undecided_texts, similarity)), "item"))
     weighted = contenders.withColumn("weight", F.col("size") + _SHINGLES_PER_TEXT).drop("size")
     dealt = deal_tiles(weighted, _BLOCK_SHINGLES).join(suspect_texts, "item")
-    release(stars, undecided)
-    return classes.toDF("item", "root").union(map_tiles(dealt, partial(_link_tiles, similarity), LINKS))
+
+    links = classes.toDF("item", "root").union(map_tiles(dealt, partial(_link_tiles, similarity), LINKS))
+    roots = connected_components(links)
+    release(members, suspects, classes, undecided, contenders)
+    return roots
 
 
 def duplicate_classes(
@@ -169,7 +181,7 @@ def duplicate_classes(
     texts = texts.where("item IS NOT NULL")
     sketches = stored(_sketch(texts, similarity))
     originals = stored(sketches.groupBy("digest").agg(F.min("item").alias("item"), F.first("buckets").alias("buckets")))
-    roots = connected_components(_links(texts, originals, similarity))
+    roots = _roots(texts, originals, similarity)
 
     rooted = originals.join(growing(roots), "item", "left")
     classes = rooted.select("digest", F.coalesce("root", "item").alias("class_id"))
