@@ -38,6 +38,7 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(["tbody", "tfoot"], (["thead", "tbody"], ["table"])),
     "option": (["option"], ["select"]),
 }
+_CUT_OFF_TAG = re.compile(r"<[A-Za-z!/?][^>]*")
 _WHITE_SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -142,7 +143,8 @@ def parse_page(html: str) -> Element:
     # Some Python versions raise on a malformed declaration; what came before it still counts.
     with suppress(AssertionError, ValueError):
         builder.feed(html)
-        builder.close()
+        if not _CUT_OFF_TAG.fullmatch(builder.rawdata):
+            builder.close()
     return builder.open_elements[0]
 
 

@@ -2,8 +2,10 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from seqlytics.functions.html import body_of, parse_page, text_of
 from seqlytics.plans.web import articles, products, search
 from seqlytics.sources.tables import read_table
 from tests.support import assert_rows, rows, sql_frame, table
@@ -143,3 +145,22 @@ def test_stored_search_results_equal_a_count_by_patterns(spark, awkward):
     found = search.search_results_extract(spark, awkward).groupBy("fetch_id").agg(F.count("*"), F.sum("questions"))
     assert_rows(found, expected.itertuples(index=False))
     assert search.search_rank_factors(spark, awkward).count() == 12 * len(expected)
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ('<p class="path">Home Tea<p>Price 5', "Home Tea"),
+        ('<p class="path">Home <b>Tea<div>Price 5</div>', "Home Tea"),
+        ('<ul><li class="path">Home <ul><li>Tea</ul><li>Price 5</ul>', "Home Tea"),
+        ('<table><tr><td class="path">Home <table><tr><td>Tea</table><td>Price<tr><td>5</table>', "Home Tea"),
+        ('<table><tr class="path"><td>Home <td>Tea<tr><td>Price 5</table>', "Home Tea"),
+    ],
+)
+def test_optional_end_tags_are_supplied(page, expected):
+    assert text_of(parse_page(page).find(css_class="path")) == expected
+
+
+@pytest.mark.parametrize("start", ["", "<title>T</title>", "<html><head><title>T</title><style>p{}</style></head>"])
+def test_a_page_without_a_body_tag_has_a_body(start):
+    assert text_of(body_of(parse_page(f"{start}<h1>Tea </h1><p>is hot"))) == "Tea is hot"
