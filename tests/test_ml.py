@@ -161,6 +161,17 @@ def test_medoids_are_central_and_silhouettes_exact(weighted_points):
         np.testing.assert_allclose(members["width"], (own @ sizes > 1) * (outer - inner) / np.maximum(inner, outer))
 
 
+def test_the_best_finalist_is_nearly_the_best_medoid(spark):
+    random = np.random.default_rng(7)
+    points, weights = random.normal(size=(2000, 8)), random.zipf(2.5, 2000)
+    distances = all_distances(points, points)
+    given = [(item, int(weight), 1, item == 0) for item, weight in enumerate(weights)]
+    members = small_table(spark, given, "id bigint, weight bigint, cluster bigint, is_medoid boolean")
+    sums = medoids.finalist_sums(members, lambda left, right: all_distances(points[left["id"]], points[right["id"]]))
+    least, best = rows(sums.orderBy("sum").limit(1), "sum", "id")[0]
+    assert least == pytest.approx(distances[best] @ weights) and least <= 1.01 * (distances @ weights).min()
+
+
 def test_ward_tree_equals_merging_by_least_variance(weighted_points):
     points, weights, items, pairs = weighted_points
 

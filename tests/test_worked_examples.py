@@ -10,10 +10,10 @@ from seqlytics.operators.bounded import small_table
 from seqlytics.plans.ads import costs, forecast
 from seqlytics.plans.audience import daily, interests, reading, reports
 from seqlytics.plans.audience.traffic import TRAFFIC_SCHEMA
-from seqlytics.plans.bank import cards
+from seqlytics.plans.bank import cards, features, journey
 from seqlytics.plans.dialysis import signals
 from seqlytics.plans.purchase_power import purchases
-from seqlytics.plans.shop import clusters, states
+from seqlytics.plans.shop import activity, clusters, log, states
 from seqlytics.sources.outputs import Outputs
 from tests.support import assert_rows, folder_of, read_output, rows, table
 
@@ -34,6 +34,17 @@ def test_a_shoppers_days_before_the_first_purchase(spark, tmp_path):
     assert rows(spark.read.json(f"{tmp_path}/daily_counts.json"), "days.views") == [([1, 0, 0, 2],)]
 
 
+def test_activity_counts_repeats_but_users_once(spark):
+    events = [event(1, 5, "view")] * 2 + [event(1, 5, "cart") | {"user_session": "s"}, event(2, 6, "view")]
+    counted = activity.activity_by_time(log.timed_events(table(spark, "shop_events", events, product_id=7)))
+    by_day = [("05", "*", 3, 1, 2), ("05", "cart", 1, 1, 1), ("05", "view", 2, 1, 1)]
+    by_day += [("06", "*", 1, 1, 1), ("06", "view", 1, 1, 1)]
+    expected = [("hour", "12", "*", 4, 2, 2, 1), ("hour", "12", "cart", 1, 1, 1, 1), ("hour", "12", "view", 3, 2, 1, 1)]
+    expected += [("day", f"2019-10-{day}", *counts, 1) for day, *counts in by_day]
+    expected += [("day_hour", f"2019-10-{day} 12", *counts, 1) for day, *counts in by_day]
+    assert_rows(counted, expected)
+
+
 def test_planted_kinds_of_shoppers_are_recovered_and_described(spark, tmp_path):
     habits, events = (None, "view", "cart"), []
     for user in range(42):
@@ -63,11 +74,33 @@ def test_the_favourite_merchant_of_a_weekday(spark):
 
     records = [purchase(0, "food", "Deli", 10), purchase(7, "fuel", "Pump", 9), purchase(0, "food", "Deli", 1, "rare")]
     records += [purchase(1, "food", "Cafe", 1)] * 2 + [purchase(1, None, "Kiosk", 1)] * 3
-    journey = table(spark, "bank_journey", records, event_name="card_purchase")
-    found = cards.favourite_merchants(journey, "2019-09-30", last_week=8, min_purchases=5)
+    spending = table(spark, "bank_journey", records, event_name="card_purchase")
+    found = cards.favourite_merchants(spending, "2019-09-30", last_week=8, min_purchases=5)
     assert rows(found) == [("a", 1, "food", "T", "Cafe"), ("a", 2, None, "T", None)]
 
 
+def test_a_customer_in_one_row(spark):
+    to_self = {"target_customer_id": "a", "target_acct_nbr": "2", "target_bank_code": "013"}
+    records = [
+        {"action_time": 0, "twd_amt": 500.0, "risk_label": 1, **to_self},
+        {"action_time": 86_400, "action_sponsor": "others"},
+        {"action_time": 3 * 86_400, "twd_amt": 1000.0},
+        {"action_time": 5, "twd_amt": 9.0, "risk_label": 3},
+    ]
+    usual = {"actor_id": "a", "acct_nbr": "1", "customer_class_code": "I", "risk_label": 0, "action_sponsor": "self"}
+    amounts, gaps = (500.0, (2 / 3) ** 0.5, 750.0, 2**0.5 / 3), (1.0, 1.0, 1.0, 2**0.5, 1.0, 0.0)
+    expected = ("a", 1, *amounts, *gaps, 2, 2, 1, 1, 2, 1, 1, 1, 0.5, 0.5)
+    assert_rows(features.actor_features(table(spark, journey.EXTRACT_SCHEMA, records, **usual)), [expected])
+
+
+def test_a_clients_audience_against_all_traffic(spark):
+    visits = [("keen", 1)] * 2 + [("keen", 2), ("casual", 1), ("casual", 3), ("idle", 1)] + [("stranger", 3)] * 2
+    traffic = table(spark, TRAFFIC_SCHEMA, [{"user_id": user, "shop_id": shop} for user, shop in visits])
+    found = reports.baseline_differences(traffic, 1, "shop_id", top=20)
+    expected = [(2, 25, 25, 75, -25, -25), (3, 75, -25, -75, 25, -75)]
+    assert rows(found, "shop_id", "baseline_pct", "diff_all", "diff_group_2", "diff_group_3", "diff_vip") == expected
+
+
 def test_purchases_are_repaired_from_their_export(spark, tmp_path):
     records = [
         {"shop_id": 1, "purchase_value": 300.0, "num_items": 900.0, "content_ids": "a,b,c"},
