@@ -23,6 +23,9 @@ DEFAULT_SETTINGS = {
     SPLIT_SKEWED_JOINS: "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches run the same plans again and again. These two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
