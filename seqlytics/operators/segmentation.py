@@ -112,8 +112,8 @@ def _split_at_user_words(text: Column, user_words: DataFrame) -> Column:
     finder.make_automaton()
 
     def split(whole: str) -> list[str]:
-        parts, done = [], 0
-        for start, shortness in sorted((last + 1 - size, -size) for last, size in (finder and finder.iter(whole))):
+        parts, done, found = [], 0, finder.iter(whole) if len(finder) else ()
+        for start, shortness in sorted((last + 1 - size, -size) for last, size in found):
             end = start - shortness
             if start >= done and not any(_INSIDE_A_SPACED_WORD.match(whole, border) for border in (start, end)):
                 parts += whole[done:start], whole[start:end]
