@@ -103,13 +103,17 @@ def _sibling_features(shape: Shape, headline: np.ndarray, opening: np.ndarray) -
     alike, children, paragraphs = kind_counts[kind], shape.of_children(1), shape.of_children(shape.is_a("paragraph"))
     # Comments and teasers are records: siblings of one kind that each hold several blocks.
     record = shape.nearest((alike > 1) & (leaves > 1) & ~shape.holds(headline) & ~shape.holds(opening))
-    # A node's branch is its highest ancestor that does not lead to the opening paragraph.
-    branch = shape.nearest(shape.holds(opening)[parent])
+    # A node's branch is its highest ancestor that does not lead to the opening paragraph, or to the headline.
+    branches = [shape.nearest(shape.holds(anchor)[parent]) for anchor in (opening, headline)]
+    short_lines = shape.below((shape.own_chars > 0) & (shape.own_chars < 40)) / np.maximum(leaves, 1)
+    in_paragraphs = shape.below(shape.own_chars * shape.is_a("paragraph")) / (chars + 1)
+    outline = (shape.group, leaves, shape.link_density, alike, shape.page_share, short_lines, in_paragraphs)
     return [
         *(alike, children, paragraphs, children[parent], paragraphs[parent], chars / (chars[parent] + 1)),
         *(values[node] for node in (parent, *shape.siblings()) for values in (shape.group, chars, shape.link_density)),
         *((shape.depth[record] > 0) * leaves[record], alike[record]),
-        *(values[branch] for values in (shape.group, leaves, shape.link_density, alike, shape.page_share)),
+        *(values[branch] for branch in branches for values in outline),
+        *(values[node] for node in (shape.nodes, parent) for values in (short_lines, in_paragraphs)),
     ]
 
 
@@ -130,7 +134,10 @@ def node_features(forest: Forest) -> np.ndarray:
     places = [shape.depth, shape.before(shape.own_chars, shape.root) / (shape.chars[shape.root] + 1)]
     places += [*shape.relation_to(headline), *shape.relation_to(core), *shape.relation_to(opening)]
     places += [shape.before(prose, headline), shape.below(prose) / (shape.below(prose)[shape.root] + 1)]
-    places += [shape.group[opening], shape.group[headline]]
+    places += [shape.group[opening], shape.group[headline], shape.link_density[headline]]
+    places += [shape.depth - shape.depth[opening], shape.group == shape.group[opening], shape.leaves[shape.root]]
+    # Link lists and boxes between the opening and a node suggest that the article has ended.
+    places += [shape.before(shape.own_links > 0.5 * shape.own_chars, opening), shape.before(furniture, opening)]
 
     features = _attribute_features(shape, furniture) + densities + places + _sibling_features(shape, headline, opening)
     return np.stack(features, axis=1, dtype=np.float32)

@@ -164,7 +164,7 @@ class _Composer(random.Random):
         heading = self.some(0, 1, self.block, "h2", 1, 8)
         return self.box("content", heading + self.some(3, 6, self.passage), "section") + self.any_of((0.3, self.advert))
 
-    def article(self) -> str:
+    def article(self, boxed: float = 0.95) -> str:
         title = self.block(self.choices(("h1", "h2"), (9, 1))[0], 1, 12) if self.maybe(0.88) else ""
         body = self.some(2, 3, self.chapter) if self.maybe(0.1) else self.body()
         if title and self.maybe(0.2):
@@ -173,9 +173,18 @@ class _Composer(random.Random):
             body = self.wrap(self.box("content", body))
         after = self.any_of((0.2, self.share), (0.12, self.comments), (0.1, self.sidebar), (0.05, self.footer))
         inner = self.any_of((0.1, self.menu)) + title + self.any_of((0.1, self.share)) + body + after
-        return self.box("content", inner, self.choice(("article", "article", "main"))) if self.maybe(0.95) else inner
+        return self.box("content", inner, self.choice(("article", "article", "main"))) if self.maybe(boxed) else inner
+
+    def table_page(self) -> str:
+        """A page of the old kind, whose parts are the cells of one table."""
+        columns = self.sample((self.article(boxed=0.4), self.choice((self.links, self.widget, self.sidebar))()), 2)
+        top, bottom = self.links(), self.line("", 4, 30) + " " + self.some(0, 2, self.link)
+        rows = [top] * self.maybe(0.6) + ["<td>".join(columns)] + [self.comments()] * self.maybe(0.3) + [bottom]
+        return "<table><tr><td>" + "<tr><td>".join(rows) + "</table>"
 
     def page(self) -> str:
+        if self.maybe(0.07):
+            return self.table_page()
         if self.maybe(0.05):
             return self.article()
         top = self.any_of((0.6, self.header), (0.6, self.menu), (0.3, self.notice), (0.4, self.advert))
@@ -183,8 +192,7 @@ class _Composer(random.Random):
         middle += self.any_of((0.4, self.comments), (0.2, self.sidebar), (0.15, self.form), (0.15, self.advert))
         if self.maybe(0.4):
             middle = self.box("content", middle, "main")
-        frame = "<table><tr><td>{}</td><td>{}</td></tr></table>" if self.maybe(0.07) else "{}{}"
-        middle = frame.format(*self.sample((middle, self.any_of((0.5, self.sidebar))), 2))
+        middle = "".join(self.sample((middle, self.any_of((0.5, self.sidebar))), 2))
         body = self.wrap(top + self.wrap(middle) + self.any_of((0.9, self.footer), (0.2, self.notice)))
         return f"<form>{body}</form>" if self.maybe(0.02) else body
 
