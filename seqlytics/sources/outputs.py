@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlytics.sources import files
@@ -61,17 +61,12 @@ class Outputs:
         return self.read_csv(name, schema)
 
     def load_csv(self, name: str, source: str | list[str], schema: str, **options) -> DataFrame:
-        """Parse CSV files from elsewhere once, and set the lines that do not fit the schema aside.
-
-        They go to ``corrupt_<name>.txt``, which is written only if there are any.
-        """
+        """Parse CSV files from elsewhere once. Lines that do not fit the schema go to ``corrupt_<name>.txt``."""
         lines = files.read_csv(
             self.spark, source, f"{schema}, {_CORRUPT} string", columnNameOfCorruptRecord=_CORRUPT, **options
         )
-        tally = Observation()
-        parsed = materialize(lines.observe(tally, F.count(_CORRUPT).alias("corrupt")))
-        if tally.get["corrupt"]:
-            parsed.select(_CORRUPT).dropna().write.text(self.path(f"corrupt_{name}.txt"))
+        parsed = materialize(lines)
+        parsed.select(_CORRUPT).dropna().write.text(self.path(f"corrupt_{name}.txt"))
         return parsed.where(F.isnull(_CORRUPT)).drop(_CORRUPT)
 
     def export(self, name: str, df: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml.classification import LogisticRegression
 
 from seqlytics import cli
+from seqlytics.ml.classifiers import feature_vector, fit_classifier
 from seqlytics.operators.vocabulary import only_words, stop_word_list, without_words
 from seqlytics.plans.shop.log import shop_log_clean
 from seqlytics.sources import files
@@ -43,6 +45,14 @@ def test_corrupt_lines_and_unreadable_times_are_set_aside(spark, tmp_path):
     assert read_output(tmp_path / "out/clean_log.csv")["brand"].tolist() == ["two\nlines"]
 
 
+def test_a_model_can_be_applied_after_a_csv_load_in_the_same_session(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("x,outcome\n0,0\n1,1\n")
+    loaded = Outputs(spark).load_csv("rows", f"{tmp_path}/rows.csv", "x double, outcome int")
+    examples = loaded.withColumn("features", feature_vector(["x"]))
+    scored = fit_classifier(LogisticRegression(maxIter=2), examples, "outcome").score_positive(examples)
+    assert [round(probability) for _, probability in rows(scored, "x", "probability")] == [0, 1]
+
+
 def test_word_files_skip_blank_and_broken_lines(spark, tmp_path):
     (tmp_path / "words.txt").write_text("\ufeffthe\n\n and \nthe\n", encoding="utf-8")
     (tmp_path / "vectors.txt").write_text("2 2\ncat 1 -0.5\ndog 1 x\nbird 1 2 3\n")
