@@ -48,6 +48,7 @@ LEAST_G = 10.83
 LEAST_SHARE = 1e-6
 
 _ALL_WORDS = 0
+_COUNTS = ("bad", "good", "bad_texts")
 _COUNTED_BYTES = 2 << 20
 _PASSAGES = "array<struct<start: bigint, end: bigint, log_odds: double, p_value: double>>"
 
@@ -136,21 +137,26 @@ def _by_family(sample: DataFrame) -> DataFrame:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The weight of the texts that hold each token, by fold and class, and under ``_ALL_WORDS`` that of all words."""
+    """Weighted counts by fold and class of each token among a text's distinct words, and under ``_ALL_WORDS`` of those.
+
+    Repeating a word adds nothing, but each further form adds to its stem. ``bad_texts`` counts every toxic text once.
+    """
     for rows in text_slices(batches, "text", limit=_COUNTED_BYTES):
         tokens = tokenize(Texts(rows["text"]))
         owners = owners_of(tokens.spans.offsets)
-        _, first = np.unique(tokens.keys + mix(owners.view(np.uint64)), return_index=True)
-        kinds, positions = np.divmod(first, max(len(owners), 1))
-        words = np.bincount(owners[positions[kinds == 0]], minlength=len(rows))
-
-        holders = np.concatenate((owners[positions], np.arange(len(rows))))
-        keys = np.concatenate((tokens.keys.ravel()[first].view(np.int64), np.full(len(rows), _ALL_WORDS)))
-        weights = rows["weight"].to_numpy()[holders] * np.concatenate((np.ones(len(first)), words))
+        _, distinct = np.unique(tokens.keys[0] + mix(owners.view(np.uint64)), return_index=True)
+        keys, owners = tokens.keys[:, distinct], owners[distinct]
+        _, first, forms = np.unique(keys + mix(owners.view(np.uint64)), return_index=True, return_counts=True)
+
+        holders = np.concatenate((np.tile(owners, len(keys))[first], np.arange(len(rows))))
+        keys = np.concatenate((keys.ravel()[first].view(np.int64), np.full(len(rows), _ALL_WORDS)))
+        counts = np.concatenate((forms, np.bincount(owners, minlength=len(rows))))
+        weights = rows["weight"].to_numpy()[holders]
         bad = weights * rows["toxic"].to_numpy(zero_copy_only=False)[holders]
-        held = pa.table({"key": keys, "fold": rows["fold"].take(holders), "bad": bad, "good": weights - bad})
-        summed = held.group_by(["key", "fold"], use_threads=False).aggregate([("bad", "sum"), ("good", "sum")])
-        yield from summed.select(["key", "fold", "bad_sum", "good_sum"]).to_batches()
+        terms = {"bad": bad * counts, "good": (weights - bad) * counts, "bad_texts": bad}
+        held = pa.table({"key": keys, "fold": rows["fold"].take(holders), **terms})
+        summed = held.group_by(["key", "fold"], use_threads=False).aggregate([(name, "sum") for name in _COUNTS])
+        yield from summed.select(["key", "fold", *(f"{name}_sum" for name in _COUNTS)]).to_batches()
 
 
 def _log_odds_and_g() -> tuple[Column, Column]:
@@ -169,15 +175,16 @@ def _log_odds_and_g() -> tuple[Column, Column]:
 
 def _fit_lexicons(sample: DataFrame) -> list[Lexicon]:
     """One lexicon without each fold, and last the lexicon of all folds."""
-    partial_counts = sample.mapInArrow(_count_tokens, "key bigint, fold bigint, bad_sum double, good_sum double")
+    schema = ", ".join(["key bigint", "fold bigint", *(f"{name}_sum double" for name in _COUNTS)])
+    partial_counts = sample.mapInArrow(_count_tokens, schema)
 
     def without(fold: int) -> Column:
         rest = (F.col("fold") != fold).cast("int")
-        sums = (F.sum(rest * F.col(f"{name}_sum")).alias(name) for name in ("bad", "good"))
+        sums = (F.sum(rest * F.col(f"{name}_sum")).alias(name) for name in _COUNTS)
         return F.struct(F.lit(fold).alias("left_out"), *sums)
 
     by_key = partial_counts.groupBy("key").agg(F.array(*map(without, range(FOLDS + 1))).alias("counts"))
-    counts = stored(by_key.select("key", F.inline("counts")).where("bad > 1.5"))
+    counts = stored(by_key.select("key", F.inline("counts")).where("bad_texts > 1.5"))
     totals = counts.where(F.col("key") == _ALL_WORDS).drop("key").where("good > 0").collect()
 
     log_odds, g = _log_odds_and_g()

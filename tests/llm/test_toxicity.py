@@ -81,6 +81,20 @@ def test_labels_of_one_class_teach_nothing(spark):
     assert drop_toxic(table, fit_toxicity(table, labels)).count() == 9
 
 
+def test_a_stem_gains_from_each_of_its_forms_but_not_from_one_text_alone(spark):
+    def forms(stem: str, endings: str) -> str:
+        return " ".join(stem + ending for ending in endings)
+
+    texts = [prose(seed, 80) + f" {' '.join(INSULTS)}" * (seed < 60) for seed in range(300)]
+    for number, endings in enumerate(("abcde", "fghij", "klmno")):
+        texts[number] += f" {forms('grumbo', endings)}"
+    texts[3] += f" {forms('quaxle', 'abcdefghijklmno')}"
+    labels = small_table(spark, [(number, 1, int(number < 60)) for number in range(300)], SCHEMAS["labels"])
+    fitted = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    unseen = documents(spark, [(1, forms("grumbo", "uvwxyz")), (2, forms("quaxle", "uvwxyz"))])
+    assert rows(drop_toxic(unseen, fitted), "doc_id") == [(2,)]
+
+
 def test_held_out_documents_are_told_apart(spark):
     scored = toxicity_scores(spark, data_dir("sf0.1")).toPandas()
     assert (scored["held_out"] == [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in scored["doc_id"]]).all()
