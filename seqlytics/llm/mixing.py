@@ -3,7 +3,8 @@
 A source's target gives each of its documents the same fractional number of copies. Rounding those one by one
 would miss the target by the square root of the source's size. Pivotal rounding instead lets two documents at a
 time trade fractional mass until one is whole, which keeps every document's expected copies and the total
-number of words. One document per source is left over, so a source misses its target by less than that document.
+number of words. One document per source is left over with no one to trade with. It is rounded to the nearer whole
+number, which gives up its own expectation so that the source misses its target by at most half of that document.
 """
 
 from __future__ import annotations
@@ -97,8 +98,8 @@ def _round_in_tree(units: DataFrame, most_units: int, fan_in: int, seed: int) ->
         rounded = stored(_round_nodes(placed.where(is_open), seed, level))
         placed, level = rounded.withColumn("node", F.expr(f"node DIV {fan_in}")), level + 1
         settled = settled.union(placed.where(~is_open))
-    # What is left, the root's open unit and the units without words, has no one to trade with.
-    won = stable_uniform(seed, "key") < F.col("fraction")
+    # The root's open unit goes to the nearer side. Units without words move no total, so each draws on its own.
+    won = F.when(F.col("mass") > 0, 0.5).otherwise(stable_uniform(seed, "key")) < F.col("fraction")
     return settled.union(placed.where(is_open)).withColumn("fraction", won.cast("bigint"))
 
 

@@ -18,7 +18,7 @@ def test_pivoting_keeps_every_expectation_and_the_total_mass():
     assert ((rounded > 0) & (rounded < 1)).sum(axis=1).max() == 1
 
 
-def test_a_deep_tree_meets_each_target_within_one_document_whatever_the_partitioning(spark):
+def test_a_deep_tree_meets_each_target_within_half_a_document_whatever_the_partitioning(spark):
     sizes = {"B": 300, "a": 12, "hot": 500, "é": 90, None: 98}
     sources = [source for source, count in sizes.items() for _ in range(count)]
     table = documents(spark, ((n, prose(n, 8 + 4 * (n % 2)), source) for n, source in enumerate(sources)))
@@ -32,10 +32,16 @@ def test_a_deep_tree_meets_each_target_within_one_document_whatever_the_partitio
     found = plan.toPandas()
     assert (np.abs(found["copies"] - found["target"] / found["source_size"]) < 1).all() and len(found) == 1000
     for _, own in found.groupby("source", dropna=False):
-        assert abs(own["taken"].sum() - own["target"].iloc[0]) < 12
+        assert abs(own["taken"].sum() - own["target"].iloc[0]) <= 6
     assert rows(plan) == rows(plan_mix(table.repartition(5, F.rand(1)), weights_in_turn([1, 2, 3]), fan_in=8))
 
 
+def test_a_source_of_one_document_gets_the_nearest_number_of_copies(spark):
+    weights = {f"source {number:02}": 0.6 if number % 2 else 1.4 for number in range(20)}
+    table = documents(spark, ((number, prose(number, 10), source) for number, source in enumerate(weights)))
+    assert rows(plan_mix(table, named_weights(weights)), "copies") == [(1,)] * 20
+
+
 def test_odd_rows_have_defined_results(spark):
     given = [(1, None, "rare"), (2, "", "rare"), (3, "x y", "rare"), (3, "x y", "rare"), (None, "z", "rare")]
     given += [(4, prose(1, 300_000), "unwanted"), (5, " ", "wordless"), (6, "no source", None)]
