@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from html import unescape
+from zlib import crc32
 
 TEXT_RUN = "#text"
 
@@ -72,15 +73,15 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
-def _read_attributes(attributes: str) -> tuple[int, bool]:
-    """The hints in an element's naming attributes, as bits, and whether the element is hidden."""
+def _read_attributes(attributes: str) -> tuple[int, str, bool]:
+    """The hints in an element's naming attributes, as bits, its classes, and whether it is hidden."""
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
     hints = 0
     for name in values.keys() & {"class", "id", "role", "itemprop", "aria-label"}:
         for word in _NAME_WORD.findall(values[name]):
             hints |= _HINT_OF.get(word.lower(), 0)
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    return hints, bool(hidden)
+    return hints, values.get("class", ""), bool(hidden)
 
 
 class Forest:
@@ -88,22 +89,24 @@ class Forest:
 
     ``roots`` has each page's first node, which is its own parent. A node's descendants run up to its ``end``.
     ``text`` is a leaf's text with references decoded and white space collapsed, and empty for all other nodes.
+    ``style`` hashes tag and classes. A template gives like parts the same, even where its names say nothing.
     """
 
     def __init__(self, pages: Iterable[str]):
         self.roots, self.parent, self.end, self.depth = [], [], [], []
-        self.group, self.hints, self.text, self.link_chars = [], [], [], []
+        self.group, self.hints, self.style, self.text, self.link_chars = [], [], [], [], []
         for html in pages:
             self.roots.append(len(self.parent))
             _PageReader(self).read(html)
 
-    def add(self, tag: str, parent: int | None, hints: int) -> int:
+    def add(self, tag: str, parent: int | None, hints: int, classes: str = "") -> int:
         node = len(self.parent)
         self.parent.append(node if parent is None else parent)
         self.end.append(node + 1)
         self.depth.append(0 if parent is None else self.depth[parent] + 1)
         self.group.append(_GROUP_OF[tag])
         self.hints.append(hints | _HINT_OF.get(tag, 0))
+        self.style.append(crc32(f"{tag} {classes}".encode()))
         self.text.append("")
         self.link_chars.append(0)
         return node
@@ -153,11 +156,11 @@ class _PageReader:
             return
 
         _, node, inline_hints, was_hidden = self.stack[-1]
-        hints, hidden = _read_attributes(attributes) if attributes else (0, False)
+        hints, classes, hidden = _read_attributes(attributes) if attributes else (0, "", False)
         hidden = hidden or was_hidden or tag in _NEVER_TEXT
         self.places[tag].append(len(self.stack))
         if is_block and not hidden:
-            self.stack.append((tag, self.forest.add(tag, node, hints | inline_hints), 0, False))
+            self.stack.append((tag, self.forest.add(tag, node, hints | inline_hints, classes), 0, False))
             self.leaf = self.stack[-1][1] if tag in _HOLD_TEXT else None
         else:
             self.stack.append((tag, node, hints | inline_hints, hidden))

@@ -16,7 +16,7 @@ class Shape:
 
     def __init__(self, forest: Forest):
         self.parent, self.end, self.depth = np.array([forest.parent, forest.end, forest.depth])
-        self.group, self.hints = np.array([forest.group, forest.hints])
+        self.group, self.hints, self.style = np.array([forest.group, forest.hints, forest.style])
         self.nodes = np.arange(len(self.parent))
         self.page = owners_of(np.append(forest.roots, len(self.nodes)))
         self.root = np.array(forest.roots)[self.page]
@@ -117,6 +117,25 @@ def _sibling_features(shape: Shape, headline: np.ndarray, opening: np.ndarray) -
     ]
 
 
+def _likeness_features(shape: Shape, opening: np.ndarray) -> list[np.ndarray]:
+    """How much each node, and its branch, is built like the part of the page in which the article opens."""
+    leads_there = shape.holds(opening)
+    branch = shape.nearest(leads_there[shape.parent])
+    way_down, steps = shape.nodes.copy(), np.flatnonzero(leads_there & (shape.depth > 0))
+    way_down[shape.parent[steps]] = steps
+    model = way_down[shape.parent[branch]]
+    next_leaf = np.minimum.accumulate(np.where(shape.own_chars > 0, shape.nodes, shape.nodes[-1])[::-1])[::-1]
+
+    same_style = shape.style[branch] == shape.style[model]
+    same_start = shape.style[next_leaf[branch]] == shape.style[next_leaf[model]]
+    return [
+        *(same_style, same_start, same_style & same_start, shape.group[model], shape.group[next_leaf[branch]]),
+        shape.style == shape.style[opening],
+        shape.style[shape.parent] == shape.style[shape.parent[opening]],
+        shape.below(shape.own_chars * (shape.style == shape.style[opening]))[branch] / (shape.chars[branch] + 1),
+    ]
+
+
 def node_features(forest: Forest) -> np.ndarray:
     """One row per node: its tag, attribute hints, subtree densities, siblings and place relative to the article."""
     shape = Shape(forest)
@@ -140,4 +159,4 @@ def node_features(forest: Forest) -> np.ndarray:
     places += [shape.before(shape.own_links > 0.5 * shape.own_chars, opening), shape.before(furniture, opening)]
 
     features = _attribute_features(shape, furniture) + densities + places + _sibling_features(shape, headline, opening)
-    return np.stack(features, axis=1, dtype=np.float32)
+    return np.stack(features + _likeness_features(shape, opening), axis=1, dtype=np.float32)

@@ -16,10 +16,11 @@ from seqlytics.llm.dom_features import Shape, node_features
 from seqlytics.llm.frames import bounded_sample, stored
 from seqlytics.llm.page_layouts import composed_pages
 from seqlytics.llm.texts import Texts, mix, per_text, text_slices, whole_text
-from seqlytics.operators.bounded import as_lists, small_table
+from seqlytics.operators.bounded import as_lists
 
 BLOCK_SEPARATOR = "\n\n"
 
+_COMPOSED_AT_ONCE = 200
 _PLAIN_GROUPS = frozenset(GROUP_NUMBERS[name] for name in ("paragraph", "headline", "heading"))
 
 
@@ -40,7 +41,7 @@ def starter_pages(
     id_col: str = "page_id",
     html: str = "html",
     sample_size: int = 200,
-    composed: int = 2000,
+    composed: int = 4800,
     seed: int = 0,
 ) -> DataFrame:
     """Labelled pages for ``fit_extractor``, without any labelling by hand.
@@ -52,8 +53,15 @@ def starter_pages(
     article = per_text("html", _marked_up_articles, "string").alias("main_text")
     plain = stored(bounded_sample(keyed, "key", sample_size).select("html", article).where("main_text IS NOT NULL"))
     passages = sorted(text for (text,) in plain.select(F.left("main_text", F.lit(2000))).collect())
-    layouts = composed_pages(" ".join(passages).split(), composed, seed)
-    return plain.union(small_table(pages.sparkSession, layouts, "html string, main_text string"))
+    words = " ".join(passages).split()
+
+    def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for done in (done for batch in batches for done in batch["id"].to_pylist()):
+            layouts = composed_pages(words, _COMPOSED_AT_ONCE, seed * composed + done // _COMPOSED_AT_ONCE)
+            yield pa.record_batch(list(zip(*layouts[: composed - done])), ["html", "main_text"])
+
+    starts = pages.sparkSession.range(0, composed, _COMPOSED_AT_ONCE)
+    return plain.union(stored(starts.mapInArrow(compose, "html string, main_text string")))
 
 
 def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +76,7 @@ def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(nodes).filter(shape.chars > 0)
 
 
-def fit_extractor(labelled: DataFrame, *, max_pages: int = 5000, max_nodes: int = 120_000) -> list[boosting.Tree]:
+def fit_extractor(labelled: DataFrame, *, max_pages: int = 5000, max_nodes: int = 150_000) -> list[boosting.Tree]:
     """Learn from pages with ``html`` and ``main_text``, whose blocks are parted by blank lines.
 
     At most ``max_nodes`` nodes of at most ``max_pages`` distinct pages are used. A page with a null main text is

@@ -164,9 +164,20 @@ class _Composer(random.Random):
         heading = self.some(0, 1, self.block, "h2", 1, 8)
         return self.box("content", heading + self.some(3, 6, self.passage), "section") + self.any_of((0.3, self.advert))
 
+    def sections(self) -> str:
+        """Parts of one form, as a template repeats them, which may be as short as a single paragraph."""
+        form = self.box("content", "{}", "section") if self.maybe(0.7) else "<section>{}</section>"
+        heading, most = self.choice(("h2", "h2", "h3", None)), self.choice((0, 2, 5))
+
+        def section() -> str:
+            opening = (self.block(heading, 1, 8) if heading else "") + self.paragraph()
+            return form.format(opening + self.some(0, most, self.passage)) + self.any_of((0.2, self.advert))
+
+        return self.some(2, 5, section)
+
     def article(self, boxed: float = 0.95) -> str:
         title = self.block(self.choices(("h1", "h2"), (9, 1))[0], 1, 12) if self.maybe(0.88) else ""
-        body = self.some(2, 3, self.chapter) if self.maybe(0.1) else self.body()
+        body = self.choices((self.body, self.sections, lambda: self.some(2, 3, self.chapter)), (8, 1, 1))[0]()
         if title and self.maybe(0.2):
             title = self.box("edge", title, "header")
         if self.maybe(0.35):

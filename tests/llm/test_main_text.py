@@ -86,6 +86,14 @@ def test_hand_written_layouts(trees, layout):
     assert main_texts([LAYOUTS[layout]], trees)[0].split("\n\n") == [TITLE, FIRST, SECOND, THIRD]
 
 
+@pytest.mark.parametrize("frame", ["<article>{}</article>", '<div class="post">{}</div>', "<div>{}</div>"])
+def test_short_sections_all_belong_to_the_article(trees, frame):
+    parts = [("Leaves", FIRST), ("Water", SECOND), ("How long to wait", THIRD)]
+    sections = "".join(f"<section><h2>{heading}</h2><p>{text}</p></section>" for heading, text in parts)
+    page = f"<ul>{LINKS}</ul>{frame.format(f'<h1>Tea &amp; time</h1>{sections}')}<footer>{prose(4, 12)}.</footer>"
+    assert main_texts([page], trees)[0].split("\n\n") == [TITLE, *(block for part in parts for block in part)]
+
+
 def test_blocks_of_unseen_layouts(trees):
     pages, wanted = zip(*composed_pages(prose(9, 9000).split(), 300, seed=77))
     pairs = [(set(a.split("\n\n")), set(b.split("\n\n"))) for a, b in zip(main_texts(list(pages), trees), wanted)]
