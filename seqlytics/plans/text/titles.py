@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlytics.functions.arrays import last_entries
+from seqlytics.functions.arrays import last_entries, one_hot_rows
 from seqlytics.functions.text import han_only, plain_english
 from seqlytics.operators.vocabulary import build_vocabulary, encode_tokens
 from seqlytics.plans.web.products import parse_products
@@ -34,8 +34,32 @@ def title_pairs(products: DataFrame, *, to_chinese: bool = False) -> DataFrame:
     )
 
 
-def encode_pairs(pairs: DataFrame, out: Outputs) -> DataFrame:
-    """The ids of both sides of stored pairs, and ``next_ids`` for a decoder to predict. Vocabularies go to ``out``."""
+def one_hot_tensors(encoded: DataFrame) -> DataFrame:
+    """Per stored pair: the ``encoder_input``, ``decoder_input`` and ``decoder_target`` of a network without embeddings.
+
+    Each has a row per position of its side's longest text, all zero after the text's end, and a column per token.
+    """
+
+    def shape(ids: str) -> Column:
+        return F.array(F.max(F.size(ids)), F.max(F.array_max(ids)) + 1)
+
+    def tensor(ids: str, positions: int | None, tokens: int | None) -> Column:
+        return one_hot_rows(F.concat(ids, F.array_repeat(F.lit(-1), (positions or 0) - F.size(ids))), tokens or 1)
+
+    source, target = encoded.agg(shape("source_ids"), shape("target_ids")).first()
+    return encoded.select(
+        "url",
+        tensor("source_ids", *source).alias("encoder_input"),
+        tensor("target_ids", *target).alias("decoder_input"),
+        tensor("next_ids", *target).alias("decoder_target"),
+    )
+
+
+def encode_pairs(pairs: DataFrame, out: Outputs, one_hot: bool = False) -> DataFrame:
+    """The ids of both sides of stored pairs, and ``next_ids`` for a decoder to predict. Vocabularies go to ``out``.
+
+    With ``one_hot``, so do the ``one_hot_tensors``, whose size is that of the ids times that of the vocabulary.
+    """
 
     def encode(side: str) -> DataFrame:
         numbered = build_vocabulary(pairs, f"{side}_tokens", by_frequency=False, first_id=0)
@@ -47,16 +71,27 @@ def encode_pairs(pairs: DataFrame, out: Outputs) -> DataFrame:
         out.spark, lambda: encode("source"), lambda: encode("target"), lambda: out.csv("lengths", lengths)
     )
     encoded = pairs.select("url", "source_text", "target_text").join(source, "url").join(target, "url")
-    return encoded.withColumn("next_ids", last_entries("target_ids", F.size("target_ids") - 1))
+    encoded = encoded.withColumn("next_ids", last_entries("target_ids", F.size("target_ids") - 1))
+    if one_hot:
+        encoded = materialize(encoded)
+        out.table("one_hot_tensors", one_hot_tensors(encoded))
+    return encoded
+
 
+def title_pair_encoding(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, one_hot: bool = False
+) -> DataFrame:
+    """Encode the title pairs of all crawled products, and write both vocabularies and the longest lengths.
 
-def title_pair_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Encode the title pairs of all crawled products, and write both vocabularies and the longest lengths."""
+    With ``one_hot``, also write each pair as padded matrices of zeros and ones.
+    """
     pairs = materialize(title_pairs(parse_products(read_table(spark, data_dir, "crawled_pages"))))
-    return encode_pairs(pairs, Outputs(spark, out_dir))
+    return encode_pairs(pairs, Outputs(spark, out_dir), one_hot)
 
 
-def title_pair_encoding_to_chinese(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def title_pair_encoding_to_chinese(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, one_hot: bool = False
+) -> DataFrame:
     """Encode the title pairs in the other direction, for a model that translates English titles into Chinese."""
     pairs = materialize(title_pairs(parse_products(read_table(spark, data_dir, "crawled_pages")), to_chinese=True))
-    return encode_pairs(pairs, Outputs(spark, out_dir))
+    return encode_pairs(pairs, Outputs(spark, out_dir), one_hot)

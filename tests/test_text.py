@@ -149,6 +149,19 @@ def test_title_pairs(spark):
     assert_rows(titles.encode_pairs(pairs, Outputs(spark)), expected)
 
 
+def test_one_hot_titles_are_padded_with_zeros_and_the_target_is_a_step_ahead(spark, tmp_path):
+    records = [("a", "綠茶", "tea"), ("b", "茶", "?")]
+    pairs = titles.title_pairs(small_table(spark, records, "url string, title string, english_title string"))
+    encoded = titles.encode_pairs(pairs, Outputs(spark, str(tmp_path)), one_hot=True)
+    start, end, tea, nothing = [1, 0, 0], [0, 1, 0], [0, 0, 1], [0, 0, 0]
+    expected = [
+        ("a", [[1, 0], [0, 1]], [start, tea, end], [tea, end, nothing]),
+        ("b", [[0, 1], [0, 0]], [start, end, nothing], [end, nothing, nothing]),
+    ]
+    assert_rows(spark.read.parquet(f"{tmp_path}/one_hot_tensors"), expected)
+    assert titles.one_hot_tensors(encoded.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("job", "gaps"), [(titles.title_pair_encoding, ["", " "]), (titles.title_pair_encoding_to_chinese, [" ", ""])]
 )
