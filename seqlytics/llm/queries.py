@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlytics.llm import mixing, quality, toxicity, url_filter, warc
+from seqlytics.llm import line_dedup, mixing, quality, toxicity, url_filter, warc, whitening
 from seqlytics.llm.embedding_dedup import link_embeddings
 from seqlytics.llm.main_text import extract_main_text, fit_extractor, starter_pages
 from seqlytics.llm.secret_examples import starter_findings
@@ -121,3 +121,34 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(by_rules), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str, min_documents: int = 10) -> DataFrame:
+    """Drop the lines that ten documents or more share, and report each document's counts and a digest of the rest."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    cleaned = line_dedup.drop_repeated_lines(documents, line_dedup.build_line_index(documents), min_documents)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def _scaled_deviation(point: str, model: whitening.Whitening) -> Column:
+    """The squared distance of ``count`` times a grid point from the ``sums``: exact, or null if it is too large."""
+    sums = F.lit(model.sums.tolist()).try_cast("array<bigint>")
+    gaps = F.zip_with(point, sums, lambda own, total: F.try_subtract(F.try_multiply(own, F.lit(model.count)), total))
+    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4, resolution: int = 256) -> DataFrame:
+    """Every usable embedding's leading whitened components, on a grid of 256 steps to the unit."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    points = embeddings.select("vec_id", whitening.on_grid("embedding", resolution).alias("point"))
+    model = whitening.fit_whitening(points, components, "point")
+    whitened = whitening.whiten(points, model, "point").withColumn("deviation", _scaled_deviation("point", model))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
