@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_CHUNK_NUMBERS = 2048
+
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect all rows of a small table, and fail rather than go on if there are more than ``limit``."""
@@ -55,3 +57,28 @@ def sum_over_batches(
     result = np.zeros(shape)
     result.flat[totals["position"].to_numpy()] = totals["value"].to_numpy()
     return result
+
+
+def sum_in_chunks(
+    df: DataFrame, partial_sum: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """``sum_over_batches`` for large dense arrays, whose numbers are shuffled in packed chunks and not one by one."""
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum((partial_sum(batch) for batch in batches if batch.num_rows), np.zeros(shape)).ravel()
+        starts = np.unique(np.flatnonzero(sums) // _CHUNK_NUMBERS) * _CHUNK_NUMBERS
+        chunks = [sums[start : start + _CHUNK_NUMBERS].tobytes() for start in starts]
+        yield pa.record_batch({"start": starts, "numbers": pa.array(chunks, pa.binary())})
+
+    def sum_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for chunk in (chunk for batch in batches for chunk in batch.to_pylist()):
+            sums[chunk["start"]] = sums.get(chunk["start"], 0) + np.frombuffer(chunk["numbers"])
+        if sums:
+            yield pa.record_batch({"start": list(sums), "numbers": [total.tobytes() for total in sums.values()]})
+
+    schema, result = "start bigint, numbers binary", np.zeros(shape)
+    totals = df.mapInArrow(sum_partition, schema).repartition("start").mapInArrow(sum_chunks, schema)
+    for chunk in totals.toArrow().to_pylist():
+        result.ravel()[chunk["start"] : chunk["start"] + _CHUNK_NUMBERS] = np.frombuffer(chunk["numbers"])
+    return result
