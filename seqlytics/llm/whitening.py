@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from seqlytics.functions.parsing import once
 from seqlytics.llm.frames import stored
 from seqlytics.llm.jacobi_davidson import SolverSettings, leading_eigenpairs
-from seqlytics.operators.bounded import as_lists, as_matrix, sum_over_batches
+from seqlytics.operators.bounded import as_lists, as_matrix, sum_in_chunks
 from seqlytics.sources.workspace import release
 
 _NUMBERS_PER_BLOCK = 1 << 16
@@ -60,7 +60,7 @@ def _sum_over_blocks(blocks: DataFrame, term: Callable[[np.ndarray], np.ndarray]
         matrices = (np.frombuffer(row["numbers"], row["kind"]).reshape(row["rows"], -1) for row in rows)
         return sum(term(matrix.astype(float)) for matrix in matrices)
 
-    return sum_over_batches(blocks, add_up, shape)
+    return sum_in_chunks(blocks, add_up, shape)
 
 
 @dataclass(frozen=True)
