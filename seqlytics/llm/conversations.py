@@ -27,6 +27,7 @@ from seqlytics.llm.frames import stored
 from seqlytics.llm.texts import lists, places_of, whole_text
 from seqlytics.llm.turn_alignment import END, START, UNUSABLE, Route, best_alignment, chain, routes_through
 from seqlytics.operators import ordered
+from seqlytics.operators.parallelism import task_count
 
 PIECE_TURNS = 32
 FAN_IN = 256
@@ -168,7 +169,8 @@ def _contexts(pieces: DataFrame, fan_in: int) -> DataFrame:
     )
     problem = F.concat_ws(" ", F.expr("place = 1"), F.expr("place = pieces"), "symbols")
     routes = _per_distinct(_routes, problem, _ROUTES)
-    nodes = _with_symbols(placed.rows()).withColumns({"number": F.col("place") - 1, "routes": routes})
+    spread = placed.rows().repartition(task_count(pieces.sparkSession), "piece")
+    nodes = _with_symbols(spread).withColumns({"number": F.col("place") - 1, "routes": routes})
     nodes = stored(nodes.select("conversation", "number", "routes", "piece", "pieces", "fresh", "before"))
     states = _border_states(nodes, nodes.agg(F.max("pieces")).first()[0] or 0, fan_in)
     return stored(nodes.join(states, ["conversation", "number"]).select("piece", "fresh", "before", "entry", "exit"))

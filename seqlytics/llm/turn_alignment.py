@@ -43,6 +43,17 @@ class Route(NamedTuple):
     via: tuple[int, ...] = ()
 
 
+def _match(symbol: str, role: str) -> tuple[float, str, int, int]:
+    """Leaving a turn with a role, as a move: its cost, its letter, and how many turns and roles it uses up."""
+    if symbol.lower() == role:
+        return TRUNCATED_COST * symbol.isupper(), "K", 1, 1
+    is_allowed = symbol != UNUSABLE and role in ("u", "a")
+    return TRUNCATED_COST * symbol.isupper() + (REROLE_COST if is_allowed else inf), "R", 1, 1
+
+
+_MATCHES = {(symbol, role): _match(symbol, role) for symbol in f"suaoSUAO{UNUSABLE}" for role in ("s", "u", "a", "")}
+
+
 def _unavoidable_cost(symbols: str) -> int:
     return DELETE_COST * symbols.count(UNUSABLE) + TRUNCATED_COST * sum(map(str.isupper, symbols))
 
@@ -63,35 +74,31 @@ def align(symbols: str, roles: str, limit: int, may_append: bool = True) -> Alig
     surplus = len(roles) - usable
     spare = ((limit - _unavoidable_cost(symbols)) // _SHIFT_COST - abs(surplus)) // 2
 
+    deleting = (DELETE_COST, "D", 1, 0)
+    inserting = [(inf if role == "s" else INSERT_COST, "I", 0, 1) for role in roles] + [(inf, "I", 0, 1)]
+    matching = {symbol: [_MATCHES[symbol, role] for role in (*roles, "")] for symbol in {*symbols, UNUSABLE}}
+    padded = symbols + UNUSABLE
+
     # The cost of finishing from each cell. Read forwards, it lets the earliest edit decide a tie.
-    to_go = {(len(symbols), len(roles)): 0}
-
-    def moves(row: int, place: int) -> Iterable[tuple[float, str, tuple[int, int]]]:
-        symbol, role = symbols[row : row + 1], roles[place : place + 1]
-        if symbol:
-            yield DELETE_COST + to_go.get((row + 1, place), inf), "D", (row + 1, place)
-        if role in ("u", "a") and (symbol or may_append):
-            yield INSERT_COST + to_go.get((row, place + 1), inf), "I", (row, place + 1)
-        if role and symbol not in ("", UNUSABLE):
-            rest = TRUNCATED_COST * symbol.isupper() + to_go.get((row + 1, place + 1), inf)
-            if symbol.lower() == role:
-                yield rest, "K", (row + 1, place + 1)
-            elif role != "s":
-                yield REROLE_COST + rest, "R", (row + 1, place + 1)
-
-    for row in range(len(symbols), -1, -1):
-        diagonal = row - symbols.count(UNUSABLE, 0, row)
+    to_go = [[inf] * (len(roles) + 2) for _ in range(len(symbols) + 2)]
+    to_go[len(symbols)][len(roles)] = 0
+    for row in range(len(symbols) - (not may_append), -1, -1):
+        diagonal, own, below = row - symbols.count(UNUSABLE, 0, row), to_go[row], to_go[row + 1]
         first, last = diagonal + min(surplus, 0) - spare, diagonal + max(surplus, 0) + spare
+        matches = matching[padded[row]]
         for place in range(min(last, len(roles)), max(first, 0) - 1, -1):
-            to_go.setdefault((row, place), min(moves(row, place), default=(inf,))[0])
-
-    if to_go.get((0, 0), inf) > limit:
+            matched, inserted = below[place + 1] + matches[place][0], own[place + 1] + inserting[place][0]
+            own[place] = min(own[place], matched, inserted, below[place] + DELETE_COST)
+    if to_go[0][0] > limit:
         return None
-    cell, audit = (0, 0), []
-    while cell != (len(symbols), len(roles)):
-        _, edit, cell = min(moves(*cell))
-        audit.append(edit)
-    return Alignment(to_go[0, 0], "".join(audit), roles)
+
+    row, place, audit = 0, 0, ""
+    while row < len(symbols) or place < len(roles):
+        for cost, edit, down, right in (deleting, inserting[place], matching[padded[row]][place]):
+            if cost + to_go[row + down][place + right] == to_go[row][place]:
+                row, place, audit = row + down, place + right, audit + edit
+                break
+    return Alignment(to_go[0][0], audit, roles)
 
 
 def best_alignment(symbols: str, entry: int = START, exit: int = END) -> Alignment | None:
