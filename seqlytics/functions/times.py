@@ -45,6 +45,11 @@ def to_epoch(time: ColumnLike) -> Column:
     return seconds_between(_epoch(), time)
 
 
+def utc_instant(utc_time: ColumnLike) -> Column:
+    """The zoned timestamp that a UTC wall-clock time names, as watermarks need it, whatever the session's zone."""
+    return F.timestamp_seconds((column(utc_time) - _epoch()).cast("decimal(20,6)"))
+
+
 def in_zone(utc_time: ColumnLike, zone: str) -> Column:
     """What the clocks of a named zone, such as 'America/New_York', show at a UTC time."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)

@@ -37,6 +37,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Tell whether a Spark write to ``path`` has committed."""
     return exists(spark, f"{path}/_SUCCESS")

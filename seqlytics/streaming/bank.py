@@ -10,8 +10,11 @@ from seqlytics.functions.numeric import flag, or_zero
 from seqlytics.functions.times import SECONDS_PER_DAY
 from seqlytics.plans.bank.journey import CASH_EVENTS, with_attributes
 from seqlytics.sources.outputs import Outputs
-from seqlytics.streaming.runner import FILES_PER_BATCH, SeenRows, read_arrivals, run_batches, with_identity
-from seqlytics.streaming.upserts import BUCKETS, DELETED, UpsertTable
+from seqlytics.sources.workspace import materialize, release
+from seqlytics.streaming.runner import FILES_PER_BATCH, first_arrivals, read_arrivals, work_off
+from seqlytics.streaming.upserts import DELETED, UpsertTable
+
+_PERIOD_SECONDS = 7 * SECONDS_PER_DAY
 
 SESSIONS_SCHEMA = (
     f"actor_id string, first_time bigint, last_time bigint, transactions bigint, amount double, {DELETED} boolean"
@@ -45,22 +48,20 @@ def session_changes(stored: DataFrame, pieces: DataFrame, max_gap: int) -> DataF
     timeline = Window.partitionBy("actor_id").orderBy("first_time")
     reached = F.max("last_time").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     merged = (
-        stored.withColumn("stored_start", F.col("first_time"))
+        stored.withColumn("stored_end", F.col("last_time"))
         .unionByName(pieces, allowMissingColumns=True)
         .withColumn("is_break", flag(F.col("first_time") - reached > max_gap))
         .withColumn("session_no", F.sum("is_break").over(timeline))
         .groupBy("actor_id", "session_no")
         .agg(
             *_combined(),
-            F.collect_list("stored_start").alias("stored_starts"),
-            F.bool_or(F.isnull("stored_start")).alias("changed"),
+            F.collect_list("stored_end").alias("stored_ends"),
+            F.bool_or(F.isnull("stored_end")).alias("changed"),
         )
     )
-    starts = merged.where("changed").withColumn(
-        "start", F.explode(F.array_union(F.array("first_time"), "stored_starts"))
-    )
-    superseded = F.col("start") != F.col("first_time")
-    return starts.withColumns({"first_time": F.col("start"), DELETED: superseded}).select(*stored.columns, DELETED)
+    ends = merged.where("changed").withColumn("end", F.explode(F.array_union(F.array("last_time"), "stored_ends")))
+    superseded = F.col("end") != F.col("last_time")
+    return ends.withColumns({"last_time": F.col("end"), DELETED: superseded}).select(*stored.columns, DELETED)
 
 
 def stream_bank_sessions(
@@ -71,20 +72,24 @@ def stream_bank_sessions(
     max_delay: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: float | None = None,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Work off the journey rows that have arrived, keeping a table of every customer's current sessions."""
+    """Work off the journey rows that have arrived, keeping a table of every customer's current sessions.
+
+    Sessions are filed under the week in which they end, so a batch reads back only as far as its oldest row reaches.
+    """
     out = Outputs(spark, out_dir)
-    journey = read_arrivals(spark, inbox, "bank_journey", files_per_batch)
-    transactions = with_identity(journey.where(F.col("event_name").isin(*CASH_EVENTS)), F.col("action_time"))
-    seen = SeenRows.of(transactions, out.path("seen_transactions"), max_delay, buckets)
-    schema = StructType.fromDDL(SESSIONS_SCHEMA)
-    sessions = UpsertTable(spark, out.path("sessions"), schema, ["actor_id", "first_time"], ["actor_id"], buckets)
+    cash = read_arrivals(spark, inbox, "bank_journey", files_per_batch).where(F.col("event_name").isin(*CASH_EVENTS))
+    transactions = first_arrivals(cash, F.col("action_time"), max_delay, "actor_id", "action_time", "attrs")
+    schema, period = StructType.fromDDL(SESSIONS_SCHEMA), f"last_time DIV {_PERIOD_SECONDS}"
+    sessions = UpsertTable(spark, out.path("sessions"), schema, ["actor_id", "last_time"], period)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with seen.new_among(batch.select("digest", "event_time", "actor_id", "action_time", "attrs"), batch_id) as new:
-            changes = session_changes(sessions.matching(new, batch_id), session_pieces(new, max_gap), max_gap)
-            sessions.upsert(changes, batch_id)
+        pieces = materialize(session_pieces(batch, max_gap))
+        reach = pieces.selectExpr(f"(min(first_time) - {max_gap}BD) DIV {_PERIOD_SECONDS}").first()[0]
+        if reach is not None:
+            nearby = sessions.since(reach, batch_id).join(pieces, "actor_id", "left_semi")
+            sessions.upsert(session_changes(nearby, pieces, max_gap), batch_id)
+        release(pieces)
 
-    run_batches(transactions, update, out, poll_seconds)
+    work_off({"sessions": transactions.writeStream.foreachBatch(update)}, out, poll_seconds)
     return sessions.read()

@@ -1,5 +1,6 @@
 """Live order bursts and parcel status.
 
+Digests of the rows and the running figures lie in Spark's state store, and a batch touches only its own keys.
 Unless a job is given a ``max_delay``, a row may come any time later and still counts, and counts once.
 """
 
@@ -8,47 +9,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlytics.functions.numeric import flag
 from seqlytics.functions.parsing import once, parse_time
 from seqlytics.functions.times import to_epoch
-from seqlytics.plans.parcels.brushing import MIN_ORDERS, hourly_orders, payments
-from seqlytics.plans.parcels.sequences import CONSIGN, SIGNED
-from seqlytics.session import run_together
-from seqlytics.sources.files import write_parquet
+from seqlytics.plans.parcels.brushing import MIN_ORDERS, payments
+from seqlytics.plans.parcels.sequences import CONSIGN, SIGNED, is_readable_scan
 from seqlytics.sources.outputs import Outputs
-from seqlytics.streaming.runner import FILES_PER_BATCH, SeenRows, read_arrivals, run_batches, with_identity
-from seqlytics.streaming.upserts import BUCKETS, UpsertTable
+from seqlytics.streaming.runner import FILES_PER_BATCH, append_to, first_arrivals, read_arrivals, work_off
+from seqlytics.streaming.upserts import UpsertTable
 
 _BURST_KEY = ["merchant_id", "buyer_id", "hour_start"]
 
 
-def step_statuses(steps: DataFrame) -> DataFrame:
-    """For each step, the status that its order would have if it had no other."""
+def parcel_statuses(steps: DataFrame) -> DataFrame:
+    """Per order: its latest step, its numbers of steps and failures, and when it was consigned and signed for."""
 
     def time_of(action: str) -> Column:
         return F.when(F.col("step_action") == action, F.col("step_at"))
 
-    return steps.select(
-        "order_id",
-        F.col("step_action").alias("current_action"),
-        F.col("step_at").alias("current_at"),
-        F.lit(1).alias("step_count"),
-        flag(F.col("step_action") == "FAILURE").alias("failures"),
-        time_of(CONSIGN).alias("consigned_at"),
-        time_of(SIGNED).alias("signed_at"),
-    )
-
-
-def merge_statuses(statuses: DataFrame) -> DataFrame:
-    """Per order: its latest step, its numbers of steps and failures, and when it was consigned and signed for."""
-    latest = F.max(F.struct("current_at", "current_action"))
-    return statuses.groupBy("order_id").agg(
-        latest["current_action"].alias("current_action"),
-        latest["current_at"].alias("current_at"),
-        F.sum("step_count").alias("step_count"),
-        F.sum("failures").alias("failures"),
-        F.min("consigned_at").alias("consigned_at"),
-        F.max("signed_at").alias("signed_at"),
+    latest = F.max(F.struct("step_at", "step_action"))
+    return steps.groupBy("order_id").agg(
+        latest["step_action"].alias("current_action"),
+        latest["step_at"].alias("current_at"),
+        F.count("*").alias("step_count"),
+        F.count(time_of("FAILURE")).alias("failures"),
+        F.min(time_of(CONSIGN)).alias("consigned_at"),
+        F.max(time_of(SIGNED)).alias("signed_at"),
     )
 
 
@@ -60,29 +45,17 @@ def stream_order_bursts(
     max_delay: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: float | None = None,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Work off the orders that have arrived, keeping one alert per merchant, buyer and hour with a burst."""
     out = Outputs(spark, out_dir)
     orders = read_arrivals(spark, inbox, "parcel_orders", files_per_batch)
-    paid = with_identity(payments(orders).dropna(), to_epoch("hour_start"))
-    seen = SeenRows.of(paid, out.path("seen_orders"), max_delay, buckets)
-    hours, alerts = (
-        UpsertTable(spark, out.path(name), hourly_orders(paid).schema, _BURST_KEY, _BURST_KEY, buckets)
-        for name in ("hours", "alerts")
+    paid = first_arrivals(payments(orders).dropna(), to_epoch("hour_start"), max_delay)
+    hours = paid.groupBy(*_BURST_KEY, "event_time").agg(
+        F.count("*").alias("order_count"), F.min("paid_at").alias("first_paid"), F.max("paid_at").alias("last_paid")
     )
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with seen.new_among(batch, batch_id) as new:
-            parts = hourly_orders(new).union(hours.matching(new, batch_id)).groupBy(*_BURST_KEY)
-            totals = parts.agg(F.sum("order_count"), F.min("first_paid"), F.max("last_paid")).toDF(*hours.schema.names)
-            run_together(
-                spark,
-                lambda: hours.upsert(totals, batch_id),
-                lambda: alerts.upsert(totals.where(F.col("order_count") >= min_orders), batch_id),
-            )
-
-    run_batches(paid, update, out, poll_seconds)
+    bursts = hours.where(F.col("order_count") >= min_orders).drop("event_time")
+    alerts = UpsertTable(spark, out.path("alerts"), bursts.schema, _BURST_KEY)
+    work_off({"alerts": alerts.follow(bursts)}, out, poll_seconds)
     return alerts.read()
 
 
@@ -93,29 +66,14 @@ def stream_parcel_status(
     max_delay: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: float | None = None,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Work off the scans that have arrived, keeping each order's status current and setting unreadable scans aside."""
     out = Outputs(spark, out_dir)
-    arrivals = read_arrivals(spark, inbox, "parcel_steps", files_per_batch)
-    scans = with_identity(arrivals.withColumn("step_at", once(parse_time("step_time"))), to_epoch("step_at"))
-    seen = SeenRows.of(scans, out.path("seen_scans"), max_delay, buckets)
-    schema = merge_statuses(step_statuses(scans)).schema
-    status = UpsertTable(spark, out.path("status"), schema, ["order_id"], ["order_id"], buckets)
-    readable = F.isnotnull("step_action") & F.isnotnull("step_at")
-
-    def update_status(batch: DataFrame, batch_id: int) -> None:
-        steps = batch.where(readable).select("digest", "event_time", "order_id", "step_action", "step_at")
-        with seen.new_among(steps, batch_id) as new:
-            status.upsert(merge_statuses(step_statuses(new).union(status.matching(new, batch_id))), batch_id)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        unreadable = batch.where(~readable).select(*arrivals.columns)
-        run_together(
-            spark,
-            lambda: update_status(batch, batch_id),
-            lambda: write_parquet(unreadable, out.path(f"unreadable_scans/batch={batch_id}"), replace=True),
-        )
-
-    run_batches(scans, update, out, poll_seconds)
-    return status.read()
+    scans = read_arrivals(spark, inbox, "parcel_steps", files_per_batch)
+    timed = scans.withColumn("step_at", once(parse_time("step_time"))).dropna(subset=["step_at", "step_action"])
+    steps = first_arrivals(timed, to_epoch("step_at"), max_delay, "order_id", "step_action", "step_at")
+    statuses, unreadable = parcel_statuses(steps), scans.where(~is_readable_scan())
+    table = UpsertTable(spark, out.path("status"), statuses.schema, ["order_id"])
+    writers = {"status": table.follow(statuses), "unreadable": append_to(unreadable, out.path("unreadable_scans"))}
+    work_off(writers, out, poll_seconds)
+    return table.read()

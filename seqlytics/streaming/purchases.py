@@ -7,27 +7,27 @@ from pyspark.sql import functions as F
 
 from seqlytics.functions.times import to_epoch
 from seqlytics.plans.audience.log import PAGE_HITS, paid_checkouts
+from seqlytics.sources.files import read_parquet
 from seqlytics.sources.outputs import Outputs
-from seqlytics.streaming.runner import FILES_PER_BATCH, SeenRows, read_arrivals, run_batches, with_identity
-from seqlytics.streaming.upserts import BUCKETS, UpsertTable
+from seqlytics.streaming.runner import FILES_PER_BATCH, append_to, first_arrivals, read_arrivals, work_off
 
 _MOMENT = ["session_id", "purchase_time"]
 
 
-def both_sides(hits: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The page hits and the paid checkouts in one table, each as its session, its time and a ``page`` or ``sale``."""
+def match_purchases(hits: DataFrame, purchases: DataFrame, max_delay: str | None = None) -> DataFrame:
+    """The paid checkouts of one stream with the page hits of another that have the same session and time.
+
+    Each side is made distinct first. Their pairs then are too, and copies never pile up under one key of the join.
+    """
+    sales = paid_checkouts(purchases).select(*_MOMENT, "user_id", "ec_id", "purchase_value", "num_items")
     pages = hits.where(F.col("hit_type").isin(*PAGE_HITS)).select(
-        "session_id", F.col("start_time").alias("purchase_time"), F.struct("hit_type", "page_url").alias("page")
+        "session_id", F.col("start_time").alias("purchase_time"), "hit_type", "page_url"
     )
-    sale = F.struct("user_id", "ec_id", "purchase_value", "num_items").alias("sale")
-    sides = pages.unionByName(paid_checkouts(purchases).select(*_MOMENT, sale), allowMissingColumns=True)
-    return sides.where(F.isnotnull("session_id"))
-
-
-def pair_up(with_sales: DataFrame, with_pages: DataFrame) -> DataFrame:
-    """The sales of one table of ``both_sides`` with the pages of another that have the same session and time."""
-    sales = with_sales.where(F.isnotnull("sale")).select(*_MOMENT, "sale.*")
-    return sales.join(with_pages.where(F.isnotnull("page")).select(*_MOMENT, "page.*"), _MOMENT)
+    sales, pages = (
+        first_arrivals(side.dropna(subset=_MOMENT), to_epoch("purchase_time"), max_delay) for side in (sales, pages)
+    )
+    # Spark forgets a joined row only if the column with the watermark is a key of the join.
+    return sales.join(pages, [*_MOMENT, "event_time"] if max_delay else _MOMENT).drop("event_time")
 
 
 def stream_purchase_match(
@@ -38,23 +38,10 @@ def stream_purchase_match(
     max_delay: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: float | None = None,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Work off the hits and checkouts that have arrived, adding each new match to a table exactly once.
-
-    Each side is made distinct first. Their pairs then are too, and copies never pile up under one key of a join.
-    """
+    """Work off the hits and checkouts that have arrived, adding each new match to a table exactly once."""
     out = Outputs(spark, out_dir)
     hits = read_arrivals(spark, hits_inbox, "ad_log", files_per_batch)
-    sides = both_sides(hits, read_arrivals(spark, purchases_inbox, "ad_purchases", files_per_batch))
-    rows = with_identity(sides, to_epoch("purchase_time"))
-    seen = SeenRows.of(rows, out.path("seen_rows"), max_delay, buckets, sides.columns, _MOMENT)
-    matches = UpsertTable(spark, out.path("matches"), pair_up(rows, rows).schema, (), _MOMENT, buckets)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with seen.new_among(batch, batch_id) as new:
-            earlier = seen.table.matching(new, batch_id)
-            matches.upsert(pair_up(new, new.unionByName(earlier)).union(pair_up(earlier, new)), batch_id)
-
-    run_batches(rows, update, out, poll_seconds)
-    return matches.read()
+    matches = match_purchases(hits, read_arrivals(spark, purchases_inbox, "ad_purchases", files_per_batch), max_delay)
+    work_off({"matches": append_to(matches, out.path("matches"))}, out, poll_seconds)
+    return read_parquet(spark, out.path("matches"), matches.schema)

@@ -1,94 +1,112 @@
-"""Reading arriving files as a stream, telling new rows from repeated ones, and working off what has arrived."""
+"""Reading arriving files as a stream, dropping repeated rows, and working off what has arrived."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from threading import Lock
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from seqlytics.session import with_settings
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.tables import SCHEMAS
-from seqlytics.sources.workspace import materialize, release
-from seqlytics.streaming.upserts import UpsertTable
 
 FILES_PER_BATCH = 1000
 
+STATE_SETTINGS = {
+    # State lies on the executors' disks and not in their heaps, and a batch saves only what it has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A busy user's rows become a few sessions in every task before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
-def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox)
+_REPORT_SECONDS = 5
 
+# A query copies the session's settings when it starts, so jobs in other threads must wait for that.
+_STARTING = Lock()
 
-def with_identity(rows: DataFrame, epoch_seconds: Column) -> DataFrame:
-    """Add a 128-bit ``digest`` of the whole row, and its ``event_time``."""
-    digest = F.unhex(F.md5(F.to_json(F.struct(*rows.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})))
-    return rows.withColumns({"digest": digest, "event_time": epoch_seconds})
 
+class BatchReport(NamedTuple):
+    """What a batch of a query has read, what it has left in the state store, and what came behind the watermark."""
 
-@dataclass(frozen=True)
-class SeenRows:
-    """The digests of the rows that a stream has brought, and any other columns that are ``remembered``.
+    query: str
+    batch_id: int
+    rows_read: int
+    state_rows: int
+    rows_dropped: int
+
+
+def read_arrivals(
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that arrive under a folder, oldest first, as a stream with the table's declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 
-    With a ``max_delay`` such as '30 days', rows that much older than the newest one before their batch are
-    dropped, and forgotten in time. Without one no row is ever too late, and every distinct row leaves its digest.
-    """
 
-    table: UpsertTable
-    max_delay: str | None
-
-    @classmethod
-    def of(
-        cls,
-        stream: DataFrame,
-        path: str,
-        max_delay: str | None,
-        buckets: int,
-        remembered: Sequence[str] = (),
-        bucket_by: Sequence[str] = ("digest",),
-    ) -> SeenRows:
-        schema = stream.select("digest", "event_time", *remembered).schema
-        return cls(UpsertTable(stream.sparkSession, path, schema, (), bucket_by, buckets), max_delay)
-
-    def _in_time(self, batch_id: int) -> Column:
-        if self.max_delay is None:
-            return F.lit(True)
-        delay = F.expr(f"INTERVAL {self.max_delay}").cast("interval second").cast("bigint")
-        horizon = self.table.read(batch_id).agg(F.max("event_time") - delay).first()[0]
-        return F.lit(True) if horizon is None else F.col("event_time") >= horizon
-
-    @contextmanager
-    def new_among(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """The stored distinct rows of a batch that no earlier one brought. They are recorded during the block."""
-        in_time = self._in_time(batch_id)
-        distinct = materialize(batch.where(in_time).distinct())
-        known = self.table.matching(distinct, batch_id).select("digest")
-        new = materialize(distinct.join(known, "digest", "left_anti")) if batch_id else distinct
-        with ThreadPoolExecutor(1) as pool:
-            record = inheritable_thread_target(batch.sparkSession)(self.table.upsert)
-            recording = pool.submit(record, new, batch_id, in_time)
-            yield new
-            recording.result()
-        release(distinct, new)
-
-
-def run_batches(
-    stream: DataFrame, update: Callable[[DataFrame, int], None], out: Outputs, poll_seconds: float | None
+def first_arrivals(rows: DataFrame, epoch_seconds: Column, max_delay: str | None, *kept: str) -> DataFrame:
+    """The ``kept`` columns, or all, of each distinct row when it first comes. The state holds a 128-bit digest of it.
+
+    With a ``max_delay`` such as '30 days', rows that much older than the newest are dropped and their digests
+    forgotten, and ``event_time`` carries the watermark on. Without one it is null, and no row is ever too late.
+    """
+    digest = F.unhex(F.md5(F.to_json(F.struct(*rows.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})))
+    event_time = F.timestamp_seconds(epoch_seconds) if max_delay else F.lit(None).cast("timestamp")
+    known = rows.select(*(kept or rows.columns), digest.alias("digest"), event_time.alias("event_time"))
+    timed = known.withWatermark("event_time", max_delay) if max_delay else known
+    return timed.dropDuplicates(["digest", "event_time"]).drop("digest")
+
+
+def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
+    """Add each row to a Parquet table exactly once. Spark's readers see only the files of finished batches."""
+    return rows.writeStream.format("parquet").outputMode("append").option("path", path)
+
+
+def _reports(name: str, query: StreamingQuery, after_batch: int) -> list[BatchReport]:
+    return [
+        BatchReport(
+            name,
+            progress.batchId,
+            progress.numInputRows,
+            sum(state.numRowsTotal for state in progress.stateOperators),
+            sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+        )
+        for progress in query.recentProgress
+        if progress.batchId > after_batch and "addBatch" in progress.durationMs
+    ]
+
+
+def work_off(
+    writers: Mapping[str, DataStreamWriter],
+    out: Outputs,
+    poll_seconds: float | None = None,
+    on_batches: Callable[[list[BatchReport]], None] | None = None,
 ) -> None:
-    """Call ``update`` with every batch and its number until all files that have arrived are done.
+    """Run the named queries side by side until all files that have arrived are done.
 
-    With ``poll_seconds`` it goes on looking for new files that often, until it is stopped or fails. The
-    progress is kept under ``out``, so the next call goes on where this one ended.
+    With ``poll_seconds`` they go on looking for new files that often, until one is stopped or fails. Progress and
+    state are kept under ``out``, so the next call goes on where this one ended. The state is spread over as many
+    partitions as ``spark.sql.shuffle.partitions`` names at the first call.
     """
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", out.path("progress"))
-    query = writer.trigger(**trigger).start()
+    running, reported = {}, dict.fromkeys(writers, -1)
     try:
-        query.awaitTermination()
+        with _STARTING, with_settings(out.spark, STATE_SETTINGS):
+            for name, writer in writers.items():
+                running[name] = writer.trigger(**trigger).start(checkpointLocation=out.path(f"progress/{name}"))
+        while running and (poll_seconds is None or len(running) == len(writers)):
+            for name, query in list(running.items()):
+                if query.awaitTermination(_REPORT_SECONDS):
+                    del running[name]
+                if on_batches and (reports := _reports(name, query, reported[name])):
+                    reported[name] = reports[-1].batch_id
+                    on_batches(reports)
     finally:
-        query.stop()
+        for query in running.values():
+            query.stop()

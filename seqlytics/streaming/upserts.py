@@ -4,80 +4,57 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from seqlytics.operators.bounded import small_table
 from seqlytics.operators.ranking import first_per_group
-from seqlytics.sources.files import read_parquet, write_parquet
-from seqlytics.sources.workspace import matching_paths
+from seqlytics.sources.workspace import make_dir, matching_paths
 
 DELETED = "deleted"
-BUCKETS = 8
-
-
-def segments(batches: int) -> list[int]:
-    """The segments that hold the first so many batches: one for each binary digit 1 of that number."""
-    return [batches, *segments(batches & (batches - 1))] if batches else []
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Each batch writes one segment, cut into ``buckets`` by a hash of ``bucket_by``, and a key's newest row counts.
-
-    Segments are compacted like the digits of a binary counter: the second batch takes in the first, the fourth
-    the three before it, and so on. After n batches a lookup therefore opens at most log2(n) + 1 segments, and in
-    those only the buckets that it touches. A segment depends on nothing but its batch and earlier segments, so
-    replaying a batch writes the same rows again. Older segments than ``segments`` lists are never read again, and
-    are left to the owner's retention rules.
+    """Each batch adds the rows that it has changed, and a key's newest row counts.
 
-    Without ``keys`` every row stays. If the schema has a ``deleted`` column, a row in which it is true removes
-    its key. The number of buckets must not change in the life of a table.
+    A batch never rewrites older rows, so its work does not grow with the table, and replaying it writes the same
+    folders again. Readers see only whole batches. If the schema has a ``deleted`` column, a row in which it is true
+    removes its key. ``period`` is an SQL expression of the keys that partitions the table for ``since``.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    bucket_by: Sequence[str]
-    buckets: int = BUCKETS
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), self.buckets).cast("int")
-
-    def _versions(self, numbers: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema.toNullable().toDDL()}, batch bigint, bucket int"
-        scans = (read_parquet(self.spark, f"{self.path}/up-to-{number}", schema) for number in numbers)
-        return reduce(DataFrame.union, scans, small_table(self.spark, [], schema))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_group(versions, self.keys, [F.desc("batch")]) if self.keys else versions
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        newest = self._newest(versions).select(*self.schema.names)
-        return newest.where(~F.col(DELETED)).drop(DELETED) if DELETED in self.schema.names else newest
-
-    def upsert(self, changes: DataFrame, batch_id: int, keep: Column | None = None) -> None:
-        """Write a batch's rows; every batch must, even without any. Compaction drops the rows that fail ``keep``."""
-        rows = changes.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("batch"))
-        rows = rows.withColumn("bucket", self._bucket())
-        if absorbed := sorted(set(segments(batch_id)) - set(segments(batch_id + 1))):
-            rows = self._newest(rows.union(self._versions(absorbed))).where(F.lit(True) if keep is None else keep)
-        segment = f"{self.path}/up-to-{batch_id + 1}"
-        write_parquet(rows.hint("rebalance", "bucket"), segment, partition_by=["bucket"], replace=True)
-
-    def matching(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """The table's rows before a batch that agree with any of the given rows in ``bucket_by``."""
-        touched = [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()] if batch_id else []
-        versions = self._versions(segments(batch_id)).where(F.col("bucket").isin(touched))
-        return self._current(versions.join(rows.select(*self.bucket_by), list(self.bucket_by), "left_semi"))
-
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The current row of every key, or its row as it stood before a batch."""
-        if before_batch is None:
-            written = matching_paths(self.spark, f"{self.path}/up-to-*/_SUCCESS")
-            before_batch = max((int(path.split("/")[-2].removeprefix("up-to-")) for path in written), default=0)
-        return self._current(self._versions(segments(before_batch)))
+    period: str = "0"
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        rows = changes.selectExpr(*self.schema.names, f"{self.period} AS period", f"{batch_id} AS batch")
+        writer = rows.hint("rebalance", "period").write.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy("period", "batch").parquet(self.path)
+        make_dir(self.spark, f"{self.path}/_finished/batch={batch_id}")
+
+    def follow(self, aggregates: DataFrame) -> DataStreamWriter:
+        """Keep the table equal to a streaming aggregation by its keys."""
+        return aggregates.writeStream.outputMode("update").foreachBatch(self.upsert)
+
+    def _numbered(self, pattern: str) -> dict[int, str]:
+        return {int(path.rsplit("=", 1)[1]): path for path in matching_paths(self.spark, f"{self.path}/{pattern}=*")}
+
+    def since(self, first_period: float, before_batch: int) -> DataFrame:
+        """The rows from a period on, as they stood before a batch. No earlier period is opened."""
+        schema = f"{self.schema.toNullable().toDDL()}, period bigint, batch bigint"
+        folders = [path for period, path in self._numbered("period").items() if period >= first_period]
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        versions = reader.parquet(*folders) if folders else small_table(self.spark, [], schema)
+        newest = first_per_group(versions.where(F.col("batch") < before_batch), self.keys, [F.desc("batch")])
+        current = newest.select(*self.schema.names)
+        return current.where(~F.col(DELETED)).drop(DELETED) if DELETED in self.schema.names else current
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self.since(float("-inf"), max(self._numbered("_finished/batch"), default=-1) + 1)

@@ -10,7 +10,10 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seqlytics.operators.bounded import small_table
@@ -36,6 +39,14 @@ def folder_of(spark: SparkSession, folder: Path, **records: Iterable[dict]) -> s
     return str(folder)
 
 
+def drop_file(inbox: Path, name: str, records: list[dict], number: int) -> None:
+    """Let a file of a table arrive in a stream's inbox. Streams take the files in the order of their numbers."""
+    inbox.mkdir(exist_ok=True)
+    path = inbox / f"{number}.parquet"
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))), path)
+    os.utime(path, (1_600_000_000 + number,) * 2)
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples."""
     return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_order)

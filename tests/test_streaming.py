@@ -1,16 +1,23 @@
 """Streaming jobs with late rows, repeats across batches, restarts and replayed batches."""
 
 import json
+import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor, wait
-from datetime import datetime
+from datetime import datetime, timedelta
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
+from seqlytics.session import map_together
 from seqlytics.streaming import bank, parcels, purchases
 from seqlytics.streaming.upserts import UpsertTable
-from tests.support import assert_rows, rows, table
+from tests.support import assert_rows, drop_file, rows, table
 
 DAY = 86_400
+PAID = {"user_id": "u", "currency": "TWD", "purchase_value": 5.0, "num_items": "2"}
 
 
 @pytest.fixture
@@ -96,7 +103,7 @@ def test_either_side_of_a_match_may_come_first(spark, deliver, tmp_path, max_del
     for seen, paid in ((["late", None], ["early", None]), (["early", "late"], ["late", "early"])):
         hits = deliver("ad_log", [{"session_id": name, "start_time": times[name]} for name in seen], hit_type="track")
         records = [{"session_id": name, "purchase_time": times[name]} for name in paid]
-        checkouts = deliver("ad_purchases", records, user_id="u", currency="TWD", purchase_value=5.0, num_items="2")
+        checkouts = deliver("ad_purchases", records, **PAID)
         matches = purchases.stream_purchase_match(spark, hits, checkouts, f"{tmp_path}/out", max_delay)
     assert rows(matches, "session_id", "num_items") == [("early", 2.0), ("late", 2.0)]
 
@@ -114,13 +121,62 @@ def test_a_max_delay_drops_only_rows_that_come_later_than_that(spark, deliver, t
     assert rows(bank.stream_bank_sessions(spark, journey, f"{tmp_path}/sessions", **options), "transactions") == [(3,)]
 
 
-def test_lookups_open_few_files_however_many_batches_came_before(spark, tmp_path):
-    def batch_of(key: int, value: int):
-        return table(spark, "key int, value int", [{"key": key, "value": value}])
-
-    latest = UpsertTable(spark, str(tmp_path), batch_of(0, 0).schema, ["key"], ["key"], buckets=2)
-    for batch_id in range(50):
-        latest.upsert(batch_of(batch_id % 7, batch_id), batch_id)
-    assert max(len(latest.read(before_batch).inputFiles()) for before_batch in range(51)) <= 10
-    assert rows(latest.read()) == sorted((batch_id % 7, batch_id) for batch_id in range(43, 50))
-    assert rows(latest.matching(batch_of(3, 0), 31)) == [(3, 24)]
+def test_the_rows_read_per_batch_do_not_grow_with_history(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    for week in range(10):
+        numbers, time = range(1000 * week, 1000 * week + 1000), datetime(2019, 1, 1) + timedelta(weeks=week)
+        arrivals = {
+            "bank_journey": [
+                {"actor_id": str(number % 300), "action_time": number * 604, "event_name": "atm_transaction"}
+                for number in numbers
+            ],
+            "parcel_orders": [
+                {"order_id": number, "merchant_id": 1, "buyer_id": number % 250, "pay_timestamp": str(time)}
+                for number in numbers
+            ],
+            "parcel_steps": [
+                {"order_id": number % 1500, "step_action": "GOT", "step_time": str(time)} for number in numbers
+            ],
+            "ad_log": [{"session_id": str(number), "start_time": time, "hit_type": "track"} for number in numbers],
+            "ad_purchases": [{"session_id": str(number), "purchase_time": time, **PAID} for number in numbers],
+        }
+        for name, records in arrivals.items():
+            drop_file(tmp_path / name, name, records, week)
+
+    scanned = defaultdict(list)
+
+    def counting(reader, *paths, parquet=DataFrameReader.parquet):
+        scan = parquet(reader, *paths)
+        if name := re.search(r"/out_(\w+)/", paths[0]):
+            scanned[name[1]].append(sum(pq.read_metadata(urlparse(path).path).num_rows for path in scan.inputFiles()))
+        return scan
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting)
+    jobs = {
+        "sessions": (bank.stream_bank_sessions, "bank_journey"),
+        "bursts": (parcels.stream_order_bursts, "parcel_orders"),
+        "status": (parcels.stream_parcel_status, "parcel_steps"),
+        "matches": (purchases.stream_purchase_match, "ad_log", "ad_purchases"),
+    }
+
+    def run(name: str) -> int:
+        job, *inboxes = jobs[name]
+        return job(spark, *(f"{tmp_path}/{own}" for own in (*inboxes, f"out_{name}")), files_per_batch=1).count()
+
+    assert map_together(spark, run, jobs) == [10_000, 2500, 1500, 10_000]
+    # A job's last scan is that of its result.
+    assert [len(scanned[name]) for name in jobs] == [10, 1, 1, 1]
+    assert max(scanned["sessions"][:-1]) <= 1010
+
+
+def test_readers_see_the_newest_row_of_finished_batches_only(spark, tmp_path):
+    def batch_of(*pairs: tuple):
+        return table(spark, "key int, value int", [dict(zip(("key", "value"), pair)) for pair in pairs])
+
+    latest = UpsertTable(spark, str(tmp_path), batch_of().schema, ["key"], period="key DIV 10")
+    assert rows(latest.read()) == []
+    for batch_id, pairs in [(0, [(1, 0), (15, 0)]), (1, [(15, 1), (27, 1)]), (1, [(15, 1), (27, 1)]), (2, [])]:
+        latest.upsert(batch_of(*pairs), batch_id)
+    batch_of((1, 3)).write.parquet(f"{tmp_path}/period=0/batch=3")
+    assert rows(latest.read()) == [(1, 0), (15, 1), (27, 1)]
+    assert rows(latest.since(1, before_batch=1)) == [(15, 0)]
