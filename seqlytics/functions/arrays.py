@@ -39,7 +39,7 @@ def pad_left(values: ColumnLike, length: int | Column, filler: Column) -> Column
     return F.concat(F.array_repeat(filler, F.lit(length) - F.size(values)), last_entries(values, length))
 
 
-def count_of(values: ColumnLike, wanted: str) -> Column:
+def count_of(values: ColumnLike, wanted: object) -> Column:
     """How often a list holds a value."""
     return F.size(values) - F.size(F.array_remove(values, wanted))
 
