@@ -2,13 +2,13 @@
 
 The objective is the weighted sum of logistic losses plus half the squared, unscaled coefficients.
 Spark ML's solver rescales the features, after which rare ones make it take some two hundred passes.
-Newton's method takes fewer than ten, and its result does not depend on the partitioning.
+Newton's method takes about ten steps, and its result does not depend on the partitioning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqlytics.functions.arrays import array_sum
-from seqlytics.operators.bounded import as_lists, as_matrix, sum_over_batches
+from seqlytics.operators.bounded import as_lists, as_matrix, sum_in_chunks
 from seqlytics.sources.workspace import materialize, release
 
 _MAX_PASSES = 100
-_PAIRS_AT_ONCE = 2**22
+_PROBES = 64
 
 
 def _newton_step(
@@ -40,40 +40,87 @@ def _newton_step(
     return trial + move, step, np.minimum(objective, best), done
 
 
-def _sparse_derivatives(solution: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    """The loss's curvature matrix, with two more rows for its gradient and its value."""
-    width, counts = len(solution), pc.list_value_length(batch["indices"]).to_numpy().astype(np.int64)
-    row, first = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts) - counts
-    indices, values = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
-    labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
-    margins = np.bincount(row, values * solution[indices])
-    chances = (1 + np.tanh(margins / 2)) / 2
+class _Batch:
+    """Some sparse examples, with the loss and its derivatives at a solution."""
 
-    # Each entry meets the entries of its own row only, so the cost does not grow with the width.
-    curvature, scaled = np.zeros(width * width), values * (weights * chances * (1 - chances))[row]
-    for entries in np.array_split(np.arange(len(row)), 1 + counts @ counts // _PAIRS_AT_ONCE):
-        partners = counts[row[entries]]
-        left = np.repeat(entries, partners)
-        right = np.arange(len(left)) + np.repeat(first[row[entries]] - np.cumsum(partners) + partners, partners)
-        np.add.at(curvature, indices[left].astype(np.int64) * width + indices[right], scaled[left] * values[right])
-    gradient = np.bincount(indices, values * (weights * (chances - labels))[row], width)
-    loss = weights @ (np.logaddexp(0, margins) - labels * margins)
-    return np.vstack([curvature.reshape(width, width), gradient, np.full(width, loss)])
+    def __init__(self, solution: np.ndarray, batch: pa.RecordBatch):
+        self.width, self.rows = len(solution), pc.list_parent_indices(batch["indices"]).to_numpy()
+        self.indices, self.values = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
+        labels, weights, margins = batch["label"].to_numpy(), batch["weight"].to_numpy(), self._times(solution)
+        chances = (1 + np.tanh(margins / 2)) / 2
+        self.loss = weights @ (np.logaddexp(0, margins) - labels * margins)
+        self.slopes, self.bends = weights * (chances - labels), weights * chances * (1 - chances)
+
+    def _times(self, direction: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * direction[self.indices])
+
+    def _per_feature(self, per_row: np.ndarray, power: int = 1) -> np.ndarray:
+        return np.bincount(self.indices, self.values**power * per_row[self.rows], self.width)
+
+    def curvature_times(self, direction: np.ndarray) -> np.ndarray:
+        return self._per_feature(self.bends * self._times(direction))
+
+    def derivatives(self, probes: np.ndarray) -> np.ndarray:
+        """As rows: the loss, its gradient, the diagonal of its curvature, and the curvature times each probe."""
+        own = np.full(self.width, self.loss), self._per_feature(self.slopes), self._per_feature(self.bends, 2)
+        return np.vstack([*own, *map(self.curvature_times, probes)])
+
+
+def _preconditioner(diagonal: np.ndarray, probes: np.ndarray, images: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Inverts a stand-in for the curvature: exact along the probes (Nyström), and diagonal for what they leave."""
+    values, axes = np.linalg.eigh(probes @ images.T)
+    factor = (axes / np.sqrt(np.maximum(values, 1e-10 * values[-1] + 1e-300))).T @ images
+    rest = np.maximum(diagonal - np.square(factor).sum(axis=0), 1e-6 * diagonal + 1e-12)
+    core = np.linalg.inv(np.eye(len(factor)) + (factor / rest) @ factor.T)
+    return lambda vector: (vector - (core @ (factor @ (vector / rest))) @ factor) / rest
+
+
+def _conjugate_gradients(multiply: Callable, precondition: Callable, right_side: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system until the residual has fallen to a fifth."""
+    solution, residual, direction = np.zeros_like(right_side), right_side, precondition(right_side)
+    first_size = size = residual @ direction
+    while size > first_size / 25:
+        image = multiply(direction)
+        length = size / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        smoothed = precondition(residual)
+        direction, size = smoothed + direction * (residual @ smoothed) / size, residual @ smoothed
+    return solution
 
 
 def fit_ridge_logistic(examples: DataFrame, width: int) -> np.ndarray:
-    """The intercept and coefficients for ``features``, a vector, ``weight`` and ``label``, which takes both values."""
+    """The intercept and coefficients for ``features``, a vector, ``weight`` and ``label``, which takes both values.
+
+    The curvature matrix is never formed, so memory is linear in the width. Newton's equations are solved by conjugate
+    gradients, one pass for each product. A few probes, which turn towards the leading directions of the curvature
+    from step to step, keep those passes to one or two.
+    """
     vector = F.unwrap_udt("features")
     indices = F.coalesce(F.transform(vector["indices"], lambda index: index + 1), F.sequence(F.lit(1), F.lit(width)))
     with_intercept = {"indices": F.array_prepend(indices, 0), "values": F.array_prepend(vector["values"], 1.0)}
     sparse = materialize(examples.withColumns(with_intercept).select(*with_intercept, "label", "weight"))
-    trial, step, best = np.zeros((1, width + 1)), np.zeros((1, width + 1)), np.array([np.inf])
+    penalty, trial, step, best = np.append(0.0, np.ones(width)), np.zeros(width + 1), np.zeros(width + 1), np.inf
+    images = np.random.default_rng(0).standard_normal((_PROBES, width + 1))
+
+    def multiply(direction: np.ndarray) -> np.ndarray:
+        product = sum_in_chunks(sparse, lambda batch: _Batch(trial, batch).curvature_times(direction), trial.shape)
+        return product + penalty * direction
+
     for _ in range(_MAX_PASSES):
-        sums = sum_over_batches(sparse, partial(_sparse_derivatives, trial[0]), (width + 3, width + 1))[None]
-        trial, step, best, done = _newton_step(trial, step, best, sums[:, -1, 0], sums[:, -2], sums[:, :-2])
-        if done.all():
+        probes = np.linalg.qr(images.T).Q.T
+        shape = 3 + len(probes), width + 1
+        sums = sum_in_chunks(sparse, lambda batch: _Batch(trial, batch).derivatives(probes), shape)
+        objective = sums[0, 0] + trial**2 @ penalty / 2
+        gradient, diagonal = sums[1] + penalty * trial, sums[2] + penalty
+        if objective > best:
+            trial, step = trial + step / 2, step / 2
+            continue
+        precondition = _preconditioner(diagonal, probes, sums[3:])
+        step, best, images = _conjugate_gradients(multiply, precondition, gradient), objective, sums[3:] / diagonal
+        trial = trial - step
+        if gradient @ step < 1e-9 * objective:
             release(sparse)
-            return trial[0]
+            return trial
     raise RuntimeError("logistic regression did not converge")
 
 

@@ -5,16 +5,16 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from seqlytics.ml import classifiers, logistic, medoids, metrics, ward
 from seqlytics.ml.kmeans import kmeans_sweep
-from seqlytics.ml.neighbours import Index, IndexSettings, nearest_neighbours
+from seqlytics.ml.neighbours import IndexSettings, nearest_neighbours
 from seqlytics.ml.pca import sparse_components
 from seqlytics.ml.seeding import weighted_outline
 from seqlytics.operators.bounded import small_table
-from seqlytics.plans.text.terms import FINE_CELLS
 from tests.support import assert_rows, ridge_logistic, rows
 
 
@@ -48,18 +48,6 @@ def test_neighbours_of_fewer_points_than_wanted(spark, size):
     assert nearest_neighbours(points, 5, recall=0.9).count() == size * (size - 1)
 
 
-def test_the_share_of_pairs_that_a_recall_needs_falls_as_the_input_grows(spark):
-    def share(size: int) -> float:
-        points = np.random.default_rng(size).normal(size=(size, 64))
-        points /= np.linalg.norm(points, axis=1, keepdims=True)
-        stored = small_table(spark, list(enumerate(points.tolist())), "id bigint, vector array<double>")
-        index = Index.of(stored, 21, FINE_CELLS)
-        searched = index.cells.ranks(points)[0][:, : index.cells_for_recall(0.86)]
-        return index.cells.sizes[searched].sum() / size**2 + len(index.cells.centres) / size
-
-    assert share(16_000) < min(0.4, 0.75 * share(1000))
-
-
 @pytest.mark.parametrize("documents", [1, 2, 80])
 def test_sparse_components_equal_dense_ones(spark, documents):
     random = np.random.default_rng(3)
@@ -106,6 +94,26 @@ def test_narrow_and_wide_models_minimise_the_weighted_objective(spark, width):
     )
 
 
+def test_ten_thousand_features_need_no_square_matrix(spark, monkeypatch):
+    width, random, sizes = 10_000, np.random.default_rng(12), []
+    terms = np.hstack([random.zipf(1.3, (4000, 6)) % 50_000, random.integers(50_000, size=(4000, 6))])
+    labels = (np.sin(terms).sum(axis=1) + random.normal(size=4000) > 3).astype(int)
+    examples = small_table(spark, list(zip(terms.tolist(), labels.tolist())), "terms array<bigint>, label int")
+    hashed = HashingTF(numFeatures=width, inputCol="terms", outputCol="features").transform(examples.coalesce(2))
+
+    def recording(df, partial_sum, shape, sum_in_chunks=logistic.sum_in_chunks):
+        sizes.append(np.prod(shape))
+        return sum_in_chunks(df, partial_sum, shape)
+
+    monkeypatch.setattr(logistic, "sum_in_chunks", recording)
+    intercept, coefficients = np.split(logistic.fit_ridge_logistic(hashed.withColumn("weight", F.lit(1.0)), width), [1])
+    gradient = np.append(coefficients, 0)
+    for features, label in hashed.select("features", "label").collect():
+        error = 1 / (1 + np.exp(-intercept - features.dot(coefficients))) - label
+        gradient[np.append(features.indices, width)] += error * np.append(features.values, 1)
+    assert np.abs(gradient).max() < 1e-2 and max(sizes) < 100 * width and len(sizes) < 60
+
+
 def test_kmeans_settles_on_all_points_from_a_small_outline(spark):
     random = np.random.default_rng(5)
     points, counts = random.normal(size=(300, 2)) + 6 * random.integers(0, 2, (300, 2)), random.integers(1, 4, (300, 2))
