@@ -13,14 +13,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqlytics.functions.arrays import count_of
 from seqlytics.functions.numeric import exact_sum, ratio_or_zero, stable_uniform
 from seqlytics.ml.seeding import weighted_outline
-from seqlytics.operators.bounded import small_table
+from seqlytics.operators.bounded import collect_at_most, small_table
 from seqlytics.operators.ranking import top_k
-from seqlytics.operators.tiles import Measure, distance_sums, distances_to
+from seqlytics.operators.tiles import Measure, candidate_sums, distance_sums, distances_to
 from seqlytics.sources.workspace import materialize, release
 
 _MAX_PASSES = 100
+_MAX_BINS = 1_000_000
 
 Medoids = dict[int, list[int]]
 
@@ -73,6 +75,39 @@ def finalist_sums(members: DataFrame, measure: Measure, jurors: int = 200, final
     return sums.join(names, ["cluster", "place"])
 
 
+def challenger_sums(losses: np.ndarray, slack: float, members: DataFrame, measure: Measure) -> DataFrame:
+    """Proves that no medoid's sum is more than ``slack`` above the best, or finds the members that show it is.
+
+    It is for edit distances over ``codes`` in which getting rid of a state costs at least its entry of ``losses``.
+    That bounds a member's sum from below by its counts of each state and its cluster's histograms of such counts.
+    Only the members whose bound leaves it open are measured. The medoid's own sum is returned less the slack.
+    """
+    counts = F.array(*(count_of("codes", state) for state in range(len(losses))))
+    counted = members.withColumn("counts", counts)
+    cells = counted.select("cluster", "weight", F.posexplode("counts").alias("state", "count"))
+    histograms = collect_at_most(cells.groupBy("cluster", "state", "count").sum("weight"), _MAX_BINS, "state counts")
+    bins = {name: own.to_numpy()[:, 1:].T for name, own in pd.DataFrame(histograms).groupby(0)}
+
+    def least_sums(clusters: pd.Series, counts: pd.Series) -> pd.Series:
+        bounds = pd.Series(0.0, clusters.index)
+        for name, own in counts.groupby(clusters):
+            state, count, weight = bins[name]
+            surplus = np.stack(own)[:, state] - count
+            sides = ((losses[state] * np.maximum(gap, 0) - gap) @ weight for gap in (surplus, -surplus))
+            bounds[own.index] = np.maximum(*sides)
+        return bounds
+
+    present = members.groupBy("cluster").agg(
+        F.max(F.when(F.col("is_medoid"), F.col("id"))).alias("id"),
+        (exact_sum(F.expr("distance * weight")) / (1 + slack)).alias("sum"),
+    )
+    bounded = counted.withColumn("bound", F.pandas_udf(least_sums, "double")("cluster", "counts"))
+    hopeful = bounded.join(present.drop("id"), "cluster").where("bound < sum").select(*members.columns)
+    weighted = members.withColumn("memberships", F.array("weight"))
+    measured = candidate_sums(materialize(hopeful), weighted, "id", "cluster", lambda _: measure)
+    return measured.drop("group").union(present)
+
+
 def _start(items: DataFrame, measure: Measure, ks: Sequence[int], per_pass: int) -> Medoids:
     """In an outline of all items, add the most useful medoid for each k and then try to replace each in turn."""
     outline = weighted_outline(items, "id", measure, max(per_pass, *ks))
@@ -126,7 +161,7 @@ def _best_medoids(members: DataFrame, changed: dict[int, tuple], measure: Measur
     rows = [(cluster, *present) for cluster, present in changed.items()]
     clusters = F.broadcast(small_table(members.sparkSession, rows, "cluster bigint, k int, medoid bigint"))
     own = members.join(clusters, ["k", "medoid"]).withColumn("is_medoid", F.col("id") == F.col("medoid"))
-    sums = search(own.drop("k", "medoid", "distance", "next_distance"), measure).join(clusters, "cluster")
+    sums = search(own.drop("k", "medoid", "next_distance"), measure).join(clusters, "cluster")
     is_other = F.col("id") != F.col("medoid")
     cost = F.round(F.col("sum") * F.when(is_other, 1).otherwise(1 - 1e-12), 10)
     return dict(sums.groupBy("cluster").agg(F.min_by("id", F.struct(cost, is_other, "id"))).collect())
@@ -136,27 +171,35 @@ def kmedoids_sweep(
     items: DataFrame,
     measure: Measure,
     ks: Sequence[int],
-    search: CentreSearch = all_member_sums,
+    searches: Sequence[CentreSearch] = (all_member_sums,),
     drawn_per_pass: int = 100,
 ) -> DataFrame:
     """The stored items with their ``nearest`` medoids for each k, which ``memberships`` turns into rows.
 
     Assigning and re-centring alternate over all items until no medoid changes. A cluster is known by a
-    fingerprint of its members, so one that recurs in a later pass or under another k is not searched again. No k
-    may exceed the number of items.
+    fingerprint of its members, so one that recurs in a later pass or under another k is not searched again. Each of
+    the ``searches`` takes over when the one before it has settled. No k may exceed the number of items.
     """
-    medoids, best_of = _start(items, measure, ks, drawn_per_pass), {}
+    medoids, assigned = _start(items, measure, ks, drawn_per_pass), None
+    for search in searches:
+        medoids, assigned = _settle(items, measure, medoids, search, assigned or _assign(items, measure, medoids))
+    return assigned
+
+
+def _settle(
+    items: DataFrame, measure: Measure, medoids: Medoids, search: CentreSearch, assigned: DataFrame
+) -> tuple[Medoids, DataFrame]:
+    best_of = {}
     for _ in range(_MAX_PASSES):
-        assigned = _assign(items, measure, medoids)
         members = memberships(assigned)
         clusters = sorted(members.groupBy("k", "medoid").agg(F.bit_xor(F.xxhash64("id"))).collect())
         if changed := {cluster: (k, medoid) for k, medoid, cluster in clusters if cluster not in best_of}:
             best_of |= _best_medoids(members, changed, measure, search)
-        improved = {k: sorted(best_of[cluster] for own, _, cluster in clusters if own == k) for k in ks}
+        improved = {k: sorted(best_of[cluster] for own, _, cluster in clusters if own == k) for k in medoids}
         if improved == medoids:
-            return assigned
-        medoids = improved
+            return medoids, assigned
         release(assigned)
+        medoids, assigned = improved, _assign(items, measure, improved)
     raise RuntimeError(f"k-medoids did not settle within {_MAX_PASSES} passes")
 
 
@@ -194,20 +237,23 @@ def silhouettes(members: DataFrame) -> DataFrame:
     return members.groupBy("k").agg((exact_sum(F.col("width") * F.col("weight")) / F.sum("weight")).alias("silhouette"))
 
 
-def best_clustering(items: DataFrame, measure: Measure, max_clusters: int, exact: bool) -> tuple[DataFrame, DataFrame]:
+def best_clustering(
+    items: DataFrame, measure: Measure, max_clusters: int, proof: CentreSearch | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Each item's ``medoid`` and ``distance`` under the ``k`` with the best ``silhouette``, and that of every k.
 
-    Exact medoids and silhouettes take work that is quadratic in the items; the others take linear work.
+    Exact medoids and silhouettes take work that is quadratic in the items. With a ``proof`` such as
+    ``challenger_sums``, the medoids settle by linear work before it checks them, and silhouettes compare medoids only.
     """
     most = min(max_clusters, items.count())
     ks = range(min(2, most), most + 1)
     if not most:
         schema = "id bigint, weight bigint, k int, medoid bigint, distance double, width double"
         members = small_table(items.sparkSession, [], schema)
-    elif exact:
-        members = exact_widths(kmedoids_sweep(items, measure, ks), measure)
+    elif proof:
+        members = medoid_widths(kmedoids_sweep(items, measure, ks, [finalist_sums, proof]))
     else:
-        members = medoid_widths(kmedoids_sweep(items, measure, ks, finalist_sums))
+        members = exact_widths(kmedoids_sweep(items, measure, ks), measure)
     tried = materialize(silhouettes(members))
     best = members.join(tried.orderBy(F.desc("silhouette"), "k").limit(1), "k")
     return best.select("id", "medoid", "distance", "k", "silhouette"), tried

@@ -21,13 +21,13 @@ STARS = {"one_star": 1, "five_star": 5}
 CENTRE_TOLERANCE = 0.045
 
 
-def _numbered(routes: Routes, measure: str) -> DataFrame:
+def numbered_routes(routes: Routes, measure: str) -> DataFrame:
     """The stored routes with an ``id`` in the order of their text, and their one- and five-star orders."""
     stars = {name: or_zero(F.col("ratings")[score]) for name, score in STARS.items()}
     return routes.numbered(measure).withColumns(stars).drop("ratings")
 
 
-def _describe(df: DataFrame, items: DataFrame, *id_columns: str) -> DataFrame:
+def describe_routes(df: DataFrame, items: DataFrame, *id_columns: str) -> DataFrame:
     """Replace ``id`` by the route's text and counts, and other id columns by the text of their route."""
     others = [name for name in df.columns if name != "id"]
     for name in id_columns:
@@ -43,9 +43,9 @@ def _describe(df: DataFrame, items: DataFrame, *id_columns: str) -> DataFrame:
 
 def medoid_clusters(routes: Routes, max_clusters: int = 12, measure: str = "rate") -> tuple[DataFrame, DataFrame]:
     """Each route's medoid under the number of clusters with the best silhouette, and the silhouette of every number."""
-    items = _numbered(routes, measure)
-    best, tried = medoids.best_clustering(items.drop("sequence"), routes.measure(measure), max_clusters, exact=True)
-    return _describe(best, items, "medoid"), tried
+    items = numbered_routes(routes, measure)
+    best, tried = medoids.best_clustering(items.drop("sequence"), routes.measure(measure), max_clusters)
+    return describe_routes(best, items, "medoid"), tried
 
 
 def cluster_ratings(clusters: DataFrame, name: str) -> DataFrame:
@@ -63,11 +63,11 @@ def ward_clusters(routes: Routes, clusters: int, measure: str = "rate") -> DataF
     A cluster is named by its first route. The cluster that a route names ``merges_into`` another at
     ``height``, and stands alone in every cut into ``own_cluster_from`` clusters or more.
     """
-    items = _numbered(routes, measure)
+    items = numbered_routes(routes, measure)
     pairs = distance_matrix(items.drop("sequence"), "id", {"distance": routes.measure(measure)})
     tree = materialize(ward.ward_tree(items, materialize(pairs.toDF("a", "b", "distance"))))
     placed = ward.cut_tree(items, tree, clusters).join(tree.withColumnRenamed("parent", "merges_into"), "id", "left")
-    return _describe(placed.fillna({"own_cluster_from": 1}), items, "cluster", "merges_into")
+    return describe_routes(placed.fillna({"own_cluster_from": 1}), items, "cluster", "merges_into")
 
 
 def target_sweep(deliveries: DataFrame, max_clusters: int = 50, min_purity: float = 0.6, seed: int = 0) -> DataFrame:

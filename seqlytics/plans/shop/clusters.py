@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlytics.ml.medoids import best_clustering
+from seqlytics.ml.edit_join import least_losses
+from seqlytics.ml.medoids import best_clustering, challenger_sums
 from seqlytics.operators.sequences import most_frequent, position_profile
 from seqlytics.plans.parcels.distances import Routes
 from seqlytics.plans.shop.log import read_events
@@ -13,6 +16,7 @@ from seqlytics.plans.shop.states import daily_counts, state_sequences
 from seqlytics.sources.outputs import Outputs
 from seqlytics.sources.workspace import materialize
 
+MEDOID_SLACK = 0.05
 CLUSTERS_SCHEMA = """
     user_id bigint, sequence_text string, repeat_buyer boolean, medoid string, distance double, k int,
     silhouette double"""
@@ -25,14 +29,18 @@ def shopper_sequences(events: DataFrame) -> DataFrame:
     return state_sequences(daily_counts(events)).join(repeats, "user_id").select("user_id", "states", "repeat_buyer")
 
 
-def cluster_shoppers(shoppers: DataFrame, max_clusters: int = 12) -> tuple[DataFrame, DataFrame]:
+def cluster_shoppers(
+    shoppers: DataFrame, max_clusters: int = 12, slack: float = MEDOID_SLACK
+) -> tuple[DataFrame, DataFrame]:
     """Each stored shopper's medoid by optimal matching, and the silhouette of every number of clusters.
 
-    Nearly every shopper has a sequence of their own, so no step compares all pairs.
+    Nearly every shopper has a sequence of their own, so no step compares all pairs. A medoid's distance sum is proved
+    to be at most the share ``slack`` above the best member's. A slack of 0 gives the best, with more work.
     """
     distinct = Routes.of(shoppers, "repeat_buyer")
     items = distinct.numbered("rate").drop("ratings")
-    best, tried = best_clustering(items.drop("sequence"), distinct.measure("rate"), max_clusters, exact=False)
+    proof = partial(challenger_sums, least_losses(distinct.costs.swap_costs), slack)
+    best, tried = best_clustering(items.drop("sequence"), distinct.measure("rate"), max_clusters, proof)
     names = items.select("id", "sequence")
     named = best.withColumnRenamed("medoid", "centre").join(names.toDF("centre", "medoid"), "centre")
     by_sequence = materialize(named.join(names.toDF("id", "sequence_text"), "id"))
@@ -55,11 +63,11 @@ def cluster_profiles(users: DataFrame) -> DataFrame:
 
 
 def shopper_sequence_clusters(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_clusters: int = 12
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_clusters: int = 12, slack: float = MEDOID_SLACK
 ) -> DataFrame:
     """Cluster the shoppers; write their clusters, the silhouettes, and each cluster's share of repeat buyers."""
     out = Outputs(spark, out_dir)
-    users, tried = cluster_shoppers(materialize(shopper_sequences(read_events(spark, data_dir))), max_clusters)
+    users, tried = cluster_shoppers(materialize(shopper_sequences(read_events(spark, data_dir))), max_clusters, slack)
     users = out.table("shopper_clusters", users)
     measures = F.count("*").alias("users"), F.avg(F.col("repeat_buyer").cast("int")).alias("repeat_share")
     out.csv("silhouettes", tried)

@@ -205,14 +205,14 @@ def test_every_distance_equals_its_definition(spark):
     ]
     assert_rows(distinct.distances(list(definitions)), expected)
 
-    def discrepancy(group):
-        return min(sum(definitions["rate"](medoid, route) for route in group) for medoid in routes)
-
-    within = sum(discrepancy([route for route, own in zip(routes, ratings) if own == rating]) for rating in (1, 5))
-    assert_rows(
-        distances.rating_separation(distinct, ["rate"]),
-        [("rate", discrepancy(routes), within, 1 - within / discrepancy(routes))],
-    )
+    def separation(name: str) -> tuple:
+        groups = [routes, *([route for route, own in zip(routes, ratings) if own == rating] for rating in (1, 5))]
+        measure = cache(definitions[name])
+        overall, *parts = (min(sum(measure(medoid, own) for own in group) for medoid in routes) for group in groups)
+        return name, float(overall), float(sum(parts)), 1 - sum(parts) / overall
+
+    # With a single common route, nearly every medoid must be found through its lower bound.
+    assert_rows(distances.rating_separation(distinct, list(definitions), common=1), map(separation, definitions))
 
 
 def test_a_subsequence_distance_is_finite_although_its_counts_are_not(spark):
