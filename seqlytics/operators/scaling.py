@@ -11,6 +11,11 @@ from seqlytics.functions.numeric import ColumnLike, column, spread
 from seqlytics.operators.distributions import cumulative_counts, quantile
 
 
+def z_score(value: ColumnLike, mean: float | None, deviation: float | None) -> Column:
+    """The value in deviations from a known mean, or 0 for every value if there is no deviation."""
+    return (column(value) - mean) / deviation if deviation else F.lit(0.0)
+
+
 def z_scores(fit_on: DataFrame, values: Sequence[ColumnLike]) -> list[Column]:
     """Expressions for the population z-score of each value, by its mean and deviation in ``fit_on``.
 

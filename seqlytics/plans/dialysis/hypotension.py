@@ -41,9 +41,14 @@ LOW_SYSTOLE = 90
 _BELOW_ALL_CHANNELS = -1e6
 
 
+def split_patients(windows: DataFrame, seed: int = 0) -> DataFrame:
+    """Add ``split``, dealing the patients 3:2:5 into train, validation and test sets."""
+    return group_split(windows, "patient_id", {"test": 0.5, "validation": 0.4}, seed)
+
+
 def ensemble_predictions(windows: DataFrame, seed: int = 0) -> DataFrame:
-    """Split the patients 3:2:5 and score all stored windows by the mean of a linear model and a forest."""
-    examples = group_split(windows, "patient_id", {"test": 0.5, "validation": 0.4}, seed)
+    """Split the patients and score all stored windows by the mean of a linear model and a forest."""
+    examples = split_patients(windows, seed)
     examples = materialize(
         examples.select(*WINDOW_COLUMNS, "split", array_to_vector(F.flatten("history")).alias("features"))
     )

@@ -8,11 +8,13 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlytics.functions.numeric import flag
+from seqlytics.functions.numeric import flag, spread
 from seqlytics.ml.classifiers import Classifier, feature_vector, fit_classifier, signed_log
+from seqlytics.ml.kernel_svm import LANDMARKS, fit_kernel_machine
 from seqlytics.ml.metrics import binary_report, class_report, roc_auc
 from seqlytics.operators.bounded import small_table
 from seqlytics.operators.sampling import split_labelled, undersample
+from seqlytics.operators.scaling import z_score
 from seqlytics.plans.mail.features import COUNT_COLUMNS, LABEL, indicators, read_sends, send_measures, trends
 from seqlytics.session import map_together, run_together
 from seqlytics.sources.outputs import Outputs
@@ -51,6 +53,14 @@ def forest_predictions(sends: DataFrame, seed: int = 0) -> DataFrame:
     return _predict(fit_classifier(_forest(15, 30, seed), examples.where(F.col("split") == "train"), LABEL), examples)
 
 
+def standardised_counts(sends: DataFrame, seed: int = 0) -> DataFrame:
+    """A stored ``split`` for every send, and as its ``vector`` the z-scores of its counts by the train sends."""
+    split = split_labelled(sends, "row_id", LABEL, {"validation": VALIDATION_SHARE}, seed)
+    moments = split.where("split = 'train'").agg(*(F.struct(F.avg(name), spread(name)) for name in COUNT_COLUMNS))
+    scores = (z_score(name, *own) for name, own in zip(COUNT_COLUMNS, moments.first()))
+    return materialize(split.select("row_id", LABEL, "split", F.array(*scores).alias("vector")))
+
+
 def network_predictions(
     sends: DataFrame, hidden: tuple[int, ...] = (16, 8), ratio: float = 2.5, seed: int = 0
 ) -> DataFrame:
@@ -120,12 +130,12 @@ def rule_baseline(sends: DataFrame) -> DataFrame:
     return report.withColumns(overall).drop("macro_precision", "macro_recall")
 
 
-def _report_and_export(predictions: DataFrame, out: Outputs) -> DataFrame:
+def _report_and_export(predictions: DataFrame, out: Outputs, score: str = "probability") -> DataFrame:
     stored = out.table("predictions", predictions)
     validation = stored.where(F.col("split") == "validation")
 
     def report() -> None:
-        area = roc_auc(validation, LABEL, "probability")
+        area = roc_auc(validation, LABEL, score)
         out.csv("validation_report", binary_report(validation, LABEL, "predicted").withColumn("roc_auc", F.lit(area)))
 
     unlabelled = stored.where(F.col("split") == "predict").select("row_id", F.col("predicted").alias(LABEL))
@@ -156,3 +166,25 @@ def mail_feature_importance(spark: SparkSession, data_dir: str, seed: int = 0) -
 def mail_rule_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far a rule without any learning gets."""
     return rule_baseline(read_sends(spark, data_dir))
+
+
+def mail_kernel_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cost: float = 1.0,
+    gamma: float = 0.1,
+    landmarks: int = LANDMARKS,
+    seed: int = 0,
+) -> DataFrame:
+    """Predict opens by a support vector machine with the kernel ``exp(-gamma * squared distance)``.
+
+    ``cost`` weighs the hinge loss against the margin. Besides the validation report and the predictions, it writes
+    how well the landmarks approximate the kernel; more of them lower that error.
+    """
+    out, examples = Outputs(spark, out_dir), standardised_counts(read_sends(spark, data_dir), seed)
+    machine = fit_kernel_machine(examples.where("split = 'train'"), LABEL, cost, gamma, landmarks, seed)
+    fit = [(len(machine.weights), machine.kernel_error)]
+    out.csv("kernel_fit", small_table(spark, fit, "landmarks int, kernel_error double"))
+    scored = examples.withColumn("score", machine.score("vector")).drop("vector")
+    return _report_and_export(scored.withColumn("predicted", flag(F.col("score") > 0)), out, "score")
