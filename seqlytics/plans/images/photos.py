@@ -2,74 +2,106 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlytics.functions.urls import url_path
-from seqlytics.operators.bounded import as_lists
-from seqlytics.operators.vocabulary import build_vocabulary
+from seqlytics.operators.bounded import as_lists, as_matrix, small_table
+from seqlytics.sources.files import read_parquet
 from seqlytics.sources.outputs import Outputs
-from seqlytics.sources.workspace import materialize
+from seqlytics.sources.png import decode_png
+
+SIDE = 100
+
+# So many tensors are made, and later read, at a time.
+_PHOTOS_AT_ONCE = 64
 
-SIDE = 32
+
+def _named_by(path: str) -> list[Column]:
+    name, folder = (F.element_at(F.split(url_path(path), "/"), place) for place in (-1, -2))
+    photo_id = F.coalesce(F.regexp_extract(name, r"^(-?\d+)[-_.]", 1).try_cast("bigint"), F.xxhash64(folder, name))
+    return [photo_id.alias("photo_id"), name.alias("file_name"), folder.try_cast("int").alias("category")]
 
 
 def read_photos(spark: SparkSession, photo_dir: str) -> DataFrame:
-    """Decode the photos in one folder per category. Files that are no pictures have a height of -1."""
-    photos = spark.read.format("image").option("recursiveFileLookup", True).load(photo_dir)
-    path = F.split(url_path("image.origin"), "/")
-    return photos.select(
-        F.element_at(path, -1).alias("file_name"),
-        F.element_at(path, -2).alias("category"),
-        "image.height",
-        "image.width",
-        "image.data",
-    )
-
-
-def _area_weights(length: int, side: int) -> np.ndarray:
-    """For each new pixel along one axis, the share of it that each old pixel covers."""
-    edges = np.linspace(0, length, side + 1)
-    return np.diff(np.clip(edges[:, None] - np.arange(length), 0, 1), axis=0) * side / length
-
-
-def _resized(side: int) -> Column:
-    """A photo's area means on a square grid, row by row as red, green and blue from 0 to 1."""
-
-    def resize(data: bytes, height: int, width: int) -> np.ndarray:
-        channels = np.frombuffer(data, np.uint8).reshape(height, width, -1)
-        colours = channels[..., [2, 1, 0] if channels.shape[-1] >= 3 else [0, 0, 0]]
-        return np.einsum(
-            "yh,hwc,xw->yxc",
-            _area_weights(height, side),
-            colours,
-            _area_weights(width, side),
-            optimize=["einsum_path", (0, 1), (0, 1)],
-        )
-
-    def resize_all(data: pa.Array, heights: pa.Array, widths: pa.Array) -> pa.Array:
-        squares = [resize(*(value.as_py() for value in photo)).ravel() for photo in zip(data, heights, widths)]
-        return as_lists((np.array(squares) / 255).astype(np.float32))
-
-    return F.arrow_udf(resize_all, "array<float>")("data", "height", "width")
-
-
-def photo_tensors(photos: DataFrame, side: int = SIDE) -> DataFrame:
-    """Per readable photo: its category, that category's ``label`` from 0, its original size and its ``pixels``.
-
-    The photos need not come from files. Any table with the columns of ``read_photos`` will do, in which ``data``
-    holds the bytes of each pixel as grey or as blue, green and red.
+    """The files in one folder per category number, like the table ``product_photos``. Other folders are unlabelled.
+
+    A photo's id is the number that its file name begins with, or else a hash of its folder and name. Spark's scan
+    passes over empty files, so those are taken from its listing and have no content.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(photo_dir)
+    scanned = files.select(*_named_by("_metadata.file_path"), "content")
+    listed = small_table(spark, [(path,) for path in files.inputFiles()], "path string").select(*_named_by("path"))
+    return scanned.unionByName(listed.subtract(scanned.drop("content")), allowMissingColumns=True)
+
+
+def area_weights(start: float, end: float, length: int, side: int) -> np.ndarray:
+    """For ``side`` new pixels from ``start`` to ``end`` of an axis, the share of each that each old pixel covers."""
+    edges = np.linspace(start, end, side + 1)
+    return np.diff(np.clip(edges[:, None] - np.arange(length), 0, 1), axis=0) * side / (end - start)
+
+
+def _resize(side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    step = _PHOTOS_AT_ONCE
+    for photos in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        sizes, tensors = np.zeros((2, len(photos)), np.int32), np.zeros((len(photos), side * side * 3))
+        for place, content in enumerate(photos["content"]):
+            if (pixels := decode_png(content.as_py())) is not None:
+                sizes[:, place] = pixels.shape[:2]
+                down, across = (area_weights(0, length, length, side) for length in pixels.shape[:2])
+                planes = [down @ pixels[..., colour] @ across.T for colour in (2, 1, 0)]
+                tensors[place] = np.dstack(planes).ravel() / 255
+        readable = pa.array(np.arange(len(photos)), mask=sizes[0] == 0)
+        found = pa.record_batch({"height": sizes[0], "width": sizes[1], "pixels": as_lists(tensors)}).take(readable)
+        kept = photos.drop_columns("content")
+        yield pa.record_batch(kept.columns + found.columns, kept.column_names + found.column_names)
+
+
+def store_tensors(photos: DataFrame, out: Outputs, side: int = SIDE) -> DataFrame:
+    """Store every photo's original size and ``pixels``, in the parts 'labelled', 'unlabelled' and 'unreadable'.
+
+    The pixels are area means on a square grid, row by row as blue, green and red from 0 to 1.
     """
-    resized = materialize(photos.where(F.col("height") > 0).withColumn("pixels", _resized(side)).drop("data"))
-    labels = build_vocabulary(resized, F.array("category"), by_frequency=False, first_id=0)
-    labelled = resized.join(materialize(labels.select("token", "token_id").toDF("category", "label")), "category")
-    return labelled.select("file_name", "category", "label", "height", "width", "pixels")
+    given = photos.select("photo_id", "file_name", "category", "content")
+    schema = "photo_id bigint, file_name string, category int, height int, width int, pixels array<double>"
+    part = F.when(F.isnull("height"), "unreadable").when(F.isnull("category"), "unlabelled").otherwise("labelled")
+    tensors = given.mapInArrow(partial(_resize, side), schema).withColumn("part", part)
+    path = out.path(f"photos_{side}x{side}")
+    tensors.write.option("parquet.block.row.count.limit", _PHOTOS_AT_ONCE).partitionBy("part").parquet(path)
+    return read_parquet(out.spark, path, tensors.schema)
+
+
+def as_pictures(pixels: pa.Array) -> np.ndarray:
+    """A non-empty column of stored tensors, by photo, row, column and colour."""
+    flat = as_matrix(pixels)
+    return flat.reshape(len(flat), math.isqrt(flat.shape[1] // 3), -1, 3)
+
+
+def describe_tensors(tensors: DataFrame) -> DataFrame:
+    """Per photo: its size, the mean pixel of each row and each column of its tensor, and the diagonal's pixels."""
+    names = ("row_means", "column_means", "diagonal")
+
+    def outline(pixels: pa.Array) -> pa.Array:
+        pictures = as_pictures(pixels)
+        views = pictures.mean(axis=2), pictures.mean(axis=1), np.einsum("piic->pic", pictures)
+        offsets = np.arange(len(pictures) + 1, dtype=np.int32) * pictures.shape[1]
+        lists = [pa.ListArray.from_arrays(offsets, as_lists(view.reshape(-1, 3))) for view in views]
+        return pa.StructArray.from_arrays(lists, names)
+
+    known = tensors.selectExpr("photo_id", "category", "part != 'unreadable' AS readable", "height", "width", "pixels")
+    views = F.arrow_udf(outline, ", ".join(f"{name} array<array<double>>" for name in names))("pixels")
+    described = known.where("readable").withColumn("pixels", views).select(*known.columns[:-1], "pixels.*")
+    return described.unionByName(known.where("NOT readable").drop("pixels"), allowMissingColumns=True)
 
 
 def product_image_tensors(
     spark: SparkSession, photo_dir: str, out_dir: str | None = None, side: int = SIDE
 ) -> DataFrame:
-    """Store all photos at one square size with their labels, ready for an image model."""
-    return Outputs(spark, out_dir).table(f"photos_{side}x{side}", photo_tensors(read_photos(spark, photo_dir), side))
+    """Store all photos at one square size with their labels, ready for an image model, and describe what was stored."""
+    return describe_tensors(store_tensors(read_photos(spark, photo_dir), Outputs(spark, out_dir), side))

@@ -60,6 +60,7 @@ SCHEMAS = {
         fetch_id bigint, url string, page_kind string, fetched_at timestamp_ntz, http_status int, html string""",
     "dictionary_words": "entry_id bigint, word string, frequency int",
     "user_words": "entry_id bigint, word string",
+    "product_photos": "photo_id bigint, file_name string, category int, content binary",
     "documents": "doc_id bigint, text string",
     "labels": "doc_id bigint, quality int",
     "embeddings": "vec_id bigint, embedding array<float>",

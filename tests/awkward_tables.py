@@ -80,6 +80,7 @@ ODD_VALUES = {
     },
     "post_lines": {"raw_line": ["", "\x01" * 23, "cut\noff"], "source_file": ["scoring", "other"]},
     "crawled_pages": {"html": [None, "", "<![odd"], "http_status": [None]},
+    "product_photos": {"file_name": ODD_TEXTS[1:], "content": [b"\x89PNG\r\n\x1a\n"]},
     "documents": {"text": [None, "", "?!"]},
     "labels": {"quality": [None]},
     "embeddings": {
@@ -94,6 +95,7 @@ KEYED_TABLES = {
     "mail_sends",
     "post_lines",
     "crawled_pages",
+    "product_photos",
     "documents",
     "labels",
     "embeddings",

@@ -1,38 +1,87 @@
-"""Reading and resizing photos. The pictures are made up for the test."""
+"""Reading, resizing and categorising photos. The small pictures are made up for the tests."""
 
 import struct
 import zlib
 
 import numpy as np
+import pytest
 
-from seqlytics.plans.images import photos
+from seqlytics.plans.images import categories, photos
+from seqlytics.sources.png import decode_png
+from tests.support import data_dir, folder_of, read_output, rows
 
 
-def png(pixels: np.ndarray) -> bytes:
-    def chunk(content: bytes) -> bytes:
-        return struct.pack(">I", len(content) - 4) + content + struct.pack(">I", zlib.crc32(content))
+def chunk(content: bytes) -> bytes:
+    return struct.pack(">I", len(content) - 4) + content + struct.pack(">I", zlib.crc32(content))
 
-    height, width, channels = pixels.shape
-    header = struct.pack(">IIBB3x", width, height, 8, {1: 0, 3: 2, 4: 6}[channels])
-    lines = b"".join(b"\0" + line.astype(np.uint8).tobytes() for line in pixels)
-    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR" + header) + chunk(b"IDAT" + zlib.compress(lines)) + chunk(b"IEND")
+
+def png(pixels: np.ndarray, palette: np.ndarray | None = None) -> bytes:
+    """A file whose lines use the five filters in turn, with its data in two chunks."""
+    height, width, samples = pixels.shape
+    padded, lines = np.pad(pixels, [(1, 0), (1, 0), (0, 0)]), bytearray()
+    for y in range(height):
+        lines.append(y % 5)
+        for x, sample in np.ndindex(width, samples):
+            (corner, above), (left, own) = padded[y : y + 2, x : x + 2, sample]
+            nearest = min(left, above, corner, key=lambda value: abs(left + above - corner - value))
+            lines.append((own - [0, left, above, (left + above) // 2, nearest][y % 5]) % 256)
+    kind = {1: 0, 2: 4, 3: 2, 4: 6}[samples] if palette is None else 3
+    data, colours = zlib.compress(lines), [] if palette is None else [b"PLTE" + palette.astype(np.uint8).tobytes()]
+    header = b"IHDR" + struct.pack(">IIBB3x", width, height, 8, kind)
+    chunks = [header, *colours, b"IDAT" + data[:5], b"IDAT" + data[5:], b"IEND"]
+    return b"\x89PNG\r\n\x1a\n" + b"".join(map(chunk, chunks))
+
+
+@pytest.mark.parametrize("shape", [(1, 1, 4), (11, 7, 3), (6, 9, 2), (600, 2, 1)])
+def test_every_filter_and_colour_type_is_decoded(shape):
+    pixels, palette = (np.random.default_rng(0).integers(0, 256, size) for size in (shape, (256, 3)))
+    np.testing.assert_array_equal(decode_png(png(pixels)), pixels[..., [0, 1, 2] if shape[2] > 2 else [0, 0, 0]])
+    np.testing.assert_array_equal(decode_png(png(pixels[..., :1], palette)), palette[pixels[..., 0]])
+
+
+def test_no_cut_off_or_damaged_file_is_decoded():
+    whole = png(np.arange(12).reshape(2, 2, 3))
+    damaged = [whole[:place] + bytes([whole[place] ^ 1]) + whole[place + 1 :] for place in range(len(whole))]
+    beyond_palette = png(np.full((1, 1, 1), 2), np.zeros((2, 3)))
+    for content in [None, beyond_palette, *damaged, *(whole[:end] for end in range(len(whole)))]:
+        assert decode_png(content) is None
 
 
 def test_photos_become_area_means_with_their_folder_as_label(spark, tmp_path):
     random = np.random.default_rng(11)
-    shapes = {"tea pots/wide.png": (3, 5, 3), "cups/grey.png": (4, 4, 1), "cups/dot.png": (1, 1, 4)}
+    shapes = {"07/1-tea pot+%.png": (3, 5, 3), "12/2-same.png": (4, 4, 1), "new/3-same.png": (1, 1, 4)}
     originals = {name: random.integers(0, 256, shape) for name, shape in shapes.items()}
-    for name, pixels in originals.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_bytes(png(pixels))
-    (tmp_path / "cups/notes.txt").write_text("no picture")
-
-    tensors = photos.product_image_tensors(spark, str(tmp_path), side=2).collect()
-    assert (
-        sorted((photo.file_name, photo.label) for photo in tensors)
-        == [("dot.png", 0), ("grey.png", 0), ("wide.png", 1)]
-    )
-    for photo in tensors:
-        doubled = originals[f"{photo.category}/{photo.file_name}"][..., :3].repeat(2, axis=0).repeat(2, axis=1)
-        means = doubled.reshape(2, photo.height, 2, photo.width, -1).mean(axis=(1, 3))
-        np.testing.assert_allclose(photo.pixels, np.broadcast_to(means, (2, 2, 3)).ravel() / 255, atol=1e-6)
+    contents = {name: png(pixels) for name, pixels in originals.items()} | {"12/4.txt": b"no picture", "12/5.png": b""}
+    for name, content in contents.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+
+    found = sorted(photos.product_image_tensors(spark, f"{tmp_path}/in", f"{tmp_path}/out", side=2).collect())
+    described = [(1, 7, True), (2, 12, True), (3, None, True), (4, 12, False), (5, 12, False)]
+    assert [photo[:3] for photo in found] == described
+    stored = rows(spark.read.parquet(f"{tmp_path}/out/photos_2x2"), "photo_id", "part", "pixels")
+    assert [part for _, part, _ in stored] == ["labelled", "labelled", "unlabelled", "unreadable", "unreadable"]
+    for photo, (_, _, pixels), original in zip(found, stored, originals.values()):
+        doubled = original[..., :3].repeat(2, axis=0).repeat(2, axis=1)[..., ::-1]
+        means = np.broadcast_to(doubled.reshape(2, photo.height, 2, photo.width, -1).mean(axis=(1, 3)), (2, 2, 3)) / 255
+        np.testing.assert_allclose(pixels, means.ravel())
+        np.testing.assert_allclose(photo[5:], [means.mean(axis=1), means.mean(axis=0), means[[0, 1], [0, 1]]])
+
+
+def test_categories_are_learned_from_the_pixels(spark, tmp_path):
+    found = categories.product_category_model(spark, data_dir("sf0.1"), str(tmp_path)).toPandas()
+    validation = found[found["split"] == "validation"]
+    accuracy = read_output(tmp_path / "accuracy.csv").set_index("split")["accuracy"]
+    assert (validation["predicted"] == validation["category"]).mean() == pytest.approx(accuracy["validation"])
+    assert accuracy["validation"] > 0.75 and found["probability"].between(0, 1).all()
+    assert (validation["category"].value_counts() - 0.2 * found["category"].value_counts()).abs().max() < 1
+    assert len(read_output(tmp_path / "predicted_categories.csv")) == found["category"].isna().sum()
+
+
+@pytest.mark.parametrize(("category", "verdict"), [(None, (None, None)), (-3, (-3, 1.0))])
+def test_fewer_than_two_categories(spark, tmp_path, category, verdict):
+    plain = png(np.zeros((1, 1, 3), int))
+    given = [{"photo_id": 1, "category": category, "content": plain}, {"photo_id": 2, "content": plain}]
+    given.append({"photo_id": 3})
+    found = categories.product_category_model(spark, folder_of(spark, tmp_path, product_photos=given), side=4)
+    assert rows(found, "predicted", "probability") == [verdict] * 2
