@@ -1,13 +1,14 @@
-"""Cutting Chinese text into words by a user's list, a dictionary and a lexicon learned from the text itself.
+"""Cutting Chinese text into words by a user's list, a dictionary and, if wanted, words learned from the text itself.
 
 The user's words are cut out first. Each distinct run of Chinese characters that remains is cut once, into the
-likeliest dictionary words. What those leave is cut by learned words: strings with many different characters on
+likeliest dictionary words. What those leave can be cut by learned words: strings with many different characters on
 both sides (accessor variety; Feng et al., 2004).
 """
 
 from __future__ import annotations
 
 import re
+import string
 
 import ahocorasick
 import pandas as pd
@@ -19,7 +20,6 @@ from seqlytics.functions.text import HAN, or_empty
 from seqlytics.operators.bounded import collect_at_most
 from seqlytics.sources.workspace import materialize
 
-LEARNED_LENGTH = 4
 MIN_VARIETY = 2
 
 # The user's words travel with every task.
@@ -27,8 +27,12 @@ MAX_USER_WORDS = 1_000_000
 
 # So low that no learned words can outbid a dictionary word for one of its characters.
 _LEARNED_WEIGHT = 1e-3
-_PIECES = rf"[{HAN}]+|[\p{{L}}\p{{Nd}}&&[^{HAN}]]+"
-_INSIDE_A_SPACED_WORD = re.compile(r"(?<=[^\W_\u4e00-\u9fff])[^\W_\u4e00-\u9fff]")
+_PIECES = rf"[{HAN}]+|[\p{{L}}\p{{Nd}}&&[^{HAN}]]+|(?s:.)"
+_INSIDE_A_SPACED_WORD = re.compile(r"(?<=[A-Za-z0-9])[A-Za-z0-9]")
+_ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
+# Scores are logarithms, so cuts tie when their probabilities agree to this share.
+_TIE = 1e-9
 
 
 def substrings(runs: DataFrame, longest: int, shortest: int = 2) -> DataFrame:
@@ -64,10 +68,11 @@ def learn_lexicon(runs: DataFrame, longest: int) -> DataFrame:
 
 
 def dictionary_lexicon(dictionary: DataFrame) -> DataFrame:
-    """Per ``word``: by how much it is likelier than as many unknown characters. No ``frequency`` counts as 1."""
-    entries = dictionary.groupBy(F.trim("word").alias("word")).agg(F.greatest(F.max("frequency"), F.lit(1)).alias("n"))
+    """Per ``word`` with a positive ``frequency``: by how much it is likelier than as many unlisted characters."""
+    listed = dictionary.withColumn("word", F.trim("word")).where("word != '' AND frequency > 0")
+    entries = listed.groupBy("word").agg(F.max("frequency").alias("n"))
     total = entries.agg(F.sum("n")).first()[0] or 1
-    return entries.select("word", (F.log("n") + (F.length("word") - 1) * F.log1p(F.lit(total))).alias("score"))
+    return entries.select("word", (F.log("n") + (F.length("word") - 1) * F.log(F.lit(total))).alias("score"))
 
 
 def _best_cut(run: str, matches: list[dict] | None) -> list[str]:
@@ -77,7 +82,9 @@ def _best_cut(run: str, matches: list[dict] | None) -> list[str]:
         starting[match["start"]].append((match["score"], match["length"]))
     best = [(0.0, 0)] * (len(run) + 1)
     for start in reversed(range(len(run))):
-        best[start] = max((score + best[start + length][0], length) for score, length in [(0.0, 1), *starting[start]])
+        options = [(score + best[start + length][0], length) for score, length in [(0.0, 1), *starting[start]]]
+        greatest = max(options)[0]
+        best[start] = greatest, max(length for total, length in options if total >= greatest - _TIE)
     cut, start = [], 0
     while start < len(run):
         cut.append(run[start : start + best[start][1]])
@@ -103,16 +110,16 @@ def cut_runs(runs: DataFrame, lexicon: DataFrame) -> DataFrame:
 def _split_at_user_words(text: Column, user_words: DataFrame) -> Column:
     """The text in parts that are in turn anything else and a user's word, the leftmost and then the longest.
 
-    In scripts that are written with spaces, a user's word never begins or ends inside a word.
+    The case of A to Z is ignored, and a user's word never begins or ends inside a run of ASCII letters and digits.
     """
-    names = user_words.select(F.lower(F.trim("word")).alias("word")).where("word != ''").distinct()
+    names = user_words.select(F.trim("word").alias("word")).where("word != ''").distinct()
     finder = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for (word,) in collect_at_most(names, MAX_USER_WORDS, "user words"):
-        finder.add_word(word)
+        finder.add_word(word.translate(_ASCII_LOWER))
     finder.make_automaton()
 
     def split(whole: str) -> list[str]:
-        parts, done, found = [], 0, finder.iter(whole) if len(finder) else ()
+        parts, done, found = [], 0, finder.iter(whole.translate(_ASCII_LOWER)) if len(finder) else ()
         for start, shortness in sorted((last + 1 - size, -size) for last, size in found):
             end = start - shortness
             if start >= done and not any(_INSIDE_A_SPACED_WORD.match(whole, border) for border in (start, end)):
@@ -131,19 +138,20 @@ def segment(
     keys: list[str],
     user_words: DataFrame,
     dictionary: DataFrame | None = None,
-    learned_length: int = LEARNED_LENGTH,
+    learned_length: int = 0,
 ) -> DataFrame:
-    """Per row, identified by ``keys``: the lower-cased ``words`` of its ``text``.
+    """Per row, identified by ``keys``: the ``words`` of its ``text``, which spell it again.
 
-    ``user_words`` of any length and script stay whole. Apart from those, other scripts than Chinese are cut at
-    anything that is no letter or digit. Words of up to ``learned_length`` characters are learned from the texts.
+    ``user_words`` of any length and script stay whole. Apart from those, a run of other letters than Chinese ones and
+    of digits is a word, and so is every other character. Words of up to ``learned_length`` characters are learned from
+    the texts.
     """
 
     def pieces_of(part: Column, number: Column) -> Column:
         pieces = F.when(number % 2 == 1, F.array(part)).otherwise(F.regexp_extract_all(part, F.lit(_PIECES), 0))
         return F.transform(pieces, lambda piece: F.struct(piece.alias("text"), (number % 2 == 0).alias("is_open")))
 
-    parts = texts.select(*keys, _split_at_user_words(F.lower(or_empty("text")), user_words).alias("parts"))
+    parts = texts.select(*keys, _split_at_user_words(or_empty("text"), user_words).alias("parts"))
     placed = parts.select(*keys, F.posexplode_outer(F.flatten(F.transform("parts", pieces_of))).alias("place", "found"))
     is_run = F.col("found.is_open") & F.col("found.text").rlike(f"^[{HAN}]")
     pieces = materialize(placed.select(*keys, "place", F.col("found.text").alias("piece"), is_run.alias("is_run")))
@@ -151,7 +159,7 @@ def segment(
     runs = materialize(pieces.where("is_run").groupBy("piece").agg(F.count("*").alias("uses")))
     lexicon = learn_lexicon(runs, learned_length)
     if dictionary is not None:
-        lexicon = lexicon.union(dictionary_lexicon(dictionary).where(F.length("word") > 1))
+        lexicon = lexicon.union(dictionary_lexicon(dictionary).where(F.col("word").rlike(rf"\A[{HAN}]+\z")))
     cuts = materialize(cut_runs(runs, materialize(lexicon)).withColumn("is_run", F.lit(True)))
     cut = F.coalesce("cut", F.array_compact(F.array("piece")))
     joined = pieces.join(cuts, ["piece", "is_run"], "left")

@@ -93,7 +93,7 @@ def segment_content_words(
 
     def segmented_fields() -> DataFrame:
         texts = materialize(read_articles(spark, data_dir).unpivot("url", CONTENT_FIELDS, "field", "text"))
-        cut = segment(texts, ["url", "field"], *read_word_lists(spark, data_dir))
+        cut = segment(texts.withColumn("text", F.lower("text")), ["url", "field"], *read_word_lists(spark, data_dir))
         return Outputs(spark, out_dir).table("segmented_fields", texts.join(cut, ["url", "field"]))
 
     urls, fields, labels = run_together(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqlytics.functions.arrays import collect_ordered
 from seqlytics.functions.text import words
 from seqlytics.functions.urls import canonical_article_url
 from seqlytics.operators.vocabulary import stop_word_list, without_words
@@ -37,21 +38,26 @@ def reader_urls(hits: DataFrame, site: int, first_shard: str | None = None, last
 def content_profiles(urls: DataFrame, articles: DataFrame) -> DataFrame:
     """Per reader: their number of articles and the distinct titles and keywords of those that were crawled.
 
-    Texts are made distinct per reader before they are gathered, so a list is no longer than the result.
+    The texts are cut into ranges of equal size, so a busy reader's are sorted and joined in slices by many tasks. Only
+    putting the finished slices together is left to one.
     """
     opened = urls.join(articles, "url", "left").unpivot("user_id", ["title", "keywords"], "field", "text")
     texts = opened.groupBy("user_id", "field", "text").count()
+    ranges = texts.repartitionByRange("user_id", "field", "text").withColumn("slice", F.spark_partition_id())
 
-    def joined(field: str) -> Column:
-        return F.array_join(
-            F.sort_array(F.collect_list(F.when((F.col("field") == field) & (F.col("text") != ""), F.col("text")))),
-            " / ",
-        )
+    def joined(text: Column, order: str) -> Column:
+        return F.array_join(collect_ordered(F.nullif(text, F.lit("")), order), " / ")
 
-    return texts.groupBy("user_id").agg(
-        F.sum(F.when(F.col("field") == "title", F.col("count"))).alias("urls"),
-        joined("title").alias("titles"),
-        joined("keywords").alias("keywords"),
+    def of(field: str, name: str) -> Column:
+        return F.when(F.col("field") == field, F.col(name))
+
+    slices = ranges.groupBy("user_id", "field", "slice").agg(
+        F.sum("count").alias("count"), joined(F.col("text"), "text").alias("text")
+    )
+    return slices.groupBy("user_id").agg(
+        F.sum(of("title", "count")).alias("urls"),
+        joined(of("title", "text"), "slice").alias("titles"),
+        joined(of("keywords", "text"), "slice").alias("keywords"),
     )
 
 

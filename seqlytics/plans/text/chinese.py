@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlytics.operators.segmentation import LEARNED_LENGTH, segment
+from seqlytics.operators.segmentation import segment
 from seqlytics.plans.web.articles import parse_articles
 from seqlytics.plans.web.products import parse_products
 from seqlytics.sources.files import read_word_list
@@ -32,9 +32,9 @@ def chinese_word_segmentation(
     data_dir: str,
     out_dir: str | None = None,
     user_words_file: str | None = None,
-    learned_length: int = LEARNED_LENGTH,
+    learned_length: int = 0,
 ) -> DataFrame:
-    """Store the words of all pages, as a list and as text with spaces."""
+    """Store the words of all pages. A ``learned_length`` of 4 also joins characters that the dictionary lacks."""
     texts = page_texts(read_table(spark, data_dir, "crawled_pages"))
-    cut = segment(texts, ["url", "page_kind"], *read_word_lists(spark, data_dir, user_words_file), learned_length)
-    return Outputs(spark, out_dir).table("segmented_text", cut.withColumn("segmented_text", F.array_join("words", " ")))
+    cut = segment(texts, ["page_kind", "url"], *read_word_lists(spark, data_dir, user_words_file), learned_length)
+    return Outputs(spark, out_dir).table("segmented_text", cut)

@@ -24,40 +24,41 @@ from seqlytics.sources.tables import read_table
 from seqlytics.sources.workspace import materialize, materialize_all
 
 LONGEST_PHRASE = 4
+REACH = 24
 MIN_DICE = 0.3
 
-# Both sides of a longer title are cut into as many equal stretches, and only those are paired.
-_WORDS_PER_STRETCH = 24
-
 
 def _words(text: str) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def learn_phrases(pairs: DataFrame) -> DataFrame:
+def learn_phrases(pairs: DataFrame, longest_phrase: int = LONGEST_PHRASE, reach: int = REACH) -> DataFrame:
     """From stored pairs: Chinese strings as ``word``, their ``english`` and a ``score``, and the ``most_words``.
 
-    Among equally faithful strings, a word takes one of two characters, as most Chinese words have, and then that
-    which stands at the most similar places.
+    Both sides of a title are stretched to one length, and a word occurs with the strings of up to ``longest_phrase``
+    characters that then lie within ``reach`` words of it. Among equally faithful strings, a word takes one of two
+    characters, as most Chinese words have, and then that which stands at the most similar places.
     """
-    sized = pairs.withColumn("stretches", F.ceil(F.size(_words("target_text")) / _WORDS_PER_STRETCH))
-
-    def occurrences(items: DataFrame, name: str, place: Column) -> DataFrame:
-        stretch = F.floor(place * F.col("stretches")).alias("stretch")
-        return items.groupBy("url", stretch, name).agg(F.avg(place).alias(f"{name}_place"))
-
-    sources = sized.selectExpr("url", "stretches", "length(source_text) AS size", "source_text AS piece")
-    targets = sized.select("url", "stretches", F.size(_words("target_text")), F.posexplode(_words("target_text")))
+    sized = pairs.withColumn("words", F.size(_words("target_text")))
+    sources = sized.selectExpr("url", "words", "length(source_text) AS size", "source_text AS piece")
+    targets = sized.select("url", F.posexplode(_words("target_text")))
     chinese, english = materialize_all(
-        occurrences(substrings(sources, LONGEST_PHRASE, 1), "word", F.expr("(start + length / 2) / size")),
-        occurrences(targets.toDF("url", "stretches", "size", "at", "english"), "english", F.expr("(at + 0.5D) / size")),
+        substrings(sources, longest_phrase, 1).selectExpr(
+            "url", "word", "words", "(start + length / 2) / size * words AS at"
+        ),
+        targets.selectExpr("url", "col AS english", "pos + 0.5D AS english_at"),
+    )
+    stretch, apart = F.floor(F.col("english_at") / reach), F.abs(F.col("at") - F.col("english_at"))
+    near = chinese.withColumn("stretch", F.floor(F.col("at") / reach)).join(
+        english.withColumn("stretch", F.explode(F.sequence(stretch - 1, stretch + 1))), ["url", "stretch"]
     )
-    shift = F.round(F.avg(F.abs(F.col("word_place") - F.col("english_place"))), 6).alias("shift")
-    together = chinese.join(english, ["url", "stretch"]).groupBy("word", "english")
+    titles, shift = F.count_distinct("url"), F.round(F.avg(apart / F.col("words")), 6).alias("shift")
     scored = (
-        together.agg(F.count("*").alias("with_both"), shift)
-        .join(chinese.groupBy("word").agg(F.count("*").alias("with_word")), "word")
-        .join(english.groupBy("english").agg(F.count("*").alias("with_english")), "english")
+        near.where(apart <= reach)
+        .groupBy("word", "english")
+        .agg(titles.alias("with_both"), shift)
+        .join(chinese.groupBy("word").agg(titles.alias("with_word")), "word")
+        .join(english.groupBy("english").agg(titles.alias("with_english")), "english")
         .withColumn("dice", F.expr("2 * with_both / (with_word + with_english + 1)"))
         .where(F.col("dice") >= MIN_DICE)
     )
@@ -98,13 +99,20 @@ def with_matches(translated: DataFrame) -> DataFrame:
     return translated.join(matches, "url", "left").withColumns({name: or_zero(name).cast("int") for name in names})
 
 
-def title_translation_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
+def title_translation_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    longest_phrase: int = LONGEST_PHRASE,
+    reach: int = REACH,
+    seed: int = 0,
+) -> DataFrame:
     """Learn from four fifths of the product titles, translate all, and write the model and its held-out scores."""
     out = Outputs(spark, out_dir)
     products = parse_products(read_table(spark, data_dir, "crawled_pages"))
     pairs = materialize(title_pairs(products).select("url", "source_text", "target_text"))
     pairs = materialize(stratified_split(pairs, "url", [], {"validation": 0.2}, seed).select(*pairs.columns, "split"))
-    translator = Translator(out.table("phrases", learn_phrases(pairs.where("split = 'train'"))))
+    translator = Translator(out.table("phrases", learn_phrases(pairs.where("split = 'train'"), longest_phrase, reach)))
     translated = materialize(with_matches(materialize(translator.translate(pairs))))
 
     def overlap(matched: str, less: int) -> Column:

@@ -1,7 +1,11 @@
 """Text analyses against plain Python versions, round trips and held-out accuracy."""
 
 import math
+import re
 from collections import Counter
+from collections.abc import Iterator
+from fractions import Fraction
+from functools import cache
 from itertools import combinations
 from urllib.parse import unquote, urlsplit
 
@@ -98,8 +102,9 @@ def test_the_topic_map_has_the_two_greatest_variances(spark, awkward, scores):
     np.testing.assert_allclose(placed[["x", "y"]].cov(), np.diag(eigenvalues[:2]), rtol=0.005, atol=1e-9)
 
 
-def test_words_used_together_get_near_vectors(spark, tmp_path):
-    learned = articles.word_vectors(spark, data_dir("sf0.1"), str(tmp_path))
+@pytest.mark.parametrize("job", [articles.word_vectors, articles.word_skipgram_vectors])
+def test_words_used_together_get_near_vectors(spark, tmp_path, job):
+    learned = job(spark, data_dir("sf0.1"), str(tmp_path))
     texts = [words(text) for (text,) in read_articles(spark, data_dir("sf0.1")).select("body_text").collect()]
     occurrences = Counter(word for text in texts for word in text)
     assert dict(rows(learned, "word", "occurrences")) == occurrences
@@ -123,7 +128,7 @@ def test_approximate_neighbours_reach_their_recall(spark, awkward):
         .sort_values(["vec_id", "cosine", "neighbour_id"], ascending=[True, False, True])
     )
     shared = exact.merge(found, on=["vec_id", "neighbour_id"])
-    assert 0.8 <= len(shared) / len(exact) < 1
+    assert 0.9 <= len(shared) / len(exact) < 1
     np.testing.assert_allclose(shared["cosine_x"], shared["cosine_y"], atol=1e-12)
     assert (
         (found["neighbour_rank"] == found.groupby("vec_id").cumcount() + 1).all()
@@ -183,17 +188,20 @@ def test_segmentation_finds_recurring_words_and_obeys_the_user(spark):
     texts = small_table(
         spark, [(place, "".join(phrase) or None) for place, phrase in enumerate(phrases)], "id int, text string"
     )
-    assert_rows(segment(texts, ["id"], small_table(spark, [("茶壺蓋子墊",)], "word string")), enumerate(phrases))
+    listed = small_table(spark, [("茶壺蓋子墊",)], "word string")
+    assert_rows(segment(texts, ["id"], listed, learned_length=4), enumerate(phrases))
 
 
 def test_user_words_of_any_script_come_before_the_likeliest_dictionary_words(spark):
-    cuts = [["研究", "生命", "起源"], ["研究生", "很", "忙"], ["買", "usb-c 快充線", "和", "tea pot"], ["tea", "pots"]]
-    written = ["研究生命起源", "研究生很忙", "買USB-C 快充線和Tea pot!", "tea pots"]
-    entries = [("研究", 900), ("研究生", 40), ("生命", 500), ("起源", None), ("快充", 99), (None, 3), ("", 1)]
+    cuts = [["研究", "生命", "起源"], ["研究生", "很", "忙"], ["買", "USB-C 快充線", "和", "Tea pot", "!"]]
+    cuts += [["tea", " ", "pots"], ["é", "usb", "\n", "\n", "甲乙", "丙", "😀"]]
+    written = ["研究生命起源", "研究生很忙", "買USB-C 快充線和Tea pot!", "tea pots", "éusb\n\n甲乙丙😀"]
+    entries = [("研究", 900), ("研究生", 40), ("生命", 500), ("起源", 1), ("快充", 99), (None, 3), ("", 1)]
+    entries += [("很忙", None), ("很忙", 0), ("甲乙", 7), (" 乙丙", 7)]
     dictionary = small_table(spark, entries, "word string, frequency int")
     listed = small_table(spark, [(" USB-C 快充線",), ("tea pot",), ("usb",), (None,), (" ",)], "word string")
     texts = small_table(spark, list(enumerate(written)), "id int, text string")
-    assert_rows(segment(texts, ["id"], listed, dictionary, learned_length=0), enumerate(cuts))
+    assert_rows(segment(texts, ["id"], listed, dictionary), enumerate(cuts))
 
 
 def test_nearest_words_and_central_sentences(spark, awkward, parsed, counts, scores, tmp_path):
@@ -236,7 +244,7 @@ def test_explained_variances_are_the_eigenvalues(spark, awkward, scores):
     np.testing.assert_allclose(found["cumulative_share"], eigenvalues.cumsum()[:50] / eigenvalues.sum(), rtol=0.01)
 
 
-def test_held_out_sourcesare_translated_and_the_model_can_be_used_again(spark, tmp_path):
+def test_held_out_sources_are_translated_and_the_model_can_be_used_again(spark, tmp_path):
     translated = translation.title_translation_model(spark, data_dir("sf0.1"), str(tmp_path))
     for title in translated.collect():
         assert title.matched_words == (Counter(title.translation.split()) & Counter(title.target_text.split())).total()
@@ -249,13 +257,37 @@ def test_held_out_sourcesare_translated_and_the_model_can_be_used_again(spark, t
     assert_rows(again, [tuple(known), ("", ""), ("?", "")])
 
 
-def test_segmented_articles_keep_every_letter(spark, awkward, parsed):
-    def letters(text: str) -> str:
-        return regex.sub(r"[^\p{L}\p{Nd}]", "", text)
+def test_words_pair_up_at_any_place_of_a_long_title(spark):
+    random, names = np.random.default_rng(5), [chr(0x4E00 + 2 * code) + chr(0x4E01 + 2 * code) for code in range(400)]
+    chosen = [random.choice(400, 90, replace=False) for _ in range(40)]
+    written = [(str(own), "".join(names[code] for code in own), " ".join(f"w{code}" for code in own)) for own in chosen]
+    pairs = small_table(spark, written, "url string, source_text string, target_text string")
+    learned = dict(rows(translation.learn_phrases(pairs, reach=3), "english", "word"))
+    assert learned == {f"w{code}": names[code] for code in np.unique(chosen)}
+
+
+def test_segmented_articles_spell_their_text_with_the_likeliest_words(spark, awkward, parsed):
+    entries = "SELECT trim(word), max(frequency) FROM dictionary_words WHERE frequency > 0 GROUP BY 1"
+    listed = sql_frame(entries, awkward)
+    weights = {word: weight for word, weight in listed.itertuples(index=False) if word}
+    names = {word.strip(" ") for word in sql_frame("FROM user_words", awkward)["word"] if word} - {""}
+    border, total = r"(?!(?<=[A-Za-z0-9])[A-Za-z0-9])", sum(weights.values())
+    any_name = "|".join(map(regex.escape, sorted(names, key=len, reverse=True)))
+
+    @cache
+    def likeliest(run: str) -> tuple:
+        ends = [end for end in range(1, len(run) + 1) if end == 1 or run[:end] in weights]
+        options = ((Fraction(weights.get(run[:end], 1), total), end, likeliest(run[end:])) for end in ends)
+        return max(((own * rest[0], end, [run[:end], *rest[2]]) for own, end, rest in options), default=(1, 0, []))
+
+    def cut(text: str) -> Iterator[str]:
+        for place, part in enumerate(re.split(f"{border}({any_name}){border}", text, flags=re.ASCII | re.IGNORECASE)):
+            pieces = regex.findall(r"(?sV1)([一-鿿]+)|([[\p{L}\p{Nd}]--[一-鿿]]+|.)", part)
+            for run, other in [("", part)] if place % 2 else pieces:
+                yield from likeliest(run)[2] or [other]
 
     segmented = chinese.chinese_word_segmentation(spark, awkward).where("page_kind = 'article'")
-    expected = {url: letters(page.body_text.lower()) for url, page in parsed.items()}
-    assert {page.url: letters("".join(page.words)) for page in segmented.collect()} == expected
+    assert_rows(segmented, [("article", url, list(cut(page.body_text))) for url, page in parsed.items()])
 
 
 def test_reader_profiles_and_their_words_by_segment(spark, awkward, parsed):
