@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 from zlib import crc32
 
 TEXT_RUN = "#text"
@@ -38,13 +40,23 @@ HINT_WORDS = {
     "action": "fieldset form login newsletter search share sharing signup social subscribe tags",
 }
 
+# The hint words that an article's own parts have too, as in the section "side-effects" or the class "margin-top".
+EVERYDAY_WORDS = (
+    "advertising bottom cookie cookies copyright dialog discussion feedback foot form head legal links more navigation "
+    "popular rail recommended related respond responses search share sharing side social thread top"
+).split()
+
+NAME_BUCKETS = 12
 GROUP_NUMBERS = {name: number for number, name in enumerate(TAG_GROUPS)}
 HINT_BITS = {name: 1 << bit for bit, name in enumerate(HINT_WORDS)}
 
 _GROUP_OF = {tag: GROUP_NUMBERS[name] for name, tags in TAG_GROUPS.items() for tag in tags}
 _HINT_OF = {word: HINT_BITS[name] for name, words in HINT_WORDS.items() for word in words.split()}
+# Long words are telling even inside a name, such as "commentlist".
+_INSIDE_A_NAME = re.compile("comment(?!ar|at)|sidebar|footer|advert|sponsor|breadcrumb|newsletter|widget|navbar|menu")
 _HEADINGS = TAG_GROUPS["headline"] + TAG_GROUPS["heading"]
 _HOLD_TEXT = frozenset(("p", *_HEADINGS))
+_ARTICLE_PARTS = frozenset(("section", *_HOLD_TEXT))
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_TEXT = frozenset("audio button canvas datalist label object select svg template video".split())
 _OUTER = frozenset(("html", "head", "body"))
@@ -73,15 +85,32 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
-def _read_attributes(attributes: str) -> tuple[int, str, bool]:
-    """The hints in an element's naming attributes, as bits, its classes, and whether it is hidden."""
+class Names(NamedTuple):
+    """What an element's names say. ``hints`` has a bit for each kind of hint word, ``words`` one for each word's hash.
+
+    The names of sections, headings and paragraphs often follow their subject or their looks. Their everyday words,
+    and all of a heading's id, are therefore only ``loose_hints``.
+    """
+
+    hints: int = 0
+    loose_hints: int = 0
+    words: int = 0
+    classes: str = ""
+    is_hidden: bool = False
+
+
+def _read_names(tag: str, attributes: str) -> Names:
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
-    hints = 0
-    for name in values.keys() & {"class", "id", "role", "itemprop", "aria-label"}:
-        for word in _NAME_WORD.findall(values[name]):
-            hints |= _HINT_OF.get(word.lower(), 0)
+    naming = {name: values[name] for name in values.keys() & {"class", "id", "role", "itemprop", "aria-label"}}
+    hints, words = [0, 0], 0
+    for name, value in (naming | {"tag": tag} if "-" in tag else naming).items():
+        for word in map(str.lower, _NAME_WORD.findall(value)):
+            is_loose = (tag in _ARTICLE_PARTS and word in EVERYDAY_WORDS) or (tag in _HEADINGS and name == "id")
+            inside = _INSIDE_A_NAME.search(word)
+            hints[is_loose] |= _HINT_OF.get(inside[0] if inside else word, 0)
+            words |= 1 << crc32(word.encode()) % NAME_BUCKETS
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    return hints, values.get("class", ""), bool(hidden)
+    return Names(*hints, words, values.get("class", ""), bool(hidden))
 
 
 class Forest:
@@ -90,23 +119,27 @@ class Forest:
     ``roots`` has each page's first node, which is its own parent. A node's descendants run up to its ``end``.
     ``text`` is a leaf's text with references decoded and white space collapsed, and empty for all other nodes.
     ``style`` hashes tag and classes. A template gives like parts the same, even where its names say nothing.
+    ``hints``, ``loose_hints`` and ``words`` are those of ``Names``.
     """
 
     def __init__(self, pages: Iterable[str]):
         self.roots, self.parent, self.end, self.depth = [], [], [], []
         self.group, self.hints, self.style, self.text, self.link_chars = [], [], [], [], []
+        self.loose_hints, self.words, read_names = [], [], lru_cache(4096)(_read_names)
         for html in pages:
             self.roots.append(len(self.parent))
-            _PageReader(self).read(html)
+            _PageReader(self, read_names).read(html)
 
-    def add(self, tag: str, parent: int | None, hints: int, classes: str = "") -> int:
+    def add(self, tag: str, parent: int | None, names: Names = Names(), inherited: int = 0) -> int:
         node = len(self.parent)
         self.parent.append(node if parent is None else parent)
         self.end.append(node + 1)
         self.depth.append(0 if parent is None else self.depth[parent] + 1)
-        self.group.append(_GROUP_OF[tag])
-        self.hints.append(hints | _HINT_OF.get(tag, 0))
-        self.style.append(crc32(f"{tag} {classes}".encode()))
+        self.group.append(_GROUP_OF.get(tag, GROUP_NUMBERS["division"]))
+        self.hints.append(names.hints | inherited | _HINT_OF.get(tag, 0))
+        self.loose_hints.append(names.loose_hints)
+        self.words.append(names.words)
+        self.style.append(crc32(f"{tag} {names.classes}".encode()))
         self.text.append("")
         self.link_chars.append(0)
         return node
@@ -115,9 +148,9 @@ class Forest:
 class _PageReader:
     """Adds one page to a forest. Like a browser, it supplies missing end tags and ignores stray ones."""
 
-    def __init__(self, forest: Forest):
-        self.forest = forest
-        self.root = forest.add("div", None, 0)
+    def __init__(self, forest: Forest, read_names: Callable[[str, str], Names]):
+        self.forest, self.read_names = forest, read_names
+        self.root = forest.add("div", None)
         # The open elements as (tag, nearest block node, hints of the inline elements inside that node, hidden).
         self.stack = [("", self.root, 0, False)]
         self.places = defaultdict(list)
@@ -156,14 +189,17 @@ class _PageReader:
             return
 
         _, node, inline_hints, was_hidden = self.stack[-1]
-        hints, classes, hidden = _read_attributes(attributes) if attributes else (0, "", False)
-        hidden = hidden or was_hidden or tag in _NEVER_TEXT
+        names = self.read_names(tag, attributes)
+        # A custom element is a block unless it stands in running text, where an advert is no part of that text.
+        is_block = is_block or ("-" in tag and self.leaf is None)
+        interrupts = not is_block and self.leaf is not None and names.hints & HINT_BITS["advert"]
+        hidden = names.is_hidden or was_hidden or tag in _NEVER_TEXT or interrupts
         self.places[tag].append(len(self.stack))
         if is_block and not hidden:
-            self.stack.append((tag, self.forest.add(tag, node, hints | inline_hints, classes), 0, False))
+            self.stack.append((tag, self.forest.add(tag, node, names, inline_hints), 0, False))
             self.leaf = self.stack[-1][1] if tag in _HOLD_TEXT else None
         else:
-            self.stack.append((tag, node, hints | inline_hints, hidden))
+            self.stack.append((tag, node, names.hints | inline_hints, hidden))
 
     def end_tag(self, tag: str) -> None:
         if self.places[tag]:
@@ -176,7 +212,7 @@ class _PageReader:
         if hidden or (self.leaf is None and not text.strip()):
             return
         if self.leaf is None:
-            self.leaf = self.forest.add(TEXT_RUN, node, inline_hints)
+            self.leaf = self.forest.add(TEXT_RUN, node, inherited=inline_hints)
         self.pieces.append(unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
         if self.places["a"]:
             self.forest.link_chars[self.leaf] += len(self.pieces[-1].strip())
@@ -194,5 +230,5 @@ class _PageReader:
         while len(self.stack) > place:
             tag, node, _, _ = self.stack.pop()
             self.places[tag].pop()
-            if tag in _GROUP_OF:
+            if tag in _GROUP_OF or node != self.stack[-1][1]:
                 self.end_block(node)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from seqlytics.llm.dom import GROUP_NUMBERS, HINT_BITS, Forest
+from seqlytics.llm.dom import GROUP_NUMBERS, HINT_BITS, NAME_BUCKETS, Forest
 from seqlytics.llm.texts import offsets_of, owners_of
 
 _NOWHERE = 99
@@ -17,6 +17,7 @@ class Shape:
     def __init__(self, forest: Forest):
         self.parent, self.end, self.depth = np.array([forest.parent, forest.end, forest.depth])
         self.group, self.hints, self.style = np.array([forest.group, forest.hints, forest.style])
+        self.loose_hints, self.words = np.array([forest.loose_hints, forest.words])
         self.nodes = np.arange(len(self.parent))
         self.page = owners_of(np.append(forest.roots, len(self.nodes)))
         self.root = np.array(forest.roots)[self.page]
@@ -86,12 +87,15 @@ def _headlines(shape: Shape) -> np.ndarray:
 
 def _attribute_features(shape: Shape, furniture: np.ndarray) -> list[np.ndarray]:
     enclosing = shape.nearest(furniture)
-    marks = (shape.hints == _CONTENT, (shape.hints & ~_CONTENT) > 0, furniture)
+    marks = (shape.hints == _CONTENT, (shape.hints & ~_CONTENT) > 0, furniture, shape.loose_hints > 0)
     return [
         *map(shape.is_a, GROUP_NUMBERS),
         *((shape.hints & bit) > 0 for bit in HINT_BITS.values()),
-        *map(shape.steps_up_to, (*marks, *map(shape.is_a, ("article", "landmark", "inset", "list", "table")))),
+        *(shape.words >> bucket & 1 for bucket in range(NAME_BUCKETS)),
+        *map(shape.steps_up_to, marks),
+        *(shape.steps_up_to(shape.is_a(kind)) for kind in ("article", "section", "landmark", "inset", "list", "table")),
         shape.page_share[enclosing],
+        *(shape.words[node] == 0 for node in (shape.nodes, shape.parent)),
         shape.hints[enclosing] == _EDGE,
     ]
 
@@ -153,6 +157,8 @@ def node_features(forest: Forest) -> np.ndarray:
     places = [shape.depth, shape.before(shape.own_chars, shape.root) / (shape.chars[shape.root] + 1)]
     places += [*shape.relation_to(headline), *shape.relation_to(core), *shape.relation_to(opening)]
     places += [shape.before(prose, headline), shape.below(prose) / (shape.below(prose)[shape.root] + 1)]
+    # A part that lies in the headline's own article element is less likely to be furniture.
+    places += [shape.is_a("article")[own := shape.nearest(shape.is_a("article"))] & shape.holds(headline)[own]]
     places += [shape.group[opening], shape.group[headline], shape.link_density[headline]]
     places += [shape.depth - shape.depth[opening], shape.group == shape.group[opening], shape.leaves[shape.root]]
     # Link lists and boxes between the opening and a node suggest that the article has ended.

@@ -16,11 +16,13 @@ from seqlytics.llm.dom_features import Shape, node_features
 from seqlytics.llm.frames import bounded_sample, stored
 from seqlytics.llm.page_layouts import composed_pages
 from seqlytics.llm.texts import Texts, mix, per_text, text_slices, whole_text
-from seqlytics.operators.bounded import as_lists
+from seqlytics.operators.parallelism import task_count
+from seqlytics.sources.workspace import release
 
 BLOCK_SEPARATOR = "\n\n"
 
 _COMPOSED_AT_ONCE = 200
+_WORDS_IN_A_RUN = 200
 _PLAIN_GROUPS = frozenset(GROUP_NUMBERS[name] for name in ("paragraph", "headline", "heading"))
 
 
@@ -41,19 +43,22 @@ def starter_pages(
     id_col: str = "page_id",
     html: str = "html",
     sample_size: int = 200,
-    composed: int = 4800,
+    sample_words: int = 40_000,
+    composed: int = 9600,
     seed: int = 0,
 ) -> DataFrame:
     """Labelled pages for ``fit_extractor``, without any labelling by hand.
 
-    Among at most ``sample_size`` pages of the corpus, those whose markup leaves no doubt label themselves. Their
-    words also fill ``composed`` made-up layouts, which teach the model pages without such markup.
+    Among at most ``sample_size`` pages of the corpus, those whose markup leaves no doubt label themselves. Runs of
+    their words, ``sample_words`` in all and drawn evenly from the whole articles, also fill ``composed`` made-up
+    layouts, which teach the model pages without such markup.
     """
     keyed = pages.select(F.col(id_col).alias("key"), whole_text(html).alias("html"))
     article = per_text("html", _marked_up_articles, "string").alias("main_text")
     plain = stored(bounded_sample(keyed, "key", sample_size).select("html", article).where("main_text IS NOT NULL"))
-    passages = sorted(text for (text,) in plain.select(F.left("main_text", F.lit(2000))).collect())
-    words = " ".join(passages).split()
+    every_word = plain.select(F.xxhash64("html").alias("page"), F.posexplode(F.split("main_text", r"\s+")))
+    drawn = every_word.orderBy(F.xxhash64("page", F.expr(f"pos DIV {_WORDS_IN_A_RUN}")), "pos").limit(sample_words)
+    words = [row.col for row in drawn.collect()]
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for done in (done for batch in batches for done in batch["id"].to_pylist()):
@@ -71,12 +76,15 @@ def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shape = Shape(forest)
         wanted = [set(text.split(BLOCK_SEPARATOR)) - {""} for text in pages["main_text"].to_pylist()]
         is_main = np.array([text in wanted[page] for text, page in zip(forest.text, shape.page)])
-        draws = mix((pages["key"].to_numpy()[shape.page] + shape.nodes - shape.root).view(np.uint64)).view(np.int64)
-        nodes = {"features": as_lists(node_features(forest)), "is_main": shape.below(is_main) > 0, "draw": draws}
+        draws = mix((pages["key"].to_numpy()[shape.page] + shape.nodes - shape.root).view(np.uint64))
+        # A third of all nodes are mere links. They teach little, and so are drawn less often.
+        draws = draws * np.where(shape.link_density > 0.8, 8.0, 1.0)
+        packed = [row.tobytes() for row in node_features(forest)]
+        nodes = {"features": packed, "is_main": shape.below(is_main) > 0, "draw": draws}
         yield pa.record_batch(nodes).filter(shape.chars > 0)
 
 
-def fit_extractor(labelled: DataFrame, *, max_pages: int = 5000, max_nodes: int = 150_000) -> list[boosting.Tree]:
+def fit_extractor(labelled: DataFrame, *, max_pages: int = 10_000, max_nodes: int = 150_000) -> list[boosting.Tree]:
     """Learn from pages with ``html`` and ``main_text``, whose blocks are parted by blank lines.
 
     At most ``max_nodes`` nodes of at most ``max_pages`` distinct pages are used. A page with a null main text is
@@ -84,11 +92,14 @@ def fit_extractor(labelled: DataFrame, *, max_pages: int = 5000, max_nodes: int
     """
     known = labelled.where("main_text IS NOT NULL").select(whole_text("html").alias("html"), "main_text")
     pages = bounded_sample(known.withColumn("key", F.xxhash64("html", "main_text")), "key", max_pages)
-    nodes = pages.mapInArrow(_label_nodes, "features array<float>, is_main boolean, draw bigint")
-    sample = nodes.orderBy("draw").limit(max_nodes).toArrow().combine_chunks()
+    spread = pages.repartition(task_count(pages.sparkSession), "key")
+    nodes = stored(spread.mapInArrow(_label_nodes, "features binary, is_main boolean, draw double"))
+    last_draw = nodes.select("draw").orderBy("draw").limit(max_nodes).agg(F.max("draw")).first()[0]
+    sample = nodes.where(F.col("draw") <= last_draw).toArrow().sort_by("draw")
+    release(nodes)
     if not len(sample):
         raise ValueError("no labelled page has any text")
-    features = sample["features"].chunk(0).flatten().to_numpy().reshape(len(sample), -1)
+    features = np.frombuffer(b"".join(sample["features"].to_numpy()), np.float32).reshape(len(sample), -1)
     return boosting.fit_trees(features, sample["is_main"].to_numpy())
 
 
@@ -132,6 +143,7 @@ def extract_main_text(pages: DataFrame, trees: list[boosting.Tree], *, html: str
     page order by blank lines. Scripts, styles, form controls and hidden elements are never text. Null or empty
     HTML and a page without an article give an empty text; broken markup is read as far as it goes. Rows are
     independent of each other, so repeated rows and null ids stay as they are, and an empty table stays empty.
+    Other columns pass through, except that ``text`` replaces one of that name.
     """
 
     def extract(sources: Texts) -> pa.Array:

@@ -1,7 +1,7 @@
 """Pages with a known main text, for a team that has labelled none yet.
 
 Passages of the corpus are poured into random layouts: with semantic tags, telling class names or neither, and with
-every kind of furniture around and inside the article.
+every kind of furniture around and inside the article. The article's own parts may have misleading names.
 """
 
 from __future__ import annotations
@@ -10,11 +10,12 @@ import random
 from collections.abc import Callable, Sequence
 from html import escape
 
-from seqlytics.llm.dom import HINT_WORDS
+from seqlytics.llm.dom import EVERYDAY_WORDS, HINT_WORDS
 
 # The semantic element that each part of a page may use.
 _ELEMENTS = {"menu": "nav", "side": "aside", "advert": "aside", "comment": "section", "action": "form"}
 _WRAPPER_NAMES = "box col container grid has-sidebar inner layout no-ads page row site with-nav wrapper".split()
+_PART_NAMES = "effects history impact intro lead margin methods note results small spaced summary wide".split()
 
 # How often a page's parts use their semantic element, and how often a telling name.
 _STYLES = ((1, 1), (1, 0.5), (0.5, 0.8), (0, 1), (0, 1), (0.8, 0), (0, 0), (0, 0))
@@ -31,7 +32,7 @@ class _Composer(random.Random):
         self.words, self.blocks = words, []
         self.semantic, self.named = self.choice(_STYLES)
         self.paragraph_form = self.choices(list(_PARAGRAPH_FORMS), _PARAGRAPH_FORMS.values())[0]
-        self.paragraph_words = self.choice((25, 60, 150))
+        self.paragraph_words, self.misnamed = self.choice((25, 60, 150)), self.choice((0, 0, 0.1, 0.5))
 
     def maybe(self, chance: float) -> bool:
         return self.random() < chance
@@ -67,6 +68,11 @@ class _Composer(random.Random):
             name = self.choice(("article-", "post-", "main-")) + name
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
+    def own_name(self) -> str:
+        """Now and then, an attribute that names a part of the article after its subject or its looks."""
+        name = "-".join(self.sample((self.choice(EVERYDAY_WORDS), self.choice(_PART_NAMES)), self.randint(1, 2)))
+        return f' {self.choice(("id", "class"))}="{name}"' if self.maybe(self.misnamed) else ""
+
     def wrap(self, inner: str) -> str:
         while self.maybe(0.3):
             name = self.choice(_WRAPPER_NAMES) if "<h1" in inner else "inner"
@@ -117,6 +123,8 @@ class _Composer(random.Random):
     def comments(self) -> str:
         author_tag, text_tag = self.choice(("b", "span", "div", "h4", "p", "a", None)), self.choice(("p", "p", "div"))
         element, longest = self.choice(("div", "div", "article", "li", "")), self.choice((20, 60, 140))
+        # Without an author line or an element of its own, nobody could tell a comment from a section's paragraph.
+        element = element or ("div" if author_tag in (None, "h4", "p") else "")
 
         def comment() -> str:
             author = self.line(author_tag, 1, 4) if author_tag else ""
@@ -125,6 +133,8 @@ class _Composer(random.Random):
 
         thread = ("<ol>{}</ol>" if element == "li" else "{}").format(self.some(1, 7, comment))
         title = self.some(0, 1, self.line, self.choice(("h2", "h3")), 1, 3)
+        if element == "li" and self.maybe(0.4 * self.named):
+            return thread.replace("<ol>", f'<ol class="{self.choice(HINT_WORDS["comment"].split())}">')
         return self.box("comment", title + thread + self.any_of((0.3, self.form)))
 
     def block(self, tag: str, least: int, most: int) -> str:
@@ -135,7 +145,7 @@ class _Composer(random.Random):
         if len(words) > 6 and self.maybe(0.25):
             at = self.randrange(len(words) - 3)
             words[at : at + 3] = ['<a href="/">' + " ".join(words[at : at + 3]) + "</a>"]
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        return f"<{tag}{self.own_name() if tag in ('p', 'h2', 'h3') else ''}>{' '.join(words)}</{tag}>"
 
     def paragraph(self) -> str:
         tag, surroundings = self.paragraph_form
@@ -149,10 +159,10 @@ class _Composer(random.Random):
             lambda: "<blockquote>" + self.block("p", 5, 60) + "</blockquote>",
             lambda: "<table>" + self.some(2, 3, lambda: "<tr>" + self.some(2, 3, self.block, "td", 1, 6)) + "</table>",
             lambda: "<figure><img>" + self.block("figcaption", 3, 16) + "</figure>",
-            lambda: "<section>" + self.block("h2", 1, 8) + self.some(1, 3, self.paragraph) + "</section>",
+            lambda: f"<section{self.own_name()}>{self.block('h2', 1, 8)}{self.some(1, 3, self.paragraph)}</section>",
             self.paragraph,
         )
-        return self.choices(kinds, (5, 3, 2, 1, 1, 1, 1, 40))[0]()
+        return self.choices(kinds, (5, 3, 2, 1, 1, 1, 3, 40))[0]()
 
     def body(self) -> str:
         # Without any name or tag to tell them apart, an insert among divisions would be one of them.
@@ -166,18 +176,20 @@ class _Composer(random.Random):
 
     def sections(self) -> str:
         """Parts of one form, as a template repeats them, which may be as short as a single paragraph."""
-        form = self.box("content", "{}", "section") if self.maybe(0.7) else "<section>{}</section>"
+        form = self.box("content", "{}", "section") if self.maybe(0.5) else "<section{name}>{}</section>"
         heading, most = self.choice(("h2", "h2", "h3", None)), self.choice((0, 2, 5))
 
         def section() -> str:
             opening = (self.block(heading, 1, 8) if heading else "") + self.paragraph()
-            return form.format(opening + self.some(0, most, self.passage)) + self.any_of((0.2, self.advert))
+            filled = form.format(opening + self.some(0, most, self.passage), name=self.own_name())
+            return filled + self.any_of((0.2, self.advert))
 
-        return self.some(2, 5, section)
+        lead = self.some(1, 2, self.paragraph) if self.maybe(0.4) else ""
+        return lead + self.some(1 if lead else 2, 2 if lead else 4, section)
 
     def article(self, boxed: float = 0.95) -> str:
         title = self.block(self.choices(("h1", "h2"), (9, 1))[0], 1, 12) if self.maybe(0.88) else ""
-        body = self.choices((self.body, self.sections, lambda: self.some(2, 3, self.chapter)), (8, 1, 1))[0]()
+        body = self.choices((self.body, self.sections, lambda: self.some(2, 3, self.chapter)), (7, 2, 1))[0]()
         if title and self.maybe(0.2):
             title = self.box("edge", title, "header")
         if self.maybe(0.35):
@@ -193,7 +205,15 @@ class _Composer(random.Random):
         rows = [top] * self.maybe(0.6) + ["<td>".join(columns)] + [self.comments()] * self.maybe(0.3) + [bottom]
         return "<table><tr><td>" + "<tr><td>".join(rows) + "</table>"
 
+    def bare_page(self) -> str:
+        """A page that is little more than one run of text."""
+        self.blocks.append(self.phrase(10, self.choice((40, 300))))
+        text = self.choice((str, str, self.wrap, lambda inner: self.box("content", inner)))(escape(self.blocks[-1]))
+        return self.any_of((0.3, self.menu)) + text + self.any_of((0.3 * self.semantic, self.footer))
+
     def page(self) -> str:
+        if self.maybe(0.05):
+            return self.bare_page()
         if self.maybe(0.07):
             return self.table_page()
         if self.maybe(0.05):

@@ -9,11 +9,14 @@ import pytest
 
 from seqlytics.llm import boosting
 from seqlytics.llm.dom import Forest
+from seqlytics.llm.dom_features import Shape
 from seqlytics.llm.main_text import decode_tree, extract_main_text, fit_extractor, main_texts, starter_pages
 from seqlytics.llm.page_layouts import composed_pages
+from seqlytics.llm.queries import page_main_text
 from seqlytics.llm.tables import SCHEMAS, read_corpus_table
 from seqlytics.operators.bounded import small_table
 from tests.llm.support import assert_clashes_survive, prose, with_clashes
+from tests.llm.unseen_pages import UNSEEN_PAGES
 from tests.support import data_dir, rows
 
 TITLE, FIRST, SECOND, THIRD = "Tea & time", prose(1, 55) + ".", prose(2, 9) + ".", prose(3, 70) + "."
@@ -94,6 +97,52 @@ def test_short_sections_all_belong_to_the_article(trees, frame):
     assert main_texts([page], trees)[0].split("\n\n") == [TITLE, *(block for part in parts for block in part)]
 
 
+@pytest.mark.parametrize(
+    "middle",
+    [
+        '<section id="discussion"><h2>{}</h2><p>{}</p></section>',
+        '<section id="side-effects"><h2>{}</h2><p>{}</p></section>',
+        '<h2 id="social-impact">{}</h2><p>{}</p>',
+        '<h2 id="comments-on-the-method">{}</h2><p class="margin-top">{}</p>',
+        '<h2>{}</h2><p><span class="ad">Buy <b>now</b></span>{} <x-advert>Cheap!</x-advert></p>',
+    ],
+)
+def test_misleading_names_stay_and_inline_adverts_and_comment_lists_go(trees, middle):
+    comments = f'<ol class="commentlist"><li><p>{prose(4, 60)}.</li><li><p>{prose(5, 30)}.</li></ol>'
+    page = f"<article><h1>Tea &amp; time</h1><p>{FIRST}</p>{middle.format('Water', THIRD)}{comments}</article>"
+    assert main_texts([f"<nav><ul>{LINKS}</ul></nav>{page}"], trees)[0].split("\n\n") == [TITLE, FIRST, "Water", THIRD]
+
+
+@pytest.mark.parametrize(
+    "frame", ["{}", "<body>{}</body>", "<app-menu><a href=/>Home</a></app-menu><app-article>{}</app-article>"]
+)
+def test_text_without_block_markup_is_kept(trees, frame):
+    assert main_texts([frame.format(FIRST)], trees) == [FIRST]
+
+
+def test_hand_written_pages_that_did_not_guide_the_training(trees):
+    found = main_texts([page for page, _ in UNSEEN_PAGES], trees)
+    pairs = [(set(text.split("\n\n")), set(blocks)) for text, (_, blocks) in zip(found, UNSEEN_PAGES)]
+    assert sum(len(a & b) for a, b in pairs) / sum(len(a | b) for a, b in pairs) >= 0.9
+
+
+def test_subtree_sums_and_nearest_ancestors_equal_a_walk_up_the_tree():
+    forest = Forest(LAYOUTS.values())
+    shape, lines = Shape(forest), []
+    for node, parent in enumerate(forest.parent):
+        lines.append([node, *(lines[parent] if parent != node else ())])
+    chars = [sum(len(text) for text, line in zip(forest.text, lines) if node in line) for node in shape.nodes]
+    assert shape.chars.tolist() == chars
+    hinted = [next((above for above in line if forest.hints[above]), line[-1]) for line in lines]
+    assert shape.nearest(shape.hints > 0).tolist() == hinted
+
+
+def test_the_query_counts_code_points(spark, tmp_path):
+    given = [(1, "a", f"<article><h1>😀</h1><p>{FIRST}</article>"), (2, None, None)]
+    small_table(spark, given, SCHEMAS["pages"]).write.parquet(f"{tmp_path}/pages.parquet")
+    assert rows(page_main_text(spark, str(tmp_path))) == [(1, "a", f"😀\n\n{FIRST}", len(FIRST) + 3), (2, None, "", 0)]
+
+
 def test_blocks_of_unseen_layouts(trees):
     pages, wanted = zip(*composed_pages(prose(9, 9000).split(), 300, seed=77))
     pairs = [(set(a.split("\n\n")), set(b.split("\n\n"))) for a, b in zip(main_texts(list(pages), trees), wanted)]
