@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqlytics.functions.numeric import stable_uniform
-from seqlytics.llm.frames import bounded_sample
+from seqlytics.llm.frames import bounded_sample, stored
 from seqlytics.llm.secret_patterns import CANDIDATES, RULES, search
 from seqlytics.llm.texts import whole_text
 from seqlytics.operators.bounded import small_table
@@ -26,6 +26,7 @@ FINDINGS = "before string, value string, after string, is_secret boolean"
 
 _HEX, _ALPHANUMERIC = digits + "abcdef", ascii_letters + digits
 _PASSAGE_CHARS = 1000
+_SHORTEST_KEY = 16
 
 # How the tokens of well-known services begin.
 _TOKEN_PREFIXES = "AIza ghp_ gho_ github_pat_ glpat- hf_ key- npm_ pypi- SG. sk- sk_live_ sk_test_ xoxb- ya29.".split()
@@ -39,6 +40,7 @@ _HARMLESS_NAMES = (
 ).split()
 _DIGEST_NAMES = "checksum commit digest hash md5 revision sha1 sha256".split()
 _ASSIGNMENTS = ("{}={}", "{}={}", "{}: {}", "{} = {}", '{}="{}"', '{} = "{}"', "{}: '{}'", '"{}": "{}",', "--{}={}")
+_EXPRESSIONS = "{}({}) {}({}).{} {}[{}:{}] {}[{}] {}.{}() {}.{}({} __{}__ {}_{} ({}+{}) [{}] *{}* {}{}".split()
 _SPOKEN = ("password {}", "Password {}", "password is {}", "passphrase was {}")
 _PLACEHOLDERS = "******** ${TOKEN} $PASSWORD changeme hidden os.environ REDACTED required xxxxxxxx YOUR_KEY".split()
 _PLAIN_WORDS = (
@@ -98,6 +100,18 @@ class _Writer(random.Random):
         )
         return self.choice(shapes)()
 
+    def setting(self) -> str:
+        """A short value that only its name could tell from a password: code, a colour, a model or a quantity."""
+        names = [self.choice((*self.words(2, 2), self.run(ascii_lowercase, 1, 8))) for _ in range(3)]
+        shapes = (
+            lambda: self.choice(_EXPRESSIONS).format(*names),
+            lambda: self.choice((str, str.title))(self.run(ascii_lowercase, 6, 14)),
+            lambda: self.choice(("#", "0x")) + self.run(_HEX + "ABCDEF", 6, 8),
+            lambda: self.run(ascii_uppercase, 1, 4) + self.run(digits, 3, 5) + self.run(ascii_lowercase, 0, 3).title(),
+            lambda: self.run(digits + ".", 3, 6) + self.run(ascii_letters, 1, 4),
+        )
+        return self.choices(shapes, (4, 2, 1, 1, 1))[0]()
+
     def assignment(self, names: Sequence[str]) -> str:
         name = self.choice((str, str, str.upper, str.title))(self.choice(names))
         return self.choice(_ASSIGNMENTS).format(name, "{}")
@@ -120,6 +134,7 @@ class _Writer(random.Random):
         look_alikes = (
             (22, lambda: ("{}", self.harmless())),
             (10, lambda: (self.assignment(_HARMLESS_NAMES + self.words(9, 9)), self.harmless())),
+            (14, lambda: (self.assignment(_HARMLESS_NAMES + self.words(30, 30)), self.setting())),
             (4, lambda: (self.choice(_DIGEST_NAMES) + self.choice((" {}", ": {}", "={}")), self.run(_HEX, 7, 64))),
             (2, lambda: (self.assignment(_SECRET_NAMES), self.choice(_PLACEHOLDERS))),
             (2, lambda: (self.choice(_SPOKEN), "".join(self.words(1, 2)))),
@@ -151,6 +166,26 @@ def _planted(passages: Sequence[str], count: int, seed: int) -> list[tuple]:
     ]
 
 
+def _evident_findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The findings in real texts whose label needs no review."""
+    for batch in batches:
+        for row, findings in search(batch["text"], RULES + CANDIDATES).items():
+            text, covered, labelled = batch["text"][row].as_py(), 0, []
+            for finding in findings:
+                before, value, after = finding.in_context(text)
+                if finding.rank < len(RULES):
+                    covered = max(covered, finding.end)
+                    labelled.append((before, value, after, True))
+                elif finding.kind == "value" and finding.start >= covered and _looks_harmless(before, value):
+                    labelled.append((before, value, after, False))
+            if labelled:
+                yield pa.record_batch(list(zip(*labelled)), ["before", "value", "after", "is_secret"])
+
+
+def _looks_harmless(before: str, value: str) -> bool:
+    return len(value) < _SHORTEST_KEY and not any(name.lower() in before.lower() for name in _SECRET_NAMES)
+
+
 def starter_findings(
     documents: DataFrame,
     *,
@@ -160,19 +195,16 @@ def starter_findings(
     planted: int = 12_000,
     seed: int = 0,
 ) -> DataFrame:
-    """Findings for ``fit_secret_model``, from one passage each of at most ``sample_size`` documents.
+    """Findings for ``fit_secret_model``, from the whole texts of at most ``sample_size`` documents.
 
-    What the rules find in those passages is a secret. So are the candidates in two fifths of ``planted`` made-up
-    mentions, and the others are not. Without any text, the mentions stand alone.
+    What the rules find in those is a secret, and a short value that is given to a harmless name is none. Then come
+    ``planted`` made-up mentions, two fifths of them secrets, each set between words from a random place of a text.
+    Without any text, the mentions stand alone.
     """
-    whole = whole_text(text)
-    room = F.greatest(F.length(whole) - _PASSAGE_CHARS, F.lit(0))
-    start = (stable_uniform(seed + 1, id_col) * room).cast("int") + 1
-    excerpts = documents.select(F.col(id_col).alias("key"), F.substring(whole, start, _PASSAGE_CHARS).alias("passage"))
-    passages = [row.passage for row in bounded_sample(excerpts, "key", sample_size).collect()]
-    ruled = [
-        (*finding.in_context(passages[row]), True)
-        for row, findings in search(pa.array(passages, pa.string()), RULES).items()
-        for finding in findings
-    ]
-    return small_table(documents.sparkSession, ruled + _planted(passages, planted, seed), FINDINGS)
+    keyed = documents.select(F.col(id_col).alias("key"), whole_text(text).alias("text"))
+    sample = stored(bounded_sample(keyed, "key", sample_size))
+    room = F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(0))
+    start = (stable_uniform(seed + 1, "key") * room).cast("int") + 1
+    passages = sorted(passage for (passage,) in sample.select(F.substring("text", start, _PASSAGE_CHARS)).collect())
+    made_up = small_table(documents.sparkSession, _planted(passages, planted, seed), FINDINGS)
+    return sample.mapInArrow(_evident_findings, FINDINGS).union(made_up)

@@ -33,7 +33,7 @@ class SecretModel(NamedTuple):
 
 
 def fit_secret_model(
-    findings: DataFrame, *, recall: float = 0.98, max_findings: int = 20_000, steps: int = 600, seed: int = 0
+    findings: DataFrame, *, recall: float = 0.98, max_findings: int = 20_000, steps: int = 1200, seed: int = 0
 ) -> SecretModel:
     """Learn from at most ``max_findings`` distinct rows of ``before``, ``value``, ``after`` and ``is_secret``.
 
@@ -82,7 +82,8 @@ def find_secrets(documents: DataFrame, model: SecretModel, *, text: str = "text"
     (the value given to a name such as password), ``access`` and ``hex`` come from rules and always stay. Every
     other candidate is judged with its context by the network, and has the kind ``model`` if it reaches the
     threshold and lies in no earlier span. A null or empty text has no secrets. Rows are scanned independently, so
-    repeated rows and null ids stay as they are, and an empty table stays empty.
+    repeated rows and null ids stay as they are, and an empty table stays empty. Other columns pass through, except
+    that ``secrets`` replaces one of that name.
     """
 
     def scan(texts: Texts) -> pa.Array:

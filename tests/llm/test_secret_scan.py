@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+from pydoc_data.topics import topics
 
 import numpy as np
 import pyarrow as pa
@@ -80,11 +81,40 @@ def test_the_network_adds_what_no_rule_knows_and_spares_look_alikes(spark, model
     secrets += [("open mysql://admin:{}@db.example.org/shop now", made_up(12))]
     harmless = ["paid with 4041894974608795 today", "request 123e4567-e89b-42d3-a456-426614174000 failed"]
     harmless += ["call createDefaultStreamHandler first", "version: 10.2.3456", "see /usr/share/data/table_2020.html"]
+    harmless += ["cls = type(obj)", "part = a[i:j]", "Hint: spelling", "color: #1a2B3c", "Model: RTX4090Ti"]
     texts = [template.format(value) for template, value in secrets] + harmless
     redacted = rows(redact_secrets(documents(spark, enumerate(texts)), model, mark="{}"), "doc_id", "text")
     assert [text for _, text in redacted] == [template for template, _ in secrets] + harmless
 
 
+def test_keys_of_shapes_that_training_never_saw_are_found(spark, model):
+    upper, hexadecimal = string.ascii_uppercase + string.digits, "0123456789abcdef"
+    keys = [f"dop_v1_{made_up(30, hexadecimal)}", f"shpat_{made_up(31)}", f"sq0atp-{made_up(22)}"]
+    keys += [f"{made_up(9, string.digits)}:AA{made_up(33)}", f"NRAK-{made_up(27, upper)}", f"lin_api_{made_up(40)}"]
+    scanned = find_secrets(documents(spark, enumerate(f"then use {key} for that" for key in keys)), model)
+    assert scanned.where("size(secrets) > 0").count() >= len(keys) - 1
+
+
+def test_a_programming_manual_is_left_alone(spark, model):
+    scanned = find_secrets(documents(spark, enumerate(topics.values())), model)
+    assert scanned.where("exists(secrets, secret -> secret.kind = 'model')").count() <= 1
+
+
+def test_a_finding_at_the_end_of_a_long_text_is_learned_whole(spark):
+    value = made_up(1500)
+    text = f"size: {made_up(7)} {prose(1, 50_000)} token={value}"
+    findings = starter_findings(documents(spark, [(1, text)]), planted=0)
+    assert rows(findings, "is_secret", "value") == [(False, made_up(7)), (True, value)]
+
+
+def test_convolving_in_chunks_changes_no_output(monkeypatch):
+    network = char_cnn.random_network(np.random.default_rng(1))
+    examples = [("key = ", made_up(length), " é") for length in (0, 3, 40, 200)]
+    whole = char_cnn.log_odds(network, examples)
+    monkeypatch.setattr(char_cnn, "_CHARACTERS_AT_ONCE", 7)
+    np.testing.assert_allclose(char_cnn.log_odds(network, examples), whole, atol=1e-5)
+
+
 def test_odd_rows_have_defined_results(spark, model):
     long, digest = prose(1, 300_000) + " 😀 ", made_up(40, "0123456789abcdef")
     given = [(None, "x"), (1, None), (2, ""), (3, digest), (3, digest)]
