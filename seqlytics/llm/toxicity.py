@@ -41,11 +41,9 @@ STEM_BYTES = (4, 6)
 # The Dirichlet prior gives each token this many occurrences, spread over the classes as all tokens are.
 PRIOR_COUNT = 1.0
 
-# A token enters the lexicon with these log-odds and this G statistic (p < 0.001), and this share of the toxic
-# texts' words. The share bounds the lexicon: a million words and as many stems of each length.
+# A token enters the lexicon with these log-odds and this G statistic (p < 0.001).
 LEAST_LOG_ODDS = 2.0
 LEAST_G = 10.83
-LEAST_SHARE = 1e-6
 
 _ALL_WORDS = 0
 _COUNTS = ("bad", "good", "bad_texts")
@@ -190,7 +188,7 @@ def _fit_lexicons(sample: DataFrame) -> list[Lexicon]:
     log_odds, g = _log_odds_and_g()
     shares = {name: F.col(name) / F.col(f"all_{name}") for name in ("bad", "good")}
     totals = F.broadcast(small_table(sample.sparkSession, totals, "left_out int, all_bad double, all_good double"))
-    telling = (log_odds >= LEAST_LOG_ODDS) & (g >= LEAST_G) & (shares["bad"] >= LEAST_SHARE)
+    telling = (log_odds >= LEAST_LOG_ODDS) & (g >= LEAST_G)
     entries = counts.where(F.col("key") != _ALL_WORDS).join(totals, "left_out").where(telling)
     table = entries.select("left_out", "key", F.round(log_odds, 6), shares["bad"] - shares["good"]).toArrow()
     release(counts)
@@ -292,6 +290,7 @@ def score_toxicity(
     that length, is at most ``significance``; ``start`` and ``end`` count code points. Only the text is read. One
     without a token of the lexicon, such as a null or empty one, has no passages and a toxicity below 0.5. Rows
     are scored independently, so repeated rows and null ids stay as they are, and an empty table stays empty.
+    Other columns pass through, except that the two new ones replace their namesakes.
     """
     return with_fields(documents, _scores(text, model, significance))
 

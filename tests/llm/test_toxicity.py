@@ -81,6 +81,21 @@ def test_labels_of_one_class_teach_nothing(spark):
     assert drop_toxic(table, fit_toxicity(table, labels)).count() == 9
 
 
+def test_log_odds_and_passage_scores_equal_counting_by_hand(spark):
+    texts = [prose(seed, 30) + " zap" * (seed < 20 or seed == 99) + " yuk" * (seed < 8) for seed in range(100)]
+    labels = small_table(spark, [(number, 1, int(number < 20)) for number in range(100)], SCHEMAS["labels"])
+    fitted = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    totals = np.array([sum(len(set(text.split())) for text in own) for own in (texts[:20], texts[20:])])
+
+    def log_odds(*counts: int) -> float:
+        return np.subtract(*np.log((counts + totals / totals.sum()) / (totals - counts + totals / totals.sum())))
+
+    (scored,) = score_toxicity(documents(spark, [(1, "ban zap ban ban yuk ban")]), fitted, significance=1).collect()
+    expected = log_odds(20, 1) + 2 * fitted.lexicon.background + log_odds(8, 0)
+    assert [passage[:3] for passage in scored.toxic_passages] == [(4, 19, pytest.approx(expected, abs=1e-5))]
+    assert score_toxicity(documents(spark, []), fit_toxicity(documents(spark, []), labels)).collect() == []
+
+
 def test_a_stem_gains_from_each_of_its_forms_but_not_from_one_text_alone(spark):
     def forms(stem: str, endings: str) -> str:
         return " ".join(stem + ending for ending in endings)
