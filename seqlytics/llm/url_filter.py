@@ -5,20 +5,19 @@ Everything here is made of DataFrame functions, so no Python runs on the executo
 
 from __future__ import annotations
 
-import re
 import string
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqlytics.functions.arrays import array_sum
 from seqlytics.functions.parsing import once
 from seqlytics.llm.frames import growing, per_key, spare_name, stored
 from seqlytics.sources.workspace import release
 
-# Common public suffixes of two labels. Any other host's suffix is its last label.
+# Common public suffixes of two labels, for use without the Public Suffix List.
 COMPOUND_SUFFIXES = (
     "ac.uk co.in co.jp co.kr co.nz co.uk co.za com.ar com.au com.br com.cn com.hk com.mx com.sg com.tr com.tw "
     "gov.uk org.uk"
@@ -27,6 +26,7 @@ COMPOUND_SUFFIXES = (
 # A prior is worth between so many pages, and the second number where the data cannot tell.
 LEAST_STRENGTH, USUAL_STRENGTH, MOST_STRENGTH = 2.0, 10.0, 200.0
 
+_GRID_STEPS = 60
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
 _LEVELS = ("everything", "suffix", "domain", "site")
 
@@ -48,23 +48,43 @@ def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).select(F.explode(entries).alias("rule", "verdict"))
 
 
-def _with_hierarchy(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Add the ``_LEVELS`` of each host. A site is a host without user, port and last dot; an address is a domain."""
-    site = F.regexp_replace("host", r"(?s)\A.*@|\.?(:\d*)?\z", "")
-    suffix = "|".join([*map(re.escape, suffixes), "[^.]*"])
-    is_address = site.rlike(r"\A([\d.]+|\[.*\])\z")
+def suffix_table(spark: SparkSession, rules: Sequence[str] = COMPOUND_SUFFIXES) -> DataFrame:
+    """A short list of public suffix rules as a table. ``spark.read.text`` of the Public Suffix List is one too."""
+    return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(rules)).cast("array<string>")).alias("value"))
 
-    def ending(pattern: str) -> Column:
-        return F.regexp_extract(site, rf"(?:\A|\.)({pattern})\z", 1)
 
-    return hosts.withColumns(
-        {
-            "everything": F.lit(""),
-            "suffix": F.when(is_address, "").otherwise(ending(suffix)),
-            "domain": F.when(is_address, site).otherwise(ending(rf"(?:[^.]*\.)?(?:{suffix})")),
-            "site": site,
-        }
+def _endings(name: str) -> Column:
+    """A dotted name and all its parents."""
+    labels = F.split(name, r"\.")
+    return F.transform(labels, lambda _, place: F.array_join(F.slice(labels, place + 1, F.size(labels)), "."))
+
+
+def with_hierarchy(hosts: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """Add each distinct ``host``'s ``site``, which lacks user, port and last dot, its ``domain`` and its ``suffix``.
+
+    The first column of ``suffixes`` holds rules such as ``co.uk``, ``*.ck`` for any one more label, and ``!www.ck``
+    for an exception. An exception wins, else the longest rule, else the last label. An address is its own domain.
+    """
+    rule = F.lower(F.trim(suffixes.columns[0]))
+    parsed = suffixes.where((rule != "") & ~rule.startswith("//")).select(
+        F.regexp_replace(rule, r"\A(!|\*\.)", "").alias("ending"),
+        rule.startswith("!").alias("is_exception"),
+        (F.size(F.split(rule, r"\.")) - rule.startswith("!").cast("int")).alias("labels"),
     )
+    sites, site = hosts.withColumn("site", F.regexp_replace("host", r"(?s)\A.*@|\.?(:\d*)?\z", "")), F.col("site")
+    fitting = sites.select("site", F.explode(_endings("site")).alias("ending")).join(parsed, "ending")
+    winners = fitting.groupBy("site").agg(F.max(F.struct("is_exception", "labels"))["labels"].alias("labels"))
+    labels, is_address = F.coalesce("labels", F.lit(1)), site.rlike(r"\A([\d.]+|\[.*\])\z")
+
+    def last_labels(count: Column) -> Column:
+        return F.call_function("substring_index", site, F.lit("."), -count)
+
+    levels = {
+        "everything": F.lit(""),
+        "suffix": F.when(is_address, "").otherwise(last_labels(labels)),
+        "domain": F.when(is_address, site).otherwise(last_labels(labels + 1)),
+    }
+    return sites.join(winners, "site", "left").withColumns(levels).drop("labels")
 
 
 def _prior_strength(children: DataFrame, parent: str) -> float:
@@ -92,28 +112,57 @@ def _prior_strength(children: DataFrame, parent: str) -> float:
 
 
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The value that a beta variable exceeds with this confidence, by Wilson's interval for its mean and spread."""
-    mean, spread = alpha / (alpha + beta), NormalDist().inv_cdf(confidence) ** 2 / (alpha + beta + 1)
-    return (mean + spread / 2 - F.sqrt(spread * mean * (1 - mean) + spread * spread / 4)) / (1 + spread)
+    """The value that a beta variable exceeds with this confidence, to about three digits.
+
+    Spark has no beta function, so the density of the log odds is integrated numerically. Its grid is fine at the mode
+    and widens exponentially, since a parameter near zero gives a very long tail.
+    """
+    width = F.least(F.sqrt(1 / alpha + 1 / beta), F.lit(1.0))
+    step = F.asinh(8 + 20 / F.least(alpha, beta) / width) / _GRID_STEPS
+
+    def from_mode(place: Column) -> Column:
+        return width * F.sinh(place * step)
+
+    def log_mean(share: Column, shift: Column) -> Column:
+        fading = F.when(shift > 0, 1 - share).otherwise(share)
+        return F.greatest(shift, F.lit(0.0)) + F.log1p(F.greatest(fading * F.expm1(-F.abs(shift)), F.lit(1e-16 - 1)))
+
+    def mass(place: Column) -> Column:
+        shift = from_mode(place)
+        return F.cosh(place * step) * F.exp(alpha * shift - (alpha + beta) * log_mean(alpha / (alpha + beta), shift))
+
+    def cells_below(masses: Column) -> Column:
+        def take(state: Column, own: Column) -> Column:
+            part = F.when(state["wanted"] > 0, state["wanted"] / F.greatest(own, state["wanted"])).otherwise(0.0)
+            return F.struct((state["cells"] + part).alias("cells"), (state["wanted"] - own).alias("wanted"))
+
+        start = F.struct(F.lit(0.0).alias("cells"), ((1 - confidence) * array_sum(masses)).alias("wanted"))
+        return F.aggregate(masses, start, take)["cells"]
+
+    grid = F.sequence(F.lit(-_GRID_STEPS), F.lit(_GRID_STEPS))
+    place = F.transform(F.array(F.transform(grid, mass)), cells_below)[0] - _GRID_STEPS - 0.5
+    return 1 / (1 + beta / alpha * F.exp(-from_mode(place)))
 
 
 def host_reputation(
-    hosts: DataFrame, outcomes: DataFrame, *, confidence: float = 0.95, suffixes: Sequence[str] = COMPOUND_SUFFIXES
+    hosts: DataFrame, outcomes: DataFrame, *, confidence: float = 0.95, suffixes: DataFrame | None = None
 ) -> DataFrame:
     """Add ``bad_rate`` and ``bad_rate_bound`` to a table with ``host``, from pages with ``url`` and a boolean ``bad``.
 
     The overall share of bad pages is the prior mean of each suffix, a suffix's posterior mean that of its
     registered domains, and a domain's that of its hosts. So a host without labelled pages is judged by its
     relatives. ``bad_rate`` is the host's posterior mean, and its true rate exceeds the bound with this confidence.
-    Outcomes without a verdict or a host are ignored.
+    ``overall_bad_rate`` is added too. Outcomes without a verdict or a host are ignored.
     """
+    suffixes = suffixes or suffix_table(hosts.sparkSession)
     judged = outcomes.select(url_host("url").alias("host"), "bad").where("bad IS NOT NULL AND host != ''")
     tallies = judged.groupBy("host").agg(F.count("*").alias("pages"), F.count_if("bad").alias("bad"))
-    tallies = stored(_with_hierarchy(tallies, suffixes))
+    tallies = stored(with_hierarchy(tallies, suffixes))
     sums = [F.sum(name).alias(name) for name in ("pages", "bad")]
     pages, bad = tallies.agg(*sums).first()
 
-    rated = _with_hierarchy(hosts, suffixes).withColumn("bad_rate", F.lit(((bad or 0) + 0.5) / ((pages or 0) + 1)))
+    overall = F.lit(((bad or 0) + 0.5) / ((pages or 0) + 1))
+    rated = with_hierarchy(hosts, suffixes).withColumn("bad_rate", overall)
     for parent, level in pairwise(_LEVELS):
         groups = stored(tallies.groupBy(level).agg(F.min(parent).alias(parent), *sums))
         strength = _prior_strength(groups, parent)
@@ -122,8 +171,12 @@ def host_reputation(
         posterior = {"alpha": alpha, "beta": weight - alpha, "bad_rate": alpha / weight}
         rated = rated.join(groups.drop(parent), level, "left").withColumns(posterior).drop("pages", "bad")
     release(tallies)
+    # Most hosts share their posterior with many others, and each distinct one is integrated once.
+    rated = stored(rated.withColumns({name: F.greatest(name, F.lit(1e-9)) for name in ("alpha", "beta")}))
     bound = beta_lower_bound(F.col("alpha"), F.col("beta"), confidence)
-    return rated.select(*hosts.columns, "bad_rate", bound.alias("bad_rate_bound"))
+    bounds = stored(rated.select("alpha", "beta").distinct().withColumn("bad_rate_bound", bound))
+    described = rated.join(bounds, ["alpha", "beta"])
+    return described.select(*hosts.columns, "bad_rate", "bad_rate_bound", overall.alias("overall_bad_rate"))
 
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -134,9 +187,7 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     entry = F.struct(F.length(name), F.length(url_host("url")), verdict, name, url_path("url").alias("path"))
     by_domain = stored(parsed.select(url_host("url").alias("domain"), entry.alias("entry")).distinct())
 
-    labels = F.split("host", r"\.")
-    domains = F.transform(labels, lambda _, place: F.array_join(F.slice(labels, place + 1, F.size(labels)), "."))
-    fitting = hosts.select("host", F.explode(domains).alias("domain")).join(by_domain, "domain")
+    fitting = hosts.select("host", F.explode(_endings("host")).alias("domain")).join(by_domain, "domain")
     return fitting.groupBy("host").agg(F.sort_array(F.collect_list("entry"), asc=False).alias("rules"))
 
 
@@ -147,18 +198,21 @@ def judge_urls(
     *,
     url: str = "url",
     max_bad_rate: float = 0.5,
+    max_relative_rate: float = 2.0,
     confidence: float = 0.95,
-    suffixes: Sequence[str] = COMPOUND_SUFFIXES,
+    suffixes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` (allow or block), ``bad_rate`` and ``bad_rate_bound`` to each row.
 
     ``rules`` has a ``verdict`` for each ``rule``, a host and a path such as ``example.org/private/``. A rule fits
     its host and all subdomains if the URL's path starts with its own. The longest rule that fits decides; among
     equally long ones that with the longer host, and then block. Where none fits, ``rule`` is null and a host is
-    blocked only if, by ``host_reputation`` on ``outcomes``, its share of bad pages surely exceeds ``max_bad_rate``.
+    blocked only if, by ``host_reputation`` on ``outcomes``, its share of bad pages surely exceeds ``max_bad_rate``,
+    or ``max_relative_rate`` times that of all pages. ``suffixes`` is a table as for ``with_hierarchy``.
 
     A null URL or one without ``://`` has an empty host and path, and gets the reputation of an unknown host.
-    Repeated rows and nulls in other columns stay as they are, and an empty table stays empty.
+    Repeated rows and nulls in other columns stay as they are, and an empty table stays empty. The new columns
+    replace their namesakes.
     """
     hosts = stored(pages.select(url_host(url).alias("host")).distinct())
     rated = host_reputation(hosts, outcomes, confidence=confidence, suffixes=suffixes)
@@ -167,7 +221,8 @@ def judge_urls(
 
     profile, path = F.col(name), url_path(url)
     winner = F.get(F.filter(profile["rules"], lambda rule: path.startswith(rule["path"])), 0)
-    by_reputation = F.when(profile["bad_rate_bound"] > max_bad_rate, "block").otherwise("allow")
+    limit = F.least(F.lit(max_bad_rate), max_relative_rate * profile["overall_bad_rate"])
+    by_reputation = F.when(profile["bad_rate_bound"] > limit, "block").otherwise("allow")
     results = {
         "host": profile["host"],
         "path": path,

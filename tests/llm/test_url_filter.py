@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from seqlytics.llm.queries import URL_RULES, url_verdicts
 from seqlytics.llm.tables import SCHEMAS
-from seqlytics.llm.url_filter import beta_lower_bound, judge_urls, outcomes_from_documents, rule_table
+from seqlytics.llm.url_filter import (
+    beta_lower_bound,
+    judge_urls,
+    outcomes_from_documents,
+    rule_table,
+    suffix_table,
+    with_hierarchy,
+)
 from seqlytics.operators.bounded import small_table
 from seqlytics.plans.statements import load_statement
 from tests.llm.support import assert_clashes_survive, documents, prose, with_clashes
@@ -64,10 +71,46 @@ def test_hosts_borrow_strength_from_their_domain(spark):
     assert found["bad_rate"]["http://0.good0.co.uk/"] < found["bad_rate"]["http://unlucky.good0.co.uk/"] < 0.5
 
 
-@pytest.mark.parametrize(("alpha", "beta"), [(2.0, 8.0), (30.0, 10.0), (9.0, 1.0)])
-def test_the_bound_is_near_the_beta_quantile(spark, alpha, beta):
-    bound = spark.range(1).select(beta_lower_bound(F.lit(alpha), F.lit(beta), 0.95)).first()[0]
-    assert bound == pytest.approx(np.quantile(np.random.default_rng(0).beta(alpha, beta, 200_000), 0.05), abs=0.06)
+def test_the_bound_is_the_beta_quantile(spark):
+    shapes = [(1e-6, 10.0), (0.5, 20.0), (1.0, 1.0), (2.0, 8.0), (9.0, 0.1), (9.0, 1.0), (30.0, 10.0), (3e6, 9e6)]
+    table = small_table(spark, shapes, "alpha double, beta double")
+    for alpha, beta, bound in table.select("*", beta_lower_bound(F.col("alpha"), F.col("beta"), 0.95)).collect():
+        drawn = np.random.default_rng(0).beta(alpha, beta, 1_000_000)
+        assert (drawn < bound).mean() == pytest.approx(0.05, abs=0.001) or bound == np.quantile(drawn, 0.05) == 0
+
+
+def test_suffix_rules_with_wildcards_and_exceptions(spark):
+    expected = [
+        ("a.b.github.io", "github.io", "b.github.io"),
+        ("github.io", "github.io", "github.io"),
+        ("a.b.io", "io", "b.io"),
+        ("a.shop.co.ck", "co.ck", "shop.co.ck"),
+        ("a.www.ck", "ck", "www.ck"),
+        ("me@x.com.pl.:80", "com.pl", "x.com.pl"),
+        ("10.0.0.1", "", "10.0.0.1"),
+    ]
+    hosts = small_table(spark, [row[:1] for row in expected], "host string")
+    rules = suffix_table(spark, ["// a comment", "", "io", "github.io", "*.ck", "!www.ck", "com.pl"])
+    assert_rows(with_hierarchy(hosts, rules).select("host", "suffix", "domain"), expected)
+
+
+def test_posteriors_follow_three_levels_and_block_relative_to_the_overall_rate(spark, monkeypatch):
+    monkeypatch.setattr("seqlytics.llm.url_filter._prior_strength", lambda children, parent: 10.0)
+    tallies = {"a.x.com": (400, 8), "b.x.com": (5, 1), "a.y.com": (100, 30), "a.z.org": (495, 11)}
+    outcomes = [(f"http://{host}/", page < bad) for host, (pages, bad) in tallies.items() for page in range(pages)]
+
+    def posterior(host: str) -> float:
+        rate = 50.5 / 1001
+        for labels in (1, 2, 3):
+            kin = [own for name, own in tallies.items() if name.split(".")[-labels:] == host.split(".")[-labels:]]
+            rate = (sum(bad for _, bad in kin) + 10 * rate) / (sum(pages for pages, _ in kin) + 10)
+        return rate
+
+    hosts = [*tallies, "new.x.com", "a.new.org", "a.b.net"]
+    pages = small_table(spark, [(f"http://{host}/",) for host in hosts], "url string")
+    judged = judge_urls(pages, rule_table(spark, {}), small_table(spark, outcomes, OUTCOMES))
+    expected = [(host, posterior(host), "block" if host == "a.y.com" else "allow") for host in hosts]
+    assert_rows(judged.select("host", "bad_rate", "verdict"), expected)
 
 
 def test_pages_inherit_the_verdicts_on_their_documents(spark):
