@@ -68,9 +68,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix of the corpus's own size takes from each document, with at most three copies."""
+    """How many words a mix of the corpus's own size takes from each row, with at most three copies."""
     plan = mixing.plan_mix(read_corpus_table(spark, data_dir, "documents"), mixing.weights_in_turn(SOURCE_WEIGHTS))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    per_row = plan.withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows")))
+    return per_row.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

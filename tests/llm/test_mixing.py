@@ -1,10 +1,13 @@
 """Pivotal rounding keeps expectations and totals, and the mix meets its targets."""
 
+from itertools import cycle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from seqlytics.llm.mixing import apply_mix, named_weights, pivot, plan_mix, weights_in_turn
+from seqlytics.llm.queries import source_mix
 from tests.llm.support import assert_clashes_survive, documents, prose, with_clashes
 from tests.support import assert_rows, rows
 
@@ -57,6 +60,24 @@ def test_odd_rows_have_defined_results(spark):
     assert_clashes_survive(mixed)
 
 
+@pytest.mark.parametrize("count", [0, 100])
+def test_the_query_has_a_row_for_each_repeated_row_and_reshares_like_a_plain_loop(spark, tmp_path, count):
+    sources = "c" * 51 + "b" * 2 + "a" * 38 + "d" * 8 + "e"
+    given = [(max(number, 50), prose(max(number, 50), 5), sources[number]) for number in range(count)]
+    documents(spark, given).write.parquet(f"{tmp_path}/documents.parquet")
+    found = source_mix(spark, str(tmp_path)).toPandas()
+    assert sorted(found["doc_id"]) == [row[0] for row in given]
+
+    sizes = found.groupby("source")["size"].sum().to_dict()
+    weights, full = dict(zip(sizes, cycle([1, 2, 3]))), {}
+    for _ in sizes:
+        level = (sum(sizes.values()) - sum(full.values())) / sum(weights[own] for own in sizes if own not in full)
+        full |= {own: 3 * size for own, size in sizes.items() if weights[own] * level > 3 * size}
+    for source, own in found.groupby("source"):
+        assert own["target"].tolist() == pytest.approx([full.get(source, weights[source] * level)] * len(own))
+        assert abs(own["taken"].sum() - own["target"].iloc[0]) <= own.groupby("doc_id")["size"].sum().max() / 2
+
+
 def test_impossible_settings_are_refused(spark):
     with pytest.raises(ValueError, match="max_copies"):
         plan_mix(documents(spark, []), weights_in_turn([1]), max_copies=0)
