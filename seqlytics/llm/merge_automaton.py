@@ -24,8 +24,8 @@ from seqlytics.llm.texts import lists
 
 START = 0
 
-# Words advance side by side, one byte per step. The few longer ones would keep those steps going almost empty.
-_LONGEST_IN_STEP = 96
+# Words advance side by side, one byte per step, as far as so many of them reach. Fewer are quicker one by one.
+_FEWEST_IN_STEP = 64
 
 
 def _pack_rows(rows: dict[int, dict[int, int]], tokens: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +133,8 @@ class MergeAutomaton:
         """The tokens of each non-empty word ``data[offsets[i]:offsets[i + 1]]``."""
         arcs, on_path = self.byte_tokens[data], np.zeros(len(data), bool)
         starts, ends = offsets[:-1], offsets[1:]
-        long = ends - starts > _LONGEST_IN_STEP
+        reach = np.partition(np.pad(ends - starts, (0, _FEWEST_IN_STEP)), -_FEWEST_IN_STEP)[-_FEWEST_IN_STEP]
+        long = ends - starts > reach
         self._walk_in_step(arcs, starts[~long], ends[~long], on_path)
         for start, end in zip(starts[long], ends[long]):
             self._walk_alone(arcs[start:end], on_path[start:end])

@@ -143,7 +143,8 @@ def encode_texts(
 
     With ``decode_again``, the column ``decoded`` holds the text that those ids spell, made in the same pass.
     A null or empty text has no tokens. Nothing is truncated or padded. Rows are independent of each other, so
-    repeated rows and null ids stay as they are, and an empty table stays empty.
+    repeated rows and null ids stay as they are, and an empty table stays empty. Other columns pass through, except
+    that the new ones replace their namesakes.
     """
 
     def compute(texts: Texts) -> pa.Array:
