@@ -27,8 +27,6 @@ _RECORDS = """
     page_id bigint, url string, record_type string, record_id string, refers_to_id string, payload_digest string,
     payload_bytes bigint, payload binary, path string, offset bigint, length bigint"""
 
-# Zstandard's own tool trains on no more of a sample than this.
-_SAMPLE_BYTES = 128 << 10
 _BATCH_BYTES = 4 << 20
 
 
@@ -55,8 +53,7 @@ def _with_originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 def _learn_dictionary(captures: DataFrame, date: str, sample_size: int, size: int, level: int) -> bytes:
-    beginnings = captures.withColumn("payload", F.substring("payload", 1, _SAMPLE_BYTES))
-    sample = bounded_sample(beginnings, "page_id", sample_size).collect() or [(None, None, b"")]
+    sample = bounded_sample(captures, "page_id", sample_size).collect() or [(None, None, b"")]
     built = [records.build_record(Capture(page_id, url), bytes(payload), date) for page_id, url, payload in sample]
     return records.train_dictionary(built, size, level)
 
@@ -89,18 +86,19 @@ def write_warc(
     level: int = 6,
     dictionary_bytes: int = 112 << 10,
     sample_size: int = 1000,
+    sample_bytes: int = 128 << 10,
     archive_bytes: int = 1 << 30,
 ) -> DataFrame:
     """Write one record per row under ``out_dir`` and return the manifest: ``path``, ``records`` and ``bytes``.
 
     The payload is the HTML in UTF-8. Of pages with equal payloads of at least ``min_revisit_bytes``, that with
     the smallest integer id is a response and the others revisit it. A dictionary is trained on the records of at
-    most ``sample_size`` pages and put into a skippable frame at the start of every archive. Each record is a
-    frame of its own, so it can be read alone from its offset.
+    most ``sample_size`` pages, like Zstandard's own tool on at most ``sample_bytes`` of each, and put into a skippable
+    frame at the start of every archive. Each record is a frame of its own, so it can be read alone from its offset.
 
     Tasks stream their rows into archives of about ``archive_bytes``, each attempt under names of its own. The
     manifest, stored in the same folder, lists those of the attempts that counted, so read by it rather than by
-    listing the folder. A folder that has a manifest already is refused.
+    listing the folder. A folder that has a manifest already is refused, and on a cluster so is a local one.
 
     Null HTML is an empty payload, a null URL is ``about:blank``, and characters that a header cannot hold are
     percent-encoded. A row without an id is always a response. Repeated rows give repeated records, other columns
@@ -108,13 +106,16 @@ def write_warc(
     """
     out = Outputs(pages.sparkSession, out_dir)
     folder = qualified(pages.sparkSession, out.root)
+    if folder.startswith("file:") and not pages.sparkSession.sparkContext.master.startswith("local"):
+        raise ValueError("the archives must go to a file system that all executors share")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.select(
         F.col(id_col).cast("bigint").alias("page_id"),
         F.make_valid_utf8(url).alias("url"),
         F.coalesce(F.col(html).cast("binary"), F.lit(b"")).alias("payload"),
     )
-    dictionary = _learn_dictionary(captures, date, sample_size, dictionary_bytes, level)
+    beginnings = captures.withColumn("payload", F.substring("payload", 1, sample_bytes))
+    dictionary = _learn_dictionary(beginnings, date, sample_size, dictionary_bytes, level)
     head = records.dictionary_frame(dictionary)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:

@@ -1,5 +1,7 @@
 """Archives are checked byte by byte with the compression library alone, and by reading them back."""
 
+import base64
+import hashlib
 import io
 import struct
 from datetime import UTC, datetime
@@ -29,6 +31,7 @@ def test_each_record_is_one_frame_behind_a_dictionary_that_pays(spark, tmp_path)
 
     without_dictionary = 0
     for row in records:
+        assert row.payload_digest == base64.b32encode(hashlib.sha1(row.payload).digest()).decode()
         archive = Path(row.path.removeprefix("file:")).read_bytes()
         magic, size = struct.unpack_from("<II", archive)
         dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(archive[8 : 8 + size]))
