@@ -1,7 +1,8 @@
 """From raw documents to token sequences for training: filter, deduplicate, redact, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Stages learn what they
-need from their own input. They pass extra columns through, and an empty table stays empty.
+need from their own input. They read texts of any length whole and pass extra columns through, and an empty table
+stays empty.
 """
 
 from __future__ import annotations
@@ -31,9 +32,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mark and count the characters again. Every row stays, and a null text stays null."""
+    """Replace every secret by a mark, and bring any ``n_chars`` up to date. All rows stay, and null texts stay null."""
     redacted = redact_secrets(docs, fit_secret_model(starter_findings(docs)))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    length = F.coalesce(F.length("text").cast("bigint"), "n_chars")
+    return redacted.withColumn("n_chars", length) if "n_chars" in docs.columns else redacted
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

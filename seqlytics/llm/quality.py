@@ -218,6 +218,7 @@ def apply_rules(
     The ``MEASURES`` named in ``report`` become columns and so are taken of every text. Any other is taken only of
     the texts that reach a rule which needs it. A null or empty text has no words, and all its measures are 0.
     Rows are judged independently, so repeated rows and null ids stay as they are, and an empty table stays empty.
+    Other columns pass through, except that the new ones replace their namesakes.
     """
 
     def judge(texts: Texts) -> pa.Array:

@@ -59,3 +59,5 @@ def test_odd_rows_and_empty_tables_pass_all_stages(spark, folder, is_empty):
     assert rows(docs, "doc_id") == ([] if is_empty else [(None,), (None,), (501,), (502,), (503,)])
     if not is_empty:
         assert_clashes_survive(docs)
+        sizes = sorted(size for size, lossless in docs.select("n_tokens", "lossless").collect() if lossless)
+        assert len(sizes) == 5 and sizes[:3] == [0, 0, 1] and sizes[-1] >= 200_000
