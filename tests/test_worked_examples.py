@@ -8,11 +8,13 @@ import pytest
 
 from seqlytics.operators.bounded import small_table
 from seqlytics.plans.ads import costs, forecast
-from seqlytics.plans.audience import daily, interests, reading, reports
+from seqlytics.plans.audience import buyers, daily, interests, labels, reading, reports
 from seqlytics.plans.audience.traffic import TRAFFIC_SCHEMA
 from seqlytics.plans.bank import cards, features, journey
 from seqlytics.plans.dialysis import signals
+from seqlytics.plans.mail.features import COUNT_COLUMNS, mail_age_imputation, mail_outliers
 from seqlytics.plans.purchase_power import purchases
+from seqlytics.plans.purchase_power.features import shift_labels, shift_membership
 from seqlytics.plans.shop import activity, clusters, log, states
 from seqlytics.sources.outputs import Outputs
 from tests.support import assert_rows, folder_of, read_output, rows, table
@@ -176,3 +178,139 @@ def test_ad_windows_are_scaled_by_what_the_train_windows_see(spark):
     windows = forecast.click_windows(table(spark, costs.STATISTICS_SCHEMA, records), past_days=1)
     found = [(split, past[0][0], target) for _, _, split, past, target in rows(windows)]
     assert found == [("train", 0, 20), ("train", 0.5, 30), ("train", 1, 50), ("validation", 2, 70), ("test", 3, 90)]
+
+
+@pytest.fixture(scope="module")
+def audience(spark, tmp_path_factory) -> str:
+    """Five users of shop 1253: 'core' comes and buys often, 'shy' only comes often, and three come once."""
+    visits = [("core", 1253, kind) for kind in ("track", "transaction", "transaction", "transaction")]
+    visits += [(user, 1253, "track") for user in ("shy", "shy", "a", "b", "c")]
+    visits += [("core", 10, "track"), ("a", 10, "track"), ("a", 11, "track"), ("b", 10, "track"), ("b", 20, "track")]
+    visits += [("c", 30, "track")]
+    opened = [("a", "n/1"), ("a", "n/m/1&utm=x"), ("a", "n/2"), ("b", "n/1"), ("core", "n/3"), ("stranger", "n/3")]
+    moment = datetime(2020, 1, 1)
+    hits = [
+        {"user_id": user, "ad_items": [{"advertiser": str(shop)}], "hit_type": kind, "session_id": str(number)}
+        for number, (user, shop, kind) in enumerate(visits)
+    ]
+    hits += [{"user_id": user, "ad_items": [{"advertiser": "1347"}], "page_url": url} for user, url in opened]
+    paid = {"user_id": "core", "purchase_time": moment, "ec_id": "1253", "currency": "TWD", "num_items": "2"}
+    head = '<meta property="og:title" content="{}"><meta name="{}" content="{}">'.format
+    heads = {
+        "n/1": head("Tea and TEA: 綠茶禮盒", "keywords", "Gift Box, tea"),
+        "n/2": head("Tea and TEA: 綠茶禮盒", "keywords", "tea"),
+        "n/3": head("The pot", "description", "2 pots"),
+    }
+    fetched = {"page_kind": "article", "http_status": 200, "fetched_at": moment}
+    industries = [(10, 1, 1.0), (11, 1, 0.5), (20, 2, 6.0), (30, 3, None)]
+    return folder_of(
+        spark,
+        tmp_path_factory.mktemp("audience"),
+        ad_log=[hit | {"start_time": moment, "shard_date": "20200101", "user_agent": "pc:x:chrome"} for hit in hits],
+        ad_purchases=[paid | {"session_id": str(n + 1), "purchase_value": 100 * 3**n} for n in range(3)],
+        shop_industries=[dict(zip(("ec_id", "industry_id", "industry_weight"), row)) for row in industries],
+        crawled_pages=[fetched | {"fetch_id": n, "url": url, "html": heads[url]} for n, url in enumerate(heads)],
+        dictionary_words=[{"word": "綠茶", "frequency": 5}],
+        user_words=[{"word": "gift box"}],
+    )
+
+
+def test_an_order_on_the_price_bound_is_no_order(spark, audience):
+    groups = [(labels.CORE, 1, 2, 600.0), (labels.HESITANT, 1, 0, None), (labels.PASSING, 3, 0, None)]
+    expected = [(1253, *group) for group in groups]
+    assert_rows(reports.segment_order_values(spark, audience).where("shop_id = 1253"), expected)
+
+
+def test_industry_reach_plain_and_reweighted(spark, audience):
+    passing = [(1, 2, 50.0, 25.0), (2, 1, 25.0, 75.0), (3, 1, 25.0, None)]
+    expected = [(labels.CORE, 1, 1, 100.0, 100.0), *((labels.PASSING, *row) for row in passing)]
+    assert_rows(reports.segment_industry_reach(spark, audience), expected)
+
+
+def test_how_many_users_come_and_buy_how_often(spark, audience):
+    expected = [("all", 1, 3, 100.0), ("all", 2, 1, 40.0), ("all", 4, 1, 20.0)]
+    expected += [("track", 1, 4, 100.0), ("track", 2, 1, 20.0)]
+    expected += [("transaction", 0, 4, 100.0), ("transaction", 3, 1, 20.0)]
+    assert_rows(labels.audience_frequency_table(spark, audience).where("shop_id = 1253").drop("shop_id"), expected)
+
+
+def test_a_text_counts_once_for_each_reader_and_a_word_as_often_as_it_holds_it(spark, audience, tmp_path):
+    core = [("title", "pot", 1, 1), ("description", "2", 1, 1), ("description", "pots", 1, 1)]
+    passing = [("title", "tea", 4, 2), *(("title", word, 2, 2) for word in ("綠茶", "禮", "盒"))]
+    passing += [("keywords", "gift box", 2, 2), ("keywords", "tea", 3, 2)]
+    expected = [(str(group), *row) for group, own in ((labels.CORE, core), (labels.PASSING, passing)) for row in own]
+    assert_rows(interests.segment_content_words(spark, audience, str(tmp_path)), expected)
+    stored = spark.read.parquet(f"{tmp_path}/segmented_fields")
+    assert stored.count() == 9 and rows(stored.where("url = 'n/3'"), "field", "words") == [
+        ("description", ["2", " ", "pots"]), ("keywords", []), ("title", ["the", " ", "pot"])
+    ]
+
+
+def test_a_value_on_a_fence_is_no_outlier(spark, tmp_path):
+    lengths = [3, 4, 10, 11, 12, 13, 14, 20, 21]
+    sends = [dict.fromkeys(COUNT_COLUMNS, 2) | {"row_id": own, "subject_line_length": own} for own in lengths]
+    sends[4]["open_count_last_10_days"] = 3
+    expected = [(own, "subject_line_length", own, 4.0, 20.0) for own in (3, 21)]
+    found = mail_outliers(spark, folder_of(spark, tmp_path, mail_sends=sends))
+    assert_rows(found, [*expected, (12, "open_count_last_10_days", 3, 2.0, 2.0)])
+
+
+def test_missing_ages_are_filled_from_the_unclamped_ones(spark, tmp_path):
+    profile = {"attr_1": 1.0, "attr_2": 0.0, "attr_3": 2, "mail_domain": "example.org"}
+    ages = [15.0, 15.0, 40.0, 70.0, 70.0, 120.0, None, float("inf")]
+    sends = [profile | {"row_id": number, "age": age} for number, age in enumerate(ages)]
+    sends[2]["attr_3"] = None
+    clamped = [0.0, 0.0, 40.0, 65.0, 65.0, 120.0]
+    known = [(own, False, own != 2, clamped[own], *[ages[own]] * 3) for own in range(6)]
+    missing = [(own, True, False, 0.0, 55.0, 55.0, 15.0) for own in (6, 7)]
+    assert_rows(mail_age_imputation(spark, folder_of(spark, tmp_path, mail_sends=sends)), known + missing)
+
+
+def test_histogram_bins_are_half_open_but_for_the_last(spark, tmp_path):
+    events = [event(user, 5, "view") | {"product_id": 7} for user in (1, 2, 3, 7) for _ in range(user)]
+    found = activity.shop_measure_histograms(spark, folder_of(spark, tmp_path, shop_events=events), bins=3)
+    views = found.where("event_type = 'view' AND measure_name LIKE '%events'").drop("event_type")
+    expected = [("user_events", 0, 1.0, 2, 0.5), ("user_events", 1, 3.0, 1, 0.25), ("user_events", 2, 5.0, 1, 0.25)]
+    expected += [("product_events", 0, 13.0, 1, 1.0), *(("product_events", own, 13.0, 0, 0.0) for own in (1, 2))]
+    assert_rows(views, expected)
+    assert found.count() == 5 * 2 * 3
+
+
+def test_a_buyer_on_a_quartile_stays_below_it(spark, tmp_path):
+    orders = [("a", 1, 100, "1"), ("b", 2, 200, "1"), ("c", 2, 900, "3"), ("d", 1, 400, "1"), ("d", 2, 400, "1")]
+    orders += [("e", 2, value, "1") for value in (200, 400, 600, 800)]
+    paid = [
+        {"user_id": user, "purchase_time": datetime(2020, month, 28, 12), "purchase_value": value, "num_items": items}
+        for user, month, value, items in orders
+    ]
+    sent_twice = [row | {"currency": "TWD", "shard_date": shard} for row in paid for shard in ("20200301", "20200302")]
+    folder = folder_of(spark, tmp_path, ad_purchases=sent_twice)
+    graded = buyers.buyer_quartile_labels(spark, folder, as_of="2020-03-01")
+    assert rows(graded) == [
+        ("a", 100.0, 100.0, 1, 1, 0, 32),
+        ("b", 200.0, 200.0, 1, 1, 0, 1),
+        ("c", 300.0, 900.0, 2, 4, 0, 1),
+        ("d", 400.0, 400.0, 3, 2, 1, 1),
+        ("e", 500.0, 500.0, 4, 3, 2, 1),
+    ]
+
+
+def test_the_same_days_under_all_three_schemes(spark, tmp_path):
+    events = [event(1, 18, "favorite"), event(1, 19, "cart"), event(1, 20, "view")]
+    events += [event(1, 20, "purchase", category) for category in (1, 2, 3)]
+    found = states.shopper_state_frequencies(spark, folder_of(spark, tmp_path, shop_events=events), lookback_days=4)
+    days = {
+        "basic": {"directly_add_to_consider": 2, "browse_to_purchase": 1},
+        "intent": {"directly_add_to_favorite": 1, "directly_add_to_cart": 1, "browse_to_purchase": 1},
+        "breadth": {"directly_add_to_consider": 2, "browse_many_categories_to_purchase": 1},
+    }
+    counts = [(scheme, *state) for scheme, own in days.items() for state in (own | {"no_browse": 2}).items()]
+    assert_rows(found, [(*row, row[2] / 5) for row in counts])
+
+
+def test_a_purchase_lies_in_every_shift_that_covers_its_day(spark):
+    schema = "user_id string, local_time timestamp_ntz, purchase_value double, num_items double"
+    bought = small_table(spark, [("u", datetime(2020, 1, 17, 23), 1500.0, 3.0)], schema)
+    shifts = {"train": [1, 1] + [0] * 8, "predict": [0, 1, 1, 1] + [0] * 6}
+    expected = [(stage, label, "u", *flags) for stage, flags in shifts.items() for label in ("item_low", "order_high")]
+    assert_rows(shift_membership(shift_labels(bought, "2020-03")), expected)
