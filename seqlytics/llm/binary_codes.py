@@ -7,10 +7,18 @@ from typing import NamedTuple
 
 import numpy as np
 
-_MOST_AXES = 128
 _ROTATION_STEPS = 20
 _PROBES = 2000
-_MOST_KEY_BITS = 48
+
+
+class CodeSize(NamedTuple):
+    """Codes are learned on up to so many principal ``axes``, and a key has up to ``key_bits``, at most 63.
+
+    The recall is measured with these limits in force, so they change only how many chance pairs are compared.
+    """
+
+    axes: int = 128
+    key_bits: int = 48
 
 
 class HammingIndex(NamedTuple):
@@ -65,7 +73,9 @@ def _pairs_at_angle(points: np.ndarray, angle: float, rng: np.random.Generator)
     return starts, math.cos(angle) * starts + math.sin(angle) * directions(away, points.shape[1])
 
 
-def fit_index(points: np.ndarray, threshold: float, tables: int, recall: float, seed: int = 0) -> HammingIndex:
+def fit_index(
+    points: np.ndarray, threshold: float, tables: int, recall: float, seed: int = 0, size: CodeSize = CodeSize()
+) -> HammingIndex:
     """Learn an index from unit vectors, with the longest keys that still retrieve ``recall`` of the hardest pairs.
 
     Half of the points give the centre, the principal axes and the rotations. One rotation yields one bit per
@@ -76,11 +86,11 @@ def fit_index(points: np.ndarray, threshold: float, tables: int, recall: float,
     learning, trial = points[: (len(points) + 1) // 2], points[len(points) // 2 :]
     centre = learning.mean(axis=0)
     centred = learning - centre
-    axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_MOST_AXES:]
+    axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -size.axes :]
 
     # Random planes part such a pair with probability angle / pi. Learned ones may allow slightly longer keys.
     per_table = 1 - (1 - recall) ** (1 / tables)
-    longest = min(_MOST_KEY_BITS, int(math.log(per_table) / math.log1p(-max(angle, 1e-9) / math.pi)) + 3)
+    longest = min(size.key_bits, int(math.log(per_table) / math.log1p(-max(angle, 1e-9) / math.pi)) + 3)
     rotations = math.ceil(tables * longest / axes.shape[1])
     planes = np.hstack([axes @ learn_rotation(centred @ axes, rng) for _ in range(rotations)])
 

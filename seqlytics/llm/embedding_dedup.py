@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqlytics.llm.binary_codes import HammingIndex, directions, fit_index
+from seqlytics.llm.binary_codes import CodeSize, HammingIndex, directions, fit_index
 from seqlytics.llm.buckets import deal_tiles, map_tiles, shared_buckets
 from seqlytics.llm.components import LINKS, connected_components, spanning_stars
 from seqlytics.llm.frames import bounded_sample, growing, per_key, stored
@@ -49,11 +49,13 @@ def _comparable_rows(embeddings: DataFrame, id_col: str, vector: str, label: str
     return named.groupBy("item").agg(F.max("row").alias("row")).select("item", "row.*")
 
 
-def _learn_index(usable: DataFrame, threshold: float, tables: int, recall: float, sample_size: int) -> HammingIndex:
+def _learn_index(
+    usable: DataFrame, threshold: float, tables: int, recall: float, sample_size: int, size: CodeSize
+) -> HammingIndex:
     sample = bounded_sample(usable, "digest", sample_size).select("vector").toArrow()["vector"].combine_chunks()
     commonest = max(_by_length(sample), key=len, default=None)
     points = np.ones((1, 1)) if commonest is None else _units(sample.take(commonest))
-    return fit_index(points, threshold, tables, recall)
+    return fit_index(points, threshold, tables, recall, size=size)
 
 
 def _table_keys(index: HammingIndex, vector: str) -> Column:
@@ -146,6 +148,7 @@ def link_embeddings(
     recall: float = 0.99,
     tables: int | None = None,
     sample_size: int = 4096,
+    code_size: CodeSize = CodeSize(),
 ) -> DataFrame:
     """Link the vectors whose cosine, in double precision, is at least ``threshold``, and group them.
 
@@ -168,7 +171,7 @@ def link_embeddings(
     rows = stored(_comparable_rows(embeddings, id_col, vector, label))
     usable = rows.where("digest IS NOT NULL")
     tables = tables or math.ceil(6 * (usable.count() + 1) ** 0.2)
-    index = _learn_index(usable, threshold, tables, recall, sample_size)
+    index = _learn_index(usable, threshold, tables, recall, sample_size, code_size)
 
     distinct = usable.groupBy("digest").agg(
         F.min("item").alias("item"),

@@ -6,6 +6,7 @@ import numpy as np
 
 from seqlytics.llm.binary_codes import directions, fit_index, learn_rotation
 from seqlytics.llm.embedding_dedup import link_embeddings
+from seqlytics.llm.queries import embedding_duplicates
 from seqlytics.llm.tables import SCHEMAS
 from seqlytics.operators.bounded import small_table
 from tests.llm.support import smallest_reachable, with_clashes
@@ -71,3 +72,10 @@ def test_odd_rows_have_defined_results(spark):
     expected = [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (7, 1, 7, True), (8, 1, 7, False), *alone]
     assert rows(link_embeddings(table, label="label")) == sorted(expected)
     assert rows(link_embeddings(table.limit(0))) == []
+
+
+def test_the_query_links_within_a_label_only(spark, tmp_path):
+    given = [(1, [1.0, 0.0], 5), (2, [1.0, 0.1], 5), (3, [1.0, 0.0], 6), (4, [1.0, 0.0], None), (5, [1.0, 0.6], 5)]
+    small_table(spark, given, SCHEMAS["embeddings"]).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = rows(embedding_duplicates(spark, str(tmp_path)), "vec_id", "n_links", "component_id", "kept")
+    assert found == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True), (5, 0, 5, True)]

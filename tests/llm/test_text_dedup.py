@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from seqlytics.llm.bag_minhash import shingle_bags, signatures
+from seqlytics.llm.queries import near_duplicates
 from seqlytics.llm.text_dedup import Similarity, drop_duplicates, duplicate_classes
 from tests.llm.support import assert_clashes_survive, documents, prose, smallest_reachable, texts_of, with_clashes
 from tests.support import rows
@@ -75,3 +76,10 @@ def test_odd_rows_have_defined_results(spark):
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="threshold"):
         Similarity(threshold=0)
+
+
+@pytest.mark.parametrize("count", [0, 4])
+def test_the_query_on_a_few_documents_and_on_none(spark, tmp_path, count):
+    texts = [prose(1, 100), prose(2, 100), f"{prose(1, 100)} more", f"{prose(2, 50)} {prose(3, 50)}"]
+    documents(spark, enumerate(texts[:count])).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows(near_duplicates(spark, str(tmp_path)), "doc_id", "class_id") == [(0, 0), (1, 1), (2, 0), (3, 3)][:count]
