@@ -238,22 +238,20 @@ def silhouettes(members: DataFrame) -> DataFrame:
 
 
 def best_clustering(
-    items: DataFrame, measure: Measure, max_clusters: int, proof: CentreSearch | None = None
+    items: DataFrame, measure: Measure, max_clusters: int, searches: Sequence[CentreSearch], exact: bool
 ) -> tuple[DataFrame, DataFrame]:
     """Each item's ``medoid`` and ``distance`` under the ``k`` with the best ``silhouette``, and that of every k.
 
-    Exact medoids and silhouettes take work that is quadratic in the items. With a ``proof`` such as
-    ``challenger_sums``, the medoids settle by linear work before it checks them, and silhouettes compare medoids only.
+    ``exact`` silhouettes take one pass over all pairs; the others compare an item with the medoids only.
     """
     most = min(max_clusters, items.count())
     ks = range(min(2, most), most + 1)
     if not most:
         schema = "id bigint, weight bigint, k int, medoid bigint, distance double, width double"
         members = small_table(items.sparkSession, [], schema)
-    elif proof:
-        members = medoid_widths(kmedoids_sweep(items, measure, ks, [finalist_sums, proof]))
     else:
-        members = exact_widths(kmedoids_sweep(items, measure, ks), measure)
+        assigned = kmedoids_sweep(items, measure, ks, searches)
+        members = exact_widths(assigned, measure) if exact else medoid_widths(assigned)
     tried = materialize(silhouettes(members))
     best = members.join(tried.orderBy(F.desc("silhouette"), "k").limit(1), "k")
     return best.select("id", "medoid", "distance", "k", "silhouette"), tried

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqlytics.functions.numeric import or_zero, ratio_or_zero
 from seqlytics.ml import medoids, ward
+from seqlytics.ml.edit_join import least_losses
 from seqlytics.ml.kmeans import kmeans_sweep
 from seqlytics.operators.distributions import share_of
 from seqlytics.operators.tiles import distance_matrix
-from seqlytics.plans.parcels.distances import Routes, read_routes
+from seqlytics.plans.parcels.distances import MATCHING_MEASURES, Routes, read_routes
 from seqlytics.plans.parcels.orders import read_parcels
 from seqlytics.plans.parcels.sequences import scans_per_bin, step_sequences
 from seqlytics.session import run_together
@@ -44,7 +47,11 @@ def describe_routes(df: DataFrame, items: DataFrame, *id_columns: str) -> DataFr
 def medoid_clusters(routes: Routes, max_clusters: int = 12, measure: str = "rate") -> tuple[DataFrame, DataFrame]:
     """Each route's medoid under the number of clusters with the best silhouette, and the silhouette of every number."""
     items = numbered_routes(routes, measure)
-    best, tried = medoids.best_clustering(items.drop("sequence"), routes.measure(measure), max_clusters)
+    # Only optimal matching has the lower bound that spares most members their distance sums.
+    bounded = partial(medoids.challenger_sums, least_losses(routes.costs.swap_costs), 0.0)
+    search = bounded if measure in MATCHING_MEASURES else medoids.all_member_sums
+    compared = items.drop("sequence")
+    best, tried = medoids.best_clustering(compared, routes.measure(measure), max_clusters, [search], exact=True)
     return describe_routes(best, items, "medoid"), tried
 
 

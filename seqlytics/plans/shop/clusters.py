@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlytics.ml.edit_join import least_losses
-from seqlytics.ml.medoids import best_clustering, challenger_sums
+from seqlytics.ml.medoids import best_clustering, challenger_sums, finalist_sums
 from seqlytics.operators.sequences import most_frequent, position_profile
 from seqlytics.plans.parcels.distances import Routes
 from seqlytics.plans.shop.log import read_events
@@ -39,8 +39,8 @@ def cluster_shoppers(
     """
     distinct = Routes.of(shoppers, "repeat_buyer")
     items = distinct.numbered("rate").drop("ratings")
-    proof = partial(challenger_sums, least_losses(distinct.costs.swap_costs), slack)
-    best, tried = best_clustering(items.drop("sequence"), distinct.measure("rate"), max_clusters, proof)
+    searches = finalist_sums, partial(challenger_sums, least_losses(distinct.costs.swap_costs), slack)
+    best, tried = best_clustering(items.drop("sequence"), distinct.measure("rate"), max_clusters, searches, exact=False)
     names = items.select("id", "sequence")
     named = best.withColumnRenamed("medoid", "centre").join(names.toDF("centre", "medoid"), "centre")
     by_sequence = materialize(named.join(names.toDF("id", "sequence_text"), "id"))
