@@ -6,32 +6,22 @@ results are averaged by their number of examples (local SGD; Stich, 2019). Only
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqlytics.ml.layers import drawn_gates, lstm, sigmoid
+from seqlytics.ml.local_sgd import Epoch
 from seqlytics.operators.bounded import as_lists, as_matrix, sum_in_chunks
 
 _MINIBATCH = 32
 
 
-class Epoch(NamedTuple):
-    """The mean losses after so many epochs. Without validation examples that loss is None."""
-
-    number: int
-    train_loss: float
-    validation_loss: float | None
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(values / 2)) / 2
-
-
 def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """The matrix product, rounded alike for equal rows wherever they stand."""
     return np.vecdot(rows[:, None], np.ascontiguousarray(matrix.T))
@@ -54,28 +44,17 @@ class Network:
     @classmethod
     def drawn(cls, signals: int, units: int, seed: int = 0) -> Network:
         random = np.random.default_rng(seed)
-        gates = random.normal(0, (signals + units) ** -0.5, (signals + units + 1, 4, units))
-        # The forget gate starts open.
-        gates[-1] = [[0], [1], [0], [0]]
+        gates = drawn_gates(random, signals, units)
         return cls(signals, units, np.concatenate([gates.ravel(), random.normal(0, units**-0.5, units), [0]]))
 
     def _layers(self) -> tuple[np.ndarray, np.ndarray]:
         gates, output = np.split(self.weights, [-self.units - 1])
         return gates.reshape(-1, 4 * self.units), output
 
-    def _read(self, sequences: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """The last state with a constant, and what each step must remember for going back."""
-        (gates, _), ones = self._layers(), np.ones((len(sequences), 1))
-        state = cell = np.zeros((len(sequences), self.units))
-        trail = []
-        for step in sequences.swapaxes(0, 1):
-            inputs = np.hstack([step, state, ones])
-            *openings, news = np.split(_times(inputs, gates), 4, axis=1)
-            (let_in, keep, let_out), news, before = map(_sigmoid, openings), np.tanh(news), cell
-            cell = keep * before + let_in * news
-            state = let_out * np.tanh(cell)
-            trail.append((inputs, let_in, keep, let_out, news, before, np.tanh(cell)))
-        return np.hstack([state, ones]), trail
+    def _read(self, sequences: np.ndarray) -> tuple[np.ndarray, Callable]:
+        """The last state with a constant, and the way back through the steps."""
+        states, back = lstm(self._layers()[0], sequences, _times)
+        return np.hstack([states[:, -1], np.ones((len(sequences), 1))]), back
 
     def margins(self, sequences: np.ndarray) -> np.ndarray:
         """The log odds of label 1."""
@@ -86,24 +65,20 @@ class Network:
 
     def gradients(self, sequences: np.ndarray, labels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """By the weights and the sequences: the gradient of the summed loss, or without labels the probability."""
-        (gates, output), (last, trail) = self._layers(), self._read(sequences)
-        chances = _sigmoid(np.vecdot(last, output))
+        output, (last, back) = self._layers()[1], self._read(sequences)
+        chances = sigmoid(np.vecdot(last, output))
         by_margin = chances * (1 - chances) if labels is None else chances - labels
-        by_state, by_cell, by_gates, by_steps = by_margin[:, None] * output[:-1], 0, 0, []
-        for inputs, let_in, keep, let_out, news, before, shown in reversed(trail):
-            by_cell = by_cell + by_state * let_out * (1 - shown**2)
-            opened = ((by_cell * news, let_in), (by_cell * before, keep), (by_state * shown, let_out))
-            by_sums = np.hstack([*(by * gate * (1 - gate) for by, gate in opened), by_cell * let_in * (1 - news**2)])
-            by_step, by_state, _ = np.split(_times(by_sums, gates.T), [self.signals, -1], axis=1)
-            by_gates, by_cell, by_steps = by_gates + inputs.T @ by_sums, by_cell * keep, [by_step, *by_steps]
-        return np.append(by_gates, by_margin @ last), np.stack(by_steps, axis=1)
+        by_states = np.zeros((*sequences.shape[:2], self.units))
+        by_states[:, -1] = by_margin[:, None] * output[:-1]
+        by_gates, by_steps = back(by_states)
+        return np.append(by_gates, by_margin @ last), by_steps
 
     def explain(self, sequence: str) -> Column:
         """The ``probability`` of label 1, and as ``gradients`` its mean derivative by each signal of a step."""
 
         def judge(lists: pa.Array) -> pa.Array:
             sequences = as_sequences(lists)
-            fields = pa.array(_sigmoid(self.margins(sequences))), as_lists(self.gradients(sequences)[1].mean(axis=1))
+            fields = pa.array(sigmoid(self.margins(sequences))), as_lists(self.gradients(sequences)[1].mean(axis=1))
             return pa.StructArray.from_arrays(fields, ["probability", "gradients"])
 
         return F.arrow_udf(judge, "struct<probability: double, gradients: array<double>>")(sequence)

@@ -18,18 +18,26 @@ PAST_DAYS = 7
 HELD_OUT_PERCENT = 30
 
 
-def _windows(statistics: DataFrame, past_days: int) -> DataFrame:
+def daily_windows(statistics: DataFrame, past_days: int) -> DataFrame:
+    """Each day's link clicks as ``target``, with the ``past`` of all measures before it and its ``split``."""
     windows = supervised_windows(statistics, ["ad_id"], "stat_date", MEASURES, past_days, HELD_OUT_PERCENT)
     return windows.withColumnsRenamed({"stat_date": "target_date", "link_clicks": "target"})
 
 
 def click_windows(statistics: DataFrame, past_days: int = PAST_DAYS) -> DataFrame:
     """Each day's link clicks with the scaled statistics of the days before it, split in time order."""
-    return _windows(statistics, past_days).select(
+    return daily_windows(statistics, past_days).select(
         "ad_id", "target_date", "split", F.col("scaled_past").alias("past"), "target"
     )
 
 
+def with_r_squared(forecast: DataFrame) -> DataFrame:
+    """Add ``r2``, the share of the variance of ``target`` that ``predicted`` explains in the row's split."""
+    quality = forecast.groupBy("split").agg(r_squared("target", "predicted").alias("r2"))
+    # One row per split: three at most.
+    return forecast.join(F.broadcast(quality), "split").select(*forecast.columns, "r2")
+
+
 def click_forecast(statistics: DataFrame, past_days: int = PAST_DAYS) -> DataFrame:
     """Predict every window's clicks with one linear model for all ads, and add each split's R squared.
 
@@ -42,7 +50,7 @@ def click_forecast(statistics: DataFrame, past_days: int = PAST_DAYS) -> DataFra
         f"recent_{name}": total(F.col("past")[day][place] for day in range(past_days)) / past_days
         for place, name in enumerate(MEASURES)
     }
-    windows = _windows(statistics.withColumns(lifetime), past_days).withColumns(recent)
+    windows = daily_windows(statistics.withColumns(lifetime), past_days).withColumns(recent)
     examples = materialize(windows.select("ad_id", "target_date", "split", "target", *recent, *lifetime)).withColumns(
         {
             "features": feature_vector([*recent, *lifetime]),
@@ -58,9 +66,7 @@ def click_forecast(statistics: DataFrame, past_days: int = PAST_DAYS) -> DataFra
         corrected = examples.withColumn("prediction", F.lit(0.0))
     predicted = F.greatest(F.col("recent_link_clicks") + F.col("prediction"), F.lit(0.0))
     forecast = corrected.select("ad_id", "target_date", "split", "target", predicted.alias("predicted"))
-    quality = forecast.groupBy("split").agg(r_squared("target", "predicted").alias("r2"))
-    # One row per split: three at most.
-    return forecast.join(F.broadcast(quality), "split").select(*forecast.columns, "r2")
+    return with_r_squared(forecast)
 
 
 def ad_supervised_windows(spark: SparkSession, statistics_csv: str, past_days: int = PAST_DAYS) -> DataFrame:

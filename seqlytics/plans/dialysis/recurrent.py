@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlytics.functions.numeric import flag, spread
+from seqlytics.ml.local_sgd import Epoch, write_losses
 from seqlytics.ml.metrics import binary_report
-from seqlytics.ml.recurrent import Epoch, Network, train_network
-from seqlytics.operators.bounded import small_table
+from seqlytics.ml.recurrent import Network, train_network
 from seqlytics.operators.scaling import z_score
 from seqlytics.plans.dialysis.hypotension import WINDOW_COLUMNS, split_patients
 from seqlytics.plans.dialysis.signals import SIGNALS, dialysis_measurement_windows
@@ -64,10 +64,9 @@ def hypotension_recurrent_model(
     scored, epochs = recurrent_predictions(windows, units, max_epochs, seed)
     predictions = out.table("predictions", scored)
     train, test = (predictions.where(F.col("split") == name) for name in ("train", "test"))
-    losses = small_table(spark, epochs, "epoch int, train_loss double, validation_loss double")
     run_together(
         spark,
-        lambda: out.csv("losses", losses.coalesce(1)),
+        lambda: write_losses(out, epochs),
         lambda: out.csv("importance", signal_importance(train)),
         lambda: out.csv("test_report", binary_report(test, "hypotension", "predicted")),
     )

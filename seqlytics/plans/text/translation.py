@@ -99,6 +99,16 @@ def with_matches(translated: DataFrame) -> DataFrame:
     return translated.join(matches, "url", "left").withColumns({name: or_zero(name).cast("int") for name in names})
 
 
+def overlap_scores(matched: DataFrame) -> DataFrame:
+    """One row for a result of ``with_matches``: the shares of both texts' words, and word pairs, that match."""
+
+    def overlap(matches: str, less: int) -> Column:
+        sizes = (F.greatest(F.size(_words(text)) - less, F.lit(0)) for text in ("translation", "target_text"))
+        return ratio_or_zero(2 * F.sum(matches), F.sum(sum(sizes)))
+
+    return matched.agg(overlap("matched_words", 0), overlap("matched_pairs", 1)).toDF("word_overlap", "pair_overlap")
+
+
 def title_translation_model(
     spark: SparkSession,
     data_dir: str,
@@ -114,11 +124,5 @@ def title_translation_model(
     pairs = materialize(stratified_split(pairs, "url", [], {"validation": 0.2}, seed).select(*pairs.columns, "split"))
     translator = Translator(out.table("phrases", learn_phrases(pairs.where("split = 'train'"), longest_phrase, reach)))
     translated = materialize(with_matches(materialize(translator.translate(pairs))))
-
-    def overlap(matched: str, less: int) -> Column:
-        sizes = (F.greatest(F.size(_words(text)) - less, F.lit(0)) for text in ("translation", "target_text"))
-        return ratio_or_zero(2 * F.sum(matched), F.sum(sum(sizes)))
-
-    scores = overlap("matched_words", 0).alias("word_overlap"), overlap("matched_pairs", 1).alias("pair_overlap")
-    out.csv("validation_scores", translated.where("split = 'validation'").agg(*scores))
+    out.csv("validation_scores", overlap_scores(translated.where("split = 'validation'")))
     return translated.drop("matched_pairs")
