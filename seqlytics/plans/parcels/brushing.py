@@ -12,6 +12,7 @@ from seqlytics.sources.tables import SCHEMAS
 
 MIN_ORDERS = 3
 NO_SUSPECT = "0"
+PAYMENT_COLUMNS = ("order_id", "merchant_id", "buyer_id", "pay_timestamp")
 
 
 def payments(orders: DataFrame) -> DataFrame:
@@ -52,5 +53,5 @@ def order_brushing_suspects(
 ) -> DataFrame:
     """Write every merchant's suspect buyers from a CSV export of the orders."""
     out = Outputs(spark, out_dir)
-    orders = out.load_csv("orders", orders_csv, SCHEMAS["parcel_orders"], multiline=multiline)
+    orders = out.load_csv("orders", orders_csv, SCHEMAS["parcel_orders"], PAYMENT_COLUMNS, multiline=multiline)
     return out.export("suspects", suspects_by_merchant(orders, min_orders))

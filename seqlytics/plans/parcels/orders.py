@@ -20,6 +20,10 @@ from seqlytics.sources.tables import SCHEMAS, read_table
 
 LONG_LEAD_DAYS = 10
 
+# What the order summary reads of each input.
+ORDER_COLUMNS = ("order_id", "review_score", "pay_timestamp", "item_det_info")
+SCAN_COLUMNS = ("order_id", "step_action", "step_time")
+
 # Levels by their inclusive upper bound.
 QUANTITY_RANGES = {
     20: "16-20", 50: "21-50", 100: "51-100", 200: "101-200", 500: "201-500", 1000: "501-1000", 2000: "1001-2000"
@@ -149,8 +153,8 @@ def parcel_order_summary(
     out, layout = Outputs(spark, out_dir), {"header": False, "multiline": multiline}
     orders, steps = run_together(
         spark,
-        lambda: out.load_csv("orders", orders_csv, SCHEMAS["parcel_orders"], **layout),
-        lambda: out.load_csv("steps", steps_csv, SCHEMAS["parcel_steps"], **layout),
+        lambda: out.load_csv("orders", orders_csv, SCHEMAS["parcel_orders"], ORDER_COLUMNS, **layout),
+        lambda: out.load_csv("steps", steps_csv, SCHEMAS["parcel_steps"], SCAN_COLUMNS, **layout),
     )
     return out.export("order_summary", order_summary(orders, steps))
 

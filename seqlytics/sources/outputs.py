@@ -60,12 +60,16 @@ class Outputs:
             self.csv(name, compute(), replace=True)
         return self.read_csv(name, schema)
 
-    def load_csv(self, name: str, source: str | list[str], schema: str, **options) -> DataFrame:
-        """Parse CSV files from elsewhere once. Lines that do not fit the schema go to ``corrupt_<name>.txt``."""
-        lines = files.read_csv(
-            self.spark, source, f"{schema}, {_CORRUPT} string", columnNameOfCorruptRecord=_CORRUPT, **options
-        )
-        parsed = materialize(lines)
+    def load_csv(
+        self, name: str, source: str | list[str], schema: str, columns: Sequence[str] = (), **options
+    ) -> DataFrame:
+        """Parse CSV files from elsewhere once. Lines that do not fit the schema go to ``corrupt_<name>.txt``.
+
+        With ``columns``, only those are converted and stored. A line must still have the schema's number of fields.
+        """
+        options |= {"columnNameOfCorruptRecord": _CORRUPT, "columnPruning": False}
+        lines = files.read_csv(self.spark, source, f"{schema}, {_CORRUPT} string", **options)
+        parsed = materialize(lines.select(*columns, _CORRUPT) if columns else lines)
         parsed.select(_CORRUPT).dropna().write.text(self.path(f"corrupt_{name}.txt"))
         return parsed.where(F.isnull(_CORRUPT)).drop(_CORRUPT)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -13,6 +15,9 @@ from seqlytics.session import map_together, split_skewed_joins
 
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The property of a thread that names the folder of its innermost ``scratch_scope``.
+_SCOPE = "seqlytics.scratch.scope"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -68,13 +73,36 @@ def shared_dir(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession) -> str:
     """Make a new folder inside the shared folder. It is removed when the application ends."""
-    path = f"{shared_dir(spark)}/seqlytics-{uuid.uuid4().hex}"
+    path = f"{spark.sparkContext.getLocalProperty(_SCOPE) or shared_dir(spark)}/seqlytics-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 
 
+def _remove_scratch_dir(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables that the block made when it ends, for sessions that run one job after another.
+
+    Read or write the results inside the block. What a job stored in its ``out_dir`` stays, and so do the tables of
+    earlier jobs and of jobs in other threads.
+    """
+    context, folder = spark.sparkContext, scratch_dir(spark)
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        _remove_scratch_dir(spark, folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and return a scan of it.
 
@@ -95,9 +123,7 @@ def release(*scans: DataFrame) -> None:
     """Free the files behind results of ``materialize`` that nothing will read again. Other frames are left alone."""
     for scan in scans:
         if path := _FOLDERS.pop(scan, None):
-            file_system, location = _locate(scan.sparkSession, path)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            _remove_scratch_dir(scan.sparkSession, path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

@@ -1,5 +1,6 @@
 """Round trips through files, and the rules for output folders."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -12,7 +13,15 @@ from seqlytics.operators.vocabulary import only_words, stop_word_list, without_w
 from seqlytics.plans.shop.log import shop_log_clean
 from seqlytics.sources import files
 from seqlytics.sources.outputs import Outputs
-from seqlytics.sources.workspace import exists, materialize, release, scratch_dir, shared_dir
+from seqlytics.sources.workspace import (
+    exists,
+    materialize,
+    materialize_all,
+    release,
+    scratch_dir,
+    scratch_scope,
+    shared_dir,
+)
 from tests.support import assert_rows, data_dir, read_output, rows, table
 
 
@@ -106,3 +115,29 @@ def test_the_command_line_runs_a_job_with_its_parameters(spark, tmp_path, monkey
 def test_the_command_line_insists_on_an_output_folder():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["ad_traffic_extract", "--data-dir", "tables"])
+
+
+def test_loading_some_columns_still_sets_aside_lines_with_too_few_or_many_fields(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("a,b,c\n1,2,x\n2,junk,y\njunk,3,z\n4,5\n6,7,w,extra\n")
+    out = Outputs(spark)
+    loaded = out.load_csv("rows", f"{tmp_path}/rows.csv", "a int, b int, c string", ["c", "a"])
+    assert rows(loaded) == [("x", 1), ("y", 2)]
+    assert rows(spark.read.text(out.path("corrupt_rows.txt"))) == [("4,5",), ("6,7,w,extra",), ("junk,3,z",)]
+
+
+def test_a_scope_frees_only_the_intermediates_made_inside_it(spark, tmp_path):
+    def files_exist(paths: list[str]) -> set[bool]:
+        return {exists(spark, path) for path in paths}
+
+    earlier = materialize(spark.range(3))
+    with pytest.raises(ZeroDivisionError), scratch_scope(spark):
+        with scratch_scope(spark):
+            inner = materialize(spark.range(3)).inputFiles()
+        outer = materialize_all(spark.range(3))[0].inputFiles()
+        with ThreadPoolExecutor(1) as other_job:
+            foreign = other_job.submit(materialize, spark.range(3)).result()
+        kept = Outputs(spark, str(tmp_path)).table("kept", earlier)
+        assert files_exist(inner) == {False} and files_exist(outer) == {True}
+        raise ZeroDivisionError
+    assert files_exist(outer) == {False}
+    assert [own.count() for own in (earlier, foreign, kept, materialize(kept))] == [3] * 4
