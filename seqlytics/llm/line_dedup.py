@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlytics.llm.frames import per_key, spare_name, stored, with_fields
@@ -33,6 +33,8 @@ from seqlytics.llm.texts import (
     text_slices,
     whole_text,
 )
+from seqlytics.operators.bounded import small_table
+from seqlytics.sources.files import read_parquet, write_parquet
 from seqlytics.sources.workspace import release
 
 KEYS_PER_SHARD = 1 << 19
@@ -41,6 +43,7 @@ PROBES_PER_TASK = 1 << 20
 
 _SLICE_BYTES = 4 << 20
 _SHARDS = "shard int, words binary, level_offsets array<bigint>, fingerprints binary, counts binary"
+_SETTINGS = "shards int, size bigint, min_chars int, least_count bigint"
 _RESULT = "struct<kept_text: string, n_lines: bigint, n_dropped: bigint>"
 
 
@@ -124,6 +127,19 @@ class LineIndex:
     min_chars: int
     least_count: int
 
+    def save(self, path: str) -> None:
+        """Write the index into a new folder, so that later jobs can clean more documents without counting again."""
+        write_parquet(self.table, f"{path}/shards")
+        # The settings come last: without them, a save that broke off cannot be loaded.
+        settings = [(self.shards, self.size, self.min_chars, self.least_count)]
+        write_parquet(small_table(self.table.sparkSession, settings, _SETTINGS), f"{path}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LineIndex:
+        """The index that ``save`` wrote. Its shards stay in their files."""
+        settings = read_parquet(spark, f"{path}/settings", _SETTINGS).first()
+        return cls(read_parquet(spark, f"{path}/shards", _SHARDS), *settings)
+
 
 def _count_keys(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice of texts: each distinct key, and how many of the texts hold it."""

@@ -13,13 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlytics.functions.parsing import once
 from seqlytics.llm.frames import stored
 from seqlytics.llm.jacobi_davidson import SolverSettings, leading_eigenpairs
-from seqlytics.operators.bounded import as_lists, as_matrix, sum_in_chunks
+from seqlytics.operators.bounded import as_lists, as_matrix, small_table, sum_in_chunks
+from seqlytics.sources.files import read_parquet, write_parquet
 from seqlytics.sources.workspace import release
 
 _NUMBERS_PER_BLOCK = 1 << 16
@@ -27,6 +28,10 @@ _NUMBERS_PER_BLOCK = 1 << 16
 # Blocks are stored in the first of these types that holds them exactly.
 _PACKED_TYPES = ("<i1", "<i2", "<f4", "<f8")
 
+_MODEL = """
+    count bigint, sums array<double>, components array<double>, variances array<double>, total_variance double,
+    identity_error double"""
+
 
 def is_usable(vector: str) -> Column:
     """Whether a vector has entries, and all are finite numbers."""
@@ -86,6 +91,19 @@ class Whitening:
     def transform(self, vectors: np.ndarray) -> np.ndarray:
         return (vectors - self.sums / self.count) @ (self.components / np.sqrt(self.variances))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new table of one row, so that later vectors can be put into the same space."""
+        arrays = (array.ravel() for array in (self.sums, self.components, self.variances))
+        row = self.count, *arrays, self.total_variance, self.identity_error
+        write_parquet(small_table(spark, [row], _MODEL), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The model that ``save`` wrote, bit for bit."""
+        count, sums, components, variances, *figures = read_parquet(spark, path, _MODEL).first()
+        axes = np.reshape(components, (len(sums), len(variances)))
+        return cls(count, np.array(sums), axes, np.array(variances), *figures)
+
 
 def fit_whitening(
     embeddings: DataFrame, components: int, vector: str = "embedding", settings: SolverSettings = SolverSettings()

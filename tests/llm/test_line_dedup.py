@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from seqlytics.llm import line_dedup, queries
-from seqlytics.llm.line_dedup import build_line_index, drop_repeated_lines
+from seqlytics.llm.line_dedup import LineIndex, build_line_index, drop_repeated_lines
 from seqlytics.llm.perfect_hash import PerfectHash
 from seqlytics.plans.statements import load_statement
+from seqlytics.sources.workspace import scratch_scope
 from tests.llm.support import assert_clashes_survive, documents, prose, with_clashes
 from tests.support import assert_matches_sql, assert_rows, data_dir, rows
 
@@ -103,3 +104,15 @@ def test_the_query_matches_its_statement(spark):
 def test_the_query_digests_a_null_text_as_empty(spark, tmp_path):
     documents(spark, [(1, None)]).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows(queries.repeated_lines(spark, str(tmp_path))) == [(1, 1, 0, hashlib.sha256().hexdigest())]
+
+
+def test_a_saved_index_cleans_later_documents_after_its_job_has_ended(spark, tmp_path):
+    counted = documents(spark, [(number, f"Menu\nok\nSign in\nstory {number}") for number in range(3)])
+    with scratch_scope(spark):
+        build_line_index(counted, min_chars=3, keys_per_shard=1).save(f"{tmp_path}/index")
+    index = LineIndex.load(spark, f"{tmp_path}/index")
+    assert (index.shards, index.min_chars, index.least_count) == (2, 3, 2)
+    later = documents(spark, [(7, " MENU\nok\nstory 1\nsign in"), (8, None)])
+    for broadcast_bytes in index.size, -1:
+        cleaned = drop_repeated_lines(later, index, 3, broadcast_bytes=broadcast_bytes)
+        assert rows(cleaned, "doc_id", "kept_text", "n_dropped") == [(7, "ok\nstory 1", 2), (8, "", 0)]

@@ -6,7 +6,7 @@ import pytest
 from seqlytics.llm import queries
 from seqlytics.llm.jacobi_davidson import SolverSettings, leading_eigenpairs, minres
 from seqlytics.llm.tables import SCHEMAS
-from seqlytics.llm.whitening import fit_whitening, whiten
+from seqlytics.llm.whitening import Whitening, fit_whitening, whiten
 from seqlytics.operators.bounded import small_table
 from tests.llm.support import assert_clashes_survive, with_clashes
 from tests.support import assert_rows, data_dir, rows, sql_frame
@@ -101,3 +101,16 @@ def test_every_row_and_column_stays(spark):
 def test_no_variance_gives_no_component(spark, tmp_path, records):
     small_table(spark, records, SCHEMAS["embeddings"]).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert rows(queries.whitened_embeddings(spark, str(tmp_path))) == []
+
+
+@pytest.mark.parametrize("size, components", [(5, 2), (0, 0)])
+def test_a_saved_model_whitens_later_vectors_alike(spark, tmp_path, size, components):
+    draw = np.random.default_rng(4)
+    model = Whitening(size, draw.random(size), draw.random((size, components)), draw.random(components), 3.0, 1e-15)
+    model.save(spark, f"{tmp_path}/model")
+    loaded = Whitening.load(spark, f"{tmp_path}/model")
+    for name, value in vars(model).items():
+        np.testing.assert_array_equal(getattr(loaded, name), value, strict=True)
+    later = small_table(spark, [(1, [1.0] * 5, 0)], SCHEMAS["embeddings"])
+    expected = model.transform(np.ones(size)).tolist() if size else None
+    assert_rows(whiten(later, loaded).select("whitened"), [(expected,)])
