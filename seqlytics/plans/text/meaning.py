@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,19 +45,23 @@ def nearest_words(articles: DataFrame, stop_words: DataFrame, vectors: DataFrame
 def centrality(vectors: np.ndarray) -> np.ndarray:
     """Each row's PageRank when positive cosines link the rows (TextRank; Mihalcea and Tarau, 2004).
 
-    Equal rows are treated once, and the links are computed block by block instead of being held.
+    Equal rows are treated once, and only one block of links is held at a time. A usual article has just one.
     """
     distinct, which, copies = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
     units = distinct / np.maximum(np.linalg.norm(distinct, axis=1, keepdims=True), 1e-300)
     blocks = np.array_split(np.arange(len(units)), 1 + len(units) ** 2 // _LINKS_AT_ONCE)
 
+    @lru_cache(maxsize=1)
+    def links(number: int) -> np.ndarray:
+        cosines = units[blocks[number]] @ units.T
+        cosines[np.arange(len(cosines)), blocks[number]] = 0
+        return cosines * (cosines > _LEAST_COSINE)
+
     def from_others(amounts: np.ndarray) -> np.ndarray:
         """For each distinct row: the amounts of all other rows, its copies included, times their links to it."""
         received = units.any(axis=1) * (copies - 1) * amounts
-        for block in blocks:
-            cosines = units[block] @ units.T
-            cosines[np.arange(len(block)), block] = 0
-            received[block] += (cosines * (cosines > _LEAST_COSINE)) @ (copies * amounts)
+        for number, block in enumerate(blocks):
+            received[block] += links(number) @ (copies * amounts)
         return received
 
     scores, degrees = np.full(len(units), 1 / len(vectors)), from_others(np.ones(len(units)))
