@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from seqlytics.operators.bounded import small_table
 from seqlytics.operators.ranking import first_per_group
-from seqlytics.sources.workspace import make_dir, matching_paths
+from seqlytics.sources.workspace import exists, make_dir, matching_paths
 
 DELETED = "deleted"
 
@@ -21,9 +22,13 @@ DELETED = "deleted"
 class UpsertTable:
     """Each batch adds the rows that it has changed, and a key's newest row counts.
 
-    A batch never rewrites older rows, so its work does not grow with the table, and replaying it writes the same
-    folders again. Readers see only whole batches. If the schema has a ``deleted`` column, a row in which it is true
-    removes its key. ``period`` is an SQL expression of the keys that partitions the table for ``since``.
+    Replaying a batch writes the same folders again, and readers see only whole batches. If the schema has a
+    ``deleted`` column, a row in which it is true removes its key. ``period`` is an SQL expression of the keys that
+    partitions the table for ``since``.
+
+    Every ``fan_in`` batches are compacted into their newest rows, as are every ``fan_in`` such results, and so on.
+    A reader then opens fewer than ``fan_in`` parts of each size, and a row is copied once per size: by default four
+    times in a million batches. Nothing is removed, so a reader that began earlier is never disturbed.
     """
 
     spark: SparkSession
@@ -31,30 +36,73 @@ class UpsertTable:
     schema: StructType
     keys: Sequence[str]
     period: str = "0"
+    fan_in: int = 16
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+    def __post_init__(self) -> None:
+        if self.fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+
+    @property
+    def _compacted(self) -> str:
+        return f"{self.path}/compacted"
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches are compacted when this one, the last of them, is written."""
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
+
+    def _is_compacted(self, batch_id: int) -> bool:
+        return self._span(batch_id) > 1 and exists(self.spark, f"{self._compacted}/_finished/batch={batch_id}")
+
+    def _write(self, changes: DataFrame, root: str, batch_id: int) -> None:
         rows = changes.selectExpr(*self.schema.names, f"{self.period} AS period", f"{batch_id} AS batch")
         writer = rows.hint("rebalance", "period").write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy("period", "batch").parquet(self.path)
-        make_dir(self.spark, f"{self.path}/_finished/batch={batch_id}")
+        writer.mode("overwrite").partitionBy("period", "batch").parquet(root)
+        make_dir(self.spark, f"{root}/_finished/batch={batch_id}")
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        self._write(changes, self.path, batch_id)
+        first_batch = batch_id + 1 - self._span(batch_id)
+        if first_batch < batch_id and not self._is_compacted(batch_id):
+            newest = self._newest(float("-inf"), first_batch, batch_id)
+            # A deletion has to stay for as long as an earlier part may hold its key.
+            may_forget = first_batch == 0 and DELETED in self.schema.names
+            self._write(newest.where(~F.col(DELETED)) if may_forget else newest, self._compacted, batch_id)
 
     def follow(self, aggregates: DataFrame) -> DataStreamWriter:
         """Keep the table equal to a streaming aggregation by its keys."""
         return aggregates.writeStream.outputMode("update").foreachBatch(self.upsert)
 
     def _numbered(self, pattern: str) -> dict[int, str]:
-        return {int(path.rsplit("=", 1)[1]): path for path in matching_paths(self.spark, f"{self.path}/{pattern}=*")}
+        return {int(path.rsplit("=", 1)[1]): path for path in matching_paths(self.spark, f"{pattern}=*")}
+
+    def _parts(self, first_batch: int, last_batch: int) -> dict[str, list[int]]:
+        """The fewest finished parts that cover these batches: their numbers, by the folder that holds them."""
+        parts = {}
+        while last_batch >= first_batch:
+            is_compacted = self._is_compacted(last_batch)
+            parts.setdefault(self._compacted if is_compacted else self.path, []).append(last_batch)
+            last_batch -= self._span(last_batch) if is_compacted else 1
+        return parts
+
+    def _newest(self, first_period: float, first_batch: int, last_batch: int) -> DataFrame:
+        """The newest row of every key in these batches, deletions included."""
+        schema, scans = f"{self.schema.toNullable().toDDL()}, period bigint, batch bigint", []
+        for root, batches in self._parts(first_batch, last_batch).items():
+            periods = (path for period, path in self._numbered(f"{root}/period").items() if period >= first_period)
+            names = f"batch={{{','.join(map(str, batches))}}}"
+            if folders := [folder for path in periods for folder in matching_paths(self.spark, f"{path}/{names}")]:
+                scans.append(self.spark.read.schema(schema).option("basePath", root).parquet(*folders))
+        versions = reduce(DataFrame.union, scans or [small_table(self.spark, [], schema)])
+        return first_per_group(versions, self.keys, [F.desc("batch")]).select(*self.schema.names)
 
     def since(self, first_period: float, before_batch: int) -> DataFrame:
         """The rows from a period on, as they stood before a batch. No earlier period is opened."""
-        schema = f"{self.schema.toNullable().toDDL()}, period bigint, batch bigint"
-        folders = [path for period, path in self._numbered("period").items() if period >= first_period]
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        versions = reader.parquet(*folders) if folders else small_table(self.spark, [], schema)
-        newest = first_per_group(versions.where(F.col("batch") < before_batch), self.keys, [F.desc("batch")])
-        current = newest.select(*self.schema.names)
+        current = self._newest(first_period, 0, before_batch - 1)
         return current.where(~F.col(DELETED)).drop(DELETED) if DELETED in self.schema.names else current
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self.since(float("-inf"), max(self._numbered("_finished/batch"), default=-1) + 1)
+        return self.since(float("-inf"), max(self._numbered(f"{self.path}/_finished/batch"), default=-1) + 1)

@@ -1,6 +1,7 @@
 """Streaming jobs with late rows, repeats across batches, restarts and replayed batches."""
 
 import json
+import random
 import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor, wait
@@ -180,3 +181,31 @@ def test_readers_see_the_newest_row_of_finished_batches_only(spark, tmp_path):
     batch_of((1, 3)).write.parquet(f"{tmp_path}/period=0/batch=3")
     assert rows(latest.read()) == [(1, 0), (15, 1), (27, 1)]
     assert rows(latest.since(1, before_batch=1)) == [(15, 0)]
+
+
+def test_compaction_changes_no_state_past_or_present_and_spares_readers_the_old_rows(spark, tmp_path):
+    schema, draw, states = "key int, value int, deleted boolean", random.Random(0), [{}]
+    latest = UpsertTable(spark, str(tmp_path), table(spark, schema, []).schema, ["key"], "key DIV 10", fan_in=2)
+    for batch_id in range(8):
+        changes = [{"key": key, "value": batch_id, "deleted": draw.random() < 0.3} for key in draw.sample(range(20), 9)]
+        for _ in range(2 if batch_id == 3 else 1):
+            latest.upsert(table(spark, schema, changes), batch_id)
+        merged = states[-1] | {row["key"]: None if row["deleted"] else batch_id for row in changes}
+        states.append({key: value for key, value in merged.items() if value is not None})
+
+    for before_batch, state in enumerate(states):
+        assert rows(latest.since(0, before_batch)) == sorted(state.items())
+    assert rows(latest.since(1, 7)) == sorted(pair for pair in states[7].items() if pair[0] >= 10)
+    opened = [urlparse(path).path for path in latest.read().inputFiles()]
+    assert sum(pq.read_metadata(path).num_rows for path in opened) == len(states[-1])
+
+
+def test_a_compaction_that_was_skipped_or_cut_short_is_not_read(spark, tmp_path):
+    def batch_of(key: int, value: int):
+        return table(spark, "key int, value int", [{"key": key, "value": value}])
+
+    latest = UpsertTable(spark, str(tmp_path), batch_of(0, 0).schema, ["key"], fan_in=2)
+    batch_of(9, -1).write.parquet(f"{tmp_path}/compacted/period=0/batch=1")
+    for batch_id, expected in [(0, [(0, 0)]), (2, [(0, 2)]), (3, [(0, 2), (1, 3)])]:
+        latest.upsert(batch_of(batch_id % 2, batch_id), batch_id)
+        assert rows(latest.read()) == expected
