@@ -3,8 +3,10 @@
 A source's target gives each of its documents the same fractional number of copies. Rounding those one by one
 would miss the target by the square root of the source's size. Pivotal rounding instead lets two documents at a
 time trade fractional mass until one is whole, which keeps every document's expected copies and the total
-number of words. One document per source is left over with no one to trade with. It is rounded to the nearer whole
-number, which gives up its own expectation so that the source misses its target by at most half of that document.
+number of words. Long documents are settled first, so that what stays open is small.
+
+In the end a document may have no one left who could make up for it. It is rounded to the side that comes nearer to
+the target, which gives up expectations there so that the source misses its target by at most half of that document.
 """
 
 from __future__ import annotations
@@ -76,13 +78,36 @@ def pivot(fractions: Sequence[float], masses: Sequence[int], draws: Sequence[flo
     return rounded
 
 
-def _round_nodes(units: DataFrame, seed: int, level: int) -> DataFrame:
-    """Pivot the units of each tree node, largest first, which tends to leave a small one open."""
+def pivot_against_rest(fraction: float, masses: Sequence[int], draws: Sequence[float], is_root: bool) -> list[float]:
+    """``pivot`` for units of falling mass that share one fraction. Each is paired with all later ones taken as one.
+
+    A large unit that met small ones singly would hardly move and stay open. Together they can make up for it. Where
+    even they cannot, it stays open, except at the root: there it is rounded, and they take over its remainder.
+    """
+    rounded, rest = [], sum(masses)
+    for mass, draw in zip(masses, draws):
+        own, pool, rest = fraction, fraction * rest, rest - mass
+        if rest and 0 < fraction < 1:
+            own, fraction = pivot([own, fraction], [mass, rest], [draw, draw])
+            if is_root and 0 < own < 1:
+                own = float(mass - pool < pool - rest)
+                fraction = min(1.0, max(0.0, (pool - own * mass) / rest))
+        rounded.append(own)
+    return rounded
+
+
+def _round_nodes(units: DataFrame, fan_in: int, seed: int, level: int) -> DataFrame:
+    """Pivot the units of each tree node, largest first. Those of a leaf all still have their source's fraction."""
 
     def round_node(node: pa.Table) -> pa.Table:
         node = node.sort_by([("mass", "descending"), ("key", "ascending")])
         draws = np.random.default_rng([seed, level, node["key"][0].as_py() % 2**64]).random(len(node))
-        rounded = pivot(node["fraction"].to_pylist(), node["mass"].to_pylist(), draws.tolist())
+        fractions, masses = node["fraction"].to_pylist(), node["mass"].to_pylist()
+        if level:
+            rounded = pivot(fractions, masses, draws.tolist())
+        else:
+            is_root = node["source_units"][0].as_py() <= fan_in
+            rounded = pivot_against_rest(fractions[0], masses, draws.tolist(), is_root)
         return node.set_column(node.column_names.index("fraction"), "fraction", pa.array(rounded, pa.float64()))
 
     return units.groupBy("source", "node").applyInArrow(round_node, units.schema.toNullable())
@@ -95,7 +120,7 @@ def _round_in_tree(units: DataFrame, most_units: int, fan_in: int, seed: int) ->
     placed = units.withColumn("node", F.pmod(F.xxhash64("key", F.lit(seed)), leaves))
     settled, level = placed.where(~is_open), 0
     while fan_in**level < most_units:
-        rounded = stored(_round_nodes(placed.where(is_open), seed, level))
+        rounded = stored(_round_nodes(placed.where(is_open), fan_in, seed, level))
         placed, level = rounded.withColumn("node", F.expr(f"node DIV {fan_in}")), level + 1
         settled = settled.union(placed.where(~is_open))
     # The root's open unit goes to the nearer side. Units without words move no total, so each draws on its own.

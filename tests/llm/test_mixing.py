@@ -1,12 +1,12 @@
 """Pivotal rounding keeps expectations and totals, and the mix meets its targets."""
 
-from itertools import cycle
+from itertools import cycle, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seqlytics.llm.mixing import apply_mix, named_weights, pivot, plan_mix, weights_in_turn
+from seqlytics.llm.mixing import apply_mix, named_weights, pivot, pivot_against_rest, plan_mix, weights_in_turn
 from seqlytics.llm.queries import source_mix
 from tests.llm.support import assert_clashes_survive, documents, prose, with_clashes
 from tests.support import assert_rows, rows
@@ -21,6 +21,34 @@ def test_pivoting_keeps_every_expectation_and_the_total_mass():
     assert ((rounded > 0) & (rounded < 1)).sum(axis=1).max() == 1
 
 
+@pytest.mark.parametrize("masses", [[300, *[20] * 60, 3, 1], [500, 9, 4, 1]])
+def test_pivoting_against_the_rest_keeps_every_expectation_and_the_total_mass(masses):
+    rng = np.random.default_rng(1)
+    rounded = np.array([pivot_against_rest(0.3, masses, rng.random(len(masses)), False) for _ in range(10_000)])
+    np.testing.assert_allclose(rounded.mean(axis=0), 0.3, atol=0.018)
+    np.testing.assert_allclose(rounded @ masses, 0.3 * sum(masses))
+    assert ((rounded > 0) & (rounded < 1)).sum(axis=1).max() == 1
+
+
+@pytest.mark.parametrize("fraction", [0.05, 0.3, 0.45, 0.55, 0.7, 0.95])
+def test_the_root_comes_as_near_to_its_target_as_the_best_choice_of_units(fraction):
+    masses, rng = [100, 16, 8, 8, 4, 2, 1, 1], np.random.default_rng(2)
+    target = fraction * sum(masses)
+    best = min(abs(np.dot(choice, masses) - target) for choice in product((0, 1), repeat=len(masses)))
+    for _ in range(200):
+        taken = np.round(pivot_against_rest(fraction, masses, rng.random(len(masses)), True)) @ masses
+        assert abs(taken - target) == pytest.approx(best, abs=1e-9)
+
+
+@pytest.mark.parametrize("fan_in", [200, 4096])
+def test_short_documents_make_up_for_a_very_long_one(spark, fan_in):
+    sizes = [1500, *[20] * 599]
+    given = [(number, prose(number, sizes[number // 2]), "ab"[number % 2]) for number in range(1200)]
+    plan = plan_mix(documents(spark, given), named_weights({"a": 1, "b": 3}), fan_in=fan_in)
+    misses = rows(plan.groupBy("source").agg(F.abs(F.sum("taken") - F.max("target"))))
+    assert [miss <= 10 for _, miss in misses] == [True, True]
+
+
 def test_a_deep_tree_meets_each_target_within_half_a_document_whatever_the_partitioning(spark):
     sizes = {"B": 300, "a": 12, "hot": 500, "é": 90, None: 98}
     sources = [source for source, count in sizes.items() for _ in range(count)]
