@@ -16,6 +16,7 @@ from seqlytics.llm.bag_minhash import band_keys, shingle_bags
 from seqlytics.llm.buckets import deal_tiles, map_tiles, mixed_buckets, shared_buckets
 from seqlytics.llm.components import LINKS, connected_components, spanning_stars
 from seqlytics.llm.frames import growing, spare_name, stored
+from seqlytics.llm.key_filter import KeyFilter
 from seqlytics.llm.texts import Texts, lists, owners_of, per_text, text_slices, whole_text
 from seqlytics.sources.workspace import release
 
@@ -56,13 +57,17 @@ def _digest(text: str) -> Column:
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per item with the ``digest`` of its text and its band ``buckets``."""
+    """One row per item with the ``digest`` of its text, its band ``buckets`` and whether its id ``is_repeated``."""
 
     def buckets(part: Texts) -> pa.Array:
         return lists(*band_keys(shingle_bags(part, similarity.shingle_words), similarity.bands, similarity.rows))
 
     rows = texts.withColumns({"digest": _digest("text"), "buckets": per_text("text", buckets, "array<bigint>")})
-    return rows.groupBy("item").agg(F.min("digest").alias("digest"), F.min_by("buckets", "digest").alias("buckets"))
+    return rows.groupBy("item").agg(
+        F.min("digest").alias("digest"),
+        F.min_by("buckets", "digest").alias("buckets"),
+        (F.count("*") > 1).alias("is_repeated"),
+    )
 
 
 def _follow_leaders(suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -126,10 +131,15 @@ def _link_tiles(similarity: Similarity, rows: pa.RecordBatch, tiles: np.ndarray)
 
 
 def _suspects(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The text that was sketched of each item that shares a bucket, with its ``leader``."""
-    led = members.groupBy("item").agg(F.first("leader").alias("leader"), F.expr("some(item = pivot) AS is_pivot"))
+    """The stored text that was sketched of each item that shares a bucket, with its ``leader``."""
+    roles = F.first("leader").alias("leader"), F.expr("some(item = pivot) AS is_pivot")
+    led = stored(members.groupBy("item").agg(*roles))
+    wanted = KeyFilter.of(led, "item")
+    likely, _ = wanted.split(texts, "item")
     sketched = F.min_by(F.struct("item", "leader", "is_pivot", "text"), _digest("text")).alias("row")
-    return texts.join(growing(led), "item").groupBy("item").agg(sketched).select("row.*")
+    suspects = stored(likely.join(growing(led), "item").groupBy("item").agg(sketched).select("row.*"))
+    release(led, wanted.words)
+    return suspects
 
 
 def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -147,7 +157,7 @@ def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
 def _roots(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``connected_components`` of the links between every two similar texts that share a bucket."""
     members = shared_buckets(originals.select("item", F.explode("buckets").alias("bucket")))
-    suspects = stored(_suspects(texts, members))
+    suspects = _suspects(texts, members)
     classes = stored(_follow_leaders(suspects, similarity))
     undecided = stored(_undecided(members, classes))
 
@@ -163,6 +173,19 @@ def _roots(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> Da
     return roots
 
 
+def _classes(documents: DataFrame, similarity: Similarity, id_col: str, text: str) -> DataFrame:
+    """Each ``item`` with its ``class_id``, and whether its id ``is_repeated``."""
+    texts = documents.select(F.col(id_col).cast("bigint").alias("item"), whole_text(text).alias("text"))
+    texts = texts.where("item IS NOT NULL")
+    sketches = stored(_sketch(texts, similarity))
+    originals = stored(sketches.groupBy("digest").agg(F.min("item").alias("item"), F.first("buckets").alias("buckets")))
+    roots = _roots(texts, originals, similarity)
+
+    rooted = originals.join(growing(roots), "item", "left")
+    classes = rooted.select("digest", F.coalesce("root", "item").alias("class_id"))
+    return sketches.join(growing(classes), "digest").select("item", "class_id", "is_repeated")
+
+
 def duplicate_classes(
     documents: DataFrame, similarity: Similarity = Similarity(), *, id_col: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -177,15 +200,7 @@ def duplicate_classes(
     equal texts. Rows with the same id count as one document, by the text with the smallest digest. Rows without
     an id are left out, other columns are ignored, and an empty table gives no rows.
     """
-    texts = documents.select(F.col(id_col).cast("bigint").alias("item"), whole_text(text).alias("text"))
-    texts = texts.where("item IS NOT NULL")
-    sketches = stored(_sketch(texts, similarity))
-    originals = stored(sketches.groupBy("digest").agg(F.min("item").alias("item"), F.first("buckets").alias("buckets")))
-    roots = _roots(texts, originals, similarity)
-
-    rooted = originals.join(growing(roots), "item", "left")
-    classes = rooted.select("digest", F.coalesce("root", "item").alias("class_id"))
-    return sketches.join(growing(classes), "digest").select(
+    return _classes(documents, similarity, id_col, text).select(
         F.col("item").alias(id_col), "class_id", (F.col("item") == F.col("class_id")).alias("kept")
     )
 
@@ -195,10 +210,13 @@ def drop_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each class that ``duplicate_classes`` finds: that with the smallest id.
 
-    Of repeated rows one stays. Rows without an id cannot be told apart from their copies, and all stay.
+    Of repeated rows one stays. Rows without an id cannot be told apart from their copies, and all stay. A row is
+    shuffled only if a filter of the ids that lose rows cannot clear it.
     """
-    classes = duplicate_classes(documents, similarity, id_col=id_col, text=text)
-    kept = documents.join(growing(classes.where("kept").select(id_col)), id_col, "left_semi")
+    losing = stored(_classes(documents, similarity, id_col, text).where("item != class_id OR is_repeated"))
+    doubtful, cleared = KeyFilter.of(losing, "item").split(documents, id_col)
+    copies = losing.where("item != class_id").select(F.col("item").alias(id_col))
+    kept = doubtful.join(growing(copies), id_col, "left_anti")
     place = spare_name()
     numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(id_col).orderBy(_digest(text))))
-    return documents.where(F.col(id_col).isNull()).unionByName(numbered.where(F.col(place) == 1).drop(place))
+    return cleared.unionByName(numbered.where(F.col(place) == 1).drop(place))

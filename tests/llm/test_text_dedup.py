@@ -73,6 +73,12 @@ def test_odd_rows_have_defined_results(spark):
     assert_clashes_survive(kept)
 
 
+def test_a_full_filter_keeps_the_same_rows_and_a_repeated_id_keeps_one(spark, monkeypatch):
+    given = [(number, prose(number % 400, 30)) for number in range(1000)] + [(3, prose(3, 30)), (999, prose(199, 30))]
+    monkeypatch.setattr("seqlytics.llm.key_filter._KEYS_PER_WORD", 10_000)
+    assert rows(drop_duplicates(documents(spark, given)), "doc_id", "text") == given[:400]
+
+
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="threshold"):
         Similarity(threshold=0)
