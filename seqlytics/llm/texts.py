@@ -170,11 +170,25 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(number, prepend=-1)).tolist(), len(sizes)])
 
 
+def _return_free_memory() -> None:
+    """Give back what Arrow's allocator and the C library's, which numpy uses, hold in reserve."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _tidily(batches: Iterator) -> Iterator:
+    """Return free memory around each batch. Spark reuses its workers, which would else stay at their peak size."""
+    for batch in batches:
+        _return_free_memory()
+        yield batch
+    _return_free_memory()
+
+
 def text_slices(
     batches: Iterator[pa.RecordBatch], *names: str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the named text columns hold about ``limit`` bytes, which bounds a task's arrays."""
-    for batch in batches:
+    for batch in _tidily(batches):
         sizes = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in names)
         for start, end in slice_bounds(sizes, limit):
             yield batch[start:end]
@@ -190,7 +204,7 @@ def per_text(text: ColumnLike, compute: Callable[[Texts], pa.Array], returns: st
 
     @F.arrow_udf(returns)
     def compute_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for strings in batches:
+        for strings in _tidily(batches):
             for start, end in slice_bounds(pc.binary_length(strings).to_numpy(), limit):
                 yield compute(Texts(strings[start:end]))
 

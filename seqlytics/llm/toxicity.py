@@ -134,26 +134,36 @@ def _by_family(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(weights), "family").withColumn("fold", F.pmod("family", FOLDS))
 
 
+def _distinct_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The token keys of each text's distinct words, and the number of the text that holds each word."""
+    tokens = tokenize(texts)
+    owners = owners_of(tokens.spans.offsets)
+    _, distinct = np.unique(tokens.keys[0] + mix(owners.view(np.uint64)), return_index=True)
+    return tokens.keys[:, distinct], owners[distinct]
+
+
+def _token_terms(rows: pa.RecordBatch) -> pa.Table:
+    """What each text adds to the counts of each of its tokens."""
+    keys, owners = _distinct_words(Texts(rows["text"]))
+    _, first, forms = np.unique(keys + mix(owners.view(np.uint64)), return_index=True, return_counts=True)
+
+    holders = np.concatenate((np.tile(owners, len(keys))[first], np.arange(len(rows))))
+    keys = np.concatenate((keys.ravel()[first].view(np.int64), np.full(len(rows), _ALL_WORDS)))
+    counts = np.concatenate((forms, np.bincount(owners, minlength=len(rows))))
+    weights = rows["weight"].to_numpy()[holders]
+    bad = weights * rows["toxic"].to_numpy(zero_copy_only=False)[holders]
+    terms = {"bad": bad * counts, "good": (weights - bad) * counts, "bad_texts": bad}
+    return pa.table({"key": keys, "fold": rows["fold"].take(holders), **terms})
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Weighted counts by fold and class of each token among a text's distinct words, and under ``_ALL_WORDS`` of those.
 
     Repeating a word adds nothing, but each further form adds to its stem. ``bad_texts`` counts every toxic text once.
     """
+    sums = [(name, "sum") for name in _COUNTS]
     for rows in text_slices(batches, "text", limit=_COUNTED_BYTES):
-        tokens = tokenize(Texts(rows["text"]))
-        owners = owners_of(tokens.spans.offsets)
-        _, distinct = np.unique(tokens.keys[0] + mix(owners.view(np.uint64)), return_index=True)
-        keys, owners = tokens.keys[:, distinct], owners[distinct]
-        _, first, forms = np.unique(keys + mix(owners.view(np.uint64)), return_index=True, return_counts=True)
-
-        holders = np.concatenate((np.tile(owners, len(keys))[first], np.arange(len(rows))))
-        keys = np.concatenate((keys.ravel()[first].view(np.int64), np.full(len(rows), _ALL_WORDS)))
-        counts = np.concatenate((forms, np.bincount(owners, minlength=len(rows))))
-        weights = rows["weight"].to_numpy()[holders]
-        bad = weights * rows["toxic"].to_numpy(zero_copy_only=False)[holders]
-        terms = {"bad": bad * counts, "good": (weights - bad) * counts, "bad_texts": bad}
-        held = pa.table({"key": keys, "fold": rows["fold"].take(holders), **terms})
-        summed = held.group_by(["key", "fold"], use_threads=False).aggregate([(name, "sum") for name in _COUNTS])
+        summed = _token_terms(rows).group_by(["key", "fold"], use_threads=False).aggregate(sums)
         yield from summed.select(["key", "fold", *(f"{name}_sum" for name in _COUNTS)]).to_batches()
 
 
