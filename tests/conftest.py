@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
-from seqlytics.session import build_session
+from seqlytics.session import build_session, with_settings
 from tests.awkward_tables import write_awkward_copy
 from tests.support import data_dir
 
@@ -50,6 +51,31 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def on_a_cluster(spark, tmp_path_factory, monkeypatch) -> Iterator[Path]:
+    """Let the session report a cluster's master, with the given folder as its mounted checkpoint folder."""
+    mount = tmp_path_factory.mktemp("mount")
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster.invalid:7077")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    with (
+        with_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        with_settings(spark, {"spark.checkpoint.dir": mount.as_uri()}),
+    ):
+        yield mount
+
+
+@pytest.fixture
+def without_the_mount(on_a_cluster, monkeypatch) -> None:
+    """Let tasks miss the text files that the driver has listed, as on machines with disks of their own."""
+
+    def listed_only(reader, path, read=DataFrameReader.text):
+        scan = read(reader, path)
+        Path(path.removeprefix("file:")).unlink()
+        return scan
+
+    monkeypatch.setattr(DataFrameReader, "text", listed_only)
+
+
 @pytest.fixture
 def many_partitions(configure) -> None:
     """Keep small shuffles in many partitions, as large ones would be."""

@@ -94,6 +94,24 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert rows(stored) == [(0,), (1,), (2,)]
 
 
+def test_a_cluster_keeps_intermediate_results_in_a_mounted_folder(spark, on_a_cluster):
+    stored = materialize(spark.range(3))
+    assert rows(stored) == [(0,), (1,), (2,)] and all(str(on_a_cluster) in path for path in stored.inputFiles())
+    release(stored)
+    assert list(on_a_cluster.iterdir()) == []
+
+
+def test_a_cluster_refuses_a_folder_that_its_tasks_cannot_see(spark, without_the_mount):
+    with pytest.raises(RuntimeError, match="all executors share"):
+        shared_dir(spark)
+
+
+def test_a_cluster_needs_a_checkpoint_folder(spark, on_a_cluster):
+    spark.conf.unset("spark.checkpoint.dir")
+    with pytest.raises(RuntimeError, match="all executors share"):
+        shared_dir(spark)
+
+
 def test_scratch_paths_name_their_file_system(spark):
     assert scratch_dir(spark).startswith("file:/")
 
