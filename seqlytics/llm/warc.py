@@ -20,7 +20,7 @@ from seqlytics.llm.frames import bounded_sample, per_key, stored
 from seqlytics.llm.texts import text_slices
 from seqlytics.llm.warc_records import Capture
 from seqlytics.sources.outputs import Outputs
-from seqlytics.sources.workspace import qualified
+from seqlytics.sources.workspace import is_shared, qualified
 
 _MANIFEST = "path string, records bigint, bytes bigint"
 _RECORDS = """
@@ -98,7 +98,7 @@ def write_warc(
 
     Tasks stream their rows into archives of about ``archive_bytes``, each attempt under names of its own. The
     manifest, stored in the same folder, lists those of the attempts that counted, so read by it rather than by
-    listing the folder. A folder that has a manifest already is refused, and on a cluster so is a local one.
+    listing the folder. A folder that has a manifest already is refused, and so is one that executors cannot see.
 
     Null HTML is an empty payload, a null URL is ``about:blank``, and characters that a header cannot hold are
     percent-encoded. A row without an id is always a response. Repeated rows give repeated records, other columns
@@ -106,7 +106,7 @@ def write_warc(
     """
     out = Outputs(pages.sparkSession, out_dir)
     folder = qualified(pages.sparkSession, out.root)
-    if folder.startswith("file:") and not pages.sparkSession.sparkContext.master.startswith("local"):
+    if out_dir and not is_shared(pages.sparkSession, folder):
         raise ValueError("the archives must go to a file system that all executors share")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.select(

@@ -80,6 +80,18 @@ def test_a_task_that_fails_after_writing_leaves_no_record_twice(spark, monkeypat
     assert rows(read_warc(write_warc(pages)), "page_id") == [(number,) for number in range(20)]
 
 
+@pytest.mark.parametrize("name", [None, "archives"])
+def test_a_cluster_writes_archives_to_a_mounted_folder(spark, on_a_cluster, name):
+    pages = small_table(spark, [(1, "u", "same"), (2, "v", "same")], SCHEMAS["pages"])
+    found = resolve_revisits(read_warc(write_warc(pages, name and f"{on_a_cluster}/{name}")))
+    assert rows(found, "page_id", "refers_to", "payload") == [(1, None, b"same"), (2, 1, b"same")]
+
+
+def test_a_folder_that_tasks_cannot_see_is_refused(spark, without_the_mount, tmp_path):
+    with pytest.raises(ValueError, match="all executors share"):
+        write_warc(small_table(spark, [(1, "u", "")], SCHEMAS["pages"]), str(tmp_path))
+
+
 def test_a_whole_table_matches_the_statement(spark):
     tables = data_dir("sf0.01")
     assert_matches_sql(archive_round_trip(spark, tables), load_statement("archive_round_trip"), tables)
