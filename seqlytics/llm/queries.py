@@ -104,16 +104,23 @@ def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document holds secrets: counts and a digest of those that rules find, and a list of all."""
+    """Where every document holds secrets: counts and a digest of those that rules find, and a list of all.
+
+    The span of a rule is its whole match, so that of an assignment runs from the name to the end of the value.
+    """
     documents = read_corpus_table(spark, data_dir, "documents")
     scanned = find_secrets(documents, fit_secret_model(starter_findings(documents)))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda secret: secret["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
+    def sortable(secret: Column) -> Column:
+        rank = F.array_position(F.lit([*(rule.kind for rule in RULES), MODEL_KIND]), secret["kind"])
+        span = F.concat_ws(":", secret["kind"], secret["match_start"], secret["end"])
+        return F.struct(secret["match_start"].alias("start"), rank.alias("rank"), span.alias("span"))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, sortable))["span"], ",")
 
     by_rules = F.filter("secrets", lambda secret: secret["kind"] != MODEL_KIND)
     return scanned.select(
