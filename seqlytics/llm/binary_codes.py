@@ -9,6 +9,7 @@ import numpy as np
 
 _ROTATION_STEPS = 20
 _PROBES = 2000
+_SKETCH_BITS = 128
 
 
 class CodeSize(NamedTuple):
@@ -25,18 +26,27 @@ class HammingIndex(NamedTuple):
     """A code of ``tables`` substrings, each the key of one table (Norouzi et al., 2012).
 
     ``planes`` has one row per dimension and one column per bit. Two vectors are retrieved together if one of
-    their substrings is equal and their whole codes differ in at most ``radius`` bits.
+    their substrings is equal and their whole codes differ in at most ``radius`` bits. The first bits of a code are
+    its sketch, and sketches that differ in more than ``sketch_radius`` bits give a chance collision away.
     """
 
     centre: np.ndarray
     planes: np.ndarray
     tables: int
     radius: int
+    sketch_radius: int
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """One row of substrings per vector."""
-        bits = (directions(vectors, len(self.centre)) - self.centre) @ self.planes > 0
-        return _substrings(bits, self.tables, self.planes.shape[1] // self.tables)
+        return self.keys_and_sketches(vectors, range(self.tables))[0]
+
+    def keys_and_sketches(self, vectors: np.ndarray, tables: range) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's substrings for some consecutive ``tables``, and its sketch as two 64-bit words."""
+        centred, key_bits = directions(vectors, len(self.centre)) - self.centre, self.planes.shape[1] // self.tables
+        bits = centred @ self.planes[:, tables.start * key_bits : tables.stop * key_bits] > 0
+        first = centred @ self.planes[:, :_SKETCH_BITS] > 0
+        sketches = np.packbits(np.pad(first, ((0, 0), (0, _SKETCH_BITS - first.shape[1])))).view(np.uint64)
+        return _substrings(bits, len(tables), key_bits), sketches.reshape(len(vectors), -1)
 
 
 def directions(vectors: np.ndarray, dimensions: int) -> np.ndarray:
@@ -80,7 +90,7 @@ def fit_index(
 
     Half of the points give the centre, the principal axes and the rotations. One rotation yields one bit per
     axis, so a longer code joins rotations from several starts. The other half, paired with vectors at a cosine
-    of exactly ``threshold``, set the length of the keys and the radius.
+    of exactly ``threshold``, set the length of the keys and both radii.
     """
     rng, angle = np.random.default_rng(seed), math.acos(threshold)
     learning, trial = points[: (len(points) + 1) // 2], points[len(points) // 2 :]
@@ -100,4 +110,7 @@ def fit_index(
         bits for bits in range(longest, -1, -1) if (_substrings(parted, tables, bits) == 0).any(axis=1).mean() >= recall
     )
     used = slice(tables * key_bits)
-    return HammingIndex(centre, planes[:, used], tables, int(parted[:, used].sum(axis=1).max()))
+    # Six deviations of room, so that the sketches cost no measurable recall.
+    gaps = parted[:, used][:, :_SKETCH_BITS].sum(axis=1)
+    sketch_radius = math.ceil(max(gaps.max(), gaps.mean() + 6 * max(gaps.std(), 1)))
+    return HammingIndex(centre, planes[:, used], tables, int(parted[:, used].sum(axis=1).max()), sketch_radius)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 
 from seqlytics.llm.binary_codes import CodeSize, HammingIndex, directions, fit_index
 from seqlytics.llm.buckets import deal_tiles, map_tiles, shared_buckets
+from seqlytics.llm.collisions import PACKED, likely_entries, pack_entries
 from seqlytics.llm.components import LINKS, connected_components, spanning_stars
 from seqlytics.llm.frames import bounded_sample, growing, per_key, stored
 from seqlytics.operators.bounded import as_lists, as_matrix
+from seqlytics.operators.parallelism import task_count
 from seqlytics.sources.workspace import release
 
 _BLOCK_VECTORS = 256
 _CODED_AT_ONCE = 1024
 
+# These bound the shuffle files of a pass to some 500 bytes a vector, and a shard to some 10 MB.
+_TABLES_AT_ONCE = 16
+_SHARD_ENTRIES = 1 << 18
+
 
 def _by_length(vectors: pa.Array) -> Iterator[np.ndarray]:
     """The row numbers of each group of equally long vectors."""
@@ -58,6 +64,33 @@ def _learn_index(
     return fit_index(points, threshold, tables, recall, size=size)
 
 
+def _candidates(points: DataFrame, index: HammingIndex, tables: range, shards: int) -> DataFrame:
+    """The entries (``item``, ``table``, ``bucket``) of some ``tables`` that may share a bucket with a close vector."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in map(batch.take, _by_length(batch["vector"])):
+                parts = (rows[start : start + _CODED_AT_ONCE] for start in range(0, len(rows), _CODED_AT_ONCE))
+                codes = [index.keys_and_sketches(as_matrix(part["vector"]), tables) for part in parts]
+                keys, sketches = map(np.vstack, zip(*codes))
+                yield pack_entries(rows["item"].to_numpy(), rows["scope"].to_numpy(), tables, keys, sketches, shards)
+
+    return likely_entries(points.select("item", "scope", "vector").mapInArrow(encode, PACKED), index.sketch_radius)
+
+
+def _bucket_members(points: DataFrame, index: HammingIndex) -> DataFrame:
+    """``shared_buckets`` over all tables. Each pass frees its shuffle files before the next one begins."""
+    tables = range(index.tables)
+    shards = max(task_count(points.sparkSession), points.count() * _TABLES_AT_ONCE // _SHARD_ENTRIES)
+    passes = [
+        stored(_candidates(points, index, tables[first : first + _TABLES_AT_ONCE], shards))
+        for first in tables[::_TABLES_AT_ONCE]
+    ]
+    members = shared_buckets(reduce(DataFrame.union, passes))
+    release(*passes)
+    return members
+
+
 def _table_keys(index: HammingIndex, vector: str) -> Column:
     @F.arrow_udf("array<bigint>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -122,19 +155,19 @@ def _rerank_tiles(radius: int, threshold: float, rows: pa.RecordBatch, _: np.nda
 
 def _links(points: DataFrame, index: HammingIndex, threshold: float) -> DataFrame:
     """Rows that connect an ``item`` with a ``root`` and count some of its ``partners``, each of them once."""
-    entries = points.select("item", "scope", F.posexplode("keys").alias("table", "key"))
-    bucket = F.xxhash64("scope", "table", "key").alias("bucket")
-    members = shared_buckets(entries.select("item", "table", bucket))
-    cliques = stored(_cliques(members, points, threshold))
+    members = _bucket_members(points, index)
+    colliding = points.join(growing(members.select("item").distinct()), "item", "left_semi")
+    suspects = stored(colliding.withColumn("keys", _table_keys(index, "vector")))
+    cliques = stored(_cliques(members, suspects, threshold))
 
     classed = members.select("bucket", "table", "item", F.lit(1).alias("weight")).join(growing(cliques), "item")
-    dealt = deal_tiles(classed, _BLOCK_VECTORS).join(growing(points.select("item", "keys", "vector")), "item")
+    dealt = deal_tiles(classed, _BLOCK_VECTORS).join(growing(suspects.select("item", "keys", "vector")), "item")
     between = map_tiles(dealt, partial(_rerank_tiles, index.radius, threshold), f"{LINKS}, partners bigint")
 
     sizes = per_key(cliques, "class_id", F.sum("copies").alias("size"))
     within = cliques.join(sizes, "class_id").select("item", "class_id", F.col("size") - F.col("copies"))
     links = stored(between.union(within))
-    release(members, cliques)
+    release(members, suspects, cliques)
     return links
 
 
@@ -179,7 +212,7 @@ def link_embeddings(
         F.first("scope").alias("scope"),
         F.first("vector").alias("vector"),
     )
-    points = stored(distinct.withColumn("keys", _table_keys(index, "vector")))
+    points = stored(distinct)
     links = _links(points, index, threshold)
 
     partners = links.groupBy("item").agg(F.sum("partners").alias("partners"))

@@ -5,6 +5,7 @@ import math
 import numpy as np
 
 from seqlytics.llm.binary_codes import directions, fit_index, learn_rotation
+from seqlytics.llm.buckets import shared_buckets
 from seqlytics.llm.embedding_dedup import link_embeddings
 from seqlytics.llm.queries import embedding_duplicates
 from seqlytics.llm.tables import SCHEMAS
@@ -49,6 +50,30 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert (n_links <= linked.sum(axis=1)).all() and n_links.sum() >= 0.97 * linked.sum()
 
 
+def test_vectors_without_a_partner_are_not_joined_once_per_table(spark, monkeypatch):
+    joined = []
+
+    def counting(entries):
+        joined.append(entries.count())
+        return shared_buckets(entries)
+
+    monkeypatch.setattr("seqlytics.llm.embedding_dedup.shared_buckets", counting)
+    rng = np.random.default_rng(3)
+    points = directions(rng.normal(size=(2000, 64)), 64)
+    found, linked = link(spark, np.vstack([points, turned(points[:20], np.full(20, 0.97), rng)]), np.arange(2020) % 10)
+    assert [row[1] for row in found] == linked.sum(axis=1).tolist() and 0 < sum(joined) < len(points)
+
+
+def test_sketches_let_pairs_at_the_threshold_pass_and_stop_unrelated_ones():
+    rng = np.random.default_rng(4)
+    points = directions(rng.normal(size=(20_000, 64)), 64)
+    index = fit_index(points[:2000], 0.93, tables=30, recall=0.99)
+    partners = turned(points, np.full(len(points), 0.93), rng)
+    own, *others = (index.keys_and_sketches(vectors, range(1))[1] for vectors in (points, partners, points[::-1]))
+    near, far = (np.bitwise_count(own ^ other).sum(axis=1) <= index.sketch_radius for other in others)
+    assert near.all() and far.mean() < 0.01
+
+
 def test_crowds_of_copies_are_counted_without_listing_their_pairs(spark, monkeypatch):
     monkeypatch.setattr("seqlytics.llm.embedding_dedup._BLOCK_VECTORS", 40)
     rng = np.random.default_rng(2)
